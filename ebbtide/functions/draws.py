@@ -1,0 +1,54 @@
+"""Random draws that are functions of a row's keys.
+
+Unlike ``rand``, they do not change with partitioning or when a lost task is run again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ebbtide.functions.numbers import count_true
+
+
+class Draws:
+    """Draws for the row identified by ``keys``. Each ``purpose`` gives an independent one."""
+
+    def __init__(self, seed: int, *keys: Column | str):
+        self._keys = (F.lit(seed), *keys)
+
+    def uniform(self, purpose: str) -> Column:
+        """Uniform strictly between 0 and 1."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *self._keys), 12)
+        return (bits + 0.5) / 2.0**52
+
+    def chance(self, purpose: str, probability: float) -> Column:
+        """True with the given probability."""
+        return self.uniform(purpose) < probability
+
+    def integer(self, purpose: str, low: Column | int, high: Column | int) -> Column:
+        """A whole number from ``low`` to ``high`` inclusive."""
+        return F.floor(self.uniform(purpose) * (high - low + 1)) + low
+
+    def choice(self, purpose: str, shares: Mapping[str, float]) -> Column:
+        """One of the keys of ``shares``, whose values add up to 1."""
+        edges = list(accumulate(shares.values()))[:-1]
+        draw = self.uniform(purpose)
+        return F.lit(list(shares))[count_true(draw >= edge for edge in edges)]
+
+    def exponential(self, purpose: str) -> Column:
+        """Exponential with mean 1."""
+        return -F.log(self.uniform(purpose))
+
+    def pareto(self, purpose: str, shape: float) -> Column:
+        """Pareto with minimum 1."""
+        return F.pow(self.uniform(purpose), -1 / shape)
+
+    def normal(self, purpose: str) -> Column:
+        """Standard normal, by the Box-Muller transform."""
+        angle = 2 * math.pi * self.uniform(f"{purpose} angle")
+        return F.sqrt(2 * self.exponential(purpose)) * F.cos(angle)

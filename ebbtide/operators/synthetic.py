@@ -1,0 +1,208 @@
+"""Synthetic shop tables of any size, with real churn patterns, for load tests and demonstrations.
+
+Every value is a function of the seed and the row's keys, so the tables are generated in parallel
+and come out the same on any cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ebbtide.config import MIN_PRICE, SEED
+from ebbtide.functions import seasons
+from ebbtide.functions.draws import Draws
+from ebbtide.functions.numbers import at_least
+from ebbtide.operators.joins import broadcast_if_small
+from ebbtide.operators.ordering import number_rows
+from ebbtide.sources.schemas import ORDERS
+from ebbtide.storage import materialize
+
+# Shares of the customer base and of the catalogue.
+COUNTRY_SHARES = {"US": 0.35, "UK": 0.15, "DE": 0.10, "FR": 0.10, "CA": 0.10, "AU": 0.08, "NL": 0.07, "ES": 0.05}
+SEGMENT_SHARES = {"bronze": 0.40, "silver": 0.30, "gold": 0.20, "platinum": 0.10}
+CHANNEL_SHARES = {"organic": 0.30, "email": 0.25, "social": 0.25, "paid_search": 0.20}
+LIFECYCLE_SHARES = {"loyal": 0.30, "seasonal": 0.20, "early_churner": 0.15, "churn_returner": 0.15, "late_joiner": 0.20}
+PRODUCT_TYPE_SHARES = {"electronics": 0.20, "clothing": 0.18, "food_beverage": 0.15, "home_garden": 0.13, "sports": 0.12, "beauty": 0.10, "books": 0.07, "toys": 0.05}
+MARGIN_SHARES = {"low": 0.30, "medium": 0.50, "high": 0.20}
+
+# Days between orders of an active customer, and how each channel speeds that up.
+USUAL_GAP_DAYS = {"loyal": 10, "seasonal": 12, "early_churner": 8, "churn_returner": 11, "late_joiner": 13}
+OTHER_GAP_DAYS = 12
+CHANNEL_PACE = {"paid_search": 1.2, "email": 1.1, "social": 1.0, "organic": 0.9}
+
+# Seasonal customers buy in the second and fourth quarter.
+SEASONAL_QUARTERS = (2, 4)
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """The time span of the generated shop, and the seed of its draws."""
+
+    start: date = date(2021, 1, 1)
+    end: date = date(2023, 12, 31)
+    seed: int = SEED
+
+
+DEFAULT_SCENARIO = Scenario()
+
+
+def with_lifecycle(customers: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
+    """Give each customer a ``lifecycle_type``: the hidden pattern that their orders follow."""
+    lifecycle = Draws(scenario.seed, "customer_id").choice("lifecycle", LIFECYCLE_SHARES)
+    return customers.withColumn("lifecycle_type", lifecycle)
+
+
+def synthetic_customers(ids: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
+    """An invented profile and lifecycle for each ``customer_id``.
+
+    Nobody registers in the last 180 days, and late joiners not in the first 365.
+    """
+    draws = Draws(scenario.seed, "customer_id")
+    span = (scenario.end - scenario.start).days
+
+    def day(number: Column) -> Column:
+        return F.date_add(F.lit(scenario.start), number.cast("int")).cast("timestamp_ntz")
+
+    def day_from(purpose: str, first: Column, last: int) -> Column:
+        return draws.integer(purpose, first, F.greatest(first, F.lit(last)))
+
+    opening = F.when(F.col("lifecycle_type") == "late_joiner", 365).otherwise(0)
+    registered = day_from("registration", opening, span - 181)
+    born = span - draws.integer("age", 18 * 365, 70 * 365 - 1)
+    edited = day_from("edit", registered, span - 1)
+    return with_lifecycle(ids, scenario).select(
+        "customer_id",
+        day(registered).alias("registration_date"),
+        draws.choice("country", COUNTRY_SHARES).alias("country"),
+        draws.choice("segment", SEGMENT_SHARES).alias("segment"),
+        draws.choice("channel", CHANNEL_SHARES).alias("marketing_channel"),
+        F.when(~draws.chance("no birth date", 0.15), day(born)).alias("birth_date"),
+        F.when(~draws.chance("never edited", 0.30), day(edited)).alias("last_profile_update"),
+        "lifecycle_type",
+    )
+
+
+def synthetic_products(ids: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
+    """An invented product for each ``product_id``: many cheap ones and a few up to 2,000."""
+    draws = Draws(scenario.seed, "product_id")
+    return ids.select(
+        "product_id",
+        draws.choice("type", PRODUCT_TYPE_SHARES).alias("product_type"),
+        F.bround(F.least(5 * draws.pareto("price", 1.5), F.lit(2000.0)), 2).alias("base_price"),
+        draws.choice("margin", MARGIN_SHARES).alias("margin_group"),
+    )
+
+
+def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
+    """Repeat each customer per stretch of days, ``active_from`` to ``active_to``, in which they buy.
+
+    Early churners stop for good, returners pause once, seasonal customers buy in their quarters,
+    and all others from registration to the end.
+    """
+    draws = Draws(scenario.seed, "customer_id")
+    joined, end = F.col("registration_date").cast("date"), F.lit(scenario.end)
+
+    def stretch(first: Column, last: Column) -> Column:
+        return F.struct(F.greatest(first, joined).alias("active_from"), F.least(last, end).alias("active_to"))
+
+    def later(day: Column, purpose: str, shortest: int, longest: int) -> Column:
+        return F.date_add(day, draws.integer(purpose, shortest, longest).cast("int"))
+
+    pause_from = later(joined, "first stay", 90, 364)
+    first_quarter = F.trunc(F.least(joined, end), "quarter")
+    quarters = F.filter(
+        F.sequence(first_quarter, end, F.expr("INTERVAL 3 MONTHS")),
+        lambda first: F.quarter(first).isin(*SEASONAL_QUARTERS),
+    )
+    lifecycle = F.col("lifecycle_type")
+    stretches = (
+        F.when(lifecycle == "early_churner", F.array(stretch(joined, later(joined, "stay", 60, 269))))
+        .when(
+            lifecycle == "churn_returner",
+            F.array(stretch(joined, pause_from), stretch(later(pause_from, "pause", 180, 539), end)),
+        )
+        .when(
+            lifecycle == "seasonal",
+            F.transform(quarters, lambda first: stretch(first, F.last_day(F.add_months(first, 2)))),
+        )
+        .otherwise(F.array(stretch(joined, end)))
+    )
+    return (
+        customers.where(joined.isNotNull())
+        .select("*", F.inline(stretches))
+        .where(F.col("active_from") <= F.col("active_to"))
+    )
+
+
+def synthetic_orders(
+    customers: DataFrame, products: DataFrame, scenario: Scenario = DEFAULT_SCENARIO
+) -> DataFrame:
+    """An order history for customers with a ``lifecycle_type``, numbered from 1 in date order."""
+    catalogue = number_rows(products.select("product_id", "base_price"), ["product_id"], "slot")
+    draws = Draws(scenario.seed, "customer_id", "day")
+    day, previous_day = F.col("day"), F.col("previous_day")
+
+    price = F.bround(at_least(F.col("base_price") * (1 + 0.1 * draws.normal("price")), MIN_PRICE), 2)
+    quantity = F.least(F.floor(draws.pareto("quantity", 2.0)), F.lit(50))
+    signed = F.date_add(day, draws.integer("term", 7, 90).cast("int")).cast("timestamp_ntz")
+    orders = (
+        _order_days(activity_intervals(customers, scenario), scenario)
+        .withColumn("slot", draws.integer("product", 1, catalogue.count()))
+        .join(broadcast_if_small(catalogue), "slot", "left")
+        .withColumns(
+            {
+                "product_id": F.when(~draws.chance("no product", 0.05), F.col("product_id")),
+                "order_date": day.cast("timestamp_ntz"),
+                "contract_date": F.when(~draws.chance("no term", 0.20), signed),
+                "quantity": quantity,
+                "price": price,
+                "total_value": F.bround(price * quantity, 2),
+                "holiday_flag": seasons.is_holiday(previous_day).cast("int"),
+                "seasonal_flag": seasons.is_high_season(previous_day).cast("int"),
+            }
+        )
+        .select(*ORDERS.columns[1:])
+    )
+    numbered = number_rows(materialize(orders), ["order_date", "customer_id"], "order_id")
+    return numbered.select(*ORDERS.columns)
+
+
+def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
+    """Each interval's order days, with the ``previous_day`` whose demand set the wait for them.
+
+    A wait depends on the day it starts, so the days are folded up inside the interval's row.
+    Waits last a day or more, which bounds the steps by the interval's length.
+    """
+    usual_gap = _by_value("lifecycle_type", USUAL_GAP_DAYS, OTHER_GAP_DAYS)
+    length = F.datediff("active_to", "active_from")
+
+    def next_visit(visits: Column, _: Column) -> Column:
+        today = F.element_at(visits, -1)
+        draws = Draws(scenario.seed, "customer_id", today)
+        spread = F.when(draws.chance("steady", 0.70), draws.exponential("wait"))
+        spread = spread.otherwise(1.5 * draws.pareto("wait", 1.5))
+        demand = seasons.season_multiplier(today) * seasons.holiday_multiplier(today)
+        wait = at_least(F.least(spread * F.col("mean_gap") / demand, length + 1).cast("int"), 1)
+        extended = F.array_append(visits, F.date_add(today, wait))
+        return F.when(today < F.col("active_to"), extended).otherwise(visits)
+
+    visits = F.aggregate(F.sequence(F.lit(0), length), F.array("active_from"), next_visit)
+    steps = F.arrays_zip(
+        F.col("visits").alias("previous_day"), F.slice("visits", 2, F.size("visits")).alias("day")
+    )
+    return (
+        intervals.withColumn("mean_gap", usual_gap / _by_value("marketing_channel", CHANNEL_PACE, 1))
+        .withColumn("visits", visits)
+        .select("customer_id", "active_to", F.inline(steps))
+        .where(F.col("day") <= F.col("active_to"))
+    )
+
+
+def _by_value(column: str, table: Mapping[str, float], default: float) -> Column:
+    lookup = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.coalesce(F.try_element_at(lookup, F.col(column)), F.lit(default))
