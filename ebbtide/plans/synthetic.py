@@ -1,0 +1,28 @@
+"""Stand-in data the size of the real shop, for staging systems and load tests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbtide.operators import synthetic
+from ebbtide.plans import shop
+from ebbtide.sources.schemas import CUSTOMERS, PRODUCTS
+from ebbtide.sources.tables import read_table
+
+
+def synthetic_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented profile for every real customer id: joins still work, personal data is gone."""
+    ids = read_table(spark, data_dir, CUSTOMERS).select("customer_id")
+    return synthetic.synthetic_customers(ids)
+
+
+def synthetic_activity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drawn lifecycle for every registered customer, as the stretches in which they would buy."""
+    intervals = synthetic.activity_intervals(synthetic.with_lifecycle(shop.customers(spark, data_dir)))
+    return intervals.select("customer_id", "lifecycle_type", "active_from", "active_to")
+
+
+def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented order history for the real customers and catalogue, with known churn patterns."""
+    customers = synthetic.with_lifecycle(shop.customers(spark, data_dir))
+    return synthetic.synthetic_orders(customers, read_table(spark, data_dir, PRODUCTS))
