@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import SparkSession
 
 from ebbtide.jobs.publish import export_star
@@ -12,9 +10,6 @@ from ebbtide.operators import synthetic
 CUSTOMER_COUNT = 2_000
 PRODUCT_COUNT = 200
 
-# A customer places about thirty orders.
-_CUSTOMERS_PER_TASK = 50_000
-
 
 def generate_shop(
     spark: SparkSession,
@@ -24,9 +19,9 @@ def generate_shop(
     scenario: synthetic.Scenario = synthetic.DEFAULT_SCENARIO,
 ) -> None:
     """Write orders, customers and products as CSV. The lifecycles, being the answer, stay out."""
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(customer_count / _CUSTOMERS_PER_TASK))
-    customer_ids = spark.range(1, customer_count + 1, numPartitions=tasks).toDF("customer_id")
+    customer_ids = spark.range(1, customer_count + 1).toDF("customer_id")
     product_ids = spark.range(1, product_count + 1).toDF("product_id")
     customers = synthetic.synthetic_customers(customer_ids, scenario)
     products = synthetic.synthetic_products(product_ids, scenario)
-    export_star(synthetic.synthetic_orders(customers, products, scenario), customers, products, output_dir)
+    orders = synthetic.synthetic_orders(customers, products, scenario)
+    export_star(orders, customers, products, output_dir)

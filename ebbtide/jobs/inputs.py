@@ -10,7 +10,7 @@ from ebbtide.operators.cleaning import OrderHistory, clean_customers, clean_hist
 from ebbtide.operators.merging import newest
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS
 from ebbtide.sources.tables import read_raw_table, read_table
-from ebbtide.storage import join_path
+from ebbtide.storage import join_path, materialize
 
 
 class Inputs(NamedTuple):
@@ -32,4 +32,5 @@ def load_inputs(
     landing_dir = join_path(output_dir, "landing")
     orders = read(spark, input_dir, ORDERS, landing_dir)
     customers = clean_customers(read(spark, input_dir, CUSTOMERS, landing_dir))
-    return Inputs(clean_history(orders), newest(customers, ["customer_id"], ["last_profile_update"]))
+    profiles = materialize(newest(customers, ["customer_id"], ["last_profile_update"]))
+    return Inputs(clean_history(orders), profiles)

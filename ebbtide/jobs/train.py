@@ -110,6 +110,7 @@ def _test_reports(
         {
             **errors,
             "coverage": F.lit(coverage.coverage),
+            "adversarial_auc": F.lit(shift_auc).cast("double"),
             "train_test_roc_gap": F.lit(on_train.roc_auc) - F.col("roc_auc"),
         }
     )

@@ -28,19 +28,25 @@ def ks_statistics(observations: DataFrame, by: Sequence[str], samples: int = 2)
 
 
 def sketched_ks_statistics(
-    observations: DataFrame, by: Sequence[str], samples: int = 2, error: float = 0.01
+    rows: DataFrame, features: Sequence[str], samples: int = 2, error: float = 0.01
 ) -> DataFrame:
-    """:func:`ks_statistics` within ``error``, shuffling only one quantile sketch per sample.
+    """:func:`ks_statistics` per ``feature`` within ``error``, shuffling only quantile sketches.
 
-    Evenly spaced quantiles stand in for each sample. Their spacing and the sketch's rank error
+    Evenly spaced quantiles stand in for each ``sample``. Their spacing and the sketch's rank error
     each move a distribution function by at most a fifth of ``error``, also where values repeat.
     """
-    points = math.ceil(2.5 / error)
+    points, accuracy = math.ceil(2.5 / error), math.ceil(5 / error)
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
-    sketches = observations.groupBy(*by, "sample").agg(
-        F.count("*").alias("size"),
-        F.percentile_approx("value", shares, math.ceil(5 / error)).alias("quantiles"),
+    quantiles = [
+        F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name)
+        for name in features
+    ]
+    sketches = (
+        rows.groupBy("sample")
+        .agg(F.count("*").alias("size"), *quantiles)
+        .unpivot(["sample", "size"], None, "feature", "quantiles")
     )
+    by = ["feature"]
     group = Window.partitionBy(*by)
     columns = {}
     for i in range(samples):
@@ -53,8 +59,8 @@ def sketched_ks_statistics(
 
 def feature_shift(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's shift between train and test rows, with ``shift_rank`` 1 for the largest."""
-    is_test = (F.col("split_name") == "test").cast("int")
-    shifts = ks_statistics(_observations(labelled, is_test, features), ["feature"])
+    rows = labelled.withColumn("sample", (F.col("split_name") == "test").cast("int"))
+    shifts = ks_statistics(_observations(rows, features), ["feature"])
     model_order = F.array_position(F.lit(list(features)), F.col("feature"))
     ranking = Window.partitionBy("sample").orderBy(F.desc("ks"), model_order)
     return shifts.select(
@@ -70,11 +76,11 @@ def feature_drift(
     snapshots: DataFrame, features: Sequence[str], snapshot_count: int, error: float | None = None
 ) -> DataFrame:
     """Each feature's shift between ``snapshot`` 0 and every earlier one; exact without ``error``."""
-    observations = _observations(snapshots, F.col("snapshot"), features)
+    rows, samples = snapshots.withColumnRenamed("snapshot", "sample"), snapshot_count + 1
     if error is None:
-        shifts = ks_statistics(observations, ["feature"], snapshot_count + 1)
+        shifts = ks_statistics(_observations(rows, features), ["feature"], samples)
     else:
-        shifts = sketched_ks_statistics(observations, ["feature"], snapshot_count + 1, error)
+        shifts = sketched_ks_statistics(rows, features, samples, error)
     return shifts.select(
         F.col("sample").alias("snapshot"),
         "feature",
@@ -84,9 +90,9 @@ def feature_drift(
     )
 
 
-def _observations(rows: DataFrame, sample: Column, features: Sequence[str]) -> DataFrame:
+def _observations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     doubles = [F.col(name).cast("double") for name in features]
-    return rows.select(sample.alias("sample"), *doubles).unpivot("sample", None, "feature", "value")
+    return rows.select("sample", *doubles).unpivot("sample", None, "feature", "value")
 
 
 def _count_values(observations: DataFrame, by: Sequence[str], samples: int) -> DataFrame:

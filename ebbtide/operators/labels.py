@@ -70,7 +70,8 @@ def with_outcomes(
     """
     moment, periods_back = F.col("order_date"), F.col("periods_back")
     edges = (
-        orders.withColumn("periods_back", F.explode(F.lit([0, 1])))
+        orders.where(moment > rows.agg(F.min("cutoff")).scalar())
+        .withColumn("periods_back", F.explode(F.lit([0, 1])))
         .groupBy("customer_id", (period_number(moment, period_days) - periods_back).alias("period"))
         .agg(
             F.max(F.when(periods_back == 0, moment)).alias("last_of_period"),

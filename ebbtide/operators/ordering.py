@@ -101,11 +101,13 @@ class SortedSlices:
 
     def scan(self, **scans: Scan) -> SortedSlices:
         """Add one column per keyword. A later call may use the columns of an earlier one."""
+        window = Window.partitionBy(SLICE, *self.by).orderBy(_POSITION)
+        within = {name: scan.inside(window) for name, scan in scans.items()}
+        if self.slice_count == 1:
+            return replace(self, sliced=self.sliced.withColumns(within))
         rows = self.sliced
         if not self.clustered:
             rows = rows.repartitionById(self.slice_count, SLICE)
-        window = Window.partitionBy(SLICE, *self.by).orderBy(_POSITION)
-        inside = rows.withColumns({name: scan.inside(window) for name, scan in scans.items()})
 
         slices = Window.partitionBy(*self.by).orderBy(SLICE)
         # Only the first and the last group of a slice can reach into another slice.
@@ -121,7 +123,8 @@ class SortedSlices:
         )
         same_piece = F.struct(SLICE, *self.by) == F.col("_piece")
         merged = (
-            inside.join(F.broadcast(carried), same_piece, "left")
+            rows.withColumns(within)
+            .join(F.broadcast(carried), same_piece, "left")
             .withColumns({n: s.merge(F.col(n), F.col(f"_across_{n}")) for n, s in scans.items()})
             .drop(*carried.columns)
         )

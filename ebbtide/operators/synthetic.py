@@ -6,6 +6,7 @@ and come out the same on any cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -38,6 +39,10 @@ CHANNEL_PACE = {"paid_search": 1.2, "email": 1.1, "social": 1.0, "organic": 0.9}
 # Seasonal customers buy in the second and fourth quarter.
 SEASONAL_QUARTERS = (2, 4)
 
+# A customer grows into about thirty orders, so tasks start with few.
+_CUSTOMERS_PER_TASK = 50_000
+_STEPS_PER_CHECK = 16
+
 
 @dataclass(frozen=True)
 class Scenario:
@@ -143,6 +148,9 @@ def synthetic_orders(
     customers: DataFrame, products: DataFrame, scenario: Scenario = DEFAULT_SCENARIO
 ) -> DataFrame:
     """An order history for customers with a ``lifecycle_type``, numbered from 1 in date order."""
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(customers.count() / _CUSTOMERS_PER_TASK))
+    intervals = activity_intervals(customers.repartition(tasks, "customer_id"), scenario)
     catalogue = number_rows(products.select("product_id", "base_price"), ["product_id"], "slot")
     draws = Draws(scenario.seed, "customer_id", "day")
     day, previous_day = F.col("day"), F.col("previous_day")
@@ -151,7 +159,7 @@ def synthetic_orders(
     quantity = F.least(F.floor(draws.pareto("quantity", 2.0)), F.lit(50))
     signed = F.date_add(day, draws.integer("term", 7, 90).cast("int")).cast("timestamp_ntz")
     orders = (
-        _order_days(activity_intervals(customers, scenario), scenario)
+        _order_days(intervals, scenario)
         .withColumn("slot", draws.integer("product", 1, catalogue.count()))
         .join(broadcast_if_small(catalogue), "slot", "left")
         .withColumns(
@@ -176,7 +184,8 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
     """Each interval's order days, with the ``previous_day`` whose demand set the wait for them.
 
     A wait depends on the day it starts, so the days are folded up inside the interval's row.
-    Waits last a day or more, which bounds the steps by the interval's length.
+    Waits last a day or more, which bounds the steps by the interval's length; they are taken in
+    groups, so that a finished interval skips most of them.
     """
     usual_gap = _by_value("lifecycle_type", USUAL_GAP_DAYS, OTHER_GAP_DAYS)
     length = F.datediff("active_to", "active_from")
@@ -191,7 +200,12 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
         extended = F.array_append(visits, F.date_add(today, wait))
         return F.when(today < F.col("active_to"), extended).otherwise(visits)
 
-    visits = F.aggregate(F.sequence(F.lit(0), length), F.array("active_from"), next_visit)
+    def next_visits(visits: Column, _: Column) -> Column:
+        extended = F.aggregate(F.array_repeat(F.lit(0), _STEPS_PER_CHECK), visits, next_visit)
+        return F.when(F.element_at(visits, -1) < F.col("active_to"), extended).otherwise(visits)
+
+    checks = F.sequence(F.lit(0), length, F.lit(_STEPS_PER_CHECK))
+    visits = F.aggregate(checks, F.array("active_from"), next_visits)
     steps = F.arrays_zip(
         F.col("visits").alias("previous_day"), F.slice("visits", 2, F.size("visits")).alias("day")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ebbtide.config import TRAILING_WINDOWS, TREND_MONTHS
 from ebbtide.functions.literals import for_each
 from ebbtide.functions.numbers import to_millionths
-from ebbtide.functions.timestamps import days, month_number, month_start, timestamp, whole_days
+from ebbtide.functions.timestamps import days, month_number, timestamp, whole_days
 from ebbtide.operators.activity import daily_activity, single_order_activity
 from ebbtide.operators.ordering import earlier_max, running_sum, sort_into_slices
 
@@ -136,16 +136,16 @@ def totals_per_lookup(
     there, and the sum over any span is the difference of two readings.
     """
     cutoff = F.col("cutoff")
-    first_month = month_number(cutoff - days(1)) - (trend_months - 1)
-    moments = {
-        "cutoff": cutoff,
-        **{f"{n}d": cutoff - days(n) for n in windows},
-        **{
-            month: F.least(month_start(first_month + month).cast("timestamp_ntz"), cutoff)
-            for month in range(trend_months + 1)
-        },
-    }
-    probes = lookups.select("*", F.posexplode(F.array(*moments.values())).alias("probe", "moment"))
+    last_month = F.trunc((cutoff - days(1)).cast("date"), "month")
+    moments = {"cutoff": cutoff, **{f"{n}d": cutoff - days(n) for n in windows}}
+    for month in range(trend_months + 1):
+        first_day = F.add_months("last_month", month + 1 - trend_months)
+        moments[month] = F.least(first_day.cast("timestamp_ntz"), cutoff)
+    probes = (
+        lookups.distinct()
+        .withColumn("last_month", last_month)
+        .select(*lookups.columns, F.posexplode(F.array(*moments.values())).alias("probe", "moment"))
+    )
     is_probe = {name: F.col("probe") == number for number, name in enumerate(moments)}
 
     def at(probe: str | int, total: str) -> Column:

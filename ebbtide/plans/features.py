@@ -153,7 +153,7 @@ def mapped_orders_churn_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MAPPED_ORDERS = sql.capped("""
     SELECT o_custkey AS customer_id, o_orderdate AS order_date,
-        nullif(o_totalprice, 'NaN'::DOUBLE) AS total_value
+        if(isnan(o_totalprice), NULL, o_totalprice) AS total_value
     FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 """)
 _MAPPED_CUSTOMERS = sql.customers_at(

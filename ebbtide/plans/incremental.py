@@ -93,8 +93,8 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDED_ORDERS_SQL = """
     SELECT * REPLACE (
             if(quantity < 1, 1, quantity) AS quantity,
-            if(price < 0.01, 0.01, nullif(price, 'NaN'::DOUBLE)) AS price,
-            nullif(total_value, 'NaN'::DOUBLE) AS total_value
+            if(price < 0.01, 0.01, if(isnan(price), NULL, price)) AS price,
+            if(isnan(total_value), NULL, total_value) AS total_value
         ),
         loaded_at > order_date + INTERVAL 7 DAY AS is_late
     FROM (SELECT DISTINCT * FROM shop_orders)

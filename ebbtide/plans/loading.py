@@ -72,13 +72,13 @@ def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORTED_STAR_SQL = """
     SELECT o.* EXCLUDE (loaded_at) REPLACE (
-            nullif(price, 'NaN'::DOUBLE) AS price, nullif(total_value, 'NaN'::DOUBLE) AS total_value
+            if(isnan(price), NULL, price) AS price, if(isnan(total_value), NULL, total_value) AS total_value
         ),
         c.* EXCLUDE (customer_id) REPLACE (
             nullif(country, '') AS country, nullif(segment, '') AS segment,
             nullif(marketing_channel, '') AS marketing_channel
         ),
-        nullif(product_type, '') AS product_type, nullif(base_price, 'NaN'::DOUBLE) AS base_price,
+        nullif(product_type, '') AS product_type, if(isnan(base_price), NULL, base_price) AS base_price,
         nullif(margin_group, '') AS margin_group
     FROM shop_orders o
     LEFT JOIN shop_customers c ON c.customer_id = o.customer_id

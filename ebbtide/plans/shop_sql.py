@@ -14,7 +14,7 @@ def capped(orders: str) -> str:
 
 ORDERS = """
     SELECT * REPLACE (
-        nullif(price, 'NaN'::DOUBLE) AS price, nullif(total_value, 'NaN'::DOUBLE) AS total_value
+        if(isnan(price), NULL, price) AS price, if(isnan(total_value), NULL, total_value) AS total_value
     )
     FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 """
@@ -24,7 +24,7 @@ CUTOFF = f"({LATEST} - INTERVAL 90 DAY)"
 PROFILES = "SELECT * FROM shop_customers WHERE registration_date IS NOT NULL"
 SCORES = """
     SELECT DISTINCT model_name, cutoff, customer_id, churn_probability
-    FROM score_log WHERE churn_probability BETWEEN 0 AND 1
+    FROM score_log WHERE churn_probability BETWEEN 0 AND 1 AND NOT isnan(churn_probability)
 """
 RISK_BUCKET = """
     CASE WHEN churn_probability >= 0.7::DOUBLE THEN 'high'

@@ -88,6 +88,10 @@ class MergedTable(AppendedTable):
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert the rows with new keys and combine the others with the stored ones."""
         self.add(self.combine(rows), number)
+
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
+        """:meth:`merge` for rows that already are one per key."""
+        super().add(rows, number)
         if sum(_INCREMENT in name for name in self._current_parts()) >= self.max_increments:
             self._write(self.read(), self.last_number(), _SNAPSHOT)
 

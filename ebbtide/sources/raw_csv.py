@@ -44,8 +44,10 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     split = lines.where((line != "") & ~line.startswith(id_column)).select(
         "file_name", "line", F.explode(F.array(_split_fields(line))).alias("fields")
     )
-    texts = {name: F.nullif(F.get("fields", i), F.lit("")) for i, name in enumerate(table.columns)}
-    typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in table.types.items()})
+    texts = {name: F.col(f"{name}_text") for name in table.columns}
+    typed = split.withColumns(
+        {f"{name}_text": F.nullif(F.get("fields", i), F.lit("")) for i, name in enumerate(texts)}
+    ).withColumns({name: _typed(texts[name], kind) for name, kind in table.types.items()})
 
     reason = F.when(F.col("fields").isNull(), "broken quoting")
     reason = reason.when(F.size("fields") != len(table.columns), "wrong field count")

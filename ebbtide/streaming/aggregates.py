@@ -44,7 +44,7 @@ class CustomerState:
                 F.max("total_value").alias("max_order_value"),
             )
         )
-        return start(state, self.table.merge, self.folder, every)
+        return start(state, self.table.add, self.folder, every)
 
     def read(self) -> DataFrame:
         """The current state. Recency moves with anyone's order, so it is worked out on reading."""
@@ -89,7 +89,7 @@ class TrailingWindows:
             .agg(F.count("*").alias("n_orders"), or_zero(F.sum("total_value")).alias("spend"))
             .select("customer_id", *edges, "n_orders", "spend")
         )
-        return start(windows, self.table.merge, self.folder, every)
+        return start(windows, self.table.add, self.folder, every)
 
     def read(self) -> DataFrame:
         """All windows that hold an order, those still open included."""

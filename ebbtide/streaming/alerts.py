@@ -71,8 +71,8 @@ class InactivityAlerts:
         arrived = materialize(period_activity(usable_orders(batch), self.period_days))
         if not self.alerts.holds(number):
             changes = self._changes(arrived).withColumn("batch", F.lit(number).cast("long"))
-            self.alerts.merge(changes, number)
-        self.activity.merge(arrived, number)
+            self.alerts.add(changes, number)
+        self.activity.add(arrived, number)
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
         is_new, last_order = F.col("is_new"), F.col("last_order")
