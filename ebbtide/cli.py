@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A command's help is the docstring of the function it runs."""
-    parser = argparse.ArgumentParser(prog="ebbtide", description="Customer churn analytics on Spark")
+    parser = argparse.ArgumentParser("ebbtide", description="Customer churn analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--output", required=True, help="folder to write")
         return subparser.add_argument
 
-    period = {"type": int, "default": config.CHURN_PERIOD_DAYS, "help": "silent days that mean churn"}
+    period = {"type": int, "default": config.CHURN_PERIOD_DAYS, "help": "silence that means churn"}
     seed = {"type": int, "default": config.SEED}
     moment = {"type": datetime.fromisoformat, "metavar": "TIMESTAMP"}
     gate = {"type": _gate, "action": "append", "default": [], "metavar": "CHECK=THRESHOLD"}
@@ -139,7 +139,9 @@ def _tune(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit and save the churn model with its reports and quality gates."""
-    spec = DatasetSpec(args.period_days, args.test_fraction, args.snapshots, args.snapshot_step_days)
+    spec = DatasetSpec(
+        args.period_days, args.test_fraction, args.snapshots, args.snapshot_step_days
+    )
     train(spark, args.input, args.output, spec, thresholds=dict(args.gate))
 
 
@@ -166,7 +168,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish each run in the score log as a CSV folder with risk buckets."""
-    publish.publish_runs(valid_scores(read_table(spark, args.input, schemas.SCORE_LOG)), args.output)
+    scores = valid_scores(read_table(spark, args.input, schemas.SCORE_LOG))
+    publish.publish_runs(scores, args.output)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +194,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     else:
         orders = read_table(spark, args.input, schemas.DELIVERED_ORDERS)
         if through := orders.agg(F.max("loaded_at")).first()[0]:
-            upserts.advance_monthly_totals(upserts.monthly_totals(spark, args.output), orders, through)
+            table = upserts.monthly_totals(spark, args.output)
+            upserts.advance_monthly_totals(table, orders, through)
 
 
 def _stream_orders(spark: SparkSession, args: Arguments) -> None:

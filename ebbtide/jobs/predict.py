@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def predict(
     spark: SparkSession, input_dir: str, output_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
-    """Score the tables in ``input_dir`` with the model saved in ``output_dir``, which must exist."""
+    """Score the tables in ``input_dir`` with the model that training left in ``output_dir``."""
     model = ChurnModel.load(spark, layout.model_folder(output_dir))
     return predict_with(model, load_inputs(spark, input_dir, output_dir), output_dir, cutoff)
 

@@ -31,7 +31,9 @@ def publish_runs(scores: DataFrame, output_dir: str) -> DataFrame:
     return published
 
 
-def export_star(orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str) -> None:
+def export_star(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str
+) -> None:
     """Replace the three tables' CSV folders. Only their declared columns are exported."""
     writes = [
         partial(write_csv, rows, join_path(output_dir, table.name), table)
@@ -42,7 +44,9 @@ def export_star(orders: DataFrame, customers: DataFrame, products: DataFrame, ou
 
 def read_star(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported order with the columns of its customer and its product."""
-    orders, customers, products = (read_csv(spark, join_path(folder, t.name), t) for t in STAR_TABLES)
+    orders, customers, products = (
+        read_csv(spark, join_path(folder, table.name), table) for table in STAR_TABLES
+    )
     joined = look_up(look_up(orders, products, "product_id"), customers, "customer_id", orders)
     return joined.select(*ORDERS.columns, *CUSTOMERS.columns[1:], *PRODUCTS.columns[1:])
 

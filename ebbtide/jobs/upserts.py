@@ -44,14 +44,16 @@ def current_orders(spark: SparkSession, output_dir: str) -> MergedTable:
 
 def current_customers(spark: SparkSession, output_dir: str) -> MergedTable:
     """One row per customer: the profile edited last and, among those, the one sent last."""
-    folder, schema = join_path(output_dir, "current_customers"), f"{CUSTOMERS.schema}, update_id bigint"
-    return newest_table(spark, folder, schema, ["customer_id"], ["last_profile_update", "update_id"])
+    folder = join_path(output_dir, "current_customers")
+    schema, order = f"{CUSTOMERS.schema}, update_id bigint", ["last_profile_update", "update_id"]
+    return newest_table(spark, folder, schema, ["customer_id"], order)
 
 
 def start_customers(table: MergedTable, raw_customers: DataFrame) -> None:
     """Fill an empty :func:`current_customers` table from the customer dimension."""
     if not table.holds(0):
-        table.merge(clean_customers(raw_customers).withColumn("update_id", F.lit(None).cast("long")), 0)
+        no_update = F.lit(None).cast("long")
+        table.merge(clean_customers(raw_customers).withColumn("update_id", no_update), number=0)
 
 
 def merge_profile_updates(table: MergedTable, updates: DataFrame) -> None:
@@ -70,7 +72,10 @@ def merge_profile_updates(table: MergedTable, updates: DataFrame) -> None:
 
 def current_risk(spark: SparkSession, output_dir: str) -> MergedTable:
     """One row per model and customer: their valid score with the latest cutoff."""
-    schema = f"model_name string, customer_id bigint, cutoff timestamp_ntz, {SCORE} double, risk_bucket string"
+    schema = (
+        "model_name string, customer_id bigint, cutoff timestamp_ntz, churn_probability double, "
+        "risk_bucket string"
+    )
     folder = join_path(output_dir, "current_risk")
     return newest_table(spark, folder, schema, ["model_name", "customer_id"], ["cutoff"])
 
@@ -83,8 +88,12 @@ def merge_scores(table: MergedTable, score_log: DataFrame) -> None:
 
 def monthly_totals(spark: SparkSession, output_dir: str) -> MergedTable:
     """Order count, last order and uncapped spend per customer and month."""
-    schema = "customer_id bigint, month_start date, n_orders bigint, last_order timestamp_ntz, spend double"
-    return MergedTable(spark, join_path(output_dir, "monthly_totals"), schema, MONTHLY_KEY, add_up_months)
+    schema = (
+        "customer_id bigint, month_start date, n_orders bigint, last_order timestamp_ntz, "
+        "spend double"
+    )
+    folder = join_path(output_dir, "monthly_totals")
+    return MergedTable(spark, folder, schema, MONTHLY_KEY, add_up_months)
 
 
 def loaded_through(table: MergedTable) -> datetime | None:

@@ -136,7 +136,8 @@ def training_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     if size == 0:
         raise NotEnoughHistory("There are no labelled rows to fit a model on")
     cores = labelled.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(size / _MIN_ROWS_PER_TASK), cores), math.ceil(size / _MAX_ROWS_PER_TASK))
+    worthwhile = min(math.ceil(size / _MIN_ROWS_PER_TASK), cores)
+    tasks = max(worthwhile, math.ceil(size / _MAX_ROWS_PER_TASK))
     return materialize(
         labelled.repartition(tasks, "customer_id")
         .sortWithinPartitions("customer_id", *features, LABEL)

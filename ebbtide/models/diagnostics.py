@@ -22,7 +22,14 @@ from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
 from ebbtide.operators.features import feature_snapshots
-from ebbtide.operators.metrics import LABEL, SCORE, accumulate, log_loss, ranking_aggregates, ranking_metrics
+from ebbtide.operators.metrics import (
+    LABEL,
+    SCORE,
+    accumulate,
+    log_loss,
+    ranking_aggregates,
+    ranking_metrics,
+)
 from ebbtide.session import concurrently
 from ebbtide.storage import materialize
 
@@ -57,10 +64,15 @@ def staged_scores(model: ChurnModel, rows: DataFrame, step: int) -> DataFrame:
     )
 
 
-def boosting_curve(model: ChurnModel, train: DataFrame, test: DataFrame, step: int = 10) -> DataFrame:
+def boosting_curve(
+    model: ChurnModel, train: DataFrame, test: DataFrame, step: int = 10
+) -> DataFrame:
     """Log loss and ROC-AUC on both sets as trees are added; overfitting shows as a widening gap."""
     sides = {"train": train, "test": test}
-    tagged = [rows.select(F.lit(side).alias("side"), LABEL, *model.features.names) for side, rows in sides.items()]
+    tagged = [
+        rows.select(F.lit(side).alias("side"), LABEL, *model.features.names)
+        for side, rows in sides.items()
+    ]
     staged = staged_scores(model, reduce(DataFrame.unionByName, tagged), step)
     quality = (
         accumulate(staged, ["n_trees", "side"])
@@ -99,7 +111,8 @@ def out_of_time_backtest(
             history.orders, customers, list(cutoffs.values()), spec.features, spec.period_days
         )
     )
-    rule = {part.cutoff: part for part in baseline_metrics(rows, ["cutoff"], spec.period_days).collect()}
+    rule_metrics = baseline_metrics(rows, ["cutoff"], spec.period_days)
+    rule = {part.cutoff: part for part in rule_metrics.collect()}
 
     def at(cutoff: datetime) -> DataFrame:
         return rows.where(F.col("cutoff") == timestamp(cutoff))

@@ -76,7 +76,8 @@ def score_trials(
     numbered = dict(enumerate(trials, 1))
     longest_first = sorted(numbered.items(), key=lambda item: -item[1].n_trees * item[1].max_depth)
     fits = [partial(validate, *trial, fold) for trial in longest_first for fold in vectors]
-    scores = small_table(spark, concurrently(spark, fits, parallel_fits), "trial int, roc_auc double")
+    results = concurrently(spark, fits, parallel_fits)
+    scores = small_table(spark, results, "trial int, roc_auc double")
 
     drawn = [{"trial": trial, **asdict(params)} for trial, params in numbered.items()]
     # The two settings that MLlib lacks stay in the report, as nulls.

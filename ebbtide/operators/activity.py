@@ -90,8 +90,8 @@ def spells(periods: DataFrame, period_days: int = CHURN_PERIOD_DAYS) -> DataFram
     so_far = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spell_no = (F.count_if("breaks").over(so_far) + 1).cast("int")
     numbered = periods.withColumn("breaks", breaks).withColumn("spell_no", spell_no)
-    next_spell = F.lead("first_order").over(_in_time_order())
-    return add_up_activity(numbered, "customer_id", "spell_no").withColumn("returned_at", next_spell)
+    joined = add_up_activity(numbered, "customer_id", "spell_no")
+    return joined.withColumn("returned_at", F.lead("first_order").over(_in_time_order()))
 
 
 def activity_spells(history: OrderHistory, period_days: int = CHURN_PERIOD_DAYS) -> DataFrame:

@@ -49,7 +49,8 @@ def calibration_error(
         return F.array(*[F.sum(F.when(F.col(key) == i, F.col(value))) for i in range(bins)])
 
     sizes = F.array_compact(totals("bin", "n"))
-    gaps = F.zip_with(F.array_compact(totals("bin", "miss")), sizes, lambda miss, n: F.abs(miss) / n)
+    misses = F.array_compact(totals("bin", "miss"))
+    gaps = F.zip_with(misses, sizes, lambda miss, size: F.abs(miss) / size)
     per_group = cells.groupBy(*by).agg(
         sizes.alias("sizes"), gaps.alias("gaps"), totals("bar", "n").alias("bars")
     )

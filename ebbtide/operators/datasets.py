@@ -178,6 +178,7 @@ def dataset_summary(
         return rows.select(dataset.alias("dataset"), number.alias("dataset_no"), "is_churned")
 
     stayed_away = F.col("last_order") <= timestamp(history.cutoff(spec.period_days))
+    labelled_split = split.withColumn("is_churned", stayed_away.cast("int"))
     dataset, snapshot = F.col("dataset"), cutoff_number(snapshots)
     augmented = (
         training_labels(snapshots)
@@ -186,7 +187,7 @@ def dataset_summary(
     )
     parts = [
         named(churn_labels(history, spec.period_days), F.lit("labels"), F.lit(0)),
-        named(split.withColumn("is_churned", stayed_away.cast("int")), F.col("split_name"), F.lit(0)),
+        named(labelled_split, F.col("split_name"), F.lit(0)),
         named(augmented, dataset, F.when(dataset == "snapshot", snapshot).otherwise(0)),
     ]
     try:

@@ -75,7 +75,7 @@ def feature_shift(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 def feature_drift(
     snapshots: DataFrame, features: Sequence[str], snapshot_count: int, error: float | None = None
 ) -> DataFrame:
-    """Each feature's shift between ``snapshot`` 0 and every earlier one; exact without ``error``."""
+    """Each feature's shift from ``snapshot`` 0 to every earlier one; exact without ``error``."""
     rows, samples = snapshots.withColumnRenamed("snapshot", "sample"), snapshot_count + 1
     if error is None:
         shifts = ks_statistics(_observations(rows, features), ["feature"], samples)

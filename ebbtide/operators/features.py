@@ -48,8 +48,10 @@ class FeatureSpec:
     @property
     def time_features(self) -> list[str]:
         """The names of the order rhythm and trailing window features."""
-        trailing = [f"{what}_last_{n}d" for n in sorted(self.windows) for what in ("orders", "spend")]
-        return ["avg_inter_order_days", "std_inter_order_days", *trailing, "ratio_recent_historical"]
+        names = ["avg_inter_order_days", "std_inter_order_days"]
+        for n in sorted(self.windows):
+            names += [f"orders_last_{n}d", f"spend_last_{n}d"]
+        return [*names, "ratio_recent_historical"]
 
     @property
     def names(self) -> list[str]:
@@ -142,9 +144,8 @@ def request_features(
     if fits_broadcast(requested):
         orders = orders.join(F.broadcast(requested), "customer_id", "left_semi")
     totals = totals_per_lookup(orders, lookups, spec.windows, spec.trend_months)
-    joined = look_up(
-        totals.where(F.col("frequency") > 0), _coded_profiles(customers, spec), "customer_id", requested
-    )
+    with_history = totals.where(F.col("frequency") > 0)
+    joined = look_up(with_history, _coded_profiles(customers, spec), "customer_id", requested)
     features = _select_features(joined, lookups.columns, spec)
     return features.withColumnRenamed("cutoff", "reference_date")
 

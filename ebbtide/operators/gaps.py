@@ -71,19 +71,20 @@ def gap_percentiles_by_segment(
     counts = _count_gaps(daily_activity(orders).join(known, "customer_id", "left"), "segment")
     groups = F.array(F.lit("all"), F.coalesce(segment, F.lit("other")))
     values = F.percentile("gap_days", [pct / 100 for pct in percents], F.col("n_gaps"))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), values)
     return (
         counts.withColumn("segment_group", F.explode(groups))
         .groupBy("segment_group")
-        .agg(F.sum("n_gaps").alias("total"), F.map_from_arrays(F.lit(list(percents)), values).alias("at"))
-        .select("segment_group", "total", F.explode("at").alias("pct", "gap_days"))
+        .agg(F.sum("n_gaps").alias("total"), by_percent.alias("by_percent"))
+        .select("segment_group", F.explode("by_percent").alias("pct", "gap_days"), "total")
         .select("segment_group", "pct", F.col("total").alias("n_gaps"), "gap_days")
     )
 
 
 def _count_gaps(daily: DataFrame, *by: str) -> DataFrame:
     """``n_gaps`` per gap length: a day's first order has its gap, and the others have 0."""
-    first_of_day = F.struct(F.col("gap_days"), F.lit(1).cast("long").alias("n"))
-    rest_of_day = F.struct(F.lit(0).cast("long").alias("gap_days"), (F.col("n_orders") - 1).alias("n"))
+    first_of_day = F.struct(F.col("gap_days"), F.lit(1).alias("n"))
+    rest_of_day = F.struct(F.lit(0).alias("gap_days"), (F.col("n_orders") - 1).alias("n"))
     return (
         daily.select(*by, F.inline(F.array(first_of_day, rest_of_day)))
         .where(F.col("gap_days").isNotNull() & (F.col("n") > 0))

@@ -81,8 +81,9 @@ def apply_gates(*measured: DataFrame, thresholds: Mapping[str, float] | None = N
         threshold,
         F.when(passed, "PASS").otherwise("FAIL"),
     )
+    schema = "gate_no int, check_name string, reads string, threshold double"
     return (
-        rows.select("*", for_each(gates, "gate_no int, check_name string, reads string, threshold double"))
+        rows.select("*", for_each(gates, schema))
         .where(F.col("measurement") == F.col("reads"))
         .select(*by, "gate_no", "check_name", value, threshold)
         .withColumns({"passed": passed, "message": message})

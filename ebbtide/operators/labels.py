@@ -97,13 +97,14 @@ def monthly_churn_rate(history: OrderHistory, period_days: int = CHURN_PERIOD_DA
     """
     last_month = month_number(timestamp(history.cutoff(period_days)))
     returned_at = F.col("returned_at")
+    return_in_sight = returned_at - days(period_days)
     ranges = (
         spells(period_activity(history.orders, period_days), period_days)
         .groupBy(
             _month_from(F.col("first_order")).alias("eligible_from"),
             F.least(_month_from(returned_at) - 1, last_month).alias("eligible_to"),
             _month_from(F.col("last_order")).alias("churned_from"),
-            F.least(_month_from(returned_at - days(period_days)) - 1, last_month).alias("churned_to"),
+            F.least(_month_from(return_in_sight) - 1, last_month).alias("churned_to"),
         )
         .count()
         .where(F.col("eligible_from") <= F.col("eligible_to"))

@@ -225,13 +225,19 @@ def threshold_sweep(
     thresholds = [{"level": i, "threshold_pct": pct} for i, pct in enumerate(sorted(percents), 1)]
     reached = count_true(F.col(SCORE) >= pct / 100 for pct in percents)
     flagged = F.col("reached") >= F.col("level")
-    cells = {"tp": (flagged, "pos"), "fp": (flagged, "neg"), "fn": (~flagged, "pos"), "tn": (~flagged, "neg")}
+    pos, neg = F.col("pos"), F.col("neg")
+    cells = {
+        "tp": F.when(flagged, pos),
+        "fp": F.when(flagged, neg),
+        "fn": F.when(~flagged, pos),
+        "tn": F.when(~flagged, neg),
+    }
     return (
         scored.groupBy(*by, reached.alias("reached"))
         .agg(*class_counts())
         .select("*", for_each(thresholds, "level int, threshold_pct int"))
         .groupBy(*by, "threshold_pct")
-        .agg(*[or_zero(F.sum(F.when(side, F.col(n)))).alias(cell) for cell, (side, n) in cells.items()])
+        .agg(*[or_zero(F.sum(count)).alias(cell) for cell, count in cells.items()])
         .select("*", *weighted_metrics(*map(F.col, cells)))
     )
 

@@ -43,10 +43,10 @@ class Scan:
 def running_sum(value: Column) -> Scan:
     """The sum of ``value`` up to and including the current row; 0 if there are only nulls."""
     return Scan(
-        lambda rows: F.sum(value).over(_up_to(rows, 0)),
+        lambda rows: or_zero(F.sum(value).over(_up_to(rows, 0))),
         F.sum(value),
         lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
-        lambda inside, across: or_zero(inside) + or_zero(across),
+        lambda inside, across: inside + or_zero(across),
     )
 
 

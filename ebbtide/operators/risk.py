@@ -20,8 +20,8 @@ TARGETS_PER_COUNTRY = 100
 
 def as_predictions(scores: DataFrame) -> DataFrame:
     """Add the ``risk_bucket`` of the exact probability, then show the probability to 6 places."""
-    probability = F.col(SCORE)
-    return scores.withColumns({"risk_bucket": risk_bucket(probability), SCORE: F.bround(probability, 6)})
+    exact = F.col(SCORE)
+    return scores.withColumns({"risk_bucket": risk_bucket(exact), SCORE: F.bround(exact, 6)})
 
 
 def risk_totals(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -47,7 +47,7 @@ def category_counts(
 
 
 def category_summary(scored: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Actual against predicted churn rate per category, over the scored customers with a profile."""
+    """Actual against predicted churn rate per category, over scored customers with a profile."""
     profiled = scored.join(customers.select("customer_id", *DIMENSIONS.values()), "customer_id")
     return (
         _by_category(profiled, [*by, LABEL, SCORE])

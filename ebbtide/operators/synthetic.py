@@ -24,15 +24,45 @@ from ebbtide.sources.schemas import ORDERS
 from ebbtide.storage import materialize
 
 # Shares of the customer base and of the catalogue.
-COUNTRY_SHARES = {"US": 0.35, "UK": 0.15, "DE": 0.10, "FR": 0.10, "CA": 0.10, "AU": 0.08, "NL": 0.07, "ES": 0.05}
+COUNTRY_SHARES = {
+    "US": 0.35,
+    "UK": 0.15,
+    "DE": 0.10,
+    "FR": 0.10,
+    "CA": 0.10,
+    "AU": 0.08,
+    "NL": 0.07,
+    "ES": 0.05,
+}
 SEGMENT_SHARES = {"bronze": 0.40, "silver": 0.30, "gold": 0.20, "platinum": 0.10}
 CHANNEL_SHARES = {"organic": 0.30, "email": 0.25, "social": 0.25, "paid_search": 0.20}
-LIFECYCLE_SHARES = {"loyal": 0.30, "seasonal": 0.20, "early_churner": 0.15, "churn_returner": 0.15, "late_joiner": 0.20}
-PRODUCT_TYPE_SHARES = {"electronics": 0.20, "clothing": 0.18, "food_beverage": 0.15, "home_garden": 0.13, "sports": 0.12, "beauty": 0.10, "books": 0.07, "toys": 0.05}
+LIFECYCLE_SHARES = {
+    "loyal": 0.30,
+    "seasonal": 0.20,
+    "early_churner": 0.15,
+    "churn_returner": 0.15,
+    "late_joiner": 0.20,
+}
+PRODUCT_TYPE_SHARES = {
+    "electronics": 0.20,
+    "clothing": 0.18,
+    "food_beverage": 0.15,
+    "home_garden": 0.13,
+    "sports": 0.12,
+    "beauty": 0.10,
+    "books": 0.07,
+    "toys": 0.05,
+}
 MARGIN_SHARES = {"low": 0.30, "medium": 0.50, "high": 0.20}
 
 # Days between orders of an active customer, and how each channel speeds that up.
-USUAL_GAP_DAYS = {"loyal": 10, "seasonal": 12, "early_churner": 8, "churn_returner": 11, "late_joiner": 13}
+USUAL_GAP_DAYS = {
+    "loyal": 10,
+    "seasonal": 12,
+    "early_churner": 8,
+    "churn_returner": 11,
+    "late_joiner": 13,
+}
 OTHER_GAP_DAYS = 12
 CHANNEL_PACE = {"paid_search": 1.2, "email": 1.1, "social": 1.0, "organic": 0.9}
 
@@ -104,7 +134,7 @@ def synthetic_products(ids: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) ->
 
 
 def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
-    """Repeat each customer per stretch of days, ``active_from`` to ``active_to``, in which they buy.
+    """Repeat each customer per stretch, ``active_from`` to ``active_to``, in which they buy.
 
     Early churners stop for good, returners pause once, seasonal customers buy in their quarters,
     and all others from registration to the end.
@@ -113,12 +143,15 @@ def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENAR
     joined, end = F.col("registration_date").cast("date"), F.lit(scenario.end)
 
     def stretch(first: Column, last: Column) -> Column:
-        return F.struct(F.greatest(first, joined).alias("active_from"), F.least(last, end).alias("active_to"))
+        first, last = F.greatest(first, joined), F.least(last, end)
+        return F.struct(first.alias("active_from"), last.alias("active_to"))
 
     def later(day: Column, purpose: str, shortest: int, longest: int) -> Column:
         return F.date_add(day, draws.integer(purpose, shortest, longest).cast("int"))
 
-    pause_from = later(joined, "first stay", 90, 364)
+    left = later(joined, "stay", 60, 269)
+    paused = later(joined, "first stay", 90, 364)
+    back = later(paused, "pause", 180, 539)
     first_quarter = F.trunc(F.least(joined, end), "quarter")
     quarters = F.filter(
         F.sequence(first_quarter, end, F.expr("INTERVAL 3 MONTHS")),
@@ -126,11 +159,8 @@ def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENAR
     )
     lifecycle = F.col("lifecycle_type")
     stretches = (
-        F.when(lifecycle == "early_churner", F.array(stretch(joined, later(joined, "stay", 60, 269))))
-        .when(
-            lifecycle == "churn_returner",
-            F.array(stretch(joined, pause_from), stretch(later(pause_from, "pause", 180, 539), end)),
-        )
+        F.when(lifecycle == "early_churner", F.array(stretch(joined, left)))
+        .when(lifecycle == "churn_returner", F.array(stretch(joined, paused), stretch(back, end)))
         .when(
             lifecycle == "seasonal",
             F.transform(quarters, lambda first: stretch(first, F.last_day(F.add_months(first, 2)))),
@@ -155,7 +185,8 @@ def synthetic_orders(
     draws = Draws(scenario.seed, "customer_id", "day")
     day, previous_day = F.col("day"), F.col("previous_day")
 
-    price = F.bround(at_least(F.col("base_price") * (1 + 0.1 * draws.normal("price")), MIN_PRICE), 2)
+    markup = 1 + 0.1 * draws.normal("price")
+    price = F.bround(at_least(F.col("base_price") * markup, MIN_PRICE), 2)
     quantity = F.least(F.floor(draws.pareto("quantity", 2.0)), F.lit(50))
     signed = F.date_add(day, draws.integer("term", 7, 90).cast("int")).cast("timestamp_ntz")
     orders = (
@@ -188,6 +219,7 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
     groups, so that a finished interval skips most of them.
     """
     usual_gap = _by_value("lifecycle_type", USUAL_GAP_DAYS, OTHER_GAP_DAYS)
+    pace = _by_value("marketing_channel", CHANNEL_PACE, 1)
     length = F.datediff("active_to", "active_from")
 
     def next_visit(visits: Column, _: Column) -> Column:
@@ -210,7 +242,7 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
         F.col("visits").alias("previous_day"), F.slice("visits", 2, F.size("visits")).alias("day")
     )
     return (
-        intervals.withColumn("mean_gap", usual_gap / _by_value("marketing_channel", CHANNEL_PACE, 1))
+        intervals.withColumn("mean_gap", usual_gap / pace)
         .withColumn("visits", visits)
         .select("customer_id", "active_to", F.inline(steps))
         .where(F.col("day") <= F.col("active_to"))

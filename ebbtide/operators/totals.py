@@ -33,6 +33,8 @@ RECENT_MONTHS = 3
 # Up to this many distinct cutoffs, totalling every customer at all of them beats sorting orders.
 MAX_SHARED_CUTOFFS = 32
 
+_LIFETIME_SUMS = ("frequency", "n_amounts", "spend", "gap_sum", "gap_squares")
+
 
 def trend_weight(month: int | Column, trend_months: int) -> int | Column:
     """Twice a month's distance from the middle of the trend, which is a whole number."""
@@ -155,10 +157,10 @@ def totals_per_lookup(
         return at(max(end, 0), total) - at(max(first, 0), total)
 
     def trend(total: str) -> Column:
-        terms = (trend_weight(m, trend_months) * months(m, m + 1, total) for m in range(trend_months))
-        return sum(terms, F.lit(0))
+        weights = {month: trend_weight(month, trend_months) for month in range(trend_months)}
+        return sum((weight * months(m, m + 1, total) for m, weight in weights.items()), F.lit(0))
 
-    lifetime = ("frequency", "n_amounts", "spend", "gap_sum", "gap_squares", "max_amount", "last_order")
+    lifetime = (*_LIFETIME_SUMS, "max_amount", "last_order")
     first_recent = trend_months - RECENT_MONTHS
     aggregates = {
         **{total: at("cutoff", total) for total in lifetime},

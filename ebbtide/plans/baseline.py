@@ -42,7 +42,8 @@ def _rule_metrics_sql(labelled: str, by: str = "") -> str:
 def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule's prediction and score for every customer with history."""
     history = shop.dated_history(spark, data_dir)
-    return baseline.rule_scores(baseline.rule_inputs(history.orders, [history.cutoff()]).drop("cutoff"))
+    features = baseline.rule_inputs(history.orders, [history.cutoff()])
+    return baseline.rule_scores(features.drop("cutoff"))
 
 
 RULE_SCORES_SQL = _rule_sql(f"""
@@ -125,12 +126,12 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the gates to every run with a known outcome, and return the saved gate table."""
     history = shop.dated_history(spark, data_dir)
     outcomes = materialize(runs.score_outcomes(shop.scores(spark, data_dir), history))
-    metrics, comparison = concurrently(
-        spark,
-        [partial(runs.run_metrics, outcomes), partial(runs.compare_with_rule, outcomes, history.orders)],
-    )
+    measure = partial(runs.run_metrics, outcomes)
+    compare = partial(runs.compare_with_rule, outcomes, history.orders)
+    metrics, comparison = concurrently(spark, [measure, compare])
+    verdicts = runs.run_gates(outcomes, metrics, comparison, shop.customers(spark, data_dir))
     store = layout.reports(spark, scratch_folder(spark, "gates"))
-    store.save("gates", runs.run_gates(outcomes, metrics, comparison, shop.customers(spark, data_dir)))
+    store.save("gates", verdicts)
     return store.load("gates")
 
 

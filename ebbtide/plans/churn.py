@@ -36,7 +36,8 @@ def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_LABELS_SQL = sql.labelled(f"""
     SELECT snapshot, customer_id, cutoff
     FROM ({_SPANS}), (
-        SELECT n::INT AS snapshot, {sql.CUTOFF} - n * INTERVAL 30 DAY AS cutoff FROM range(1, 6) t(n)
+        SELECT n::INT AS snapshot, {sql.CUTOFF} - n * INTERVAL 30 DAY AS cutoff
+        FROM range(1, 6) t(n)
     )
     WHERE first_order <= cutoff
 """)

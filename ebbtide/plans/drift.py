@@ -61,9 +61,8 @@ def adversarial_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest can tell test from train: for the real split, and for a cut by date."""
     rows = ordered_holdout(datasets.labelled_dataset(*shop.inputs(spark, data_dir)))
     splits = {"interleaved": F.col("split_name") == "test", "ordered": F.col("held_out")}
-    results = concurrently(
-        spark, [partial(adversarial.adversarial_auc, rows, test, _FEATURES) for test in splits.values()]
-    )
+    tests = [partial(adversarial.adversarial_auc, rows, tag, _FEATURES) for tag in splits.values()]
+    results = concurrently(spark, tests)
     interleaved, ordered = (
         result.select(F.lit(kind).alias("split_kind"), "*") for kind, result in zip(splits, results)
     )

@@ -90,7 +90,9 @@ def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_ATTRIBUTES_SQL = f"""
     SELECT customer_id, if(tenure < 0, 0, tenure) AS tenure_days, {sql.CODES}
-    FROM (SELECT *, {sql.whole_days("registration_date", sql.CUTOFF)} AS tenure FROM ({sql.PROFILES}))
+    FROM (
+        SELECT *, {sql.whole_days("registration_date", sql.CUTOFF)} AS tenure FROM ({sql.PROFILES})
+    )
 """
 
 
@@ -121,7 +123,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.request_features(requests, history.orders, customers)
 
 
-_REQUESTS = "SELECT DISTINCT request_id, customer_id, reference_date AS cutoff FROM feature_requests"
+_REQUESTS = "SELECT DISTINCT * RENAME (reference_date AS cutoff) FROM feature_requests"
 REQUEST_FEATURES_SQL = f"""
     SELECT * RENAME (cutoff AS reference_date) FROM ({sql.with_features(_REQUESTS)})
 """

@@ -33,7 +33,7 @@ def _records_sql(lines: str, table: Table) -> str:
         "bigint": r"(-?[0-9]+)(?:\.0)?",
         "int": r"(-?[0-9]+)(?:\.0)?",
         "double": r"([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,2})?)",
-        "timestamp_ntz": r"([0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2})?)",
+        "timestamp_ntz": r"(\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)",
     }
     columns, readable = [], [f"{table.columns[0]} IS NOT NULL"]
     for position, (name, kind) in enumerate(table.types.items(), 1):
@@ -72,13 +72,15 @@ def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORTED_STAR_SQL = """
     SELECT o.* EXCLUDE (loaded_at) REPLACE (
-            if(isnan(price), NULL, price) AS price, if(isnan(total_value), NULL, total_value) AS total_value
+            if(isnan(price), NULL, price) AS price,
+            if(isnan(total_value), NULL, total_value) AS total_value
         ),
         c.* EXCLUDE (customer_id) REPLACE (
             nullif(country, '') AS country, nullif(segment, '') AS segment,
             nullif(marketing_channel, '') AS marketing_channel
         ),
-        nullif(product_type, '') AS product_type, if(isnan(base_price), NULL, base_price) AS base_price,
+        nullif(product_type, '') AS product_type,
+        if(isnan(base_price), NULL, base_price) AS base_price,
         nullif(margin_group, '') AS margin_group
     FROM shop_orders o
     LEFT JOIN shop_customers c ON c.customer_id = o.customer_id

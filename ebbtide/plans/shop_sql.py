@@ -14,7 +14,8 @@ def capped(orders: str) -> str:
 
 ORDERS = """
     SELECT * REPLACE (
-        if(isnan(price), NULL, price) AS price, if(isnan(total_value), NULL, total_value) AS total_value
+        if(isnan(price), NULL, price) AS price,
+        if(isnan(total_value), NULL, total_value) AS total_value
     )
     FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 """
@@ -61,7 +62,8 @@ def customers_at(cutoffs: str, orders: str = ORDERS) -> str:
     """The rows of ``cutoffs``, each with every customer who ordered strictly before it."""
     return f"""
         SELECT c.*, customer_id
-        FROM ({cutoffs}) c, (SELECT customer_id, min(order_date) AS since FROM ({orders}) GROUP BY 1)
+        FROM ({cutoffs}) c,
+            (SELECT customer_id, min(order_date) AS since FROM ({orders}) GROUP BY customer_id)
         WHERE since < c.cutoff
     """
 

@@ -18,7 +18,8 @@ def synthetic_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_activity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drawn lifecycle for every registered customer, as the stretches in which they would buy."""
-    intervals = synthetic.activity_intervals(synthetic.with_lifecycle(shop.customers(spark, data_dir)))
+    customers = synthetic.with_lifecycle(shop.customers(spark, data_dir))
+    intervals = synthetic.activity_intervals(customers)
     return intervals.select("customer_id", "lifecycle_type", "active_from", "active_to")
 
 

@@ -13,7 +13,7 @@ from ebbtide.functions.numbers import nan_to_null
 from ebbtide.sources.schemas import Table
 from ebbtide.storage import require
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -16,7 +16,10 @@ from ebbtide.session import concurrently
 from ebbtide.storage import exists, join_path, read_text, write_text
 
 _SCHEMA_FILE = "_schema.json"
-_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FORMAT = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 class ReportAudit(NamedTuple):

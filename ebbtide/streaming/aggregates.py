@@ -7,6 +7,8 @@ rows that it changed. Counts only grow, so a key's newest row is the one with th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from ebbtide.functions.timestamps import whole_days
 from ebbtide.jobs.upserts import newest_table
 from ebbtide.operators.activity import order_span
 from ebbtide.operators.cleaning import usable_orders
+from ebbtide.sources.incremental import MergedTable
 from ebbtide.storage import join_path
 from ebbtide.streaming.files import start
 
@@ -30,7 +33,8 @@ class CustomerState:
             "customer_id bigint, first_order timestamp_ntz, last_order timestamp_ntz, "
             "frequency bigint, monetary double, max_order_value double"
         )
-        self.table = newest_table(spark, join_path(self.folder, "table"), schema, ["customer_id"], ["frequency"])
+        table_folder = join_path(self.folder, "table")
+        self.table = newest_table(spark, table_folder, schema, ["customer_id"], ["frequency"])
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream of raw orders."""
@@ -44,7 +48,7 @@ class CustomerState:
                 F.max("total_value").alias("max_order_value"),
             )
         )
-        return start(state, self.table.add, self.folder, every)
+        return start(state, partial(_mirror, self.table), self.folder, every)
 
     def read(self) -> DataFrame:
         """The current state. Recency moves with anyone's order, so it is worked out on reading."""
@@ -76,9 +80,8 @@ class TrailingWindows:
             "customer_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
             "n_orders bigint, spend double"
         )
-        self.table = newest_table(
-            spark, join_path(self.folder, "table"), schema, ["customer_id", "window_start"], ["n_orders"]
-        )
+        key = ["customer_id", "window_start"]
+        self.table = newest_table(spark, join_path(self.folder, "table"), schema, key, ["n_orders"])
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream of raw orders."""
@@ -89,8 +92,16 @@ class TrailingWindows:
             .agg(F.count("*").alias("n_orders"), or_zero(F.sum("total_value")).alias("spend"))
             .select("customer_id", *edges, "n_orders", "spend")
         )
-        return start(windows, self.table.add, self.folder, every)
+        return start(windows, partial(_mirror, self.table), self.folder, every)
 
     def read(self) -> DataFrame:
         """All windows that hold an order, those still open included."""
         return self.table.read()
+
+
+def _mirror(table: MergedTable, changed: DataFrame, number: int) -> None:
+    if table.holds(number):
+        # Stored before a stop, but Spark saves a batch's state only by computing the batch.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.add(changed, number)

@@ -79,10 +79,12 @@ class InactivityAlerts:
         alert_at = last_order + days(self.period_days)
         activity = self.activity.versions().withColumn("is_new", F.lit(False))
         activity = activity.unionByName(arrived.withColumn("is_new", F.lit(True)))
-        old_clock, clock = activity.agg(F.max(F.when(~is_new, last_order)), F.max(last_order)).first()
+        clocks = activity.agg(F.max(F.when(~is_new, last_order)), F.max(last_order))
+        old_clock, clock = clocks.first()
 
         falls_due = (alert_at > timestamp(old_clock)) & (alert_at <= timestamp(clock))
-        affected = broadcast_if_small(activity.where(is_new | falls_due).select("customer_id").distinct())
+        affected = activity.where(is_new | falls_due).select("customer_id").distinct()
+        affected = broadcast_if_small(affected)
         now = self._alerts_at(clock, activity.join(affected, "customer_id", "left_semi"))
         stored = self.alerts.versions().join(affected, "customer_id", "left_semi")
         before = _standing(self.alerts.combine(stored)).select(

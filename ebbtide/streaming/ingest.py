@@ -27,15 +27,16 @@ _CLEANED = ("quantity", "price", "total_value")
 class OrderIngest:
     """The landed and quarantined orders under ``output_dir/order_ingest``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, late_after_days: int = LATE_AFTER_DAYS):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, late_after_days: int = LATE_AFTER_DAYS
+    ):
         self.folder = join_path(output_dir, "order_ingest")
         self.late_after_days = late_after_days
-        raw = DELIVERED_ORDERS.schema
         delivered = ", ".join(f"{name} {DELIVERED_ORDERS.types[name]}" for name in _CLEANED)
-        self.landed = AppendedTable(
-            spark, join_path(self.folder, "landed"), f"{raw}, is_late boolean, delivered struct<{delivered}>"
-        )
-        self.quarantine = AppendedTable(spark, join_path(self.folder, "quarantine"), f"{raw}, reason string")
+        landed = f"{DELIVERED_ORDERS.schema}, is_late boolean, delivered struct<{delivered}>"
+        quarantined = f"{DELIVERED_ORDERS.schema}, reason string"
+        self.landed = AppendedTable(spark, join_path(self.folder, "landed"), landed)
+        self.quarantine = AppendedTable(spark, join_path(self.folder, "quarantine"), quarantined)
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, landing a stream of raw orders."""
@@ -52,7 +53,8 @@ class OrderIngest:
         marked = fresh.withColumns({"is_late": is_late, "delivered": F.struct(*_CLEANED)})
         self.landed.add(usable_orders(marked), number)
 
-        missing = [F.when(F.isnull(name), f"missing {name}") for name in ("customer_id", "order_date")]
+        required = ("customer_id", "order_date")
+        missing = [F.when(F.isnull(name), f"missing {name}") for name in required]
         unusable = fresh.where(~is_usable_order())
         self.quarantine.add(unusable.withColumn("reason", F.concat_ws(", ", *missing)), number)
 

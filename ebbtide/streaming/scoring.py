@@ -48,5 +48,5 @@ class RequestScoring:
         history, customers = self.inputs
         features = request_features(requests, history.orders, customers, self.model.features)
         scores = self.model.score(features).select("request_id", SCORE)
-        answers = requests.join(scores, "request_id", "left").withColumn("scored", F.isnotnull(SCORE))
-        self.answers.add(as_predictions(answers), number)
+        answers = requests.join(scores, "request_id", "left")
+        self.answers.add(as_predictions(answers.withColumn("scored", F.isnotnull(SCORE))), number)

@@ -23,12 +23,17 @@ LATEST = datetime(1971, 5, 30, 14, 30, 0, 250_001)
 CUTOFF = LATEST - 90 * DAY
 GUEST = 2**62
 CUSTOMER_IDS = [-7, 0, *range(1, 260), GUEST]
-ODD_TEXTS = [None, "", " gold ", "Gold", 'say "hi", twice', "two\nlines", "a\r\nb", "日本", "😀", "～", "\\"]
+ODD_TEXTS = [None, "", " gold ", "Gold", 'a "b", c', "a\nb", "a\r\nb", "日本", "😀", "～", "\\"]
 
 LINES = {"line_id": "bigint", "file_name": "string", "line": "string"}
 FOREIGN_ORDERS = Table(
     "orders",
-    {"o_orderkey": "bigint", "o_custkey": "bigint", "o_totalprice": "double", "o_orderdate": "timestamp_ntz"},
+    {
+        "o_orderkey": "bigint",
+        "o_custkey": "bigint",
+        "o_totalprice": "double",
+        "o_orderdate": "timestamp_ntz",
+    },
 )
 
 
@@ -38,7 +43,8 @@ def write_odd_shop(folder: Path) -> None:
     customers = [_profile(rng, number) for number in CUSTOMER_IDS if number % 29 != 5]
     products = [_product(rng, number) for number in range(30)]
     orders = _orders(rng)
-    updates = [{"update_id": n, **_profile(rng, rng.choice([None, *range(280)]))} for n in range(300)]
+    editors = [None, *range(280)]
+    updates = [{"update_id": n, **_profile(rng, rng.choice(editors))} for n in range(300)]
     foreign = [
         dict(zip(FOREIGN_ORDERS.columns, (n, o["customer_id"], o["total_value"], o["order_date"])))
         for n, o in enumerate(orders)
@@ -121,7 +127,9 @@ def _orders(rng: random.Random) -> list[dict]:
     return orders
 
 
-def _order(rng: random.Random, order_id: int, customer_id: int | None, when: datetime | None) -> dict:
+def _order(
+    rng: random.Random, order_id: int, customer_id: int | None, when: datetime | None
+) -> dict:
     price = rng.randrange(1, 9000) / 100
     total = 1e6 if rng.random() < 0.003 else _mostly(rng, price, [None, NAN, 0.0, -price])
     return {
@@ -140,7 +148,8 @@ def _order(rng: random.Random, order_id: int, customer_id: int | None, when: dat
 
 
 def _requests(rng: random.Random, orders: list[dict]) -> list[dict]:
-    asked = [(GUEST, _moment(rng)) for _ in range(100)] + [(None, CUTOFF), (3, None), (9999, CUTOFF)]
+    asked = [(GUEST, _moment(rng)) for _ in range(100)]
+    asked += [(None, CUTOFF), (3, None), (9999, CUTOFF)]
     asked += [(GUEST, datetime(1970, 3, day, hour)) for day in (1, 2) for hour in (0, 12)]
     for order in rng.sample([order for order in orders if order["order_date"]], 200):
         later = rng.choice([0 * DAY, TICK, 30 * DAY, 60 * DAY + TICK, 90 * DAY, 300 * DAY])

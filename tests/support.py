@@ -43,7 +43,8 @@ def write_table(folder: Path, table: Table, records: Iterable[Mapping[str, objec
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples under a DDL schema."""
     table = Table("rows", dict(column.split() for column in schema.split(",")))
-    return spark.createDataFrame(arrow_table(table, [dict(zip(table.columns, row)) for row in rows]))
+    records = [dict(zip(table.columns, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(table, records), schema)
 
 
 def orders_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -53,7 +54,7 @@ def orders_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
         {"order_id": number, "loaded_at": row[1] or day(0), **dict(zip(fields, row))}
         for number, row in enumerate(rows, 1)
     ]
-    return spark.createDataFrame(arrow_table(DELIVERED_ORDERS, records))
+    return spark.createDataFrame(arrow_table(DELIVERED_ORDERS, records), DELIVERED_ORDERS.schema)
 
 
 def customers_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

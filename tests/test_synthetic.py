@@ -1,0 +1,105 @@
+"""Generated tables are reproducible, consistent and follow their stated distributions."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+import pandas as pd
+import pytest
+
+from ebbtide.operators import synthetic
+from ebbtide.operators.synthetic import Scenario
+from ebbtide.plans import shop
+from ebbtide.plans import synthetic as queries
+from tests.support import assert_same_rows
+
+
+def customer_ids(spark, count, partitions=4):
+    return spark.range(1, count + 1, numPartitions=partitions).toDF("customer_id")
+
+
+def shares(column):
+    return column.value_counts(normalize=True).to_dict()
+
+
+@pytest.fixture(scope="module")
+def customers(spark):
+    return synthetic.synthetic_customers(customer_ids(spark, 2000))
+
+
+@pytest.fixture(scope="module")
+def products(spark):
+    return synthetic.synthetic_products(spark.range(1, 201).toDF("product_id"))
+
+
+def test_customers_follow_their_shares(spark):
+    rows = synthetic.synthetic_customers(customer_ids(spark, 20_000)).toPandas()
+    assert shares(rows.country) == pytest.approx(synthetic.COUNTRY_SHARES, abs=0.015)
+    assert shares(rows.segment) == pytest.approx(synthetic.SEGMENT_SHARES, abs=0.015)
+    assert shares(rows.marketing_channel) == pytest.approx(synthetic.CHANNEL_SHARES, abs=0.015)
+    assert shares(rows.lifecycle_type) == pytest.approx(synthetic.LIFECYCLE_SHARES, abs=0.015)
+    assert rows.birth_date.isna().mean() == pytest.approx(0.15, abs=0.015)
+    assert rows.last_profile_update.isna().mean() == pytest.approx(0.30, abs=0.015)
+    assert rows.registration_date.min() == datetime(2021, 1, 1)
+    assert rows.registration_date.max() == datetime(2023, 7, 3)
+    late_joiners = rows[rows.lifecycle_type == "late_joiner"]
+    assert late_joiners.registration_date.min() == datetime(2022, 1, 1)
+    assert not (rows.last_profile_update < rows.registration_date).any()
+
+
+def test_prices_have_a_long_tail(products):
+    prices = products.toPandas().base_price
+    assert prices.between(5, 2000).all()
+    assert prices.median() < prices.mean()
+
+
+def test_each_lifecycle_has_its_own_intervals(customers):
+    rows = synthetic.activity_intervals(customers).toPandas()
+    first, last = pd.to_datetime(rows.active_from), pd.to_datetime(rows.active_to)
+    kind, length = rows.lifecycle_type, (last - first).dt.days
+    assert (first >= rows.registration_date).all()
+    assert (rows.active_to[kind.isin(["loyal", "late_joiner"])] == date(2023, 12, 31)).all()
+    assert length[kind == "early_churner"].between(60, 269).all()
+    assert set(rows[kind == "churn_returner"].groupby("customer_id").size()) == {1, 2}
+    assert set(first[kind == "seasonal"].dt.quarter) == {2, 4}
+    assert set(last[kind == "seasonal"].dt.strftime("%m-%d")) == {"06-30", "12-31"}
+
+
+def test_orders_are_consistent_with_their_dimensions(customers, products):
+    orders = synthetic.synthetic_orders(customers, products).toPandas().sort_values("order_id")
+    assert len(orders) == pytest.approx(54_000, rel=0.1)
+    assert list(orders.order_id) == list(range(1, len(orders) + 1))
+    assert orders.order_date.is_monotonic_increasing
+    assert orders.product_id.isna().mean() == pytest.approx(0.05, abs=0.01)
+    assert set(orders.product_id.dropna()) == set(range(1, 201))
+    assert orders.contract_date.isna().mean() == pytest.approx(0.20, abs=0.01)
+    assert (orders.contract_date - orders.order_date).dropna().dt.days.between(7, 90).all()
+    assert orders.quantity.between(1, 50).all()
+    assert (orders.total_value - orders.price * orders.quantity).abs().max() < 0.006
+    assert set(orders.holiday_flag) == set(orders.seasonal_flag) == {0, 1}
+
+    placed = orders.merge(synthetic.activity_intervals(customers).toPandas(), on="customer_id")
+    inside = placed.order_date.dt.date.between(placed.active_from, placed.active_to)
+    assert inside.sum() == len(orders)
+
+
+def test_only_the_seed_decides_the_rows(spark, products):
+    def orders(partitions, seed):
+        scenario = Scenario(seed=seed)
+        customers = synthetic.synthetic_customers(customer_ids(spark, 40, partitions), scenario)
+        return synthetic.synthetic_orders(customers, products, scenario)
+
+    first = orders(1, 7)
+    assert_same_rows(orders(5, 7), first)
+    assert not first.exceptAll(orders(1, 8)).isEmpty()
+
+
+def test_stand_ins_for_an_odd_shop(spark, odd_dir):
+    registered = shop.customers(spark, odd_dir).select("customer_id")
+    stand_ins = queries.synthetic_customers(spark, odd_dir).select("customer_id")
+    assert registered.exceptAll(stand_ins).isEmpty()
+    intervals = queries.synthetic_activity_intervals(spark, odd_dir)
+    assert_same_rows(intervals.select("customer_id").distinct(), registered)
+    orders = queries.synthetic_orders(spark, odd_dir)
+    inside = "order_date BETWEEN active_from AND active_to"
+    assert orders.join(intervals, "customer_id").where(inside).count() == orders.count() > 0
