@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -28,6 +29,20 @@ def period_number(moment: Column, period_days: int) -> Column:
     return F.floor(F.unix_date(moment.cast("date")) / period_days)
 
 
+def segment_number(column: str, edges: Iterable[datetime]) -> Column:
+    """How many distinct ``edges`` lie at or before the moment in ``column``, by binary search."""
+    ordered = sorted(set(edges))
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        before = f"{column} < TIMESTAMP_NTZ '{ordered[middle]}'"
+        return f"if({before}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(ordered)))
+
+
 def month_number(moment: Column) -> Column:
     """Months since January of year 0, so that neighbouring months differ by one."""
     return F.year(moment) * 12 + F.month(moment) - 1

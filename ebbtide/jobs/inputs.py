@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.jobs import layout
 from ebbtide.operators.cleaning import OrderHistory, clean_customers, clean_history
 from ebbtide.operators.merging import newest
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS
 from ebbtide.sources.tables import read_raw_table, read_table
-from ebbtide.storage import join_path, materialize
+from ebbtide.storage import materialize
 
 
 class Inputs(NamedTuple):
@@ -25,12 +26,11 @@ def load_inputs(
 ) -> Inputs:
     """Read and clean both tables, logging the rows dropped. A missing table is an error.
 
-    Raw CSV, which ``raw_csv`` insists on, is landed under ``output_dir/landing`` together with
-    its malformed lines. A customer listed more than once keeps their latest profile.
+    ``raw_csv`` insists on raw CSV input; its malformed lines join the reports in ``output_dir``.
+    A customer listed more than once keeps their latest profile.
     """
-    read = read_raw_table if raw_csv else read_table
-    landing_dir = join_path(output_dir, "landing")
-    orders = read(spark, input_dir, ORDERS, landing_dir)
-    customers = clean_customers(read(spark, input_dir, CUSTOMERS, landing_dir))
+    read, reports = read_raw_table if raw_csv else read_table, layout.reports(spark, output_dir)
+    orders = read(spark, input_dir, ORDERS, reports)
+    customers = clean_customers(read(spark, input_dir, CUSTOMERS, reports))
     profiles = materialize(newest(customers, ["customer_id"], ["last_profile_update"]))
     return Inputs(clean_history(orders), profiles)

@@ -10,14 +10,14 @@ than a period fits inside a period.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS
-from ebbtide.functions.numbers import count_true, to_millionths
-from ebbtide.functions.timestamps import days, period_number, timestamp, whole_days
+from ebbtide.functions.numbers import to_millionths
+from ebbtide.functions.timestamps import days, period_number, segment_number, timestamp, whole_days
 from ebbtide.operators.cleaning import OrderHistory
 
 
@@ -26,45 +26,60 @@ def order_span() -> list[Column]:
     return [F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")]
 
 
-def single_order_activity(orders: DataFrame) -> DataFrame:
-    """Orders in the shape of :func:`daily_activity`, one row each and without gaps."""
-    return orders.select(
-        "customer_id",
-        F.col("order_date").alias("first_order"),
-        F.col("order_date").alias("last_order"),
-        F.lit(1).alias("n_orders"),
-        F.col("total_value").isNotNull().cast("int").alias("n_amounts"),
-        to_millionths(F.col("total_value")).alias("spend"),
-        F.col("total_value").alias("max_amount"),
-        F.lit(None).cast("long").alias("gap_days"),
-    )
-
-
-def daily_activity(orders: DataFrame, split_at: Iterable[datetime] = ()) -> DataFrame:
+def daily_activity(orders: DataFrame, *split_by: str) -> DataFrame:
     """One row per customer and day with orders, partitioned by customer.
 
     ``spend`` is in millionths. ``gap_days`` leads from the previous order to the row's first.
-    A day that holds a moment of ``split_at`` is split there, so each row lies on one side of it.
+    The columns ``split_by``, which must rise with time, divide days further.
     """
-    moment = F.col("order_date")
-    within_a_day = sorted({edge for edge in split_at if edge.time() != time.min})
-    part = count_true(moment >= timestamp(edge) for edge in within_a_day)
     gap = whole_days(F.lag("last_order").over(_in_time_order()), F.col("first_order"))
     return (
-        orders.groupBy("customer_id", moment.cast("date").alias("day"), part.alias("part"))
-        .agg(
-            *order_span(),
-            F.count("*").alias("n_orders"),
-            F.count("total_value").alias("n_amounts"),
-            F.sum(to_millionths(F.col("total_value"))).alias("spend"),
-            F.max("total_value").alias("max_amount"),
-        )
-        .drop("day", "part")
+        orders.groupBy("customer_id", F.col("order_date").cast("date").alias("day"), *split_by)
+        .agg(*_order_sums())
+        .drop("day")
         .repartition("customer_id")
         .withColumn("gap_days", gap)
     )
 
 
+def segment_activity(orders: DataFrame, edges: Iterable[datetime], gaps: bool) -> DataFrame:
+    """One row per customer and stretch between neighbouring ``edges``, partitioned by customer.
+
+    ``gap_sum`` and ``gap_squares`` cover the gaps that end in the stretch. They need the detour
+    over days, and are null unless ``gaps`` is set.
+    """
+    orders = orders.withColumn("segment", segment_number("order_date", edges))
+    if not gaps:
+        sums = orders.groupBy("customer_id", "segment").agg(*_order_sums())
+        return _without_gaps(sums.repartition("customer_id"))
+    gap = F.col("gap_days")
+    return (
+        daily_activity(orders, "segment")
+        .groupBy("customer_id", "segment")
+        .agg(
+            F.min("first_order").alias("first_order"),
+            *[F.max(name).alias(name) for name in ("last_order", "max_amount")],
+            *[F.sum(name).alias(name) for name in ("n_orders", "n_amounts", "spend")],
+            F.sum(gap).alias("gap_sum"),
+            F.sum(gap * gap).alias("gap_squares"),
+        )
+    )
+
+
+def single_order_activity(orders: DataFrame) -> DataFrame:
+    """Orders in the shape of :func:`segment_activity`, one row each and without gaps."""
+    rows = orders.select(
+        "customer_id",
+        F.col("order_date").alias("first_order"),
+        F.col("order_date").alias("last_order"),
+        F.lit(1).alias("n_orders"),
+        F.col("total_value").isNotNull().cast("int").alias("n_amounts"),
+        to_millionths(F.col("total_value")).alias("spend"),
+        F.col("total_value").alias("max_amount"),
+    )
+    return _without_gaps(rows)
+
+
 def period_activity(orders: DataFrame, period_days: int = CHURN_PERIOD_DAYS) -> DataFrame:
     """First order, last order and order count per customer and period of the calendar."""
     period = period_number(F.col("order_date"), period_days).alias("period")
@@ -105,5 +120,19 @@ def activity_spells(history: OrderHistory, period_days: int = CHURN_PERIOD_DAYS)
     return found.withColumn("outcome", outcome).drop("returned_at")
 
 
+def _order_sums() -> list[Column]:
+    return [
+        *order_span(),
+        F.count("*").alias("n_orders"),
+        F.count("total_value").alias("n_amounts"),
+        F.sum(to_millionths(F.col("total_value"))).alias("spend"),
+        F.max("total_value").alias("max_amount"),
+    ]
+
+
+def _without_gaps(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(["gap_sum", "gap_squares"], F.lit(None).cast("long")))
+
+
 def _in_time_order() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("first_order")

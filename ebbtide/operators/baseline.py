@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS
-from ebbtide.operators.features import rfm_columns, time_columns
+from ebbtide.operators.features import orders_in_window, recency
 from ebbtide.operators.metrics import (
     METRICS,
     SCORE,
@@ -35,7 +35,9 @@ def rule_inputs(
     orders: DataFrame, cutoffs: Sequence[datetime | None], label_days: int | None = None
 ) -> DataFrame:
     """Just the two features that the rule reads, per cutoff and customer with history."""
-    totals = totals_at_cutoffs(orders, cutoffs, [QUIET_DAYS], gaps=False, label_days=label_days)
+    totals = totals_at_cutoffs(
+        orders, cutoffs, [QUIET_DAYS], trend_months=0, gaps=False, label_days=label_days
+    )
     label = [] if label_days is None else ["is_churned"]
     return _select_inputs(totals, ["cutoff", "customer_id", *label])
 
@@ -87,8 +89,9 @@ def baseline_metrics(
 
 
 def _select_inputs(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    features = totals.withColumns({**rfm_columns(), **time_columns([QUIET_DAYS])})
-    return features.select(*keys, "recency", RECENT_ORDERS)
+    return totals.select(
+        *keys, recency().alias("recency"), orders_in_window(QUIET_DAYS).alias(RECENT_ORDERS)
+    )
 
 
 def _is_quiet(features: DataFrame) -> Column:

@@ -16,8 +16,8 @@ def ks_statistics(observations: DataFrame, by: Sequence[str], samples: int = 2)
     """Compare sample 0 of each group with each of its other samples, exactly.
 
     ``observations`` has a ``value`` and a ``sample`` number below ``samples``. The result has
-    ``sample``, ``n_base``, ``n_sample`` and ``ks``, and no row where a sample is empty. All
-    samples share one sort of the distinct values.
+    ``sample``, ``n_base``, ``n_sample``, ``mean_base``, ``mean_sample`` and ``ks``, and no row
+    where a sample is empty. All samples share one sort of the distinct values.
     """
     counts = {i: F.col(f"count_{i}") for i in range(samples)}
     cumulative = sort_into_slices(_count_values(observations, by, samples), by, ["value"]).scan(
@@ -51,6 +51,7 @@ def sketched_ks_statistics(
     columns = {}
     for i in range(samples):
         size = F.when(F.col("sample") == i, F.col("size"))
+        columns[f"count_{i}"] = or_zero(size) / points
         columns[f"size_{i}"] = or_zero(F.max(size).over(group))
         columns[f"up_to_{i}"] = or_zero(F.sum(size).over(group.orderBy("value"))) / points
     stand_ins = sketches.select(*by, "sample", "size", F.explode("quantiles").alias("value"))
@@ -103,6 +104,9 @@ def _count_values(observations: DataFrame, by: Sequence[str], samples: int) -> D
 def _largest_gaps(cumulative: DataFrame, by: Sequence[str], samples: int) -> DataFrame:
     """Gaps are taken over a common denominator, so that equal fractions give equal statistics."""
 
+    def mean(i: int) -> Column:
+        return F.try_divide(F.sum(F.col("value") * F.col(f"count_{i}")), F.max(f"size_{i}"))
+
     def comparison(i: int) -> Column:
         n_base, n_sample = F.col("size_0").cast("double"), F.col(f"size_{i}").cast("double")
         gap = F.abs(F.col("up_to_0") * n_sample - F.col(f"up_to_{i}") * n_base)
@@ -110,6 +114,8 @@ def _largest_gaps(cumulative: DataFrame, by: Sequence[str], samples: int) -> Dat
             F.lit(i).alias("sample"),
             F.max("size_0").alias("n_base"),
             F.max(f"size_{i}").alias("n_sample"),
+            mean(0).alias("mean_base"),
+            mean(i).alias("mean_sample"),
             F.max(F.try_divide(gap, n_base * n_sample)).alias("ks"),
         )
 

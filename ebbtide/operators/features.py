@@ -193,10 +193,20 @@ def late_order_impact(orders: DataFrame, cutoff: datetime | None) -> DataFrame:
     )
 
 
+def recency() -> Column:
+    """Whole days since the last order, from totals."""
+    return whole_days(F.col("last_order"), F.col("cutoff"))
+
+
+def orders_in_window(window_days: int) -> Column:
+    """The number of orders in a trailing window, from totals."""
+    return or_zero(F.col(f"orders_{window_days}d"))
+
+
 def rfm_columns() -> dict[str, Column]:
     """Recency and the money features from totals, which already hold ``frequency``."""
     return {
-        "recency": whole_days(F.col("last_order"), F.col("cutoff")),
+        "recency": recency(),
         "monetary": or_zero(rounded_money(F.col("spend"))),
         "avg_order_value": rounded_money(F.col("spend"), divisor=F.col("n_amounts")),
         "max_order_value": F.col("max_amount"),
@@ -217,7 +227,7 @@ def time_columns(windows: Sequence[int]) -> dict[str, Column]:
         "ratio_recent_historical": F.lit(0.0),
     }
     for n in windows:
-        columns[f"orders_last_{n}d"] = or_zero(F.col(f"orders_{n}d"))
+        columns[f"orders_last_{n}d"] = orders_in_window(n)
         columns[f"spend_last_{n}d"] = or_zero(rounded_money(F.col(f"spend_{n}d")))
     if {30, 90} <= set(windows):
         recent, longer = columns["orders_last_30d"], columns["orders_last_90d"]

@@ -93,16 +93,17 @@ def rank_candidates(metrics: DataFrame, candidate: str) -> DataFrame:
 
 def score_drift(scores: DataFrame) -> DataFrame:
     """How far each run's probabilities have moved from those of the model's previous run."""
-    paired = materialize(_pair_with_previous_run(scores).drop("customer_id"))
-    is_previous, score = F.col("is_previous"), F.col(SCORE)
-    means = paired.groupBy(*_PAIR).agg(
-        F.count_if(~is_previous).alias("n_scores"),
-        F.count_if(is_previous).alias("n_previous"),
-        F.avg(F.when(~is_previous, score)).alias("mean_probability"),
-        F.avg(F.when(is_previous, score)).alias("previous_mean"),
+    observations = _pair_with_previous_run(scores).select(
+        *_PAIR, F.col("is_previous").cast("int").alias("sample"), F.col(SCORE).alias("value")
+    )
+    return ks_statistics(observations, _PAIR).select(
+        *_PAIR,
+        F.col("n_base").alias("n_scores"),
+        F.col("n_sample").alias("n_previous"),
+        F.col("mean_base").alias("mean_probability"),
+        F.col("mean_sample").alias("previous_mean"),
+        "ks",
     )
-    observations = paired.withColumns({"sample": is_previous.cast("int"), "value": score})
-    return means.join(ks_statistics(observations, _PAIR).select(*_PAIR, "ks"), _PAIR)
 
 
 def risk_migration(scores: DataFrame) -> DataFrame:

@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from ebbtide.config import TRAILING_WINDOWS, TREND_MONTHS
 from ebbtide.functions.literals import for_each
 from ebbtide.functions.numbers import to_millionths
-from ebbtide.functions.timestamps import days, month_number, timestamp, whole_days
-from ebbtide.operators.activity import daily_activity, single_order_activity
+from ebbtide.functions.timestamps import (
+    days,
+    latest_month_starts,
+    month_number,
+    timestamp,
+    whole_days,
+)
+from ebbtide.operators.activity import segment_activity, single_order_activity
 from ebbtide.operators.ordering import earlier_max, running_sum, sort_into_slices
 
 RECENT_MONTHS = 3
@@ -33,7 +39,7 @@ RECENT_MONTHS = 3
 # Up to this many distinct cutoffs, totalling every customer at all of them beats sorting orders.
 MAX_SHARED_CUTOFFS = 32
 
-_LIFETIME_SUMS = ("frequency", "n_amounts", "spend", "gap_sum", "gap_squares")
+_LIFETIME_SUMS = ("n_amounts", "spend", "gap_sum", "gap_squares")
 
 
 def trend_weight(month: int | Column, trend_months: int) -> int | Column:
@@ -58,8 +64,9 @@ def totals_at_cutoffs(
 ) -> DataFrame:
     """Totals per ``cutoff`` and customer with history; with ``label_days``, also ``is_churned``.
 
-    Rows are repeated per cutoff only after the last shuffle, so more cutoffs move no more data.
-    With ``gaps`` off, the gap columns are not to be used, and one cutoff needs one shuffle.
+    Histories are first cut into segments at every moment where a window, month or label period
+    starts or ends. Only these few rows are repeated per cutoff, and only after the last shuffle.
+    With ``gaps`` off the gap columns are null and less is shuffled: for one cutoff, just once.
     """
     bounds = [
         {
@@ -70,19 +77,22 @@ def totals_at_cutoffs(
         }
         for cutoff in sorted(set(cutoffs) - {None})
     ]
-    edges = ["cutoff", *[f"start_{n}d" for n in windows]]
-    schema = ", ".join(f"{name} timestamp_ntz" for name in [*edges, "label_end"])
+    moments = ["cutoff", "label_end", *[f"start_{n}d" for n in windows]]
+    schema = ", ".join(f"{name} timestamp_ntz" for name in moments)
+    edges = [bound[name] for bound in bounds for name in moments]
+    for bound in bounds:
+        edges += latest_month_starts(bound["cutoff"], trend_months and trend_months + 1)
 
     horizon = max((bound["label_end"] for bound in bounds), default=None)
     orders = orders.where(F.col("order_date") <= timestamp(horizon))
     if gaps or len(bounds) > 1:
-        activity = daily_activity(orders, [bound[edge] for bound in bounds for edge in edges])
+        activity = segment_activity(orders, edges, gaps)
     else:
         activity = single_order_activity(orders)
 
     aggregates = _sums_before_cutoff(windows, trend_months)
     if label_days is not None:
-        # A row lies within one day, so if it overlaps the label window it has an order in it.
+        # No row spans a whole label window, so one that overlaps it has an order in it.
         active = F.bool_or(F.col("last_order") > F.col("cutoff"))
         aggregates["is_churned"] = (~active).cast("int")
     return (
@@ -96,7 +106,7 @@ def totals_at_cutoffs(
 
 
 def _sums_before_cutoff(windows: Sequence[int], trend_months: int) -> dict[str, Column]:
-    moment, n_orders, spend, gap = map(F.col, ("first_order", "n_orders", "spend", "gap_days"))
+    moment, n_orders, spend = F.col("first_order"), F.col("n_orders"), F.col("spend")
     history = moment < F.col("cutoff")
     month = F.col("month") - F.col("first_month")
     in_trend = history & month.between(0, trend_months - 1)
@@ -106,10 +116,7 @@ def _sums_before_cutoff(windows: Sequence[int], trend_months: int) -> dict[str,
 
     sums = {
         "frequency": (history, n_orders),
-        "n_amounts": (history, F.col("n_amounts")),
-        "spend": (history, spend),
-        "gap_sum": (history, gap),
-        "gap_squares": (history, gap * gap),
+        **{name: (history, F.col(name)) for name in _LIFETIME_SUMS},
         "orders_trend": (in_trend, weight * n_orders),
         "spend_trend": (in_trend, weight * spend),
         "orders_recent": (in_trend & (month >= first_recent), n_orders),
@@ -160,7 +167,7 @@ def totals_per_lookup(
         weights = {month: trend_weight(month, trend_months) for month in range(trend_months)}
         return sum((weight * months(m, m + 1, total) for m, weight in weights.items()), F.lit(0))
 
-    lifetime = (*_LIFETIME_SUMS, "max_amount", "last_order")
+    lifetime = ("frequency", *_LIFETIME_SUMS, "max_amount", "last_order")
     first_recent = trend_months - RECENT_MONTHS
     aggregates = {
         **{total: at("cutoff", total) for total in lifetime},
@@ -208,10 +215,16 @@ def with_totals(
 ) -> DataFrame:
     """Add totals to distinct rows of ``customer_id`` and ``cutoff``, by the plan that suits them.
 
-    A row whose customer has no history stays, with a ``frequency`` of null or 0.
+    Gaps and trends are left out. A row whose customer has no history stays, with a ``frequency``
+    of null or 0.
     """
     seen = lookups.select("cutoff").distinct().limit(MAX_SHARED_CUTOFFS + 1).collect()
     if len(seen) > MAX_SHARED_CUTOFFS:
-        return totals_per_lookup(orders, lookups, windows)
-    totals = totals_at_cutoffs(orders, [row.cutoff for row in seen], windows)
-    return lookups.join(totals, ["customer_id", "cutoff"], "left")
+        totals = totals_per_lookup(orders, lookups, windows, trend_months=0)
+    else:
+        cutoffs = [row.cutoff for row in seen]
+        shared = totals_at_cutoffs(orders, cutoffs, windows, trend_months=0, gaps=False)
+        totals = lookups.join(shared, ["customer_id", "cutoff"], "left")
+    lifetime = ["frequency", "n_amounts", "spend", "max_amount", "last_order"]
+    trailing = [f"{total}_{n}d" for n in windows for total in ("orders", "spend")]
+    return totals.select(*lookups.columns, *lifetime, *trailing)

@@ -145,8 +145,7 @@ INACTIVITY_ALERTS_SQL = f"""
 
 def _follow_orders(spark: SparkSession, data_dir: str, job_class: type) -> DataFrame:
     job = job_class(spark, scratch_folder(spark, "stream"))
-    orders = read_table(spark, data_dir, DELIVERED_ORDERS)
-    job.start(replay(orders, DELIVERED_ORDERS, "loaded_at")).awaitTermination()
+    job.start(replay(spark, data_dir, DELIVERED_ORDERS, "loaded_at")).awaitTermination()
     return job.read()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,13 @@ from ebbtide.jobs.predict import predict, score_customers
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
 from ebbtide.models import diagnostics
-from ebbtide.models.classifier import DEFAULT_PARAMS, PARAMS_SCHEMA, ChurnModel, fit_classifier
+from ebbtide.models.classifier import ChurnModel, fit_classifier
+from ebbtide.models.tuning import SEARCH_SPACE
 from ebbtide.operators.datasets import training_data
 from ebbtide.operators.metrics import LABEL, SCORE
 from ebbtide.plans import shop
 from ebbtide.session import concurrently
 from ebbtide.sources.schemas import FEATURE_REQUESTS
-from ebbtide.sources.tables import read_table
 from ebbtide.storage import scratch_folder
 from ebbtide.streaming.files import replay
 from ebbtide.streaming.scoring import RequestScoring
@@ -48,17 +47,17 @@ def csv_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the stored reports of a training run against what was saved.
+    """Tune briefly and train, then check that every saved report loads back unchanged.
 
-    The run takes its parameters from the store, as it would after tuning. No search has run, so
-    the ``trials`` report shows how a missing one looks.
+    The search is two trials among the smallest ensembles of the search space. Neither job writes
+    ``best_model``, so its row shows how a missing report looks.
     """
     folder = scratch_folder(spark, "reports")
+    smallest = {name: SEARCH_SPACE[name][:1] for name in ("n_trees", "max_depth")}
+    trials = tune(spark, data_dir, folder, trial_count=2, space=SEARCH_SPACE | smallest)
+    saved = {layout.BEST_PARAMS_REPORT: trials.where("is_best"), **train(spark, data_dir, folder)}
     store = layout.reports(spark, folder)
-    saved = {layout.BEST_PARAMS_REPORT: small_table(spark, [asdict(DEFAULT_PARAMS)], PARAMS_SCHEMA)}
-    store.save_all(saved)
-    saved |= train(spark, data_dir, folder)
-    audits = [partial(store.audit, name, saved.get(name)) for name in [*saved, "trials"]]
+    audits = [partial(store.audit, name, saved.get(name)) for name in [*saved, "best_model"]]
     schema = "report string, found boolean, n_rows bigint, unchanged boolean"
     return small_table(spark, [audit._asdict() for audit in concurrently(spark, audits)], schema)
 
@@ -97,8 +96,7 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model, then answer the stream of requests with it."""
     inputs = shop.inputs(spark, data_dir)
     job = RequestScoring(inputs, _folder_with_model(inputs))
-    requests = read_table(spark, data_dir, FEATURE_REQUESTS)
-    job.start(replay(requests, FEATURE_REQUESTS, "request_id")).awaitTermination()
+    job.start(replay(spark, data_dir, FEATURE_REQUESTS, "request_id")).awaitTermination()
     return job.read()
 
 

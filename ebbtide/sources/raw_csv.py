@@ -8,12 +8,13 @@ that every line is either a record or is set aside with a reason.
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.sources.schemas import Table
-from ebbtide.storage import require
+from ebbtide.storage import join_path, require, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,13 @@ _DECIMAL = r"\A[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
+class LoadedCsv(NamedTuple):
+    """The typed records of a CSV input, and its malformed lines with their reasons."""
+
+    records: DataFrame
+    set_aside: DataFrame
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of text files, or of a ``.parquet`` archive of their lines."""
     path = require(spark, path, "CSV input")
@@ -62,31 +70,24 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     return typed.withColumn("reason", reason).select(*table.columns, "reason", *origin)
 
 
-def land_csv(spark: SparkSession, path: str, table: Table, folder: str) -> DataFrame:
-    """Parse the CSV input at ``path`` once into Parquet under ``folder``; return the good records.
+def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
+    """Parse the CSV input at ``path`` and log how many rows were loaded and set aside.
 
-    The records go to ``status=loaded`` and the malformed lines to ``status=set_aside``.
+    Jobs read their input several times, so the text is parsed once into scratch Parquet files.
     """
-    parsed = parse_lines(read_lines(spark, path), table)
     status = F.when(F.col("reason").isNull(), "loaded").otherwise("set_aside")
-    parsed.withColumn("status", status).write.parquet(folder, "overwrite", partitionBy="status")
+    parsed = parse_lines(read_lines(spark, path), table).withColumn("status", status)
+    folder = join_path(scratch_folder(spark, "csv"), table.name)
+    parsed.write.parquet(folder, partitionBy="status")
 
-    landed = _read_landed(spark, folder, table)
-    counts = dict(landed.groupBy("reason").count().collect())
+    stored = spark.read.schema(parsed.schema).parquet(folder)
+    counts = dict(stored.groupBy("reason").count().collect())
     loaded = counts.pop(None, 0)
     log.info("%s: %d rows loaded, %d set aside %s", path, loaded, sum(counts.values()), counts)
-    return landed.where(F.col("status") == "loaded").select(*table.columns)
-
-
-def lines_set_aside(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The malformed lines that :func:`land_csv` left in ``folder``, each with its reason."""
-    landed = _read_landed(spark, folder, table)
-    return landed.where(F.col("status") == "set_aside").select("file_name", "line", "reason")
-
-
-def _read_landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    schema = f"{table.schema}, reason string, file_name string, line string, status string"
-    return spark.read.schema(schema).parquet(folder)
+    return LoadedCsv(
+        stored.where(F.col("status") == "loaded").select(*table.columns),
+        stored.where(F.col("status") == "set_aside").select("file_name", "line", "reason"),
+    )
 
 
 def _split_fields(line: Column) -> Column:

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.sources.csv_folders import read_csv
-from ebbtide.sources.raw_csv import land_csv
+from ebbtide.sources.raw_csv import load_csv
+from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import Table
-from ebbtide.storage import exists, join_path, scratch_folder
+from ebbtide.storage import exists, join_path
+
+
+def parquet_path(folder: str, table: Table) -> str:
+    """Where ``folder`` keeps the Parquet form of ``table``."""
+    return join_path(folder, f"{table.name}.parquet")
 
 
 def read_table(
-    spark: SparkSession, folder: str, table: Table, landing_dir: str | None = None
+    spark: SparkSession, folder: str, table: Table, reports: ReportStore | None = None
 ) -> DataFrame:
     """Read ``table`` from ``folder`` by its declared schema.
 
@@ -22,26 +28,27 @@ def read_table(
 
     * ``shop_orders.parquet``: a Parquet file or folder;
     * ``shop_orders``: a CSV folder exported by this library;
-    * ``shop_orders.csv``, ``orders.csv`` or ``orders_csv.parquet``: raw CSV, which is parsed
-      once into ``landing_dir`` (by default a scratch folder).
+    * ``shop_orders.csv``, ``orders.csv`` or ``orders_csv.parquet``: raw CSV, whose malformed
+      lines are saved in ``reports`` as ``shop_orders_set_aside``.
     """
-    parquet = join_path(folder, f"{table.name}.parquet")
-    if exists(spark, parquet):
-        return spark.read.schema(table.schema).parquet(parquet)
+    if exists(spark, parquet_path(folder, table)):
+        return spark.read.schema(table.schema).parquet(parquet_path(folder, table))
     if exists(spark, join_path(folder, table.name)):
         return read_csv(spark, join_path(folder, table.name), table)
-    return read_raw_table(spark, folder, table, landing_dir)
+    return read_raw_table(spark, folder, table, reports)
 
 
 def read_raw_table(
-    spark: SparkSession, folder: str, table: Table, landing_dir: str | None = None
+    spark: SparkSession, folder: str, table: Table, reports: ReportStore | None = None
 ) -> DataFrame:
     """Like :func:`read_table`, but only from raw CSV."""
     short_name = table.name.removeprefix("shop_")
     for name in (f"{table.name}.csv", f"{short_name}.csv", f"{short_name}_csv.parquet"):
         if exists(spark, join_path(folder, name)):
-            landing = join_path(landing_dir or scratch_folder(spark, "landing"), table.name)
-            return land_csv(spark, join_path(folder, name), table, landing)
+            loaded = load_csv(spark, join_path(folder, name), table)
+            if reports is not None:
+                reports.save(f"{table.name}_set_aside", loaded.set_aside)
+            return loaded.records
     raise FileNotFoundError(f"No {table.name} input in {folder}")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.sources.schemas import Table
-from ebbtide.storage import join_path, require, scratch_folder
+from ebbtide.sources.tables import parquet_path, read_table
+from ebbtide.storage import exists, join_path, require, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -25,19 +26,22 @@ def read_inbox(
     return reader.parquet(require(spark, inbox, f"{table.name} inbox"))
 
 
-def replay(rows: DataFrame, table: Table, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored rows as a stream of several batches, to rebuild a stream's tables from an archive.
+def replay(
+    spark: SparkSession, folder: str, table: Table, arrival: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A stored table as a stream of several batches, to rebuild a stream's output from history.
 
-    The rows are dealt to a scratch inbox in files that each cover a range of ``arrival``.
+    A Parquet folder with enough files is streamed where it lies. Any other table is first dealt
+    to a scratch inbox, in files that each cover a range of ``arrival``.
     """
-    spark = rows.sparkSession
-    inbox = join_path(scratch_folder(spark, "replay"), table.name)
-    files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-    dealt = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(
-        batches * files_per_batch, arrival, "source"
-    )
-    dealt.select(*table.columns).write.parquet(inbox)
-    return read_inbox(spark, inbox, table, files_per_batch)
+    rows = read_table(spark, folder, table)
+    inbox, file_count = parquet_path(folder, table), len(rows.inputFiles())
+    if file_count < batches or not exists(spark, inbox):
+        inbox = join_path(scratch_folder(spark, "replay"), table.name)
+        file_count = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
+        dealt = rows.withColumn("source", F.spark_partition_id())
+        dealt.repartitionByRange(file_count, arrival, "source").drop("source").write.parquet(inbox)
+    return read_inbox(spark, inbox, table, file_count // batches)
 
 
 def start(

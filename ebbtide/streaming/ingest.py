@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.functions.timestamps import days, timestamp
 from ebbtide.operators.cleaning import is_usable_order, usable_orders
+from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import DELIVERED_ORDERS
 from ebbtide.storage import join_path, materialize
@@ -59,7 +60,8 @@ class OrderIngest:
         self.quarantine.add(unusable.withColumn("reason", F.concat_ws(", ", *missing)), number)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        loads = broadcast_if_small(batch.select("loaded_at").distinct())
+        first, last = loads.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         columns = DELIVERED_ORDERS.columns
         as_delivered = {name: F.col(f"delivered.{name}") for name in _CLEANED}
         seen = (
@@ -67,6 +69,7 @@ class OrderIngest:
             .withColumns(as_delivered)
             .unionByName(self.quarantine.read(), allowMissingColumns=True)
             .where(F.col("loaded_at").between(timestamp(first), timestamp(last)))
+            .join(loads, "loaded_at", "left_semi")
             .select(*columns, F.lit(True).alias("seen"))
         )
         return (

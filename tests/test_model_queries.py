@@ -79,7 +79,7 @@ def test_only_a_cut_by_date_can_be_told_apart(spark, shop_dir):
 
 def test_stored_reports_pass_their_audit(spark, odd_dir):
     audits = by_key(modelling.report_store(spark, odd_dir), "report")
-    assert [name for name, audit in audits.items() if not audit.found] == ["trials"]
+    assert [name for name, audit in audits.items() if not audit.found] == ["best_model"]
     assert len(audits) == 11 and all(audit.unchanged for audit in audits.values())
 
 

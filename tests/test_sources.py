@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 
 from ebbtide import storage
 from ebbtide.sources.csv_folders import read_csv, write_csv
-from ebbtide.sources.raw_csv import lines_set_aside
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from ebbtide.sources.tables import read_table
@@ -43,14 +42,15 @@ def test_raw_lines_are_typed_or_set_aside_with_a_reason(spark, tmp_path, caplog)
     good = ['-2.0," a, ""b"" ","7.5",', f'9223372036854775807,"{long_text}",,""', "3,日本,.5, low"]
     lines = [",".join(PRODUCTS.columns), *good, "", *MALFORMED]
     (tmp_path / "products.csv").write_bytes("\r\n".join(lines).encode())
+    reports = ReportStore(spark, str(tmp_path / "reports"))
     with caplog.at_level("INFO", "ebbtide"):
-        loaded = read_table(spark, str(tmp_path), PRODUCTS, str(tmp_path / "landing"))
+        loaded = read_table(spark, str(tmp_path), PRODUCTS, reports)
     assert sorted(loaded.collect()) == [
         (-2, ' a, "b" ', 7.5, None),
         (3, "日本", 0.5, " low"),
         (2**63 - 1, 'a"' * 20_000, None, None),
     ]
-    aside = lines_set_aside(spark, str(tmp_path / "landing" / PRODUCTS.name), PRODUCTS).collect()
+    aside = reports.load("shop_products_set_aside").collect()
     assert {row.line: row.reason for row in aside} == MALFORMED
     assert {row.file_name for row in aside} == {"products.csv"}
     assert f"3 rows loaded, {len(MALFORMED)} set aside" in caplog.text

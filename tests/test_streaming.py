@@ -60,9 +60,12 @@ def test_a_crash_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch
     assert_same_rows(run().read(), run_sql(JOBS[job_class], odd_dir))
 
 
-def test_a_replay_comes_in_several_batches(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_comes_in_several_batches(spark, tmp_path, files):
     orders = orders_frame(spark, [(n % 7, day(n), 1.0) for n in range(300)])
-    query = CustomerState(spark, str(tmp_path)).start(replay(orders, DELIVERED_ORDERS, "loaded_at"))
+    orders.repartition(files).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    stream = replay(spark, str(tmp_path), DELIVERED_ORDERS, "loaded_at")
+    query = CustomerState(spark, str(tmp_path)).start(stream)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert (len(sizes), sum(sizes)) == (3, 300)
