@@ -22,9 +22,11 @@ from ebbtide.jobs.tune import tune
 from ebbtide.operators.datasets import DatasetSpec
 from ebbtide.operators.runs import valid_scores
 from ebbtide.operators.synthetic import DEFAULT_SCENARIO, Scenario
+from ebbtide.plans import catalog
 from ebbtide.session import build_session
 from ebbtide.sources import schemas
 from ebbtide.sources.tables import read_table
+from ebbtide.storage import join_path
 from ebbtide.streaming.aggregates import CustomerState, TrailingWindows
 from ebbtide.streaming.alerts import InactivityAlerts
 from ebbtide.streaming.files import read_inbox
@@ -32,6 +34,7 @@ from ebbtide.streaming.ingest import OrderIngest
 from ebbtide.streaming.scoring import RequestScoring
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 ORDER_STREAMS = {
     "ingest": OrderIngest,
@@ -55,9 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
-        name: str, run: Callable[[SparkSession, Arguments], None], reads: bool = True
+        name: str, run: Command, reads: bool = True, epilog: str | None = None
     ) -> Callable[..., argparse.Action]:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(run=run)
         if reads:
             subparser.add_argument("--input", required=True, help="folder to read")
@@ -92,11 +101,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("predict", _predict)
     option("--cutoff", **moment, help="default: one churn period before the latest order")
+    option("--model-name", default=config.MODEL_NAME, help="the run's name in the score log")
 
     option = command("run", _run)
     option("--period-days", **period)
 
     option = command("dashboard", _dashboard)
+    option("--scores", help="folder that holds the score log; default: the input folder")
     option("--period-days", **period)
     option("--gate", **gate)
 
@@ -117,6 +128,11 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("stream-requests", _stream_requests)
     option("--requests", required=True, help="inbox of request files")
     option("--every", **every)
+
+    queries = catalog.named_queries()
+    listing = [f"  {name}\n      {catalog.summary(query)}" for name, query in queries.items()]
+    option = command("query", _query, epilog="\n".join(["queries:", *listing]))
+    option("name", choices=queries, metavar="NAME")
     return parser
 
 
@@ -147,7 +163,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Score every customer with the saved model and publish the predictions."""
-    predict(spark, args.input, args.output, args.cutoff)
+    predict(spark, args.input, args.output, args.cutoff, args.model_name)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -157,7 +173,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Build the dashboard's reports for every run in the score log."""
-    build_dashboard(spark, args.input, args.output, args.period_days, dict(args.gate))
+    build_dashboard(spark, args.input, args.output, args.period_days, dict(args.gate), args.scores)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -209,3 +225,9 @@ def _stream_requests(spark: SparkSession, args: Arguments) -> None:
     job = RequestScoring(load_inputs(spark, args.input, args.output), args.output)
     requests = read_inbox(spark, args.requests, schemas.FEATURE_REQUESTS)
     job.start(requests, args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run one ready-made query and write its rows to a new Parquet folder of that name."""
+    rows = catalog.named_queries()[args.name](spark, args.input)
+    rows.write.parquet(join_path(args.output, f"{args.name}.parquet"))

@@ -34,3 +34,6 @@ CALIBRATION_BINS = 10
 # Lowest churn probability of each risk bucket.
 HIGH_RISK = 0.70
 MEDIUM_RISK = 0.40
+
+# The name under which the scoring job logs its runs.
+MODEL_NAME = "boosted_trees"

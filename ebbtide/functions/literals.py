@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant(value: object, sql_type: str) -> Column:
+    """A literal of nested lists and records. It reaches Spark in one call, whatever its size."""
+    text = json.dumps(value, default=datetime.isoformat)
+    return F.from_json(F.lit(text), sql_type, {"mode": "FAILFAST"})
+
+
 def for_each(records: Iterable[Mapping[str, object]], schema: str) -> Column:
     """In a ``select``, repeat every row once per record and add the record's fields as columns."""
-    text = json.dumps(list(records), default=datetime.isoformat)
-    return F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"}))
+    return F.inline(constant(list(records), f"array<struct<{schema}>>"))
 
 
 def small_table(
@@ -21,3 +26,11 @@ def small_table(
 ) -> DataFrame:
     """A DataFrame of a few records that needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(for_each(records, schema))
+
+
+def translate(value: Column, table: Mapping[object, float], default: float) -> Column:
+    """The entry of ``table`` for ``value``, or ``default`` if it has none."""
+    if not table:
+        return F.lit(default)
+    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.coalesce(entries[value], F.lit(default))

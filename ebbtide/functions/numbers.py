@@ -41,6 +41,11 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers as a double, skipping nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(value))
+
+
 def to_millionths(amount: Column) -> Column:
     """An amount of money as a whole number of millionths."""
     return F.rint(amount * 10.0**MONEY_PLACES)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS
 from ebbtide.functions.categories import RISK_BUCKETS
-from ebbtide.jobs.inputs import load_inputs
+from ebbtide.jobs.inputs import customer_profiles
 from ebbtide.operators import risk, runs, segments
 from ebbtide.operators.calibration import calibration_curve
+from ebbtide.operators.cleaning import dated_history
 from ebbtide.operators.metrics import roc_curve
 from ebbtide.operators.runs import RUN
 from ebbtide.session import concurrently
 from ebbtide.sources.reports import ReportStore
-from ebbtide.sources.schemas import SCORE_LOG
+from ebbtide.sources.schemas import CUSTOMERS, ORDERS, SCORE_LOG
 from ebbtide.sources.tables import read_table
 from ebbtide.storage import join_path, materialize
 
@@ -28,21 +29,31 @@ def build_dashboard(
     output_dir: str,
     period_days: int = CHURN_PERIOD_DAYS,
     thresholds: Mapping[str, float] | None = None,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Replace the reports in ``output_dir/dashboard`` and return each run's headline figures.
 
-    A run too recent for its outcome to be known has counts but no metrics, curves or gates.
+    The score log is read from ``scores_dir``, such as the scoring job's output folder, or else
+    from ``input_dir``. A run too recent for its outcome to be known has counts but no metrics,
+    curves or gates.
     """
-    history, customers = load_inputs(spark, input_dir, output_dir)
-    scores = materialize(runs.valid_scores(read_table(spark, input_dir, SCORE_LOG)))
-    outcomes = materialize(runs.score_outcomes(scores, history, period_days))
+    logged = runs.valid_scores(read_table(spark, scores_dir or input_dir, SCORE_LOG))
+    scores, history, customers = concurrently(
+        spark,
+        [
+            lambda: materialize(logged),
+            lambda: dated_history(read_table(spark, input_dir, ORDERS)),
+            lambda: customer_profiles(read_table(spark, input_dir, CUSTOMERS)),
+        ],
+    )
+    outcomes = runs.judged_scores(scores, history, period_days)
     store = ReportStore(spark, join_path(output_dir, "dashboard"))
 
     def save(name: str, build: Callable[[], DataFrame]) -> None:
         store.save(name, build())
 
     panels = {
-        "comparison": partial(runs.compare_with_rule, outcomes, history.orders, period_days),
+        "comparison": partial(runs.compare_with_rule, outcomes, period_days),
         "metrics": partial(runs.run_metrics, outcomes),
         "roc_curve": partial(roc_curve, outcomes, RUN),
         "calibration_curve": partial(calibration_curve, outcomes, RUN),

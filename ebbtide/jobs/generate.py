@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from ebbtide.jobs.publish import export_star
 from ebbtide.operators import synthetic
+from ebbtide.operators.cleaning import dated_history
+from ebbtide.operators.gaps import gap_percentiles
+
+log = logging.getLogger(__name__)
 
 CUSTOMER_COUNT = 2_000
 PRODUCT_COUNT = 200
@@ -18,10 +24,18 @@ def generate_shop(
     product_count: int = PRODUCT_COUNT,
     scenario: synthetic.Scenario = synthetic.DEFAULT_SCENARIO,
 ) -> None:
-    """Write orders, customers and products as CSV. The lifecycles, being the answer, stay out."""
+    """Write orders, customers and products as CSV, and log how the customers behave.
+
+    The lifecycles are not written, since they would give away who churns.
+    """
     customer_ids = spark.range(1, customer_count + 1).toDF("customer_id")
     product_ids = spark.range(1, product_count + 1).toDF("product_id")
     customers = synthetic.synthetic_customers(customer_ids, scenario)
     products = synthetic.synthetic_products(product_ids, scenario)
     orders = synthetic.synthetic_orders(customers, products, scenario)
     export_star(orders, customers, products, output_dir)
+
+    history = dated_history(orders)
+    log.info("days between orders: %s", gap_percentiles(history).first().asDict())
+    for lifecycle in sorted(synthetic.lifecycle_summary(customers, history).collect()):
+        log.info("%s", lifecycle.asDict())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.jobs import layout
 from ebbtide.operators.cleaning import OrderHistory, clean_customers, clean_history
 from ebbtide.operators.merging import newest
+from ebbtide.session import concurrently
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS
 from ebbtide.sources.tables import read_raw_table, read_table
 from ebbtide.storage import materialize
@@ -26,11 +27,17 @@ def load_inputs(
 ) -> Inputs:
     """Read and clean both tables, logging the rows dropped. A missing table is an error.
 
-    ``raw_csv`` insists on raw CSV input; its malformed lines join the reports in ``output_dir``.
-    A customer listed more than once keeps their latest profile.
+    ``raw_csv`` insists on raw CSV input. Its malformed lines join the reports in ``output_dir``.
     """
-    read, reports = read_raw_table if raw_csv else read_table, layout.reports(spark, output_dir)
-    orders = read(spark, input_dir, ORDERS, reports)
-    customers = clean_customers(read(spark, input_dir, CUSTOMERS, reports))
-    profiles = materialize(newest(customers, ["customer_id"], ["last_profile_update"]))
-    return Inputs(clean_history(orders), profiles)
+    read = read_raw_table if raw_csv else read_table
+    reports = layout.reports(spark, output_dir)
+    loads = [
+        lambda: clean_history(read(spark, input_dir, ORDERS, reports)),
+        lambda: customer_profiles(read(spark, input_dir, CUSTOMERS, reports)),
+    ]
+    return Inputs(*concurrently(spark, loads))
+
+
+def customer_profiles(raw: DataFrame) -> DataFrame:
+    """The clean customers, materialized. One listed more than once keeps their latest profile."""
+    return materialize(newest(clean_customers(raw), ["customer_id"], ["last_profile_update"]))

@@ -1,4 +1,9 @@
-"""Scoring: apply the saved model to every customer with history and publish the result."""
+"""Scoring: apply the saved model to every customer with history and publish the result.
+
+Each scoring leaves two things in the output folder. ``predictions`` is what the retention team
+acts on, and is replaced every time. The score log keeps every run, so that the dashboard can
+judge it once its churn period has passed.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +11,68 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbtide.config import MODEL_NAME
 from ebbtide.functions.categories import RISK_BUCKETS
 from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import Inputs, load_inputs
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.operators.features import feature_snapshots
+from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.csv_folders import read_csv, write_csv
 from ebbtide.sources.schemas import PREDICTIONS
+from ebbtide.sources.score_log import log_scores
+from ebbtide.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
 def predict(
-    spark: SparkSession, input_dir: str, output_dir: str, cutoff: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    cutoff: datetime | None = None,
+    model_name: str = MODEL_NAME,
 ) -> DataFrame:
-    """Score the tables in ``input_dir`` with the model that training left in ``output_dir``."""
+    """Score the tables in ``input_dir`` with the model that training left in ``output_dir``.
+
+    A missing model is an error. See :func:`predict_with` for the other arguments.
+    """
     model = ChurnModel.load(spark, layout.model_folder(output_dir))
-    return predict_with(model, load_inputs(spark, input_dir, output_dir), output_dir, cutoff)
+    inputs = load_inputs(spark, input_dir, output_dir)
+    return predict_with(model, inputs, output_dir, cutoff, model_name)
 
 
 def predict_with(
-    model: ChurnModel, inputs: Inputs, output_dir: str, cutoff: datetime | None = None
+    model: ChurnModel,
+    inputs: Inputs,
+    output_dir: str,
+    cutoff: datetime | None = None,
+    model_name: str = MODEL_NAME,
 ) -> DataFrame:
-    """Replace the predictions in ``output_dir`` and return them as written.
+    """Replace the predictions in ``output_dir``, log them as ``model_name``, and return them.
 
     The default cutoff is the training cutoff, whose outcome is already known. For a forecast,
     pass one after the latest order.
     """
+    scores = score_customers(model, inputs, cutoff).select("customer_id", "cutoff", SCORE)
+    scores = materialize(scores)
     folder = layout.predictions_folder(output_dir)
-    write_csv(score_customers(model, inputs, cutoff), folder, PREDICTIONS)
-    predictions = read_csv(inputs.customers.sparkSession, folder, PREDICTIONS)
+    write_csv(as_predictions(scores), folder, PREDICTIONS)
+    log_scores(scores.withColumn("model_name", F.lit(model_name)), output_dir)
+
+    predictions = read_csv(scores.sparkSession, folder, PREDICTIONS)
     log_risk_buckets(predictions)
     return predictions
 
 
 def score_customers(model: ChurnModel, inputs: Inputs, cutoff: datetime | None = None) -> DataFrame:
-    """Features, probability and risk bucket of every customer with an order before ``cutoff``."""
+    """Features and unrounded probability of every customer with an order before ``cutoff``."""
     cutoffs = [cutoff or inputs.history.cutoff(model.period_days)]
     features = feature_snapshots(inputs.history.orders, inputs.customers, cutoffs, model.features)
-    return as_predictions(model.score(features))
+    return model.score(features)
 
 
 def log_risk_buckets(predictions: DataFrame) -> None:

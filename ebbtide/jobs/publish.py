@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs.predict import log_risk_buckets
 from ebbtide.operators.joins import look_up
 from ebbtide.operators.risk import as_predictions
 from ebbtide.session import concurrently
-from ebbtide.sources.csv_folders import csv_writer, read_csv, write_csv
-from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, RUN_PREDICTIONS
+from ebbtide.sources.csv_folders import read_csv, write_csv
+from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from ebbtide.sources.score_log import read_run_predictions, write_run_predictions
 from ebbtide.storage import join_path
 
 STAR_TABLES = (ORDERS, CUSTOMERS, PRODUCTS)
@@ -23,10 +23,8 @@ def publish_runs(scores: DataFrame, output_dir: str) -> DataFrame:
 
     Publishing a run again replaces its folder and leaves the other runs alone.
     """
-    folder = join_path(output_dir, RUN_PREDICTIONS.name)
-    rows = as_predictions(scores).select(*RUN_PREDICTIONS.columns, _run_folder().alias("run"))
-    csv_writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("run").save(folder)
-    published = read_csv(scores.sparkSession, folder, RUN_PREDICTIONS)
+    write_run_predictions(as_predictions(scores), output_dir)
+    published = read_run_predictions(scores.sparkSession, output_dir)
     log_risk_buckets(published)
     return published
 
@@ -49,11 +47,3 @@ def read_star(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = look_up(look_up(orders, products, "product_id"), customers, "customer_id", orders)
     return joined.select(*ORDERS.columns, *CUSTOMERS.columns[1:], *PRODUCTS.columns[1:])
-
-
-def _run_folder() -> Column:
-    """A folder name that any file system accepts; the hash keeps similar model names apart."""
-    name = F.col("model_name")
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_]", "_"), 1, 40)
-    moment = F.regexp_replace(F.col("cutoff").cast("string"), "[^0-9]", "")
-    return F.concat_ws("-", readable, moment, F.hex(F.xxhash64(name)))

@@ -1,4 +1,14 @@
-"""Training: from raw orders and customers to a saved model, its reports and its quality gates."""
+"""Training: from raw orders and customers to a saved model, its reports and its quality gates.
+
+The job leaves the model in ``model`` and nine reports in ``reports``:
+
+* ``metrics``: model and rule baseline on the test customers;
+* ``calibration``, ``roc_curve`` and ``category_summary``: the model on the test customers;
+* ``feature_importance`` and ``feature_order``: what the model reads, and how much it gains;
+* ``drift``: how the test customers differ from the training customers;
+* ``category_counts``: the customer base;
+* ``gates``: the thirteen checks that say whether the model is fit to use.
+"""
 
 from __future__ import annotations
 
@@ -24,10 +34,13 @@ from ebbtide.operators.drift import feature_shift
 from ebbtide.operators.metrics import compare_metrics, evaluate, ranking_metrics, roc_curve
 from ebbtide.operators.segments import category_counts, category_summary
 from ebbtide.session import concurrently
+from ebbtide.sources.reports import ReportStore
 from ebbtide.storage import materialize
 
 log = logging.getLogger(__name__)
 
+_LOGGED_SHIFTS = 5
+
 
 def train(
     spark: SparkSession,
@@ -79,9 +92,9 @@ def train_on(
         "feature_order": small_table(spark, order, "position int, feature string"),
         "category_counts": category_counts(inputs.customers),
     }
-    layout.reports(spark, output_dir).save_all(reports)
-    for gate in sorted(reports["gates"].collect()):
-        log.log(logging.INFO if gate.passed else logging.WARNING, "%s", gate.message)
+    store = layout.reports(spark, output_dir)
+    store.save_all(reports)
+    _log_results(store)
     return reports
 
 
@@ -129,3 +142,12 @@ def _test_reports(
         "category_summary": category_summary(scored, customers),
         "gates": materialize(verdicts),
     }
+
+
+def _log_results(store: ReportStore) -> None:
+    for predictor in store.load("metrics").collect():
+        log.info("on the test customers: %s", predictor.asDict())
+    shifts = store.load("drift").orderBy("shift_rank").take(_LOGGED_SHIFTS)
+    log.info("most shifted features: %s", {row.feature: round(row.ks, 4) for row in shifts})
+    for gate in sorted(store.load("gates").collect()):
+        log.log(logging.INFO if gate.passed else logging.WARNING, "%s", gate.message)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, SEED
-from ebbtide.functions.literals import small_table
+from ebbtide.functions.literals import constant, small_table
+from ebbtide.functions.numbers import array_sum, or_zero
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, NotEnoughHistory
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.operators.metrics import LABEL, SCORE
@@ -83,6 +86,43 @@ class ChurnModel:
         scored = self.trees.transform(rows.withColumn(VECTOR, feature_vector(self.features.names)))
         return scored.select(*rows.columns, positive_probability())
 
+    def score_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+        """Replace the features by ``n_trees`` and the probability that so many first trees give.
+
+        There is one row per input row and count. The first trees of a model are the model that a
+        shorter fit would have given, and each tree is applied only once for all counts.
+        """
+        counts, names = sorted(set(tree_counts)), self.features.names
+        keys = [name for name in rows.columns if name not in names]
+        routed = self.trees.transform(
+            rows.select(*keys, feature_vector(names).alias(VECTOR)), {self.trees.leafCol: "leaves"}
+        )
+        per_tree = F.zip_with(
+            constant(self._leaf_values(), "array<array<double>>"),
+            vector_to_array(F.col("leaves")),
+            lambda values, leaf: values[leaf.cast("int")],
+        )
+        per_stage = [
+            array_sum(F.slice("per_tree", done + 1, count - done))
+            for done, count in pairwise([0, *counts])
+        ]
+        # MLlib's margin is half the log-odds.
+        margin = array_sum(F.slice("per_stage", 1, F.col("stage") + 1))
+        return (
+            routed.select(*keys, per_tree.alias("per_tree"))
+            .select(*keys, F.array(*per_stage).alias("per_stage"))
+            .select("*", F.posexplode(F.lit(counts)).alias("stage", "n_trees"))
+            .select(*keys, "n_trees", (1 / (1 + F.exp(-2 * margin))).alias(SCORE))
+        )
+
+    def _leaf_values(self) -> list[list[float]]:
+        """What each leaf of each tree adds to the margin. MLlib shows this only as text."""
+        trees = re.split(r"Tree \d+", self.trees.toDebugString)[1:]
+        return [
+            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for tree, weight in zip(trees, self.trees.treeWeights, strict=True)
+        ]
+
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, ranked; ties keep model order."""
         shares = zip(self.features.names, self.trees.featureImportances.toArray().tolist())
@@ -93,7 +133,10 @@ class ChurnModel:
         return small_table(spark, ranked, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model in place of any earlier one. Its description, written last, seals it."""
+        """Write the model in place of any earlier one.
+
+        The description is written last, so a model that has one is complete.
+        """
         trees_folder = join_path(folder, "trees")
         self.trees.write().overwrite().save(trees_folder)
         description = {
@@ -126,8 +169,10 @@ def fit_classifier(
     return ChurnModel(trees, spec.features, spec.period_days)
 
 
-def training_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Label and feature vector of every row, checkpointed in a layout that suits tree fitting.
+def training_vectors(
+    labelled: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Label, feature vector and the columns ``keep``, checkpointed in a layout for tree fitting.
 
     Row sampling follows the layout, so the layout is made a function of the rows' contents:
     the same data on the same cluster gives the same model.
@@ -141,7 +186,7 @@ def training_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(
         labelled.repartition(tasks, "customer_id")
         .sortWithinPartitions("customer_id", *features, LABEL)
-        .select(LABEL, feature_vector(features).alias(VECTOR))
+        .select(*keep, LABEL, feature_vector(features).alias(VECTOR))
     )
 
 
@@ -151,5 +196,8 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def positive_probability() -> Column:
-    """The probability of label 1 in the output of an MLlib classifier, as ``churn_probability``."""
-    return vector_to_array(F.col("probability"))[1].alias(SCORE)
+    """The probability of label 1 in the output of an MLlib classifier, as ``churn_probability``.
+
+    A forest that never saw label 1 has no entry for it, which counts as 0.
+    """
+    return or_zero(F.get(vector_to_array(F.col("probability")), 1)).alias(SCORE)

@@ -1,7 +1,8 @@
-"""Does the model overfit, and would it have held up in the past?"""
+"""Checks around a model: what its features tell, whether it overfits, and whether it holds up."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -10,18 +11,11 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.literals import small_table
 from ebbtide.functions.timestamps import timestamp
-from ebbtide.models.classifier import (
-    DEFAULT_PARAMS,
-    VECTOR,
-    BoostingParams,
-    ChurnModel,
-    feature_vector,
-    fit_classifier,
-)
+from ebbtide.models.classifier import DEFAULT_PARAMS, BoostingParams, ChurnModel, fit_classifier
 from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
-from ebbtide.operators.features import feature_snapshots
+from ebbtide.operators.features import feature_name, feature_snapshots, feature_values
 from ebbtide.operators.metrics import (
     LABEL,
     SCORE,
@@ -39,41 +33,33 @@ _BACKTEST_SCHEMA = (
 )
 
 
-def staged_scores(model: ChurnModel, rows: DataFrame, step: int) -> DataFrame:
-    """Replace the features by ``n_trees`` and the probability that so many first trees give.
+def feature_signal(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The exact ROC-AUC of each feature taken alone as a churn score, with no model fitted.
 
-    There is a row after every ``step`` trees and after the last. Each tree is applied once.
+    Below 0.5, high values go with staying. ``strength`` ignores that direction and runs from 0
+    to 1; a feature close to 1 has probably seen the label.
     """
-    names, keys = model.features.names, rows.drop(*model.features.names).columns
-    weighted_trees = list(zip(model.trees.trees, model.trees.treeWeights))
-    rows = rows.select(*keys, feature_vector(names).alias(VECTOR), F.lit(0.0).alias("0"))
-    stages = [0]
-    for start in range(0, len(weighted_trees), step):
-        kept, margin = rows.columns, F.col(str(start))
-        for number, (tree, weight) in enumerate(weighted_trees[start : start + step], start + 1):
-            rows = tree.transform(rows).withColumnRenamed("prediction", f"tree_{number}")
-            margin += weight * F.col(f"tree_{number}")
-        rows = rows.select(*kept, margin.alias(str(number)))
-        stages.append(number)
-    # MLlib's margin is half the log-odds.
-    probability = 1 / (1 + F.exp(-2 * F.col("margin")))
-    return (
-        materialize(rows.drop(VECTOR))
-        .unpivot(keys, [str(stage) for stage in stages[1:]], "n_trees", "margin")
-        .select(*keys, F.col("n_trees").cast("int"), probability.alias(SCORE))
-    )
+    as_scores = feature_values(labelled, features, LABEL).withColumnRenamed("value", SCORE)
+    strength = F.abs(2 * F.col("roc_auc") - 1).alias("strength")
+    ranking = ranking_metrics(as_scores, ["feature_no"])
+    return ranking.select(feature_name(features), "roc_auc", strength)
 
 
 def boosting_curve(
     model: ChurnModel, train: DataFrame, test: DataFrame, step: int = 10
 ) -> DataFrame:
-    """Log loss and ROC-AUC on both sets as trees are added; overfitting shows as a widening gap."""
+    """Log loss and ROC-AUC on both sets after every ``step`` trees, and after the last.
+
+    Overfitting shows as a gap between the two sets that widens as trees are added.
+    """
     sides = {"train": train, "test": test}
     tagged = [
         rows.select(F.lit(side).alias("side"), LABEL, *model.features.names)
         for side, rows in sides.items()
     ]
-    staged = staged_scores(model, reduce(DataFrame.unionByName, tagged), step)
+    n_trees = model.trees.getNumTrees
+    tree_counts = [*range(step, n_trees, step), n_trees]
+    staged = model.score_stages(reduce(DataFrame.unionByName, tagged), tree_counts)
     quality = (
         accumulate(staged, ["n_trees", "side"])
         .groupBy("n_trees", "side")

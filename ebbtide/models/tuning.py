@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import random
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,34 +54,34 @@ def score_trials(
 ) -> DataFrame:
     """One row per trial with its mean validation ROC-AUC; ``is_best`` marks the winner.
 
-    Each fold's vectors are built once for all trials, and every fit is distributed. A fold whose
-    validation rows hold one class cannot be scored, so nothing is fitted for it.
+    Each fold's vectors are built once for all trials, and every fit is distributed. Trials that
+    differ only in their number of trees share the longest of their fits. A fold whose validation
+    rows hold one class cannot be scored, so nothing is fitted for it.
     """
     spark = folds.sparkSession
     is_validation = F.col("fold_role") == "validation"
+    validation = materialize(folds.where(is_validation))
     vectors = {
         part.fold: training_vectors(
             folds.where(~is_validation & (F.col("fold") == part.fold)), features.names
         )
-        for part in label_summary(folds.where(is_validation), "fold").collect()
+        for part in label_summary(validation, "fold").collect()
         if 0 < part.churned < part.n_rows
     }
-    validation = materialize(folds.where(is_validation))
 
-    def validate(trial: int, params: BoostingParams, fold: int) -> dict[str, object]:
+    def validate(params: BoostingParams, sizes: Mapping[int, int], fold: int) -> list[dict]:
         model = ChurnModel(params.estimator(seed).fit(vectors[fold]), features)
-        scored = model.score(validation.where(F.col("fold") == fold))
-        roc_auc = ranking_metrics(scored).first().roc_auc
-        log.info("trial %d, fold %d: ROC-AUC %.4f", trial, fold, roc_auc)
-        return {"trial": trial, "roc_auc": roc_auc}
-
-    numbered = dict(enumerate(trials, 1))
-    longest_first = sorted(numbered.items(), key=lambda item: -item[1].n_trees * item[1].max_depth)
-    fits = [partial(validate, *trial, fold) for trial in longest_first for fold in vectors]
-    results = concurrently(spark, fits, parallel_fits)
+        staged = model.score_stages(validation.where(F.col("fold") == fold), list(sizes.values()))
+        roc_auc = dict(ranking_metrics(staged, ["n_trees"]).select("n_trees", "roc_auc").collect())
+        for trial, n_trees in sizes.items():
+            log.info("trial %d, fold %d: ROC-AUC %.4f", trial, fold, roc_auc[n_trees])
+        return [{"trial": trial, "roc_auc": roc_auc[n_trees]} for trial, n_trees in sizes.items()]
+
+    fits = [partial(validate, *fit, fold) for fit in _shared_fits(trials) for fold in vectors]
+    results = chain.from_iterable(concurrently(spark, fits, parallel_fits))
     scores = small_table(spark, results, "trial int, roc_auc double")
 
-    drawn = [{"trial": trial, **asdict(params)} for trial, params in numbered.items()]
+    drawn = [{"trial": trial, **asdict(params)} for trial, params in enumerate(trials, 1)]
     # The two settings that MLlib lacks stay in the report, as nulls.
     schema = f"trial int, {PARAMS_SCHEMA}, min_split_gain double, l1_penalty double"
     table = small_table(spark, drawn, schema)
@@ -89,3 +91,15 @@ def score_trials(
         "mean_roc_auc",
         F.col("rank").eqNullSafe(1).alias("is_best"),
     )
+
+
+def _shared_fits(trials: Sequence[BoostingParams]) -> list[tuple[BoostingParams, dict[int, int]]]:
+    """The fits that cover all trials, each with the tree count of every trial that it serves.
+
+    The longest come first, so that the search does not end waiting for one of them.
+    """
+    families = defaultdict(dict)
+    for trial, params in enumerate(trials, 1):
+        families[replace(params, n_trees=0)][trial] = params.n_trees
+    fits = [(replace(rest, n_trees=max(sizes.values())), sizes) for rest, sizes in families.items()]
+    return sorted(fits, key=lambda fit: -fit[0].n_trees * fit[0].max_depth)

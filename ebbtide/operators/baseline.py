@@ -42,10 +42,13 @@ def rule_inputs(
     return _select_inputs(totals, ["cutoff", "customer_id", *label])
 
 
-def with_rule_inputs(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the rule's features at each row's own ``cutoff``; rows without history are left out."""
-    totals = with_totals(rows, orders, [QUIET_DAYS])
-    return _select_inputs(totals.where(F.col("frequency") > 0), rows.columns)
+def with_rule_inputs(rows: DataFrame, orders: DataFrame, label_days: int) -> DataFrame:
+    """Add ``is_churned`` and the rule's features at each row's own ``cutoff``.
+
+    ``recency`` is null for a customer without history, whom the rule cannot score.
+    """
+    totals = with_totals(rows, orders, [QUIET_DAYS], label_days)
+    return _select_inputs(totals, [*rows.columns, "is_churned"])
 
 
 def rule_scores(features: DataFrame, period_days: int = CHURN_PERIOD_DAYS) -> DataFrame:

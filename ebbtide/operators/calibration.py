@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import CALIBRATION_BINS
-from ebbtide.functions.numbers import count_true, or_zero
+from ebbtide.functions.numbers import array_sum, count_true, or_zero
 from ebbtide.operators.metrics import LABEL, SCORE, score_counts
 from ebbtide.operators.ordering import SLICE, earlier_max, sort_into_slices
 from ebbtide.storage import materialize
@@ -56,8 +56,8 @@ def calibration_error(
     )
 
     def mean_gap(weights: Column) -> Column:
-        weighted = _array_sum(F.zip_with("gaps", weights, lambda gap, weight: gap * weight))
-        return F.bround(or_zero(F.try_divide(weighted, _array_sum(weights))), 6)
+        weighted = array_sum(F.zip_with("gaps", weights, lambda gap, weight: gap * weight))
+        return F.bround(or_zero(F.try_divide(weighted, array_sum(weights))), 6)
 
     return per_group.select(
         *by,
@@ -115,7 +115,3 @@ def _edges(bins: int) -> list[float]:
 
 def _bin_closed_above(bins: int) -> Column:
     return count_true(F.col(SCORE) > edge for edge in _edges(bins))
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(value))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,19 @@ class NotEnoughHistory(ValueError):
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """The choices that shape labels, splits, snapshots and folds."""
+    """The choices that shape labels, splits, snapshots and folds.
+
+    Attributes:
+        period_days: the days without an order that count as churn.
+        test_fraction: the share of customers that no fit may see.
+        snapshot_count: how many earlier states of each training customer are added.
+        snapshot_step_days: the days between those snapshots.
+        fold_count: the number of walk-forward folds for tuning.
+        features: the feature definitions.
+        fold_anchor: a fold's label period starts at its ``cutoff``. With ``last_order`` it is
+            moved back to end at the last order inside it, as the main label does. That is for
+            comparing with results made that way, since the period can then overlap the features.
+    """
 
     period_days: int = config.CHURN_PERIOD_DAYS
     test_fraction: float = config.TEST_FRACTION
@@ -41,6 +53,7 @@ class DatasetSpec:
     snapshot_step_days: int = config.SNAPSHOT_STEP_DAYS
     fold_count: int = config.FOLD_COUNT
     features: FeatureSpec = DEFAULT_FEATURES
+    fold_anchor: Literal["cutoff", "last_order"] = "cutoff"
 
 
 DEFAULT_DATASET = DatasetSpec()
@@ -154,9 +167,11 @@ def walk_forward_folds(
     """Features, label and ``fold_role`` of the training customers at each fold's cutoff."""
     split = split_customers(history, customers, spec)
     cutoffs = {fold.fold: fold.cutoff for fold in place_folds(split, spec)}
+    cohort = _training_rows(split).select("customer_id")
     rows = feature_snapshots(
         history.orders, customers, list(cutoffs.values()), spec.features, spec.period_days
-    ).join(_training_rows(split).select("customer_id"), "customer_id")
+    ).join(cohort, "customer_id")
+    rows = _anchor_labels(rows, history.orders, cohort, cutoffs, spec)
     return _usable_folds(materialize(rows), cutoffs).select(
         "fold", "customer_id", "cutoff", "fold_role", "is_churned", *spec.features.names
     )
@@ -167,38 +182,79 @@ def dataset_summary(
 ) -> DataFrame:
     """Size and churn rate of the labels, splits, snapshots and folds, without building features."""
     split = split_customers(history, customers, spec)
-    snapshots = snapshot_cutoffs(history, spec)
-
-    def training_labels(cutoffs: Mapping[int, datetime]) -> DataFrame:
-        labels = window_labels(history.orders, list(cutoffs.values()), spec.period_days)
-        with_span = labels.join(_training_rows(split), "customer_id")
-        return with_span.where(F.col("first_order") < F.col("cutoff"))
-
-    def named(rows: DataFrame, dataset: Column, number: Column) -> DataFrame:
-        return rows.select(dataset.alias("dataset"), number.alias("dataset_no"), "is_churned")
-
     stayed_away = F.col("last_order") <= timestamp(history.cutoff(spec.period_days))
     labelled_split = split.withColumn("is_churned", stayed_away.cast("int"))
+
+    snapshots = snapshot_cutoffs(history, spec)
     dataset, snapshot = F.col("dataset"), cutoff_number(snapshots)
+    # Every row counts towards the augmented set, and an earlier one also towards its snapshot.
     augmented = (
-        training_labels(snapshots)
+        _training_labels(history, split, snapshots, spec)
         .withColumn("dataset", F.explode(F.lit(["augmented", "snapshot"])))
         .where((dataset == "augmented") | (snapshot > 0))
     )
     parts = [
-        named(churn_labels(history, spec.period_days), F.lit("labels"), F.lit(0)),
-        named(labelled_split, F.col("split_name"), F.lit(0)),
-        named(augmented, dataset, F.when(dataset == "snapshot", snapshot).otherwise(0)),
+        _name_dataset(churn_labels(history, spec.period_days), F.lit("labels"), F.lit(0)),
+        _name_dataset(labelled_split, F.col("split_name"), F.lit(0)),
+        _name_dataset(augmented, dataset, F.when(dataset == "snapshot", snapshot).otherwise(0)),
     ]
     try:
         cutoffs = {fold.fold: fold.cutoff for fold in place_folds(split, spec)}
-        folds = _usable_folds(training_labels(cutoffs), cutoffs)
-        parts.append(named(folds, F.concat(F.lit("fold_"), "fold_role"), F.col("fold")))
+        labels = _training_labels(history, split, cutoffs, spec)
+        labels = _anchor_labels(labels, history.orders, _training_rows(split), cutoffs, spec)
+        folds = _usable_folds(labels, cutoffs)
+        parts.append(_name_dataset(folds, F.concat(F.lit("fold_"), "fold_role"), F.col("fold")))
     except NotEnoughHistory as reason:
         log.warning("no folds to summarise: %s", reason)
     return label_summary(reduce(DataFrame.unionByName, parts), "dataset", "dataset_no")
 
 
+def _name_dataset(rows: DataFrame, dataset: Column, number: Column) -> DataFrame:
+    return rows.select(dataset.alias("dataset"), number.alias("dataset_no"), "is_churned")
+
+
+def _training_labels(
+    history: OrderHistory, split: DataFrame, cutoffs: Mapping[int, datetime], spec: DatasetSpec
+) -> DataFrame:
+    """The labels of the training customers who have history at each cutoff."""
+    return (
+        window_labels(history.orders, list(cutoffs.values()), spec.period_days)
+        .join(_training_rows(split), "customer_id")
+        .where(F.col("first_order") < F.col("cutoff"))
+        .select("customer_id", "registration_date", "cutoff", "is_churned")
+    )
+
+
+def _anchor_labels(
+    rows: DataFrame,
+    orders: DataFrame,
+    cohort: DataFrame,
+    cutoffs: Mapping[int, datetime],
+    spec: DatasetSpec,
+) -> DataFrame:
+    """Apply ``spec.fold_anchor``. Customers who are not eligible at a moved anchor drop out."""
+    if spec.fold_anchor == "cutoff":
+        return rows
+    period, moment = timedelta(days=spec.period_days), F.col("order_date")
+    last_orders = [
+        F.max(F.when(moment <= timestamp(cutoff + period), moment)).alias(f"fold_{fold}")
+        for fold, cutoff in cutoffs.items()
+    ]
+    ends = (
+        orders.groupBy("customer_id")
+        .agg(*last_orders)
+        .join(cohort, "customer_id", "left_semi")
+        .agg(*[F.max(f"fold_{fold}") for fold in cutoffs])
+        .first()
+    )
+    relabelled = [
+        window_labels(orders, [end - period], spec.period_days).withColumn("cutoff", timestamp(at))
+        for at, end in zip(cutoffs.values(), ends)
+    ]
+    labels = reduce(DataFrame.unionByName, relabelled)
+    return rows.drop("is_churned").join(labels, ["customer_id", "cutoff"])
+
+
 def _split(snapshot: DataFrame, spec: DatasetSpec) -> DataFrame:
     split = interleaved_split(snapshot, spec.test_fraction)
     keys = ["customer_id", "registration_date", "split_name", "is_churned"]

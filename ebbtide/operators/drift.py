@@ -1,4 +1,8 @@
-"""Distribution shift, measured by the two-sample Kolmogorov-Smirnov statistic."""
+"""Distribution shift, measured by the two-sample Kolmogorov-Smirnov statistic.
+
+The statistic is the largest gap between two samples' shares of values up to any point: 0 for
+equal distributions, and 1 for distributions that do not overlap.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import or_zero
+from ebbtide.operators.features import feature_name, feature_values
 from ebbtide.operators.ordering import group_sum, running_sum, sort_into_slices
 
 
@@ -30,23 +36,22 @@ def ks_statistics(observations: DataFrame, by: Sequence[str], samples: int = 2)
 def sketched_ks_statistics(
     rows: DataFrame, features: Sequence[str], samples: int = 2, error: float = 0.01
 ) -> DataFrame:
-    """:func:`ks_statistics` per ``feature`` within ``error``, shuffling only quantile sketches.
+    """:func:`ks_statistics` per ``feature_no`` within ``error``, shuffling only quantile sketches.
 
     Evenly spaced quantiles stand in for each ``sample``. Their spacing and the sketch's rank error
     each move a distribution function by at most a fifth of ``error``, also where values repeat.
     """
     points, accuracy = math.ceil(2.5 / error), math.ceil(5 / error)
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
+    shares = constant([(i + 0.5) / points for i in range(points)], "array<double>")
     quantiles = [
-        F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name)
-        for name in features
+        F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in features
     ]
     sketches = (
         rows.groupBy("sample")
-        .agg(F.count("*").alias("size"), *quantiles)
-        .unpivot(["sample", "size"], None, "feature", "quantiles")
+        .agg(F.count("*").alias("size"), F.array(*quantiles).alias("per_feature"))
+        .select("sample", "size", F.posexplode("per_feature").alias("feature_no", "quantiles"))
     )
-    by = ["feature"]
+    by = ["feature_no"]
     group = Window.partitionBy(*by)
     columns = {}
     for i in range(samples):
@@ -61,11 +66,10 @@ def sketched_ks_statistics(
 def feature_shift(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's shift between train and test rows, with ``shift_rank`` 1 for the largest."""
     rows = labelled.withColumn("sample", (F.col("split_name") == "test").cast("int"))
-    shifts = ks_statistics(_observations(rows, features), ["feature"])
-    model_order = F.array_position(F.lit(list(features)), F.col("feature"))
-    ranking = Window.partitionBy("sample").orderBy(F.desc("ks"), model_order)
+    shifts = ks_statistics(feature_values(rows, features, "sample"), ["feature_no"])
+    ranking = Window.partitionBy("sample").orderBy(F.desc("ks"), "feature_no")
     return shifts.select(
-        "feature",
+        feature_name(features),
         F.col("n_base").alias("n_train"),
         F.col("n_sample").alias("n_test"),
         "ks",
@@ -79,23 +83,18 @@ def feature_drift(
     """Each feature's shift from ``snapshot`` 0 to every earlier one; exact without ``error``."""
     rows, samples = snapshots.withColumnRenamed("snapshot", "sample"), snapshot_count + 1
     if error is None:
-        shifts = ks_statistics(_observations(rows, features), ["feature"], samples)
+        shifts = ks_statistics(feature_values(rows, features, "sample"), ["feature_no"], samples)
     else:
         shifts = sketched_ks_statistics(rows, features, samples, error)
     return shifts.select(
         F.col("sample").alias("snapshot"),
-        "feature",
+        feature_name(features),
         F.col("n_base").alias("n_current"),
         F.col("n_sample").alias("n_earlier"),
         "ks",
     )
 
 
-def _observations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    doubles = [F.col(name).cast("double") for name in features]
-    return rows.select("sample", *doubles).unpivot("sample", None, "feature", "value")
-
-
 def _count_values(observations: DataFrame, by: Sequence[str], samples: int) -> DataFrame:
     counts = [F.count_if(F.col("sample") == i).alias(f"count_{i}") for i in range(samples)]
     return observations.groupBy(*by, "value").agg(*counts)

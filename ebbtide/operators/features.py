@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import CHANNELS, COUNTRIES, SEGMENTS, TRAILING_WINDOWS, TREND_MONTHS
 from ebbtide.functions.categories import ordinal_code
+from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import at_least, or_zero, rounded_money, rounded_ratio
 from ebbtide.functions.timestamps import month_number, month_start, timestamp, whole_days
 from ebbtide.operators.joins import fits_broadcast, look_up
@@ -193,6 +194,20 @@ def late_order_impact(orders: DataFrame, cutoff: datetime | None) -> DataFrame:
     )
 
 
+def feature_values(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """Each row once per feature, with its ``value`` and its ``feature_no`` in ``features``.
+
+    Features travel by number because they multiply the rows, and numbers group faster than names.
+    """
+    values = F.array(*[F.col(name).cast("double") for name in features])
+    return rows.select(*keep, F.posexplode(values).alias("feature_no", "value"))
+
+
+def feature_name(features: Sequence[str]) -> Column:
+    """The ``feature`` that a ``feature_no`` stands for."""
+    return constant(list(features), "array<string>")[F.col("feature_no")].alias("feature")
+
+
 def recency() -> Column:
     """Whole days since the last order, from totals."""
     return whole_days(F.col("last_order"), F.col("cutoff"))

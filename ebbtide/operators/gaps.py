@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, SEGMENTS
@@ -12,7 +12,7 @@ from ebbtide.functions.numbers import or_zero
 from ebbtide.functions.timestamps import timestamp, whole_days
 from ebbtide.operators.activity import daily_activity
 from ebbtide.operators.cleaning import OrderHistory
-from ebbtide.operators.ordering import earlier_max, row_number, sort_into_slices
+from ebbtide.operators.ordering import earlier_max, row_number, sort_groups
 
 GAP_PERCENTS = (50, 75, 80, 85, 90)
 
@@ -21,7 +21,7 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     """Number each customer's orders, and give each the whole days since the one before."""
     moment = F.col("order_date")
     keys = orders.select("customer_id", "order_id", "order_date")
-    numbered = sort_into_slices(keys, ["customer_id"], ["order_date", "order_id"]).scan(
+    numbered = sort_groups(keys, "customer_id", ["order_date", "order_id"]).scan(
         order_no=row_number(), previous_order=earlier_max(moment)
     )
     gap = whole_days(F.col("previous_order"), moment).alias("gap_days")
@@ -81,6 +81,32 @@ def gap_percentiles_by_segment(
     )
 
 
+def repurchase_curve(history: OrderHistory) -> DataFrame:
+    """The chance that an order is followed by another within ``silent_days`` whole days.
+
+    Gap percentiles see only the customers who came back. This Kaplan-Meier estimate also counts
+    the silence after each customer's last order, for as long as it has lasted so far. There is
+    one row per length that occurs, so the windows see no more rows than the history has days.
+    """
+    open_gap = whole_days(F.max("order_date"), timestamp(history.latest))
+    still_open = (
+        history.orders.groupBy("customer_id")
+        .agg(open_gap.alias("gap_days"))
+        .select("gap_days", F.lit(1).alias("n_open"))
+    )
+    per_length = (
+        _count_gaps(daily_activity(history.orders))
+        .unionByName(still_open, allowMissingColumns=True)
+        .groupBy(F.col("gap_days").alias("silent_days"))
+        .agg(or_zero(F.sum("n_gaps")).alias("ended"), or_zero(F.sum("n_open")).alias("ongoing"))
+    )
+    as_long = F.sum(F.col("ended") + F.col("ongoing")).over(Window.orderBy(F.desc("silent_days")))
+    lasts = F.product(1 - F.col("ended") / F.col("reached")).over(Window.orderBy("silent_days"))
+    return per_length.withColumn("reached", as_long).select(
+        "silent_days", "reached", "ended", "ongoing", (1 - lasts).alias("repurchase_chance")
+    )
+
+
 def _count_gaps(daily: DataFrame, *by: str) -> DataFrame:
     """``n_gaps`` per gap length: a day's first order has its gap, and the others have 0."""
     first_of_day = F.struct(F.col("gap_days"), F.lit(1).alias("n"))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import translate
+from ebbtide.operators.skew import hot_keys, piece_count
 from ebbtide.storage import materialize
 
-# A key is hot if it holds more than this share of the rows, so there are at most 500 hot keys.
-HOT_KEY_SHARE = 0.002
-_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -42,27 +41,29 @@ def look_up(
     """Left-join ``facts`` to a stored dimension that has one row per ``key``.
 
     Spark broadcasts a dimension whose files are within the session's limit. For a larger one,
-    hot keys are salted. They are found by a one-pass sketch of fixed size over ``facts``, or over
-    ``key_source`` if that has the same keys and is cheaper to read.
+    the hot keys of ``facts`` are salted. They are looked for in ``key_source`` instead if that
+    has the same keys and is cheaper to read.
     """
     stored_bytes = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(str(stored_bytes)) <= broadcast_limit(dimension):
         return facts.join(dimension, key, "left")
-    keys = (facts if key_source is None else key_source).select(key).dropna()
-    return salted_left_join(facts, dimension, key, keys.freqItems([key], HOT_KEY_SHARE).first()[0])
+    salts = hot_keys(facts if key_source is None else key_source, key)
+    return salted_left_join(facts, dimension, key, salts)
 
 
 def salted_left_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: Sequence[object]
+    facts: DataFrame, dimension: DataFrame, key: str, salts: Mapping[object, int]
 ) -> DataFrame:
-    """A left join that spreads the rows of ``hot_keys`` and of the null key over all tasks.
+    """A left join that divides the facts of each key in ``salts`` into that many pieces.
 
-    Only the dimension rows of the hot keys are copied, once per salt.
+    A key's dimension row is copied once per piece. Facts with a null key match nothing, so they
+    are spread over all tasks.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
-    is_hot = F.col(key).isin(list(hot_keys))
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn(_SALT, F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [key, _SALT], "left").drop(_SALT)
+    pieces = F.when(F.isnull(key), piece_count(facts)).otherwise(translate(F.col(key), salts, 1))
+    own_piece = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return (
+        facts.withColumn(_SALT, own_piece)
+        .join(dimension.withColumn(_SALT, every_piece), [key, _SALT], "left")
+        .drop(_SALT)
+    )

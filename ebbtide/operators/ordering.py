@@ -1,9 +1,21 @@
 """Row numbers and running totals over groups of any size.
 
 A window puts each group into one task, which fails when a scoring run or a guest account holds
-a third of the data. Here the rows are range-partitioned into even slices, so that a large group
+a third of the data. Here such rows are range-partitioned into even slices, so that a large group
 spans many. Windows run inside a slice, and what a group carries in from its other slices comes
-from a summary with at most two rows per slice.
+from a summary with at most two rows per slice. For a running sum over the groups A and B:
+
+    slice            0       1       2
+    group            A A A   A A A   A B B
+    value            1 2 3   4 5 6   7 8 9
+    inside a slice   1 3 6   4 9 15  7 8 17
+    carried in       - - -   6 6 6   21 - -
+
+There are three ways in:
+
+* :func:`sort_into_slices` for a few groups that may all be large, such as scoring runs;
+* :func:`sort_groups` for many groups of which only a few are large, such as customers;
+* :func:`number_rows` to number a whole table.
 """
 
 from __future__ import annotations
@@ -15,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.functions.numbers import or_zero
+from ebbtide.operators.skew import hot_keys
 from ebbtide.storage import materialize
 
 SLICE = "_slice"
@@ -87,7 +100,14 @@ def group_sum(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class SortedSlices:
-    """Rows in group and sort order, cut into slices. Made by :func:`sort_into_slices`."""
+    """Rows in group and sort order, cut into slices. Made by :func:`sort_into_slices`.
+
+    Attributes:
+        sliced: the rows, each with its ``SLICE`` and its position.
+        by: the columns that make a group.
+        slice_count: the number of slices, at most the session's shuffle partitions.
+        clustered: whether Spark already knows that each slice lies in one partition.
+    """
 
     sliced: DataFrame
     by: tuple[str, ...]
@@ -131,6 +151,41 @@ class SortedSlices:
         return replace(self, sliced=merged, clustered=True)
 
 
+@dataclass(frozen=True)
+class SortedGroups:
+    """Ordinary groups under a plain window, and hot ones in slices. Made by :func:`sort_groups`."""
+
+    ordinary: DataFrame
+    window: WindowSpec
+    hot: SortedSlices | None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.rows)
+
+    def scan(self, **scans: Scan) -> SortedGroups:
+        """Add one column per keyword. A later call may use the columns of an earlier one."""
+        columns = {name: scan.inside(self.window) for name, scan in scans.items()}
+        hot = None if self.hot is None else self.hot.scan(**scans)
+        return SortedGroups(self.ordinary.withColumns(columns), self.window, hot)
+
+
+def sort_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -> SortedGroups:
+    """Sort the rows of each ``key``, which must not be null, by ``order``.
+
+    Ordinary groups are shuffled once, as for any window. Only the rows of hot keys pay for the
+    checkpoint and the second shuffle that slicing takes.
+    """
+    window = Window.partitionBy(key).orderBy(*order)
+    hot = hot_keys(rows, key)
+    if not hot:
+        return SortedGroups(rows, window, None)
+    is_hot = F.col(key).isin(list(hot))
+    slices = sort_into_slices(rows.where(is_hot), [key], order)
+    return SortedGroups(rows.where(~is_hot), window, slices)
+
+
 def sort_into_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 ) -> SortedSlices:

@@ -8,6 +8,7 @@ amounts of money typically need two.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterable
 from fractions import Fraction
@@ -46,9 +47,14 @@ def exact_percentile(
         return None
     rank, weight = divmod(Fraction(str(share)) * (sum(b.size for b in bins) - 1), 1)
     low, high = _value_and_successor(rows, value, bins, rank)
-    if weight == 0 or low == high:
-        return low
-    return low * float(1 - weight) + high * float(weight)
+    return low if weight == 0 else _interpolate(low, high, weight)
+
+
+def _interpolate(low: float, high: float, weight: Fraction) -> float:
+    """Work on the values as the decimals they print as, so that 0.1 and 0.2 meet at 0.15."""
+    if math.isinf(low) or math.isinf(high):
+        return low + high
+    return float(Fraction(str(low)) * (1 - weight) + Fraction(str(high)) * weight)
 
 
 def _value_and_successor(

@@ -39,8 +39,18 @@ def score_outcomes(
     scores: DataFrame, history: OrderHistory, period_days: int = CHURN_PERIOD_DAYS
 ) -> DataFrame:
     """The scores of runs that a whole period has followed, each with its ``is_churned``."""
-    matured = scores.where(F.col("cutoff") <= timestamp(history.cutoff(period_days)))
-    return with_outcomes(matured, history.orders, period_days)
+    return with_outcomes(_matured(scores, history, period_days), history.orders, period_days)
+
+
+def judged_scores(
+    scores: DataFrame, history: OrderHistory, period_days: int = CHURN_PERIOD_DAYS
+) -> DataFrame:
+    """:func:`score_outcomes` with the rule's features beside them, materialized for reuse.
+
+    Outcomes and features come from the same pass over the orders.
+    """
+    matured = _matured(scores, history, period_days)
+    return materialize(with_rule_inputs(matured, history.orders, period_days))
 
 
 def run_metrics(outcomes: DataFrame) -> DataFrame:
@@ -48,11 +58,9 @@ def run_metrics(outcomes: DataFrame) -> DataFrame:
     return evaluate(outcomes, RUN).join(calibration_error(outcomes, RUN), RUN)
 
 
-def compare_with_rule(
-    outcomes: DataFrame, orders: DataFrame, period_days: int = CHURN_PERIOD_DAYS
-) -> DataFrame:
-    """Each run against the rule baseline, on those of its customers whom the rule can score."""
-    shared = materialize(with_rule_inputs(outcomes, orders).drop("customer_id"))
+def compare_with_rule(judged: DataFrame, period_days: int = CHURN_PERIOD_DAYS) -> DataFrame:
+    """Each run of :func:`judged_scores` against the rule, on the customers that both can score."""
+    shared = judged.where(F.isnotnull("recency"))
     return compare_metrics(evaluate(shared, RUN), baseline_metrics(shared, RUN, period_days), RUN)
 
 
@@ -123,6 +131,10 @@ def risk_migration(scores: DataFrame) -> DataFrame:
     )
 
 
+def _matured(scores: DataFrame, history: OrderHistory, period_days: int) -> DataFrame:
+    return scores.where(F.col("cutoff") <= timestamp(history.cutoff(period_days)))
+
+
 def _pair_with_previous_run(scores: DataFrame) -> DataFrame:
     """File each score under the pairs of consecutive runs it belongs to, which are at most two."""
     of_model = Window.partitionBy("model_name").orderBy("cutoff")

@@ -13,7 +13,7 @@ from ebbtide.config import SEGMENTS, TRAILING_WINDOWS
 from ebbtide.functions.literals import for_each
 from ebbtide.functions.timestamps import month_number, timestamp
 from ebbtide.operators.joins import look_up
-from ebbtide.operators.metrics import LABEL, SCORE
+from ebbtide.operators.metrics import LABEL, SCORE, ranking_metrics
 from ebbtide.operators.ordering import row_number, sort_into_slices
 
 # The customer column behind each dimension of the reports.
@@ -48,9 +48,8 @@ def category_counts(
 
 def category_summary(scored: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Actual against predicted churn rate per category, over scored customers with a profile."""
-    profiled = scored.join(customers.select("customer_id", *DIMENSIONS.values()), "customer_id")
     return (
-        _by_category(profiled, [*by, LABEL, SCORE])
+        _scores_by_category(scored, customers, by)
         .groupBy(*by, "dimension", "category")
         .agg(
             F.count("*").alias("customers"),
@@ -60,6 +59,14 @@ def category_summary(scored: DataFrame, customers: DataFrame, by: Sequence[str]
     )
 
 
+def category_ranking_metrics(
+    scored: DataFrame, customers: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """ROC-AUC and average precision inside each category, over scored customers with a profile."""
+    categorised = _scores_by_category(scored, customers, by)
+    return ranking_metrics(categorised, [*by, "dimension", "category"])
+
+
 def churn_by_product_group(
     orders: DataFrame, products: DataFrame, cutoff: datetime | None
 ) -> DataFrame:
@@ -135,6 +142,11 @@ def active_customers(orders: DataFrame, windows: Sequence[int] = TRAILING_WINDOW
     )
 
 
+def _scores_by_category(scored: DataFrame, customers: DataFrame, by: Sequence[str]) -> DataFrame:
+    profiled = scored.join(customers.select("customer_id", *DIMENSIONS.values()), "customer_id")
+    return _by_category(profiled, [*by, LABEL, SCORE])
+
+
 def _by_category(rows: DataFrame, keep: list[str]) -> DataFrame:
     columns = [F.col(column).alias(dimension) for dimension, column in DIMENSIONS.items()]
     return rows.unpivot(keep, columns, "dimension", "category").dropna(subset="category")

@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from ebbtide.config import MIN_PRICE, SEED
 from ebbtide.functions import seasons
 from ebbtide.functions.draws import Draws
-from ebbtide.functions.numbers import at_least
+from ebbtide.functions.literals import translate
+from ebbtide.functions.numbers import at_least, or_zero
+from ebbtide.functions.timestamps import timestamp
+from ebbtide.operators.activity import order_span
+from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.operators.ordering import number_rows
 from ebbtide.sources.schemas import ORDERS
@@ -87,7 +91,9 @@ DEFAULT_SCENARIO = Scenario()
 
 
 def with_lifecycle(customers: DataFrame, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
-    """Give each customer a ``lifecycle_type``: the hidden pattern that their orders follow."""
+    """Draw a ``lifecycle_type``, the hidden pattern that orders follow, unless there is one."""
+    if "lifecycle_type" in customers.columns:
+        return customers
     lifecycle = Draws(scenario.seed, "customer_id").choice("lifecycle", LIFECYCLE_SHARES)
     return customers.withColumn("lifecycle_type", lifecycle)
 
@@ -168,7 +174,8 @@ def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENAR
         .otherwise(F.array(stretch(joined, end)))
     )
     return (
-        customers.where(joined.isNotNull())
+        with_lifecycle(customers, scenario)
+        .where(joined.isNotNull())
         .select("*", F.inline(stretches))
         .where(F.col("active_from") <= F.col("active_to"))
     )
@@ -177,7 +184,7 @@ def activity_intervals(customers: DataFrame, scenario: Scenario = DEFAULT_SCENAR
 def synthetic_orders(
     customers: DataFrame, products: DataFrame, scenario: Scenario = DEFAULT_SCENARIO
 ) -> DataFrame:
-    """An order history for customers with a ``lifecycle_type``, numbered from 1 in date order."""
+    """An order history that follows each customer's lifecycle, numbered from 1 in date order."""
     cores = customers.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(customers.count() / _CUSTOMERS_PER_TASK))
     intervals = activity_intervals(customers.repartition(tasks, "customer_id"), scenario)
@@ -211,6 +218,28 @@ def synthetic_orders(
     return numbered.select(*ORDERS.columns)
 
 
+def lifecycle_summary(
+    customers: DataFrame, history: OrderHistory, scenario: Scenario = DEFAULT_SCENARIO
+) -> DataFrame:
+    """Customers, generated orders and churn per lifecycle: the patterns a model should find."""
+    cutoff = timestamp(history.cutoff())
+    per_customer = history.orders.groupBy("customer_id").agg(
+        *order_span(), F.count("*").alias("n_orders")
+    )
+    return (
+        with_lifecycle(customers, scenario)
+        .join(per_customer, "customer_id", "left")
+        .groupBy("lifecycle_type")
+        .agg(
+            F.count("*").alias("customers"),
+            or_zero(F.sum("n_orders")).alias("n_orders"),
+            F.count_if(F.col("first_order") <= cutoff).alias("eligible"),
+            F.count_if(F.col("last_order") <= cutoff).alias("churned"),
+        )
+        .withColumn("churn_rate", F.try_divide("churned", "eligible"))
+    )
+
+
 def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
     """Each interval's order days, with the ``previous_day`` whose demand set the wait for them.
 
@@ -218,8 +247,8 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
     Waits last a day or more, which bounds the steps by the interval's length; they are taken in
     groups, so that a finished interval skips most of them.
     """
-    usual_gap = _by_value("lifecycle_type", USUAL_GAP_DAYS, OTHER_GAP_DAYS)
-    pace = _by_value("marketing_channel", CHANNEL_PACE, 1)
+    usual_gap = translate(F.col("lifecycle_type"), USUAL_GAP_DAYS, OTHER_GAP_DAYS)
+    pace = translate(F.col("marketing_channel"), CHANNEL_PACE, 1)
     length = F.datediff("active_to", "active_from")
 
     def next_visit(visits: Column, _: Column) -> Column:
@@ -247,8 +276,3 @@ def _order_days(intervals: DataFrame, scenario: Scenario) -> DataFrame:
         .select("customer_id", "active_to", F.inline(steps))
         .where(F.col("day") <= F.col("active_to"))
     )
-
-
-def _by_value(column: str, table: Mapping[str, float], default: float) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-    return F.coalesce(F.try_element_at(lookup, F.col(column)), F.lit(default))

@@ -32,7 +32,9 @@ from ebbtide.functions.timestamps import (
     whole_days,
 )
 from ebbtide.operators.activity import segment_activity, single_order_activity
-from ebbtide.operators.ordering import earlier_max, running_sum, sort_into_slices
+from ebbtide.operators.labels import with_outcomes
+from ebbtide.operators.ordering import earlier_max, running_sum, sort_groups
+from ebbtide.storage import materialize
 
 RECENT_MONTHS = 3
 
@@ -68,6 +70,19 @@ def totals_at_cutoffs(
     starts or ends. Only these few rows are repeated per cutoff, and only after the last shuffle.
     With ``gaps`` off the gap columns are null and less is shuffled: for one cutoff, just once.
     """
+    totals = _sum_per_cutoff(orders, cutoffs, windows, trend_months, gaps, label_days)
+    return totals.where(F.col("frequency") > 0)
+
+
+def _sum_per_cutoff(
+    orders: DataFrame,
+    cutoffs: Sequence[datetime | None],
+    windows: Sequence[int],
+    trend_months: int,
+    gaps: bool,
+    label_days: int | None,
+) -> DataFrame:
+    """:func:`totals_at_cutoffs`, and also the customers who first order in the label period."""
     bounds = [
         {
             "cutoff": cutoff,
@@ -80,8 +95,9 @@ def totals_at_cutoffs(
     moments = ["cutoff", "label_end", *[f"start_{n}d" for n in windows]]
     schema = ", ".join(f"{name} timestamp_ntz" for name in moments)
     edges = [bound[name] for bound in bounds for name in moments]
-    for bound in bounds:
-        edges += latest_month_starts(bound["cutoff"], trend_months and trend_months + 1)
+    if trend_months:
+        for bound in bounds:
+            edges += latest_month_starts(bound["cutoff"], trend_months + 1)
 
     horizon = max((bound["label_end"] for bound in bounds), default=None)
     orders = orders.where(F.col("order_date") <= timestamp(horizon))
@@ -101,7 +117,6 @@ def totals_at_cutoffs(
         .where(F.col("first_order") <= F.col("label_end"))
         .groupBy("customer_id", "cutoff")
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        .where(F.col("frequency") > 0)
     )
 
 
@@ -192,9 +207,9 @@ def _read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
     amount, is_order = F.col("total_value"), F.col("probe").isNull()
     ordered_at = F.when(is_order, F.col("moment"))
     gap = whole_days(F.col("last_order"), ordered_at)
-    timeline = sort_into_slices(
+    timeline = sort_groups(
         events.unionByName(probes, allowMissingColumns=True),
-        ["customer_id"],
+        "customer_id",
         ["moment", F.col("probe").asc_nulls_last()],
     )
     return (
@@ -211,20 +226,29 @@ def _read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def with_totals(
-    lookups: DataFrame, orders: DataFrame, windows: Sequence[int] = TRAILING_WINDOWS
+    lookups: DataFrame,
+    orders: DataFrame,
+    windows: Sequence[int] = TRAILING_WINDOWS,
+    label_days: int | None = None,
 ) -> DataFrame:
     """Add totals to distinct rows of ``customer_id`` and ``cutoff``, by the plan that suits them.
 
     Gaps and trends are left out. A row whose customer has no history stays, with a ``frequency``
-    of null or 0.
+    of null or 0. With ``label_days``, every row also gets ``is_churned``.
     """
     seen = lookups.select("cutoff").distinct().limit(MAX_SHARED_CUTOFFS + 1).collect()
-    if len(seen) > MAX_SHARED_CUTOFFS:
-        totals = totals_per_lookup(orders, lookups, windows, trend_months=0)
-    else:
+    if len(seen) <= MAX_SHARED_CUTOFFS:
         cutoffs = [row.cutoff for row in seen]
-        shared = totals_at_cutoffs(orders, cutoffs, windows, trend_months=0, gaps=False)
+        shared = _sum_per_cutoff(
+            orders, cutoffs, windows, trend_months=0, gaps=False, label_days=label_days
+        )
         totals = lookups.join(shared, ["customer_id", "cutoff"], "left")
+    else:
+        totals = totals_per_lookup(orders, lookups, windows, trend_months=0)
+        if label_days is not None:
+            totals = with_outcomes(materialize(totals), orders, label_days)
+
     lifetime = ["frequency", "n_amounts", "spend", "max_amount", "last_order"]
     trailing = [f"{total}_{n}d" for n in windows for total in ("orders", "spend")]
-    return totals.select(*lookups.columns, *lifetime, *trailing)
+    label = [] if label_days is None else [F.coalesce("is_churned", F.lit(1)).alias("is_churned")]
+    return totals.select(*lookups.columns, *lifetime, *trailing, *label)

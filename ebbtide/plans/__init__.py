@@ -1,5 +1,9 @@
 """Ready-made queries: each takes a session and a folder of tables, and returns a DataFrame.
 
+They share a few terms. An *order* is a row of ``shop_orders`` with a customer and a date. The
+*cutoff* lies one churn period, 90 days, before the latest order, and a customer's *history* is
+their orders strictly before it. A *run* is the valid scores of one model at one cutoff.
+
 Where SQL can state a query's result, a ``*_SQL`` constant beside the query does so in DuckDB's
 dialect. It is written for clarity rather than scale, and the tests hold the query to it.
 """

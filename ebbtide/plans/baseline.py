@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ebbtide.plans import shop_sql as sql
 from ebbtide.plans.datasets import LABELLED_DATASET_SQL
 from ebbtide.plans.evaluation import CALIBRATION_ERROR_SQL, RUN_METRICS_SQL, metrics_sql
 from ebbtide.session import concurrently
-from ebbtide.storage import materialize, scratch_folder
+from ebbtide.storage import scratch_folder
 
 BACKTEST_MONTHS = 12
 
@@ -40,7 +41,10 @@ def _rule_metrics_sql(labelled: str, by: str = "") -> str:
 
 
 def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule's prediction and score for every customer with history."""
+    """The rule's prediction and score for every customer with history.
+
+    The rule needs no training: it flags whoever has been silent for 60 days, and ranks by recency.
+    """
     history = shop.dated_history(spark, data_dir)
     features = baseline.rule_inputs(history.orders, [history.cutoff()])
     return baseline.rule_scores(features.drop("cutoff"))
@@ -52,7 +56,10 @@ RULE_SCORES_SQL = _rule_sql(f"""
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule's metrics on the test customers."""
+    """The rule's metrics on the test customers.
+
+    A model that cannot beat these on the same customers is not worth running.
+    """
     history = shop.dated_history(spark, data_dir)
     labelled = baseline.rule_inputs(history.orders, [history.cutoff()], CHURN_PERIOD_DAYS)
     registered = shop.customers(spark, data_dir).select("customer_id", "registration_date")
@@ -67,7 +74,10 @@ BASELINE_METRICS_SQL = f"""
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule's metrics at each of the last twelve month starts whose outcome is known."""
+    """The rule's metrics at each of the last twelve month starts whose outcome is known.
+
+    One cutoff can be lucky. A year of them shows how the bar moves with the seasons.
+    """
     history = shop.dated_history(spark, data_dir)
     cutoffs = latest_month_starts(history.cutoff(), BACKTEST_MONTHS)
     labelled = baseline.rule_inputs(history.orders, cutoffs, CHURN_PERIOD_DAYS)
@@ -85,10 +95,11 @@ RULE_BACKTEST_SQL = f"""
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run against the rule on the same customers and labels, over six metrics."""
-    history = shop.dated_history(spark, data_dir)
-    outcomes = materialize(runs.score_outcomes(shop.scores(spark, data_dir), history))
-    return runs.compare_with_rule(outcomes, history.orders)
+    """Each run against the rule on the same customers and labels, over six metrics.
+
+    Customers without history are left out on both sides, since the rule cannot score them.
+    """
+    return runs.compare_with_rule(shop.judged_scores(spark, data_dir))
 
 
 _COMPARABLE = f"""
@@ -109,7 +120,10 @@ MODEL_COMPARISON_SQL = f"""
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run scored at least half as many customers as are registered."""
+    """Whether each run scored at least half as many customers as are registered.
+
+    A run can have fine metrics and still be useless because most customers are missing from it.
+    """
     customers = shop.customers(spark, data_dir)
     return gates.prediction_coverage(shop.scores(spark, data_dir), customers, RUN)
 
@@ -122,14 +136,17 @@ PREDICTION_COVERAGE_SQL = f"""
 """
 
 
-def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the gates to every run with a known outcome, and return the saved gate table."""
-    history = shop.dated_history(spark, data_dir)
-    outcomes = materialize(runs.score_outcomes(shop.scores(spark, data_dir), history))
-    measure = partial(runs.run_metrics, outcomes)
-    compare = partial(runs.compare_with_rule, outcomes, history.orders)
-    metrics, comparison = concurrently(spark, [measure, compare])
-    verdicts = runs.run_gates(outcomes, metrics, comparison, shop.customers(spark, data_dir))
+def quality_gates(
+    spark: SparkSession, data_dir: str, *, thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Apply the gates to every run with a known outcome, and return the saved gate table.
+
+    A failed gate is a row, not an error. ``thresholds`` overrides bounds by check name.
+    """
+    judged, customers = shop.judged_scores(spark, data_dir), shop.customers(spark, data_dir)
+    measures = [partial(runs.run_metrics, judged), partial(runs.compare_with_rule, judged)]
+    metrics, comparison = concurrently(spark, measures)
+    verdicts = runs.run_gates(judged, metrics, comparison, customers, thresholds)
     store = layout.reports(spark, scratch_folder(spark, "gates"))
     store.save("gates", verdicts)
     return store.load("gates")

@@ -15,7 +15,11 @@ _SPANS = f"""
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each eligible customer stayed away for the last 90 days of the history."""
+    """Whether each eligible customer stayed away for the last 90 days of the history.
+
+    This is the target that the model learns. A customer is eligible once they have ordered at or
+    before the cutoff, since a newcomer has had no time to leave.
+    """
     return labels.churn_labels(shop.dated_history(spark, data_dir))
 
 
@@ -26,7 +30,10 @@ CHURN_LABELS_SQL = sql.labelled(f"""
 
 
 def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels at the five earlier snapshots, each from the 90 days that follow it."""
+    """Labels at the five earlier snapshots, each from the 90 days that follow it.
+
+    A customer who comes back after a snapshot's 90 days still counts as churned there.
+    """
     history = shop.dated_history(spark, data_dir)
     earlier = {n: cutoff for n, cutoff in datasets.snapshot_cutoffs(history).items() if n > 0}
     labelled = labels.window_labels(history.orders, list(earlier.values()))
@@ -44,7 +51,11 @@ WINDOW_LABELS_SQL = sql.labelled(f"""
 
 
 def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 90-day churn rate at every month start of the history."""
+    """The 90-day churn rate at every month start of the history.
+
+    It shows whether churn is rising or seasonal. A customer who has left counts as churned every
+    month until they return.
+    """
     return labels.monthly_churn_rate(shop.dated_history(spark, data_dir))
 
 
@@ -65,7 +76,10 @@ MONTHLY_CHURN_RATE_SQL = f"""
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its number and the whole days since its customer's previous order."""
+    """Every order with its number and the whole days since its customer's previous order.
+
+    These gaps are the raw material for choosing the churn period.
+    """
     return gaps.order_gaps(shop.usable_orders(spark, data_dir))
 
 
@@ -78,7 +92,10 @@ ORDER_GAPS_SQL = f"""
 
 
 def churn_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn rate and share of longer gaps for candidate periods of 30 to 180 days."""
+    """Churn rate and share of longer gaps for candidate periods of 30 to 180 days.
+
+    A short period flags churn sooner, but writes off more customers who were only pausing.
+    """
     return labels.churn_period_sweep(shop.dated_history(spark, data_dir))
 
 
@@ -97,7 +114,10 @@ CHURN_PERIOD_SWEEP_SQL = f"""
 
 
 def gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the days between orders, and the median recency."""
+    """Exact percentiles of the days between orders, and the median recency.
+
+    A churn period should be longer than most of the gaps of customers who did come back.
+    """
     return gaps.gap_percentiles(shop.dated_history(spark, data_dir))
 
 
@@ -116,7 +136,10 @@ GAP_PERCENTILES_SQL = f"""
 
 
 def approx_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap percentiles overall and per segment, to see whether one churn period suits all."""
+    """Gap percentiles overall and per segment, to see whether one churn period suits all.
+
+    They are read off a count per gap length, which is as small as a sketch and has no error.
+    """
     orders, customers = shop.usable_orders(spark, data_dir), shop.customers(spark, data_dir)
     return gaps.gap_percentiles_by_segment(orders, customers)
 
@@ -135,8 +158,36 @@ SEGMENT_GAP_PERCENTILES_SQL = f"""
 """
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each length of silence, the chance that the next order has come by then.
+
+    Unlike the gap percentiles, it includes the customers who have not returned. Where the curve
+    flattens, waiting any longer before calling it churn gains little.
+    """
+    return gaps.repurchase_curve(shop.dated_history(spark, data_dir))
+
+
+REPURCHASE_CURVE_SQL = f"""
+    SELECT *, 1 - product(1 - ended / reached) OVER (ORDER BY silent_days) AS repurchase_chance
+    FROM (
+        SELECT silent_days, sum(count(*)) OVER (ORDER BY silent_days DESC)::BIGINT AS reached,
+            count(next_order) AS ended, count(*) - count(next_order) AS ongoing
+        FROM (
+            SELECT lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+                    AS next_order,
+                {sql.whole_days("order_date", "coalesce(next_order, latest)")} AS silent_days
+            FROM ({sql.ORDERS}), (SELECT {sql.LATEST} AS latest)
+        )
+        GROUP BY silent_days
+    )
+"""
+
+
 def activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's history cut at silences of over 90 days: who left, and who came back."""
+    """Each customer's history cut at silences of over 90 days: who left, and who came back.
+
+    A single churn label hides the customers who leave and return; their spells show them.
+    """
     return activity.activity_spells(shop.dated_history(spark, data_dir))
 
 

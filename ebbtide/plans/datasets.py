@@ -1,4 +1,7 @@
-"""The splits, training sets and folds that models are built from."""
+"""The splits, training sets and folds that models are built from.
+
+Each query's ``spec`` sets the churn period, the test fraction, the snapshots and the folds.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.functions.literals import small_table
 from ebbtide.operators import datasets
+from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
 from ebbtide.plans.churn import CHURN_LABELS_SQL
 
 
-def interleaved_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with history in order of registration, with every fifth set aside for testing."""
-    split = _split_customers(spark, data_dir)
+def interleaved_split(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """Customers with history in order of registration, with every fifth set aside for testing.
+
+    Both sides then span the same registration dates, and no chance is involved.
+    """
+    split = _split_customers(spark, data_dir, spec)
     return split.select("customer_id", "registration_date", "row_no", "split_name")
 
 
@@ -28,9 +37,14 @@ _IS_TRAINING_CUSTOMER = f"""
 """
 
 
-def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, churn label and 22 features of every customer with history."""
-    return datasets.labelled_dataset(*shop.inputs(spark, data_dir)).drop("registration_date")
+def labelled_dataset(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """Split, churn label and 22 features of every customer with history.
+
+    Fitting, drift checks and evaluation all start from this table, so they agree on who is tested.
+    """
+    return datasets.labelled_dataset(*shop.inputs(spark, data_dir), spec).drop("registration_date")
 
 
 _SPLIT_LABELS = sql.labelled(
@@ -39,9 +53,15 @@ _SPLIT_LABELS = sql.labelled(
 LABELLED_DATASET_SQL = f"SELECT * EXCLUDE (cutoff) FROM ({sql.with_features(_SPLIT_LABELS)})"
 
 
-def augmented_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training customers at the cutoff and at five snapshots, each 30 days earlier."""
-    return datasets.training_data(*shop.inputs(spark, data_dir)).augmented
+def augmented_training_set(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """The training customers at the cutoff and at five snapshots, each 30 days earlier.
+
+    Seeing the same customers in several seasons keeps the model from learning one quarter's quirks.
+    Every row is labelled by the 90 days after its own cutoff.
+    """
+    return datasets.training_data(*shop.inputs(spark, data_dir), spec).augmented
 
 
 AUGMENTED_TRAINING_SET_SQL = sql.with_features(
@@ -52,9 +72,14 @@ AUGMENTED_TRAINING_SET_SQL = sql.with_features(
 )
 
 
-def fold_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three validation cutoffs, spaced evenly inside the training customers' history."""
-    folds = datasets.place_folds(_split_customers(spark, data_dir))
+def fold_cutoffs(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """Three validation cutoffs, spaced evenly inside the training customers' history.
+
+    Each has a churn period of orders before it and after it. Too short a history is an error.
+    """
+    folds = datasets.place_folds(_split_customers(spark, data_dir, spec), spec)
     moments = ", ".join(f"{name} timestamp_ntz" for name in datasets.Fold._fields[1:])
     return small_table(spark, [fold._asdict() for fold in folds], f"fold int, {moments}")
 
@@ -73,9 +98,15 @@ FOLD_CUTOFFS_SQL = f"""
 """
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled features at each fold's cutoff; the last fifth to register validates."""
-    return datasets.walk_forward_folds(*shop.inputs(spark, data_dir))
+def walk_forward_folds(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """Labelled features at each fold's cutoff; the last fifth to register validates.
+
+    Tuning thereby judges parameters on later customers at earlier dates, and never on test
+    customers. Folds too small to tell anything are logged and left out.
+    """
+    return datasets.walk_forward_folds(*shop.inputs(spark, data_dir), spec)
 
 
 _FOLD_ROLES = f"""
@@ -92,10 +123,15 @@ _FOLD_ROLES = f"""
 WALK_FORWARD_FOLDS_SQL = sql.with_features(sql.labelled(_FOLD_ROLES))
 
 
-def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and churn rate of every dataset that training and tuning use."""
+def label_summary(
+    spark: SparkSession, data_dir: str, *, spec: DatasetSpec = DEFAULT_DATASET
+) -> DataFrame:
+    """Size and churn rate of every dataset that training and tuning use.
+
+    Churn rates that differ much between them warn of a skewed split or a seasonal label.
+    """
     history = shop.dated_history(spark, data_dir)
-    return datasets.dataset_summary(history, shop.customers(spark, data_dir))
+    return datasets.dataset_summary(history, shop.customers(spark, data_dir), spec)
 
 
 LABEL_SUMMARY_SQL = f"""
@@ -113,6 +149,6 @@ LABEL_SUMMARY_SQL = f"""
 """
 
 
-def _split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_customers(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> DataFrame:
     history = shop.dated_history(spark, data_dir)
-    return datasets.split_customers(history, shop.customers(spark, data_dir))
+    return datasets.split_customers(history, shop.customers(spark, data_dir), spec)

@@ -22,7 +22,10 @@ _BY_FEATURE = f"ON {', '.join(_FEATURES)} INTO NAME feature VALUE value"
 
 
 def feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's shift between train and test customers, ranked from the most shifted."""
+    """Each feature's shift between train and test customers, ranked from the most shifted.
+
+    Test metrics speak for the training population only if these shifts are small.
+    """
     return drift.feature_shift(datasets.labelled_dataset(*shop.inputs(spark, data_dir)), _FEATURES)
 
 
@@ -37,7 +40,10 @@ FEATURE_KS_SQL = f"""
 
 
 def feature_drift_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature has moved since each of the five earlier snapshots, exactly."""
+    """How far each feature has moved since each of the five earlier snapshots, exactly.
+
+    Features that move a lot are the first sign that a model needs retraining.
+    """
     return drift.feature_drift(_snapshots(spark, data_dir), _FEATURES, SNAPSHOT_COUNT)
 
 
@@ -53,12 +59,19 @@ FEATURE_DRIFT_SQL = f"""
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same drift within 0.01, from sketches instead of a sort of all feature values."""
+    """The same drift within 0.01, from sketches instead of a sort of all feature values.
+
+    What is shuffled no longer depends on the number of distinct values.
+    """
     return drift.feature_drift(_snapshots(spark, data_dir), _FEATURES, SNAPSHOT_COUNT, error=0.01)
 
 
 def adversarial_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a forest can tell test from train: for the real split, and for a cut by date."""
+    """Whether a forest can tell test from train: for the real split, and for a cut by date.
+
+    Near 0.5 the two sides are alike, also in combinations of features. The cut by registration date
+    shows what a skewed split looks like.
+    """
     rows = ordered_holdout(datasets.labelled_dataset(*shop.inputs(spark, data_dir)))
     splits = {"interleaved": F.col("split_name") == "test", "ordered": F.col("held_out")}
     tests = [partial(adversarial.adversarial_auc, rows, tag, _FEATURES) for tag in splits.values()]
@@ -70,7 +83,10 @@ def adversarial_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each model's probabilities moved from run to run."""
+    """How each model's probabilities moved from run to run.
+
+    This needs no outcomes, so it can warn 90 days before the quality metrics do.
+    """
     return runs.score_drift(shop.scores(spark, data_dir))
 
 
@@ -95,7 +111,10 @@ SCORE_DRIFT_SQL = f"""
 
 
 def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers moved between risk buckets from run to run."""
+    """How customers moved between risk buckets from run to run.
+
+    A customer who is in only one of the two runs moves from or to ``unscored``.
+    """
     return runs.risk_migration(shop.scores(spark, data_dir))
 
 

@@ -57,7 +57,10 @@ RUN_METRICS_SQL = metrics_sql(sql.OUTCOMES, "model_name, cutoff")
 
 
 def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged score whose 90 days have passed, with what happened in them."""
+    """Every logged score whose 90 days have passed, with what happened in them.
+
+    All other queries here start from these rows. A customer without any order counts as churned.
+    """
     return shop.outcomes(spark, data_dir)
 
 
@@ -65,7 +68,10 @@ SCORE_OUTCOMES_SQL = sql.OUTCOMES
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC-AUC and average precision of each run."""
+    """Exact ROC-AUC and average precision of each run.
+
+    They say how well a run puts churners first, whatever threshold is used later.
+    """
     return metrics.ranking_metrics(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -75,12 +81,19 @@ RANKING_METRICS_SQL = f"""
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC-AUC within 0.002 and average precision within 0.01, without sorting the scores."""
+    """ROC-AUC within 0.002 and average precision within 0.01, without sorting the scores.
+
+    This suits frequent monitoring. A run whose scores crowd too closely for those bounds is
+    computed exactly instead.
+    """
     return metrics.binned_ranking_metrics(shop.outcomes(spark, data_dir), RUN)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brier score and class-weighted precision, recall and F1 of each run at threshold 0.5."""
+    """Brier score and class-weighted precision, recall and F1 of each run at threshold 0.5.
+
+    They judge the probabilities and the resulting decisions rather than the ranking.
+    """
     return metrics.classification_metrics(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -91,7 +104,10 @@ CLASSIFICATION_METRICS_SQL = f"""
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC curve of each run, without redundant points."""
+    """The exact ROC curve of each run, without redundant points.
+
+    Each point is a threshold, with the churners it catches and the loyal customers it disturbs.
+    """
     return metrics.roc_curve(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -121,7 +137,10 @@ ROC_CURVE_SQL = f"""
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed churn against mean probability in ten bins, for each run."""
+    """Observed churn against mean probability in ten bins, for each run.
+
+    Where the two differ, a probability cannot be taken at face value when budgeting a campaign.
+    """
     return calibration.calibration_curve(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -135,7 +154,11 @@ CALIBRATION_CURVE_SQL = f"""
 
 
 def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected calibration error of each run, with true and with positional bin weights."""
+    """The expected calibration error of each run, with true and with positional bin weights.
+
+    ``ece`` sums up the calibration curve for the quality gates. ``ece_positional`` is only for
+    comparison with reports that weigh bins by their position.
+    """
     return calibration.calibration_error(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -158,7 +181,10 @@ CALIBRATION_ERROR_SQL = f"""
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and class-weighted metrics of each run at thresholds from 5% to 95%."""
+    """Confusion counts and class-weighted metrics of each run at thresholds from 5% to 95%.
+
+    It lays out the choice between contacting too many customers and missing churners.
+    """
     return metrics.threshold_sweep(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -173,7 +199,10 @@ THRESHOLD_SWEEP_SQL = f"""
 
 
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a run's real churners each tenth of its ranking holds."""
+    """How many of a run's real churners each tenth of its ranking holds.
+
+    This is what a campaign can expect to reach when it only has budget for the top tenths.
+    """
     return metrics.decile_lift(shop.outcomes(spark, data_dir), RUN)
 
 
@@ -197,7 +226,10 @@ RISK_DECILE_LIFT_SQL = f"""
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the models by their mean ROC-AUC over all their runs, and save the winner."""
+    """Rank the models by their mean ROC-AUC over all their runs, and save the winner.
+
+    Every run weighs the same whatever its size, and runs with one class are skipped.
+    """
     ranked = runs.rank_candidates(ranking_metrics(spark, data_dir), "model_name")
     ranked = ranked.withColumnsRenamed({"times_scored": "runs_scored", "rank": "model_rank"})
     store = layout.reports(spark, scratch_folder(spark, "best-model"))
@@ -213,5 +245,8 @@ MODEL_RANKING_SQL = f"""
 
 
 def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run, the monotone map from its probabilities to the churn that was observed."""
+    """For each run, the monotone map from its probabilities to the churn that was observed.
+
+    Applying it repairs an over- or underconfident model without reversing any of its rankings.
+    """
     return calibration.isotonic_calibration(shop.outcomes(spark, data_dir), RUN)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.config import CHURN_PERIOD_DAYS
+from ebbtide.config import CHURN_PERIOD_DAYS, TRAILING_WINDOWS
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.operators import cleaning, features
+from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
 from ebbtide.sources.schemas import DELIVERED_ORDERS, FEATURE_REQUESTS, ORDERS
@@ -24,10 +28,15 @@ TPCH_ORDER_COLUMNS = {
 _ORDER_FEATURES = sql.order_features(sql.CURRENT_CUSTOMERS)
 
 
-def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and spend of each customer before the cutoff."""
+def rfm_features(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime | None = None
+) -> DataFrame:
+    """Recency, frequency and spend of each customer before the cutoff.
+
+    Orders without an amount count towards frequency but not towards the average order value.
+    """
     history = shop.clean_history(spark, data_dir)
-    return features.rfm_features(history.orders, history.cutoff())
+    return features.rfm_features(history.orders, cutoff or history.cutoff())
 
 
 RFM_FEATURES_SQL = f"""
@@ -36,10 +45,19 @@ RFM_FEATURES_SQL = f"""
 """
 
 
-def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's order rhythm, and their last 30, 60 and 90 days before the cutoff."""
+def time_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime | None = None,
+    windows: Sequence[int] = TRAILING_WINDOWS,
+) -> DataFrame:
+    """Each customer's order rhythm, and their last 30, 60 and 90 days before the cutoff.
+
+    A silence means more for someone who orders every week than for someone who orders twice a year.
+    """
     history = shop.clean_history(spark, data_dir)
-    return features.time_features(history.orders, history.cutoff())
+    return features.time_features(history.orders, cutoff or history.cutoff(), windows)
 
 
 TIME_FEATURES_SQL = f"""
@@ -49,7 +67,10 @@ TIME_FEATURES_SQL = f"""
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders and spend in the six months up to the cutoff, zero-filled."""
+    """Each customer's orders and spend in the six months up to the cutoff, zero-filled.
+
+    This is the series that the trend features are fitted to. Its last month is usually partial.
+    """
     history = shop.clean_history(spark, data_dir)
     return features.monthly_activity(history.orders, history.cutoff())
 
@@ -69,10 +90,15 @@ MONTHLY_ACTIVITY_SQL = f"""
 """
 
 
-def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-month slopes of orders and spend, and recent against earlier activity."""
+def trend_features(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime | None = None
+) -> DataFrame:
+    """Six-month slopes of orders and spend, and recent against earlier activity.
+
+    They catch customers who are fading out while they still order.
+    """
     history = shop.clean_history(spark, data_dir)
-    return features.trend_features(history.orders, history.cutoff())
+    return features.trend_features(history.orders, cutoff or history.cutoff())
 
 
 TREND_FEATURES_SQL = f"""
@@ -82,10 +108,16 @@ TREND_FEATURES_SQL = f"""
 """
 
 
-def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tenure at the cutoff and category codes of every registered customer."""
+def customer_attributes(
+    spark: SparkSession, data_dir: str, *, spec: FeatureSpec = DEFAULT_FEATURES
+) -> DataFrame:
+    """Tenure at the cutoff and category codes of every registered customer.
+
+    Codes are positions in the fixed vocabularies of ``spec``, so they mean the same in training and
+    scoring whichever values occur. Unknown text is -1.
+    """
     cutoff = shop.dated_history(spark, data_dir).cutoff()
-    return features.customer_attributes(shop.customers(spark, data_dir), cutoff)
+    return features.customer_attributes(shop.customers(spark, data_dir), cutoff, spec)
 
 
 CUSTOMER_ATTRIBUTES_SQL = f"""
@@ -96,17 +128,29 @@ CUSTOMER_ATTRIBUTES_SQL = f"""
 """
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 22 features of every customer with history before the cutoff."""
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime | None = None,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+) -> DataFrame:
+    """All 22 features of every customer with history before the cutoff.
+
+    This is the model's input. It holds no nulls, and nothing from the cutoff on enters it.
+    """
     history, customers = shop.inputs(spark, data_dir)
-    return features.feature_matrix(history.orders, customers, history.cutoff())
+    return features.feature_matrix(history.orders, customers, cutoff or history.cutoff(), spec)
 
 
 FEATURE_MATRIX_SQL = f"SELECT * EXCLUDE (cutoff) FROM ({sql.with_features(sql.CURRENT_CUSTOMERS)})"
 
 
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature matrix of the last twelve month starts, and return the stored rows."""
+    """Store the feature matrix of the last twelve month starts, and return the stored rows.
+
+    Later experiments can then read past features without going through the orders again.
+    """
     return backfill_features(shop.inputs(spark, data_dir), scratch_folder(spark, "backfill"))
 
 
@@ -117,7 +161,11 @@ FEATURE_BACKFILL_SQL = sql.with_features(sql.customers_at(_LAST_MONTH_STARTS))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of each request's customer as of that request's own moment."""
+    """The features of each request's customer as of that request's own moment.
+
+    It answers what was known about a customer when, say, they called support. A request whose
+    customer had not ordered by then has no row.
+    """
     history, customers = shop.inputs(spark, data_dir)
     requests = read_table(spark, data_dir, FEATURE_REQUESTS)
     return features.request_features(requests, history.orders, customers)
@@ -130,7 +178,10 @@ REQUEST_FEATURES_SQL = f"""
 
 
 def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose features rest on orders that were loaded only after the cutoff."""
+    """Customers whose features rest on orders that were loaded only after the cutoff.
+
+    For them, training sees more than live scoring would have, which flatters the model.
+    """
     history = cleaning.dated_history(read_table(spark, data_dir, DELIVERED_ORDERS))
     return features.late_order_impact(history.orders, history.cutoff())
 
@@ -147,7 +198,10 @@ LATE_ORDER_IMPACT_SQL = f"""
 
 
 def mapped_orders_churn_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels with recency, frequency and spend for a TPC-H style ``orders`` table."""
+    """Labels with recency, frequency and spend for a TPC-H style ``orders`` table.
+
+    Any order table can be analysed like this, by naming four of its columns.
+    """
     foreign = spark.read.parquet(join_path(data_dir, "orders.parquet"))
     history = cleaning.clean_history(conform(foreign, ORDERS, TPCH_ORDER_COLUMNS))
     return features.rfm_features(history.orders, history.cutoff(), label_days=CHURN_PERIOD_DAYS)

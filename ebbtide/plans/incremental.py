@@ -22,7 +22,10 @@ DELIVERY_COUNT = 3
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the orders delivery by delivery, so that only the last version of each remains."""
+    """Merge the orders delivery by delivery, so that only the last version of each remains.
+
+    Corrections replace what they correct, and redelivered or stale rows change nothing.
+    """
     table = upserts.current_orders(spark, scratch_folder(spark, "orders"))
     for delivery in _deliveries(read_table(spark, data_dir, DELIVERED_ORDERS), "loaded_at"):
         table.merge(delivery)
@@ -38,7 +41,11 @@ CURRENT_ORDERS_SQL = f"""
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the profile updates batch by batch into the clean customer dimension."""
+    """Merge the profile updates batch by batch into the clean customer dimension.
+
+    The latest edit wins whenever it arrives. Updates without a customer or a registration date are
+    rejected and logged.
+    """
     table = upserts.current_customers(spark, scratch_folder(spark, "customers"))
     upserts.start_customers(table, read_table(spark, data_dir, CUSTOMERS))
     for batch in _deliveries(read_table(spark, data_dir, PROFILE_UPDATES), "update_id"):
@@ -56,7 +63,10 @@ CURRENT_CUSTOMERS_SQL = """
 
 
 def current_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the score log batch by batch into each customer's latest risk per model."""
+    """Merge the score log batch by batch into each customer's latest risk per model.
+
+    A customer whom a newer run missed or failed to score keeps their earlier risk.
+    """
     table = upserts.current_risk(spark, scratch_folder(spark, "risk"))
     for batch in _deliveries(read_table(spark, data_dir, SCORE_LOG), "cutoff"):
         upserts.merge_scores(table, batch)
@@ -70,7 +80,11 @@ CURRENT_RISK_SQL = f"""
 
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the orders load by load to each customer's monthly totals."""
+    """Add the orders load by load to each customer's monthly totals.
+
+    Each step reads only the rows loaded since the last one, and a late order still lands in the
+    month in which it was placed.
+    """
     table = upserts.monthly_totals(spark, scratch_folder(spark, "totals"))
     orders = read_table(spark, data_dir, DELIVERED_ORDERS)
     for through in _delivery_ends(orders, "loaded_at"):
@@ -86,7 +100,10 @@ MONTHLY_TOTALS_SQL = f"""
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the order stream: copies once, unusable rows quarantined, late rows marked."""
+    """Land the order stream: copies once, unusable rows quarantined, late rows marked.
+
+    Late rows are kept, since the batch features count them too.
+    """
     return _follow_orders(spark, data_dir, OrderIngest)
 
 
@@ -103,7 +120,10 @@ LANDED_ORDERS_SQL = """
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the order stream into each customer's running recency, frequency and spend."""
+    """Follow the order stream into each customer's running recency, frequency and spend.
+
+    Services can then look up a customer's present state without waiting for a batch job.
+    """
     return _follow_orders(spark, data_dir, CustomerState)
 
 
@@ -116,7 +136,10 @@ CUSTOMER_STATE_SQL = f"""
 
 
 def stream_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the order stream into 90-day windows per customer that slide by 30 days."""
+    """Follow the order stream into 90-day windows per customer that slide by 30 days.
+
+    A window is updated whenever one of its orders arrives, however long ago it closed.
+    """
     return _follow_orders(spark, data_dir, TrailingWindows)
 
 
@@ -131,7 +154,11 @@ TRAILING_WINDOWS_SQL = f"""
 
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the order stream into an alert for every 90-day silence, with the return if any."""
+    """Follow the order stream into an alert for every 90-day silence, with the return if any.
+
+    Time is told by the latest order seen. A late order inside a silence withdraws or moves its
+    alert.
+    """
     return _follow_orders(spark, data_dir, InactivityAlerts)
 
 
@@ -145,7 +172,7 @@ INACTIVITY_ALERTS_SQL = f"""
 
 def _follow_orders(spark: SparkSession, data_dir: str, job_class: type) -> DataFrame:
     job = job_class(spark, scratch_folder(spark, "stream"))
-    job.start(replay(spark, data_dir, DELIVERED_ORDERS, "loaded_at")).awaitTermination()
+    job.start(replay(spark, data_dir, DELIVERED_ORDERS)).awaitTermination()
     return job.read()
 
 

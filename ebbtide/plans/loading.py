@@ -13,17 +13,27 @@ from ebbtide.storage import scratch_folder
 
 
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed records of the raw order files, typed and otherwise uncleaned."""
+    """The well-formed records of the raw order files, typed and otherwise uncleaned.
+
+    A line with broken quoting, the wrong number of fields, an unreadable number or no id is set
+    aside and counted, so one bad line never stops a load. A bad date only becomes null.
+    """
     return read_raw_table(spark, data_dir, ORDERS)
 
 
 def load_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed records of the raw customer files, typed and otherwise uncleaned."""
+    """The well-formed records of the raw customer files, typed and otherwise uncleaned.
+
+    Text is kept exactly as delivered, and an id that is listed twice gives two rows.
+    """
     return read_raw_table(spark, data_dir, CUSTOMERS)
 
 
 def load_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed records of the raw product files, typed and otherwise uncleaned."""
+    """The well-formed records of the raw product files, typed and otherwise uncleaned.
+
+    A price with a currency sign or a decimal comma spoils its line; nothing is guessed.
+    """
     return read_raw_table(spark, data_dir, PRODUCTS)
 
 
@@ -64,7 +74,11 @@ LOADED_PRODUCTS_SQL = _records_sql("products_csv", PRODUCTS)
 
 
 def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three tables as CSV, and return the star as joined from those files."""
+    """Export the three tables as CSV, and return the star as joined from those files.
+
+    The export serves systems outside Spark. Reading it back shows that every value survives the
+    trip, except that empty text and NaN become null.
+    """
     folder = scratch_folder(spark, "export")
     publish.export_star(*(read_table(spark, data_dir, t) for t in publish.STAR_TABLES), folder)
     return publish.read_star(spark, folder)
@@ -89,7 +103,10 @@ EXPORTED_STAR_SQL = """
 
 
 def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every logged run as a CSV folder with risk buckets, and return the files' rows."""
+    """Publish every logged run as a CSV folder with risk buckets, and return the files' rows.
+
+    Campaign tools pick up one run's folder. Failed scores are not published.
+    """
     return publish.publish_runs(shop.scores(spark, data_dir), scratch_folder(spark, "publish"))
 
 

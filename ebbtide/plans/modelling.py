@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,13 @@ from ebbtide.jobs.tune import tune
 from ebbtide.models import diagnostics
 from ebbtide.models.classifier import ChurnModel, fit_classifier
 from ebbtide.models.tuning import SEARCH_SPACE
-from ebbtide.operators.datasets import training_data
+from ebbtide.operators.datasets import labelled_dataset, training_data
+from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.metrics import LABEL, SCORE
+from ebbtide.operators.risk import as_predictions
 from ebbtide.plans import shop
+from ebbtide.plans.datasets import LABELLED_DATASET_SQL
+from ebbtide.plans.evaluation import metrics_sql
 from ebbtide.session import concurrently
 from ebbtide.sources.schemas import FEATURE_REQUESTS
 from ebbtide.storage import scratch_folder
@@ -27,22 +32,35 @@ from ebbtide.streaming.scoring import RequestScoring
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job and return its thirteen quality gates."""
+    """Run the training job and return its thirteen quality gates.
+
+    They say whether the saved model is fit to use: accurate, calibrated, not overfitted, no worse
+    than the rule, and tested on customers like those it was trained on.
+    """
     return train(spark, data_dir, scratch_folder(spark, "train"))["gates"].drop("message")
 
 
 def tune_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the tuning job and return its thirty trials."""
+    """Run the tuning job and return its thirty trials.
+
+    Each is a random choice of parameters with its mean ROC-AUC over the walk-forward folds.
+    """
     return tune(spark, data_dir, scratch_folder(spark, "tune"))
 
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model, run the scoring job on it and return the published predictions."""
+    """Save a model, run the scoring job on it and return the published predictions.
+
+    Every customer with history gets a churn probability and a risk bucket.
+    """
     return predict(spark, data_dir, _folder_with_model(shop.inputs(spark, data_dir)))
 
 
 def csv_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the raw CSV files through training to published predictions, and return those."""
+    """Go from the raw CSV files through training to published predictions, and return those.
+
+    The stages hand over through saved files, so a stopped run need not train again.
+    """
     return train_and_predict(spark, data_dir, scratch_folder(spark, "end-to-end"))
 
 
@@ -63,40 +81,79 @@ def report_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the classifier, and score the test customers with the reloaded model."""
+    """Fit and save the classifier, and score the test customers with the reloaded model.
+
+    Label and unrounded probability stand side by side, ready for any metric.
+    """
     data, folder = training_data(*shop.inputs(spark, data_dir)), scratch_folder(spark, "model")
     fit_classifier(data.augmented).save(spark, folder)
     return ChurnModel.load(spark, folder).score(data.test).select("customer_id", LABEL, SCORE)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by what the classifier gains from splitting on them."""
+    """The features ranked by what the classifier gains from splitting on them.
+
+    The importances add up to 1, and show which behaviour the predictions rest on.
+    """
     return _fit(shop.inputs(spark, data_dir)).feature_importance(spark)
 
 
-def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's risk for the 90 days that begin one day after the latest order."""
+def feature_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone tells the churners among the training customers.
+
+    Run before a fit, it finds features that say nothing and features too good to be true.
+    """
+    train_rows = labelled_dataset(*shop.inputs(spark, data_dir)).where("split_name = 'train'")
+    return diagnostics.feature_signal(train_rows, DEFAULT_FEATURES.names)
+
+
+_TRAINING_VALUES = f"""
+    UNPIVOT (FROM ({LABELLED_DATASET_SQL}) WHERE split_name = 'train')
+    ON {", ".join(DEFAULT_FEATURES.names)} INTO NAME feature VALUE value
+"""
+FEATURE_SIGNAL_SQL = f"""
+    SELECT feature, roc_auc, abs(2 * roc_auc - 1) AS strength
+    FROM ({metrics_sql(_TRAINING_VALUES, "feature", score="value")})
+"""
+
+
+def forecast_scores(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime | None = None
+) -> DataFrame:
+    """Every customer's risk for the 90 days that begin one day after the latest order.
+
+    Unlike the default scoring, this uses all orders and looks at a period nobody has seen yet.
+    """
     inputs = shop.inputs(spark, data_dir)
-    scores = score_customers(_fit(inputs), inputs, cutoff=inputs.history.cutoff(days_back=-1))
-    return scores.select("customer_id", "cutoff", "recency", SCORE, "risk_bucket")
+    scores = score_customers(_fit(inputs), inputs, cutoff or inputs.history.cutoff(days_back=-1))
+    return as_predictions(scores.select("customer_id", "cutoff", "recency", SCORE))
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model against rule in each of the last three periods, fitted on the period before."""
+    """Model against rule in each of the last three periods, fitted on the period before.
+
+    Testing on other customers of the same period is easier than real use. This tests on the future.
+    """
     return diagnostics.out_of_time_backtest(*shop.inputs(spark, data_dir))
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test quality after every ten trees of the classifier."""
+    """Train and test quality after every ten trees of the classifier.
+
+    Trees beyond the point where the test loss stops falling only cost time.
+    """
     data = training_data(*shop.inputs(spark, data_dir))
     return diagnostics.boosting_curve(fit_classifier(data.augmented), data.augmented, data.test)
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model, then answer the stream of requests with it."""
+    """Save a model, then answer the stream of requests with it.
+
+    Each request is answered once, from what its customer had ordered before the request's moment.
+    """
     inputs = shop.inputs(spark, data_dir)
     job = RequestScoring(inputs, _folder_with_model(inputs))
-    job.start(replay(spark, data_dir, FEATURE_REQUESTS, "request_id")).awaitTermination()
+    job.start(replay(spark, data_dir, FEATURE_REQUESTS)).awaitTermination()
     return job.read()
 
 

@@ -20,7 +20,11 @@ DATA_END = datetime(2023, 12, 31)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with a customer and a date, with values capped and quantity and price floored."""
+    """Orders with a customer and a date, with values capped and quantity and price floored.
+
+    The cap is twice the 99th percentile, which keeps mistyped amounts from dominating a customer's
+    spend. Repeated rows stay, and the number of dropped rows is logged.
+    """
     return shop.clean_history(spark, data_dir).orders
 
 
@@ -33,7 +37,10 @@ CLEAN_ORDERS_SQL = f"""
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with a registration date. A customer without an id is an error."""
+    """Customers with a registration date. A customer without an id is an error.
+
+    Tenure and both splits rest on the registration date. Everything else stays as delivered.
+    """
     return cleaning.clean_customers(read_table(spark, data_dir, CUSTOMERS))
 
 
@@ -41,7 +48,11 @@ CLEAN_CUSTOMERS_SQL = sql.PROFILES
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For orders and customers, the rows that cleaning keeps and drops, by reason."""
+    """For orders and customers, the rows that cleaning keeps and drops, by reason.
+
+    A row can lack both its customer and its date, so the reasons may add up to more than the
+    dropped rows.
+    """
     orders, customers = (
         cleaning.cleaning_audit(read_table(spark, data_dir, table), table.name, date_column)
         for table, date_column in [(ORDERS, "order_date"), (CUSTOMERS, "registration_date")]
@@ -63,7 +74,10 @@ CLEANING_AUDIT_SQL = " UNION ALL ".join(
 
 
 def order_value_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact cap on order values, and how many orders and how much money it cuts."""
+    """The exact cap on order values, and how many orders and how much money it cuts.
+
+    ``excess`` is the revenue that the spend features do not see.
+    """
     return cleaning.value_cap_report(read_table(spark, data_dir, ORDERS))
 
 
@@ -77,15 +91,24 @@ ORDER_VALUE_CAP_SQL = f"""
 
 
 def approx_value_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cap from a one-pass sketch whose rank is off by at most a thousandth of the orders."""
+    """The cap from a one-pass sketch whose rank is off by at most a thousandth of the orders.
+
+    The orders above the estimated cap are still counted exactly.
+    """
     report = cleaning.value_cap_report(read_table(spark, data_dir, ORDERS), rank_error=0.001)
     return report.drop("excess")
 
 
-def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of fourteen checks on keys, dates, amounts, flags and vocabularies."""
+def integrity_checks(
+    spark: SparkSession, data_dir: str, *, data_end: datetime = DATA_END
+) -> DataFrame:
+    """Failures of fourteen checks on keys, dates, amounts, flags and vocabularies.
+
+    They run on the raw tables and never raise, so that a delivery can be judged before it is used.
+    An order after ``data_end`` counts as lying in the future.
+    """
     tables = (read_table(spark, data_dir, table) for table in (ORDERS, CUSTOMERS, PRODUCTS))
-    return integrity.integrity_checks(*tables, DATA_END)
+    return integrity.integrity_checks(*tables, data_end)
 
 
 INTEGRITY_CHECKS_SQL = f"""
@@ -125,7 +148,10 @@ INTEGRITY_CHECKS_SQL = f"""
 
 
 def calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated order with the season and holiday multipliers of its day."""
+    """Every dated order with the season and holiday multipliers of its day.
+
+    They help to tell a customer's own rhythm from the retail calendar's.
+    """
     dated = read_table(spark, data_dir, ORDERS).dropna(subset="order_date")
     return dated.select("order_id", "order_date").withColumns(calendar_columns(F.col("order_date")))
 
@@ -146,7 +172,10 @@ CALENDAR_ENRICHMENT_SQL = """
 
 
 def sequential_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw order rows numbered from 1 by date, order id and customer, with nulls last."""
+    """All raw order rows numbered from 1 by date, order id and customer, with nulls last.
+
+    This gives systems that need dense ids a key that follows time, in a single shuffle.
+    """
     keys = read_table(spark, data_dir, ORDERS).select("order_id", "customer_id", "order_date")
     order = [F.asc_nulls_last(name) for name in ("order_date", "order_id", "customer_id")]
     return number_rows(keys, order, "order_seq").select("order_seq", *keys.columns)

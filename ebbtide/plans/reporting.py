@@ -10,14 +10,18 @@ from ebbtide.operators.runs import RUN
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
 from ebbtide.plans.churn import CHURN_LABELS_SQL
-from ebbtide.plans.evaluation import CALIBRATION_ERROR_SQL, RUN_METRICS_SQL
+from ebbtide.plans.evaluation import CALIBRATION_ERROR_SQL, RUN_METRICS_SQL, metrics_sql
 from ebbtide.sources.schemas import PRODUCTS
 from ebbtide.sources.tables import read_table
 from ebbtide.storage import scratch_folder
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all dashboard reports, and return the headline figures of each run."""
+    """Write all dashboard reports, and return the headline figures of each run.
+
+    The reports are the histogram, risk counts, ROC and calibration curves, category tables, the
+    comparison with the rule and the gates.
+    """
     return build_dashboard(spark, data_dir, scratch_folder(spark, "dashboard"))
 
 
@@ -36,7 +40,10 @@ HEADLINE_FIGURES_SQL = f"""
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered customers by segment, channel and country, in display order."""
+    """Registered customers by segment, channel and country, in display order.
+
+    Text is counted as it is spelled, so misspelt categories show up as rows of their own.
+    """
     return segments.category_counts(shop.customers(spark, data_dir))
 
 
@@ -53,7 +60,10 @@ CATEGORY_COUNTS_SQL = f"""
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against predicted churn rate by segment, channel and country, for each run."""
+    """Actual against predicted churn rate by segment, channel and country, for each run.
+
+    A gap between the two shows a group whose risk the model misjudges.
+    """
     customers = shop.customers(spark, data_dir)
     return segments.category_summary(shop.outcomes(spark, data_dir), customers, RUN)
 
@@ -65,8 +75,28 @@ CATEGORY_SUMMARY_SQL = f"""
 """
 
 
+def category_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC and average precision inside each segment, channel and country, for each run.
+
+    Campaigns pick their targets within a market, so a run has to rank well there too.
+    """
+    customers = shop.customers(spark, data_dir)
+    return segments.category_ranking_metrics(shop.outcomes(spark, data_dir), customers, RUN)
+
+
+_RUN_CATEGORY = "model_name, cutoff, dimension, category"
+_CATEGORY_OUTCOMES = f"FROM ({sql.OUTCOMES}) JOIN ({sql.CATEGORIES}) USING (customer_id)"
+CATEGORY_RANKING_METRICS_SQL = f"""
+    SELECT {_RUN_CATEGORY}, positives, negatives, roc_auc, pr_auc
+    FROM ({metrics_sql(_CATEGORY_OUTCOMES, _RUN_CATEGORY)})
+"""
+
+
 def risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in the high, medium and low risk bucket of each run."""
+    """Customers in the high, medium and low risk bucket of each run.
+
+    The high bucket is the retention team's workload. An empty bucket shows as 0.
+    """
     return risk.risk_counts(shop.scores(spark, data_dir), RUN)
 
 
@@ -78,7 +108,10 @@ RISK_COUNTS_SQL = f"""
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forty-bin histogram of each run's probabilities."""
+    """A forty-bin histogram of each run's probabilities.
+
+    Its shape shows at a glance whether a model separates customers or hedges.
+    """
     return risk.score_histogram(shop.scores(spark, data_dir), RUN)
 
 
@@ -90,7 +123,10 @@ SCORE_HISTOGRAM_SQL = f"""
 
 
 def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 90 days' spend in each run's risk buckets, and how much of it is expected to go."""
+    """The last 90 days' spend in each run's risk buckets, and how much of it is expected to go.
+
+    Counting customers weighs all alike; this puts a sum of money on the risk.
+    """
     orders = shop.clean_history(spark, data_dir).orders
     return risk.spend_at_risk(shop.scores(spark, data_dir), orders, RUN)
 
@@ -107,7 +143,10 @@ SPEND_AT_RISK_SQL = f"""
 
 
 def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most valuable high-risk customers per country, for each run."""
+    """The 100 most valuable high-risk customers per country, for each run.
+
+    This is the call list. Value is everything the customer spent before the run's cutoff.
+    """
     history, customers = shop.inputs(spark, data_dir)
     return risk.retention_targets(shop.scores(spark, data_dir), history.orders, customers, RUN)
 
@@ -125,7 +164,10 @@ RETENTION_TARGETS_SQL = f"""
 
 
 def churn_by_product_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate among past buyers of each product type and margin group."""
+    """The churn rate among past buyers of each product type and margin group.
+
+    A customer counts in every category they bought from, and stays if they order anything again.
+    """
     history, products = shop.dated_history(spark, data_dir), read_table(spark, data_dir, PRODUCTS)
     return segments.churn_by_product_group(history.orders, products, history.cutoff())
 
@@ -143,7 +185,10 @@ CHURN_BY_PRODUCT_GROUP_SQL = f"""
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each registration month's customers who order in every later month."""
+    """The share of each registration month's customers who order in every later month.
+
+    Comparing cohorts at the same age shows whether newer customers stay longer.
+    """
     orders = shop.usable_orders(spark, data_dir)
     return segments.cohort_retention(orders, shop.customers(spark, data_dir))
 
@@ -162,5 +207,8 @@ COHORT_RETENTION_SQL = f"""
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, an estimate of the distinct customers of the last 30, 60 and 90 days."""
+    """For every day, an estimate of the distinct customers of the last 30, 60 and 90 days.
+
+    The estimates have a standard error below 1%, and the order counts beside them are exact.
+    """
     return segments.active_customers(shop.usable_orders(spark, data_dir))

@@ -43,3 +43,8 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores whose outcome is known, with that outcome."""
     return runs.score_outcomes(scores(spark, data_dir), dated_history(spark, data_dir))
+
+
+def judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes together with the features of the rule baseline."""
+    return runs.judged_scores(scores(spark, data_dir), dated_history(spark, data_dir))

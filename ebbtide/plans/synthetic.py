@@ -5,25 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import synthetic
+from ebbtide.operators.cleaning import dated_history
 from ebbtide.plans import shop
 from ebbtide.sources.schemas import CUSTOMERS, PRODUCTS
 from ebbtide.sources.tables import read_table
 
 
 def synthetic_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An invented profile for every real customer id: joins still work, personal data is gone."""
+    """An invented profile for every real customer id.
+
+    Joins to the other tables still work, while the personal details are gone.
+    """
     ids = read_table(spark, data_dir, CUSTOMERS).select("customer_id")
     return synthetic.synthetic_customers(ids)
 
 
 def synthetic_activity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drawn lifecycle for every registered customer, as the stretches in which they would buy."""
-    customers = synthetic.with_lifecycle(shop.customers(spark, data_dir))
-    intervals = synthetic.activity_intervals(customers)
+    """The stretches of days in which the generator lets each registered customer buy.
+
+    They are the ground truth behind :func:`synthetic_orders`: outside them, a customer has left.
+    """
+    intervals = synthetic.activity_intervals(shop.customers(spark, data_dir))
     return intervals.select("customer_id", "lifecycle_type", "active_from", "active_to")
 
 
 def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An invented order history for the real customers and catalogue, with known churn patterns."""
-    customers = synthetic.with_lifecycle(shop.customers(spark, data_dir))
-    return synthetic.synthetic_orders(customers, read_table(spark, data_dir, PRODUCTS))
+    """An invented order history for the real customers and catalogue.
+
+    Its churn patterns are known, so the jobs can be tried at full size without real purchases.
+    """
+    products = read_table(spark, data_dir, PRODUCTS)
+    return synthetic.synthetic_orders(shop.customers(spark, data_dir), products)
+
+
+def synthetic_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, orders and churn rate of each lifecycle in the invented history.
+
+    It shows whether the stand-in data separates those who stay from those who leave.
+    """
+    history = dated_history(synthetic_orders(spark, data_dir))
+    return synthetic.lifecycle_summary(shop.customers(spark, data_dir), history)

@@ -8,7 +8,7 @@ increment whose number has been reached is not applied again. A table has one wr
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,8 @@ class AppendedTable:
 
     def last_number(self) -> int | None:
         """The number of the latest complete increment."""
-        parts = self._current_parts()
-        return int(parts[-1].split("-")[0]) if parts else None
+        latest = next(self._complete_parts_newest_first(), None)
+        return None if latest is None else int(latest.split("-")[0])
 
     def holds(self, number: int) -> bool:
         """Whether increment ``number`` has been added."""
@@ -49,14 +49,18 @@ class AppendedTable:
         """The table as of its latest complete increment."""
         return self._read(self._current_parts())
 
+    def _complete_parts_newest_first(self) -> Iterator[str]:
+        for name in reversed(list_names(self.spark, self.folder)):
+            if exists(self.spark, join_path(self.folder, name, _MARKER)):
+                yield name
+
     def _current_parts(self) -> list[str]:
         """The complete subfolders from the latest snapshot on, oldest first."""
         parts = []
-        for name in reversed(list_names(self.spark, self.folder)):
-            if exists(self.spark, join_path(self.folder, name, _MARKER)):
-                parts.append(name)
-                if _SNAPSHOT in name:
-                    break
+        for name in self._complete_parts_newest_first():
+            parts.append(name)
+            if _SNAPSHOT in name:
+                break
         return parts[::-1]
 
     def _read(self, parts: Sequence[str]) -> DataFrame:

@@ -75,18 +75,21 @@ def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
 
     Jobs read their input several times, so the text is parsed once into scratch Parquet files.
     """
-    status = F.when(F.col("reason").isNull(), "loaded").otherwise("set_aside")
-    parsed = parse_lines(read_lines(spark, path), table).withColumn("status", status)
+    lines = read_lines(spark, path)
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism / 2:
+        # Parsing costs far more than reading, and a compressed file is read by a single task.
+        lines = lines.hint("rebalance")
+    parsed = parse_lines(lines, table)
     folder = join_path(scratch_folder(spark, "csv"), table.name)
-    parsed.write.parquet(folder, partitionBy="status")
+    parsed.write.parquet(folder)
 
-    stored = spark.read.schema(parsed.schema).parquet(folder)
-    counts = dict(stored.groupBy("reason").count().collect())
+    stored, reason = spark.read.schema(parsed.schema).parquet(folder), F.col("reason")
+    counts = dict(stored.groupBy(reason).count().collect())
     loaded = counts.pop(None, 0)
     log.info("%s: %d rows loaded, %d set aside %s", path, loaded, sum(counts.values()), counts)
     return LoadedCsv(
-        stored.where(F.col("status") == "loaded").select(*table.columns),
-        stored.where(F.col("status") == "set_aside").select("file_name", "line", "reason"),
+        stored.where(reason.isNull()).select(*table.columns),
+        stored.where(reason.isNotNull()).select("file_name", "line", reason),
     )
 
 

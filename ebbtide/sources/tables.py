@@ -32,7 +32,8 @@ def read_table(
       lines are saved in ``reports`` as ``shop_orders_set_aside``.
     """
     if exists(spark, parquet_path(folder, table)):
-        return spark.read.schema(table.schema).parquet(parquet_path(folder, table))
+        stored = spark.read.schema(table.schema).parquet(parquet_path(folder, table))
+        return stored if stored.columns == table.columns else stored.select(*table.columns)
     if exists(spark, join_path(folder, table.name)):
         return read_csv(spark, join_path(folder, table.name), table)
     return read_raw_table(spark, folder, table, reports)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbtide-")
+        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "ebbtide")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,11 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    folder = join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -88,6 +85,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

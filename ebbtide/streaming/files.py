@@ -27,21 +27,20 @@ def read_inbox(
 
 
 def replay(
-    spark: SparkSession, folder: str, table: Table, arrival: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, folder: str, table: Table, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to rebuild a stream's output from history.
+    """A stored table as a stream of about ``batches`` batches, to rebuild an output from history.
 
-    A Parquet folder with enough files is streamed where it lies. Any other table is first dealt
-    to a scratch inbox, in files that each cover a range of ``arrival``.
+    A batch is made of whole files. A Parquet folder with enough of them is streamed where it
+    lies; any other table is first cut into files in a scratch inbox, without a shuffle.
     """
     rows = read_table(spark, folder, table)
-    inbox, file_count = parquet_path(folder, table), len(rows.inputFiles())
-    if file_count < batches or not exists(spark, inbox):
+    inbox = parquet_path(folder, table)
+    if len(rows.inputFiles()) < batches or not exists(spark, inbox):
         inbox = join_path(scratch_folder(spark, "replay"), table.name)
-        file_count = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-        dealt = rows.withColumn("source", F.spark_partition_id())
-        dealt.repartitionByRange(file_count, arrival, "source").drop("source").write.parquet(inbox)
-    return read_inbox(spark, inbox, table, file_count // batches)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
+        rows = spark.read.schema(table.schema).parquet(inbox)
+    return read_inbox(spark, inbox, table, max(round(len(rows.inputFiles()) / batches), 1))
 
 
 def start(

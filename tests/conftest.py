@@ -8,14 +8,8 @@ from pathlib import Path
 import pytest
 
 from ebbtide.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
-
-# With these, a few rows take the paths that large data takes: many slices and no broadcasts.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.odd_shop import write_odd_shop
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +49,6 @@ def shop_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A small shop full of edge cases."""
-    from tests.odd_shop import write_odd_shop
-
     folder = tmp_path_factory.mktemp("odd_shop")
     write_odd_shop(folder)
     return str(folder)

@@ -172,6 +172,7 @@ def _scores(rng: random.Random) -> list[dict]:
         ("Trees", datetime(1969, 12, 31), everyone, lambda: 0.9 + rng.random() / 1e9),
         ('a/b=c, "d" 日本', CUTOFF, everyone[:80], lambda: 0.5),
         ("strangers", CUTOFF, range(5000, 5004), rng.random),
+        ("", CUTOFF, everyone[:3], rng.random),
         ("regulars", CUTOFF, [GUEST], lambda: 0.25),
         ("broken", CUTOFF, everyone[:5], lambda: NAN),
     ]

@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, Table
 
+# With these, a few rows take the paths that large data takes: many slices and no broadcasts.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -79,9 +85,9 @@ def run_sql(statement: str, folder: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding noise."""
-    got = actual.toArrow()
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows

@@ -76,6 +76,14 @@ def test_exact_percentile_inside_a_crowded_bin(spark):
     assert found == pytest.approx(np.quantile(values, 0.25), rel=1e-15)
 
 
+@pytest.mark.parametrize(
+    ("values", "median"), [([0.1, 0.2], 0.15), ([1.0, math.inf], math.inf), ([2.5, 2.5], 2.5)]
+)
+def test_exact_percentile_interpolates_between_decimals(spark, values, median):
+    rows = frame(spark, "value double", [(value,) for value in values])
+    assert exact_percentile(rows, F.col("value"), 0.5) == median
+
+
 def test_rounding_is_half_to_even_on_exact_decimals(spark):
     pairs = product([*range(-260, 260), 535, 12_345_678_905], (1, 2, 4, 8, 200))
     amount = F.col("cents") / 100

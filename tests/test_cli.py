@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 
 from ebbtide import cli
+from ebbtide.config import MODEL_NAME
 from ebbtide.jobs import upserts
 from ebbtide.operators.datasets import DatasetSpec
-from ebbtide.plans import incremental
+from ebbtide.plans import churn, incremental
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import DELIVERED_ORDERS, ORDERS
 from ebbtide.sources.tables import read_table
@@ -56,6 +57,15 @@ def test_streaming_works_through_the_inbox_and_ends(spark, odd_dir, tmp_path):
     assert_same_rows(state, run_sql(incremental.CUSTOMER_STATE_SQL, odd_dir))
 
 
+def test_any_query_can_be_run_by_name(spark, odd_dir, tmp_path, capsys):
+    run(f"query churn_labels --input {odd_dir} --output {tmp_path}")
+    written = spark.read.parquet(str(tmp_path / "churn_labels.parquet"))
+    assert_same_rows(written, run_sql(churn.CHURN_LABELS_SQL, odd_dir))
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "stream_inactivity_alerts" in capsys.readouterr().out
+
+
 def test_the_dashboard_replaces_its_reports(spark, odd_dir, tmp_path):
     store = ReportStore(spark, str(tmp_path / "dashboard"))
     store.save("gates", spark.range(1000))
@@ -73,7 +83,8 @@ def test_the_dashboard_replaces_its_reports(spark, odd_dir, tmp_path):
         ("tune --trials 4 --folds 2 --seed 1", "tune", [DatasetSpec(fold_count=2), 4, 1]),
         ("train --snapshots 1", "train", [DatasetSpec(snapshot_count=1), {}]),
         ("train --gate max_ece=1", "train", [DatasetSpec(), {"max_ece": 1}]),
-        ("predict --cutoff 2024-01-01T06:00", "predict", [datetime(2024, 1, 1, 6)]),
+        ("predict --cutoff 2024-01-01T06:00", "predict", [datetime(2024, 1, 1, 6), MODEL_NAME]),
+        ("predict --model-name v2", "predict", [None, "v2"]),
         ("run --period-days 60", "train_and_predict", [DatasetSpec(period_days=60)]),
     ],
 )

@@ -72,3 +72,15 @@ def test_no_usable_fold_is_an_error_except_in_the_summary(spark):
         datasets.walk_forward_folds(history, customers)
     summary = datasets.dataset_summary(history, customers).collect()
     assert {row.dataset for row in summary} == {"labels", "train", "test", "augmented", "snapshot"}
+
+
+@pytest.mark.parametrize(("anchor", "churned"), [("cutoff", 16), ("last_order", 0)])
+def test_the_anchor_decides_where_a_fold_label_starts(spark, anchor, churned):
+    # The only fold lies at day 200, and the last order of the 90 days after it at day 230.
+    history = history_of(spark, [(0, 150, 400)] * 20 + [(0, 230, 400)] * 20)
+    customers, spec = customers_frame(spark, []), DatasetSpec(fold_count=1, fold_anchor=anchor)
+    folds = datasets.walk_forward_folds(history, customers, spec).collect()
+    assert {row.cutoff for row in folds} == {day(200)}
+    assert (len(folds), sum(row.is_churned for row in folds)) == (32, churned)
+    summary = datasets.dataset_summary(history, customers, spec).where("dataset LIKE 'fold%'")
+    assert sum(row.churned for row in summary.collect()) == churned

@@ -11,7 +11,7 @@ from ebbtide.functions.timestamps import timestamp
 from ebbtide.operators import features, labels, totals
 from ebbtide.operators.cleaning import dated_history
 from ebbtide.operators.features import FeatureSpec
-from ebbtide.operators.gaps import order_gaps
+from ebbtide.operators.gaps import order_gaps, repurchase_curve
 from ebbtide.plans import shop
 from tests.odd_shop import CUTOFF
 from tests.support import assert_same_rows, by_key, customers_frame, day, orders_frame
@@ -51,6 +51,19 @@ def test_days_are_whole_spans_of_24_hours(spark):
     assert [gaps[n].gap_days for n in (1, 2, 3)] == [None, 0, 2]
 
 
+def test_an_unfinished_silence_counts_only_as_long_as_it_has_lasted(spark):
+    # Gaps of 10 and 30 days ended; silences of 0, 20 and 40 days are still going on.
+    placed = [(1, 0), (1, 10), (1, 40), (2, 20), (3, 0)]
+    history = dated_history(orders_frame(spark, [(who, day(n), 1.0) for who, n in placed]))
+    assert sorted(repurchase_curve(history).collect()) == [
+        (0, 5, 0, 1, 0.0),
+        (10, 4, 1, 0, 0.25),
+        (20, 3, 0, 1, 0.25),
+        (30, 2, 1, 0, 0.625),
+        (40, 1, 0, 1, 0.625),
+    ]
+
+
 @pytest.mark.parametrize(
     ("cutoff", "last_month"),
     [
@@ -121,9 +134,9 @@ def test_a_request_gets_the_features_of_a_snapshot_at_its_moment(spark, odd_dir,
 
 def test_totals_do_not_depend_on_the_plan_chosen(spark, odd_dir, monkeypatch):
     orders, scores = shop.clean_history(spark, odd_dir).orders, shop.scores(spark, odd_dir)
-    shared = totals.with_totals(scores, orders)
+    shared = totals.with_totals(scores, orders, label_days=45)
     monkeypatch.setattr(totals, "MAX_SHARED_CUTOFFS", 2)
-    per_lookup = totals.with_totals(scores, orders).select(*shared.columns)
+    per_lookup = totals.with_totals(scores, orders, label_days=45).select(*shared.columns)
     assert_same_rows(per_lookup.fillna(0), shared.fillna(0))
 
 

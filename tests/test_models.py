@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.jobs import end_to_end, layout
+from ebbtide.jobs.dashboard import build_dashboard
 from ebbtide.jobs.generate import generate_shop
 from ebbtide.jobs.predict import predict
 from ebbtide.jobs.train import train
@@ -23,11 +24,11 @@ from ebbtide.operators.gates import GATES
 from ebbtide.operators.metrics import SCORE, ranking_metrics
 from ebbtide.operators.risk import as_predictions
 from ebbtide.plans import shop
-from ebbtide.sources.schemas import FEATURE_REQUESTS, PREDICTIONS
+from ebbtide.sources.schemas import FEATURE_REQUESTS, PREDICTIONS, SCORE_LOG
 from ebbtide.sources.tables import read_table
 from ebbtide.streaming.files import read_inbox
 from ebbtide.streaming.scoring import RequestScoring
-from tests.odd_shop import DAY, LATEST
+from tests.odd_shop import CUTOFF, DAY, LATEST
 from tests.support import assert_same_rows, by_key
 
 SMALL = BoostingParams(n_trees=12, learning_rate=0.2)
@@ -119,6 +120,11 @@ def test_a_forest_sees_through_a_skewed_split_only(spark):
     assert one_sided == (1500, 0, None, False)
 
 
+def test_a_single_test_row_cannot_be_told_apart(spark):
+    rows = spark.range(9).select(F.col("id").alias("customer_id"), F.col("id").alias("age"))
+    assert adversarial_auc(rows, F.col("age") == 8, ["age"], n_trees=2).first() == (8, 1, 0.5, True)
+
+
 def test_trials_are_drawn_alike_from_the_search_space():
     trials = draw_trials()
     assert len(trials) == 30
@@ -190,6 +196,21 @@ def test_predictions_replace_the_earlier_ones(spark, odd_dir, model, data, outpu
     assert_same_rows(predict(spark, odd_dir, output_dir), expected)
 
 
+def test_every_scoring_reaches_the_dashboard_once(spark, odd_dir, model, data, output_dir):
+    for cutoff in (None, LATEST + DAY, None):
+        predict(spark, odd_dir, output_dir, cutoff, model_name="v1")
+    runs = by_key(build_dashboard(spark, odd_dir, output_dir, scores_dir=output_dir), "cutoff")
+    assert {cutoff: run.model_name for cutoff, run in runs.items()} == {
+        CUTOFF: "v1",
+        LATEST + DAY: "v1",
+    }
+    assert runs[LATEST + DAY].roc_auc is None
+    expected = ranking_metrics(model.score(data.labelled)).first()
+    assert runs[CUTOFF].roc_auc == pytest.approx(expected.roc_auc)
+    logged = read_table(spark, output_dir, SCORE_LOG)
+    assert logged.count() == sum(run.customers_scored for run in runs.values())
+
+
 def test_a_run_stopped_after_training_resumes_at_scoring(spark, odd_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators import ordering
 from ebbtide.operators.joins import fits_broadcast, look_up
+from ebbtide.operators.skew import hot_keys
 from tests.support import assert_same_rows, frame
 
 
@@ -59,6 +60,31 @@ def test_a_hot_group_is_spread_over_slices(skewed, as_if_large):
     assert largest_share(slices.sliced, F.col(ordering.SLICE)) < 0.2
 
 
+def test_only_keys_larger_than_a_piece_are_hot(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 100)
+    rows = spark.range(600_000).select(key.alias("key"))
+    assert hot_keys(rows, "key") == {-1: pytest.approx(16, abs=2)}
+    assert hot_keys(rows.where("key >= 0"), "key") == hot_keys(rows.limit(0), "key") == {}
+
+
+def test_only_hot_groups_are_sliced_and_the_scans_agree(skewed, as_if_large):
+    rows, value = skewed.dropna(subset="key"), F.col("value")
+    groups = ordering.sort_groups(rows, "key", ["step"])
+    assert groups.hot.rows.select("key").distinct().collect() == [(7,)]
+    scanned = groups.scan(so_far=ordering.running_sum(value)).rows
+    so_far = F.zeroifnull(F.sum(value).over(Window.partitionBy("key").orderBy("step")))
+    assert_same_rows(scanned, rows.withColumn("so_far", so_far))
+
+
+def test_numbers_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
+    rows = spark.range(50_000, numPartitions=8).withColumn("tied", F.col("id") % 3)
+    numbered = ordering.number_rows(rows, ["tied"], "n")
+    before = numbered.toArrow()
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    assert_same_rows(numbered.select("*"), before)
+
+
 def test_identical_rows_are_spread_and_numbered_without_holes(spark, as_if_large):
     copies = spark.range(4000, numPartitions=32).select(F.col("id").between(0, 4000).alias("same"))
     slices = ordering.sort_into_slices(copies, [], ["same"])

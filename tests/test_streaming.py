@@ -64,7 +64,7 @@ def test_a_crash_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch
 def test_a_replay_comes_in_several_batches(spark, tmp_path, files):
     orders = orders_frame(spark, [(n % 7, day(n), 1.0) for n in range(300)])
     orders.repartition(files).write.parquet(str(tmp_path / "shop_orders.parquet"))
-    stream = replay(spark, str(tmp_path), DELIVERED_ORDERS, "loaded_at")
+    stream = replay(spark, str(tmp_path), DELIVERED_ORDERS)
     query = CustomerState(spark, str(tmp_path)).start(stream)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
