@@ -1,15 +1,18 @@
-"""Customer histories reduced to a size that the calendar bounds.
+"""Customer histories in time order, with none too large for one task.
 
-One account can hold a third of all orders, so raw orders are never grouped by customer alone
-for a window. They are first rolled up per customer and day, or per customer and churn period.
-That combines before the shuffle and leaves no customer more rows than the history has days.
-Nothing that matters is lost: orders of one day are zero whole days apart, and no silence longer
-than a period fits inside a period.
+One account can hold a third of all orders, so its orders are never put under one window as they
+are. They are first rolled up per day or per churn period, which combines before the shuffle and
+leaves the account no more rows than the history has days. Nothing that matters is lost: orders of
+one day are zero whole days apart, and no silence longer than a period fits inside a period.
+
+A row of *activity* stands for one or more consecutive orders of a customer. It has their
+``first_order``, ``last_order`` and ``n_orders``, and where money matters also ``n_amounts``,
+``max_amount`` and their ``spend`` in millionths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +22,7 @@ from ebbtide.config import CHURN_PERIOD_DAYS
 from ebbtide.functions.numbers import to_millionths
 from ebbtide.functions.timestamps import days, period_number, segment_number, timestamp, whole_days
 from ebbtide.operators.cleaning import OrderHistory
+from ebbtide.operators.skew import hot_keys
 
 
 def order_span() -> list[Column]:
@@ -26,36 +30,49 @@ def order_span() -> list[Column]:
     return [F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")]
 
 
-def daily_activity(orders: DataFrame, *split_by: str) -> DataFrame:
-    """One row per customer and day with orders, partitioned by customer.
+def activity_timeline(orders: DataFrame, edges: Sequence[datetime] = ()) -> DataFrame:
+    """Activity partitioned by customer: a row per order, but for hot accounts a row per day.
 
-    ``spend`` is in millionths. ``gap_days`` leads from the previous order to the row's first.
-    The columns ``split_by``, which must rise with time, divide days further.
+    A day is divided further at ``edges``. ``gap_days`` leads from the previous order to the row's
+    first, and ``next_order`` is the one after its last. Ordinary orders are shuffled only once,
+    and stay narrow until then.
     """
-    gap = whole_days(F.lag("last_order").over(_in_time_order()), F.col("first_order"))
+    is_hot = F.col("customer_id").isin(list(hot_keys(orders, "customer_id")))
+    day = [F.col("order_date").cast("date"), segment_number("order_date", edges).alias("segment")]
+    hot_days = (
+        orders.where(is_hot)
+        .groupBy("customer_id", *day)
+        .agg(F.struct(*_order_sums()).alias("day"))
+        .select("customer_id", F.col("day.first_order").alias("order_date"), "day")
+    )
+    activity = {name: F.coalesce(f"day.{name}", own) for name, own in _single_order().items()}
+    in_time_order = Window.partitionBy("customer_id").orderBy("order_date")
+    previous_order = F.lag("last_order").over(in_time_order)
     return (
-        orders.groupBy("customer_id", F.col("order_date").cast("date").alias("day"), *split_by)
-        .agg(*_order_sums())
-        .drop("day")
+        orders.where(~is_hot)
+        .select("customer_id", "order_date", "total_value")
+        .unionByName(hot_days, allowMissingColumns=True)
         .repartition("customer_id")
-        .withColumn("gap_days", gap)
+        .withColumns(activity)
+        .select(
+            "customer_id",
+            *activity,
+            whole_days(previous_order, F.col("order_date")).alias("gap_days"),
+            F.lead("order_date").over(in_time_order).alias("next_order"),
+        )
     )
 
 
-def segment_activity(orders: DataFrame, edges: Iterable[datetime], gaps: bool) -> DataFrame:
-    """One row per customer and stretch between neighbouring ``edges``, partitioned by customer.
+def segment_activity(orders: DataFrame, edges: Sequence[datetime]) -> DataFrame:
+    """Activity per customer and stretch between neighbouring ``edges``, partitioned by customer.
 
-    ``gap_sum`` and ``gap_squares`` cover the gaps that end in the stretch. They need the detour
-    over days, and are null unless ``gaps`` is set.
+    ``gap_sum`` and ``gap_squares`` cover the gaps that end in the stretch. Where they go unused,
+    Spark also leaves out the sort that they need.
     """
-    orders = orders.withColumn("segment", segment_number("order_date", edges))
-    if not gaps:
-        sums = orders.groupBy("customer_id", "segment").agg(*_order_sums())
-        return _without_gaps(sums.repartition("customer_id"))
     gap = F.col("gap_days")
     return (
-        daily_activity(orders, "segment")
-        .groupBy("customer_id", "segment")
+        activity_timeline(orders, edges)
+        .groupBy("customer_id", segment_number("first_order", edges).alias("segment"))
         .agg(
             F.min("first_order").alias("first_order"),
             *[F.max(name).alias(name) for name in ("last_order", "max_amount")],
@@ -67,17 +84,10 @@ def segment_activity(orders: DataFrame, edges: Iterable[datetime], gaps: bool) -
 
 
 def single_order_activity(orders: DataFrame) -> DataFrame:
-    """Orders in the shape of :func:`segment_activity`, one row each and without gaps."""
-    rows = orders.select(
-        "customer_id",
-        F.col("order_date").alias("first_order"),
-        F.col("order_date").alias("last_order"),
-        F.lit(1).alias("n_orders"),
-        F.col("total_value").isNotNull().cast("int").alias("n_amounts"),
-        to_millionths(F.col("total_value")).alias("spend"),
-        F.col("total_value").alias("max_amount"),
-    )
-    return _without_gaps(rows)
+    """Orders in the shape of :func:`segment_activity` without a shuffle, and so without gaps."""
+    no_gaps = dict.fromkeys(["gap_sum", "gap_squares"], F.lit(None).cast("long"))
+    columns = _single_order() | no_gaps
+    return orders.withColumns(columns).select("customer_id", *columns)
 
 
 def period_activity(orders: DataFrame, period_days: int = CHURN_PERIOD_DAYS) -> DataFrame:
@@ -130,8 +140,17 @@ def _order_sums() -> list[Column]:
     ]
 
 
-def _without_gaps(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(["gap_sum", "gap_squares"], F.lit(None).cast("long")))
+def _single_order() -> dict[str, Column]:
+    """What :func:`_order_sums` would give for one order alone."""
+    moment, amount = F.col("order_date"), F.col("total_value")
+    return {
+        "first_order": moment,
+        "last_order": moment,
+        "n_orders": F.lit(1),
+        "n_amounts": amount.isNotNull().cast("int"),
+        "spend": to_millionths(amount),
+        "max_amount": amount,
+    }
 
 
 def _in_time_order() -> WindowSpec:

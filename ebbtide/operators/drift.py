@@ -38,13 +38,16 @@ def sketched_ks_statistics(
 ) -> DataFrame:
     """:func:`ks_statistics` per ``feature_no`` within ``error``, shuffling only quantile sketches.
 
-    Evenly spaced quantiles stand in for each ``sample``. Their spacing and the sketch's rank error
-    each move a distribution function by at most a fifth of ``error``, also where values repeat.
+    Evenly spaced quantiles from a KLL sketch stand in for each ``sample``. Their spacing moves a
+    distribution function by at most a fifth of ``error``, also where values repeat. The sketch
+    adds under a tenth at 99% confidence, and would have to add three times that to break the bound.
     """
-    points, accuracy = math.ceil(2.5 / error), math.ceil(5 / error)
+    points, sketch_size = math.ceil(2.5 / error), math.ceil(32 / error)
     shares = constant([(i + 0.5) / points for i in range(points)], "array<double>")
+    values = [F.col(name).cast("double") for name in features]
     quantiles = [
-        F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in features
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, sketch_size), shares)
+        for value in values
     ]
     sketches = (
         rows.groupBy("sample")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, SEGMENTS
 from ebbtide.functions.numbers import or_zero
 from ebbtide.functions.timestamps import timestamp, whole_days
-from ebbtide.operators.activity import daily_activity
+from ebbtide.operators.activity import activity_timeline
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.ordering import earlier_max, row_number, sort_groups
 
@@ -38,20 +38,15 @@ def gap_percentiles(
     Both are whole days, so they are counted per length first and the percentiles see no more
     values than the history has days.
     """
-    cutoff = timestamp(history.cutoff(period_days))
-    recencies = (
-        history.orders.where(F.col("order_date") < cutoff)
-        .groupBy("customer_id")
-        .agg(whole_days(F.max("order_date"), cutoff).alias("recency"))
-        .groupBy("recency")
-        .agg(F.count("*").alias("customers"))
-    )
-    gaps = _count_gaps(daily_activity(history.orders))
-    n_gaps, customers = or_zero(F.col("n_gaps")), or_zero(F.col("customers"))
-    return gaps.unionByName(recencies, allowMissingColumns=True).agg(
-        or_zero(F.sum(n_gaps)).alias("n_gaps"),
-        *[F.percentile("gap_days", pct / 100, n_gaps).alias(f"p{pct}") for pct in percents],
-        F.percentile("recency", 0.5, customers).alias("median_recency"),
+    cutoff = history.cutoff(period_days)
+    at, last_order, next_order = timestamp(cutoff), F.col("last_order"), F.col("next_order")
+    ends_history = (last_order < at) & (next_order.isNull() | (next_order >= at))
+    timeline = activity_timeline(history.orders, edges=[cutoff] if cutoff else [])
+    counts = _count_lengths(timeline, silence=F.when(ends_history, whole_days(last_order, at)))
+    return counts.agg(
+        or_zero(F.sum("gaps")).alias("n_gaps"),
+        *[F.percentile("days", pct / 100, F.col("gaps")).alias(f"p{pct}") for pct in percents],
+        F.percentile("days", 0.5, F.col("silences")).alias("median_recency"),
     )
 
 
@@ -68,14 +63,14 @@ def gap_percentiles_by_segment(
     """
     segment = F.col("segment")
     known = customers.where(segment.isin(*segments)).select("customer_id", "segment")
-    counts = _count_gaps(daily_activity(orders).join(known, "customer_id", "left"), "segment")
+    counts = _count_lengths(activity_timeline(orders).join(known, "customer_id", "left"), "segment")
     groups = F.array(F.lit("all"), F.coalesce(segment, F.lit("other")))
-    values = F.percentile("gap_days", [pct / 100 for pct in percents], F.col("n_gaps"))
+    values = F.percentile("days", [pct / 100 for pct in percents], F.col("gaps"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), values)
     return (
         counts.withColumn("segment_group", F.explode(groups))
         .groupBy("segment_group")
-        .agg(F.sum("n_gaps").alias("total"), by_percent.alias("by_percent"))
+        .agg(F.sum("gaps").alias("total"), by_percent.alias("by_percent"))
         .select("segment_group", F.explode("by_percent").alias("pct", "gap_days"), "total")
         .select("segment_group", "pct", F.col("total").alias("n_gaps"), "gap_days")
     )
@@ -88,18 +83,10 @@ def repurchase_curve(history: OrderHistory) -> DataFrame:
     the silence after each customer's last order, for as long as it has lasted so far. There is
     one row per length that occurs, so the windows see no more rows than the history has days.
     """
-    open_gap = whole_days(F.max("order_date"), timestamp(history.latest))
-    still_open = (
-        history.orders.groupBy("customer_id")
-        .agg(open_gap.alias("gap_days"))
-        .select("gap_days", F.lit(1).alias("n_open"))
-    )
-    per_length = (
-        _count_gaps(daily_activity(history.orders))
-        .unionByName(still_open, allowMissingColumns=True)
-        .groupBy(F.col("gap_days").alias("silent_days"))
-        .agg(or_zero(F.sum("n_gaps")).alias("ended"), or_zero(F.sum("n_open")).alias("ongoing"))
-    )
+    so_far = whole_days(F.col("last_order"), timestamp(history.latest))
+    per_length = _count_lengths(
+        activity_timeline(history.orders), silence=F.when(F.isnull("next_order"), so_far)
+    ).withColumnsRenamed({"days": "silent_days", "gaps": "ended", "silences": "ongoing"})
     as_long = F.sum(F.col("ended") + F.col("ongoing")).over(Window.orderBy(F.desc("silent_days")))
     lasts = F.product(1 - F.col("ended") / F.col("reached")).over(Window.orderBy("silent_days"))
     return per_length.withColumn("reached", as_long).select(
@@ -107,13 +94,22 @@ def repurchase_curve(history: OrderHistory) -> DataFrame:
     )
 
 
-def _count_gaps(daily: DataFrame, *by: str) -> DataFrame:
-    """``n_gaps`` per gap length: a day's first order has its gap, and the others have 0."""
-    first_of_day = F.struct(F.col("gap_days"), F.lit(1).alias("n"))
-    rest_of_day = F.struct(F.lit(0).alias("gap_days"), (F.col("n_orders") - 1).alias("n"))
+def _count_lengths(timeline: DataFrame, *by: str, silence: Column | None = None) -> DataFrame:
+    """Per length in ``days``, the number of ``gaps`` and of rows whose ``silence`` is that long.
+
+    A row's first order has the row's gap. Any others are from the same day, and have gaps of 0.
+    """
+
+    def counted(days: Column, gaps: Column | int = 0, silences: int = 0) -> Column:
+        counts = F.lit(gaps).alias("gaps"), F.lit(silences).alias("silences")
+        return F.struct(days.alias("days"), *counts)
+
+    lengths = [counted(F.col("gap_days"), gaps=1), counted(F.lit(0), gaps=F.col("n_orders") - 1)]
+    if silence is not None:
+        lengths.append(counted(silence, silences=1))
     return (
-        daily.select(*by, F.inline(F.array(first_of_day, rest_of_day)))
-        .where(F.col("gap_days").isNotNull() & (F.col("n") > 0))
-        .groupBy(*by, "gap_days")
-        .agg(F.sum("n").alias("n_gaps"))
+        timeline.select(*by, F.inline(F.array(*lengths)))
+        .where(F.isnotnull("days") & (F.col("gaps") + F.col("silences") > 0))
+        .groupBy(*by, "days")
+        .agg(F.sum("gaps").alias("gaps"), F.sum("silences").alias("silences"))
     )

@@ -17,7 +17,7 @@ from ebbtide.config import CHURN_PERIOD_DAYS
 from ebbtide.functions.literals import for_each
 from ebbtide.functions.numbers import or_zero
 from ebbtide.functions.timestamps import days, month_number, month_start, period_number, timestamp
-from ebbtide.operators.activity import daily_activity, order_span, period_activity, spells
+from ebbtide.operators.activity import activity_timeline, order_span, period_activity, spells
 from ebbtide.operators.cleaning import OrderHistory
 
 CANDIDATE_PERIODS = (30, 60, 90, 120, 180)
@@ -129,7 +129,7 @@ def churn_period_sweep(
     A gap longer than the period is a customer whom that period would have written off too early.
     """
     per_customer = (
-        daily_activity(history.orders)
+        activity_timeline(history.orders)
         .groupBy("customer_id")
         .agg(
             F.min("first_order").alias("first_order"),

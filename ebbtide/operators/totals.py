@@ -67,8 +67,8 @@ def totals_at_cutoffs(
     """Totals per ``cutoff`` and customer with history; with ``label_days``, also ``is_churned``.
 
     Histories are first cut into segments at every moment where a window, month or label period
-    starts or ends. Only these few rows are repeated per cutoff, and only after the last shuffle.
-    With ``gaps`` off the gap columns are null and less is shuffled: for one cutoff, just once.
+    starts or ends. Only these few rows are repeated per cutoff, and only after the shuffle. A
+    caller that reads no gap column can turn ``gaps`` off; one cutoff is then a plain aggregate.
     """
     totals = _sum_per_cutoff(orders, cutoffs, windows, trend_months, gaps, label_days)
     return totals.where(F.col("frequency") > 0)
@@ -102,7 +102,7 @@ def _sum_per_cutoff(
     horizon = max((bound["label_end"] for bound in bounds), default=None)
     orders = orders.where(F.col("order_date") <= timestamp(horizon))
     if gaps or len(bounds) > 1:
-        activity = segment_activity(orders, edges, gaps)
+        activity = segment_activity(orders, edges)
     else:
         activity = single_order_activity(orders)
 

@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they keep long jobs lean.
+# Results never depend on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are compressed, and removed once nothing refers to them.
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Wide plans are built faster, and stream batches reuse the code compiled for the last one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Stream state grows with the customer base, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

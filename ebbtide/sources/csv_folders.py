@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.numbers import nan_to_null
 from ebbtide.sources.schemas import Table
-from ebbtide.storage import require
+from ebbtide.storage import reads_from, require
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -19,22 +19,27 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "li
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its target with ``rows``, one file per task."""
     doubles = {name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    # Unlike the writer's own format, a cast keeps microseconds, and leaves them out when zero.
+    moments = {
+        name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
+    }
     return (
-        rows.withColumns(doubles)
+        rows.withColumns(doubles | moments)
         .write.format("csv")
         .mode("overwrite")
         .options(
-            **_DIALECT,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            emptyValue="",
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue=""
         )
     )
 
 
 def write_csv(rows: DataFrame, folder: str, table: Table) -> None:
-    """Write the columns of ``table``, and no others, to ``folder``."""
+    """Replace ``folder`` with the columns of ``table``, and no others.
+
+    Spark empties the folder before it reads anything, so the rows must not come from there.
+    """
+    if reads_from(rows, folder):
+        raise ValueError(f"Cannot replace {folder} with rows that are read from it")
     csv_writer(rows.select(*table.columns)).save(folder)
 
 

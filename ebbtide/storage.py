@@ -6,6 +6,7 @@ import posixpath
 import tempfile
 import uuid
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,13 @@ def require(spark: SparkSession, location: str, what: str) -> str:
     return str(location)
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing ``rows`` would read a file inside ``folder``."""
+    file_system, path = _resolve(rows.sparkSession, folder)
+    inside = _host_and_path(file_system.makeQualified(path).toUri().toString()) + "/"
+    return any(_host_and_path(file).startswith(inside) for file in rows.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -85,6 +93,11 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _host_and_path(url: str) -> str:
+    parts = urlsplit(url)
+    return parts.netloc + unquote(parts.path)
+
+
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     folder = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)

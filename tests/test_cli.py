@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,7 @@ from ebbtide import cli
 from ebbtide.config import MODEL_NAME
 from ebbtide.jobs import upserts
 from ebbtide.operators.datasets import DatasetSpec
-from ebbtide.plans import churn, incremental
+from ebbtide.plans import catalog, churn, incremental
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import DELIVERED_ORDERS, ORDERS
 from ebbtide.sources.tables import read_table
@@ -66,6 +68,11 @@ def test_any_query_can_be_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert "stream_inactivity_alerts" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(catalog.named_queries())
+
+
 def test_the_dashboard_replaces_its_reports(spark, odd_dir, tmp_path):
     store = ReportStore(spark, str(tmp_path / "dashboard"))
     store.save("gates", spark.range(1000))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import latest_month_starts, timestamp
-from ebbtide.operators.activity import daily_activity
+from ebbtide.operators.activity import activity_timeline
 from ebbtide.operators.features import feature_snapshots
+from ebbtide.operators.skew import hot_keys
 from ebbtide.plans import churn, features, reporting, shop
 from tests.support import day
 
@@ -24,13 +25,17 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize("count", [1, 12])
-def test_features_shuffle_twice_for_any_number_of_cutoffs(spark, shop_dir, capsys, count):
+@pytest.mark.parametrize("with_hot_account", [False, True])
+def test_features_shuffle_the_orders_once_for_any_number_of_cutoffs(
+    spark, shop_dir, capsys, count, with_hot_account
+):
     history, customers = shop.inputs(spark, shop_dir)
+    (hot_account,) = hot_keys(history.orders, "customer_id")
+    orders = history.orders.where((F.col("customer_id") != hot_account) | with_hot_account)
     cutoffs = latest_month_starts(history.latest, count)
-    rows = feature_snapshots(history.orders, customers, cutoffs, label_days=90)
-    plan = physical_plan(rows, capsys)
-    assert shuffles(plan) == 2
-    assert plan.count("shop_orders.parquet") == 1
+    plan = physical_plan(feature_snapshots(orders, customers, cutoffs, label_days=90), capsys)
+    # A hot account adds a scan of its own rows, and the shuffle of their daily sums.
+    assert shuffles(plan) == plan.count("shop_orders.parquet") == 1 + with_hot_account
     assert "LessThanOrEqual(order_date" in plan
     assert "struct<customer_id:bigint,order_date:timestamp_ntz,total_value:double>" in plan
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
@@ -56,4 +61,4 @@ def test_a_huge_account_reaches_the_window_as_one_row_per_day(spark):
         (timestamp(day(0)) + F.make_dt_interval(secs=F.col("id"))).alias("order_date"),
         F.lit(1.0).alias("total_value"),
     )
-    assert daily_activity(orders).count() == 6
+    assert activity_timeline(orders).count() == 6

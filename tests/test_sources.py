@@ -91,6 +91,16 @@ def test_exporting_again_replaces_the_folder(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "out"), PRODUCTS).collect() == [(2, None, None, None)]
 
 
+def test_an_export_never_replaces_its_own_input(spark, tmp_path):
+    folder, row = str(tmp_path / "my café"), (1, "a", 1.0, "b")
+    write_csv(frame(spark, PRODUCTS.schema, [row]), folder, PRODUCTS)
+    stored = read_csv(spark, folder, PRODUCTS)
+    with pytest.raises(ValueError, match="read from it"):
+        write_csv(stored, folder, PRODUCTS)
+    write_csv(stored, folder.removesuffix("é"), PRODUCTS)
+    assert stored.collect() == [row]
+
+
 def test_reports_load_back_unchanged(spark, tmp_path):
     schema = "name string, at timestamp_ntz, value double, size bigint, passed boolean"
     rows = [
