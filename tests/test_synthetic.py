@@ -103,3 +103,17 @@ def test_stand_ins_for_an_odd_shop(spark, odd_dir):
     orders = queries.synthetic_orders(spark, odd_dir)
     inside = "order_date BETWEEN active_from AND active_to"
     assert orders.join(intervals, "customer_id").where(inside).count() == orders.count() > 0
+
+
+def test_the_lifecycle_summary_agrees_with_counting_by_hand(spark, odd_dir):
+    customers = synthetic.with_lifecycle(shop.customers(spark, odd_dir)).toPandas()
+    orders = queries.synthetic_orders(spark, odd_dir).toPandas()
+    cutoff = orders.order_date.max() - pd.Timedelta(days=90)
+    expected = []
+    for lifecycle, members in customers.groupby("lifecycle_type"):
+        placed = orders[orders.customer_id.isin(members.customer_id)]
+        eligible = set(placed.customer_id[placed.order_date <= cutoff])
+        churned = eligible - set(placed.customer_id[placed.order_date > cutoff])
+        counts = map(len, (members, placed, eligible, churned))
+        expected.append((lifecycle, *counts, len(churned) / len(eligible)))
+    assert sorted(queries.synthetic_lifecycle_summary(spark, odd_dir).collect()) == expected
