@@ -34,7 +34,10 @@ SEARCH_SPACE = {
     "feature_share": (0.7, 0.8, 0.9),
     "min_child_weight": (3, 5, 10),
 }
-PARALLEL_FITS = 16
+
+# Every tree level leaves broadcasts for Spark's one cleaner thread. With many more fits at a time
+# it falls behind on small data, and the growing backlog slows down every job.
+PARALLEL_FITS = 4
 
 
 def draw_trials(
