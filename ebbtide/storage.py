@@ -75,10 +75,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small marker or metadata file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small binary file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
