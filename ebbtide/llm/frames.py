@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators.joins import salted_left_join
 from ebbtide.operators.skew import hot_keys
-from ebbtide.storage import join_path, materialize, scratch_folder
+from ebbtide.storage import exists, join_path, materialize, read_text, scratch_folder, write_text
 
 # An aggregate over some of a group's rows, and the function that combines such partial results.
 Total = tuple[Column, Callable[[str], Column]]
@@ -36,6 +36,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, which is built and written first unless that has been done.
+
+    Each attempt writes a subfolder of its own, and the file ``finished`` names the one that ended.
+    """
+    marker = join_path(folder, "finished")
+    attempt = read_text(spark, marker) if exists(spark, marker) else ""
+    if not attempt:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        write_parquet(build(), join_path(folder, attempt), "zstd")
+        write_text(spark, marker, attempt)
+    return spark.read.parquet(join_path(folder, attempt))
+
+
 def write_parquet(rows: DataFrame, location: str, compression: str) -> None:
     """Write a new table in row groups small enough to buffer when the values are long."""
     rows.write.option("parquet.block.size", 16 << 20).parquet(location, compression=compression)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.exact_dedup import exact_duplicates
+from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import Source, mix_sources
 from ebbtide.llm.packing import pack_documents
@@ -22,10 +23,14 @@ from ebbtide.llm.substring_dedup import remove_repeated_passages
 from ebbtide.llm.text import ids_and_texts, single_spaced
 from ebbtide.llm.token_store import read_token_store, write_token_store
 from ebbtide.llm.tokenizing import TextEncoder
+from ebbtide.llm.toxicity import ToxicityModel, fit_from_reviews
 from ebbtide.storage import join_path, scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+# The toxicity score from which a document is rejected.
+TOXIC_FROM = 0.3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A Parquet table of the folder."""
@@ -179,6 +184,12 @@ GROUP BY doc_id
 """
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length in code points."""
+    articles = extract_articles(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first one whose text is the same apart from white space."""
     texts = ids_and_texts(read_corpus_table(spark, data_dir))
@@ -198,3 +209,22 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM spaced
 WINDOW same AS (PARTITION BY text)
 """
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = toxicity_model(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted to ``docs`` and the folder's ``labels``, without the held-out documents."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return fit_from_reviews(docs.where(~_is_held_out()), labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of the ids, kept for measuring the model. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
