@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide import config
-from ebbtide.jobs import generate, publish, upserts
+from ebbtide.jobs import publish, upserts
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.jobs.dashboard import build_dashboard
 from ebbtide.jobs.end_to_end import train_and_predict
@@ -21,7 +21,6 @@ from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
 from ebbtide.operators.datasets import DatasetSpec
 from ebbtide.operators.runs import valid_scores
-from ebbtide.operators.synthetic import DEFAULT_SCENARIO, Scenario
 from ebbtide.plans import catalog
 from ebbtide.session import build_session
 from ebbtide.sources import schemas
@@ -57,9 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ebbtide", description="Customer churn analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(
-        name: str, run: Command, reads: bool = True, epilog: str | None = None
-    ) -> Callable[..., argparse.Action]:
+    def command(name: str, run: Command, epilog: str = "") -> Callable[..., argparse.Action]:
         subparser = commands.add_parser(
             name,
             help=run.__doc__,
@@ -68,8 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(run=run)
-        if reads:
-            subparser.add_argument("--input", required=True, help="folder to read")
+        subparser.add_argument("--input", required=True, help="folder to read")
         subparser.add_argument("--output", required=True, help="folder to write")
         return subparser.add_argument
 
@@ -79,13 +75,6 @@ def build_parser() -> argparse.ArgumentParser:
     gate = {"type": _gate, "action": "append", "default": [], "metavar": "CHECK=THRESHOLD"}
     every = {"help": "keep running, with a batch this often (such as '5 minutes')"}
 
-    option = command("generate", _generate, reads=False)
-    option("--customers", type=int, default=generate.CUSTOMER_COUNT)
-    option("--products", type=int, default=generate.PRODUCT_COUNT)
-    option("--start", type=date.fromisoformat, default=DEFAULT_SCENARIO.start)
-    option("--end", type=date.fromisoformat, default=DEFAULT_SCENARIO.end)
-    option("--seed", **seed)
-
     option = command("tune", _tune)
     option("--trials", type=int, default=config.TRIAL_COUNT)
     option("--folds", type=int, default=config.FOLD_COUNT)
@@ -141,12 +130,6 @@ def _gate(text: str) -> tuple[str, float]:
     return name, float(threshold)
 
 
-def _generate(spark: SparkSession, args: Arguments) -> None:
-    """Write a synthetic shop to try the other commands on."""
-    scenario = Scenario(args.start, args.end, args.seed)
-    generate.generate_shop(spark, args.output, args.customers, args.products, scenario)
-
-
 def _tune(spark: SparkSession, args: Arguments) -> None:
     """Search model parameters over walk-forward folds and save the best for training."""
     spec = DatasetSpec(args.period_days, fold_count=args.folds)

@@ -19,7 +19,6 @@ from ebbtide.plans import (
     modelling,
     quality,
     reporting,
-    synthetic,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -37,7 +36,6 @@ TOPICS = (
     drift,
     reporting,
     incremental,
-    synthetic,
 )
 
 

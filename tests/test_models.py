@@ -1,4 +1,4 @@
-"""Fitting, tuning and scoring with small ensembles, on the odd shop and on a generated one."""
+"""Fitting, tuning and scoring with small ensembles, on the odd shop and on the sample one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs import end_to_end, layout
 from ebbtide.jobs.dashboard import build_dashboard
-from ebbtide.jobs.generate import generate_shop
 from ebbtide.jobs.predict import predict
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune, tuned_params
@@ -171,10 +170,9 @@ def test_training_takes_up_tuned_parameters_and_saves_despite_gates(spark, odd_d
     assert all(store.audit(name, report).unchanged for name, report in reports.items())
 
 
-def test_a_model_of_a_generated_shop_passes_every_gate(spark, tmp_path):
-    generate_shop(spark, str(tmp_path / "shop"))
+def test_a_small_model_of_the_sample_shop_passes_every_gate(spark, shop_dir, tmp_path):
     params = BoostingParams(n_trees=30, learning_rate=0.2)
-    reports = train(spark, str(tmp_path / "shop"), str(tmp_path / "out"), params=params)
+    reports = train(spark, shop_dir, str(tmp_path), params=params)
     passed = [gate.check_name for gate in sorted(reports["gates"].collect()) if gate.passed]
     assert passed == [gate.check_name for gate in GATES]
     quality = by_key(reports["metrics"], "predictor")
