@@ -23,6 +23,7 @@ from ebbtide.llm.text import chunks, text_or_empty
 from ebbtide.operators.joins import look_up
 from ebbtide.tasks import map_batches
 
+_ASIDES = ("aside", "footer", "nav")
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -152,15 +153,15 @@ class Page:
     def _find_article(self) -> Element:
         """The longest declared article or main part, or else the whole page.
 
-        Sites also declare teasers and comments as articles, and wrap whole pages in forms, so an
-        element inside furniture counts only if it is longer than all that is outside of any.
+        Teasers and comments are declared as articles too, and never count. A form or a layout
+        block may wrap the whole page, so what is inside one counts if it outweighs the rest.
         """
-        enclosed, discussed = set(), set()
+        enclosed, ruled_out = set(), set()
         for element in self._elements:
             if element.kind in ("furniture", "comments") or element.parent in enclosed:
                 enclosed.add(element)
-            if element.kind == "comments" or element.parent in discussed:
-                discussed.add(element)
+            if element.kind == "comments" or element.tag in _ASIDES or element.parent in ruled_out:
+                ruled_out.add(element)
         lengths = (len(text.strip()) * kept for text, kept in zip(self._texts, self._kept))
         through = [0, *accumulate(lengths)]
 
@@ -169,11 +170,13 @@ class Page:
 
         free_size = through[-1] - sum(size(e) for e in enclosed if e.parent not in enclosed)
         for kind in ("article", "main"):
-            declared = [e for e in self._elements if e.kind == kind and e not in discussed]
+            declared = [e for e in self._elements if e.kind == kind and e not in ruled_out]
             free = [e for e in declared if e not in enclosed and 4 * size(e) >= free_size]
             if candidates := free or [e for e in declared if size(e) > free_size]:
                 return max(candidates, key=size)
-        return self._elements[0]
+        headline = next((e for e in self._elements if e.tag == "h1" and e not in ruled_out), None)
+        wrappers = [e for e in _with_ancestors(headline) if e.tag == "form" and size(e) > free_size]
+        return wrappers[0] if wrappers else self._elements[0]
 
 
 def _with_ancestors(element: Element | None) -> Iterator[Element]:

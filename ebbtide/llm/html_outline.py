@@ -50,6 +50,9 @@ _ENDED_BY = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Names such as "has-sidebar" and "tag-cookies", which do not say what the element itself is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -138,7 +141,7 @@ class Outline(HTMLParser):
         if attributes:
             role = (attributes.get("role") or "").lower()
             names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
             style = (attributes.get("style") or "").replace(" ", "").lower()
             if "hidden" in attributes or "display:none" in style:
                 return "" if tag in ("body", "html") else "hidden"
