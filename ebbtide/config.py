@@ -27,6 +27,9 @@ SNAPSHOT_STEP_DAYS = 30
 FOLD_COUNT = 3
 TRIAL_COUNT = 30
 
+# The most labelled rows that one model is fitted on. With 22 features they take about 180 MB.
+MAX_FIT_ROWS = 1_000_000
+
 # Evaluation.
 DECISION_THRESHOLD = 0.5
 CALIBRATION_BINS = 10

@@ -10,7 +10,8 @@ from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import load_inputs
 from ebbtide.jobs.predict import predict_with
 from ebbtide.jobs.train import train_on
-from ebbtide.models.classifier import BoostingParams, ChurnModel
+from ebbtide.models.classifier import ChurnModel
+from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
 from ebbtide.storage import exists, join_path, read_text, write_text
 

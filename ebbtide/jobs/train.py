@@ -25,7 +25,8 @@ from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import Inputs, load_inputs
 from ebbtide.jobs.tune import tuned_params
 from ebbtide.models.adversarial import adversarial_auc
-from ebbtide.models.classifier import DEFAULT_PARAMS, BoostingParams, ChurnModel, fit_classifier
+from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel, fit_classifier
+from ebbtide.models.trees import BoostingParams
 from ebbtide.operators import gates
 from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.calibration import calibration_curve, calibration_error

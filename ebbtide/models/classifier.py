@@ -3,88 +3,45 @@
 from __future__ import annotations
 
 import json
-import math
-import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, SEED
-from ebbtide.functions.literals import constant, small_table
-from ebbtide.functions.numbers import array_sum, or_zero
+from ebbtide.functions.literals import small_table
+from ebbtide.models.fitting import Fit, as_matrix, feature_array, fit_all, from_json, to_json
+from ebbtide.models.trees import BoostingParams, Trees
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, NotEnoughHistory
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
-from ebbtide.operators.metrics import LABEL, SCORE
-from ebbtide.storage import join_path, materialize, read_text, require, write_text
-
-VECTOR = "features"
-
-# A row adds at most 1/4 to the curvature of the logistic loss, which child weight measures.
-_ROWS_PER_CHILD_WEIGHT = 4
-_SPLIT_CANDIDATES = 64
-
-# Every tree level is a Spark job, so tasks are kept large enough to be worth starting.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
-_DESCRIPTION_FILE = "model.json"
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """Parameters of the boosted trees.
-
-    MLlib has no L1 penalty and no threshold on a split's total gain, so there are none here.
-    ``feature_share`` applies per split.
-    """
-
-    n_trees: int = 200
-    max_depth: int = 3
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_child_weight: int = 5
-
-    def estimator(self, seed: int = SEED) -> GBTClassifier:
-        """The MLlib estimator, to be fitted on the result of :func:`training_vectors`."""
-        return GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=max(self.min_child_weight * _ROWS_PER_CHILD_WEIGHT, 1),
-            maxBins=_SPLIT_CANDIDATES,
-            seed=seed,
-        )
-
+from ebbtide.operators.metrics import SCORE
+from ebbtide.storage import exists, join_path, read_text, write_text
+from ebbtide.tasks import ship_library
 
 DEFAULT_PARAMS = BoostingParams()
-PARAMS_SCHEMA = (
-    "n_trees int, max_depth int, learning_rate double, row_share double, feature_share double, "
-    "min_child_weight int"
-)
 
+_DESCRIPTION_FILE, _TREES_FILE = "model.json", "trees.json"
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class ChurnModel:
     """Fitted trees, with the feature definitions and churn period that they were fitted for."""
 
-    trees: GBTClassificationModel
+    trees: Trees
     features: FeatureSpec = DEFAULT_FEATURES
     period_days: int = CHURN_PERIOD_DAYS
 
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return len(self.trees.leaf)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded ``churn_probability`` to rows that hold the features, in any order."""
-        scored = self.trees.transform(rows.withColumn(VECTOR, feature_vector(self.features.names)))
-        return scored.select(*rows.columns, positive_probability())
+        return rows.withColumn(SCORE, self._probabilities(rows, [self.n_trees])[0])
 
     def score_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Replace the features by ``n_trees`` and the probability that so many first trees give.
@@ -92,40 +49,28 @@ class ChurnModel:
         There is one row per input row and count. The first trees of a model are the model that a
         shorter fit would have given, and each tree is applied only once for all counts.
         """
-        counts, names = sorted(set(tree_counts)), self.features.names
-        keys = [name for name in rows.columns if name not in names]
-        routed = self.trees.transform(
-            rows.select(*keys, feature_vector(names).alias(VECTOR)), {self.trees.leafCol: "leaves"}
-        )
-        per_tree = F.zip_with(
-            constant(self._leaf_values(), "array<array<double>>"),
-            vector_to_array(F.col("leaves")),
-            lambda values, leaf: values[leaf.cast("int")],
-        )
-        per_stage = [
-            array_sum(F.slice("per_tree", done + 1, count - done))
-            for done, count in pairwise([0, *counts])
-        ]
-        # MLlib's margin is half the log-odds.
-        margin = array_sum(F.slice("per_stage", 1, F.col("stage") + 1))
-        return (
-            routed.select(*keys, per_tree.alias("per_tree"))
-            .select(*keys, F.array(*per_stage).alias("per_stage"))
-            .select("*", F.posexplode(F.lit(counts)).alias("stage", "n_trees"))
-            .select(*keys, "n_trees", (1 / (1 + F.exp(-2 * margin))).alias(SCORE))
-        )
-
-    def _leaf_values(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the margin. MLlib shows this only as text."""
-        trees = re.split(r"Tree \d+", self.trees.toDebugString)[1:]
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(trees, self.trees.treeWeights, strict=True)
-        ]
+        counts = sorted(set(tree_counts))
+        by_count = F.map_from_arrays(F.lit(counts), self._probabilities(rows, counts))
+        staged = rows.select("*", F.explode(by_count).alias("n_trees", SCORE))
+        return staged.drop(*self.features.names)
+
+    def _probabilities(self, rows: DataFrame, counts: list[int]) -> Column:
+        ship_library(rows.sparkSession)
+        trees = self.trees
+
+        @F.arrow_udf("array<double>")
+        def probabilities(values: pa.Array) -> pa.Array:
+            staged = BoostingParams.probability(trees.sums(as_matrix(values), counts))
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * len(counts)
+            return pa.ListArray.from_arrays(offsets, staged.T.ravel())
+
+        return probabilities(feature_array(self.features.names))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, ranked; ties keep model order."""
-        shares = zip(self.features.names, self.trees.featureImportances.toArray().tolist())
+        names = self.features.names
+        gains = np.bincount(self.trees.feature.ravel(), self.trees.gain.ravel(), len(names))
+        shares = zip(names, (gains / (gains.sum() or 1)).tolist())
         ranked = [
             {"feature": name, "importance": share, "importance_rank": rank}
             for rank, (name, share) in enumerate(sorted(shares, key=lambda pair: -pair[1]), 1)
@@ -135,27 +80,29 @@ class ChurnModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model in place of any earlier one.
 
-        The description is written last, so a model that has one is complete.
+        The description is emptied first and written last, so a model that has one is complete.
         """
-        trees_folder = join_path(folder, "trees")
-        self.trees.write().overwrite().save(trees_folder)
         description = {
             "feature_order": self.features.names,
             "features": asdict(self.features),
             "period_days": self.period_days,
         }
-        write_text(spark, join_path(trees_folder, _DESCRIPTION_FILE), json.dumps(description))
+        write_text(spark, join_path(folder, _DESCRIPTION_FILE))
+        write_text(spark, join_path(folder, _TREES_FILE), to_json(self.trees))
+        write_text(spark, join_path(folder, _DESCRIPTION_FILE), json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
         """Read a saved model, or raise ``FileNotFoundError`` if there is no complete one."""
-        trees_folder = join_path(folder, "trees")
-        path = require(spark, join_path(trees_folder, _DESCRIPTION_FILE), "trained model")
-        description = json.loads(read_text(spark, path))
+        path = join_path(folder, _DESCRIPTION_FILE)
+        if not exists(spark, path) or not (text := read_text(spark, path)):
+            raise FileNotFoundError(f"No trained model at {folder}")
+        description = json.loads(text)
         features = FeatureSpec(**description["features"])
         if features.names != description["feature_order"]:
             raise ValueError(f"The model in {folder} was fitted on other features; train it again")
-        return cls(GBTClassificationModel.load(trees_folder), features, description["period_days"])
+        trees = from_json(read_text(spark, join_path(folder, _TREES_FILE)))
+        return cls(trees, features, description["period_days"])
 
 
 def fit_classifier(
@@ -164,40 +111,8 @@ def fit_classifier(
     spec: DatasetSpec = DEFAULT_DATASET,
     seed: int = SEED,
 ) -> ChurnModel:
-    """Fit boosted trees to ``is_churned`` on all rows of ``labelled``."""
-    trees = params.estimator(seed).fit(training_vectors(labelled, spec.features.names))
-    return ChurnModel(trees, spec.features, spec.period_days)
-
-
-def training_vectors(
-    labelled: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Label, feature vector and the columns ``keep``, checkpointed in a layout for tree fitting.
-
-    Row sampling follows the layout, so the layout is made a function of the rows' contents:
-    the same data on the same cluster gives the same model.
-    """
-    size = labelled.count()
-    if size == 0:
+    """Fit boosted trees to ``is_churned`` on the labelled rows, up to ``params.max_rows``."""
+    fitted = fit_all(labelled, F.lit(0).cast("long"), [Fit(params)], spec.features.names, seed)
+    if not fitted:
         raise NotEnoughHistory("There are no labelled rows to fit a model on")
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(size / _MIN_ROWS_PER_TASK), cores)
-    tasks = max(worthwhile, math.ceil(size / _MAX_ROWS_PER_TASK))
-    return materialize(
-        labelled.repartition(tasks, "customer_id")
-        .sortWithinPartitions("customer_id", *features, LABEL)
-        .select(*keep, LABEL, feature_vector(features).alias(VECTOR))
-    )
-
-
-def feature_vector(features: Sequence[str]) -> Column:
-    """The named columns as one MLlib vector."""
-    return array_to_vector(F.array(*features).cast("array<double>"))
-
-
-def positive_probability() -> Column:
-    """The probability of label 1 in the output of an MLlib classifier, as ``churn_probability``.
-
-    A forest that never saw label 1 has no entry for it, which counts as 0.
-    """
-    return or_zero(F.get(vector_to_array(F.col("probability")), 1)).alias(SCORE)
+    return ChurnModel(fitted[0], spec.features, spec.period_days)

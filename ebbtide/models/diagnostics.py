@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.config import SEED
 from ebbtide.functions.literals import small_table
-from ebbtide.functions.timestamps import timestamp
-from ebbtide.models.classifier import DEFAULT_PARAMS, BoostingParams, ChurnModel, fit_classifier
+from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel
+from ebbtide.models.fitting import Fit, cross_validate
+from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.cleaning import OrderHistory
-from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
+from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, cutoff_number
 from ebbtide.operators.features import feature_name, feature_snapshots, feature_values
 from ebbtide.operators.metrics import (
     LABEL,
@@ -24,7 +25,6 @@ from ebbtide.operators.metrics import (
     ranking_aggregates,
     ranking_metrics,
 )
-from ebbtide.session import concurrently
 from ebbtide.storage import materialize
 
 _BACKTEST_SCHEMA = (
@@ -57,8 +57,7 @@ def boosting_curve(
         rows.select(F.lit(side).alias("side"), LABEL, *model.features.names)
         for side, rows in sides.items()
     ]
-    n_trees = model.trees.getNumTrees
-    tree_counts = [*range(step, n_trees, step), n_trees]
+    tree_counts = [*range(step, model.n_trees, step), model.n_trees]
     staged = model.score_stages(reduce(DataFrame.unionByName, tagged), tree_counts)
     quality = (
         accumulate(staged, ["n_trees", "side"])
@@ -100,12 +99,12 @@ def out_of_time_backtest(
     rule_metrics = baseline_metrics(rows, ["cutoff"], spec.period_days)
     rule = {part.cutoff: part for part in rule_metrics.collect()}
 
-    def at(cutoff: datetime) -> DataFrame:
-        return rows.where(F.col("cutoff") == timestamp(cutoff))
+    trainable = [cutoff for cutoff, part in rule.items() if 0 < part.churn_rate < 1]
+    fits = [Fit(params, (n + 1,), n) for n in range(1, periods + 1) if cutoffs[n + 1] in trainable]
+    roc_aucs = cross_validate(rows, cutoff_number(cutoffs), fits, spec.features.names, SEED)
 
-    def backtest(period_no: int) -> dict[str, object]:
+    def report(period_no: int, roc_auc: float | None) -> dict[str, object]:
         test, train = rule[cutoffs[period_no]], rule[cutoffs[period_no + 1]]
-        model = fit_classifier(at(train.cutoff), params, spec)
         return {
             "period_no": period_no,
             "cutoff": test.cutoff,
@@ -113,9 +112,8 @@ def out_of_time_backtest(
             "n_test": test.n_samples,
             "churn_rate": test.churn_rate,
             "rule_roc_auc": test.roc_auc,
-            "model_roc_auc": ranking_metrics(model.score(at(test.cutoff))).first().roc_auc,
+            "model_roc_auc": roc_auc,
         }
 
-    trainable = [cutoff for cutoff, part in rule.items() if 0 < part.churn_rate < 1]
-    tests = [partial(backtest, n) for n in range(1, periods + 1) if cutoffs[n + 1] in trainable]
-    return small_table(spark, concurrently(spark, tests), _BACKTEST_SCHEMA)
+    reports = [report(fit.test_part, roc_aucs[number]) for number, fit in enumerate(fits)]
+    return small_table(spark, reports, _BACKTEST_SCHEMA)

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 import logging
 import random
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
-from functools import partial
-from itertools import chain
+from dataclasses import asdict
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import SEED, TRIAL_COUNT
 from ebbtide.functions.literals import small_table
-from ebbtide.models.classifier import PARAMS_SCHEMA, BoostingParams, ChurnModel, training_vectors
+from ebbtide.models.fitting import Fit, cross_validate
+from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.operators.labels import label_summary
-from ebbtide.operators.metrics import ranking_metrics
 from ebbtide.operators.runs import rank_candidates
-from ebbtide.session import concurrently
 from ebbtide.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -33,11 +30,14 @@ SEARCH_SPACE = {
     "row_share": (0.7, 0.8, 0.9),
     "feature_share": (0.7, 0.8, 0.9),
     "min_child_weight": (3, 5, 10),
+    "min_split_gain": (0.0, 0.1, 0.3),
+    "l1_penalty": (0.0, 0.1, 0.5),
 }
 
-# Every tree level leaves broadcasts for Spark's one cleaner thread. With many more fits at a time
-# it falls behind on small data, and the growing backlog slows down every job.
-PARALLEL_FITS = 4
+_TRIAL_SCHEMA = (
+    "trial int, n_trees int, max_depth int, learning_rate double, row_share double, "
+    "feature_share double, min_child_weight int, min_split_gain double, l1_penalty double"
+)
 
 
 def draw_trials(
@@ -53,56 +53,31 @@ def score_trials(
     trials: Sequence[BoostingParams],
     features: FeatureSpec = DEFAULT_FEATURES,
     seed: int = SEED,
-    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """One row per trial with its mean validation ROC-AUC; ``is_best`` marks the winner.
 
-    Each fold's vectors are built once for all trials, and every fit is distributed. Trials that
-    differ only in their number of trees share the longest of their fits. A fold whose validation
-    rows hold one class cannot be scored, so nothing is fitted for it.
+    All trials are fitted on all folds in one job. A fold whose validation rows hold one class
+    cannot be scored, so nothing is fitted for it.
     """
-    spark = folds.sparkSession
+    spark, folds = folds.sparkSession, materialize(folds)
     is_validation = F.col("fold_role") == "validation"
-    validation = materialize(folds.where(is_validation))
-    vectors = {
-        part.fold: training_vectors(
-            folds.where(~is_validation & (F.col("fold") == part.fold)), features.names
-        )
-        for part in label_summary(validation, "fold").collect()
-        if 0 < part.churned < part.n_rows
-    }
-
-    def validate(params: BoostingParams, sizes: Mapping[int, int], fold: int) -> list[dict]:
-        model = ChurnModel(params.estimator(seed).fit(vectors[fold]), features)
-        staged = model.score_stages(validation.where(F.col("fold") == fold), list(sizes.values()))
-        roc_auc = dict(ranking_metrics(staged, ["n_trees"]).select("n_trees", "roc_auc").collect())
-        for trial, n_trees in sizes.items():
-            log.info("trial %d, fold %d: ROC-AUC %.4f", trial, fold, roc_auc[n_trees])
-        return [{"trial": trial, "roc_auc": roc_auc[n_trees]} for trial, n_trees in sizes.items()]
-
-    fits = [partial(validate, *fit, fold) for fit in _shared_fits(trials) for fold in vectors]
-    results = chain.from_iterable(concurrently(spark, fits, parallel_fits))
+    summary = label_summary(folds.where(is_validation), "fold").collect()
+    scorable = sorted(part.fold for part in summary if 0 < part.churned < part.n_rows)
+
+    pairs = list(product(range(1, len(trials) + 1), scorable))
+    part = F.when(is_validation, -F.col("fold")).otherwise(F.col("fold"))
+    fits = [Fit(trials[trial - 1], (fold,), -fold) for trial, fold in pairs]
+    results = []
+    for number, roc_auc in sorted(cross_validate(folds, part, fits, features.names, seed).items()):
+        log.info("trial %d, fold %d: ROC-AUC %.4f", *pairs[number], roc_auc)
+        results.append({"trial": pairs[number][0], "roc_auc": roc_auc})
     scores = small_table(spark, results, "trial int, roc_auc double")
 
     drawn = [{"trial": trial, **asdict(params)} for trial, params in enumerate(trials, 1)]
-    # The two settings that MLlib lacks stay in the report, as nulls.
-    schema = f"trial int, {PARAMS_SCHEMA}, min_split_gain double, l1_penalty double"
-    table = small_table(spark, drawn, schema)
+    table = small_table(spark, drawn, _TRIAL_SCHEMA)
     return table.join(rank_candidates(scores, "trial"), "trial", "left").select(
         *table.columns,
         F.zeroifnull("times_scored").cast("int").alias("folds_scored"),
         "mean_roc_auc",
         F.col("rank").eqNullSafe(1).alias("is_best"),
     )
-
-
-def _shared_fits(trials: Sequence[BoostingParams]) -> list[tuple[BoostingParams, dict[int, int]]]:
-    """The fits that cover all trials, each with the tree count of every trial that it serves.
-
-    The longest come first, so that the search does not end waiting for one of them.
-    """
-    families = defaultdict(dict)
-    for trial, params in enumerate(trials, 1):
-        families[replace(params, n_trees=0)][trial] = params.n_trees
-    fits = [(replace(rest, n_trees=max(sizes.values())), sizes) for rest, sizes in families.items()]
-    return sorted(fits, key=lambda fit: -fit[0].n_trees * fit[0].max_depth)

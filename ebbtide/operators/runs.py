@@ -18,7 +18,6 @@ from ebbtide.operators.drift import ks_statistics
 from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.operators.labels import with_outcomes
 from ebbtide.operators.metrics import SCORE, compare_metrics, evaluate
-from ebbtide.operators.ordering import number_rows
 from ebbtide.storage import materialize
 
 RUN = ["model_name", "cutoff"]
@@ -85,7 +84,7 @@ def rank_candidates(metrics: DataFrame, candidate: str) -> DataFrame:
     """Rank models or trials by their mean ``roc_auc``; on a tie the lower ``candidate`` wins.
 
     Rows without a ROC-AUC do not count. The mean is taken in decimals, so that ties do not
-    depend on the order of addition.
+    depend on the order of addition. One task ranks the means, of which there is one per candidate.
     """
     means = (
         metrics.where(F.col("roc_auc").isNotNull())
@@ -95,8 +94,8 @@ def rank_candidates(metrics: DataFrame, candidate: str) -> DataFrame:
             F.avg(F.col("roc_auc").cast("decimal(21, 20)")).cast("double").alias("mean_roc_auc"),
         )
     )
-    ranked = number_rows(means, [F.desc("mean_roc_auc"), candidate], "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    best_first = Window.partitionBy(F.lit(True)).orderBy(F.desc("mean_roc_auc"), candidate)
+    return means.withColumn("rank", F.row_number().over(best_first))
 
 
 def score_drift(scores: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
 from ebbtide.models import diagnostics
 from ebbtide.models.classifier import ChurnModel, fit_classifier
-from ebbtide.models.tuning import SEARCH_SPACE
 from ebbtide.operators.datasets import labelled_dataset, training_data
 from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.metrics import LABEL, SCORE
@@ -65,14 +64,12 @@ def csv_to_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune briefly and train, then check that every saved report loads back unchanged.
+    """Tune and train, then check that every saved report loads back unchanged.
 
-    The search is two trials among the smallest ensembles of the search space. Neither job writes
-    ``best_model``, so its row shows how a missing report looks.
+    Neither job writes ``best_model``, so its row shows how a missing report looks.
     """
     folder = scratch_folder(spark, "reports")
-    smallest = {name: SEARCH_SPACE[name][:1] for name in ("n_trees", "max_depth")}
-    trials = tune(spark, data_dir, folder, trial_count=2, space=SEARCH_SPACE | smallest)
+    trials = tune(spark, data_dir, folder)
     saved = {layout.BEST_PARAMS_REPORT: trials.where("is_best"), **train(spark, data_dir, folder)}
     store = layout.reports(spark, folder)
     audits = [partial(store.audit, name, saved.get(name)) for name in [*saved, "best_model"]]

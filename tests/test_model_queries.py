@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from statistics import mean
 
-import pytest
-
 from ebbtide.operators import cleaning, labels
 from ebbtide.operators.gates import GATES
 from ebbtide.operators.metrics import SCORE, evaluate
 from ebbtide.plans import baseline, churn, drift, features, loading, modelling
 from tests.support import assert_same_rows, by_key
 
-pytestmark = pytest.mark.slow
-
 
 def test_training_passes_every_gate(spark, shop_dir):
     gates = sorted(modelling.train_job(spark, shop_dir).collect())
@@ -92,5 +88,7 @@ def test_requests_with_history_are_scored(spark, odd_dir):
 def test_tuning_finds_a_useful_model(spark, shop_dir):
     trials = by_key(modelling.tune_job(spark, shop_dir), "trial")
     assert sorted(trials) == list(range(1, 31))
+    assert {trial.folds_scored for trial in trials.values()} == {3}
+    assert {trial.l1_penalty for trial in trials.values()} == {0, 0.1, 0.5}
     (best,) = [trial for trial in trials.values() if trial.is_best]
     assert best.mean_roc_auc == max(trial.mean_roc_auc for trial in trials.values()) > 0.6

@@ -15,7 +15,9 @@ from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune, tuned_params
 from ebbtide.models import diagnostics
 from ebbtide.models.adversarial import adversarial_auc
-from ebbtide.models.classifier import BoostingParams, ChurnModel, fit_classifier
+from ebbtide.models.classifier import ChurnModel, fit_classifier
+from ebbtide.models.fitting import to_json
+from ebbtide.models.trees import BoostingParams
 from ebbtide.models.tuning import SEARCH_SPACE, draw_trials, score_trials
 from ebbtide.operators import datasets
 from ebbtide.operators.features import FeatureSpec, request_features
@@ -54,9 +56,12 @@ def test_the_model_ranks_held_out_customers(model, data):
     assert ranking_metrics(model.score(data.test)).first().roc_auc > 0.8
 
 
-def test_the_fit_does_not_depend_on_how_rows_arrive(model, data):
-    again = fit_classifier(data.augmented.repartition(5, "recency"), SMALL)
-    assert_same_rows(again.score(data.test), model.score(data.test))
+@pytest.mark.parametrize("max_rows", [SMALL.max_rows, 300])
+def test_the_fit_does_not_depend_on_how_rows_arrive(model, data, max_rows):
+    params, rows = replace(SMALL, max_rows=max_rows), data.augmented
+    layouts = [rows.coalesce(1).sortWithinPartitions("monetary"), rows.repartition(5, "recency")]
+    (fitted,) = {to_json(fit_classifier(laid_out, params).trees) for laid_out in layouts}
+    assert (fitted == to_json(model.trees)) == (max_rows >= rows.count())
 
 
 def test_a_reloaded_model_scores_alike_in_any_column_order(spark, model, data, output_dir):
@@ -163,7 +168,7 @@ def test_training_takes_up_tuned_parameters_and_saves_despite_gates(spark, odd_d
     reports = train(spark, odd_dir, output, spec, thresholds={"min_roc_auc": 1.1})
     assert not by_key(reports["gates"], "check_name")["min_roc_auc"].passed
     saved = ChurnModel.load(spark, layout.model_folder(output))
-    assert (saved.trees.getNumTrees, saved.period_days) == (4, 60)
+    assert (saved.n_trees, saved.period_days) == (4, 60)
     assert saved.features.names == spec.features.names
     store = layout.reports(spark, output)
     assert len(reports) == 9
