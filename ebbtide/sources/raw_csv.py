@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_STARTS_WITH_ID = r'\A"?-?[0-9]'
 _INTEGER = r"\A-?[0-9]+(?:\.0)?\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -35,7 +36,7 @@ class LoadedCsv(NamedTuple):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of text files, or of a ``.parquet`` archive of their lines."""
     path = require(spark, path, "CSV input")
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_archive(path):
         return spark.read.schema("file_name string, line string").parquet(path)
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
@@ -70,12 +71,25 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     return typed.withColumn("reason", reason).select(*table.columns, "reason", *origin)
 
 
+def check_headers(lines: DataFrame, table: Table) -> None:
+    """Raise if a header names other columns than those of ``table``, or in another order.
+
+    Fields are read by position. A header is a line that starts with no id and names two columns.
+    """
+    fields, expected = _split_fields(F.col("line")), F.lit(table.columns)
+    known = F.when(~F.col("line").rlike(_STARTS_WITH_ID), F.array_intersect(fields, expected))
+    if other := lines.where((F.size(known) > 1) & (fields != expected)).first():
+        raise ValueError(f"{other.file_name} has the header {other.line}, not {table.columns}")
+
+
 def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
     """Parse the CSV input at ``path`` and log how many rows were loaded and set aside.
 
     Jobs read their input several times, so the text is parsed once into scratch Parquet files.
     """
     lines = read_lines(spark, path)
+    if not _is_archive(path):
+        check_headers(lines, table)
     if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism / 2:
         # Parsing costs far more than reading, and a compressed file is read by a single task.
         lines = lines.hint("rebalance")
@@ -93,6 +107,10 @@ def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
     )
 
 
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
 

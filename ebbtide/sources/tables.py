@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,11 @@ def read_table(
     * ``shop_orders``: a CSV folder exported by this library;
     * ``shop_orders.csv``, ``orders.csv`` or ``orders_csv.parquet``: raw CSV, whose malformed
       lines are saved in ``reports`` as ``shop_orders_set_aside``.
+
+    A Parquet table that lacks a declared column, or a CSV file with another header, is an error.
     """
     if exists(spark, parquet_path(folder, table)):
+        check_columns(spark, parquet_path(folder, table), table)
         stored = spark.read.schema(table.schema).parquet(parquet_path(folder, table))
         return stored if stored.columns == table.columns else stored.select(*table.columns)
     if exists(spark, join_path(folder, table.name)):
@@ -39,6 +43,18 @@ def read_table(
     return read_raw_table(spark, folder, table, reports)
 
 
+def check_columns(spark: SparkSession, location: str, table: Table) -> None:
+    """Raise if the Parquet data lacks a column of ``table``, which Spark would read as nulls."""
+    try:
+        stored = spark.read.parquet(location).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in table.columns if name not in map(str.lower, stored)]:
+        raise ValueError(f"{location} lacks the columns {missing}; it has {stored}")
+
+
 def read_raw_table(
     spark: SparkSession, folder: str, table: Table, reports: ReportStore | None = None
 ) -> DataFrame:

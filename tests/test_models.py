@@ -199,6 +199,17 @@ def test_predictions_replace_the_earlier_ones(spark, odd_dir, model, data, outpu
     assert_same_rows(predict(spark, odd_dir, output_dir), expected)
 
 
+def test_a_bad_input_leaves_the_predictions_untouched(spark, odd_dir, output_dir):
+    published = predict(spark, odd_dir, output_dir)
+    before = published.collect()
+    for name in ("shop_orders", "shop_customers"):
+        stored = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        stored.withColumnRenamed("order_date", "x").write.parquet(f"{output_dir}/in/{name}.parquet")
+    with pytest.raises(ValueError, match="order_date"):
+        predict(spark, f"{output_dir}/in", output_dir)
+    assert published.select("*").collect() == before
+
+
 def test_every_scoring_reaches_the_dashboard_once(spark, odd_dir, model, data, output_dir):
     for cutoff in (None, LATEST + DAY, None):
         predict(spark, odd_dir, output_dir, cutoff, model_name="v1")

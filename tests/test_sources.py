@@ -15,7 +15,8 @@ from ebbtide.sources.csv_folders import read_csv, write_csv
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from ebbtide.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame
+from ebbtide.streaming.files import read_inbox
+from tests.support import assert_same_rows, by_key, day, frame, orders_frame
 
 # Deliberately broken lines, made up for the test, with the reason that each should be given.
 MALFORMED = {
@@ -72,6 +73,33 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         read_table(spark, str(tmp_path), ORDERS)
 
 
+@pytest.mark.parametrize("column", ["order_date", "total_value"])
+def test_a_missing_column_is_an_error(spark, tmp_path, column):
+    location = str(tmp_path / "shop_orders.parquet")
+    orders_frame(spark, [(1, day(0), 5.0)]).withColumnRenamed(column, "x").write.parquet(location)
+    with pytest.raises(ValueError, match=f"lacks the columns .'{column}'."):
+        read_table(spark, str(tmp_path), ORDERS)
+    with pytest.raises(ValueError, match=column):
+        read_inbox(spark, location, ORDERS)
+
+
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [
+        ("country,segment", "segment,country"),
+        ("customer_id,registration_date", '"registration_date",customer_id'),
+        ("customer_id", "id"),
+    ],
+)
+def test_a_csv_file_with_another_header_is_an_error(spark, tmp_path, old, new):
+    header = ",".join(CUSTOMERS.columns)
+    (tmp_path / "customers.csv").mkdir()
+    (tmp_path / "customers.csv" / "a.csv").write_text(f"{header}\n1,,US,gold,,,")
+    (tmp_path / "customers.csv" / "b.csv").write_text(f"{header.replace(old, new)}\n2,,gold,US,,,")
+    with pytest.raises(ValueError, match="b.csv has the header"):
+        read_table(spark, str(tmp_path), CUSTOMERS)
+
+
 awkward_text = st.text(' ,"\\\n\r\t#\x00\N{BYTE ORDER MARK}a日😀', min_size=1, max_size=6)
 
 
