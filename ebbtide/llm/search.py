@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.llm.frames import shuffle_partitions
 from ebbtide.llm.text import offsets_of
 from ebbtide.storage import materialize
 from ebbtide.tasks import map_cogroups
@@ -58,13 +59,15 @@ def top_k_search(
     Args:
         skip_own_id: whether a query ignores the candidates that have its id.
         block_rows: the vectors of a block. Smaller blocks have tighter bounds, but more of them.
-        tile_shape: about how many queries and vectors meet in one tile.
+        tile_shape: about the most queries and vectors that meet in one tile. Tiles are smaller if
+            there would otherwise be fewer of them than shuffle partitions.
     """
     if min(k, block_rows, *tile_shape) < 1:
         raise ValueError("k and the sizes of blocks and tiles must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
-    batches = max(1, math.ceil(queries.count() / tile_shape[0]))
-    shards = max(1, math.ceil(vectors.count() / tile_shape[1]))
+    side = math.ceil(math.sqrt(shuffle_partitions(vectors)))
+    batches = max(side, math.ceil(queries.count() / tile_shape[0]))
+    shards = max(side, math.ceil(vectors.count() / tile_shape[1]))
 
     def own(parts: int) -> Column:
         return F.pmod(F.hash("vec_id", "vector"), parts)
@@ -162,4 +165,6 @@ def _exact_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
-    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+    if scores.dtype == object:
+        scores = scores.clip(_LONG.min, _LONG.max)
+    return scores.astype(np.int64)

@@ -69,8 +69,8 @@ def write_token_store(
         max_bits: the longest code. The decoding table has up to 2 to this power entries.
         block_tokens: the tokens from one checkpoint to the next.
     """
-    spark = docs.sparkSession
-    tokens = map_batches(ids_and_texts(docs), partial(_tokenize, encoder), "doc_id long, ids binary")
+    spark, texts = docs.sparkSession, ids_and_texts(docs)
+    tokens = map_batches(texts, partial(_tokenize, encoder), "doc_id long, ids binary")
     tokens = stage(tokens.withColumn("row", F.monotonically_increasing_id()), "tokens")
     lengths = code_lengths(_token_counts(tokens, encoder.dtype), max_bits)
 
