@@ -37,7 +37,7 @@ def single_spaced(text: Column) -> Column:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts, which must not be null, as bytes without decoding them."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def word_starts(text: bytes) -> np.ndarray:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,15 @@ from xxhash import xxh3_64_intdigest
 from ebbtide.llm.text import chunks, offsets_of, utf8
 
 # Made-up text with every kind of white space next to letters, digits, marks and punctuation.
-_PROBE = " It's  a\tTest,\r\n12 34\x0bdon 't\x0će é . . \n\nend "
+_PROBE = " It's  a\tTest,\r\n12 34\x0bdon 't\x0c\u0301e ÉCOLE!? . . \n\nThe end. "
+
+# A word of Latin, Greek or Cyrillic letters, and the punctuation that may follow it.
+_LETTERS, _PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ωЀ-џ]+", "[.,;:!?]"
 
 _CACHE_SLOTS = 1 << 23
 _CACHE_BYTES = 64 << 20
-_TEXTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 256
+_WORDS_PER_TEXT = 64
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class TextEncoder:
 
     Attributes:
         dtype: the narrowest unsigned type that holds every id, for shuffling and storing them.
-        by_word: whether the tokenizer splits at white space and drops it. Each word then has the
-            same ids wherever it stands, so a worker asks the tokenizer about a word only once.
+        by_word: whether the tokenizer ignores case, and splits at white space and punctuation. A
+            word then has the same ids wherever it stands, so a worker tokenizes it only once.
     """
 
     definition: Broadcast = field(compare=False)
@@ -49,78 +53,107 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def ids(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
-
-        by_word = ids(_PROBE) == [token for word in _PROBE.split() for token in ids(word)]
         dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        probe = pa.array([_PROBE])
+        by_word = _WordCache(tokenizer, dtype)(probe) == _tokenize(tokenizer, dtype, probe)
         return cls(spark.sparkContext.broadcast(tokenizer.to_str()), end_id, dtype, by_word)
 
     def encode_chunks(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Each chunk of rows, the ids of its ``text`` column end to end, and each row's offset."""
-        worker = _worker_for(self)
+        encode = _loaded(self)
         for chunk in chunks(batches):
-            ids, offsets = worker.encode(chunk["text"])
+            lists = encode(chunk["text"])
+            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
             yield chunk, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
 @lru_cache(maxsize=1)
-def _worker_for(encoder: TextEncoder) -> _Worker:
-    """The state that a Python worker keeps from one task of a job to the next."""
+def _loaded(encoder: TextEncoder) -> Callable[[pa.Array], pa.Array]:
+    """The function from texts to lists of ids, which a Python worker keeps from task to task."""
     # Spark gives a task one core; the library would start a thread on each.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Worker(encoder)
+    loaded = Tokenizer.from_str(encoder.definition.value), encoder.dtype
+    return _WordCache(*loaded) if encoder.by_word else partial(_tokenize, *loaded)
+
+
+def _tokenize(tokenizer: Tokenizer, dtype: str, texts: pa.Array) -> pa.Array:
+    lengths, ids = [], [np.empty(0, dtype)]
+    for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE):
+        lists = [found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        lengths.extend(map(len, lists))
+        ids.append(np.fromiter(chain.from_iterable(lists), dtype))
+    return _lists(offsets_of(lengths), np.concatenate(ids))
+
 
+def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
-class _Worker:
-    """A loaded tokenizer with a cache of fixed size from words to their ids.
+
+class _WordCache:
+    """Tokenizes texts word by word, through a cache of fixed size.
 
     A word's hash leads to a slot and the slot to an entry, whose text is compared with the word.
     """
 
-    def __init__(self, encoder: TextEncoder):
-        self._tokenizer = Tokenizer.from_str(encoder.definition.value)
-        self._dtype, self._by_word = encoder.dtype, encoder.by_word
+    def __init__(self, tokenizer: Tokenizer, dtype: str):
+        self._tokenize = partial(_tokenize, tokenizer, dtype)
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            ids = self._tokenize(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        return self._of_texts(texts)
+
+    def _forget(self) -> None:
+        self._entry_in = np.zeros(_CACHE_SLOTS, np.int32)
+        self._words = pa.array([""])
+        self._ids = self._tokenize(self._words)
+
+    def _of_texts(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        ids = self._of_words(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return _lists(ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
+    def _of_words(self, words: pa.Array) -> pa.Array:
         hashes = np.fromiter(map(xxh3_64_intdigest, utf8(words)), np.uint64, len(words))
         slots = hashes % _CACHE_SLOTS
         entries = self._entry_in[slots]
         unknown = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
-
-        new_words = words.filter(unknown)
-        entries[unknown] = len(self._words) + np.arange(len(new_words))
-        self._entry_in[slots[unknown]] = entries[unknown]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        if unknown.any():
+            new_words = words.filter(unknown)
+            new_ids = self._of_new_words(new_words)
+            entries[unknown] = len(self._words) + np.arange(len(new_words))
+            self._entry_in[slots[unknown]] = entries[unknown]
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(entries)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        lengths, ids = [], [np.empty(0, self._dtype)]
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), self._dtype))
-        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.concatenate(ids))
-
-    def _forget(self) -> None:
-        self._entry_in = np.zeros(_CACHE_SLOTS, np.int32)
-        self._words = pa.array([""])
-        self._ids = self._tokenize(self._words)
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """Many are known words with a capital or a comma, and are looked up again without it."""
+        is_word, is_bare = (
+            pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+            for pattern in (f"^{_LETTERS}{_PUNCTUATION}*$", r"^[^A-Z[:punct:]]+$")
+        )
+        kinds = (is_word & is_bare, is_word & ~is_bare, ~is_word)
+        bare, dressed, other = map(np.flatnonzero, kinds)
+        lowered = pc.ascii_lower(words.take(dressed))
+        parts = [
+            self._of_bare_words(words.take(bare)),
+            self._of_texts(pc.replace_substring_regex(lowered, f"{_PUNCTUATION}+", r" \0")),
+            self._tokenize(words.take(other)),
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([bare, dressed, other])))
+
+    def _of_bare_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words go in together if their ends can be told."""
+        groups = _lists(np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)), words)
+        ids = self._tokenize(pc.binary_join(groups, " ")).values.to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return _lists(np.append(0, ends), ids) if len(ends) == len(words) else self._tokenize(words)
