@@ -22,8 +22,9 @@ from ebbtide.llm.text import chunks, offsets_of, utf8
 # Made-up text with every kind of white space next to letters, digits, marks and punctuation.
 _PROBE = " It's  a\tTest,\r\n12 34\x0bdon 't\x0c\u0301e ÉCOLE!? . . \n\nThe end. "
 
-# A word of Latin, Greek or Cyrillic letters, and the punctuation that may follow it.
-_LETTERS, _PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ωЀ-џ]+", "[.,;:!?]"
+# A word of Latin, Greek or Cyrillic letters, and the punctuation that may follow it. The dotted
+# capital I is left out, since its lower case ends in a mark that joins the punctuation.
+_LETTERS, _PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ωЀ-џ]+", "[.,;:!?]"
 
 _CACHE_SLOTS = 1 << 23
 _CACHE_BYTES = 64 << 20
