@@ -197,7 +197,11 @@ def _windows(chunk: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndar
 def _first_holders(
     hashes: np.ndarray, ids: np.ndarray, blocks: np.ndarray, layout: Layout
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One entry with the smallest id for each hash, and routes to it from those with larger ids."""
+    """The entries with the smallest id for each hash, and routes to one from all with larger ids.
+
+    A first holder keeps an entry for each of its segments with that hash, since each will need a
+    route of its own if an earlier document turns up.
+    """
     order = np.argsort(hashes)
     ordered = hashes[order]
     opens = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
@@ -205,10 +209,16 @@ def _first_holders(
     is_later = ids[order] > np.minimum.reduceat(ids[order], starts)[group]
     first = np.minimum.reduceat(np.where(is_later, len(order), order), starts)
 
+    segments = blocks // layout.segment_blocks
     later, source = order[is_later], first[group[is_later]]
-    fields = (ids[later], blocks[later] // layout.segment_blocks, ids[source], blocks[source])
+    fields = (ids[later], segments[later], ids[source], blocks[source])
     routes = pa.table(fields, _ROUTE).group_by(_ROUTE, use_threads=False).aggregate([])
-    return first, np.column_stack([routes[name].to_numpy() for name in _ROUTE])
+
+    again = np.flatnonzero(~is_later & (order != first[group]))
+    again = again[segments[order[again]] != segments[first[group[again]]]]
+    _, once = np.unique(group[again] << 32 | segments[order[again]], return_index=True)
+    holders = np.concatenate([first, order[again[once]]])
+    return holders, np.column_stack([routes[name].to_numpy() for name in _ROUTE])
 
 
 def _cut_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
