@@ -1,9 +1,8 @@
 """Missing values, clipping, exact money sums and exact rounding.
 
-Money that will be rounded is summed as whole millionths held in doubles. Such sums are exact up
-to nine billion currency units per customer, so they do not depend on the order of rows and a
-half cent is recognised as a tie. Larger sums lose the last binary digit instead of overflowing,
-and the arithmetic stays on primitive types, several times faster than wide decimals.
+Money that will be rounded is summed as whole *units* of twelve decimal places, in 38-digit decimals.
+An amount counts as the decimal that it prints as. Sums of any real size are then exact, so they
+do not depend on the order of rows and a half cent is recognised as a tie.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_PLACES = 6
+MONEY_PLACES = 12
+
+_WHOLE = "decimal(38, 0)"
 
 
 def nan_to_null(value: Column) -> Column:
@@ -46,9 +47,18 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(value))
 
 
-def to_millionths(amount: Column) -> Column:
-    """An amount of money as a whole number of millionths."""
-    return F.rint(amount * 10.0**MONEY_PLACES)
+def to_units(amount: Column) -> Column:
+    """An amount of money as a whole number of units. Whole cents are spared the slow printing."""
+    cents = F.rint(amount * 100)
+    from_cents = cents.cast("long").cast("decimal(15, 0)") * 10 ** (MONEY_PLACES - 2)
+    from_digits = amount.cast(f"decimal(32, {MONEY_PLACES})") * 10**MONEY_PLACES
+    is_cents = (cents / 100 == amount) & (F.abs(cents) < 1e15)
+    return F.when(is_cents, from_cents.cast(_WHOLE)).otherwise(from_digits.cast(_WHOLE))
+
+
+def from_units(units: Column) -> Column:
+    """Units as an unrounded amount of money."""
+    return units.cast("double") / 10**MONEY_PLACES
 
 
 def rounded_ratio(numerator: Column, denominator: Column | int, places: int) -> Column:
@@ -60,7 +70,13 @@ def rounded_ratio(numerator: Column, denominator: Column | int, places: int) ->
     return F.rint(F.try_divide(numerator * scale, F.lit(denominator))) / scale + 0.0
 
 
-def rounded_money(millionths: Column, places: int = 2, divisor: Column | int = 1) -> Column:
-    """``millionths / divisor`` in currency units, rounded half to even."""
-    step = 10.0 ** (MONEY_PLACES - places)
-    return F.rint(F.try_divide(millionths, F.lit(divisor * step))) / 10.0**places + 0.0
+def rounded_money(units: Column, places: int = 2, divisor: Column | int = 1) -> Column:
+    """``units / divisor`` as money with at most six places, rounded half to even; null for 0.
+
+    Spark would round a quotient itself, so the remainder decides instead.
+    """
+    divisor = F.nullif(F.lit(divisor), F.lit(0)).cast(_WHOLE)
+    step = divisor * 10 ** (MONEY_PLACES - places)
+    above_even = F.pmod(units, 2 * step)
+    steps_up = (2 * above_even > step).cast("int") + (2 * above_even >= 3 * step).cast("int")
+    return ((units - above_even + steps_up * step) / (divisor * 10**MONEY_PLACES)).cast("double")

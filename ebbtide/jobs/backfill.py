@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import latest_month_starts
 from ebbtide.jobs.inputs import Inputs
-from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec, feature_snapshots
+from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.storage import exists, join_path, write_text
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def backfill_features(
     pending = [cutoff for cutoff in cutoffs if redo or not _is_complete(spark, table, cutoff)]
     log.info("backfilling %d of %d cutoffs", len(pending), len(cutoffs))
 
-    rows = feature_snapshots(inputs.history.orders, inputs.customers, pending, spec)
+    rows = inputs.features_at(pending, spec)
     rows = rows.select("cutoff", "customer_id", *spec.names)
     if not cutoffs:
         return rows

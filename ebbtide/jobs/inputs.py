@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs import layout
 from ebbtide.operators.cleaning import OrderHistory, clean_customers, clean_history
+from ebbtide.operators.features import FeatureSpec, feature_snapshots
 from ebbtide.operators.merging import newest
 from ebbtide.session import concurrently
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS
@@ -21,6 +24,11 @@ class Inputs(NamedTuple):
     history: OrderHistory
     customers: DataFrame
 
+    def features_at(self, cutoffs: Sequence[datetime | None], spec: FeatureSpec) -> DataFrame:
+        """The features of every customer with history at each of the cutoffs."""
+        orders, hot = self.history.orders, self.history.hot_accounts
+        return feature_snapshots(orders, self.customers, cutoffs, spec, hot=hot)
+
 
 def load_inputs(
     spark: SparkSession, input_dir: str, output_dir: str, raw_csv: bool = False

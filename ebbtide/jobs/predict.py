@@ -18,7 +18,6 @@ from ebbtide.functions.categories import RISK_BUCKETS
 from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import Inputs, load_inputs
 from ebbtide.models.classifier import ChurnModel
-from ebbtide.operators.features import feature_snapshots
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.csv_folders import read_csv, write_csv
@@ -71,8 +70,7 @@ def predict_with(
 def score_customers(model: ChurnModel, inputs: Inputs, cutoff: datetime | None = None) -> DataFrame:
     """Features and unrounded probability of every customer with an order before ``cutoff``."""
     cutoffs = [cutoff or inputs.history.cutoff(model.period_days)]
-    features = feature_snapshots(inputs.history.orders, inputs.customers, cutoffs, model.features)
-    return model.score(features)
+    return model.score(inputs.features_at(cutoffs, model.features))
 
 
 def log_risk_buckets(predictions: DataFrame) -> None:

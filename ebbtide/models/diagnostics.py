@@ -15,8 +15,13 @@ from ebbtide.models.fitting import Fit, cross_validate
 from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.cleaning import OrderHistory
-from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, cutoff_number
-from ebbtide.operators.features import feature_name, feature_snapshots, feature_values
+from ebbtide.operators.datasets import (
+    DEFAULT_DATASET,
+    DatasetSpec,
+    cutoff_number,
+    labelled_snapshots,
+)
+from ebbtide.operators.features import feature_name, feature_values
 from ebbtide.operators.metrics import (
     LABEL,
     SCORE,
@@ -91,11 +96,7 @@ def out_of_time_backtest(
     """
     spark = customers.sparkSession
     cutoffs = {n: history.cutoff(n * spec.period_days) for n in range(1, periods + 2)}
-    rows = materialize(
-        feature_snapshots(
-            history.orders, customers, list(cutoffs.values()), spec.features, spec.period_days
-        )
-    )
+    rows = materialize(labelled_snapshots(history, customers, cutoffs.values(), spec))
     rule_metrics = baseline_metrics(rows, ["cutoff"], spec.period_days)
     rule = {part.cutoff: part for part in rule_metrics.collect()}
 

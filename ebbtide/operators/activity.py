@@ -7,19 +7,19 @@ one day are zero whole days apart, and no silence longer than a period fits insi
 
 A row of *activity* stands for one or more consecutive orders of a customer. It has their
 ``first_order``, ``last_order`` and ``n_orders``, and where money matters also ``n_amounts``,
-``max_amount`` and their ``spend`` in millionths.
+``max_amount`` and their ``spend`` in exact units.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS
-from ebbtide.functions.numbers import to_millionths
+from ebbtide.functions.numbers import to_units
 from ebbtide.functions.timestamps import days, period_number, segment_number, timestamp, whole_days
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.skew import hot_keys
@@ -30,14 +30,21 @@ def order_span() -> list[Column]:
     return [F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")]
 
 
-def activity_timeline(orders: DataFrame, edges: Sequence[datetime] = ()) -> DataFrame:
+def hot_accounts(orders: DataFrame, known: Collection[int] | None) -> Collection[int]:
+    """The customers with too many orders for one task: those ``known``, or else found by a scan."""
+    return hot_keys(orders, "customer_id") if known is None else known
+
+
+def activity_timeline(
+    orders: DataFrame, edges: Sequence[datetime] = (), hot: Collection[int] | None = None
+) -> DataFrame:
     """Activity partitioned by customer: a row per order, but for hot accounts a row per day.
 
     A day is divided further at ``edges``. ``gap_days`` leads from the previous order to the row's
     first, and ``next_order`` is the one after its last. Ordinary orders are shuffled only once,
-    and stay narrow until then.
+    and stay narrow until then. Unless the ``hot`` accounts are given, a scan finds them first.
     """
-    is_hot = F.col("customer_id").isin(list(hot_keys(orders, "customer_id")))
+    is_hot = F.col("customer_id").isin(list(hot_accounts(orders, hot)))
     day = [F.col("order_date").cast("date"), segment_number("order_date", edges).alias("segment")]
     hot_days = (
         orders.where(is_hot)
@@ -63,7 +70,9 @@ def activity_timeline(orders: DataFrame, edges: Sequence[datetime] = ()) -> Data
     )
 
 
-def segment_activity(orders: DataFrame, edges: Sequence[datetime]) -> DataFrame:
+def segment_activity(
+    orders: DataFrame, edges: Sequence[datetime], hot: Collection[int] | None = None
+) -> DataFrame:
     """Activity per customer and stretch between neighbouring ``edges``, partitioned by customer.
 
     ``gap_sum`` and ``gap_squares`` cover the gaps that end in the stretch. Where they go unused,
@@ -71,7 +80,7 @@ def segment_activity(orders: DataFrame, edges: Sequence[datetime]) -> DataFrame:
     """
     gap = F.col("gap_days")
     return (
-        activity_timeline(orders, edges)
+        activity_timeline(orders, edges, hot)
         .groupBy("customer_id", segment_number("first_order", edges).alias("segment"))
         .agg(
             F.min("first_order").alias("first_order"),
@@ -135,7 +144,7 @@ def _order_sums() -> list[Column]:
         *order_span(),
         F.count("*").alias("n_orders"),
         F.count("total_value").alias("n_amounts"),
-        F.sum(to_millionths(F.col("total_value"))).alias("spend"),
+        F.sum(to_units(F.col("total_value"))).alias("spend"),
         F.max("total_value").alias("max_amount"),
     ]
 
@@ -148,7 +157,7 @@ def _single_order() -> dict[str, Column]:
         "last_order": moment,
         "n_orders": F.lit(1),
         "n_amounts": amount.isNotNull().cast("int"),
-        "spend": to_millionths(amount),
+        "spend": to_units(amount),
         "max_amount": amount,
     }
 

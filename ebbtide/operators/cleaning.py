@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import CAP_MULTIPLE, CAP_PERCENTILE, CHURN_PERIOD_DAYS, MIN_PRICE, MIN_QUANTITY
 from ebbtide.functions.numbers import at_least, at_most, nan_to_null, or_zero
-from ebbtide.operators.quantiles import bin_summary, coarse_bin, exact_percentile
+from ebbtide.operators.quantiles import MAX_COARSE_BINS, bin_summary, coarse_bin, exact_percentile
+from ebbtide.operators.skew import hot_in_sample, is_sampled, piece_count
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +23,13 @@ class OrderHistory:
     """Usable orders and the time they span; both ends are ``None`` if there are no orders.
 
     With the span known, cutoffs enter plans as constants and reach the file scans as filters.
+    ``hot_accounts`` are the customers with too many orders for one task, if they were looked for.
     """
 
     orders: DataFrame
     earliest: datetime | None
     latest: datetime | None
+    hot_accounts: Collection[int] | None = None
 
     def cutoff(self, days_back: int = CHURN_PERIOD_DAYS) -> datetime | None:
         """The moment ``days_back`` days before the latest order."""
@@ -61,20 +65,30 @@ def dated_history(raw: DataFrame) -> OrderHistory:
 def clean_history(raw: DataFrame) -> OrderHistory:
     """The usable orders with ``total_value`` capped at twice its exact 99th percentile.
 
-    One scan counts the dropped rows, finds the time span and starts the percentile search.
+    One scan counts the dropped rows, finds the time span and the hot accounts, and starts the
+    percentile search.
     """
-    usable, value = is_usable_order(), nan_to_null(F.col("total_value"))
+    usable, value, pieces = is_usable_order(), nan_to_null(F.col("total_value")), piece_count(raw)
+    # Every row counts towards its value's bin, and a sampled one once more towards its account.
+    for_account = F.explode(F.sequence(F.lit(0), F.col("sampled").cast("int")))
+    account = F.when(F.col("for_account") == 1, F.col("customer_id"))
+    own_bin = F.when(usable & account.isNull(), coarse_bin(value))
     profile = (
-        raw.groupBy(usable.alias("usable"), coarse_bin(value))
+        raw.withColumn("sampled", usable & is_sampled())
+        .withColumn("for_account", for_account)
+        .groupBy(usable.alias("usable"), account.alias("account"), own_bin)
         .agg(
             *bin_summary(value),
             F.count("*").alias("rows"),
+            F.count_if("sampled").alias("sampled"),
             F.min("order_date").alias("earliest"),
             F.max("order_date").alias("latest"),
         )
-        .collect()
+        .orderBy(F.isnotnull("account"), F.desc("rows"))
+        .take(MAX_COARSE_BINS + pieces)
     )
-    kept = [group for group in profile if group.usable]
+    kept = [group for group in profile if group.usable and group.account is None]
+    sizes = {group.account: group.rows for group in profile if group.account is not None}
     dropped = sum(group.rows for group in profile if not group.usable)
     log.info("orders: %d rows kept, %d dropped", sum(group.rows for group in kept), dropped)
 
@@ -87,6 +101,7 @@ def clean_history(raw: DataFrame) -> OrderHistory:
         orders,
         min((group.earliest for group in kept), default=None),
         max((group.latest for group in kept), default=None),
+        sorted(hot_in_sample(sizes, sum(group.sampled for group in kept), pieces)),
     )
 
 

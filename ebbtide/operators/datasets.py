@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -113,12 +113,24 @@ def split_customers(
     return interleaved_split(with_history, spec.test_fraction)
 
 
+def labelled_snapshots(
+    history: OrderHistory,
+    customers: DataFrame,
+    cutoffs: Iterable[datetime | None],
+    spec: DatasetSpec = DEFAULT_DATASET,
+    cohort: DataFrame | None = None,
+) -> DataFrame:
+    """Features and label at each cutoff, of all customers with history or those of a cohort."""
+    orders, hot, moments = history.orders, history.hot_accounts, list(cutoffs)
+    features, period = spec.features, spec.period_days
+    return feature_snapshots(orders, customers, moments, features, period, hot, cohort)
+
+
 def labelled_dataset(
     history: OrderHistory, customers: DataFrame, spec: DatasetSpec = DEFAULT_DATASET
 ) -> DataFrame:
     """Registration date, split, label and features of every customer with history."""
-    cutoffs = [history.cutoff(spec.period_days)]
-    rows = feature_snapshots(history.orders, customers, cutoffs, spec.features, spec.period_days)
+    rows = labelled_snapshots(history, customers, [history.cutoff(spec.period_days)], spec)
     return _split(materialize(rows), spec)
 
 
@@ -130,11 +142,8 @@ def training_data(
     The split is made once, at snapshot 0, so no earlier state of a test customer is trained on.
     """
     cutoffs = snapshot_cutoffs(history, spec)
-    snapshots = materialize(
-        feature_snapshots(
-            history.orders, customers, list(cutoffs.values()), spec.features, spec.period_days
-        )
-    ).withColumn("snapshot", cutoff_number(cutoffs))
+    snapshots = materialize(labelled_snapshots(history, customers, cutoffs.values(), spec))
+    snapshots = snapshots.withColumn("snapshot", cutoff_number(cutoffs))
     labelled = _split(snapshots.where(F.col("snapshot") == 0), spec)
     augmented = materialize(
         snapshots.join(_training_rows(labelled), "customer_id", "left_semi").select(
@@ -168,11 +177,11 @@ def walk_forward_folds(
     split = split_customers(history, customers, spec)
     cutoffs = {fold.fold: fold.cutoff for fold in place_folds(split, spec)}
     cohort = _training_rows(split).select("customer_id")
-    rows = feature_snapshots(
-        history.orders, customers, list(cutoffs.values()), spec.features, spec.period_days
-    ).join(cohort, "customer_id")
-    rows = _anchor_labels(rows, history.orders, cohort, cutoffs, spec)
-    return _usable_folds(materialize(rows), cutoffs).select(
+    rows = labelled_snapshots(history, customers, cutoffs.values(), spec, cohort)
+    rows = materialize(_anchor_labels(rows, history.orders, cohort, cutoffs, spec))
+    keys = ["customer_id", "cutoff"]
+    roles = _usable_folds(rows.select(*keys, "registration_date", "is_churned"), cutoffs)
+    return rows.join(roles.select(*keys, "fold", "fold_role"), keys).select(
         "fold", "customer_id", "cutoff", "fold_role", "is_churned", *spec.features.names
     )
 

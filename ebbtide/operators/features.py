@@ -6,7 +6,7 @@ backfills and per-request lookups cannot disagree about a definition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -73,10 +73,13 @@ def rfm_features(
 
 
 def time_features(
-    orders: DataFrame, cutoff: datetime | None, windows: Sequence[int] = TRAILING_WINDOWS
+    orders: DataFrame,
+    cutoff: datetime | None,
+    windows: Sequence[int] = TRAILING_WINDOWS,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """The rhythm of each customer's orders, and their activity in each trailing window."""
-    totals = totals_at_cutoffs(orders, [cutoff], windows)
+    totals = totals_at_cutoffs(orders, [cutoff], windows, hot=hot)
     names = FeatureSpec(windows).time_features
     return totals.withColumns(time_columns(windows)).select("customer_id", *names)
 
@@ -103,9 +106,11 @@ def feature_matrix(
     customers: DataFrame,
     cutoff: datetime | None,
     spec: FeatureSpec = DEFAULT_FEATURES,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """All features of every customer with history at one cutoff."""
-    return feature_snapshots(orders, customers, [cutoff], spec).select("customer_id", *spec.names)
+    rows = feature_snapshots(orders, customers, [cutoff], spec, hot=hot)
+    return rows.select("customer_id", *spec.names)
 
 
 def feature_snapshots(
@@ -114,14 +119,23 @@ def feature_snapshots(
     cutoffs: Sequence[datetime | None],
     spec: FeatureSpec = DEFAULT_FEATURES,
     label_days: int | None = None,
+    hot: Collection[int] | None = None,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
     """All features per ``cutoff`` and customer with history, from one pass over the orders.
 
     Rows keep the ``registration_date`` that splits sort by. With ``label_days``, they also have
-    ``is_churned`` for that many days after their cutoff.
+    ``is_churned`` for that many days after their cutoff. ``hot`` and ``cohort`` are as for
+    :func:`~ebbtide.operators.totals.totals_at_cutoffs`.
     """
     totals = totals_at_cutoffs(
-        orders, cutoffs, spec.windows, spec.trend_months, label_days=label_days
+        orders,
+        cutoffs,
+        spec.windows,
+        spec.trend_months,
+        label_days=label_days,
+        hot=hot,
+        cohort=cohort,
     )
     label = [] if label_days is None else ["is_churned"]
     joined = totals.join(_coded_profiles(customers, spec), "customer_id", "left")
@@ -138,15 +152,26 @@ def request_features(
 
     If the requested customers are few enough to broadcast, only their orders are sorted.
     """
-    lookups = requests.dropna(subset=["customer_id", "reference_date"]).select(
-        "request_id", "customer_id", F.col("reference_date").alias("cutoff")
-    )
+    lookups = as_lookups(requests)
     requested = lookups.select("customer_id")
     if fits_broadcast(requested):
         orders = orders.join(F.broadcast(requested), "customer_id", "left_semi")
     totals = totals_per_lookup(orders, lookups, spec.windows, spec.trend_months)
+    return features_of_lookups(totals, lookups, customers, spec)
+
+
+def as_lookups(requests: DataFrame) -> DataFrame:
+    """The requests that name a customer and a moment, with that moment as their ``cutoff``."""
+    complete = requests.dropna(subset=["customer_id", "reference_date"])
+    return complete.select("request_id", "customer_id", F.col("reference_date").alias("cutoff"))
+
+
+def features_of_lookups(
+    totals: DataFrame, lookups: DataFrame, customers: DataFrame, spec: FeatureSpec
+) -> DataFrame:
+    """The features of those :func:`as_lookups` whose ``totals`` show some history."""
     with_history = totals.where(F.col("frequency") > 0)
-    joined = look_up(with_history, _coded_profiles(customers, spec), "customer_id", requested)
+    joined = look_up(with_history, _coded_profiles(customers, spec), "customer_id", lookups)
     features = _select_features(joined, lookups.columns, spec)
     return features.withColumnRenamed("cutoff", "reference_date")
 

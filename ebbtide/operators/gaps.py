@@ -41,7 +41,7 @@ def gap_percentiles(
     cutoff = history.cutoff(period_days)
     at, last_order, next_order = timestamp(cutoff), F.col("last_order"), F.col("next_order")
     ends_history = (last_order < at) & (next_order.isNull() | (next_order >= at))
-    timeline = activity_timeline(history.orders, edges=[cutoff] if cutoff else [])
+    timeline = activity_timeline(history.orders, [cutoff] if cutoff else [], history.hot_accounts)
     counts = _count_lengths(timeline, silence=F.when(ends_history, whole_days(last_order, at)))
     return counts.agg(
         or_zero(F.sum("gaps")).alias("n_gaps"),

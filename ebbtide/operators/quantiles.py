@@ -17,8 +17,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Logarithmic bins about 1.6% wide; fewer than 100,000 of them cover all doubles.
+# Logarithmic bins about 1.6% wide, and a number of them that covers all doubles.
 _COARSE_BINS_PER_E_FOLD = 64
+MAX_COARSE_BINS = 100_000
 _FINE_BINS = 4096
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, HIGH_RISK
 from ebbtide.functions.categories import RISK_BUCKETS, risk_bucket
-from ebbtide.functions.numbers import MONEY_PLACES, or_zero, rounded_money
+from ebbtide.functions.numbers import from_units, or_zero
 from ebbtide.operators.features import rfm_columns
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.totals import with_totals
@@ -61,7 +61,7 @@ def spend_at_risk(
     scores: DataFrame, orders: DataFrame, by: Sequence[str], window_days: int = CHURN_PERIOD_DAYS
 ) -> DataFrame:
     """Per risk bucket, spend in the window before each score's cutoff and its expected loss."""
-    spend = or_zero(rounded_money(F.col(f"spend_{window_days}d"), MONEY_PLACES))
+    spend = or_zero(from_units(F.col(f"spend_{window_days}d")))
     return (
         with_totals(scores, orders, [window_days])
         .groupBy(*by, risk_bucket(F.col(SCORE)).alias("risk_bucket"))

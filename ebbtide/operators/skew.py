@@ -6,8 +6,9 @@ The answer only chooses between plans that give the same rows, so an estimate is
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import SEED
@@ -34,7 +35,17 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     pieces = piece_count(rows)
     sample = rows.select(key).dropna().sample(_SAMPLE_SHARE, SEED)
     sizes = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(pieces + 1))
-    piece_size = sizes.pop(None, 0) / pieces
+    return hot_in_sample(sizes, sizes.pop(None, 0), pieces)
+
+
+def is_sampled() -> Column:
+    """Picks a sample for :func:`hot_in_sample`, for a caller that scans the rows anyway."""
+    return F.rand(SEED) < _SAMPLE_SHARE
+
+
+def hot_in_sample(sizes: Mapping[object, int], sampled: int, pieces: int) -> dict[object, int]:
+    """:func:`hot_keys` from the ``sizes`` of the largest keys among so many ``sampled`` rows."""
+    piece_size = sampled / pieces
     return {
         value: math.ceil(size / piece_size)
         for value, size in sizes.items()

@@ -1,6 +1,6 @@
 """What a customer had ordered strictly before a cutoff: the sums behind every order feature.
 
-Totals have these columns, with money in millionths:
+Totals have these columns, with money in exact units:
 
 * ``frequency``, ``n_amounts``, ``spend``, ``max_amount`` and ``last_order`` over all history;
 * ``gap_sum`` and ``gap_squares`` over the gaps between those orders;
@@ -15,15 +15,16 @@ each bring their own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import TRAILING_WINDOWS, TREND_MONTHS
 from ebbtide.functions.literals import for_each
-from ebbtide.functions.numbers import to_millionths
+from ebbtide.functions.numbers import to_units
 from ebbtide.functions.timestamps import (
     days,
     latest_month_starts,
@@ -42,6 +43,7 @@ RECENT_MONTHS = 3
 MAX_SHARED_CUTOFFS = 32
 
 _LIFETIME_SUMS = ("n_amounts", "spend", "gap_sum", "gap_squares")
+LIFETIME_TOTALS = ("frequency", *_LIFETIME_SUMS, "max_amount", "last_order")
 
 
 def trend_weight(month: int | Column, trend_months: int) -> int | Column:
@@ -63,14 +65,17 @@ def totals_at_cutoffs(
     *,
     gaps: bool = True,
     label_days: int | None = None,
+    hot: Collection[int] | None = None,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
     """Totals per ``cutoff`` and customer with history; with ``label_days``, also ``is_churned``.
 
     Histories are first cut into segments at every moment where a window, month or label period
     starts or ends. Only these few rows are repeated per cutoff, and only after the shuffle. A
     caller that reads no gap column can turn ``gaps`` off; one cutoff is then a plain aggregate.
+    One that knows the ``hot`` accounts saves a scan, and a ``cohort`` limits the customers.
     """
-    totals = _sum_per_cutoff(orders, cutoffs, windows, trend_months, gaps, label_days)
+    totals = _sum_per_cutoff(orders, cutoffs, windows, trend_months, gaps, label_days, hot, cohort)
     return totals.where(F.col("frequency") > 0)
 
 
@@ -81,6 +86,8 @@ def _sum_per_cutoff(
     trend_months: int,
     gaps: bool,
     label_days: int | None,
+    hot: Collection[int] | None = None,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`totals_at_cutoffs`, and also the customers who first order in the label period."""
     bounds = [
@@ -102,9 +109,12 @@ def _sum_per_cutoff(
     horizon = max((bound["label_end"] for bound in bounds), default=None)
     orders = orders.where(F.col("order_date") <= timestamp(horizon))
     if gaps or len(bounds) > 1:
-        activity = segment_activity(orders, edges)
+        activity = segment_activity(orders, edges, hot)
     else:
         activity = single_order_activity(orders)
+    if cohort is not None:
+        # Spark would move a semi join down to the orders, where a hot account is not yet rolled up.
+        activity = activity.join(cohort.select("customer_id"), "customer_id")
 
     aggregates = _sums_before_cutoff(windows, trend_months)
     if label_days is not None:
@@ -159,6 +169,16 @@ def totals_per_lookup(
     every moment where a window or month starts or ends. The probe reads the running totals
     there, and the sum over any span is the difference of two readings.
     """
+    return totals_from_probes(partial(read_running_totals, orders), lookups, windows, trend_months)
+
+
+def totals_from_probes(
+    read: Callable[[DataFrame], DataFrame],
+    lookups: DataFrame,
+    windows: Sequence[int],
+    trend_months: int,
+) -> DataFrame:
+    """:func:`totals_per_lookup`, where ``read`` adds the ``LIFETIME_TOTALS`` to the probes."""
     cutoff = F.col("cutoff")
     last_month = F.trunc((cutoff - days(1)).cast("date"), "month")
     moments = {"cutoff": cutoff, **{f"{n}d": cutoff - days(n) for n in windows}}
@@ -182,10 +202,9 @@ def totals_per_lookup(
         weights = {month: trend_weight(month, trend_months) for month in range(trend_months)}
         return sum((weight * months(m, m + 1, total) for m, weight in weights.items()), F.lit(0))
 
-    lifetime = ("frequency", *_LIFETIME_SUMS, "max_amount", "last_order")
     first_recent = trend_months - RECENT_MONTHS
     aggregates = {
-        **{total: at("cutoff", total) for total in lifetime},
+        **{total: at("cutoff", total) for total in LIFETIME_TOTALS},
         "orders_trend": trend("frequency"),
         "spend_trend": trend("spend"),
         "orders_recent": months(first_recent, trend_months, "frequency"),
@@ -195,13 +214,13 @@ def totals_per_lookup(
         aggregates[f"orders_{n}d"] = at("cutoff", "frequency") - at(f"{n}d", "frequency")
         aggregates[f"spend_{n}d"] = at("cutoff", "spend") - at(f"{n}d", "spend")
     return (
-        _read_running_totals(orders, probes)
+        read(probes)
         .groupBy(*lookups.columns)
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     )
 
 
-def _read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
+def read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
     """The probes, each with its customer's lifetime totals strictly before its ``moment``."""
     events = orders.select("customer_id", F.col("order_date").alias("moment"), "total_value")
     amount, is_order = F.col("total_value"), F.col("probe").isNull()
@@ -216,7 +235,7 @@ def _read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
         timeline.scan(
             frequency=running_sum(is_order.cast("int")),
             n_amounts=running_sum(amount.isNotNull().cast("int")),
-            spend=running_sum(to_millionths(amount)),
+            spend=running_sum(to_units(amount)),
             max_amount=earlier_max(amount),
             last_order=earlier_max(ordered_at),
         )

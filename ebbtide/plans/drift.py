@@ -133,5 +133,6 @@ RISK_MIGRATION_SQL = f"""
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     history, customers = shop.inputs(spark, data_dir)
     cutoffs = datasets.snapshot_cutoffs(history)
-    rows = feature_snapshots(history.orders, customers, list(cutoffs.values()))
+    moments = list(cutoffs.values())
+    rows = feature_snapshots(history.orders, customers, moments, hot=history.hot_accounts)
     return rows.withColumn("snapshot", datasets.cutoff_number(cutoffs))

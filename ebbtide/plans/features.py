@@ -57,7 +57,8 @@ def time_features(
     A silence means more for someone who orders every week than for someone who orders twice a year.
     """
     history = shop.clean_history(spark, data_dir)
-    return features.time_features(history.orders, cutoff or history.cutoff(), windows)
+    cutoff = cutoff or history.cutoff()
+    return features.time_features(history.orders, cutoff, windows, history.hot_accounts)
 
 
 TIME_FEATURES_SQL = f"""
@@ -140,7 +141,8 @@ def feature_matrix(
     This is the model's input. It holds no nulls, and nothing from the cutoff on enters it.
     """
     history, customers = shop.inputs(spark, data_dir)
-    return features.feature_matrix(history.orders, customers, cutoff or history.cutoff(), spec)
+    cutoff = cutoff or history.cutoff()
+    return features.feature_matrix(history.orders, customers, cutoff, spec, history.hot_accounts)
 
 
 FEATURE_MATRIX_SQL = f"SELECT * EXCLUDE (cutoff) FROM ({sql.with_features(sql.CURRENT_CUSTOMERS)})"

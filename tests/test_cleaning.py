@@ -13,7 +13,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbtide.functions.numbers import rounded_money, rounded_ratio, to_millionths
+from ebbtide.functions.numbers import rounded_money, rounded_ratio, to_units
 from ebbtide.operators.cleaning import clean_customers, clean_history
 from ebbtide.operators.quantiles import exact_percentile
 from ebbtide.sources.schemas import ORDERS
@@ -90,7 +90,7 @@ def test_rounding_is_half_to_even_on_exact_decimals(spark):
     rows = frame(spark, "cents bigint, n bigint", pairs).select(
         "cents",
         "n",
-        rounded_money(to_millionths(amount), divisor=F.col("n")).alias("money"),
+        rounded_money(to_units(amount), divisor=F.col("n")).alias("money"),
         rounded_ratio(F.col("cents"), F.col("n") * 100, 2).alias("ratio"),
     )
     for row in rows.collect():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from ebbtide.operators.cleaning import dated_history
 from ebbtide.operators.features import FeatureSpec
 from ebbtide.operators.gaps import order_gaps, repurchase_curve
 from ebbtide.plans import shop
+from ebbtide.sources.schemas import FEATURE_REQUESTS
 from tests.odd_shop import CUTOFF
-from tests.support import assert_same_rows, by_key, customers_frame, day, orders_frame
+from tests.support import assert_same_rows, by_key, customers_frame, day, frame, orders_frame
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +135,25 @@ def test_a_request_gets_the_features_of_a_snapshot_at_its_moment(spark, odd_dir,
     assert_same_rows(looked_up, snapshots)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_money_of_a_huge_account_is_exact_in_both_plans(spark):
+    cents = random.Random(0).sample(range(10**11, 10**12), 3000)
+    placed = [(day(n % 181), Decimal(value) / 100) for n, value in enumerate(cents)]
+    orders = orders_frame(spark, [(1, at, float(value)) for at, value in placed]).repartition(3)
+    total = sum(value for _, value in placed)
+    slope = sum((2 * at.month - 7) * value for at, value in placed) / 35
+    expected = tuple(map(float, (total, round(total / 3000, 2), round(slope, 6))))
+    assert total > 10**13
+
+    customers = customers_frame(spark, [])
+    requests = frame(spark, FEATURE_REQUESTS.schema, [(1, 1, day(181))])
+    for rows in (
+        features.feature_matrix(orders, customers, day(181)),
+        features.request_features(requests, orders, customers),
+    ):
+        assert rows.select("monetary", "avg_order_value", "spend_slope").first() == expected
+
+
 def test_totals_do_not_depend_on_the_plan_chosen(spark, odd_dir, monkeypatch):
     orders, scores = shop.clean_history(spark, odd_dir).orders, shop.scores(spark, odd_dir)
     shared = totals.with_totals(scores, orders, label_days=45)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import latest_month_starts, timestamp
+from ebbtide.operators import activity
 from ebbtide.operators.activity import activity_timeline
 from ebbtide.operators.features import feature_snapshots
 from ebbtide.operators.skew import hot_keys
@@ -50,6 +51,13 @@ def test_plain_aggregates_shuffle_once(spark, shop_dir, capsys, query):
     assert shuffles(physical_plan(query(spark, shop_dir), capsys)) == 1
 
 
+def test_the_feature_matrix_needs_no_scan_of_its_own_for_hot_accounts(spark, shop_dir, monkeypatch):
+    history = shop.clean_history(spark, shop_dir)
+    assert history.hot_accounts == list(hot_keys(history.orders, "customer_id"))
+    monkeypatch.setattr(activity, "hot_keys", pytest.fail)
+    assert not features.feature_matrix(spark, shop_dir).isEmpty()
+
+
 def test_targets_are_limited_before_the_shuffle(spark, shop_dir, capsys):
     plan = physical_plan(reporting.retention_targets(spark, shop_dir), capsys)
     assert "row_number(), 100, Partial" in plan
