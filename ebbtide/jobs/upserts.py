@@ -30,10 +30,10 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def newest_table(
-    spark: SparkSession, folder: str, schema: str, key: list[str], order: list[str]
+    spark: SparkSession, folder: str, schema: str, key: list[str], order: list[str], **layout
 ) -> MergedTable:
     """A table that keeps, for each ``key``, the row that is greatest in ``order``."""
-    return MergedTable(spark, folder, schema, key, partial(newest, key=key, order=order))
+    return MergedTable(spark, folder, schema, key, partial(newest, key=key, order=order), **layout)
 
 
 def current_orders(spark: SparkSession, output_dir: str) -> MergedTable:

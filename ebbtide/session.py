@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # Results never depend on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +23,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Stream state grows with the customer base, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
+    STATE_STORE_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
@@ -38,7 +40,7 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Model fits and report writes are chains of short stages, which leave a cluster mostly idle
+    Loads and reports are chains of short stages, which leave a cluster mostly idle
     when they run one after another. The threads inherit the caller's job group and pool.
     """
     with ThreadPoolExecutor(parallelism) as pool:

@@ -1,116 +1,208 @@
 """Parquet tables that grow by numbered increments and are never seen half written.
 
-Each increment goes to a new subfolder, which counts only once its marker file is there. Nothing
-is rewritten or removed, so a stop at any moment leaves the last complete table readable, and an
-increment whose number has been reached is not applied again. A table has one writer at a time.
+Each increment goes to a new subfolder, which counts only once the table's manifest lists it. Two
+manifest files are written in turn, so a stop at any moment leaves the last complete table readable,
+and an increment whose number has been reached is not applied again. Every few parts of one age are
+merged into an older one, so a table has few parts however long it has grown. It has one writer at
+a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import KW_ONLY, dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.functions.literals import small_table
-from ebbtide.storage import exists, join_path, list_names, write_text
+from ebbtide.storage import exists, folder_bytes, join_path, read_text, remove, write_text
 
-_MARKER = "_COMPLETE"
-_INCREMENT, _SNAPSHOT = "increment", "snapshot"
+_BUCKET = "bucket_no"
+_MAX_BUCKETS = 1 << 16
 
 
-@dataclass(frozen=True)
+class Part(NamedTuple):
+    """A subfolder, how often its rows have been merged, and how many buckets it is divided into."""
+
+    name: str
+    age: int
+    buckets: int
+
+
+class Manifest(NamedTuple):
+    """A table's parts, oldest first, with the number and the note of its latest increment."""
+
+    version: int = 0
+    number: int | None = None
+    note: str | None = None
+    parts: Sequence[Part] = ()
+
+
+@dataclass
 class AppendedTable:
-    """A table that holds all rows of all its increments."""
+    """A table that holds all rows of all its increments.
+
+    Attributes:
+        lookup_key: the columns by whose hash a part above ``bucket_bytes`` is divided into bucket
+            folders, so that :meth:`candidates` can skip most of it.
+        merge_width: the number of parts that are merged at once. If this object wrote them, it
+            removes them at the merge after that, which gives their readers time to finish.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
+    _: KW_ONLY
+    lookup_key: Sequence[str] = ()
+    bucket_bytes: int = 32 << 20
+    merge_width: int = 8
+    _written: set[str] = field(default_factory=set, init=False)
+    _opened: dict[Part, DataFrame] = field(default_factory=dict, init=False)
+
+    def manifest(self) -> Manifest:
+        """The latest manifest that was written whole."""
+        found = [Manifest()]
+        for path in map(self._manifest_path, (0, 1)):
+            if exists(self.spark, path) and folder_bytes(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    *head, parts = json.loads(read_text(self.spark, path))
+                    found.append(Manifest(*head, [Part(*part) for part in parts]))
+        return max(found, key=lambda manifest: manifest.version)
 
     def last_number(self) -> int | None:
         """The number of the latest complete increment."""
-        latest = next(self._complete_parts_newest_first(), None)
-        return None if latest is None else int(latest.split("-")[0])
+        return self.manifest().number
 
     def holds(self, number: int) -> bool:
         """Whether increment ``number`` has been added."""
         last = self.last_number()
         return last is not None and number <= last
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
+    def add(self, rows: DataFrame, number: int | None = None, note: str | None = None) -> None:
         """Add an increment, unless its ``number`` has been reached. By default it is the next."""
+        before = self.manifest()
         if number is None:
-            number = (self.last_number() or 0) + 1
-        if not self.holds(number):
-            self._write(rows, number, _INCREMENT)
+            number = (before.number or 0) + 1
+        if before.number is not None and number <= before.number:
+            return
+        parts = [*before.parts, self._write(rows, f"{number:020d}-increment")]
+        if self._buckets_for(parts[-1:]) > 1:
+            parts[-1] = self._rewrite(parts[-1:], number, age=0)
+        width, has_merged = self.merge_width, False
+        while len(parts) >= width and parts[-width].age == parts[-1].age:
+            parts[-width:] = [self._rewrite(parts[-width:], number, parts[-1].age + 1)]
+            has_merged = True
+        after = Manifest(before.version + 1, number, note, parts)
+        write_text(self.spark, self._manifest_path(after.version), json.dumps(after))
+
+        if has_merged:
+            for name in self._written - {part.name for part in [*before.parts, *parts]}:
+                remove(self.spark, join_path(self.folder, name))
+                self._written.remove(name)
 
     def read(self) -> DataFrame:
         """The table as of its latest complete increment."""
-        return self._read(self._current_parts())
-
-    def _complete_parts_newest_first(self) -> Iterator[str]:
-        for name in reversed(list_names(self.spark, self.folder)):
-            if exists(self.spark, join_path(self.folder, name, _MARKER)):
-                yield name
-
-    def _current_parts(self) -> list[str]:
-        """The complete subfolders from the latest snapshot on, oldest first."""
-        parts = []
-        for name in self._complete_parts_newest_first():
-            parts.append(name)
-            if _SNAPSHOT in name:
-                break
-        return parts[::-1]
-
-    def _read(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
+        return self._read(self.manifest().parts)
+
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """Stored rows, among which are all that share their ``lookup_key`` with a row of ``keys``.
+
+        Of a large part, only the buckets of those keys are read.
+        """
+        parts = self.manifest().parts
+        most = max((part.buckets for part in parts), default=1)
+        if most == 1:
+            return self._read(parts)
+        wanted = keys.select(self._bucket(most)).distinct().collect()
+        return self._read(parts, [bucket for (bucket,) in wanted])
+
+    def _manifest_path(self, version: int) -> str:
+        return join_path(self.folder, f"manifest-{version % 2}.json")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.lookup_key), buckets)
+
+    def _buckets_for(self, parts: Sequence[Part]) -> int:
+        """A power of two, so that a key's bucket among few follows from that among many."""
+        if not self.lookup_key:
+            return 1
+        size = sum(folder_bytes(self.spark, join_path(self.folder, part.name)) for part in parts)
+        return min(1 << (size // self.bucket_bytes).bit_length(), _MAX_BUCKETS)
+
+    def _read(self, parts: Sequence[Part], buckets: Sequence[int] | None = None) -> DataFrame:
+        small = [join_path(self.folder, part.name) for part in parts if part.buckets == 1]
+        reader = self.spark.read.schema(self.schema)
+        frames = [reader.parquet(*small)] if small else []
+        # Listing a large part is slow, so it stays open while it is in use.
+        self._opened = {
+            part: self._opened.get(part) or reader.parquet(join_path(self.folder, part.name))
+            for part in parts
+            if part.buckets > 1
+        }
+        for part, rows in self._opened.items():
+            if buckets is not None:
+                own = ", ".join(map(str, {-1, *(bucket % part.buckets for bucket in buckets)}))
+                rows = rows.where(f"{_BUCKET} IN ({own})")
+            frames.append(rows.drop(_BUCKET))
+        if not frames:
             return small_table(self.spark, [], self.schema).limit(0)
-        paths = [join_path(self.folder, name) for name in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return reduce(DataFrame.union, frames)
+
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        return self._read(parts)
+
+    def _rewrite(self, parts: Sequence[Part], number: int, age: int) -> Part:
+        label, buckets = f"{number:020d}-merged", self._buckets_for(parts)
+        rows = self._merged(parts)
+        return self._write(rows, label, age, 1 if buckets > 1 and rows.isEmpty() else buckets)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        path = join_path(self.folder, f"{number:020d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        write_text(self.spark, join_path(path, _MARKER))
+    def _write(self, rows: DataFrame, label: str, age: int = 0, buckets: int = 1) -> Part:
+        part = Part(f"{label}-{uuid.uuid4().hex}", age, buckets)
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        writer = rows.write.partitionBy(_BUCKET) if buckets > 1 else rows.write
+        writer.parquet(join_path(self.folder, part.name))
+        self._written.add(part.name)
+        return part
 
 
-@dataclass(frozen=True)
+@dataclass
 class MergedTable(AppendedTable):
     """A table with one row per ``key``, into which increments are merged.
 
     ``combine`` reduces rows to one per key and must not care how they are grouped or ordered.
-    A merge then only has to write its own rows, and readers combine them with the rest. After
-    ``max_increments`` merges the whole table is written as a new snapshot, and the subfolders
-    that sort before it may be expired.
+    A merge then only has to write its own rows, and readers combine them with the rest.
     """
 
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    max_increments: int = 8
 
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert the rows with new keys and combine the others with the stored ones."""
-        self.add(self.combine(rows), number)
+        """Insert the rows with new keys and combine the others with the stored ones.
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """:meth:`merge` for rows that already are one per key."""
-        super().add(rows, number)
-        if sum(_INCREMENT in name for name in self._current_parts()) >= self.max_increments:
-            self._write(self.read(), self.last_number(), _SNAPSHOT)
+        For rows that already are one per key, :meth:`add` does the same.
+        """
+        self.add(self.combine(rows), number)
 
     def versions(self) -> DataFrame:
-        """The stored rows before combining, for readers that first narrow them down by key."""
+        """The stored rows before combining, as :meth:`candidates` also gives them."""
         return super().read()
 
     def read(self) -> DataFrame:
-        """The current row of every key. Snapshot rows that no increment touches pass through."""
-        parts = self._current_parts()
-        if len(parts) <= 1:
-            return self._read(parts)
-        if _SNAPSHOT not in parts[0]:
-            return self.combine(self._read(parts))
-        snapshot, changes, key = self._read(parts[:1]), self._read(parts[1:]), list(self.key)
-        touched = snapshot.join(changes, key, "left_semi").select(*snapshot.columns)
-        untouched = snapshot.join(changes, key, "left_anti")
+        """The current row of every key. Old rows that no later part touches pass through."""
+        parts = self.manifest().parts
+        if len(parts) <= 1 or not parts[0].age:
+            return self._merged(parts)
+        oldest, changes, key = self._read(parts[:1]), self._read(parts[1:]), list(self.key)
+        touched = oldest.join(changes, key, "left_semi").select(*oldest.columns)
+        untouched = oldest.join(changes, key, "left_anti")
         return self.combine(touched.unionByName(changes)).unionByName(untouched)
+
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        return self.combine(self._read(parts)) if len(parts) > 1 else self._read(parts)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[DataFrame] | None] = ContextVar("checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -32,7 +37,27 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _short_lived.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that :func:`materialize` wrote in it.
+
+    Unless a session is set up to clean them, a stream would leave some behind with every batch.
+    """
+    made: list[DataFrame] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for stored in made:
+            checkpoint = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+            remove(stored.sparkSession, checkpoint.get())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -65,12 +90,16 @@ def reads_from(rows: DataFrame, folder: str) -> bool:
     return any(_host_and_path(file).startswith(inside) for file in rows.inputFiles())
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``, sorted; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run made itself."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:

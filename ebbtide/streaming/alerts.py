@@ -3,7 +3,8 @@
 Event-time timers need a watermark, and a watermark would drop the late orders that have to
 withdraw an alert. So the state is a stored table instead, with each customer's first and last
 order per churn period. Every batch works out the alerts of just those customers who have new
-orders or whose silence the clock has passed, and stores what differs from before.
+orders or whose silence the clock has passed, and stores what differs from before. The tables are
+bucketed by customer, and open silences by the day they began, so a batch reads only its own share.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ebbtide.jobs.upserts import newest_table
 from ebbtide.operators.activity import add_up_activity, period_activity, spells
 from ebbtide.operators.cleaning import usable_orders
 from ebbtide.operators.joins import broadcast_if_small
-from ebbtide.sources.incremental import MergedTable
+from ebbtide.sources.incremental import AppendedTable, MergedTable
 from ebbtide.storage import join_path, materialize
 from ebbtide.streaming.files import start
 
@@ -45,6 +46,13 @@ class InactivityAlerts:
             "last_order timestamp_ntz, n_orders bigint",
             _ACTIVITY_KEY,
             lambda rows: add_up_activity(rows, *_ACTIVITY_KEY),
+            lookup_key=["customer_id"],
+        )
+        self.silences = AppendedTable(
+            spark,
+            join_path(self.folder, "silences"),
+            "customer_id bigint, last_order timestamp_ntz, day date",
+            lookup_key=["day"],
         )
         self.alerts = newest_table(
             spark,
@@ -53,6 +61,7 @@ class InactivityAlerts:
             "returned_at timestamp_ntz, change string, batch bigint",
             _ALERT_KEY,
             ["batch"],
+            lookup_key=["customer_id"],
         )
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -69,24 +78,35 @@ class InactivityAlerts:
         In this order, a batch that is repeated after a stop still finds the state before it.
         """
         arrived = materialize(period_activity(usable_orders(batch), self.period_days))
+        noted = self.activity.manifest().note
+        old_clock = noted and datetime.fromisoformat(noted)
+        clock = arrived.agg(F.greatest(F.max("last_order"), timestamp(old_clock))).first()[0]
         if not self.alerts.holds(number):
-            changes = self._changes(arrived).withColumn("batch", F.lit(number).cast("long"))
-            self.alerts.add(changes, number)
-        self.activity.add(arrived, number)
-
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        is_new, last_order = F.col("is_new"), F.col("last_order")
-        alert_at = last_order + days(self.period_days)
-        activity = self.activity.versions().withColumn("is_new", F.lit(False))
-        activity = activity.unionByName(arrived.withColumn("is_new", F.lit(True)))
-        clocks = activity.agg(F.max(F.when(~is_new, last_order)), F.max(last_order))
-        old_clock, clock = clocks.first()
-
-        falls_due = (alert_at > timestamp(old_clock)) & (alert_at <= timestamp(clock))
-        affected = activity.where(is_new | falls_due).select("customer_id").distinct()
-        affected = broadcast_if_small(affected)
-        now = self._alerts_at(clock, activity.join(affected, "customer_id", "left_semi"))
-        stored = self.alerts.versions().join(affected, "customer_id", "left_semi")
+            changes = self._changes(arrived, old_clock, clock)
+            self.alerts.add(changes.withColumn("batch", F.lit(number).cast("long")), number)
+        last_order = F.col("last_order")
+        still_open = arrived.where(last_order + days(self.period_days) > timestamp(clock))
+        began = last_order.cast("date").alias("day")
+        self.silences.add(still_open.select("customer_id", last_order, began), number)
+        self.activity.add(arrived, number, note=clock and clock.isoformat())
+
+    def _falling_due(self, old_clock: datetime | None, clock: datetime | None) -> DataFrame:
+        """The customers with a silence that reached a whole period between the two moments."""
+        after, until = (timestamp(moment) - days(self.period_days) for moment in (old_clock, clock))
+        each_day = F.explode(F.sequence(after.cast("date"), until.cast("date"))).alias("day")
+        silences = self.silences.candidates(self.silences.spark.range(1).select(each_day))
+        began = F.col("last_order")
+        return silences.where((began > after) & (began <= until)).select("customer_id")
+
+    def _changes(
+        self, arrived: DataFrame, old_clock: datetime | None, clock: datetime | None
+    ) -> DataFrame:
+        alert_at = F.col("last_order") + days(self.period_days)
+        affected = arrived.select("customer_id").union(self._falling_due(old_clock, clock))
+        affected = broadcast_if_small(affected.distinct())
+        known = self.activity.candidates(affected).join(affected, "customer_id", "left_semi")
+        now = self._alerts_at(clock, known.unionByName(arrived))
+        stored = self.alerts.candidates(affected).join(affected, "customer_id", "left_semi")
         before = _standing(self.alerts.combine(stored)).select(
             *_ALERT_KEY, F.col("returned_at").alias("stored_return"), F.lit(True).alias("stored")
         )

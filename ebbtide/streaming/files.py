@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbtide.session import SESSION_SETTINGS, STATE_STORE_SETTING
 from ebbtide.sources.schemas import Table
-from ebbtide.sources.tables import parquet_path, read_table
-from ebbtide.storage import exists, join_path, require, scratch_folder
+from ebbtide.sources.tables import check_columns, parquet_path, read_table
+from ebbtide.storage import exists, join_path, require, scratch_folder, short_lived_checkpoints
 
 REPLAY_BATCHES = 3
 
@@ -23,7 +24,8 @@ def read_inbox(
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(require(spark, inbox, f"{table.name} inbox"))
+    check_columns(spark, require(spark, inbox, f"{table.name} inbox"), table)
+    return reader.parquet(inbox)
 
 
 def replay(
@@ -53,13 +55,26 @@ def start(
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it works
     through what has arrived and ends. After a stop, the last batch may be handed over again under
-    the same number.
+    the same number. State is kept on disk, unless the session has chosen a state store itself.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_checkpoints():
+            handle_batch(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", join_path(folder, "progress"))
         .trigger(**trigger)
-        .start()
     )
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE_SETTING, None):
+        return writer.start()
+    # A query copies the settings when it starts, so the session can have its own back at once.
+    settings.set(STATE_STORE_SETTING, SESSION_SETTINGS[STATE_STORE_SETTING])
+    try:
+        return writer.start()
+    finally:
+        settings.unset(STATE_STORE_SETTING)

@@ -2,11 +2,13 @@
 
 A row may be delivered again at any time, so no watermark could ever release deduplication state.
 None is kept. A copy has the same ``loaded_at`` as its original, so each batch is compared only
-with the stored rows of its own load times, which Parquet statistics find without a full read.
+with the stored rows of its own load times, by which the stored tables are bucketed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +38,9 @@ class OrderIngest:
         delivered = ", ".join(f"{name} {DELIVERED_ORDERS.types[name]}" for name in _CLEANED)
         landed = f"{DELIVERED_ORDERS.schema}, is_late boolean, delivered struct<{delivered}>"
         quarantined = f"{DELIVERED_ORDERS.schema}, reason string"
-        self.landed = AppendedTable(spark, join_path(self.folder, "landed"), landed)
-        self.quarantine = AppendedTable(spark, join_path(self.folder, "quarantine"), quarantined)
+        table = partial(AppendedTable, spark, lookup_key=["loaded_at"])
+        self.landed = table(join_path(self.folder, "landed"), landed)
+        self.quarantine = table(join_path(self.folder, "quarantine"), quarantined)
 
     def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, landing a stream of raw orders."""
@@ -65,9 +68,9 @@ class OrderIngest:
         columns = DELIVERED_ORDERS.columns
         as_delivered = {name: F.col(f"delivered.{name}") for name in _CLEANED}
         seen = (
-            self.landed.read()
+            self.landed.candidates(loads)
             .withColumns(as_delivered)
-            .unionByName(self.quarantine.read(), allowMissingColumns=True)
+            .unionByName(self.quarantine.candidates(loads), allowMissingColumns=True)
             .where(F.col("loaded_at").between(timestamp(first), timestamp(last)))
             .join(loads, "loaded_at", "left_semi")
             .select(*columns, F.lit(True).alias("seen"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import Inputs
 from ebbtide.models.classifier import ChurnModel
-from ebbtide.operators.features import request_features
+from ebbtide.operators.feature_store import FeatureStore
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.incremental import AppendedTable
@@ -19,15 +19,19 @@ from ebbtide.streaming.files import start
 
 
 class RequestScoring:
-    """The answers under ``output_dir/request_scoring``, by the model saved in ``output_dir``."""
+    """The answers under ``output_dir/request_scoring``, by the model saved in ``output_dir``.
+
+    The orders are read once, when the job is made. A batch reads only its customers' totals.
+    """
 
     def __init__(self, inputs: Inputs, output_dir: str):
         spark = inputs.customers.sparkSession
-        self.inputs = inputs
         self.model = ChurnModel.load(spark, layout.model_folder(output_dir))
         self.folder = join_path(output_dir, "request_scoring")
         schema = f"{FEATURE_REQUESTS.schema}, scored boolean, {SCORE} double, risk_bucket string"
-        self.answers = AppendedTable(spark, join_path(self.folder, "answers"), schema)
+        answers_folder = join_path(self.folder, "answers")
+        self.answers = AppendedTable(spark, answers_folder, schema, lookup_key=["request_id"])
+        self.store = FeatureStore(*inputs)
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, answering a stream of requests."""
@@ -42,11 +46,11 @@ class RequestScoring:
         if self.answers.holds(number):
             return
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = self.answers.read().where(F.col("request_id").between(lowest, highest))
+        in_range = F.col("request_id").between(lowest, highest)
+        answered = self.answers.candidates(batch).where(in_range)
         requests = materialize(batch.distinct().join(answered, "request_id", "left_anti"))
 
-        history, customers = self.inputs
-        features = request_features(requests, history.orders, customers, self.model.features)
+        features = self.store.request_features(requests, self.model.features)
         scores = self.model.score(features).select("request_id", SCORE)
         answers = requests.join(scores, "request_id", "left")
         self.answers.add(as_predictions(answers.withColumn("scored", F.isnotnull(SCORE))), number)

@@ -7,11 +7,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide import storage
 from ebbtide.jobs import upserts
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.jobs.publish import publish_runs
 from ebbtide.operators.features import feature_matrix
 from ebbtide.plans import incremental, shop
+from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, PROFILE_UPDATES, SCORE_LOG
 from ebbtide.sources.tables import read_table
 from tests.odd_shop import CUTOFF, START
@@ -32,7 +34,7 @@ def test_order_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_pa
     deliveries = scattered(read_table(spark, odd_dir, DELIVERED_ORDERS), 9)
     for delivery in deliveries + deliveries[:1]:
         table.merge(delivery)
-    assert len(list(tmp_path.glob("current_orders/*snapshot*"))) == 1
+    assert len(list(tmp_path.glob("current_orders/*merged*"))) == 1
     assert_same_rows(table.read(), run_sql(incremental.CURRENT_ORDERS_SQL, odd_dir))
 
 
@@ -44,11 +46,39 @@ def test_a_failed_merge_leaves_the_last_complete_table(spark, tmp_path):
         table.merge(correction.withColumn("price", F.raise_error("stopped").cast("double")))
     # What a stop between writing the files and marking them complete leaves behind.
     correction.write.parquet(f"{table.folder}/{2:020d}-increment-unfinished")
+    (tmp_path / "current_orders" / "manifest-0.json").write_text("[2, 2, null, [")
     assert [row.total_value for row in table.read().collect()] == [5.0]
     table.merge(correction)
     assert [row.total_value for row in table.read().collect()] == [6.0]
 
 
+def test_a_table_has_few_parts_and_calls_however_long_it_has_grown(spark, tmp_path, monkeypatch):
+    calls, resolve = [], storage._resolve
+    monkeypatch.setattr(storage, "_resolve", lambda *args: calls.append(args) or resolve(*args))
+    table, calls_to_read = AppendedTable(spark, str(tmp_path), "id bigint", merge_width=3), set()
+    (tmp_path / "not-ours").mkdir()
+    for number in range(20):
+        table.add(spark.range(number, number + 1, numPartitions=1), number)
+        calls.clear()
+        rows = table.read()
+        calls_to_read.add(len(calls))
+    assert sorted(row.id for row in rows.collect()) == list(range(20))
+    assert [part.age for part in table.manifest().parts] == [2, 2, 0, 0]
+    assert max(calls_to_read) == 6
+    assert len(list(tmp_path.glob("0*"))) < 12 and (tmp_path / "not-ours").exists()
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), "id bigint", lookup_key=["id"], bucket_bytes=8000)
+    table.add(spark.range(20_000, numPartitions=2))
+    table.add(spark.range(5_000, numPartitions=1))
+    assert [part.buckets for part in table.manifest().parts] == [16, 4]
+    found = table.candidates(spark.range(7, 8))
+    assert found.where("id = 7").count() == 2
+    assert found.select(F.input_file_name()).distinct().count() == 2
+    assert table.candidates(spark.range(0)).isEmpty() and table.read().count() == 25_000
+
+
 def test_profile_updates_survive_a_restart_from_the_top(spark, odd_dir, tmp_path, caplog):
     batches = scattered(read_table(spark, odd_dir, PROFILE_UPDATES), 2)
     with caplog.at_level("INFO", "ebbtide"):

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ebbtide.plans import incremental
+from ebbtide.operators.feature_store import FeatureStore
+from ebbtide.plans import features, incremental, shop
 from ebbtide.sources import incremental as tables
-from ebbtide.sources.schemas import DELIVERED_ORDERS
-from ebbtide.storage import write_text
+from ebbtide.sources.schemas import DELIVERED_ORDERS, FEATURE_REQUESTS
+from ebbtide.sources.tables import read_table
+from ebbtide.storage import exists, materialize, short_lived_checkpoints, write_text
 from ebbtide.streaming.aggregates import CustomerState, TrailingWindows
 from ebbtide.streaming.alerts import InactivityAlerts
 from ebbtide.streaming.files import read_inbox, replay
@@ -28,12 +30,12 @@ JOBS = {
 
 @dataclass
 class CrashAfterCommit:
-    """Stands in for the writer of commit markers, and fails right after a given one."""
+    """Stands in for the writer of manifests, and fails right after a given one."""
 
     commits_left: int
 
-    def __call__(self, spark, location):
-        write_text(spark, location)
+    def __call__(self, spark, location, text):
+        write_text(spark, location, text)
         self.commits_left -= 1
         if self.commits_left == 0:
             raise RuntimeError("crash")
@@ -97,3 +99,33 @@ def test_an_alert_is_raised_corrected_and_withdrawn(spark, tmp_path):
     assert changes_after(2, 1, 120) == [(1, "corrected", day(90), day(120))]
     assert changes_after(3, 1, 60) == [(1, "withdrawn", day(90), None)]
     assert job.read().isEmpty()
+
+
+def test_alerts_are_the_same_from_bucketed_and_merged_tables(spark, odd_dir, tmp_path):
+    job = InactivityAlerts(spark, str(tmp_path))
+    orders = read_table(spark, odd_dir, DELIVERED_ORDERS)
+    for table in (job.activity, job.alerts, job.silences):
+        table.bucket_bytes, table.merge_width = 2000, 2
+    for number, third in enumerate(["< '1969-10-01'", "< '1970-03-01'", "IS NOT NULL"]):
+        job.handle_batch(orders.where(f"order_date {third}"), number)
+        orders = orders.where(f"NOT order_date {third}")
+    assert job.activity.manifest().parts[0].buckets > 1
+    assert_same_rows(job.read(), run_sql(incremental.INACTIVITY_ALERTS_SQL, odd_dir))
+
+
+def test_stored_totals_give_the_features_without_the_orders(spark, shop_dir):
+    history, customers = shop.inputs(spark, shop_dir)
+    store = FeatureStore(history, customers, bucket_bytes=200_000)
+    assert history.hot_accounts and store.totals.manifest().parts[0].buckets > 1
+    found = store.request_features(read_table(spark, shop_dir, FEATURE_REQUESTS))
+    assert not any("shop_orders" in name for name in found.inputFiles())
+    assert_same_rows(found, run_sql(features.REQUEST_FEATURES_SQL, shop_dir))
+
+
+def test_a_batch_leaves_no_checkpoints_behind(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_checkpoints():
+        passing = materialize(lasting.where("id > 0"))
+        location = passing._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        assert exists(spark, location)
+    assert not exists(spark, location) and lasting.count() == 3
