@@ -125,12 +125,13 @@ def _test_reports(
             **errors,
             "coverage": F.lit(coverage.coverage),
             "adversarial_auc": F.lit(shift_auc).cast("double"),
-            "train_test_roc_gap": F.lit(on_train.roc_auc) - F.col("roc_auc"),
         }
     )
+    gap = F.lit("train_test_roc_gap"), F.lit(on_train.roc_auc).cast("double"), F.col("roc_auc")
     verdicts = gates.apply_gates(
         gates.measurements(measured, [], *measured.columns),
-        gates.comparison_measurements(compare_metrics(of_model, of_rule), []),
+        gates.difference(of_model, [], *gap),
+        *gates.comparison_measurements(compare_metrics(of_model, of_rule), []),
         thresholds=thresholds,
     )
     metrics = of_model.select(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.literals import for_each
+from ebbtide.storage import materialize
 
 
 class Gate(NamedTuple):
@@ -43,15 +44,20 @@ def measurements(rows: DataFrame, by: list[str], *columns: str) -> DataFrame:
     return rows.unpivot(by, list(columns), "measurement", "measured")
 
 
-def comparison_measurements(comparison: DataFrame, by: list[str]) -> DataFrame:
+def difference(rows: DataFrame, by: list[str], name: Column, of: Column, less: Column) -> DataFrame:
+    """The measurement ``of - less``, with both ``operands`` for its gate's message."""
+    operands = F.format_string("%.4f - %.4f = ", of, less).alias("operands")
+    return rows.select(*by, name.alias("measurement"), (of - less).alias("measured"), operands)
+
+
+def comparison_measurements(comparison: DataFrame, by: list[str]) -> list[DataFrame]:
     """The ``delta_`` and ``baseline_`` measurements in a model-baseline comparison."""
-    named = F.create_map(
-        F.concat(F.lit("delta_"), "metric"),
-        "delta",
-        F.concat(F.lit("baseline_"), "metric"),
-        "baseline_value",
-    )
-    return comparison.select(*by, F.explode(named).alias("measurement", "measured"))
+    comparison, baseline = materialize(comparison), F.col("baseline_value")
+    delta, of_baseline = (F.concat(F.lit(prefix), "metric") for prefix in ("delta_", "baseline_"))
+    return [
+        difference(comparison, by, delta, F.col("model_value"), baseline),
+        comparison.select(*by, of_baseline.alias("measurement"), baseline.alias("measured")),
+    ]
 
 
 def apply_gates(*measured: DataFrame, thresholds: Mapping[str, float] | None = None) -> DataFrame:
@@ -66,16 +72,18 @@ def apply_gates(*measured: DataFrame, thresholds: Mapping[str, float] | None = N
         {"gate_no": number, "check_name": name, "reads": measurement, "threshold": bounds[name]}
         for number, (name, measurement, _) in enumerate(GATES, 1)
     ]
-    rows = reduce(DataFrame.unionByName, measured)
-    by = rows.drop("measurement", "measured").columns
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measured)
+    by = rows.drop("measurement", "measured", "operands").columns
+    operands = F.coalesce("operands", F.lit("")) if "operands" in rows.columns else F.lit("")
 
     value, threshold = F.col("measured"), F.col("threshold")
     is_upper = F.col("check_name").startswith("max_")
     passed = F.when(is_upper, value <= threshold).otherwise(value >= threshold)
     passed = F.coalesce(passed & ~F.isnan(value), F.lit(False))
     message = F.format_string(
-        "%s: %.4f %s %s → %s",
+        "%s: %s%.4f %s %s → %s",
         "check_name",
+        operands,
         value,
         F.when(is_upper, "<=").otherwise(">="),
         threshold,
@@ -85,8 +93,8 @@ def apply_gates(*measured: DataFrame, thresholds: Mapping[str, float] | None = N
     return (
         rows.select("*", for_each(gates, schema))
         .where(F.col("measurement") == F.col("reads"))
-        .select(*by, "gate_no", "check_name", value, threshold)
         .withColumns({"passed": passed, "message": message})
+        .select(*by, "gate_no", "check_name", value, threshold, "passed", "message")
     )
 
 

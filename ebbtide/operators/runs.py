@@ -75,7 +75,7 @@ def run_gates(
     return gates.apply_gates(
         gates.measurements(metrics, RUN, "roc_auc", "brier_score", "ece"),
         gates.measurements(coverage, RUN, "coverage"),
-        gates.comparison_measurements(comparison, RUN),
+        *gates.comparison_measurements(comparison, RUN),
         thresholds=thresholds,
     ).drop("gate_no")
 

@@ -152,12 +152,16 @@ def quality_gates(
     return store.load("gates")
 
 
+def _shown(value: str) -> str:
+    return f"coalesce(printf('%.4f', round({value}, 4)), 'null')"
+
+
 QUALITY_GATES_SQL = f"""
     WITH comparison AS ({MODEL_COMPARISON_SQL}), metrics AS ({RUN_METRICS_SQL})
     SELECT model_name, cutoff, check_name, measured, bound::DOUBLE AS threshold,
         coalesce(if(sign = '<=', measured <= threshold, measured >= threshold), false) AS passed,
         concat(
-            check_name, ': ', coalesce(printf('%.4f', round(measured, 4)), 'null'), ' ', sign, ' ',
+            check_name, ': ', operands, {_shown("measured")}, ' ', sign, ' ',
             threshold, ' → ', if(passed, 'PASS', 'FAIL')
         ) AS message
     FROM (
@@ -177,4 +181,9 @@ QUALITY_GATES_SQL = f"""
         ('baseline_min_pr_auc', '>=', 0.40), ('baseline_min_precision', '>=', 0.55),
         ('baseline_min_recall', '>=', 0.55)
     ) gates(check_name, sign, bound) USING (check_name)
+    LEFT JOIN (
+        SELECT model_name, cutoff, 'ml_vs_baseline_' || metric AS check_name,
+            concat({_shown("model_value")}, ' - ', {_shown("baseline_value")}, ' = ') AS operands
+        FROM comparison
+    ) USING (model_name, cutoff, check_name)
 """

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from ebbtide.operators.gates import GATES, apply_gates, prediction_coverage
+from ebbtide.operators.gates import GATES, apply_gates, difference, prediction_coverage
 from tests.support import by_key, frame
 
 
@@ -49,6 +50,12 @@ def test_messages(spark):
     assert found["max_brier_score"].message == "max_brier_score: 0.3000 <= 0.25 → FAIL"
 
 
+def test_the_message_of_a_difference_shows_both_operands(spark):
+    gap = difference(spark.range(1), [], F.lit("train_test_roc_gap"), F.lit(0.95), F.lit(0.75))
+    message = "max_train_test_roc_gap: 0.9500 - 0.7500 = 0.2000 <= 0.15 → FAIL"
+    assert apply_gates(gap).first().message == message
+
+
 def test_thresholds_can_be_overridden_by_name(spark):
     gate = verdicts(spark, {"min_roc_auc": 0.9}, roc_auc=0.8)["min_roc_auc"]
     assert (gate.threshold, gate.passed) == (0.9, False)
