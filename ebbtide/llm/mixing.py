@@ -255,7 +255,7 @@ def _join_plan(ranked: DataFrame, plan: list[dict]) -> DataFrame:
 
 
 def _places() -> Column:
-    """A row for each copy of a document, with its ``epoch`` and ``place`` in its source's stream."""
+    """A row for each copy of a document, with its ``epoch`` and its ``place`` in the stream."""
     rank, cut, filler = F.col("rank"), F.col("cut"), F.array_position("fillers", F.col("rank"))
     last_rank = F.when(rank <= cut, rank).when(filler > 0, cut + filler)
     ranks = F.array_compact(F.array_append(F.array_repeat(rank, F.col("epochs")), last_rank))

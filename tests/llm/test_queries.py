@@ -2,6 +2,7 @@
 
 import html
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -82,8 +83,8 @@ def test_articles_are_what_the_sample_pages_declare(spark, shop_dir):
     assert in_any_order(queries.page_articles(spark, shop_dir)) == in_any_order(expected)
 
 
-def test_held_out_toxic_documents_are_found(spark, shop_dir):
-    folder = shop_dir.replace("sf0.01", "sf0.1")
+def test_held_out_toxic_documents_are_found(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = dict(stored(folder, "labels", "doc_id", "toxic"))
     outcomes = Counter()
     for row in queries.toxicity_scores(spark, folder).collect():
