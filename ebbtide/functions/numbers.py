@@ -1,8 +1,8 @@
 """Missing values, clipping, exact money sums and exact rounding.
 
-Money that will be rounded is summed as whole *units* of twelve decimal places, in 38-digit decimals.
-An amount counts as the decimal that it prints as. Sums of any real size are then exact, so they
-do not depend on the order of rows and a half cent is recognised as a tie.
+Money that will be rounded is summed in 38-digit decimals, as whole *units* of the twelfth decimal
+place. An amount counts as the decimal that it prints as. Sums of any real size are then exact, so
+they do not depend on the order of rows and a half cent is recognised as a tie.
 """
 
 from __future__ import annotations

@@ -1 +1 @@
-"""Fitting, tuning, applying and examining churn models with MLlib."""
+"""Fitting, tuning, applying and examining churn models."""

@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.session import SESSION_SETTINGS, STATE_STORE_SETTING
