@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.config import CAP_MULTIPLE, CAP_PERCENTILE, CHURN_PERIOD_DAYS, MIN_PRICE, MIN_QUANTITY
 from ebbtide.functions.numbers import at_least, at_most, nan_to_null, or_zero
 from ebbtide.operators.quantiles import MAX_COARSE_BINS, bin_summary, coarse_bin, exact_percentile
-from ebbtide.operators.skew import hot_in_sample, is_sampled, piece_count
+from ebbtide.operators.skew import MIN_SAMPLED_ROWS, hot_in_sample, is_sampled, piece_count
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ def clean_history(raw: DataFrame) -> OrderHistory:
             F.min("order_date").alias("earliest"),
             F.max("order_date").alias("latest"),
         )
+        .where(F.isnull("account") | (F.col("rows") >= MIN_SAMPLED_ROWS))
         .orderBy(F.isnotnull("account"), F.desc("rows"))
         .take(MAX_COARSE_BINS + pieces)
     )

@@ -50,7 +50,7 @@ class FeatureStore:
             .select("customer_id", F.col("day").cast("timestamp_ntz"))
         )
         marks = orders.select("customer_id", just_after).union(midnights).distinct()
-        totals = read_running_totals(orders, marks.withColumn("probe", F.lit(0)))
+        totals = read_running_totals(orders, marks.withColumn("probe", F.lit(0)), hot)
 
         def stored(rows: DataFrame, key: str) -> AppendedTable:
             spark, ddl = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))

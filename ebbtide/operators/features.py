@@ -19,6 +19,7 @@ from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import at_least, or_zero, rounded_money, rounded_ratio
 from ebbtide.functions.timestamps import month_number, month_start, timestamp, whole_days
 from ebbtide.operators.joins import fits_broadcast, look_up
+from ebbtide.operators.skew import hot_keys
 from ebbtide.operators.totals import (
     RECENT_MONTHS,
     first_trend_month,
@@ -147,6 +148,7 @@ def request_features(
     orders: DataFrame,
     customers: DataFrame,
     spec: FeatureSpec = DEFAULT_FEATURES,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """All features per distinct request with history, as of its own ``reference_date``.
 
@@ -156,7 +158,9 @@ def request_features(
     requested = lookups.select("customer_id")
     if fits_broadcast(requested):
         orders = orders.join(F.broadcast(requested), "customer_id", "left_semi")
-    totals = totals_per_lookup(orders, lookups, spec.windows, spec.trend_months)
+    if hot is not None:
+        hot = {*hot, *hot_keys(requested, "customer_id")}
+    totals = totals_per_lookup(orders, lookups, spec.windows, spec.trend_months, hot)
     return features_of_lookups(totals, lookups, customers, spec)
 
 

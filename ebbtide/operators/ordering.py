@@ -20,7 +20,7 @@ There are three ways in:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -171,14 +171,16 @@ class SortedGroups:
         return SortedGroups(self.ordinary.withColumns(columns), self.window, hot)
 
 
-def sort_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -> SortedGroups:
+def sort_groups(
+    rows: DataFrame, key: str, order: Sequence[Column | str], hot: Collection | None = None
+) -> SortedGroups:
     """Sort the rows of each ``key``, which must not be null, by ``order``.
 
     Ordinary groups are shuffled once, as for any window. Only the rows of hot keys pay for the
-    checkpoint and the second shuffle that slicing takes.
+    checkpoint and the second shuffle that slicing takes. Unless given, they are found by a scan.
     """
     window = Window.partitionBy(key).orderBy(*order)
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return SortedGroups(rows, window, None)
     is_hot = F.col(key).isin(list(hot))

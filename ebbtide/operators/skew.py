@@ -16,7 +16,7 @@ from ebbtide.config import SEED
 _SAMPLE_SHARE = 0.01
 
 # Fewer sampled rows than this say too little, and stand for a few thousand rows at most.
-_MIN_SAMPLED_ROWS = 10
+MIN_SAMPLED_ROWS = 10
 
 # A piece is a quarter of a task's fair share, so that pieces even out when dealt to tasks.
 _PIECES_PER_TASK = 4
@@ -34,7 +34,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """
     pieces = piece_count(rows)
     sample = rows.select(key).dropna().sample(_SAMPLE_SHARE, SEED)
-    sizes = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(pieces + 1))
+    telling = sample.rollup(key).count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    sizes = dict(telling.orderBy(F.desc("count")).take(pieces + 1))
     return hot_in_sample(sizes, sizes.pop(None, 0), pieces)
 
 
@@ -46,8 +47,4 @@ def is_sampled() -> Column:
 def hot_in_sample(sizes: Mapping[object, int], sampled: int, pieces: int) -> dict[object, int]:
     """:func:`hot_keys` from the ``sizes`` of the largest keys among so many ``sampled`` rows."""
     piece_size = sampled / pieces
-    return {
-        value: math.ceil(size / piece_size)
-        for value, size in sizes.items()
-        if size > piece_size and size >= _MIN_SAMPLED_ROWS
-    }
+    return {key: math.ceil(size / piece_size) for key, size in sizes.items() if size > piece_size}

@@ -162,6 +162,7 @@ def totals_per_lookup(
     lookups: DataFrame,
     windows: Sequence[int] = TRAILING_WINDOWS,
     trend_months: int = TREND_MONTHS,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """Add totals to the distinct rows of ``lookups``, each at its own ``cutoff``.
 
@@ -169,7 +170,8 @@ def totals_per_lookup(
     every moment where a window or month starts or ends. The probe reads the running totals
     there, and the sum over any span is the difference of two readings.
     """
-    return totals_from_probes(partial(read_running_totals, orders), lookups, windows, trend_months)
+    read = partial(read_running_totals, orders, hot=hot)
+    return totals_from_probes(read, lookups, windows, trend_months)
 
 
 def totals_from_probes(
@@ -220,7 +222,9 @@ def totals_from_probes(
     )
 
 
-def read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
+def read_running_totals(
+    orders: DataFrame, probes: DataFrame, hot: Collection[int] | None = None
+) -> DataFrame:
     """The probes, each with its customer's lifetime totals strictly before its ``moment``."""
     events = orders.select("customer_id", F.col("order_date").alias("moment"), "total_value")
     amount, is_order = F.col("total_value"), F.col("probe").isNull()
@@ -230,6 +234,7 @@ def read_running_totals(orders: DataFrame, probes: DataFrame) -> DataFrame:
         events.unionByName(probes, allowMissingColumns=True),
         "customer_id",
         ["moment", F.col("probe").asc_nulls_last()],
+        hot,
     )
     return (
         timeline.scan(

@@ -170,7 +170,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, customers = shop.inputs(spark, data_dir)
     requests = read_table(spark, data_dir, FEATURE_REQUESTS)
-    return features.request_features(requests, history.orders, customers)
+    return features.request_features(requests, history.orders, customers, hot=history.hot_accounts)
 
 
 _REQUESTS = "SELECT DISTINCT * RENAME (reference_date AS cutoff) FROM feature_requests"
