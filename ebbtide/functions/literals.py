@@ -32,5 +32,9 @@ def translate(value: Column, table: Mapping[object, float], default: float) -> C
     """The entry of ``table`` for ``value``, or ``default`` if it has none."""
     if not table:
         return F.lit(default)
-    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    keys = F.lit(list(table))
+    if isinstance(next(iter(table)), int):
+        # Spark casts the value to the keys' type, which for small numbers would be too narrow.
+        keys = keys.cast("array<long>")
+    entries = F.map_from_arrays(keys, F.lit(list(table.values())))
     return F.coalesce(entries[value], F.lit(default))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators import ordering
-from ebbtide.operators.joins import fits_broadcast, look_up
+from ebbtide.operators.joins import fits_broadcast, look_up, salted_left_join
 from ebbtide.operators.skew import hot_keys
 from tests.support import assert_same_rows, frame
 
@@ -105,3 +105,10 @@ def test_the_broadcast_check_counts_text(spark):
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(2_000_000))
     assert not fits_broadcast(spark.range(100).select(long_text))
+
+
+def test_a_small_hot_key_can_be_salted_among_large_keys(spark):
+    facts = frame(spark, "key bigint", [(0,), (0,), (2**62,)])
+    names = frame(spark, "key bigint, name string", [(0, "small"), (2**62, "large")])
+    joined = salted_left_join(facts, names, "key", {0: 3})
+    assert sorted(joined.collect()) == [(0, "small"), (0, "small"), (2**62, "large")]
