@@ -58,7 +58,7 @@ def write_parquet(rows: DataFrame, location: str, compression: str) -> None:
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and have Spark drop the shuffle files behind them at once.
 
-    Spark would keep those until the driver next collects its garbage.
+    Spark would keep those until its next garbage collection.
     """
     stored = materialize(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
