@@ -17,14 +17,20 @@ from ebbtide.storage import join_path, scratch_folder, write_bytes
 # Lists, NumPy arrays or Arrow arrays of one length, by column name.
 Columns = Mapping[str, object]
 
+# Long texts fill Spark's default batches to 64 MB, of which a task holds several copies off-heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 << 20
+
 _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on every executor, once per application.
 
-    Nothing is needed when it was itself loaded from an archive, as with ``--py-files``.
+    Nothing is sent when it was itself loaded from an archive, as with ``--py-files``. A session
+    that has set no limit on the bytes of an Arrow batch also gets one.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package, context = Path(__file__).parent, spark.sparkContext
     if context.applicationId in _shipped_to or not package.is_dir():
         return
@@ -48,6 +54,7 @@ def map_batches(
     def run(batches):
         for columns in function(batch for batch in batches if batch.num_rows):
             yield from _table(columns, layout).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
