@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import batched, chain
 
 import numpy as np
@@ -42,11 +41,10 @@ class TextEncoder:
             word then has the same ids wherever it stands, so a worker tokenizes it only once.
     """
 
-    definition: Broadcast = field(compare=False)
+    vocabulary: Broadcast[_Vocabulary]
     end_id: int
     dtype: str
     by_word: bool
-    identity: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> TextEncoder:
@@ -57,26 +55,35 @@ class TextEncoder:
         dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         probe = pa.array([_PROBE])
         by_word = _WordCache(tokenizer, dtype)(probe) == _tokenize(tokenizer, dtype, probe)
-        return cls(spark.sparkContext.broadcast(tokenizer.to_str()), end_id, dtype, by_word)
+        vocabulary = _Vocabulary(tokenizer.to_str(), dtype, by_word)
+        return cls(spark.sparkContext.broadcast(vocabulary), end_id, dtype, by_word)
 
     def encode_chunks(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Each chunk of rows, the ids of its ``text`` column end to end, and each row's offset."""
-        encode = _loaded(self)
+        encode = self.vocabulary.value.encode
         for chunk in chunks(batches):
             lists = encode(chunk["text"])
             ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
             yield chunk, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
-def _loaded(encoder: TextEncoder) -> Callable[[pa.Array], pa.Array]:
-    """The function from texts to lists of ids, which a Python worker keeps from task to task."""
-    # Spark gives a task one core; the library would start a thread on each.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    loaded = Tokenizer.from_str(encoder.definition.value), encoder.dtype
-    return _WordCache(*loaded) if encoder.by_word else partial(_tokenize, *loaded)
+@dataclass
+class _Vocabulary:
+    """A broadcast value, which a Python worker keeps just as long as its tasks go on using it."""
+
+    definition: str
+    dtype: str
+    by_word: bool
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.Array]:
+        """The function from texts to lists of ids."""
+        # Spark gives a task one core; the library would start a thread on each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        loaded = Tokenizer.from_str(self.definition), self.dtype
+        return _WordCache(*loaded) if self.by_word else partial(_tokenize, *loaded)
 
 
 def _tokenize(tokenizer: Tokenizer, dtype: str, texts: pa.Array) -> pa.Array:
