@@ -15,6 +15,10 @@ from ebbtide.sources.schemas import Table
 from ebbtide.storage import exists, join_path
 
 
+class MissingColumns(ValueError):
+    """An input lacks columns that its table declares."""
+
+
 def parquet_path(folder: str, table: Table) -> str:
     """Where ``folder`` keeps the Parquet form of ``table``."""
     return join_path(folder, f"{table.name}.parquet")
@@ -32,27 +36,47 @@ def read_table(
     * ``shop_orders.csv``, ``orders.csv`` or ``orders_csv.parquet``: raw CSV, whose malformed
       lines are saved in ``reports`` as ``shop_orders_set_aside``.
 
-    A Parquet table that lacks a declared column, or a CSV file with another header, is an error.
+    A table that lacks a declared column, or a raw CSV file with another header, is an error.
     """
     if exists(spark, parquet_path(folder, table)):
-        check_columns(spark, parquet_path(folder, table), table)
-        stored = spark.read.schema(table.schema).parquet(parquet_path(folder, table))
-        return stored if stored.columns == table.columns else stored.select(*table.columns)
+        return read_delivery(spark, parquet_path(folder, table), table)
     if exists(spark, join_path(folder, table.name)):
-        return read_csv(spark, join_path(folder, table.name), table)
+        return read_delivery(spark, join_path(folder, table.name), table, "csv")
     return read_raw_table(spark, folder, table, reports)
 
 
-def check_columns(spark: SparkSession, location: str, table: Table) -> None:
-    """Raise if the Parquet data lacks a column of ``table``, which Spark would read as nulls."""
+def read_delivery(
+    spark: SparkSession, location: str, table: Table, file_format: str = "parquet"
+) -> DataFrame:
+    """The columns of ``table``, by exact name, from Parquet or headered CSV that may have more."""
+    delivered = check_columns(spark, location, table, file_format)
+    if file_format == "csv":
+        types = {name: table.types.get(name, "string") for name in delivered}
+        as_delivered = Table(table.name, {f"`{name}`": kind for name, kind in types.items()})
+        return read_csv(spark, location, as_delivered).select(*table.columns)
+    return spark.read.schema(table.schema).parquet(location).select(*table.columns)
+
+
+def check_columns(
+    spark: SparkSession, location: str, table: Table, file_format: str = "parquet"
+) -> list[str]:
+    """The delivered columns. Spark would read an absent one as nulls, so that is an error."""
+    delivered = delivered_columns(spark, location, table, file_format)
+    if missing := [name for name in table.columns if name not in delivered]:
+        raise MissingColumns(f"{location} lacks the columns {missing}; it has {delivered}")
+    return delivered
+
+
+def delivered_columns(
+    spark: SparkSession, location: str, table: Table, file_format: str
+) -> list[str]:
+    """The column names in the files themselves; the declared ones while there are no files."""
     try:
-        stored = spark.read.parquet(location).columns
+        return spark.read.load(location, file_format, header=True).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
+            return table.columns
         raise
-    if missing := [name for name in table.columns if name not in map(str.lower, stored)]:
-        raise ValueError(f"{location} lacks the columns {missing}; it has {stored}")
 
 
 def read_raw_table(
