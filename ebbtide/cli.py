@@ -14,8 +14,10 @@ from ebbtide import config
 from ebbtide.jobs import publish, upserts
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.jobs.dashboard import build_dashboard
+from ebbtide.jobs.deliveries import load_delivery
 from ebbtide.jobs.end_to_end import train_and_predict
 from ebbtide.jobs.inputs import load_inputs
+from ebbtide.jobs.monthly import score_monthly
 from ebbtide.jobs.predict import predict
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
@@ -35,6 +37,7 @@ from ebbtide.streaming.scoring import RequestScoring
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+DELIVERED_TABLES = {"orders": schemas.ORDERS, "customers": schemas.CUSTOMERS}
 ORDER_STREAMS = {
     "ingest": OrderIngest,
     "customer-state": CustomerState,
@@ -104,6 +107,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--cutoff", **moment, action="append", help="default: the last twelve month starts")
     option("--redo", action="store_true", help="also replace cutoffs that are complete")
 
+    option = command("monthly", _monthly)
+    option("--model", required=True, help="folder of a saved model")
+    option("--cutoff", **moment, action="append", required=True)
+    option("--redo", action="store_true", help="also replace runs that are complete")
+
+    option = command("load", _load)
+    option("table", choices=DELIVERED_TABLES)
+    option("--format", choices=["csv", "parquet"], default="parquet")
+
     command("publish", _publish)
     command("export", _export)
 
@@ -165,6 +177,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_features(inputs, args.output, args.cutoff, redo=args.redo)
 
 
+def _monthly(spark: SparkSession, args: Arguments) -> None:
+    """Add a scoring run per cutoff to a history, each from only the orders loaded by then."""
+    score_monthly(spark, args.input, args.model, args.output, args.cutoff, args.redo)
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Replace a stored table by the delivered files, unless they lack one of its columns."""
+    load_delivery(spark, args.input, args.format, DELIVERED_TABLES[args.table], args.output)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish each run in the score log as a CSV folder with risk buckets."""
     scores = valid_scores(read_table(spark, args.input, schemas.SCORE_LOG))

@@ -26,12 +26,15 @@ class Trees(NamedTuple):
 
     Node ``n`` sends a row to node ``2n + 2`` if its value of the ``feature`` is above the
     ``threshold``, and otherwise to ``2n + 1``. A node without a split has a ``gain`` of 0.
+    ``slope`` and ``curvature`` are the loss's derivatives, summed over each leaf's drawn rows.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     gain: np.ndarray
     leaf: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
     base: np.ndarray
 
     def sums(self, values: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
@@ -174,7 +177,7 @@ class _Grower:
 
         totals = [np.bincount(node, part, 1 << rules.max_depth) for part in (slope, curvature)]
         leaf = -rules.learning_rate * np.sign(totals[0]) * np.divide(*self._penalized(totals))
-        return (*map(np.concatenate, zip(*levels)), leaf), leaf[node]
+        return (*map(np.concatenate, zip(*levels)), leaf, *totals), leaf[node]
 
     def _histograms(
         self, node: np.ndarray, nodes: int, counted: np.ndarray, features: np.ndarray, *parts

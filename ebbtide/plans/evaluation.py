@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs import layout
-from ebbtide.operators import calibration, metrics, runs
+from ebbtide.operators import calibration, challenger, metrics, runs
 from ebbtide.operators.runs import RUN
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
@@ -250,3 +250,8 @@ def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     Applying it repairs an over- or underconfident model without reversing any of its rankings.
     """
     return calibration.isotonic_calibration(shop.outcomes(spark, data_dir), RUN)
+
+
+def challenger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model ranks the same customers better than another, with a 95% interval."""
+    return challenger.challenger_test(shop.outcomes(spark, data_dir))

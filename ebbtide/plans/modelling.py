@@ -8,13 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.functions.literals import small_table
+from ebbtide.functions.timestamps import latest_month_starts
 from ebbtide.jobs import layout
+from ebbtide.jobs.backfill import BACKFILL_MONTHS
 from ebbtide.jobs.end_to_end import train_and_predict
 from ebbtide.jobs.inputs import Inputs
+from ebbtide.jobs.monthly import known_history, score_monthly
 from ebbtide.jobs.predict import predict, score_customers
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
-from ebbtide.models import diagnostics
+from ebbtide.models import diagnostics, explaining
 from ebbtide.models.classifier import ChurnModel, fit_classifier
 from ebbtide.operators.datasets import labelled_dataset, training_data
 from ebbtide.operators.features import DEFAULT_FEATURES
@@ -24,7 +27,8 @@ from ebbtide.plans import shop
 from ebbtide.plans.datasets import LABELLED_DATASET_SQL
 from ebbtide.plans.evaluation import metrics_sql
 from ebbtide.session import concurrently
-from ebbtide.sources.schemas import FEATURE_REQUESTS
+from ebbtide.sources.schemas import DELIVERED_ORDERS, FEATURE_REQUESTS
+from ebbtide.sources.tables import read_table
 from ebbtide.storage import scratch_folder
 from ebbtide.streaming.files import replay
 from ebbtide.streaming.scoring import RequestScoring
@@ -154,6 +158,30 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the classifier as a table of tree nodes that other systems can audit and apply."""
+    store = layout.reports(spark, scratch_folder(spark, "trees"))
+    store.save("nodes", explaining.node_table(spark, _fit(shop.inputs(spark, data_dir))))
+    return store.load("nodes")
+
+
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature raises or lowers each customer's score, strongest reason first."""
+    data = training_data(*shop.inputs(spark, data_dir))
+    return explaining.explain_scores(fit_classifier(data.augmented), data.labelled)
+
+
+def monthly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve monthly runs of one model, each from only the orders loaded by then."""
+    history = shop.dated_history(spark, data_dir)
+    cutoffs = latest_month_starts(history.latest, BACKFILL_MONTHS)
+    orders = read_table(spark, data_dir, DELIVERED_ORDERS)
+    at_first = known_history(orders, min(cutoffs, default=None))
+    folder = _folder_with_model(Inputs(at_first, shop.customers(spark, data_dir)))
+    runs = scratch_folder(spark, "score-history")
+    return score_monthly(spark, data_dir, layout.model_folder(folder), runs, cutoffs)
+
+
 def _fit(inputs: Inputs) -> ChurnModel:
     return fit_classifier(training_data(*inputs).augmented)
 

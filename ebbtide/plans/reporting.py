@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.config import CHURN_PERIOD_DAYS
 from ebbtide.jobs.dashboard import build_dashboard
-from ebbtide.operators import risk, segments
+from ebbtide.operators import features, grading, risk, segments
 from ebbtide.operators.runs import RUN
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
@@ -212,3 +213,10 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The estimates have a standard error below 1%, and the order counts beside them are exact.
     """
     return segments.active_customers(shop.usable_orders(spark, data_dir))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's grades for recency, frequency and spend, and their segment's churn rate."""
+    history = shop.clean_history(spark, data_dir)
+    labelled = features.rfm_features(history.orders, history.cutoff(), CHURN_PERIOD_DAYS)
+    return grading.rfm_segments(labelled)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide import cli
 from ebbtide.jobs import end_to_end, layout
 from ebbtide.jobs.dashboard import build_dashboard
 from ebbtide.jobs.predict import predict
@@ -225,6 +227,17 @@ def test_every_scoring_reaches_the_dashboard_once(spark, odd_dir, model, data, o
     assert logged.count() == sum(run.customers_scored for run in runs.values())
 
 
+def test_monthly_scoring_resumes_and_redoes_only_the_runs_asked_for(spark, odd_dir, output_dir):
+    def files_after(*options):
+        folders = f"--input {odd_dir} --model {output_dir}/model --output {output_dir}/runs"
+        cli.main(["monthly", *folders.split(), *options])
+        return set(Path(output_dir).glob("runs/*/part-*"))
+
+    early, late = (f"--cutoff={moment}" for moment in (CUTOFF, LATEST))
+    first, resumed = files_after(early), files_after(early, late)
+    assert first < resumed and files_after(late, "--redo") & resumed == first
+
+
 def test_a_run_stopped_after_training_resumes_at_scoring(spark, odd_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
