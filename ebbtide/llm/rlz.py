@@ -2,75 +2,58 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, compress, count, pairwise
+from operator import ne
 
 Span = tuple[int, int]
 
 
 class Reference:
-    """Blocks of words under a suffix automaton, which accepts exactly their substrings."""
+    """Short blocks of words under a suffix array. No match runs from one block into the next."""
 
     def __init__(self, blocks: Iterable[Sequence[bytes]]):
-        moves, link, depth = [{}], [-1], [0]
-        last = 0
-        for block in blocks:
-            # No word is None, so no match runs from one block into the next.
-            for word in (*block, None):
-                state, last = last, len(moves)
-                moves.append({})
-                link.append(0)
-                depth.append(depth[state] + 1)
-                while state >= 0 and word not in moves[state]:
-                    moves[state][word] = last
-                    state = link[state]
-                if state < 0:
-                    continue
-                link[last] = known = moves[state][word]
-                if depth[known] > depth[state] + 1:
-                    twin = len(moves)
-                    moves.append(moves[known].copy())
-                    link.append(link[known])
-                    depth.append(depth[state] + 1)
-                    link[known] = link[last] = twin
-                    while state >= 0 and moves[state][word] == known:
-                        moves[state][word] = twin
-                        state = link[state]
-        self._moves = moves
+        blocks = list(blocks)
+        self._suffixes = sorted([block[start:] for block in blocks for start in range(len(block))])
+        self._pairs = set(chain.from_iterable(map(pairwise, blocks)))
+        self._longest = max(map(len, blocks), default=0)
 
-    def match_end(self, words: Sequence[bytes], start: int, stop: int) -> int:
-        """Where the longest match that begins at ``start`` ends; ``stop`` at the latest."""
-        moves, state = self._moves, 0
-        for position in range(start, stop):
-            state = moves[state].get(words[position])
-            if state is None:
-                return position
-        return stop
+    def match_length(self, words: Sequence[bytes]) -> int:
+        """How many of the first ``words`` the reference has in a row."""
+        place, longest = bisect_left(self._suffixes, words), 0
+        for suffix in self._suffixes[max(place - 1, 0) : place + 1]:
+            differences = compress(count(), map(ne, suffix, words))
+            longest = max(longest, next(differences, min(len(suffix), len(words))))
+        return longest
 
     def factors(self, words: Sequence[bytes]) -> Iterator[Span]:
-        """The greedy parse: longest matches from left to right, skipping unknown words."""
-        known, end = self._moves[0], 0
-        for start in [position for position, word in enumerate(words) if word in known]:
+        """The greedy parse: longest matches from left to right. Single words stay literals."""
+        end = 0
+        for start in compress(count(), map(self._pairs.__contains__, pairwise(words))):
             if start >= end:
-                end = self.match_end(words, start, len(words))
+                end = start + self.match_length(words[start : start + self._longest])
                 yield start, end
 
     def repeated_spans(self, words: Sequence[bytes], window: int) -> Iterator[Span]:
         """Spans that together cover every match of at least ``window`` words, and nothing else.
 
-        Long factors are such matches. A greedy parse can also cut a match in two, but not in
-        three, since the middle factor would have run on. So the windows across the boundary of
-        two adjacent factors are looked up as well.
+        Long factors are such matches. Any other begins inside a factor and runs past its end,
+        so the windows across that boundary are looked up, unless long factors meet there.
         """
-        before_start = before_end = -1
-        for start, end in self.factors(words):
-            if start == before_end and end - before_start > window:
-                earliest = max(before_start + 1, start - window + 1)
-                for first in range(earliest, min(start, end - window + 1)):
-                    if self.match_end(words, first, first + window) == first + window:
-                        yield first, first + window
-            if end - start >= window:
+        if window == 1:
+            literals = pairwise(range(len(words) + 1))
+            yield from (span for span in literals if self.match_length(words[slice(*span)]))
+        factors = list(self.factors(words))
+        long = {start for start, end in factors if end - start >= window}
+        for start, end in factors:
+            if start in long:
                 yield start, end
-            before_start, before_end = start, end
+            may_go_on = tuple(words[end - 1 : end + 1]) in self._pairs
+            if may_go_on and not (start in long and end in long):
+                for first in range(max(start + 1, end - window + 1), end):
+                    if self.match_length(words[first : first + window]) == window:
+                        yield first, first + window
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

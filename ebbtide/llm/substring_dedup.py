@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -59,7 +60,7 @@ class Layout:
 
     window: int = 13
     block_windows: int = 64
-    segment_blocks: int = 64
+    segment_blocks: int = 16
 
     def block(self, words: list[bytes], number: int, size: int = 1) -> list[bytes]:
         """The words of all windows that start in ``size`` blocks from block ``number`` on."""
@@ -113,16 +114,22 @@ class _Entries:
     widths: tuple[int, int, int]
 
     def pack(self, hashes: np.ndarray, ids: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        fields = (hashes, ids - self.smallest_id, blocks)
-        as_bytes = [field.astype("<u8").view(np.uint8).reshape(-1, 8) for field in fields]
-        return np.hstack([field[:, :width] for field, width in zip(as_bytes, self.widths)])
+        """A row of bytes per entry. Each field overwrites the unused end of the one before."""
+        rows = np.empty((len(hashes), sum(self.widths) + 8), np.uint8)
+        for field, values in zip(self._fields(rows), (hashes, ids - self.smallest_id, blocks)):
+            field[:] = values
+        return rows[:, :-8]
 
     def unpack(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        fields = np.hsplit(packed.reshape(-1, sum(self.widths)), np.cumsum(self.widths[:-1]))
-        padded = [np.pad(field, [(0, 0), (0, 8 - field.shape[1])]) for field in fields]
-        hashes, ids, blocks = (field.ravel().view("<i8") for field in padded)
+        """The inverse of :meth:`pack`, from its rows laid end to end."""
+        rows = np.pad(packed.reshape(-1, sum(self.widths)), [(0, 0), (0, 8)])
+        fields = zip(self._fields(rows), self.widths)
+        hashes, ids, blocks = ((field & 256**width - 1).view(np.int64) for field, width in fields)
         return hashes, ids + self.smallest_id, blocks
 
+    def _fields(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[:, at : at + 8].view("<u8")[:, 0] for at in offsets_of(self.widths)[:-1]]
+
 
 def _routes(texts: DataFrame, layout: Layout) -> DataFrame:
     """Which block of which earlier document each segment has to be parsed against."""
@@ -148,20 +155,22 @@ def _index_chunks(
 ) -> Iterator[dict]:
     """Settle repeats within each chunk, and deal only each window's first holder to its bucket.
 
-    However common a passage is, it thus reaches its bucket once per chunk.
+    However common a passage is, it thus reaches its bucket once per chunk. The routes that
+    are settled here travel along, in any bucket.
     """
     for chunk in chunks(batches):
         hashes, ids, blocks = _windows(chunk, layout)
         first, routes = _first_holders(hashes, ids, blocks, layout)
         packed = entries.pack(hashes[first], ids[first], blocks[first])
         yield _by_bucket((hashes[first] >> 32) * buckets >> 32, packed, "entries", "routes")
-        yield _by_bucket(routes.sum(axis=1) % buckets, routes, "routes", "entries")
+        yield _by_bucket(np.sort(routes.sum(axis=1) % buckets), routes, "routes", "entries")
 
 
 def _by_bucket(bucket: np.ndarray, records: np.ndarray, column: str, unused: str) -> dict:
-    numbers, sizes = np.unique(bucket, return_counts=True)
-    rows = binary_rows(records[np.argsort(bucket)], offsets_of(sizes))
-    return {"bucket": numbers, column: rows, unused: [b""] * len(numbers)}
+    """One row for each run of records that go to the same bucket."""
+    starts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
+    rows = binary_rows(records, np.append(starts, len(records)))
+    return {"bucket": bucket[starts], column: rows, unused: [b""] * len(starts)}
 
 
 def _resolve_bucket(
@@ -203,21 +212,20 @@ def _first_holders(
     route of its own if an earlier document turns up.
     """
     order = np.argsort(hashes)
-    ordered = hashes[order]
-    opens = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
-    starts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
-    is_later = ids[order] > np.minimum.reduceat(ids[order], starts)[group]
-    first = np.minimum.reduceat(np.where(is_later, len(order), order), starts)
+    follows = np.concatenate([[False], np.diff(hashes[order]) == 0, [False]])
+    has_equal = np.flatnonzero(follows[:-1] | follows[1:])
+    entry, opens = order[has_equal], ~follows[has_equal]
+    ids, blocks = ids[entry], blocks[entry]
 
-    segments = blocks // layout.segment_blocks
-    later, source = order[is_later], first[group[is_later]]
-    fields = (ids[later], segments[later], ids[source], blocks[source])
+    starts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+    is_later = ids > np.minimum.reduceat(ids, starts)[group]
+    first = np.maximum.reduceat(np.where(is_later, -1, np.arange(len(ids))), starts)
+    source, segments = first[group[is_later]], blocks // layout.segment_blocks
+    fields = (ids[is_later], segments[is_later], ids[source], blocks[source])
     routes = pa.table(fields, _ROUTE).group_by(_ROUTE, use_threads=False).aggregate([])
 
-    again = np.flatnonzero(~is_later & (order != first[group]))
-    again = again[segments[order[again]] != segments[first[group[again]]]]
-    _, once = np.unique(group[again] << 32 | segments[order[again]], return_index=True)
-    holders = np.concatenate([first, order[again[once]]])
+    _, once = np.unique((group << 32 | segments)[~is_later], return_index=True)
+    holders = np.delete(order, np.delete(has_equal, np.flatnonzero(~is_later)[once]))
     return holders, np.column_stack([routes[name].to_numpy() for name in _ROUTE])
 
 
@@ -232,24 +240,30 @@ def _cut_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[d
 
 def _parse(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for chunk in chunks(batches):
+        references = [defaultdict(set) for _ in range(len(chunk))]
+        segments, blocks = chunk["references"].flatten().flatten()
+        rows = pc.list_parent_indices(chunk["references"]).to_numpy()
+        for row, segment, block in zip(rows, segments.to_numpy().tolist(), utf8(blocks)):
+            references[row][segment].add(block)
+
         sizes, spans, kept = [], [], []
-        for text, references in zip(utf8(chunk["text"]), chunk["references"].to_pylist()):
+        for text, by_segment in zip(utf8(chunk["text"]), references):
             words = text.split()
             sizes.append(len(words))
-            spans.append(merged(_repeated_spans(words, references or [], layout)))
+            spans.append(merged(_repeated_spans(words, by_segment, layout)))
             kept.append(_without(text, spans[-1]) if spans[-1] else text)
         yield {"doc_id": chunk["doc_id"], "n_words": sizes, "spans": spans, "text": kept}
 
 
-def _repeated_spans(words: list[bytes], references: list[dict], layout: Layout) -> Iterator[Span]:
-    by_segment = defaultdict(set)
-    for block in references:
-        by_segment[block["segment"]].add(block["words"])
+def _repeated_spans(
+    words: list[bytes], by_segment: dict[int, set[bytes]], layout: Layout
+) -> Iterator[Span]:
     for segment, blocks in by_segment.items():
+        reference = Reference(tuple(block.split()) for block in blocks)
         first_block = segment * layout.segment_blocks
-        own = layout.block(words, first_block, layout.segment_blocks)
+        own = tuple(layout.block(words, first_block, layout.segment_blocks))
         shift = first_block * layout.block_windows
-        for start, end in Reference(map(bytes.split, blocks)).repeated_spans(own, layout.window):
+        for start, end in reference.repeated_spans(own, layout.window):
             yield start + shift, end + shift
 
 
