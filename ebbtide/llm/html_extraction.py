@@ -15,10 +15,9 @@ from itertools import accumulate, compress
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
 from ebbtide.llm.frames import stage
-from ebbtide.llm.html_outline import BLOCKS, Element, Outline
+from ebbtide.llm.html_outline import BLOCKS, Element, Outline, text_hash
 from ebbtide.llm.text import chunks, text_or_empty
 from ebbtide.operators.joins import look_up
 from ebbtide.tasks import map_batches
@@ -126,6 +125,10 @@ class Page:
         """The kept texts, single-spaced."""
         return " ".join("".join(compress(self._texts, self._kept)).split())
 
+    def content_hash(self) -> int:
+        """A hash of the kept texts, by which copies of a page are told."""
+        return text_hash("".join(compress(self._texts, self._kept)))
+
     def blocks(self) -> list[Element]:
         """The blocks that may be part of a template: all that hold text, but not the article."""
         written = [0, *accumulate(not text.isspace() for text in self._texts)]
@@ -189,8 +192,7 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for chunk in chunks(batches, "html"):
         contents, digests = [], []
         for page in map(Page, chunk["html"].to_pylist()):
-            content = xxh3_64_digest(page.text().encode(errors="replace"))
-            contents.append(int.from_bytes(content, signed=True))
+            contents.append(page.content_hash())
             digests.append(list({block.digest for block in page.blocks()}))
         yield {"host": chunk["host"], "page": contents, "digests": digests}
 

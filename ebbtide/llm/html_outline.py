@@ -6,12 +6,15 @@ Nothing here recurses, so no depth of nesting is too much.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 
 from xxhash import xxh3_64_digest
 
+from ebbtide.llm.text import WHITE_SPACE
+
 # Elements by their meaning in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -39,15 +42,29 @@ FURNITURE_WORDS = frozenset(
 COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply".split())
 
 # The elements that a start tag closes, when their own end tag is left out.
-_CELLS = {"td", "th"}
+_PARAGRAPH = {"p"}
 _ENDED_BY = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": _CELLS,
-    "th": _CELLS,
-    "tr": {"tr", *_CELLS},
+    "li": {"p", "li"},
+    "dt": {"p", "dt", "dd"},
+    "dd": {"p", "dt", "dd"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "tr": {"p", "td", "th", "tr"},
 }
+
+# Markup, after the text that precedes it. What the end of the page cuts short runs to that end, so
+# a page is scanned once; the standard library's parser is several times slower and can rescan.
+_TEXT_AND_MARKUP = re.compile(
+    r"""((?:[^<]++|<(?![a-z/!?]))*+)
+    (?: <!--.*?(?:-->|\Z)
+      | <(script|style|textarea)\b[^>]*+(?<!/).*?(?:</\2[^>]*+>|\Z)
+      | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+      | <[^>]*+>?
+      | \Z )""",
+    re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_MAY_MARK = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Names such as "has-sidebar" and "tag-cookies", which do not say what the element itself is.
@@ -61,7 +78,7 @@ class Element:
     Attributes:
         kind: ``main`` or ``article`` if it says so, ``comments``, ``furniture`` or ``hidden`` if it
             surrounds the article, and otherwise empty.
-        digest: a hash of its tag and all the tags and words inside it. Attributes do not count,
+        digest: a hash of its tag and all the blocks and text inside it. Attributes do not count,
             so a menu is the same whichever entry is marked as the current one.
     """
 
@@ -74,59 +91,55 @@ class Element:
     parts: list[str] = field(default_factory=list)
 
 
-class Outline(HTMLParser):
+class Outline:
     """The decoded ``texts`` of a page, with a space at each edge of a block, and its ``elements``.
 
-    Elements are in page order. Unclosed ones end where a browser would end them, or with the page.
+    Elements are in page order, without those that only format text. Unclosed ones end where a
+    browser would end them, or with the page.
     """
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
-
     def __init__(self, html: str):
-        super().__init__()
         self.texts: list[str] = []
         self.elements = [Element("", "", None, 0)]
-        self._open, self._open_blocks, self._open_tags = list(self.elements), [""], Counter()
-        self.feed(html)
-        # What is still unread at a "<" is a tag or comment that the end of the page cut short.
-        if not re.match("<[a-zA-Z/!?]", self.rawdata):
-            self.close()
+        self._open, self._open_blocks = list(self.elements), [""]
+        self._open_tags = defaultdict(int)
+        for text, _, slash, tag, attributes in _TEXT_AND_MARKUP.findall(html):
+            if text:
+                self.texts.append(_decoded(text) if "&" in text else text)
+                self._open[-1].parts.append(self.texts[-1])
+            if slash:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
         self._close_through("")
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            while tag != "br" and self._open_blocks[-1] in ("p", *_ENDED_BY.get(tag, ())):
+    def _start(self, tag: str, attributes: str) -> None:
+        if is_block := tag in BLOCKS:
+            while tag != "br" and self._open_blocks[-1] in _ENDED_BY.get(tag, _PARAGRAPH):
                 self._close_through(self._open_blocks[-1])
             self.texts.append(" ")
-        if tag in VOID:
+        if tag in VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        element = Element(tag, self._kind(tag, dict(attrs)), self._open[-1], len(self.texts))
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in BLOCKS:
+        marks = attributes if attributes and _MAY_MARK.search(attributes) else ""
+        kind = _kind(tag, marks, self._open_tags["article"] > 0)
+        if is_block or kind or self._open_tags[tag]:
+            self.elements.append(Element(tag, kind, self._open[-1], len(self.texts)))
+            self._open.append(self.elements[-1])
+            self._open_tags[tag] += 1
+        if is_block:
             self._open_blocks.append(tag)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.texts.append(" ")
+    def _end(self, tag: str) -> None:
         if self._open_tags[tag] and tag not in ("body", "html"):
             self._close_through(tag)
-
-    def handle_data(self, data: str) -> None:
-        self.texts.append(data)
-        self._open[-1].parts.append(data)
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
-        return self.parse_bogus_comment(start, report)
+        elif tag in BLOCKS:
+            self.texts.append(" ")
 
     def _close_through(self, tag: str) -> None:
         while True:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            words = " ".join([element.tag, *element.parts]).encode(errors="replace").split()
-            element.digest = int.from_bytes(xxh3_64_digest(b" ".join(words)), signed=True)
+            element.digest = text_hash(f"<{element.tag}>{''.join(element.parts)}")
             element.end, element.parts = len(self.texts), []
             if element.parent and element.kind != "hidden":
                 element.parent.parts.append(f"<{element.digest}>")
@@ -136,27 +149,38 @@ class Outline(HTMLParser):
             if element.tag == tag:
                 return
 
-    def _kind(self, tag: str, attributes: dict[str, str | None]) -> str:
-        role, words = "", set()
-        if attributes:
-            role = (attributes.get("role") or "").lower()
-            names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-            words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
-            style = (attributes.get("style") or "").replace(" ", "").lower()
-            if "hidden" in attributes or "display:none" in style:
-                return "" if tag in ("body", "html") else "hidden"
-        if tag in NOT_SHOWN_AS_TEXT:
-            return "hidden"
-        if "main" in (tag, role):
-            return "main"
-        if tag in ("body", "html"):
-            return ""
-        if words & COMMENT_WORDS:
-            return "comments"
-        if "article" in (tag, role):
-            return "article"
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE) | ({role} & FURNITURE_ROLES)
-        # The header of an article is its headline.
-        if self._open_tags["article"]:
-            marks.discard("header")
-        return "furniture" if marks else ""
+
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash that ignores white space."""
+    return int.from_bytes(xxh3_64_digest(text.encode().translate(None, WHITE_SPACE)), signed=True)
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number of thousands of digits, which Python refuses to convert.
+        return unescape(re.sub("&#[0-9]{99,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
+@lru_cache(maxsize=4096)
+def _kind(tag: str, attributes: str, in_article: bool) -> str:
+    if tag in ("body", "html"):
+        return ""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    role, style = (values.get(name, "").replace(" ", "").lower() for name in ("role", "style"))
+    names = _QUALIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    if tag in NOT_SHOWN_AS_TEXT or "hidden" in values or "display:none" in style:
+        return "hidden"
+    if "main" in (tag, role):
+        return "main"
+    if words & COMMENT_WORDS:
+        return "comments"
+    if "article" in (tag, role):
+        return "article"
+    marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE) | ({role} & FURNITURE_ROLES)
+    # The header of an article is its headline.
+    if in_article:
+        marks.discard("header")
+    return "furniture" if marks else ""

@@ -38,6 +38,10 @@ about, and so a candidate for it.</p></article></section></article></main>
         ("<main><p>the real text</p><article>PS</article></main>", "the real text PS"),
         ("<nav>only a menu</nav><aside><article>teaser</article></aside>", ""),
         ("<article></article><div class=ad>advert</div>", ""),
+        ("<P title='a > b'>x<SCRIPT src='s'/>y<!-- <p>no --><svg/>z", "xyz"),
+        ("a <span class=ad>b <span>c</span> d</span> e", "a e"),
+        pytest.param("a&#" + "9" * 5000, "a\N{REPLACEMENT CHARACTER}", id="huge reference"),
+        pytest.param("a" + "<p b='" * 100_001, "a", id="no tag ends"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
