@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import or_zero
 from ebbtide.operators.features import feature_name, feature_values
-from ebbtide.operators.ordering import group_sum, running_sum, sort_into_slices
+from ebbtide.operators.ordering import group_sum, running_sum, scan_values
 
 
 def ks_statistics(observations: DataFrame, by: Sequence[str], samples: int = 2) -> DataFrame:
@@ -26,11 +26,14 @@ def ks_statistics(observations: DataFrame, by: Sequence[str], samples: int = 2)
     where a sample is empty. All samples share one sort of the distinct values.
     """
     counts = {i: F.col(f"count_{i}") for i in range(samples)}
-    cumulative = sort_into_slices(_count_values(observations, by, samples), by, ["value"]).scan(
+    cumulative = scan_values(
+        _count_values(observations, by, samples),
+        by,
+        "value",
         **{f"up_to_{i}": running_sum(count) for i, count in counts.items()},
         **{f"size_{i}": group_sum(count) for i, count in counts.items()},
     )
-    return _largest_gaps(cumulative.rows, by, samples)
+    return _largest_gaps(cumulative, by, samples)
 
 
 def sketched_ks_statistics(

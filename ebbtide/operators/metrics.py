@@ -19,11 +19,11 @@ from ebbtide.config import DECISION_THRESHOLD
 from ebbtide.functions.literals import for_each
 from ebbtide.functions.numbers import count_true, or_zero
 from ebbtide.operators.ordering import (
-    SortedSlices,
     group_sum,
     next_value,
     row_number,
     running_sum,
+    scan_values,
     sort_into_slices,
 )
 from ebbtide.storage import materialize
@@ -55,7 +55,7 @@ def class_counts() -> list[Column]:
 def accumulate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Score counts with ``tp`` and ``fp``, for groups of any size."""
     sums = {"tp": running_sum(F.col("pos")), "fp": running_sum(F.col("neg"))}
-    return _by_falling_score(scored, by).scan(**sums).rows
+    return scan_values(score_counts(scored, by), by, SCORE, descending=True, **sums)
 
 
 def accumulate_few(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -193,7 +193,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A point is left out when the step to it equals the step from it, so the shape is unchanged.
     """
     pos, neg = F.col("pos"), F.col("neg")
-    steps = _by_falling_score(scored, by).scan(
+    steps = sort_into_slices(score_counts(scored, by), by, [F.desc(SCORE)]).scan(
         tp=running_sum(pos),
         fp=running_sum(neg),
         positives=group_sum(pos),
@@ -291,10 +291,6 @@ def compare_metrics(model: DataFrame, baseline: DataFrame, by: Sequence[str] = (
     )
 
 
-def _by_falling_score(scored: DataFrame, by: Sequence[str]) -> SortedSlices:
-    return sort_into_slices(score_counts(scored, by), by, [F.desc(SCORE)])
-
-
 def _at_threshold(threshold: float) -> list[Column]:
     flagged = F.col(SCORE) >= threshold
     return classification_aggregates(F.when(flagged, F.col("pos")), F.when(flagged, F.col("neg")))

@@ -11,8 +11,9 @@ from a summary with at most two rows per slice. For a running sum over the group
     inside a slice   1 3 6   4 9 15  7 8 17
     carried in       - - -   6 6 6   21 - -
 
-There are three ways in:
+There are four ways in:
 
+* :func:`scan_values` for counts per group and distinct number, such as scores;
 * :func:`sort_into_slices` for a few groups that may all be large, such as scoring runs;
 * :func:`sort_groups` for many groups of which only a few are large, such as customers;
 * :func:`number_rows` to number a whole table.
@@ -20,12 +21,14 @@ There are three ways in:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import or_zero
 from ebbtide.operators.skew import hot_keys
 from ebbtide.storage import materialize
@@ -34,6 +37,10 @@ SLICE = "_slice"
 _POSITION = "_position"
 _SOURCE = "_source"
 _WHOLE = "_whole"
+_PIECE = "_piece"
+
+# Ranges are dealt to tasks by hash, which evens out only if a task gets several.
+_RANGES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -129,23 +136,13 @@ class SortedSlices:
         if not self.clustered:
             rows = rows.repartitionById(self.slice_count, SLICE)
 
-        slices = Window.partitionBy(*self.by).orderBy(SLICE)
         # Only the first and the last group of a slice can reach into another slice.
-        carried = (
-            self.sliced.groupBy(SLICE, *self.by)
-            .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
-            .select(
-                F.struct(SLICE, *self.by).alias("_piece"),
-                F.count("*").over(_up_to(slices, Window.unboundedFollowing)).alias("_pieces"),
-                *[s.across(F.col(n), slices).alias(f"_across_{n}") for n, s in scans.items()],
-            )
-            .where(F.col("_pieces") > 1)
-        )
-        same_piece = F.struct(SLICE, *self.by) == F.col("_piece")
+        carried = _carried(self.sliced, self.by, scans)
+        same_piece = F.struct(SLICE, *self.by) == F.col(_PIECE)
         merged = (
             rows.withColumns(within)
             .join(F.broadcast(carried), same_piece, "left")
-            .withColumns({n: s.merge(F.col(n), F.col(f"_across_{n}")) for n, s in scans.items()})
+            .withColumns(_merged(scans))
             .drop(*carried.columns)
         )
         return replace(self, sliced=merged, clustered=True)
@@ -171,6 +168,35 @@ class SortedGroups:
         return SortedGroups(self.ordinary.withColumns(columns), self.window, hot)
 
 
+def scan_values(
+    counts: DataFrame, by: Sequence[str], value: str, descending: bool = False, **scans: Scan
+) -> DataFrame:
+    """Add one column per keyword to rows that hold each numeric ``value`` once per group.
+
+    With no ties inside a group, quantiles of all values cut every group into bounded pieces. A row
+    can tell its piece from its value, so the rows are shuffled once, where slicing them by a
+    sampled range takes two shuffles. The quantiles decide only where the work is done. As in any
+    sort, null is below all numbers and NaN above them.
+    """
+    stored, groups = materialize(counts), [_WHOLE, *by]
+    edges = _range_edges(stored, value)
+    sign, order = (-1, F.desc(value)) if descending else (1, F.asc(value))
+    ranged = stored.withColumns(
+        {
+            _WHOLE: F.lit(True),
+            SLICE: sign * _edges_reached(F.col(value), edges),
+            _POSITION: sign * F.col(value),
+        }
+    )
+    piece = Window.partitionBy(_PIECE).orderBy(order)
+    rows = ranged.withColumn(_PIECE, F.struct(SLICE, *groups))
+    rows = rows.withColumns({name: scan.inside(piece) for name, scan in scans.items()})
+    if edges:
+        rows = rows.join(_carried(ranged, groups, scans), _PIECE, "left")
+        rows = rows.withColumns(_merged(scans))
+    return rows.select(*counts.columns, *scans)
+
+
 def sort_groups(
     rows: DataFrame, key: str, order: Sequence[Column | str], hot: Collection | None = None
 ) -> SortedGroups:
@@ -226,5 +252,46 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.join(F.broadcast(shift_per_slice), SLICE).select(*rows.columns, number)
 
 
+def _range_edges(stored: DataFrame, value: str) -> list[float]:
+    """Ascending edges of a few ranges per partition; none for rows that fit in one."""
+    ranges = _RANGES_PER_PARTITION * stored.rdd.getNumPartitions()
+    if ranges <= _RANGES_PER_PARTITION:
+        return []
+    edges = stored.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.5 / ranges)
+    return sorted(set(filter(math.isfinite, edges)))
+
+
+def _edges_reached(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the ascending ``edges`` are at most ``value``, by binary search."""
+    if not edges:
+        return F.lit(0)
+    table = constant(edges, "array<double>")
+    steps = [1 << power for power in reversed(range(len(edges).bit_length()))]
+
+    def advance(reached: Column, step: Column) -> Column:
+        return reached + F.when(F.try_element_at(table, reached + step) <= value, step).otherwise(0)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _carried(sliced: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """What each piece of a group that spans several slices receives from the others."""
+    slices = Window.partitionBy(*by).orderBy(SLICE)
+    return (
+        sliced.groupBy(SLICE, *by)
+        .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
+        .select(
+            F.struct(SLICE, *by).alias(_PIECE),
+            F.count("*").over(_up_to(slices, Window.unboundedFollowing)).alias("_pieces"),
+            *[s.across(F.col(n), slices).alias(f"_across_{n}") for n, s in scans.items()],
+        )
+        .where(F.col("_pieces") > 1)
+    )
+
+
+def _merged(scans: Mapping[str, Scan]) -> dict[str, Column]:
+    return {name: scan.merge(F.col(name), F.col(f"_across_{name}")) for name, scan in scans.items()}
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -60,6 +62,30 @@ def test_a_hot_group_is_spread_over_slices(skewed, as_if_large):
     assert largest_share(slices.sliced, F.col(ordering.SLICE)) < 0.2
 
 
+@pytest.mark.parametrize(("by", "descending"), [(["key"], False), (["key"], True), ([], True)])
+def test_scans_of_distinct_values_agree_with_plain_windows(
+    spark, skewed, as_if_large, by, descending
+):
+    odd = [(7, step, 5) for step in (None, math.nan, math.inf, -math.inf)]
+    counts = frame(spark, "key bigint, step double, value bigint", odd).union(skewed)
+    value = F.col("value")
+    scans = {"so_far": ordering.running_sum(value), "total": ordering.group_sum(value)}
+    group = Window.partitionBy(*by)
+    window = group.orderBy(F.desc("step") if descending else "step")
+    plain = {"so_far": F.zeroifnull(F.sum(value).over(window)), "total": F.sum(value).over(group)}
+    scanned = ordering.scan_values(counts, by, "step", descending, **scans)
+    assert_same_rows(scanned, counts.withColumns(plain))
+    assert ordering.scan_values(counts.where("key < 0"), by, "step", **scans).isEmpty()
+
+
+def test_distinct_values_of_a_hot_group_are_spread_by_one_shuffle(skewed, as_if_large, capsys):
+    scanned = ordering.scan_values(skewed, ["key"], "step", place=ordering.row_number())
+    scanned.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert sum("step" in columns for columns in shuffled) == 1
+    assert largest_share(scanned.where("key = 7 AND place > 0"), F.spark_partition_id()) < 0.4
+
+
 def test_only_keys_larger_than_a_piece_are_hot(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 100)
     rows = spark.range(600_000).select(key.alias("key"))
