@@ -9,9 +9,11 @@ document undoes its insertion: a line that it owned passes to the next holder.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from ebbtide.functions.literals import translate
 from ebbtide.llm.cuckoo import CuckooFilter, FilterFull
 from ebbtide.llm.frames import private
 from ebbtide.llm.text import chunks, ids_and_texts, text_or_empty, utf8
-from ebbtide.operators.joins import salted_left_join
+from ebbtide.operators.joins import broadcast_if_small, salted_left_join
 from ebbtide.operators.skew import hot_keys, piece_count
 from ebbtide.storage import join_path, materialize, read_text, require, write_text
 from ebbtide.tasks import map_batches, map_cogroups, map_groups
@@ -53,8 +55,10 @@ class LineIndex:
         holders: each key with each document that holds it.
         counts: per key, the number of its holders (``refs``) and the smallest (``owner``).
         filters: per shard, a cuckoo filter of the keys that have two holders or more.
-        shards: the number of filters. The lines of one shard have to fit in a task's memory.
+        shards: the number of filters, which grows with the number of shared keys.
         min_chars: keys of fewer code points are not indexed, and their lines always stay.
+        shard_keys: the most keys of an average filter. This bounds the memory of a task, which
+            holds one filter at a time; the result does not depend on it.
     """
 
     holders: DataFrame
@@ -62,6 +66,7 @@ class LineIndex:
     filters: DataFrame
     shards: int
     min_chars: int
+    shard_keys: int = 2_000_000
 
     @classmethod
     def empty(cls, spark: SparkSession, min_chars: int = 10, shards: int = 0) -> LineIndex:
@@ -80,7 +85,7 @@ class LineIndex:
         """Write the index to a folder that holds none. Its settings go last and mark it whole."""
         for name in _TABLES:
             getattr(self, name).write.parquet(join_path(folder, name))
-        settings = json.dumps({"shards": self.shards, "min_chars": self.min_chars})
+        settings = json.dumps({n: value for n, value in vars(self).items() if n not in _TABLES})
         write_text(self.counts.sparkSession, join_path(folder, "index.json"), settings)
 
     def insert(self, docs: DataFrame) -> LineIndex:
@@ -146,23 +151,40 @@ class LineIndex:
         return map_batches(texts, partial(_line_keys, self.min_chars), _TABLES["holders"])
 
     def _maybe_shared(self, docs: DataFrame, salts: dict[int, int]) -> DataFrame:
-        """The lines that pass their shard's filter, which is copied for each piece of a hot key."""
+        """The lines that pass their shard's filter, which is copied for each piece of a hot key.
+
+        A filter is sorted in front of its lines, so any number of them can stream past it.
+        """
         copies: dict[int, int] = {}
         for high, pieces in salts.items():
             copies[high % self.shards] = max(pieces, copies.get(high % self.shards, 1))
         own_piece = F.pmod(F.hash("doc_id"), translate(F.col("high"), salts, 1))
         every_piece = F.explode(F.sequence(F.lit(0), translate(F.col("shard"), copies, 1) - 1))
-        return map_cogroups(
-            self._lines(docs).select("*", self._shard, own_piece.alias("piece")),
-            self.filters.withColumn("piece", every_piece),
-            ["shard", "piece"],
-            _probe,
-            _TABLES["holders"],
+        filter_first = (
+            self._lines(docs)
+            .select("*", self._shard, own_piece.alias("piece"))
+            .unionByName(self.filters.withColumn("piece", every_piece), allowMissingColumns=True)
+            .repartition("shard", "piece")
+            .withColumn("run", 2 * F.col("shard") + F.isnull("content").cast("int"))
+            .drop("shard", "piece")
+            .sortWithinPartitions("run")
         )
+        return map_batches(filter_first, _probe, _TABLES["holders"])
 
     def _recounted(self, holders: DataFrame, counts: DataFrame) -> LineIndex:
-        """Bring the filters in line with new counts, which carry the old ones as ``before``."""
-        counts = materialize(counts)
+        """The index with new counts, which carry the old ones as ``before``.
+
+        Shards that are outgrown give way to new ones with room for as many keys again.
+        """
+        index, counts = self, materialize(counts)
+        needed = math.ceil(counts.where(F.col("refs") > 1).count() / self.shard_keys)
+        if needed > self.shards:
+            index = replace(self, shards=2 * needed, filters=self.filters.limit(0))
+        current = counts.where(F.col("refs") > 0).drop("before")
+        return replace(index, holders=holders, counts=current, filters=index._filters_for(counts))
+
+    def _filters_for(self, counts: DataFrame) -> DataFrame:
+        """The filters, with the keys that are newly shared and without those that no longer are."""
         is_shared = F.col("refs") > 1
         changes = counts.where(is_shared != (F.col("before") > 1))
         edited = materialize(
@@ -178,11 +200,10 @@ class LineIndex:
         unfiltered = (
             counts.where(is_shared)
             .select(self._shard, "low")
-            .join(F.broadcast(edited.select("shard")), "shard", "left_anti")
+            .join(broadcast_if_small(edited.select("shard")), "shard", "left_anti")
         )
         built = materialize(map_groups(unfiltered, ["shard"], _build_filter, _TABLES["filters"]))
-        current = counts.where(F.col("refs") > 0).drop("before")
-        return replace(self, holders=holders, counts=current, filters=edited.union(built))
+        return edited.union(built)
 
 
 def _key(line: bytes) -> bytes:
@@ -223,11 +244,18 @@ def _edit_filter(changes: pa.Table, stored: pa.Table) -> dict | None:
     return {"shard": stored["shard"], "content": [edited.to_bytes()]}
 
 
-def _probe(lines: pa.Table, stored: pa.Table) -> pa.Table | None:
-    if not stored.num_rows:
-        return None
-    shared = CuckooFilter(stored["content"][0].as_py())
-    return lines.filter(shared.contains(lines["low"].to_numpy()))
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An even ``run`` holds a shard's filter, if it has one, and the next run holds its lines."""
+    shared, filter_run = None, None
+    for batch in batches:
+        runs = batch["run"].to_numpy()
+        starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
+        for start, stop in pairwise([*starts, len(runs)]):
+            run, rows = runs[start], batch.slice(start, stop - start)
+            if run % 2 == 0:
+                shared, filter_run = CuckooFilter(rows["content"][0].as_py()), run
+            elif run - 1 == filter_run:
+                yield rows.filter(shared.contains(rows["low"].to_numpy()))
 
 
 def _drop_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:

@@ -1,8 +1,10 @@
 """Line deduplication against a dictionary of lines, also after insertions and deletions."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ebbtide.llm import line_dedup
@@ -77,6 +79,30 @@ def test_deleting_undoes_inserting(spark, tmp_path):
     assert np.count_nonzero(tags) == start.counts.where("refs > 1").count()
 
 
+def test_an_index_that_outgrows_its_shards_gets_more(spark, tmp_path):
+    first, later = random_rows(range(20), 12), random_rows(range(20, 300), 13)
+    small = replace(LineIndex.empty(spark, shards=1), shard_keys=50).insert(documents(spark, first))
+    small.save(str(tmp_path))
+    grown = LineIndex.load(spark, str(tmp_path)).insert(documents(spark, later))
+    assert small.shards == 1 < grown.shards
+    held = [np.count_nonzero(np.frombuffer(row.content, "<u2")) for row in grown.filters.collect()]
+    assert max(held) <= 50 and sum(held) == grown.counts.where("refs > 1").count()
+    assert_deduplicated(grown.dedup(documents(spark, first + later)), first + later)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_lines_stream_past_the_filter_of_their_own_shard(batch_rows):
+    one, other = 5 << 32, 9 << 32
+    of_one, of_other = (CuckooFilter.holding(np.array([key])).to_bytes() for key in (one, other))
+    rows = {
+        "run": [0, 0, 1, 1, 1, 3, 4, 5, 5],
+        "low": [None, None, one, other, one, one, None, one, other],
+        "content": [of_one, of_one, None, None, None, None, of_other, None, None],
+    }
+    passed = pa.Table.from_batches(line_dedup._probe(pa.table(rows).to_batches(batch_rows)))
+    assert passed.drop("content").to_pydict() == {"run": [1, 1, 5], "low": [one, one, other]}
+
+
 def test_a_filter_keeps_members_forgets_removed_ones_and_rarely_errs():
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 230_000)
     members, leaving, strangers = np.split(hashes, [20_000, 30_000])
