@@ -94,7 +94,8 @@ def fetch_documents(docs: DataFrame, wanted: DataFrame, content: Column) -> Data
 
     ``wanted`` names a document by ``doc_id`` and ``content``, the value of the given hash for it.
     Rows that agree in both stand in for each other. Further columns of ``wanted`` are added, and
-    replace those of ``docs`` with the same name.
+    replace those of ``docs`` with the same name. A document that is wanted very often is copied
+    to several tasks.
     """
     key, copy, extra = private("key"), private("copy"), private("extra")
     added = [name for name in wanted.columns if name not in ("doc_id", "content")]
@@ -108,8 +109,9 @@ def fetch_documents(docs: DataFrame, wanted: DataFrame, content: Column) -> Data
         .where(F.col(copy) == 1)
     )
     requests = wanted.select(identity(F.col("content")).alias(key), F.struct("*").alias(extra))
-    return (
-        distinct.join(requests, key)
-        .withColumns({name: F.col(extra)[name] for name in added})
-        .drop(key, copy, extra)
-    )
+    requests = materialize(requests)
+    if salts := hot_keys(requests, key):
+        found = salted_left_join(requests, distinct, key, salts).where(F.isnotnull(copy))
+    else:
+        found = distinct.join(requests, key)
+    return found.withColumns({name: F.col(extra)[name] for name in added}).drop(key, copy, extra)

@@ -16,17 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.text import binary_rows, binary_values, ids_and_texts, offsets_of
 from ebbtide.llm.tokenizing import TextEncoder
+from ebbtide.operators.skew import hot_keys
 from ebbtide.tasks import map_batches, map_groups
 
 # Only used to size the pools before the texts are tokenized.
 _BYTES_PER_TOKEN = 3
 
-# Identical rows share a pool. One that they swell beyond this multiple is packed in parts.
+# Identical rows may share a pool. One that they swell beyond this multiple is packed in parts.
 _POOL_HEADROOM = 4
 
 _PIECES_PER_BATCH = 1024
@@ -66,7 +67,8 @@ def pack_documents(
     A null or empty text is one piece that holds the end id. Every row is packed, also one whose
     id is null or repeats, so a document that a mix repeats is packed as often. Pieces of equal
     length are placed in order of id. An empty table gives an empty result, and other columns are
-    ignored.
+    ignored. The result depends on the rows alone, unless a single id is on hundreds of them and a
+    good share of all; such rows are also dealt by their partition, so that no pool gets them all.
     """
     texts = ids_and_texts(docs)
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -79,7 +81,7 @@ def pack_documents(
         "doc_id long, piece int, length long, ids binary",
     )
     return map_groups(
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), pools)),
+        pieces.withColumn("pool", F.pmod(_pool_draw(texts), pools)),
         ["pool"],
         partial(_pack_pool, encoder.dtype, capacity, pools, _POOL_HEADROOM * pool_pieces),
         "doc_id long, piece int, start long, length long, ids binary, "
@@ -123,6 +125,14 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
+def _pool_draw(texts: DataFrame) -> Column:
+    """The hash that deals a piece of these texts to a pool."""
+    id_hash, parts = F.xxhash64("doc_id"), ["doc_id", "piece", "ids"]
+    if hot := hot_keys(texts.select(id_hash.alias("id_hash")), "id_hash"):
+        parts.append(F.when(id_hash.isin(list(hot)), F.spark_partition_id()))
+    return F.xxhash64(*parts)
+
+
 def _cut(encoder: TextEncoder, tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for chunk, ids, offsets in encoder.encode_chunks(batches):
         counts = -(-np.diff(offsets) // tokens)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,13 @@ def test_every_token_is_packed_once_within_all_capacities(spark, capacity, pool_
         assert len(sequences) <= fewest + 2
 
 
+def test_one_row_repeated_throughout_the_table_is_dealt_to_many_pools(spark):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("bigint(NULL) AS doc_id", "'a' AS text")
+    pieces = pack_documents(docs, word_encoder(spark, 0), pool_pieces=200).collect()
+    assert len(pieces) == 4000 and checked_sequences(pieces, Capacity())
+    assert max(Counter(piece.sequence_id % 20 for piece in pieces).values()) < 2000
+
+
 def test_the_residual_norm_chooses_among_the_sequences_that_fit():
     lengths = np.array([5, 7, 1, 1, 1])
     by_tokens = best_fit(lengths, Capacity(10, weights=(1, 0, 0)))
