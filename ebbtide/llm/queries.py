@@ -2,29 +2,39 @@
 
 A query takes a session and a folder with ``documents``, ``embeddings``, ``pages`` or ``labels`` as
 Parquet. Where an operator returns texts or token ids, its query returns their checksums, which
-is what one compares between two runs. The ``*_SQL`` constants state results in DuckDB's dialect.
+is what one compares between two runs. A ``*_report`` does the same for a table that it is given.
+The ``*_SQL`` constants state results in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import constant
+from ebbtide.llm.chat import format_conversations, read_windows
 from ebbtide.llm.exact_dedup import exact_duplicates
 from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import Source, mix_sources
 from ebbtide.llm.packing import pack_documents
+from ebbtide.llm.periodic_runs import collapse_periodic_runs
 from ebbtide.llm.search import quantize, top_k_search
 from ebbtide.llm.simhash import simhash_components
 from ebbtide.llm.substring_dedup import remove_repeated_passages
-from ebbtide.llm.text import ids_and_texts, single_spaced
+from ebbtide.llm.text import chunks, ids_and_texts, single_spaced
 from ebbtide.llm.token_store import read_token_store, write_token_store
 from ebbtide.llm.tokenizing import TextEncoder
 from ebbtide.llm.toxicity import ToxicityModel, fit_from_reviews
+from ebbtide.llm.whitening import fit_whitening, identity_error
 from ebbtide.storage import join_path, scratch_folder
+from ebbtide.tasks import map_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -228,3 +238,106 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def _is_held_out() -> Column:
     """A fixed quarter of the ids, kept for measuring the model. A null id is not among them."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and give the checksums of each as read back from its windows.
+
+    ``turns_sha256`` covers role and text of every turn, each followed by a line feed, and the
+    ``loss_`` columns all text under the loss mask. A SHA-256 cannot be computed in parts, so the
+    windows of a conversation stream through one task here, which holds only a batch of them.
+    """
+    windows = read_windows(format_conversations(turns, word_encoder(turns.sparkSession, end_id=0)))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    flat = windows.withColumns({"text": F.concat_ws("", lines), "turns": F.size("turns")})
+    in_order = flat.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_batches(in_order, _digest_chats, ", ".join(map(" ".join, _CHAT_TYPES.items())))
+
+
+_CHAT_TYPES = {
+    "conv_id": "long",
+    "n_turns": "long",
+    "turns_sha256": "string",
+    "loss_chars": "long",
+    "loss_sha256": "string",
+    "formatted_chars": "long",
+    "n_windows": "long",
+}
+
+
+def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def digest(conv_id: int | None, windows: Iterator[dict]) -> tuple:
+        said, learned = sha256(), sha256()
+        n_turns = n_learned = n_chars = n_windows = 0
+        for window in windows:
+            said.update(window["text"].encode())
+            learned.update(window["learned"].encode())
+            n_turns += window["turns"]
+            n_learned += len(window["learned"])
+            n_chars += window["n_chars"]
+            n_windows += 1
+        loss = (n_learned, learned.hexdigest())
+        return conv_id, n_turns, said.hexdigest(), *loss, n_chars, n_windows
+
+    rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
+    digests = (digest(*group) for group in groupby(rows, lambda row: row["conv_id"]))
+    for some in batched(digests, 4096):
+        yield dict(zip(_CHAT_TYPES, zip(*some)))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with most repeats, and checksums of the result.
+
+    Repeats are compared as exact fractions, and ties go to the run that is listed first.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        is_better = run.length * best.period > best.length * run.period
+        return F.when(is_better, run).otherwise(best)
+
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    found = collapse_periodic_runs(docs)
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("\n", listed, F.lit("")), 256).alias("runs_sha256"),
+        F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """Whiten rows of ``vec_id`` and an integer ``vector`` without nulls: a row per component.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` is measured on
+    the whitened vectors. ``deviation`` is the exact squared distance between ``n`` times the vector
+    and the sum of all ``n``, or null if that is beyond 64 bits.
+    """
+    whitening = fit_whitening(vectors, "vector", components)
+    whitened = whitening.apply(vectors.select("vec_id", "vector"), "vector")
+    entries = vectors.select(F.posexplode("vector").alias("entry", "value"))
+    sums = sorted(entries.groupBy("entry").agg(F.try_sum("value")).collect())
+    n = F.lit(whitening.n_vectors).cast("long")
+    gaps = F.zip_with(
+        "vector",
+        constant([total for _, total in sums], "array<long>"),
+        lambda value, total: F.try_subtract(F.try_multiply(n, F.coalesce(value, F.lit(0))), total),
+    )
+    deviation = F.aggregate(gaps, n * 0, lambda done, x: F.try_add(done, F.try_multiply(x, x)))
+    explained = constant(whitening.explained.tolist(), "array<double>")
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(identity_error(whitened)).alias("identity_error"),
+        )
+    )
