@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from ebbtide.jobs.predict import log_risk_buckets
 from ebbtide.operators.joins import look_up
 from ebbtide.operators.risk import as_predictions
 from ebbtide.session import concurrently
-from ebbtide.sources.csv_folders import read_csv, write_csv
+from ebbtide.sources.csv_folders import csv_writer, read_csv
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from ebbtide.sources.score_log import read_run_predictions, write_run_predictions
+from ebbtide.sources.versions import replacing
 from ebbtide.storage import join_path
 
 STAR_TABLES = (ORDERS, CUSTOMERS, PRODUCTS)
@@ -32,12 +34,13 @@ def publish_runs(scores: DataFrame, output_dir: str) -> DataFrame:
 def export_star(
     orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str
 ) -> None:
-    """Replace the three tables' CSV folders. Only their declared columns are exported."""
-    writes = [
-        partial(write_csv, rows, join_path(output_dir, table.name), table)
-        for rows, table in zip((orders, customers, products), STAR_TABLES)
-    ]
-    concurrently(orders.sparkSession, writes)
+    """Replace the three tables' CSV folders, once all are written, with their declared columns."""
+    spark, writes = orders.sparkSession, []
+    with ExitStack() as pending:
+        for rows, table in zip((orders, customers, products), STAR_TABLES):
+            location = pending.enter_context(replacing(spark, join_path(output_dir, table.name)))
+            writes.append(partial(csv_writer(rows.select(*table.columns)).save, location))
+        concurrently(spark, writes)
 
 
 def read_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,35 @@
 """Headered CSV folders that read back exactly as they were written.
 
 Spaces, quotes, line breaks and microseconds survive. CSV cannot tell empty text from null, and
-NaN means a missing value, so both come back as null.
+NaN means a missing value, so both come back as null. A folder is replaced as a new version of it;
+see :mod:`ebbtide.sources.versions`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import small_table
 from ebbtide.functions.numbers import nan_to_null
+from ebbtide.sources.inspection import (
+    InspectedFile,
+    inspect_files,
+    list_files,
+    paths_by_layout,
+    require_sound,
+)
 from ebbtide.sources.schemas import Table
-from ebbtide.storage import reads_from, require
+from ebbtide.sources.versions import replacing, require_content
 
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target with ``rows``, one file per task."""
+    """A writer of ``rows`` to a new folder, one file per task."""
     doubles = {name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
     # Unlike the writer's own format, a cast keeps microseconds, and leaves them out when zero.
     moments = {
@@ -26,36 +38,38 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return (
         rows.withColumns(doubles | moments)
         .write.format("csv")
-        .mode("overwrite")
-        .options(
-            **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue=""
-        )
+        .options(**_DIALECT, header=True, emptyValue="")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
 
 
 def write_csv(rows: DataFrame, folder: str, table: Table) -> None:
-    """Replace ``folder`` with the columns of ``table``, and no others.
-
-    Spark empties the folder before it reads anything, so the rows must not come from there.
-    """
-    if reads_from(rows, folder):
-        raise ValueError(f"Cannot replace {folder} with rows that are read from it")
-    csv_writer(rows.select(*table.columns)).save(folder)
+    """Replace ``folder`` with the columns of ``table``, and no others, once all are written."""
+    with replacing(rows.sparkSession, folder) as location:
+        csv_writer(rows.select(*table.columns)).save(location)
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a folder written by this module.
+    """Read a folder in this module's dialect, after checking the header of every file."""
+    urls = list_files(spark, require_content(spark, folder, f"{table.name} files"))
+    return read_csv_files(spark, require_sound(inspect_files(spark, urls, table, "csv")), table)
 
-    Only text can hold line breaks, so the files of a table without text stay splittable.
+
+def read_csv_files(spark: SparkSession, files: Sequence[InspectedFile], table: Table) -> DataFrame:
+    """The columns of ``table``, each file read by its own header. A bad value fails the read.
+
+    Only text can hold line breaks, so files without text stay splittable.
     """
-    return (
-        spark.read.schema(table.schema)
-        .options(
-            **_DIALECT,
-            multiLine="string" in table.types.values(),
-            recursiveFileLookup=True,
-            enforceSchema=False,
-            mode="FAILFAST",
+    groups = []
+    for layout, paths in paths_by_layout(files).items():
+        types = [table.types.get(name, "string") for name in layout.columns]
+        rows = (
+            spark.read.schema(", ".join(f"c{place} {kind}" for place, kind in enumerate(types)))
+            .options(**_DIALECT, header=layout.header is not None, mode="FAILFAST")
+            .options(multiLine="string" in types, recursiveFileLookup=True)
+            .csv(paths)
         )
-        .csv(require(spark, folder, f"{table.name} files"))
-    )
+        groups.append(rows.select(*[f"c{layout.columns.index(name)}" for name in table.columns]))
+    if not groups:
+        return small_table(spark, [], table.schema)
+    return reduce(DataFrame.union, groups).toDF(*table.columns)

@@ -2,17 +2,28 @@
 
 Spark's CSV reader repairs broken quoting silently, refuses ids written as ``17.0`` and cannot say
 why it refused a line. Here lines are read as text and typed by column expressions instead, so
-that every line is either a record or is set aside with a reason.
+that every line is either a record or is set aside with a reason. Each file is read by the names in
+its own header, so the files of one folder may order their columns differently.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import small_table
+from ebbtide.sources.inspection import (
+    InspectedFile,
+    inspect_files,
+    list_files,
+    paths_by_layout,
+    require_sound,
+)
 from ebbtide.sources.schemas import Table
 from ebbtide.storage import join_path, require, scratch_folder
 
@@ -20,7 +31,6 @@ log = logging.getLogger(__name__)
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_STARTS_WITH_ID = r'\A"?-?[0-9]'
 _INTEGER = r"\A-?[0-9]+(?:\.0)?\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -33,53 +43,74 @@ class LoadedCsv(NamedTuple):
     set_aside: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of text files, or of a ``.parquet`` archive of their lines."""
+def source_url() -> Column:
+    """The URL of the file that a row is being read from, as ``source_file``."""
+    return F.col("_metadata.file_path").alias("source_file", metadata={})
+
+
+def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The lines for :func:`parse_lines` of the CSV input at ``path``; a faulty file is an error.
+
+    The input may also be a ``.parquet`` archive of ``file_name`` and ``line``. Its lines have no
+    order, so its fields must be in the declared one.
+    """
     path = require(spark, path, "CSV input")
-    if _is_archive(path):
-        return spark.read.schema("file_name string, line string").parquet(path)
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    if not _is_archive(path):
+        files = inspect_files(spark, list_files(spark, path), table, "csv")
+        return lines_of(spark, require_sound(files), table)
+    archive = spark.read.schema("file_name string, line string").parquet(path)
+    records = archive.where(~F.col("line").startswith(table.columns[0]))
+    return _laid_out(records.toDF("source_file", "line"), table.columns, table)
+
+
+def lines_of(spark: SparkSession, files: Sequence[InspectedFile], table: Table) -> DataFrame:
+    """The lines for :func:`parse_lines` of these files, without empty lines and headers."""
+    groups = []
+    for layout, paths in paths_by_layout(files).items():
+        text = spark.read.text(paths, recursiveFileLookup=True)
+        lines = text.select(source_url(), F.col("value").alias("line"))
+        records = lines.where(~F.col("line").eqNullSafe(layout.header))
+        groups.append(_laid_out(records, layout.columns, table))
+    if not groups:
+        return _laid_out(small_table(spark, [], "source_file string, line string"), (), table)
+    return reduce(DataFrame.union, groups)
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Type the lines as records of ``table``, skipping empty lines and headers.
+    """Type the lines as records of ``table``, each with its ``source_file``.
 
-    ``reason`` is null for a good record. A malformed one keeps its ``file_name`` and ``line``.
-    An unreadable date is only a null, whereas an unreadable number spoils the record, and the
-    first column is the record's id and must be there.
+    ``reason`` is null for a good record, and a malformed one keeps its ``line``. An unreadable date
+    is only a null, whereas an unreadable number spoils the record. The first declared column is the
+    record's id and must be there.
     """
-    line, id_column = F.col("line"), table.columns[0]
+    id_column = table.columns[0]
     # Coming from a generator, the fields are split once rather than once per use.
-    split = lines.where((line != "") & ~line.startswith(id_column)).select(
-        "file_name", "line", F.explode(F.array(_split_fields(line))).alias("fields")
-    )
+    split = lines.withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
     texts = {name: F.col(f"{name}_text") for name in table.columns}
+    fields = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(table.columns)}
     typed = split.withColumns(
-        {f"{name}_text": F.nullif(F.get("fields", i), F.lit("")) for i, name in enumerate(texts)}
+        {f"{name}_text": F.nullif(field, F.lit("")) for name, field in fields.items()}
     ).withColumns({name: _typed(texts[name], kind) for name, kind in table.types.items()})
 
     reason = F.when(F.col("fields").isNull(), "broken quoting")
-    reason = reason.when(F.size("fields") != len(table.columns), "wrong field count")
+    reason = reason.when(F.size("fields") != F.col("width"), "wrong field count")
     reason = reason.when(texts[id_column].isNull(), f"missing {id_column}")
     for name, kind in table.types.items():
         if kind in ("bigint", "int", "double"):
             unreadable = texts[name].isNotNull() & F.col(name).isNull()
             reason = reason.when(unreadable, f"unreadable {name}")
 
-    malformed = F.col("reason").isNotNull()
-    origin = [F.when(malformed, F.col(name)).alias(name) for name in ("file_name", "line")]
-    return typed.withColumn("reason", reason).select(*table.columns, "reason", *origin)
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return typed.withColumn("reason", reason).select(*table.columns, "reason", "source_file", line)
 
 
-def check_headers(lines: DataFrame, table: Table) -> None:
-    """Raise if a header names other columns than those of ``table``, or in another order.
+def is_stray_header(table: Table) -> Column:
+    """Whether a parsed line names columns in another way than its file's first line does.
 
-    Fields are read by position. A header is a line that starts with no id and names two columns.
+    The file was then joined from several, and the lines after this one would be misread.
     """
-    fields, expected = _split_fields(F.col("line")), F.lit(table.columns)
-    known = F.when(~F.col("line").rlike(_STARTS_WITH_ID), F.array_intersect(fields, expected))
-    if other := lines.where((F.size(known) > 1) & (fields != expected)).first():
-        raise ValueError(f"{other.file_name} has the header {other.line}, not {table.columns}")
+    named = F.array_intersect(_split_fields(F.col("line")), F.lit(table.columns))
+    return F.isnotnull("reason") & (F.size(named) > 1)
 
 
 def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
@@ -87,19 +118,20 @@ def load_csv(spark: SparkSession, path: str, table: Table) -> LoadedCsv:
 
     Jobs read their input several times, so the text is parsed once into scratch Parquet files.
     """
-    lines = read_lines(spark, path)
-    if not _is_archive(path):
-        check_headers(lines, table)
+    lines, reason = read_lines(spark, path, table), F.col("reason")
     if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism / 2:
         # Parsing costs far more than reading, and a compressed file is read by a single task.
         lines = lines.hint("rebalance")
-    parsed = parse_lines(lines, table)
+    file_name = F.when(reason.isNotNull(), F.substring_index("source_file", "/", -1))
+    parsed = parse_lines(lines, table).withColumn("file_name", file_name).drop("source_file")
     folder = join_path(scratch_folder(spark, "csv"), table.name)
     parsed.write.parquet(folder)
 
-    stored, reason = spark.read.schema(parsed.schema).parquet(folder), F.col("reason")
+    stored = spark.read.schema(parsed.schema).parquet(folder)
     counts = dict(stored.groupBy(reason).count().collect())
     loaded = counts.pop(None, 0)
+    if counts and not _is_archive(path) and (stray := stored.where(is_stray_header(table)).first()):
+        raise ValueError(f"{stray.file_name} has a second header: {stray.line}")
     log.info("%s: %d rows loaded, %d set aside %s", path, loaded, sum(counts.values()), counts)
     return LoadedCsv(
         stored.where(reason.isNull()).select(*table.columns),
@@ -111,6 +143,13 @@ def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _laid_out(lines: DataFrame, columns: Sequence[str], table: Table) -> DataFrame:
+    """Give lines that hold ``columns`` their ``width``, and the ``places`` of the declared ones."""
+    places = [columns.index(name) if name in columns else -1 for name in table.columns]
+    layout = {"places": F.lit(places), "width": F.lit(len(columns))}
+    return lines.where(F.col("line") != "").withColumns(layout)
+
+
 def _split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
 

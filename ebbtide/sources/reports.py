@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.session import concurrently
+from ebbtide.sources.versions import VersionedFolder
 from ebbtide.storage import exists, join_path, read_text, write_text
 
 _SCHEMA_FILE = "_schema.json"
@@ -33,10 +34,9 @@ class ReportAudit(NamedTuple):
 
 @dataclass(frozen=True)
 class ReportStore:
-    """A folder with one subfolder per report.
+    """A versioned folder with one part per report.
 
-    A report's schema is written after its rows. It brings the types back on loading, and its
-    absence marks a report that was never finished.
+    A report's schema is written beside its rows, and brings the types back on loading.
     """
 
     spark: SparkSession
@@ -44,17 +44,23 @@ class ReportStore:
 
     def save(self, name: str, report: DataFrame) -> None:
         """Write a report in place of any earlier one of that name."""
-        path = join_path(self.folder, name)
-        report.write.options(**_FORMAT, ignoreNullFields=False).json(path, mode="overwrite")
-        write_text(self.spark, join_path(path, _SCHEMA_FILE), report.schema.json())
+        self.save_all({name: report})
 
     def save_all(self, reports: Mapping[str, DataFrame]) -> None:
-        """Write several reports side by side."""
-        concurrently(self.spark, [partial(self.save, *entry) for entry in reports.items()])
+        """Write several reports side by side. Unless all succeed, the earlier ones all stay."""
+
+        def write(report: DataFrame, path: str) -> None:
+            report.write.options(**_FORMAT, ignoreNullFields=False).json(path)
+            write_text(self.spark, join_path(path, _SCHEMA_FILE), report.schema.json())
+
+        with VersionedFolder(self.spark, self.folder).update() as draft:
+            writes = [partial(write, rows, draft.new_part(name)) for name, rows in reports.items()]
+            concurrently(self.spark, writes)
 
     def load(self, name: str) -> DataFrame | None:
-        """The saved report, or ``None`` if there is none."""
-        path = join_path(self.folder, name)
+        """The saved report, or ``None`` if there is none. A plain subfolder also serves."""
+        paths = VersionedFolder(self.spark, self.folder).paths()
+        path = paths.get(name, join_path(self.folder, name))
         schema_file = join_path(path, _SCHEMA_FILE)
         if not exists(self.spark, schema_file):
             return None

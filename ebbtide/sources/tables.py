@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.sources.csv_folders import read_csv
+from ebbtide.sources.inspection import inspect_files, require_sound
+from ebbtide.sources.intake import FileIntake
 from ebbtide.sources.raw_csv import load_csv
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import Table
+from ebbtide.sources.versions import current_content, require_content
 from ebbtide.storage import exists, join_path
 
 
-class MissingColumns(ValueError):
-    """An input lacks columns that its table declares."""
-
-
 def parquet_path(folder: str, table: Table) -> str:
     """Where ``folder`` keeps the Parquet form of ``table``."""
     return join_path(folder, f"{table.name}.parquet")
 
 
+def intake_of(spark: SparkSession, folder: str, table: Table) -> FileIntake:
+    """The file intake that ``folder`` keeps for ``table``."""
+    return FileIntake(spark, join_path(folder, f"{table.name}.intake"), table)
+
+
 def read_table(
     spark: SparkSession, folder: str, table: Table, reports: ReportStore | None = None
 ) -> DataFrame:
@@ -33,15 +36,21 @@ def read_table(
 
     * ``shop_orders.parquet``: a Parquet file or folder;
     * ``shop_orders``: a CSV folder exported by this library;
+    * ``shop_orders.intake``: the rows that a file intake has loaded;
     * ``shop_orders.csv``, ``orders.csv`` or ``orders_csv.parquet``: raw CSV, whose malformed
       lines are saved in ``reports`` as ``shop_orders_set_aside``.
 
-    A table that lacks a declared column, or a raw CSV file with another header, is an error.
+    Every file is read by its own column names, in any order. If any file lacks a declared column
+    or has it with another type, ``FaultyFiles`` names the file and the column.
     """
-    if exists(spark, parquet_path(folder, table)):
+    if current_content(spark, parquet_path(folder, table)):
         return read_delivery(spark, parquet_path(folder, table), table)
-    if exists(spark, join_path(folder, table.name)):
+    if current_content(spark, join_path(folder, table.name)):
         return read_delivery(spark, join_path(folder, table.name), table, "csv")
+    if exists(spark, (intake := intake_of(spark, folder, table)).folder):
+        rows = intake.read().drop("source_file")
+        require_sound(inspect_files(spark, rows.inputFiles(), table, "parquet"))
+        return rows
     return read_raw_table(spark, folder, table, reports)
 
 
@@ -49,34 +58,15 @@ def read_delivery(
     spark: SparkSession, location: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
     """The columns of ``table``, by exact name, from Parquet or headered CSV that may have more."""
-    delivered = check_columns(spark, location, table, file_format)
     if file_format == "csv":
-        types = {name: table.types.get(name, "string") for name in delivered}
-        as_delivered = Table(table.name, {f"`{name}`": kind for name, kind in types.items()})
-        return read_csv(spark, location, as_delivered).select(*table.columns)
-    return spark.read.schema(table.schema).parquet(location).select(*table.columns)
-
-
-def check_columns(
-    spark: SparkSession, location: str, table: Table, file_format: str = "parquet"
-) -> list[str]:
-    """The delivered columns. Spark would read an absent one as nulls, so that is an error."""
-    delivered = delivered_columns(spark, location, table, file_format)
-    if missing := [name for name in table.columns if name not in delivered]:
-        raise MissingColumns(f"{location} lacks the columns {missing}; it has {delivered}")
-    return delivered
-
-
-def delivered_columns(
-    spark: SparkSession, location: str, table: Table, file_format: str
-) -> list[str]:
-    """The column names in the files themselves; the declared ones while there are no files."""
-    try:
-        return spark.read.load(location, file_format, header=True).columns
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return table.columns
-        raise
+        return read_csv(spark, location, table)
+    location = require_content(spark, location, f"{table.name} files")
+    rows = spark.read.schema(table.schema).parquet(location)
+    urls, partitioned_by = rows.inputFiles(), []
+    if any(f"/{name}=" in url for url in urls[:1] for name in table.columns):
+        partitioned_by = spark.read.text(location).columns[1:]
+    require_sound(inspect_files(spark, urls, table, file_format, partitioned_by))
+    return rows.select(*table.columns)
 
 
 def read_raw_table(

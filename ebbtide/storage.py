@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,11 +84,23 @@ def require(spark: SparkSession, location: str, what: str) -> str:
     return str(location)
 
 
-def reads_from(rows: DataFrame, folder: str) -> bool:
-    """Whether computing ``rows`` would read a file inside ``folder``."""
-    file_system, path = _resolve(rows.sparkSession, folder)
-    inside = _host_and_path(file_system.makeQualified(path).toUri().toString()) + "/"
-    return any(_host_and_path(file).startswith(inside) for file in rows.inputFiles())
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def as_literal_path(url: str) -> str:
+    """A file's URL as a path that Spark's readers take for that file, and not for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url))
 
 
 def folder_bytes(spark: SparkSession, location: str) -> int:
@@ -127,9 +140,28 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def _host_and_path(url: str) -> str:
-    parts = urlsplit(url)
-    return parts.netloc + unquote(parts.path)
+def publish_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear whole, unless there is one already. Says whether it did."""
+    unfinished = f"{location}.{uuid.uuid4().hex}"
+    write_text(spark, unfinished, text)
+    (file_system, source), (_, target) = _resolve(spark, unfinished), _resolve(spark, location)
+    if not file_system.exists(target) and file_system.rename(source, target):
+        return True
+    remove(spark, unfinished)
+    if not file_system.exists(target):
+        raise OSError(f"Cannot rename a file to {location}")
+    return False
+
+
+def read_tail(spark: SparkSession, location: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        stream.seek(max(file_system.getFileStatus(path).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:

@@ -21,7 +21,7 @@ from ebbtide.operators.activity import order_span
 from ebbtide.operators.cleaning import usable_orders
 from ebbtide.sources.incremental import MergedTable
 from ebbtide.storage import join_path
-from ebbtide.streaming.files import start
+from ebbtide.streaming.files import Inbox, start
 
 
 class CustomerState:
@@ -36,10 +36,10 @@ class CustomerState:
         table_folder = join_path(self.folder, "table")
         self.table = newest_table(spark, table_folder, schema, ["customer_id"], ["frequency"])
 
-    def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_orders: Inbox, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream of raw orders."""
         state = (
-            usable_orders(raw_orders)
+            usable_orders(raw_orders.rows)
             .groupBy("customer_id")
             .agg(
                 *order_span(),
@@ -48,7 +48,8 @@ class CustomerState:
                 F.max("total_value").alias("max_order_value"),
             )
         )
-        return start(state, partial(_mirror, self.table), self.folder, every)
+        changes = Inbox(state, raw_orders.check)
+        return start(changes, partial(_mirror, self.table), self.folder, every)
 
     def read(self) -> DataFrame:
         """The current state. Recency moves with anyone's order, so it is worked out on reading."""
@@ -83,16 +84,17 @@ class TrailingWindows:
         key = ["customer_id", "window_start"]
         self.table = newest_table(spark, join_path(self.folder, "table"), schema, key, ["n_orders"])
 
-    def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_orders: Inbox, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream of raw orders."""
         edges = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
         windows = (
-            usable_orders(raw_orders)
+            usable_orders(raw_orders.rows)
             .groupBy("customer_id", self.window)
             .agg(F.count("*").alias("n_orders"), or_zero(F.sum("total_value")).alias("spend"))
             .select("customer_id", *edges, "n_orders", "spend")
         )
-        return start(windows, partial(_mirror, self.table), self.folder, every)
+        changes = Inbox(windows, raw_orders.check)
+        return start(changes, partial(_mirror, self.table), self.folder, every)
 
     def read(self) -> DataFrame:
         """All windows that hold an order, those still open included."""

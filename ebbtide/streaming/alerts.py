@@ -23,7 +23,7 @@ from ebbtide.operators.cleaning import usable_orders
 from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.sources.incremental import AppendedTable, MergedTable
 from ebbtide.storage import join_path, materialize
-from ebbtide.streaming.files import start
+from ebbtide.streaming.files import Inbox, start
 
 _ACTIVITY_KEY = ["customer_id", "period"]
 _ALERT_KEY = ["customer_id", "last_order"]
@@ -64,7 +64,7 @@ class InactivityAlerts:
             lookup_key=["customer_id"],
         )
 
-    def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_orders: Inbox, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream of raw orders."""
         return start(raw_orders, self.handle_batch, self.folder, every)
 

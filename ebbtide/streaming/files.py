@@ -4,40 +4,60 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.session import SESSION_SETTINGS, STATE_STORE_SETTING
+from ebbtide.sources.inspection import inspect_files, list_files, require_sound
 from ebbtide.sources.schemas import Table
-from ebbtide.sources.tables import check_columns, parquet_path, read_table
-from ebbtide.storage import exists, join_path, require, scratch_folder, short_lived_checkpoints
+from ebbtide.sources.tables import parquet_path, read_table
+from ebbtide.sources.versions import current_content
+from ebbtide.storage import join_path, require, scratch_folder, short_lived_checkpoints
 
 REPLAY_BATCHES = 3
 
 
+class Inbox(NamedTuple):
+    """A stream of ``rows``, and a ``check`` of the files that arrived since it was last called."""
+
+    rows: DataFrame
+    check: Callable[[], None]
+
+
 def read_inbox(
     spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream with the schema of ``table``."""
+) -> Inbox:
+    """The Parquet files that arrive in ``inbox``, as a stream with the schema of ``table``.
+
+    A file that lacks a column or has it with another type stops the stream, with its name, before
+    any of its rows counts. Once it has been mended under that name, the stream can be resumed.
+    """
+    sound: set[str] = set()
+
+    def check() -> None:
+        nonlocal sound
+        present = set(list_files(spark, require(spark, inbox, f"{table.name} inbox")))
+        require_sound(inspect_files(spark, present - sound, table, "parquet"))
+        sound = present
+
+    check()
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    check_columns(spark, require(spark, inbox, f"{table.name} inbox"), table)
-    return reader.parquet(inbox)
+    return Inbox(reader.parquet(inbox), check)
 
 
-def replay(
-    spark: SparkSession, folder: str, table: Table, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(spark: SparkSession, folder: str, table: Table, batches: int = REPLAY_BATCHES) -> Inbox:
     """A stored table as a stream of about ``batches`` batches, to rebuild an output from history.
 
     A batch is made of whole files. A Parquet folder with enough of them is streamed where it
     lies; any other table is first cut into files in a scratch inbox, without a shuffle.
     """
     rows = read_table(spark, folder, table)
-    inbox = parquet_path(folder, table)
-    if len(rows.inputFiles()) < batches or not exists(spark, inbox):
+    inbox = current_content(spark, parquet_path(folder, table))
+    if inbox is None or len(rows.inputFiles()) < batches:
         inbox = join_path(scratch_folder(spark, "replay"), table.name)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
         rows = spark.read.schema(table.schema).parquet(inbox)
@@ -45,7 +65,7 @@ def replay(
 
 
 def start(
-    stream: DataFrame,
+    stream: Inbox,
     handle_batch: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None = None,
@@ -58,17 +78,18 @@ def start(
     """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        stream.check()
         with short_lived_checkpoints():
             handle_batch(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.rows.writeStream.outputMode("update")
         .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", join_path(folder, "progress"))
         .trigger(**trigger)
     )
-    settings = stream.sparkSession.conf
+    settings = stream.rows.sparkSession.conf
     if settings.get(STATE_STORE_SETTING, None):
         return writer.start()
     # A query copies the settings when it starts, so the session can have its own back at once.

@@ -19,7 +19,7 @@ from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import DELIVERED_ORDERS
 from ebbtide.storage import join_path, materialize
-from ebbtide.streaming.files import start
+from ebbtide.streaming.files import Inbox, start
 
 LATE_AFTER_DAYS = 7
 
@@ -42,7 +42,7 @@ class OrderIngest:
         self.landed = table(join_path(self.folder, "landed"), landed)
         self.quarantine = table(join_path(self.folder, "quarantine"), quarantined)
 
-    def start(self, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_orders: Inbox, every: str | None = None) -> StreamingQuery:
         """Start, or resume, landing a stream of raw orders."""
         return start(raw_orders, self.handle_batch, self.folder, every)
 

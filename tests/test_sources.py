@@ -83,23 +83,6 @@ def test_a_missing_column_is_an_error(spark, tmp_path, column):
         read_inbox(spark, location, ORDERS)
 
 
-@pytest.mark.parametrize(
-    ("old", "new"),
-    [
-        ("country,segment", "segment,country"),
-        ("customer_id,registration_date", '"registration_date",customer_id'),
-        ("customer_id", "id"),
-    ],
-)
-def test_a_csv_file_with_another_header_is_an_error(spark, tmp_path, old, new):
-    header = ",".join(CUSTOMERS.columns)
-    (tmp_path / "customers.csv").mkdir()
-    (tmp_path / "customers.csv" / "a.csv").write_text(f"{header}\n1,,US,gold,,,")
-    (tmp_path / "customers.csv" / "b.csv").write_text(f"{header.replace(old, new)}\n2,,gold,US,,,")
-    with pytest.raises(ValueError, match="b.csv has the header"):
-        read_table(spark, str(tmp_path), CUSTOMERS)
-
-
 awkward_text = st.text(' ,"\\\n\r\t#\x00\N{BYTE ORDER MARK}a日😀', min_size=1, max_size=6)
 
 
@@ -119,14 +102,13 @@ def test_exporting_again_replaces_the_folder(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "out"), PRODUCTS).collect() == [(2, None, None, None)]
 
 
-def test_an_export_never_replaces_its_own_input(spark, tmp_path):
+def test_an_export_from_its_own_folder_loses_nothing(spark, tmp_path):
     folder, row = str(tmp_path / "my café"), (1, "a", 1.0, "b")
     write_csv(frame(spark, PRODUCTS.schema, [row]), folder, PRODUCTS)
     stored = read_csv(spark, folder, PRODUCTS)
-    with pytest.raises(ValueError, match="read from it"):
-        write_csv(stored, folder, PRODUCTS)
-    write_csv(stored, folder.removesuffix("é"), PRODUCTS)
+    write_csv(stored.union(stored), folder, PRODUCTS)
     assert stored.collect() == [row]
+    assert read_csv(spark, folder, PRODUCTS).collect() == [row, row]
 
 
 def test_reports_load_back_unchanged(spark, tmp_path):
