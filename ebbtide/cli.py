@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,20 @@ from ebbtide.jobs.end_to_end import train_and_predict
 from ebbtide.jobs.inputs import load_inputs
 from ebbtide.jobs.monthly import score_monthly
 from ebbtide.jobs.predict import predict
+from ebbtide.jobs.prepare import prepare
+from ebbtide.jobs.refit import refit
+from ebbtide.jobs.releases import ReleaseStore
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
+from ebbtide.models.classifier import OneTask
 from ebbtide.operators.datasets import DatasetSpec
 from ebbtide.operators.runs import valid_scores
 from ebbtide.plans import catalog
 from ebbtide.session import build_session
 from ebbtide.sources import schemas
-from ebbtide.sources.tables import read_table
+from ebbtide.sources.inspection import FORMATS
+from ebbtide.sources.tables import intake_of, read_table
+from ebbtide.sources.versions import VersionedFolder
 from ebbtide.storage import join_path
 from ebbtide.streaming.aggregates import CustomerState, TrailingWindows
 from ebbtide.streaming.alerts import InactivityAlerts
@@ -38,6 +45,10 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
 DELIVERED_TABLES = {"orders": schemas.ORDERS, "customers": schemas.CUSTOMERS}
+PROFILE_TABLES = {
+    "customers": upserts.current_customers,
+    "profile-history": upserts.profile_versions,
+}
 ORDER_STREAMS = {
     "ingest": OrderIngest,
     "customer-state": CustomerState,
@@ -59,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ebbtide", description="Customer churn analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, epilog: str = "") -> Callable[..., argparse.Action]:
+    def command(
+        name: str, run: Command, epilog: str = "", reads: bool = True
+    ) -> Callable[..., argparse.Action]:
         subparser = commands.add_parser(
             name,
             help=run.__doc__,
@@ -68,7 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(run=run)
-        subparser.add_argument("--input", required=True, help="folder to read")
+        if reads:
+            subparser.add_argument("--input", required=True, help="folder to read")
         subparser.add_argument("--output", required=True, help="folder to write")
         return subparser.add_argument
 
@@ -77,25 +91,46 @@ def build_parser() -> argparse.ArgumentParser:
     moment = {"type": datetime.fromisoformat, "metavar": "TIMESTAMP"}
     gate = {"type": _gate, "action": "append", "default": [], "metavar": "CHECK=THRESHOLD"}
     every = {"help": "keep running, with a batch this often (such as '5 minutes')"}
+    block = {"type": resolve_name, "action": "append", "default": [], "metavar": "MODULE:FUNCTION"}
+
+    def training_command(name: str, run: Command) -> Callable[..., argparse.Action]:
+        option = command(name, run)
+        option("--period-days", **period)
+        option("--test-fraction", type=float, default=config.TEST_FRACTION)
+        option("--snapshots", type=int, default=config.SNAPSHOT_COUNT)
+        option("--snapshot-step-days", type=int, default=config.SNAPSHOT_STEP_DAYS)
+        option("--block", **block)
+        return option
+
+    option = command("prepare", _prepare)
+    option("--buckets", type=int, help="default: the session's shuffle partitions")
 
     option = command("tune", _tune)
+    option("--block", **block)
     option("--trials", type=int, default=config.TRIAL_COUNT)
     option("--folds", type=int, default=config.FOLD_COUNT)
     option("--period-days", **period)
     option("--seed", **seed)
 
-    option = command("train", _train)
-    option("--period-days", **period)
-    option("--test-fraction", type=float, default=config.TEST_FRACTION)
-    option("--snapshots", type=int, default=config.SNAPSHOT_COUNT)
-    option("--snapshot-step-days", type=int, default=config.SNAPSHOT_STEP_DAYS)
+    option = training_command("train", _train)
     option("--gate", **gate)
+    option("--one-task", action="store_const", const=OneTask(), help=OneTask.__doc__)
+
+    training_command("refit", _refit)
+
+    option = training_command("release", _release)
+    option("--gate", **gate)
+
+    command("current", _current, reads=False)
+    command("roll-back", _roll_back, reads=False)
 
     option = command("predict", _predict)
+    option("--block", **block)
     option("--cutoff", **moment, help="default: one churn period before the latest order")
     option("--model-name", default=config.MODEL_NAME, help="the run's name in the score log")
 
     option = command("run", _run)
+    option("--block", **block)
     option("--period-days", **period)
 
     option = command("dashboard", _dashboard)
@@ -108,19 +143,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("--redo", action="store_true", help="also replace cutoffs that are complete")
 
     option = command("monthly", _monthly)
+    option("--block", **block)
     option("--model", required=True, help="folder of a saved model")
     option("--cutoff", **moment, action="append", required=True)
     option("--redo", action="store_true", help="also replace runs that are complete")
 
-    option = command("load", _load)
-    option("table", choices=DELIVERED_TABLES)
-    option("--format", choices=["csv", "parquet"], default="parquet")
+    for option in (command("load", _load), command("intake", _intake)):
+        option("table", choices=DELIVERED_TABLES)
+        option("--format", choices=FORMATS, default="parquet")
 
     command("publish", _publish)
     command("export", _export)
 
     option = command("merge", _merge)
-    option("table", choices=["orders", "customers", "risk", "monthly-totals"])
+    option("table", choices=["orders", "customers", "profile-history", "risk", "monthly-totals"])
 
     option = command("stream-orders", _stream_orders)
     option("job", choices=ORDER_STREAMS)
@@ -142,28 +178,59 @@ def _gate(text: str) -> tuple[str, float]:
     return name, float(threshold)
 
 
+def _dataset(args: Arguments) -> DatasetSpec:
+    snapshots = args.snapshots, args.snapshot_step_days
+    return DatasetSpec(args.period_days, args.test_fraction, *snapshots)
+
+
+def _prepare(spark: SparkSession, args: Arguments) -> None:
+    """Clean orders and customers once and store them by customer, as input for later jobs."""
+    prepare(spark, args.input, args.output, args.buckets)
+
+
 def _tune(spark: SparkSession, args: Arguments) -> None:
     """Search model parameters over walk-forward folds and save the best for training."""
     spec = DatasetSpec(args.period_days, fold_count=args.folds)
-    tune(spark, args.input, args.output, spec, args.trials, args.seed)
+    tune(spark, args.input, args.output, spec, args.trials, args.seed, blocks=args.block)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit and save the churn model with its reports and quality gates."""
-    spec = DatasetSpec(
-        args.period_days, args.test_fraction, args.snapshots, args.snapshot_step_days
-    )
-    train(spark, args.input, args.output, spec, thresholds=dict(args.gate))
+    choices = {"thresholds": dict(args.gate), "blocks": args.block, "method": args.one_task}
+    train(spark, args.input, args.output, _dataset(args), **choices)
+
+
+def _refit(spark: SparkSession, args: Arguments) -> None:
+    """Fit the model for production on all rows of all customers, resuming after a stop."""
+    refit(spark, args.input, args.output, _dataset(args), blocks=args.block)
+
+
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Publish a model with its reports and predictions as one release, or finish doing so."""
+    inputs, store = load_inputs(spark, args.input, args.output), ReleaseStore(spark, args.output)
+    store.publish(inputs, _dataset(args), thresholds=dict(args.gate), blocks=args.block)
+
+
+def _current(spark: SparkSession, args: Arguments) -> None:
+    """Print where the current release, or the current files of any versioned folder, lie."""
+    for name, path in VersionedFolder(spark, args.output).paths().items():
+        print(name, path, sep="\t")
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Make the previous release, or the previous version of any versioned folder, current."""
+    VersionedFolder(spark, args.output).roll_back()
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Score every customer with the saved model and publish the predictions."""
-    predict(spark, args.input, args.output, args.cutoff, args.model_name)
+    predict(spark, args.input, args.output, args.cutoff, args.model_name, args.block)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Train and then predict from raw CSV files, resuming at scoring after a stop."""
-    train_and_predict(spark, args.input, args.output, DatasetSpec(args.period_days))
+    spec = DatasetSpec(args.period_days)
+    train_and_predict(spark, args.input, args.output, spec, blocks=args.block)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -179,14 +246,19 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _monthly(spark: SparkSession, args: Arguments) -> None:
     """Add a scoring run per cutoff to a history, each from only the orders loaded by then."""
-    score_monthly(spark, args.input, args.model, args.output, args.cutoff, args.redo)
+    score_monthly(spark, args.input, args.model, args.output, args.cutoff, args.redo, args.block)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Replace a stored table by the delivered files, unless they lack one of its columns."""
+    """Replace a stored table by the delivered files, unless any of them is faulty."""
     load_delivery(spark, args.input, args.format, DELIVERED_TABLES[args.table], args.output)
 
 
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """Add the new and changed files of a folder to a stored table, setting faulty ones aside."""
+    intake_of(spark, args.output, DELIVERED_TABLES[args.table]).load(args.input, args.format)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish each run in the score log as a CSV folder with risk buckets."""
     scores = valid_scores(read_table(spark, args.input, schemas.SCORE_LOG))
@@ -204,8 +276,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     if args.table == "orders":
         delivery = read_table(spark, args.input, schemas.DELIVERED_ORDERS)
         upserts.current_orders(spark, args.output).merge(delivery)
-    elif args.table == "customers":
-        table = upserts.current_customers(spark, args.output)
+    elif args.table in PROFILE_TABLES:
+        table = PROFILE_TABLES[args.table](spark, args.output)
         if table.last_number() is None:
             upserts.start_customers(table, read_table(spark, args.input, schemas.CUSTOMERS))
         upserts.merge_profile_updates(table, read_table(spark, args.input, schemas.PROFILE_UPDATES))

@@ -27,7 +27,7 @@ def at_least(value: Column, floor: float) -> Column:
     return F.when(value < floor, floor).otherwise(value)
 
 
-def at_most(value: Column, ceiling: float) -> Column:
+def at_most(value: Column, ceiling: float | Column) -> Column:
     """Lower ``value`` to ``ceiling``. Unlike ``least``, a null stays null."""
     return F.when(value > ceiling, ceiling).otherwise(value)
 

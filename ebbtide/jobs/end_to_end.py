@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,8 @@ from ebbtide.jobs.predict import predict_with
 from ebbtide.jobs.train import train_on
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.trees import BoostingParams
-from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec
+from ebbtide.operators.blocks import FeatureBlock
+from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, training_data
 from ebbtide.storage import exists, join_path, read_text, write_text
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,7 @@ def train_and_predict(
     output_dir: str,
     spec: DatasetSpec = DEFAULT_DATASET,
     params: BoostingParams | None = None,
+    blocks: Sequence[FeatureBlock] = (),
 ) -> DataFrame:
     """Train, then score from the saved model, and return the published predictions.
 
@@ -33,13 +36,13 @@ def train_and_predict(
     one trains afresh.
     """
     inputs = load_inputs(spark, input_dir, output_dir, raw_csv=True)
-    progress = join_path(output_dir, _PROGRESS_FILE)
+    spec, progress = spec.with_blocks(spark, blocks), join_path(output_dir, _PROGRESS_FILE)
     if exists(spark, progress) and read_text(spark, progress) == "trained":
         log.info("training had finished; resuming at scoring")
     else:
-        train_on(inputs, output_dir, spec, params)
+        train_on(training_data(*inputs, spec), inputs.customers, output_dir, spec, params)
         write_text(spark, progress, "trained")
-    model = ChurnModel.load(spark, layout.model_folder(output_dir))
+    model = ChurnModel.load(spark, layout.model_folder(output_dir), spec.features.blocks)
     predictions = predict_with(model, inputs, output_dir)
     write_text(spark, progress, "published")
     return predictions

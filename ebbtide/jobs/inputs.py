@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs import layout
+from ebbtide.jobs.prepare import read_prepared
 from ebbtide.operators.cleaning import OrderHistory, clean_customers, clean_history
-from ebbtide.operators.features import FeatureSpec, feature_snapshots
-from ebbtide.operators.merging import newest
+from ebbtide.operators.features import FeatureSpec, history_snapshots
+from ebbtide.operators.merging import latest_profiles
 from ebbtide.session import concurrently
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS
 from ebbtide.sources.tables import read_raw_table, read_table
@@ -26,8 +27,7 @@ class Inputs(NamedTuple):
 
     def features_at(self, cutoffs: Sequence[datetime | None], spec: FeatureSpec) -> DataFrame:
         """The features of every customer with history at each of the cutoffs."""
-        orders, hot = self.history.orders, self.history.hot_accounts
-        return feature_snapshots(orders, self.customers, cutoffs, spec, hot=hot)
+        return history_snapshots(self.history, self.customers, cutoffs, spec)
 
 
 def load_inputs(
@@ -36,7 +36,10 @@ def load_inputs(
     """Read and clean both tables, logging the rows dropped. A missing table is an error.
 
     ``raw_csv`` insists on raw CSV input. Its malformed lines join the reports in ``output_dir``.
+    A folder that :mod:`ebbtide.jobs.prepare` wrote is clean already, and is taken as it lies.
     """
+    if not raw_csv and (prepared := read_prepared(spark, input_dir)):
+        return Inputs(prepared.history, prepared.customers)
     read = read_raw_table if raw_csv else read_table
     reports = layout.reports(spark, output_dir)
     loads = [
@@ -48,4 +51,4 @@ def load_inputs(
 
 def customer_profiles(raw: DataFrame) -> DataFrame:
     """The clean customers, materialized. One listed more than once keeps their latest profile."""
-    return materialize(newest(clean_customers(raw), ["customer_id"], ["last_profile_update"]))
+    return clean_customers(raw, lambda rows: materialize(latest_profiles(rows)))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbtide.models.classifier import ChurnModel
 from ebbtide.sources.reports import ReportStore
+from ebbtide.sources.versions import replacing
 from ebbtide.storage import join_path
 
 BEST_PARAMS_REPORT = "best_params"
@@ -15,6 +19,11 @@ def model_folder(output_dir: str) -> str:
     return join_path(output_dir, "model")
 
 
+def fit_progress_folder(output_dir: str) -> str:
+    """The trees of a fit so far, from which it goes on after a stop."""
+    return join_path(output_dir, "_fit_progress")
+
+
 def predictions_folder(output_dir: str) -> str:
     """The latest predictions, as CSV."""
     return join_path(output_dir, "predictions")
@@ -23,3 +32,12 @@ def predictions_folder(output_dir: str) -> str:
 def reports(spark: SparkSession, output_dir: str) -> ReportStore:
     """The reports of tuning and training."""
     return ReportStore(spark, join_path(output_dir, "reports"))
+
+
+def save_together(
+    spark: SparkSession, output_dir: str, model: ChurnModel, about_it: Mapping[str, DataFrame]
+) -> None:
+    """Replace the model and some reports, neither before all files of both are written."""
+    with replacing(spark, model_folder(output_dir)) as location:
+        model.write(spark, location)
+        reports(spark, output_dir).save_all(about_it)

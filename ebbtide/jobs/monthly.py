@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.timestamps import timestamp
-from ebbtide.jobs.inputs import Inputs, customer_profiles
-from ebbtide.jobs.predict import score_customers
+from ebbtide.functions.literals import small_table
+from ebbtide.functions.timestamps import segment_number
+from ebbtide.jobs.inputs import customer_profiles
 from ebbtide.models.classifier import ChurnModel
+from ebbtide.operators.as_known import is_known, known_orders
+from ebbtide.operators.blocks import FeatureBlock
 from ebbtide.operators.cleaning import OrderHistory, clean_history
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.risk import as_predictions
-from ebbtide.session import concurrently
-from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS
+from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, Table
 from ebbtide.sources.tables import read_table
-from ebbtide.storage import exists, join_path, write_text
+from ebbtide.sources.versions import VersionedFolder
+from ebbtide.storage import exists, join_path
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE"
-_SHOWN = ("cutoff", "customer_id", "recency", "frequency", "monetary", SCORE)
+RUN = Table(
+    "monthly_run",
+    {
+        "cutoff": "timestamp_ntz",
+        "customer_id": "bigint",
+        "recency": "bigint",
+        "frequency": "bigint",
+        "monetary": "double",
+        SCORE: "double",
+        "risk_bucket": "string",
+    },
+)
 
 
 def known_history(raw_orders: DataFrame, cutoff: datetime | None) -> OrderHistory:
     """The orders placed and loaded before ``cutoff``, cleaned as if there were no others."""
-    moment = timestamp(cutoff)
-    is_known = (F.col("order_date") < moment) & (F.col("loaded_at") < moment)
-    return clean_history(raw_orders.where(is_known))
+    return clean_history(raw_orders.where(is_known(cutoff)))
 
 
 def score_monthly(
@@ -42,26 +51,58 @@ def score_monthly(
     history_dir: str,
     cutoffs: Sequence[datetime],
     redo: bool = False,
+    blocks: Sequence[FeatureBlock] = (),
 ) -> DataFrame:
-    """Store a run per cutoff, and return these runs with each customer's ``previous_bucket``.
+    """Add a run per cutoff to the stored history, and return these runs by :func:`read_runs`.
 
-    Finished runs are skipped, so a stopped job resumes. With ``redo`` they are replaced.
+    Stored runs are skipped, so a stopped job resumes; with ``redo`` they are replaced. All others
+    share their scans and one shuffle of the orders, and enter the history together.
     """
-    model = ChurnModel.load(spark, model_dir)
-    orders = read_table(spark, input_dir, DELIVERED_ORDERS)
-    customers = customer_profiles(read_table(spark, input_dir, CUSTOMERS))
-    folders = {cutoff: join_path(history_dir, f"run-{cutoff:%Y%m%d%H%M%S%f}") for cutoff in cutoffs}
-
-    def score(cutoff: datetime, folder: str) -> None:
-        if redo or not exists(spark, join_path(folder, _MARKER)):
-            known = Inputs(known_history(orders, cutoff), customers)
-            scores = score_customers(model, known, cutoff).select(*_SHOWN)
-            as_predictions(scores).write.parquet(folder, mode="overwrite")
-            write_text(spark, join_path(folder, _MARKER))
-
-    concurrently(spark, [partial(score, *run) for run in folders.items()])
-    runs = spark.read.parquet(*folders.values())
+    model, history = ChurnModel.load(spark, model_dir, blocks), VersionedFolder(spark, history_dir)
+    pending = sorted(set(cutoffs) - (set() if redo else _stored_runs(history).keys()))
+    if pending:
+        known = known_orders(read_table(spark, input_dir, DELIVERED_ORDERS), pending)
+        customers = customer_profiles(read_table(spark, input_dir, CUSTOMERS))
+        scores = as_predictions(model.score(known.features(customers, model.features)))
+        numbered = scores.select(*RUN.columns, segment_number("cutoff", pending).alias("run"))
+        with history.update() as draft:
+            location = draft.new_folder("runs")
+            numbered.write.parquet(location, partitionBy="run")
+            for number, cutoff in enumerate(pending, 1):
+                draft.assign(cutoff.isoformat(), join_path(location, f"run={number}"))
+
+    runs = read_runs(spark, history_dir, cutoffs)
     for counted in sorted(runs.groupBy("cutoff", "risk_bucket").count().collect()):
         log.info("run of %s, %s risk: %d customers", *counted)
-    in_order = Window.partitionBy("customer_id").orderBy("cutoff")
-    return runs.withColumn("previous_bucket", F.lag("risk_bucket").over(in_order))
+    return runs
+
+
+def read_runs(
+    spark: SparkSession, history_dir: str, cutoffs: Collection[datetime] | None = None
+) -> DataFrame:
+    """The stored runs at ``cutoffs``, by default all, with each customer's ``previous_bucket``.
+
+    That is their bucket in the stored run just before, whichever call added it.
+    """
+    folders = _stored_runs(VersionedFolder(spark, history_dir))
+    numbers = {cutoff: number for number, cutoff in enumerate(sorted(folders), 1)}
+    wanted = {number for cutoff, number in numbers.items() if cutoffs is None or cutoff in cutoffs}
+    needed = [folders[at] for at, number in numbers.items() if {number, number + 1} & wanted]
+    # A run without customers has no folder.
+    paths = [path for path in needed if exists(spark, path)]
+    runs = small_table(spark, [], RUN.schema)
+    if paths:
+        runs = spark.read.schema(RUN.schema).parquet(*paths, recursiveFileLookup=True)
+
+    number, in_order = F.col("number"), Window.partitionBy("customer_id").orderBy("number")
+    follows = F.lag(number).over(in_order) == number - 1
+    return (
+        runs.withColumn("number", segment_number("cutoff", numbers))
+        .withColumn("previous_bucket", F.when(follows, F.lag("risk_bucket").over(in_order)))
+        .where(number.isin(wanted))
+        .drop("number")
+    )
+
+
+def _stored_runs(history: VersionedFolder) -> Mapping[datetime, str]:
+    return {datetime.fromisoformat(name): path for name, path in history.paths().items()}

@@ -8,6 +8,7 @@ judge it once its churn period has passed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from ebbtide.functions.categories import RISK_BUCKETS
 from ebbtide.jobs import layout
 from ebbtide.jobs.inputs import Inputs, load_inputs
 from ebbtide.models.classifier import ChurnModel
+from ebbtide.operators.blocks import FeatureBlock
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.csv_folders import read_csv, write_csv
@@ -34,12 +36,14 @@ def predict(
     output_dir: str,
     cutoff: datetime | None = None,
     model_name: str = MODEL_NAME,
+    blocks: Sequence[FeatureBlock] = (),
 ) -> DataFrame:
     """Score the tables in ``input_dir`` with the model that training left in ``output_dir``.
 
-    A missing model is an error. See :func:`predict_with` for the other arguments.
+    A missing model is an error, and so is a feature of it that the ``blocks`` do not provide. See
+    :func:`predict_with` for the other arguments.
     """
-    model = ChurnModel.load(spark, layout.model_folder(output_dir))
+    model = ChurnModel.load(spark, layout.model_folder(output_dir), blocks)
     inputs = load_inputs(spark, input_dir, output_dir)
     return predict_with(model, inputs, output_dir, cutoff, model_name)
 

@@ -13,8 +13,10 @@ The job leaves the model in ``model`` and nine reports in ``reports``:
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from ebbtide.config import DECISION_THRESHOLD
 from ebbtide.functions.literals import small_table
 from ebbtide.jobs import layout
-from ebbtide.jobs.inputs import Inputs, load_inputs
+from ebbtide.jobs.inputs import load_inputs
 from ebbtide.jobs.tune import tuned_params
 from ebbtide.models.adversarial import adversarial_auc
-from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel, fit_classifier
+from ebbtide.models.boosting import AllRows
+from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel, OneTask, fit_classifier
 from ebbtide.models.trees import BoostingParams
 from ebbtide.operators import gates
 from ebbtide.operators.baseline import baseline_metrics
+from ebbtide.operators.blocks import FeatureBlock
 from ebbtide.operators.calibration import calibration_curve, calibration_error
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, TrainingData, training_data
 from ebbtide.operators.drift import feature_shift
@@ -43,6 +47,13 @@ log = logging.getLogger(__name__)
 _LOGGED_SHIFTS = 5
 
 
+class Drift(NamedTuple):
+    """How the test customers differ from the others: per feature, and as a forest sees it."""
+
+    shift: DataFrame
+    adversarial_auc: float | None
+
+
 def train(
     spark: SparkSession,
     input_dir: str,
@@ -50,53 +61,70 @@ def train(
     spec: DatasetSpec = DEFAULT_DATASET,
     params: BoostingParams | None = None,
     thresholds: Mapping[str, float] | None = None,
+    blocks: Sequence[FeatureBlock] = (),
+    method: AllRows | OneTask | None = None,
 ) -> dict[str, DataFrame]:
-    """Train on the tables in ``input_dir``; see :func:`train_on`."""
-    return train_on(load_inputs(spark, input_dir, output_dir), output_dir, spec, params, thresholds)
+    """Train on the tables in ``input_dir``, with any feature ``blocks``; see :func:`train_on`."""
+    inputs, spec = load_inputs(spark, input_dir, output_dir), spec.with_blocks(spark, blocks)
+    data = training_data(*inputs, spec)
+    return train_on(data, inputs.customers, output_dir, spec, params, thresholds, method)
 
 
 def train_on(
-    inputs: Inputs,
+    data: TrainingData,
+    customers: DataFrame,
     output_dir: str,
     spec: DatasetSpec = DEFAULT_DATASET,
     params: BoostingParams | None = None,
     thresholds: Mapping[str, float] | None = None,
+    method: AllRows | OneTask | None = None,
 ) -> dict[str, DataFrame]:
-    """Fit and save a model, then save and return its nine reports by name.
+    """Fit a model, save it together with its nine reports, and return those by name.
 
-    Without ``params``, those tuned into ``output_dir`` are used, or else the defaults. The model
-    is saved whether or not its gates pass.
+    Without ``params``, those tuned into ``output_dir`` are used, or else the defaults. Without a
+    ``method``, the fit takes all rows and can be resumed. The model is saved whether or not its
+    gates pass, and a run that fails leaves the earlier model and reports in place.
     """
-    spark = inputs.customers.sparkSession
+    spark = customers.sparkSession
     params = params or tuned_params(spark, output_dir) or DEFAULT_PARAMS
+    method = method or AllRows(progress_dir=layout.fit_progress_folder(output_dir))
     log.info("training with %s", params)
-    data = training_data(*inputs, spec)
+    fit = partial(fit_classifier, data.augmented, params, spec, method=method)
+    model, drift = concurrently(spark, [fit, partial(measure_drift, data, spec)])
 
-    # Shift is measured on the unaugmented rows, since earlier snapshots differ by design.
-    is_test = F.col("split_name") == "test"
-    model, separability, shift = concurrently(
-        spark,
-        [
-            partial(fit_classifier, data.augmented, params, spec),
-            partial(adversarial_auc, data.labelled, is_test, spec.features.names),
-            partial(feature_shift, data.labelled, spec.features.names),
-        ],
-    )
-    model.save(spark, layout.model_folder(output_dir))
+    reports = training_reports(model, data, customers, drift, thresholds)
+    layout.save_together(spark, output_dir, replace(model, cutoff=data.cutoff), reports)
+    log_results(layout.reports(spark, output_dir))
+    return reports
+
+
+def measure_drift(data: TrainingData, spec: DatasetSpec) -> Drift:
+    """Shift is measured on the unaugmented rows, since earlier snapshots differ by design."""
+    is_test, names = F.col("split_name") == "test", spec.features.names
+    measures = [
+        lambda: feature_shift(data.labelled, names),
+        lambda: adversarial_auc(data.labelled, is_test, names).first().adversarial_auc,
+    ]
+    return Drift(*concurrently(data.labelled.sparkSession, measures))
 
-    shift_auc = separability.first().adversarial_auc
-    order = [{"position": i, "feature": name} for i, name in enumerate(spec.features.names)]
-    reports = {
-        **_test_reports(model, data, inputs.customers, shift_auc, thresholds),
+
+def training_reports(
+    model: ChurnModel,
+    data: TrainingData,
+    customers: DataFrame,
+    drift: Drift,
+    thresholds: Mapping[str, float] | None = None,
+) -> dict[str, DataFrame]:
+    """The nine reports on a fitted model, by name."""
+    spark, (shift, shift_auc) = customers.sparkSession, drift
+    order = [{"position": i, "feature": name} for i, name in enumerate(model.features.names)]
+    return {
+        **_test_reports(model, data, customers, shift_auc, thresholds),
         "drift": shift.withColumn("adversarial_auc", F.lit(shift_auc).cast("double")),
         "feature_importance": model.feature_importance(spark),
         "feature_order": small_table(spark, order, "position int, feature string"),
-        "category_counts": category_counts(inputs.customers),
+        "category_counts": category_counts(customers),
     }
-    store = layout.reports(spark, output_dir)
-    store.save_all(reports)
-    _log_results(store)
-    return reports
 
 
 def _test_reports(
@@ -146,7 +174,8 @@ def _test_reports(
     }
 
 
-def _log_results(store: ReportStore) -> None:
+def log_results(store: ReportStore) -> None:
+    """Log the saved metrics, the most shifted features and every gate."""
     for predictor in store.load("metrics").collect():
         log.info("on the test customers: %s", predictor.asDict())
     shifts = store.load("drift").orderBy("shift_rank").take(_LOGGED_SHIFTS)

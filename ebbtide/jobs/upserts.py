@@ -1,6 +1,6 @@
 """Stored tables that are kept current by merging deliveries as they arrive.
 
-The three keep-the-newest tables need no bookkeeping for replays: merging rows a second time, or
+The four keep-the-newest tables need no bookkeeping for replays: merging rows a second time, or
 older rows after newer ones, changes nothing. The monthly totals add up, so they number each
 increment by the load time it reaches.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.categories import risk_bucket
 from ebbtide.functions.timestamps import timestamp
-from ebbtide.operators.cleaning import clean_customers, cleaning_audit, usable_orders
+from ebbtide.operators.cleaning import WriteAudit, clean_customers, usable_orders
 from ebbtide.operators.merging import MONTHLY_KEY, add_up_months, as_monthly_totals, newest
 from ebbtide.operators.metrics import SCORE
 from ebbtide.operators.runs import is_valid_score
@@ -49,8 +49,25 @@ def current_customers(spark: SparkSession, output_dir: str) -> MergedTable:
     return newest_table(spark, folder, schema, ["customer_id"], order)
 
 
+def profile_versions(spark: SparkSession, output_dir: str) -> MergedTable:
+    """One row per customer and time of edit: the profile that was sent last for that time.
+
+    Edits that change nothing are kept too, since a late one may yet arrive before them. Periods
+    are so drawn on reading, by :func:`~ebbtide.operators.profiles.profile_periods`.
+    """
+    key = ["customer_id", "edit"]
+
+    def combine(versions: DataFrame) -> DataFrame:
+        # Unlike the time itself, this part of the key is never null.
+        edit = F.concat_ws("", F.col("last_profile_update").cast("string"))
+        return newest(versions.withColumn("edit", edit), key, ["update_id"])
+
+    schema = f"{CUSTOMERS.schema}, update_id bigint, edit string"
+    return MergedTable(spark, join_path(output_dir, "profile_versions"), schema, key, combine)
+
+
 def start_customers(table: MergedTable, raw_customers: DataFrame) -> None:
-    """Fill an empty :func:`current_customers` table from the customer dimension."""
+    """Fill an empty :func:`current_customers` or :func:`profile_versions` from the dimension."""
     if not table.holds(0):
         no_update = F.lit(None).cast("long")
         table.merge(clean_customers(raw_customers).withColumn("update_id", no_update), number=0)
@@ -58,16 +75,14 @@ def start_customers(table: MergedTable, raw_customers: DataFrame) -> None:
 
 def merge_profile_updates(table: MergedTable, updates: DataFrame) -> None:
     """Merge the updates that have a customer and a registration date, and log the rejected."""
-    audit = cleaning_audit(updates, "profile_updates", "registration_date").first()
+    audit = WriteAudit(updates, "profile_updates", "registration_date")
+    valid = audit.rows.dropna(subset=["customer_id", "registration_date"])
+    table.merge(valid.select(*CUSTOMERS.columns, "update_id"))
     log.info(
-        "profile updates: %d accepted, %d rejected (%d without customer, %d without registration)",
-        audit.rows_kept,
-        audit.rows_dropped,
-        audit.missing_customer_id,
-        audit.missing_date,
+        "profile updates: %(rows_kept)d accepted, %(rows_dropped)d rejected "
+        "(%(missing_customer_id)d without customer, %(missing_date)d without registration)",
+        audit.counts(),
     )
-    valid = updates.dropna(subset=["customer_id", "registration_date"])
-    table.merge(valid.select(*CUSTOMERS.columns, "update_id"))
 
 
 def current_risk(spark: SparkSession, output_dir: str) -> MergedTable:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, SEED
 from ebbtide.functions.literals import small_table
+from ebbtide.models.boosting import AllRows, boost, summarize_rows
 from ebbtide.models.fitting import Fit, as_matrix, feature_array, fit_all, from_json, to_json
 from ebbtide.models.trees import BoostingParams, Trees
+from ebbtide.operators.blocks import FeatureBlock, require_features
 from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, NotEnoughHistory
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.operators.metrics import SCORE
-from ebbtide.storage import exists, join_path, read_text, write_text
+from ebbtide.sources.versions import replacing, require_content
+from ebbtide.storage import join_path, read_text, require, write_text
 from ebbtide.tasks import ship_library
 
 DEFAULT_PARAMS = BoostingParams()
@@ -26,13 +30,23 @@ DEFAULT_PARAMS = BoostingParams()
 _DESCRIPTION_FILE, _TREES_FILE = "model.json", "trees.json"
 
 
+@dataclass(frozen=True)
+class OneTask:
+    """A fit inside a single task, on up to ``max_rows`` rows. For a small table it is quicker."""
+
+
 @dataclass(frozen=True, eq=False)
 class ChurnModel:
-    """Fitted trees, with the feature definitions and churn period that they were fitted for."""
+    """Fitted trees, with the feature definitions and churn period that they were fitted for.
+
+    ``n_train`` and ``cutoff`` record the number of training rows and their latest cutoff, if known.
+    """
 
     trees: Trees
     features: FeatureSpec = DEFAULT_FEATURES
     period_days: int = CHURN_PERIOD_DAYS
+    n_train: int | None = None
+    cutoff: datetime | None = None
 
     @property
     def n_trees(self) -> int:
@@ -55,6 +69,7 @@ class ChurnModel:
         return staged.drop(*self.features.names)
 
     def _probabilities(self, rows: DataFrame, counts: list[int]) -> Column:
+        require_features(self.features.added, rows.columns)
         ship_library(rows.sparkSession)
         trees = self.trees
 
@@ -78,31 +93,42 @@ class ChurnModel:
         return small_table(spark, ranked, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model in place of any earlier one.
+        """Write the model in place of any earlier one, which stays until this one is complete."""
+        with replacing(spark, folder) as location:
+            self.write(spark, location)
 
-        The description is emptied first and written last, so a model that has one is complete.
-        """
+    def write(self, spark: SparkSession, location: str) -> None:
+        """Write the model's files to a new folder."""
         description = {
             "feature_order": self.features.names,
-            "features": asdict(self.features),
+            "features": self.features.describe(),
             "period_days": self.period_days,
+            "n_train": self.n_train,
+            "cutoff": self.cutoff and self.cutoff.isoformat(),
         }
-        write_text(spark, join_path(folder, _DESCRIPTION_FILE))
-        write_text(spark, join_path(folder, _TREES_FILE), to_json(self.trees))
-        write_text(spark, join_path(folder, _DESCRIPTION_FILE), json.dumps(description))
+        write_text(spark, join_path(location, _TREES_FILE), to_json(self.trees))
+        write_text(spark, join_path(location, _DESCRIPTION_FILE), json.dumps(description))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
-        """Read a saved model, or raise ``FileNotFoundError`` if there is no complete one."""
-        path = join_path(folder, _DESCRIPTION_FILE)
-        if not exists(spark, path) or not (text := read_text(spark, path)):
-            raise FileNotFoundError(f"No trained model at {folder}")
-        description = json.loads(text)
-        features = FeatureSpec(**description["features"])
-        if features.names != description["feature_order"]:
+    def load(
+        cls, spark: SparkSession, folder: str, blocks: Sequence[FeatureBlock] | None = None
+    ) -> ChurnModel:
+        """Read a saved model, or raise ``FileNotFoundError`` if there is no complete one.
+
+        A model names the blocks of its added features, but never imports code. A caller that is
+        going to build features passes the ``blocks``, and ``MissingFeatures`` names any they lack.
+        """
+        folder = require_content(spark, folder, "trained model")
+        path = require(spark, join_path(folder, _DESCRIPTION_FILE), "trained model")
+        saved = json.loads(read_text(spark, path))
+        features = FeatureSpec.from_description(saved["features"])
+        if features.names != saved["feature_order"]:
             raise ValueError(f"The model in {folder} was fitted on other features; train it again")
+        if blocks is not None:
+            features = features.built_by(spark, blocks)
         trees = from_json(read_text(spark, join_path(folder, _TREES_FILE)))
-        return cls(trees, features, description["period_days"])
+        cutoff = saved.get("cutoff") and datetime.fromisoformat(saved["cutoff"])
+        return cls(trees, features, saved["period_days"], saved.get("n_train"), cutoff)
 
 
 def fit_classifier(
@@ -110,9 +136,15 @@ def fit_classifier(
     params: BoostingParams = DEFAULT_PARAMS,
     spec: DatasetSpec = DEFAULT_DATASET,
     seed: int = SEED,
+    method: AllRows | OneTask = AllRows(),
 ) -> ChurnModel:
-    """Fit boosted trees to ``is_churned`` on the labelled rows, up to ``params.max_rows``."""
-    fitted = fit_all(labelled, F.lit(0).cast("long"), [Fit(params)], spec.features.names, seed)
-    if not fitted:
+    """Fit boosted trees to ``is_churned`` on the labelled rows, which are read several times."""
+    names = spec.features.names
+    summary = summarize_rows(labelled, names)
+    if not summary.n_rows:
         raise NotEnoughHistory("There are no labelled rows to fit a model on")
-    return ChurnModel(fitted[0], spec.features, spec.period_days)
+    if isinstance(method, OneTask):
+        trees = fit_all(labelled, F.lit(0).cast("long"), [Fit(params)], names, seed)[0]
+    else:
+        trees = boost(labelled, names, summary, params, seed, method)
+    return ChurnModel(trees, spec.features, spec.period_days, summary.n_rows)

@@ -15,12 +15,13 @@ from ebbtide.functions.literals import small_table
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.fitting import as_matrix, feature_array
 from ebbtide.models.trees import BoostingParams, Trees
-from ebbtide.operators.metrics import SCORE
+from ebbtide.operators.metrics import LABEL, SCORE
 from ebbtide.tasks import map_batches
 
 _NODE_SCHEMA = (
-    "tree_no int, node_no int, feature string, threshold double, gain double, gradient_sum double, "
-    "hessian_sum double, leaf_value double, base_log_odds double"
+    "tree_no int, node_no int, feature string, threshold double, gain double, n_rows bigint, "
+    "n_churned bigint, gradient_sum double, hessian_sum double, leaf_value double, "
+    "base_log_odds double"
 )
 _REASON_SCHEMA = (
     "customer_id bigint, feature string, feature_value double, contribution double, "
@@ -46,12 +47,16 @@ class _Node(NamedTuple):
     splits: bool
 
 
-def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
+def node_table(
+    spark: SparkSession, model: ChurnModel, labelled: DataFrame | None = None
+) -> DataFrame:
     """One row per node. Node n sends values below its threshold to 2n, and others to 2n + 1.
 
-    Log-odds are ``base_log_odds`` plus one ``leaf_value`` from each tree.
+    Log-odds are ``base_log_odds`` plus one ``leaf_value`` from each tree. Given ``labelled`` rows,
+    ``n_rows`` and ``n_churned`` count those that reach each node.
     """
     trees, rows = model.trees, []
+    reached = None if labelled is None else _leaf_counts(model, labelled)
     for node in _nodes(trees):
         row = {
             "tree_no": node.tree + 1,
@@ -60,6 +65,9 @@ def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
             "hessian_sum": trees.curvature[node.tree, node.leaves].sum(),
             "base_log_odds": float(trees.base),
         }
+        if reached is not None:
+            stayed, churned = reached[node.tree, node.leaves].sum(axis=0).tolist()
+            row |= {"n_rows": stayed + churned, "n_churned": churned}
         if node.splits:
             at = node.tree, node.number - 1
             row["feature"], row["gain"] = model.features.names[trees.feature[at]], trees.gain[at]
@@ -67,7 +75,8 @@ def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
         else:
             row["leaf_value"] = trees.leaf[node.tree, node.leaves.start]
         rows.append(row)
-    return small_table(spark, rows, _NODE_SCHEMA)
+    nodes = small_table(spark, rows, _NODE_SCHEMA)
+    return nodes.drop("n_rows", "n_churned") if labelled is None else nodes
 
 
 def explain_scores(model: ChurnModel, rows: DataFrame) -> DataFrame:
@@ -107,6 +116,26 @@ def explain_scores(model: ChurnModel, rows: DataFrame) -> DataFrame:
     return map_batches(rows.select("customer_id", feature_array(names)), explain, _REASON_SCHEMA)
 
 
+def _leaf_counts(model: ChurnModel, labelled: DataFrame) -> np.ndarray:
+    """The number of rows by tree, leaf and label."""
+    trees = model.trees
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        counts = np.zeros((len(trees.leaf), 2 * trees.leaf.shape[1]), np.int64)
+        for batch in batches:
+            values, labels = as_matrix(batch["values"]), batch[LABEL].to_numpy()
+            for tree, own in enumerate(counts):
+                own += np.bincount(2 * trees.leaf_of(tree, values) + labels, minlength=len(own))
+        yield {"cell": np.flatnonzero(counts), "rows": counts[counts > 0]}
+
+    rows = labelled.select(LABEL, feature_array(model.features.names))
+    cells = map_batches(rows, count, "cell long, rows long").groupBy("cell").sum("rows")
+    totals = np.zeros((*trees.leaf.shape, 2), np.int64)
+    for cell, total in cells.collect():
+        totals.flat[cell] = total
+    return totals
+
+
 def _nodes(trees: Trees) -> Iterator[_Node]:
     def walk(tree: int, number: int, leaves: slice, path: dict[int, _Range]) -> Iterator[_Node]:
         at = tree, number - 1

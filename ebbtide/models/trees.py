@@ -15,7 +15,10 @@ import numpy as np
 
 from ebbtide.config import MAX_FIT_ROWS
 
-_BINS = 64
+BINS = 64
+
+# No row is above the last bin, so a node that cuts there does not split.
+NO_CUT = BINS - 1
 
 # A smaller gain is rounding noise.
 _LEAST_GAIN = 1e-6
@@ -37,18 +40,21 @@ class Trees(NamedTuple):
     curvature: np.ndarray
     base: np.ndarray
 
-    def sums(self, values: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
-        """For each count in ascending order, what so many first trees give each row."""
+    def leaf_of(self, tree: int, values: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in one tree."""
         n_rows, width = values.shape
         flat, first = values.ravel(), np.arange(n_rows) * width
-        inner_nodes = self.feature.shape[1]
-        total, stages = np.full(n_rows, self.base), []
+        inner_nodes, node = self.feature.shape[1], np.zeros(n_rows, np.intp)
+        for _ in range(inner_nodes.bit_length()):
+            is_above = flat[first + self.feature[tree][node]] > self.threshold[tree][node]
+            node = 2 * node + 1 + is_above
+        return node - inner_nodes
+
+    def sums(self, values: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
+        """For each count in ascending order, what so many first trees give each row."""
+        total, stages = np.full(len(values), self.base), []
         for tree in range(max(tree_counts)):
-            node = np.zeros(n_rows, np.intp)
-            for _ in range(inner_nodes.bit_length()):
-                is_above = flat[first + self.feature[tree][node]] > self.threshold[tree][node]
-                node = 2 * node + 1 + is_above
-            total = total + self.leaf[tree][node - inner_nodes]
+            total = total + self.leaf[tree][self.leaf_of(tree, values)]
             if tree + 1 in tree_counts:
                 stages.append(total)
         return np.array(stages)
@@ -63,8 +69,8 @@ class BoostingParams:
         min_child_weight: the least curvature of the loss on each side of a split.
         min_split_gain: the least reduction of the loss for which a split is made.
         l1_penalty, l2_penalty: the penalties on a leaf's value.
-        max_rows: the most labelled rows of one fit, which has to hold them in memory. From more,
-            an even sample of about this size is drawn. Validation and scoring use all rows.
+        max_rows: the most labelled rows of a fit inside one task, such as a trial of a search.
+            From more, an even sample of about this size is drawn. A fit on all rows ignores it.
     """
 
     n_trees: int = 200
@@ -82,14 +88,12 @@ class BoostingParams:
         """Trees that add up to log-odds. The first of them are what a shorter fit would give."""
         grower, draw = _Grower(values, self), np.random.default_rng(seed)
         n_rows, width = values.shape
-        share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
-        base = np.log(share / (1 - share))
+        base = self.base(labels.mean())
         log_odds, trees = np.full(n_rows, base), []
         for _ in range(self.n_trees):
             chance, drawn = self.probability(log_odds), draw.random(n_rows) < self.row_share
-            features = np.sort(draw.permutation(width)[: max(int(self.feature_share * width), 1)])
             slope, curvature = drawn * (chance - labels), drawn * chance * (1 - chance)
-            tree, steps = grower.grow(slope, curvature, features)
+            tree, steps = grower.grow(slope, curvature, self.draw_features(draw, width))
             trees.append(tree)
             log_odds += steps
         return Trees(*map(np.array, zip(*trees)), base)
@@ -99,6 +103,42 @@ class BoostingParams:
         """The chance of label 1, given the sum of the trees."""
         return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
+    @staticmethod
+    def base(positive_share: float) -> np.float64:
+        """The log-odds before the first tree."""
+        share = np.clip(positive_share, 1e-6, 1 - 1e-6)
+        return np.log(share / (1 - share))
+
+    def draw_features(self, draw: np.random.Generator, width: int) -> np.ndarray:
+        """The features that one tree may split on."""
+        return np.sort(draw.permutation(width)[: max(int(self.feature_share * width), 1)])
+
+    def gains(self, lower: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The gain of parting slope and curvature into ``lower`` and the rest; 0 if not allowed."""
+        upper = total - lower
+        gains = self._worth(lower) + self._worth(upper) - self._worth(total)
+        is_heavy = np.minimum(lower[1], upper[1]) >= self.min_child_weight
+        return np.where(is_heavy & (gains > max(self.min_split_gain, _LEAST_GAIN)), gains, 0)
+
+    def best_splits(self, sums: np.ndarray, allowed: np.ndarray | bool = True) -> tuple:
+        """Each node's best feature place, cut and gain, from its histograms by feature and bin."""
+        below = sums.cumsum(axis=-1)
+        gains = (self.gains(below, below[..., -1:]) * allowed).reshape(sums.shape[1], -1)
+        best = gains.max(axis=1)
+        return *np.divmod(np.where(best > 0, gains.argmax(axis=1), NO_CUT), BINS), best
+
+    def leaves(self, sums: Sequence[np.ndarray]) -> np.ndarray:
+        """The values of leaves with these sums of slope and curvature."""
+        return -self.learning_rate * np.sign(sums[0]) * np.divide(*self._penalized(sums))
+
+    def _penalized(self, sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pull = np.maximum(np.abs(sums[0]) - self.l1_penalty, 0)
+        return pull, sums[1] + max(self.l2_penalty, 1e-9)
+
+    def _worth(self, sums: np.ndarray) -> np.ndarray:
+        pull, resistance = self._penalized(sums)
+        return pull * pull / resistance
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -132,12 +172,12 @@ class _Grower:
 
     def __init__(self, values: np.ndarray, rules: BoostingParams):
         self._rules = rules
-        self._edges = np.full((values.shape[1], _BINS), np.finfo(float).max)
+        self._edges = np.full((values.shape[1], BINS), np.finfo(float).max)
         self._bins = np.empty(values.shape[::-1], np.uint8)
         for feature, column in enumerate(values.T):
             edges = np.unique(column)
-            if len(edges) >= _BINS:
-                edges = np.unique(np.quantile(column, np.arange(1, _BINS) / _BINS, method="lower"))
+            if len(edges) >= BINS:
+                edges = np.unique(np.quantile(column, np.arange(1, BINS) / BINS, method="lower"))
             self._edges[feature, : len(edges)] = edges
             self._bins[feature] = np.searchsorted(edges, column)
 
@@ -154,19 +194,10 @@ class _Grower:
         sums = self._histograms(node, 1, curvature > 0, features, slope, curvature)
         for depth in range(rules.max_depth):
             nodes = np.arange(1 << depth)
-            below = sums.cumsum(axis=-1)
-            total = below[..., -1:]
-            above = total - below
-            gains = self._worth(below) + self._worth(above) - self._worth(total)
-            usable = np.minimum(below[1], above[1]) >= rules.min_child_weight
-            if allowed is not None:
-                usable &= allowed[len(nodes) + nodes, :, None]
-            gains = np.where(usable, gains, 0).reshape(len(nodes), -1)
-            splits = gains.max(axis=1) > max(rules.min_split_gain, _LEAST_GAIN)
-            place, cut = np.divmod(np.where(splits, gains.argmax(axis=1), _BINS - 1), _BINS)
-
+            own = True if allowed is None else allowed[len(nodes) + nodes, :, None]
+            place, cut, gain = rules.best_splits(sums, own)
             feature = features[place]
-            levels.append((feature, self._edges[feature, cut], splits * gains.max(axis=1)))
+            levels.append((feature, self._edges[feature, cut], gain))
             is_above = self._bins[feature[node], rows] > cut[node]
             if depth + 1 < rules.max_depth:
                 # Only the upper children are counted; the lower ones are the parent's rest.
@@ -176,7 +207,7 @@ class _Grower:
             node = 2 * node + is_above
 
         totals = [np.bincount(node, part, 1 << rules.max_depth) for part in (slope, curvature)]
-        leaf = -rules.learning_rate * np.sign(totals[0]) * np.divide(*self._penalized(totals))
+        leaf = rules.leaves(totals)
         return (*map(np.concatenate, zip(*levels)), leaf, *totals), leaf[node]
 
     def _histograms(
@@ -184,18 +215,10 @@ class _Grower:
     ) -> np.ndarray:
         """The sums of each of ``parts`` over the counted rows, by node, feature and bin."""
         rows = np.flatnonzero(counted)
-        first_cell, parts = node[rows] * _BINS, [part[rows] for part in parts]
-        sums = np.empty((len(parts), len(features), nodes * _BINS))
+        first_cell, parts = node[rows] * BINS, [part[rows] for part in parts]
+        sums = np.empty((len(parts), len(features), nodes * BINS))
         for place, feature in enumerate(features):
             cells = first_cell + self._bins[feature].take(rows)
             for number, part in enumerate(parts):
-                sums[number, place] = np.bincount(cells, part, nodes * _BINS)
-        return sums.reshape(len(parts), len(features), nodes, _BINS).swapaxes(1, 2)
-
-    def _penalized(self, sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        pull = np.maximum(np.abs(sums[0]) - self._rules.l1_penalty, 0)
-        return pull, sums[1] + max(self._rules.l2_penalty, 1e-9)
-
-    def _worth(self, sums: np.ndarray) -> np.ndarray:
-        pull, resistance = self._penalized(sums)
-        return pull * pull / resistance
+                sums[number, place] = np.bincount(cells, part, nodes * BINS)
+        return sums.reshape(len(parts), len(features), nodes, BINS).swapaxes(1, 2)

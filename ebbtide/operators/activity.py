@@ -23,6 +23,7 @@ from ebbtide.functions.numbers import to_units
 from ebbtide.functions.timestamps import days, period_number, segment_number, timestamp, whole_days
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.skew import hot_keys
+from ebbtide.sources.buckets import by_customer
 
 
 def order_span() -> list[Column]:
@@ -41,7 +42,7 @@ def activity_timeline(
     """Activity partitioned by customer: a row per order, but for hot accounts a row per day.
 
     A day is divided further at ``edges``. ``gap_days`` leads from the previous order to the row's
-    first, and ``next_order`` is the one after its last. Ordinary orders are shuffled only once,
+    first, and ``next_order`` follows its last. Ordinary orders are shuffled at most once,
     and stay narrow until then. Unless the ``hot`` accounts are given, a scan finds them first.
     """
     is_hot = F.col("customer_id").isin(list(hot_accounts(orders, hot)))
@@ -49,17 +50,17 @@ def activity_timeline(
     hot_days = (
         orders.where(is_hot)
         .groupBy("customer_id", *day)
-        .agg(F.struct(*_order_sums()).alias("day"))
+        .agg(F.struct(*order_sums()).alias("day"))
         .select("customer_id", F.col("day.first_order").alias("order_date"), "day")
     )
-    activity = {name: F.coalesce(f"day.{name}", own) for name, own in _single_order().items()}
+    activity = {name: F.coalesce(f"day.{name}", own) for name, own in single_order().items()}
     in_time_order = Window.partitionBy("customer_id").orderBy("order_date")
     previous_order = F.lag("last_order").over(in_time_order)
     return (
         orders.where(~is_hot)
         .select("customer_id", "order_date", "total_value")
         .unionByName(hot_days, allowMissingColumns=True)
-        .repartition("customer_id")
+        .transform(by_customer)
         .withColumns(activity)
         .select(
             "customer_id",
@@ -95,7 +96,7 @@ def segment_activity(
 def single_order_activity(orders: DataFrame) -> DataFrame:
     """Orders in the shape of :func:`segment_activity` without a shuffle, and so without gaps."""
     no_gaps = dict.fromkeys(["gap_sum", "gap_squares"], F.lit(None).cast("long"))
-    columns = _single_order() | no_gaps
+    columns = single_order() | no_gaps
     return orders.withColumns(columns).select("customer_id", *columns)
 
 
@@ -139,7 +140,8 @@ def activity_spells(history: OrderHistory, period_days: int = CHURN_PERIOD_DAYS)
     return found.withColumn("outcome", outcome).drop("returned_at")
 
 
-def _order_sums() -> list[Column]:
+def order_sums() -> list[Column]:
+    """The aggregates that make a row of activity."""
     return [
         *order_span(),
         F.count("*").alias("n_orders"),
@@ -149,8 +151,8 @@ def _order_sums() -> list[Column]:
     ]
 
 
-def _single_order() -> dict[str, Column]:
-    """What :func:`_order_sums` would give for one order alone."""
+def single_order() -> dict[str, Column]:
+    """What :func:`order_sums` would give for one order alone."""
     moment, amount = F.col("order_date"), F.col("total_value")
     return {
         "first_order": moment,

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ebbtide.config import CAP_MULTIPLE, CAP_PERCENTILE, CHURN_PERIOD_DAYS, MIN_PRICE, MIN_QUANTITY
 from ebbtide.functions.numbers import at_least, at_most, nan_to_null, or_zero
 from ebbtide.operators.quantiles import MAX_COARSE_BINS, bin_summary, coarse_bin, exact_percentile
 from ebbtide.operators.skew import MIN_SAMPLED_ROWS, hot_in_sample, is_sampled, piece_count
+from ebbtide.storage import materialize
 
 log = logging.getLogger(__name__)
 
+AUDIT_SCHEMA = (
+    "table_name string, rows_in bigint, missing_customer_id bigint, missing_date bigint, "
+    "rows_dropped bigint, rows_kept bigint"
+)
+
 
 @dataclass(frozen=True)
 class OrderHistory:
@@ -24,17 +31,25 @@ class OrderHistory:
 
     With the span known, cutoffs enter plans as constants and reach the file scans as filters.
     ``hot_accounts`` are the customers with too many orders for one task, if they were looked for.
+    ``cap`` is what order values were cut to. Orders that are stored in several ways also come as
+    ``parts``, which share no customer.
     """
 
     orders: DataFrame
     earliest: datetime | None
     latest: datetime | None
     hot_accounts: Collection[int] | None = None
+    cap: float | None = None
+    parts: Sequence[OrderHistory] = ()
 
     def cutoff(self, days_back: int = CHURN_PERIOD_DAYS) -> datetime | None:
         """The moment ``days_back`` days before the latest order."""
         return self.latest and self.latest - timedelta(days=days_back)
 
+    def per_customer(self, compute: Callable[[OrderHistory], DataFrame]) -> DataFrame:
+        """Apply what looks at each customer alone to each part, as that part is stored."""
+        return reduce(DataFrame.unionByName, map(compute, self.parts or [self]))
+
 
 def is_usable_order() -> Column:
     """An order is usable if it says who ordered and when."""
@@ -93,19 +108,24 @@ def clean_history(raw: DataFrame) -> OrderHistory:
     dropped = sum(group.rows for group in profile if not group.usable)
     log.info("orders: %d rows kept, %d dropped", sum(group.rows for group in kept), dropped)
 
-    orders = usable_orders(raw)
     percentile = exact_percentile(raw.where(usable), F.col("total_value"), CAP_PERCENTILE, kept)
-    if percentile is not None:
-        capped = at_most(F.col("total_value"), CAP_MULTIPLE * percentile)
-        orders = orders.withColumn("total_value", capped)
+    cap = percentile and CAP_MULTIPLE * percentile
     return OrderHistory(
-        orders,
+        capped(usable_orders(raw), cap),
         min((group.earliest for group in kept), default=None),
         max((group.latest for group in kept), default=None),
         sorted(hot_in_sample(sizes, sum(group.sampled for group in kept), pieces)),
+        cap,
     )
 
 
+def capped(orders: DataFrame, cap: float | None) -> DataFrame:
+    """The orders with no ``total_value`` above the cap, if there is one."""
+    if cap is None:
+        return orders
+    return orders.withColumn("total_value", at_most(F.col("total_value"), cap))
+
+
 def value_cap_report(raw: DataFrame, rank_error: float | None = None) -> DataFrame:
     """One row with the cap on order values, and the orders and money that it cuts.
 
@@ -135,23 +155,58 @@ def registered_customers(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("registration_date").isNotNull())
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """:func:`registered_customers`, after logging the dropped rows and refusing null ids."""
-    audit = cleaning_audit(raw, "customers", "registration_date").first()
-    if audit.missing_customer_id:
-        raise ValueError(f"{audit.missing_customer_id} customer rows have no customer_id")
-    log.info("customers: %d rows kept, %d dropped", audit.rows_kept, audit.rows_dropped)
-    return registered_customers(raw)
+def clean_customers(
+    raw: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """:func:`registered_customers` as ``store`` writes and returns them, in a single scan.
+
+    The dropped rows are counted on the way and logged, and a null id is an error.
+    """
+    audit = WriteAudit(raw, "customers", "registration_date")
+    stored = store(registered_customers(audit.rows))
+    counts = audit.counts()
+    require_customer_ids(counts)
+    log.info("customers: %(rows_kept)d rows kept, %(rows_dropped)d dropped", counts)
+    return stored
+
+
+def require_customer_ids(counts: dict) -> None:
+    """Raise if the audit of a customer table found rows without an id."""
+    if missing := counts["missing_customer_id"]:
+        raise ValueError(f"{missing} customer rows have no customer_id")
 
 
 def cleaning_audit(raw: DataFrame, table_name: str, date_column: str) -> DataFrame:
     """One row that counts what cleaning keeps of a table, what it drops, and why."""
+    return raw.agg(*_audit_columns(table_name, date_column))
+
+
+class WriteAudit:
+    """The counts of :func:`cleaning_audit`, taken while ``rows`` are being cleaned and written."""
+
+    def __init__(self, raw: DataFrame, table_name: str, date_column: str):
+        self._by_scan, self._seen = cleaning_audit(raw, table_name, date_column), Observation()
+        self.rows = raw.observe(self._seen, *_audit_columns(table_name, date_column))
+
+    def counts(self, rows_stored: int | None = None) -> dict:
+        """The counts by name, once an action has read all of ``rows``.
+
+        A task before a shuffle counts again if it is repeated for a lost executor. If the kept rows
+        so differ from the ``rows_stored``, or Spark planned the counting away, a scan counts anew.
+        """
+        seen = self._seen.get if self._seen._jo.getRow().size() else None
+        if seen is None or rows_stored not in (None, seen["rows_kept"]):
+            return self._by_scan.first().asDict()
+        return seen
+
+
+def _audit_columns(table_name: str, date_column: str) -> list[Column]:
     no_customer, no_date = F.col("customer_id").isNull(), F.col(date_column).isNull()
-    return raw.agg(
+    return [
         F.lit(table_name).alias("table_name"),
         F.count("*").alias("rows_in"),
         F.count_if(no_customer).alias("missing_customer_id"),
         F.count_if(no_date).alias("missing_date"),
         F.count_if(no_customer | no_date).alias("rows_dropped"),
         F.count_if(~(no_customer | no_date)).alias("rows_kept"),
-    )
+    ]

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide import config
 from ebbtide.functions.timestamps import timestamp
 from ebbtide.operators.activity import order_span
+from ebbtide.operators.blocks import FeatureBlock
 from ebbtide.operators.cleaning import OrderHistory
-from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec, feature_snapshots
+from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec, history_snapshots
 from ebbtide.operators.labels import churn_labels, label_summary, window_labels
 from ebbtide.operators.splits import interleaved_split, ordered_holdout
 from ebbtide.storage import materialize
@@ -55,15 +56,20 @@ class DatasetSpec:
     features: FeatureSpec = DEFAULT_FEATURES
     fold_anchor: Literal["cutoff", "last_order"] = "cutoff"
 
+    def with_blocks(self, spark: SparkSession, blocks: Sequence[FeatureBlock]) -> DatasetSpec:
+        """The same choices, with the features of the blocks after the others."""
+        return replace(self, features=self.features.with_blocks(spark, blocks))
+
 
 DEFAULT_DATASET = DatasetSpec()
 
 
 class TrainingData(NamedTuple):
-    """The materialized result of :func:`training_data`."""
+    """The materialized result of :func:`training_data`, and the cutoff of its labelled rows."""
 
     labelled: DataFrame
     augmented: DataFrame
+    cutoff: datetime | None
 
     @property
     def test(self) -> DataFrame:
@@ -121,9 +127,8 @@ def labelled_snapshots(
     cohort: DataFrame | None = None,
 ) -> DataFrame:
     """Features and label at each cutoff, of all customers with history or those of a cohort."""
-    orders, hot, moments = history.orders, history.hot_accounts, list(cutoffs)
     features, period = spec.features, spec.period_days
-    return feature_snapshots(orders, customers, moments, features, period, hot, cohort)
+    return history_snapshots(history, customers, list(cutoffs), features, period, cohort)
 
 
 def labelled_dataset(
@@ -152,7 +157,7 @@ def training_data(
     )
     for part in sorted(label_summary(augmented, "snapshot").collect()):
         log.info("snapshot %d: %d rows, churn %.4f", part.snapshot, part.n_rows, part.churn_rate)
-    return TrainingData(labelled, augmented)
+    return TrainingData(labelled, augmented, cutoffs.get(0))
 
 
 def place_folds(split: DataFrame, spec: DatasetSpec = DEFAULT_DATASET) -> list[Fold]:

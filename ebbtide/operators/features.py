@@ -7,10 +7,10 @@ backfills and per-request lookups cannot disagree about a definition.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import CHANNELS, COUNTRIES, SEGMENTS, TRAILING_WINDOWS, TREND_MONTHS
@@ -18,6 +18,15 @@ from ebbtide.functions.categories import ordinal_code
 from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import at_least, or_zero, rounded_money, rounded_ratio
 from ebbtide.functions.timestamps import month_number, month_start, timestamp, whole_days
+from ebbtide.operators.blocks import (
+    AddedFeature,
+    FeatureBlock,
+    block_features,
+    require_features,
+    with_block_features,
+)
+from ebbtide.operators.bloom import bloom_semi_join
+from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.joins import fits_broadcast, look_up
 from ebbtide.operators.skew import hot_keys
 from ebbtide.operators.totals import (
@@ -39,13 +48,18 @@ ATTRIBUTE_FEATURES = ("tenure_days", "segment_encoded", "channel_encoded", "coun
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The choices that shape the feature matrix. The defaults give 22 features."""
+    """The choices that shape the feature matrix. The defaults give 22 features.
+
+    ``added`` and ``blocks`` are a user's own features and their code; see :meth:`with_blocks`.
+    """
 
     windows: Sequence[int] = TRAILING_WINDOWS
     trend_months: int = TREND_MONTHS
     segments: Sequence[str] = SEGMENTS
     channels: Sequence[str] = CHANNELS
     countries: Sequence[str] = COUNTRIES
+    added: Sequence[AddedFeature] = ()
+    blocks: Sequence[FeatureBlock] = ()
 
     @property
     def time_features(self) -> list[str]:
@@ -55,10 +69,36 @@ class FeatureSpec:
             names += [f"orders_last_{n}d", f"spend_last_{n}d"]
         return [*names, "ratio_recent_historical"]
 
+    @property
+    def built_in(self) -> list[str]:
+        """The names of the library's own features."""
+        return [*RFM_FEATURES, *self.time_features, *TREND_FEATURES, *ATTRIBUTE_FEATURES]
+
     @property
     def names(self) -> list[str]:
         """All feature names, in model order."""
-        return [*RFM_FEATURES, *self.time_features, *TREND_FEATURES, *ATTRIBUTE_FEATURES]
+        return [*self.built_in, *(feature.name for feature in self.added)]
+
+    def with_blocks(self, spark: SparkSession, blocks: Sequence[FeatureBlock]) -> FeatureSpec:
+        """These features, followed by those of the blocks; see :mod:`ebbtide.operators.blocks`."""
+        added = block_features(spark, blocks, self.names)
+        return replace(self, added=(*self.added, *added), blocks=(*self.blocks, *blocks))
+
+    def built_by(self, spark: SparkSession, blocks: Sequence[FeatureBlock]) -> FeatureSpec:
+        """The same features in the same order, with the added ones coming from these blocks."""
+        provided = [feature.name for feature in block_features(spark, blocks, self.built_in)]
+        require_features(self.added, provided)
+        return replace(self, blocks=tuple(blocks))
+
+    def describe(self) -> dict:
+        """All but the blocks' code, as values that JSON can hold."""
+        return {name: value for name, value in vars(self).items() if name != "blocks"}
+
+    @classmethod
+    def from_description(cls, description: dict) -> FeatureSpec:
+        """The inverse of :meth:`describe`."""
+        added = tuple(AddedFeature(*feature) for feature in description.get("added", ()))
+        return cls(**description | {"added": added})
 
 
 DEFAULT_FEATURES = FeatureSpec()
@@ -138,7 +178,30 @@ def feature_snapshots(
         hot=hot,
         cohort=cohort,
     )
-    label = [] if label_days is None else ["is_churned"]
+    return _with_added(features_of_totals(totals, customers, spec), orders, cutoffs, spec)
+
+
+def history_snapshots(
+    history: OrderHistory,
+    customers: DataFrame,
+    cutoffs: Sequence[datetime | None],
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    label_days: int | None = None,
+    cohort: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`feature_snapshots`, making use of what a history knows of its orders' layout."""
+
+    def of_part(part: OrderHistory) -> DataFrame:
+        own, hot = replace(spec, added=()), part.hot_accounts
+        return feature_snapshots(part.orders, customers, cutoffs, own, label_days, hot, cohort)
+
+    # A block may compare customers with each other, so it gets the orders of all parts.
+    return _with_added(history.per_customer(of_part), history.orders, cutoffs, spec)
+
+
+def features_of_totals(totals: DataFrame, customers: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The built-in features from totals per ``cutoff`` and customer, whose label is kept."""
+    label = [name for name in totals.columns if name == "is_churned"]
     joined = totals.join(_coded_profiles(customers, spec), "customer_id", "left")
     return _select_features(joined, ["cutoff", "customer_id", "registration_date", *label], spec)
 
@@ -152,12 +215,15 @@ def request_features(
 ) -> DataFrame:
     """All features per distinct request with history, as of its own ``reference_date``.
 
-    If the requested customers are few enough to broadcast, only their orders are sorted.
+    Only the orders of the requested customers are sorted, or nearly so if those are too many to
+    broadcast. Blocks need a cutoff that customers share, so added features are an error here.
     """
     lookups = as_lookups(requests)
     requested = lookups.select("customer_id")
     if fits_broadcast(requested):
         orders = orders.join(F.broadcast(requested), "customer_id", "left_semi")
+    else:
+        orders = bloom_semi_join(orders, requested, "customer_id")
     if hot is not None:
         hot = {*hot, *hot_keys(requested, "customer_id")}
     totals = totals_per_lookup(orders, lookups, spec.windows, spec.trend_months, hot)
@@ -174,6 +240,7 @@ def features_of_lookups(
     totals: DataFrame, lookups: DataFrame, customers: DataFrame, spec: FeatureSpec
 ) -> DataFrame:
     """The features of those :func:`as_lookups` whose ``totals`` show some history."""
+    require_features(spec.added, provided=())
     with_history = totals.where(F.col("frequency") > 0)
     joined = look_up(with_history, _coded_profiles(customers, spec), "customer_id", lookups)
     features = _select_features(joined, lookups.columns, spec)
@@ -299,6 +366,13 @@ def trend_columns(trend_months: int) -> dict[str, Column]:
     }
 
 
+def _with_added(
+    rows: DataFrame, orders: DataFrame, cutoffs: Sequence[datetime | None], spec: FeatureSpec
+) -> DataFrame:
+    orders_at = dict.fromkeys(sorted(set(cutoffs) - {None}), orders)
+    return with_block_features(rows, orders_at, spec.blocks, spec.added)
+
+
 def _coded_profiles(customers: DataFrame, spec: FeatureSpec) -> DataFrame:
     return customers.select(
         "customer_id",
@@ -324,4 +398,4 @@ def _select_features(rows: DataFrame, keys: Sequence[str], spec: FeatureSpec) ->
         **trend_columns(spec.trend_months),
         "tenure_days": _tenure_days(F.col("cutoff")),
     }
-    return rows.withColumns(formulas).select(*keys, *spec.names).fillna(0, spec.names)
+    return rows.withColumns(formulas).select(*keys, *spec.built_in).fillna(0, spec.built_in)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +17,11 @@ from ebbtide.operators.ordering import earlier_max, row_number, sort_groups
 GAP_PERCENTS = (50, 75, 80, 85, 90)
 
 
-def order_gaps(orders: DataFrame) -> DataFrame:
+def order_gaps(orders: DataFrame, hot: Collection[int] | None = None) -> DataFrame:
     """Number each customer's orders, and give each the whole days since the one before."""
     moment = F.col("order_date")
     keys = orders.select("customer_id", "order_id", "order_date")
-    numbered = sort_groups(keys, "customer_id", ["order_date", "order_id"]).scan(
+    numbered = sort_groups(keys, "customer_id", ["order_date", "order_id"], hot).scan(
         order_no=row_number(), previous_order=earlier_max(moment)
     )
     gap = whole_days(F.col("previous_order"), moment).alias("gap_days")

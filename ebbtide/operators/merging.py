@@ -25,6 +25,11 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return winners.select(*key, "winner.*").select(*rows.columns)
 
 
+def latest_profiles(customers: DataFrame) -> DataFrame:
+    """One row per customer: for one who is listed more than once, their latest profile."""
+    return newest(customers, ["customer_id"], ["last_profile_update"])
+
+
 def as_monthly_totals(orders: DataFrame) -> DataFrame:
     """Each order as its contribution to its customer's month."""
     return orders.select(

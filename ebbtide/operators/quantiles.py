@@ -10,19 +10,29 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ebbtide.functions.literals import for_each
+
 # Logarithmic bins about 1.6% wide, and a number of them that covers all doubles.
 _COARSE_BINS_PER_E_FOLD = 64
 MAX_COARSE_BINS = 100_000
 _FINE_BINS = 4096
 
 
+class _Bin(NamedTuple):
+    size: int
+    low: float
+    high: float
+
+
 def coarse_bin(value: Column) -> Column:
     """A grouping key that rises with ``value`` and needs no knowledge of its range."""
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _COARSE_BINS_PER_E_FOLD)
@@ -46,39 +56,93 @@ def exact_percentile(
     bins = _in_order(coarse)
     if not bins:
         return None
-    rank, weight = divmod(Fraction(str(share)) * (sum(b.size for b in bins) - 1), 1)
-    low, high = _value_and_successor(rows, value, bins, rank)
-    return low if weight == 0 else _interpolate(low, high, weight)
+    rank, weight = _position(bins, share)
+    while True:
+        low, high, rank = _narrow(bins, rank)
+        if rank is None:
+            return _interpolate(low, high, weight)
+        inside = rows.where(value.between(low, high))
+        bins = _in_order(_histogram(inside, value, _fine_bin(value, low, high)))
+
+
+def cumulative_percentiles(
+    rows: DataFrame, value: Column, step: Column, n_steps: int, share: float
+) -> list[float | None]:
+    """For each step from 0, :func:`exact_percentile` of the rows of that and all earlier steps.
+
+    One scan counts by step and coarse bin, and adding those up gives every step's histogram. Each
+    later scan narrows all searches at once, so the scans do not grow with the steps.
+    """
+    valued = rows.select(value.alias("value"), step.alias("step")).where(~F.isnan("value")).dropna()
+    value, per_step = F.col("value"), defaultdict(list)
+    keyed = valued.groupBy("step", coarse_bin(value).alias("key"))
+    for counted in keyed.agg(*bin_summary(value)).collect():
+        per_step[counted.step].append(counted)
+
+    so_far, searches, weights = {}, {}, {}
+    for target in range(n_steps):
+        for new in per_step[target]:
+            old = so_far.get(new.key, _Bin(0, new.low, new.high))
+            ends = min(old.low, new.low), max(old.high, new.high)
+            so_far[new.key] = _Bin(old.size + new.size, *ends)
+        if bins := _in_order(so_far.values()):
+            rank, weights[target] = _position(bins, share)
+            searches[target] = _narrow(bins, rank)
+
+    while still_open := [
+        {"target": target, "start": low, "end": high}
+        for target, (low, high, rank) in searches.items()
+        if rank is not None
+    ]:
+        start, end, per_target = F.col("start"), F.col("end"), defaultdict(list)
+        span = min(own["start"] for own in still_open), max(own["end"] for own in still_open)
+        finer = (
+            valued.where(value.between(*span))
+            .select("*", for_each(still_open, "target int, start double, end double"))
+            .where((F.col("step") <= F.col("target")) & value.between(start, end))
+            .groupBy("target", _fine_bin(value, start, end))
+        )
+        for counted in finer.agg(*bin_summary(value)).collect():
+            per_target[counted.target].append(counted)
+        for target in (own["target"] for own in still_open):
+            searches[target] = _narrow(_in_order(per_target[target]), searches[target][2])
+    found = {at: _interpolate(low, high, weights[at]) for at, (low, high, _) in searches.items()}
+    return [found.get(target) for target in range(n_steps)]
+
+
+def _position(bins: list[_Bin], share: float) -> tuple[int, Fraction]:
+    """The zero-based rank at or below the percentile, and the weight of the rank after it."""
+    return divmod(Fraction(str(share)) * (sum(b.size for b in bins) - 1), 1)
 
 
 def _interpolate(low: float, high: float, weight: Fraction) -> float:
     """Work on the values as the decimals they print as, so that 0.1 and 0.2 meet at 0.15."""
+    if weight == 0:
+        return low
     if math.isinf(low) or math.isinf(high):
         return low + high
     return float(Fraction(str(low)) * (1 - weight) + Fraction(str(high)) * weight)
 
 
-def _value_and_successor(
-    rows: DataFrame, value: Column, bins: list[Row], rank: int
-) -> tuple[float, float]:
-    """The values at zero-based ``rank`` and the rank after it, among those that ``bins`` count."""
-    while True:
-        ends = list(accumulate(b.size for b in bins))
-        index = bisect_right(ends, rank)
-        found = bins[index]
-        if rank == ends[index] - 1:
-            return found.high, bins[index + 1].low if index + 1 < len(bins) else found.high
-        if found.low == found.high or found.size == 2:
-            return found.low, found.high
-        rank -= ends[index] - found.size
-        fine_bin = F.floor((value - found.low) / (found.high - found.low) * _FINE_BINS)
-        inside = rows.where(value.between(found.low, found.high))
-        bins = _in_order(_histogram(inside, value, fine_bin))
+def _narrow(bins: list[_Bin], rank: int) -> tuple[float, float, int | None]:
+    """The values at ``rank`` and the rank after it, or the ends of their bin and the rank there."""
+    ends = list(accumulate(b.size for b in bins))
+    index = bisect_right(ends, rank)
+    found = bins[index]
+    if rank == ends[index] - 1:
+        return found.high, bins[index + 1].low if index + 1 < len(bins) else found.high, None
+    if found.low == found.high or found.size == 2:
+        return found.low, found.high, None
+    return found.low, found.high, rank - (ends[index] - found.size)
+
+
+def _fine_bin(value: Column, low: float | Column, high: float | Column) -> Column:
+    return F.floor((value - low) / (high - low) * _FINE_BINS)
 
 
 def _histogram(rows: DataFrame, value: Column, key: Column) -> list[Row]:
     return rows.groupBy(key).agg(*bin_summary(value)).collect()
 
 
-def _in_order(bins: Iterable[Row]) -> list[Row]:
-    return sorted((b for b in bins if b.size), key=lambda b: b.low)
+def _in_order(bins: Iterable[Row | _Bin]) -> list[_Bin]:
+    return sorted((_Bin(b.size, b.low, b.high) for b in bins if b.size), key=lambda b: b.low)

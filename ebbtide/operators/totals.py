@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from ebbtide.functions.timestamps import (
     whole_days,
 )
 from ebbtide.operators.activity import segment_activity, single_order_activity
+from ebbtide.operators.bloom import bloom_semi_join
 from ebbtide.operators.labels import with_outcomes
 from ebbtide.operators.ordering import earlier_max, running_sum, sort_groups
 from ebbtide.storage import materialize
@@ -46,6 +48,14 @@ _LIFETIME_SUMS = ("n_amounts", "spend", "gap_sum", "gap_squares")
 LIFETIME_TOTALS = ("frequency", *_LIFETIME_SUMS, "max_amount", "last_order")
 
 
+class Bounds(NamedTuple):
+    """A record per cutoff with its schema, and all moments that no row of activity may span."""
+
+    records: list[dict]
+    schema: str
+    edges: list[datetime]
+
+
 def trend_weight(month: int | Column, trend_months: int) -> int | Column:
     """Twice a month's distance from the middle of the trend, which is a whole number."""
     return 2 * month - (trend_months - 1)
@@ -73,7 +83,8 @@ def totals_at_cutoffs(
     Histories are first cut into segments at every moment where a window, month or label period
     starts or ends. Only these few rows are repeated per cutoff, and only after the shuffle. A
     caller that reads no gap column can turn ``gaps`` off; one cutoff is then a plain aggregate.
-    One that knows the ``hot`` accounts saves a scan, and a ``cohort`` limits the customers.
+    One that knows the ``hot`` accounts saves a scan. A ``cohort`` limits the customers, and nearly
+    all orders of others then go before the shuffle.
     """
     totals = _sum_per_cutoff(orders, cutoffs, windows, trend_months, gaps, label_days, hot, cohort)
     return totals.where(F.col("frequency") > 0)
@@ -90,24 +101,11 @@ def _sum_per_cutoff(
     cohort: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`totals_at_cutoffs`, and also the customers who first order in the label period."""
-    bounds = [
-        {
-            "cutoff": cutoff,
-            "label_end": cutoff + timedelta(days=label_days or 0),
-            **{f"start_{n}d": cutoff - timedelta(days=n) for n in windows},
-            "first_month": first_trend_month(cutoff, trend_months),
-        }
-        for cutoff in sorted(set(cutoffs) - {None})
-    ]
-    moments = ["cutoff", "label_end", *[f"start_{n}d" for n in windows]]
-    schema = ", ".join(f"{name} timestamp_ntz" for name in moments)
-    edges = [bound[name] for bound in bounds for name in moments]
-    if trend_months:
-        for bound in bounds:
-            edges += latest_month_starts(bound["cutoff"], trend_months + 1)
-
+    bounds, schema, edges = cutoff_bounds(cutoffs, windows, trend_months, label_days)
     horizon = max((bound["label_end"] for bound in bounds), default=None)
     orders = orders.where(F.col("order_date") <= timestamp(horizon))
+    if cohort is not None:
+        orders = bloom_semi_join(orders, cohort, "customer_id")
     if gaps or len(bounds) > 1:
         activity = segment_activity(orders, edges, hot)
     else:
@@ -116,21 +114,47 @@ def _sum_per_cutoff(
         # Spark would move a semi join down to the orders, where a hot account is not yet rolled up.
         activity = activity.join(cohort.select("customer_id"), "customer_id")
 
-    aggregates = _sums_before_cutoff(windows, trend_months)
+    aggregates = sums_before_cutoff(windows, trend_months)
     if label_days is not None:
         # No row spans a whole label window, so one that overlaps it has an order in it.
         active = F.bool_or(F.col("last_order") > F.col("cutoff"))
         aggregates["is_churned"] = (~active).cast("int")
     return (
         activity.withColumn("month", month_number(F.col("first_order")))
-        .select("*", for_each(bounds, f"{schema}, first_month int"))
+        .select("*", for_each(bounds, schema))
         .where(F.col("first_order") <= F.col("label_end"))
         .groupBy("customer_id", "cutoff")
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     )
 
 
-def _sums_before_cutoff(windows: Sequence[int], trend_months: int) -> dict[str, Column]:
+def cutoff_bounds(
+    cutoffs: Sequence[datetime | None],
+    windows: Sequence[int],
+    trend_months: int,
+    label_days: int | None = None,
+) -> Bounds:
+    """Where the windows, trend and label period of each distinct cutoff lie, in ascending order."""
+    bounds = [
+        {
+            "cutoff": cutoff,
+            "label_end": cutoff + timedelta(days=label_days or 0),
+            **{f"start_{n}d": cutoff - timedelta(days=n) for n in windows},
+            "first_month": first_trend_month(cutoff, trend_months),
+        }
+        for cutoff in sorted(set(cutoffs) - {None})
+    ]
+    moments = ["cutoff", "label_end", *[f"start_{n}d" for n in windows]]
+    schema = ", ".join(f"{name} timestamp_ntz" for name in moments)
+    edges = [bound[name] for bound in bounds for name in moments]
+    if trend_months:
+        for bound in bounds:
+            edges += latest_month_starts(bound["cutoff"], trend_months + 1)
+    return Bounds(bounds, f"{schema}, first_month int", edges)
+
+
+def sums_before_cutoff(windows: Sequence[int], trend_months: int) -> dict[str, Column]:
+    """The totals, as aggregates over activity that has its ``month`` and a cutoff's bounds."""
     moment, n_orders, spend = F.col("first_order"), F.col("n_orders"), F.col("spend")
     history = moment < F.col("cutoff")
     month = F.col("month") - F.col("first_month")

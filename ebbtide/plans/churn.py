@@ -91,6 +91,12 @@ ORDER_GAPS_SQL = f"""
 """
 
 
+def prepared_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean orders by customer, and find every order's gap from them unshuffled."""
+    history = shop.prepared(spark, data_dir).history
+    return history.per_customer(lambda part: gaps.order_gaps(part.orders, part.hot_accounts))
+
+
 def churn_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and share of longer gaps for candidate periods of 30 to 180 days.
 

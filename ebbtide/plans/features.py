@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.config import CHURN_PERIOD_DAYS, TRAILING_WINDOWS
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.operators import cleaning, features
+from ebbtide.operators.as_known import KnownOrders, known_orders
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
 from ebbtide.plans import shop
 from ebbtide.plans import shop_sql as sql
@@ -148,6 +150,33 @@ def feature_matrix(
 FEATURE_MATRIX_SQL = f"SELECT * EXCLUDE (cutoff) FROM ({sql.with_features(sql.CURRENT_CUSTOMERS)})"
 
 
+def prepared_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables by customer, and build the feature matrix from them unshuffled.
+
+    The rows are those of ``feature_matrix``. Every later job on that store saves the shuffle too.
+    """
+    history, customers, _ = shop.prepared(spark, data_dir)
+    rows = features.history_snapshots(history, customers, [history.cutoff()])
+    return rows.select("customer_id", *DEFAULT_FEATURES.names)
+
+
+def cohort_features(spark: SparkSession, data_dir: str, *, segment: str = "platinum") -> DataFrame:
+    """The feature matrix of one segment's customers, shuffling hardly any orders of others.
+
+    Cutoff and cap are those of the whole shop, so the rows suit a model that was fitted on all.
+    """
+    history, customers = shop.inputs(spark, data_dir)
+    cohort = customers.where(F.col("segment") == segment)
+    rows = features.history_snapshots(history, cohort, [history.cutoff()], cohort=cohort)
+    return rows.select("customer_id", *DEFAULT_FEATURES.names)
+
+
+COHORT_FEATURES_SQL = f"""
+    FROM ({FEATURE_MATRIX_SQL})
+    WHERE customer_id IN (SELECT customer_id FROM ({sql.PROFILES}) WHERE segment = 'platinum')
+"""
+
+
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature matrix of the last twelve month starts, and return the stored rows.
 
@@ -162,6 +191,48 @@ _LAST_MONTH_STARTS = f"""
 FEATURE_BACKFILL_SQL = sql.with_features(sql.customers_at(_LAST_MONTH_STARTS))
 
 
+def known_value_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact outlier cap at each of the last twelve month starts, from the orders known by then.
+
+    A cap that jumps from one month to the next moves every spend feature with it.
+    """
+    return _known_each_month(spark, data_dir).cap_report()
+
+
+_KNOWN_ORDERS = f"""
+    SELECT *, if(total_value > cap, cap, total_value) AS amount
+    FROM (
+        SELECT *, 2 * quantile_cont(total_value, 0.99) OVER (PARTITION BY known_at) AS cap
+        FROM ({sql.ORDERS}) JOIN (SELECT cutoff AS known_at FROM ({_LAST_MONTH_STARTS}))
+            ON order_date < known_at AND loaded_at < known_at
+    )
+"""
+KNOWN_VALUE_CAPS_SQL = f"""
+    SELECT known_at AS cutoff, cap, count(*) AS n_values,
+        count(*) FILTER (total_value > cap) AS n_capped
+    FROM ({_KNOWN_ORDERS}) WHERE total_value IS NOT NULL GROUP BY ALL
+"""
+
+
+def known_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 22 features at the last twelve month starts, each from only the orders loaded by then.
+
+    Unlike a backfill, this is what a job running on that day would have seen.
+    """
+    rows = _known_each_month(spark, data_dir).features(shop.customers(spark, data_dir))
+    return rows.drop("registration_date")
+
+
+KNOWN_FEATURES_SQL = sql.with_features(
+    sql.customers_at(_LAST_MONTH_STARTS), _KNOWN_ORDERS, "o.known_at = m.cutoff"
+)
+
+
+def _known_each_month(spark: SparkSession, data_dir: str) -> KnownOrders:
+    orders = read_table(spark, data_dir, DELIVERED_ORDERS)
+    return known_orders(orders, shop.month_starts(spark, data_dir))
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each request's customer as of that request's own moment.
 

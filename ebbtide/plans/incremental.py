@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import timestamp
 from ebbtide.jobs import upserts
+from ebbtide.operators.profiles import profile_periods
 from ebbtide.plans import shop_sql as sql
+from ebbtide.sources.incremental import MergedTable
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, PROFILE_UPDATES, SCORE_LOG
 from ebbtide.sources.tables import read_table
 from ebbtide.storage import scratch_folder
@@ -47,10 +49,7 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected and logged.
     """
     table = upserts.current_customers(spark, scratch_folder(spark, "customers"))
-    upserts.start_customers(table, read_table(spark, data_dir, CUSTOMERS))
-    for batch in _deliveries(read_table(spark, data_dir, PROFILE_UPDATES), "update_id"):
-        upserts.merge_profile_updates(table, batch)
-    return table.read()
+    return _merge_profiles(table, data_dir)
 
 
 CURRENT_CUSTOMERS_SQL = """
@@ -62,6 +61,36 @@ CURRENT_CUSTOMERS_SQL = """
 """
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the profile updates batch by batch into the periods in which each profile held.
+
+    A late update takes its place in the past, and an edit that changes nothing starts no period.
+    """
+    table = upserts.profile_versions(spark, scratch_folder(spark, "profiles"))
+    return profile_periods(_merge_profiles(table, data_dir))
+
+
+PROFILE_PERIODS_SQL = """
+    WITH versions AS (
+        SELECT *, row(registration_date, country, segment, marketing_channel) AS profile
+        FROM (FROM shop_customers UNION ALL BY NAME FROM profile_updates)
+        WHERE customer_id IS NOT NULL AND registration_date IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, last_profile_update ORDER BY update_id DESC
+        ) = 1
+    ), starts AS (
+        FROM versions QUALIFY profile IS DISTINCT FROM lag(profile) OVER (
+            PARTITION BY customer_id ORDER BY last_profile_update NULLS FIRST
+        )
+    )
+    SELECT customer_id, (row_number() OVER in_order)::INT AS version_no,
+        last_profile_update AS valid_from, lead(last_profile_update) OVER in_order AS valid_to,
+        registration_date, country, segment, marketing_channel
+    FROM starts
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY last_profile_update NULLS FIRST)
+"""
+
+
 def current_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the score log batch by batch into each customer's latest risk per model.
 
@@ -170,6 +199,13 @@ INACTIVITY_ALERTS_SQL = f"""
 """
 
 
+def _merge_profiles(table: MergedTable, data_dir: str) -> DataFrame:
+    upserts.start_customers(table, read_table(table.spark, data_dir, CUSTOMERS))
+    for batch in _deliveries(read_table(table.spark, data_dir, PROFILE_UPDATES), "update_id"):
+        upserts.merge_profile_updates(table, batch)
+    return table.read()
+
+
 def _follow_orders(spark: SparkSession, data_dir: str, job_class: type) -> DataFrame:
     job = job_class(spark, scratch_folder(spark, "stream"))
     job.start(replay(spark, data_dir, DELIVERED_ORDERS)).awaitTermination()

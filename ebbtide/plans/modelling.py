@@ -6,20 +6,21 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.functions.literals import small_table
-from ebbtide.functions.timestamps import latest_month_starts
 from ebbtide.jobs import layout
-from ebbtide.jobs.backfill import BACKFILL_MONTHS
 from ebbtide.jobs.end_to_end import train_and_predict
-from ebbtide.jobs.inputs import Inputs
+from ebbtide.jobs.inputs import Inputs, load_inputs
 from ebbtide.jobs.monthly import known_history, score_monthly
 from ebbtide.jobs.predict import predict, score_customers
-from ebbtide.jobs.train import train
+from ebbtide.jobs.refit import refit
+from ebbtide.jobs.train import train, train_on
 from ebbtide.jobs.tune import tune
 from ebbtide.models import diagnostics, explaining
 from ebbtide.models.classifier import ChurnModel, fit_classifier
-from ebbtide.operators.datasets import labelled_dataset, training_data
+from ebbtide.operators.blocks import basket_features, contract_features
+from ebbtide.operators.datasets import DEFAULT_DATASET, labelled_dataset, training_data
 from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.metrics import LABEL, SCORE
 from ebbtide.operators.risk import as_predictions
@@ -173,8 +174,7 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve monthly runs of one model, each from only the orders loaded by then."""
-    history = shop.dated_history(spark, data_dir)
-    cutoffs = latest_month_starts(history.latest, BACKFILL_MONTHS)
+    cutoffs = shop.month_starts(spark, data_dir)
     orders = read_table(spark, data_dir, DELIVERED_ORDERS)
     at_first = known_history(orders, min(cutoffs, default=None))
     folder = _folder_with_model(Inputs(at_first, shop.customers(spark, data_dir)))
@@ -182,6 +182,33 @@ def monthly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_monthly(spark, data_dir, layout.model_folder(folder), runs, cutoffs)
 
 
+def full_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the classifier on every snapshot of all customers, and return its nodes.
+
+    Each root counts all rows, and each node's sums can be checked against the trees before it.
+    """
+    return refit(spark, data_dir, scratch_folder(spark, "refit"))
+
+
+def custom_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score with two feature blocks, and show their values in every labelled row.
+
+    ``added_importance`` is the share of the model's gain that the three added features bring.
+    """
+    folder, blocks = scratch_folder(spark, "blocks"), [basket_features, contract_features]
+    inputs, spec = load_inputs(spark, data_dir, folder), DEFAULT_DATASET.with_blocks(spark, blocks)
+    data, added = training_data(*inputs, spec), [feature.name for feature in spec.features.added]
+    importance = train_on(data, inputs.customers, folder, spec)["feature_importance"]
+    predict(spark, data_dir, folder, blocks=blocks)
+
+    trained_on = data.augmented.withColumn("split_name", F.lit("train"))
+    rows = trained_on.unionByName(data.test.withColumn("snapshot", F.lit(0)), True)
+    share = sum(row.importance for row in importance.collect() if row.feature in added)
+    scored = ChurnModel.load(spark, layout.model_folder(folder)).score(rows)
+    shown = ["snapshot", "customer_id", "split_name", LABEL, *added, SCORE]
+    return scored.select(*shown, F.lit(share).alias("added_importance"))
+
+
 def _fit(inputs: Inputs) -> ChurnModel:
     return fit_classifier(training_data(*inputs).augmented)
 

@@ -60,6 +60,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.unionByName(customers)
 
 
+def prepared_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables by customer, and return the cleaning audit taken during that write."""
+    return shop.prepared(spark, data_dir).audit
+
+
 CLEANING_AUDIT_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS rows_in,

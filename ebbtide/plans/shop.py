@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.functions.timestamps import latest_month_starts
+from ebbtide.jobs.backfill import BACKFILL_MONTHS
 from ebbtide.jobs.inputs import Inputs
+from ebbtide.jobs.prepare import Prepared, prepare
 from ebbtide.operators import cleaning, runs
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS, SCORE_LOG
 from ebbtide.sources.tables import read_table
+from ebbtide.storage import scratch_folder
 
 
 def usable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +41,16 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(clean_history(spark, data_dir), customers(spark, data_dir))
 
 
+def prepared(spark: SparkSession, data_dir: str) -> Prepared:
+    """The clean orders and customers, newly stored by customer."""
+    return prepare(spark, data_dir, scratch_folder(spark, "prepared"))
+
+
+def month_starts(spark: SparkSession, data_dir: str) -> list[datetime]:
+    """The last twelve month starts of the order history."""
+    return latest_month_starts(dated_history(spark, data_dir).latest, BACKFILL_MONTHS)
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid scores of every logged run."""
     return runs.valid_scores(read_table(spark, data_dir, SCORE_LOG))

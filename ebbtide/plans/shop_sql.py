@@ -80,8 +80,11 @@ def labelled(rows: str, orders: str = ORDERS) -> str:
     """
 
 
-def order_features(moments: str, orders: str = CLEAN_ORDERS) -> str:
-    """The eighteen order features for each ``customer_id`` and ``cutoff`` that has history."""
+def order_features(moments: str, orders: str = CLEAN_ORDERS, counts: str = "true") -> str:
+    """The eighteen order features for each ``customer_id`` and ``cutoff`` that has history.
+
+    ``counts`` is a further condition on an order ``o`` at a moment ``m``.
+    """
     trailing = "".join(
         f"""
         count(*) FILTER (order_date >= cutoff - INTERVAL {n} DAY) AS orders_last_{n}d,
@@ -114,13 +117,14 @@ def order_features(moments: str, orders: str = CLEAN_ORDERS) -> str:
                 if(k BETWEEN 0 AND 5, 2 * k - 5, 0) AS weight
             FROM (SELECT DISTINCT customer_id, cutoff FROM ({moments})) m
             JOIN ({orders}) o ON o.customer_id = m.customer_id AND order_date < m.cutoff
+            WHERE {counts}
             WINDOW earlier AS (PARTITION BY m.customer_id, m.cutoff ORDER BY order_date)
         )
         GROUP BY customer_id, cutoff
     """
 
 
-def with_features(moments: str) -> str:
+def with_features(moments: str, orders: str = CLEAN_ORDERS, counts: str = "true") -> str:
     """The rows of ``moments`` that have history, with all 22 features."""
     return f"""
         WITH moments AS ({moments})
@@ -134,7 +138,7 @@ def with_features(moments: str) -> str:
             coalesce(channel_encoded, 0) AS channel_encoded,
             coalesce(country_encoded, 0) AS country_encoded
         FROM moments
-        JOIN ({order_features("FROM moments")}) f USING (customer_id, cutoff)
+        JOIN ({order_features("FROM moments", orders, counts)}) f USING (customer_id, cutoff)
         LEFT JOIN (SELECT customer_id, registration_date AS registered, {CODES} FROM ({PROFILES})) p
             USING (customer_id)
     """

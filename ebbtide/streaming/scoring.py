@@ -15,25 +15,26 @@ from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import FEATURE_REQUESTS
 from ebbtide.storage import join_path, materialize
-from ebbtide.streaming.files import start
+from ebbtide.streaming.files import Inbox, start
 
 
 class RequestScoring:
     """The answers under ``output_dir/request_scoring``, by the model saved in ``output_dir``.
 
     The orders are read once, when the job is made. A batch reads only its customers' totals.
+    Feature blocks need a cutoff that customers share, so a model with added features is refused.
     """
 
     def __init__(self, inputs: Inputs, output_dir: str):
         spark = inputs.customers.sparkSession
-        self.model = ChurnModel.load(spark, layout.model_folder(output_dir))
+        self.model = ChurnModel.load(spark, layout.model_folder(output_dir), blocks=())
         self.folder = join_path(output_dir, "request_scoring")
         schema = f"{FEATURE_REQUESTS.schema}, scored boolean, {SCORE} double, risk_bucket string"
         answers_folder = join_path(self.folder, "answers")
         self.answers = AppendedTable(spark, answers_folder, schema, lookup_key=["request_id"])
         self.store = FeatureStore(*inputs)
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, requests: Inbox, every: str | None = None) -> StreamingQuery:
         """Start, or resume, answering a stream of requests."""
         return start(requests, self.handle_batch, self.folder, every)
 

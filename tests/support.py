@@ -8,10 +8,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.models.classifier import ChurnModel
+from ebbtide.models.trees import BoostingParams
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, Table
 
 # With these, a few rows take the paths that large data takes: many slices and no broadcasts.
@@ -46,6 +49,24 @@ def write_table(folder: Path, table: Table, records: Iterable[Mapping[str, objec
     pq.write_table(arrow_table(table, records), folder / f"{table.name}.parquet")
 
 
+def write_files(folder: Path, contents: Mapping[str, pa.Table | str | bytes]) -> str:
+    """Write each table as Parquet and each text as it is, under its name in ``folder``."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        if isinstance(content, pa.Table):
+            pq.write_table(content, folder / name)
+        else:
+            (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def recency_model(n_trees: int) -> ChurnModel:
+    """A model that expects those to churn who have been away for over 45 days."""
+    recency = np.arange(200.0) % 100
+    params = BoostingParams(n_trees, learning_rate=0.3)
+    return ChurnModel(params.fit(recency[:, None], recency > 45, seed=0))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples under a DDL schema."""
     table = Table("rows", dict(column.split() for column in schema.split(",")))

@@ -11,6 +11,8 @@ import pytest
 from ebbtide import cli
 from ebbtide.config import MODEL_NAME
 from ebbtide.jobs import upserts
+from ebbtide.models.classifier import OneTask
+from ebbtide.operators.blocks import basket_features
 from ebbtide.operators.datasets import DatasetSpec
 from ebbtide.plans import catalog, churn, incremental
 from ebbtide.sources.reports import ReportStore
@@ -19,6 +21,8 @@ from ebbtide.sources.tables import read_table
 from ebbtide.streaming.aggregates import CustomerState
 from tests.support import assert_same_rows, run_sql
 
+BLOCK = "--block ebbtide.operators.blocks:basket_features"
+
 
 def run(command):
     cli.main(command.split())
@@ -86,12 +90,15 @@ def test_the_dashboard_replaces_its_reports(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize(
     ("command", "job", "expected"),
     [
-        ("tune --trials 4 --folds 2 --seed 1", "tune", [DatasetSpec(fold_count=2), 4, 1]),
-        ("train --snapshots 1", "train", [DatasetSpec(snapshot_count=1), {}]),
-        ("train --gate max_ece=1", "train", [DatasetSpec(), {"max_ece": 1}]),
-        ("predict --cutoff 2024-01-01T06:00", "predict", [datetime(2024, 1, 1, 6), MODEL_NAME]),
-        ("predict --model-name v2", "predict", [None, "v2"]),
-        ("run --period-days 60", "train_and_predict", [DatasetSpec(period_days=60)]),
+        ("tune --trials 4 --folds 2 --seed 1", "tune", [DatasetSpec(fold_count=2), 4, 1, []]),
+        ("train --snapshots 1", "train", [DatasetSpec(snapshot_count=1), {}, [], None]),
+        ("train --gate max_ece=1", "train", [DatasetSpec(), {"max_ece": 1}, [], None]),
+        (f"train --one-task {BLOCK}", "train", [DatasetSpec(), {}, [basket_features], OneTask()]),
+        (f"refit --period-days 30 {BLOCK}", "refit", [DatasetSpec(30), [basket_features]]),
+        ("prepare --buckets 64", "prepare", [64]),
+        ("predict --cutoff 2024-01-01T06:00", "predict", [datetime(2024, 1, 1, 6), MODEL_NAME, []]),
+        (f"predict --model-name v2 {BLOCK}", "predict", [None, "v2", [basket_features]]),
+        ("run --period-days 60", "train_and_predict", [DatasetSpec(period_days=60), []]),
     ],
 )
 def test_model_commands_pass_their_options_on(spark, monkeypatch, command, job, expected):

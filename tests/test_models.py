@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 from ebbtide import cli
 from ebbtide.jobs import end_to_end, layout
 from ebbtide.jobs.dashboard import build_dashboard
+from ebbtide.jobs.monthly import read_runs
 from ebbtide.jobs.predict import predict
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune, tuned_params
 from ebbtide.models import diagnostics
 from ebbtide.models.adversarial import adversarial_auc
-from ebbtide.models.classifier import ChurnModel, fit_classifier
+from ebbtide.models.classifier import ChurnModel, OneTask, fit_classifier
 from ebbtide.models.fitting import to_json
 from ebbtide.models.trees import BoostingParams
 from ebbtide.models.tuning import SEARCH_SPACE, draw_trials, score_trials
@@ -59,11 +59,14 @@ def test_the_model_ranks_held_out_customers(model, data):
 
 
 @pytest.mark.parametrize("max_rows", [SMALL.max_rows, 300])
-def test_the_fit_does_not_depend_on_how_rows_arrive(model, data, max_rows):
+def test_a_fit_in_one_task_does_not_depend_on_how_rows_arrive(data, max_rows):
+    def fit(rows, params):
+        return to_json(fit_classifier(rows, params, method=OneTask()).trees)
+
     params, rows = replace(SMALL, max_rows=max_rows), data.augmented
     layouts = [rows.coalesce(1).sortWithinPartitions("monetary"), rows.repartition(5, "recency")]
-    (fitted,) = {to_json(fit_classifier(laid_out, params).trees) for laid_out in layouts}
-    assert (fitted == to_json(model.trees)) == (max_rows >= rows.count())
+    (fitted,) = {fit(laid_out, params) for laid_out in layouts}
+    assert (fitted == fit(rows, SMALL)) == (max_rows >= rows.count())
 
 
 def test_a_reloaded_model_scores_alike_in_any_column_order(spark, model, data, output_dir):
@@ -148,7 +151,7 @@ def test_trials_are_scored_on_the_folds_with_both_classes(spark, shop_dir):
 
     def by_hand(params, fold):
         rows = folds.where(F.col("fold") == fold)
-        fitted = fit_classifier(rows.where("fold_role = 'train'"), params)
+        fitted = fit_classifier(rows.where("fold_role = 'train'"), params, method=OneTask())
         return ranking_metrics(fitted.score(rows.where("fold_role = 'validation'"))).first().roc_auc
 
     means = [(by_hand(params, 1) + by_hand(params, 3)) / 2 for params in (longer, shorter)]
@@ -231,7 +234,7 @@ def test_monthly_scoring_resumes_and_redoes_only_the_runs_asked_for(spark, odd_d
     def files_after(*options):
         folders = f"--input {odd_dir} --model {output_dir}/model --output {output_dir}/runs"
         cli.main(["monthly", *folders.split(), *options])
-        return set(Path(output_dir).glob("runs/*/part-*"))
+        return set(read_runs(spark, f"{output_dir}/runs").inputFiles())
 
     early, late = (f"--cutoff={moment}" for moment in (CUTOFF, LATEST))
     first, resumed = files_after(early), files_after(early, late)
