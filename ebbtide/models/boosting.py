@@ -22,14 +22,13 @@ hash of their content, and gradients are added as whole numbers, for which order
 
 from __future__ import annotations
 
-import gc
 import json
 import logging
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +43,7 @@ from ebbtide.operators.metrics import LABEL
 from ebbtide.operators.ordering import running_sum, scan_values
 from ebbtide.sources.versions import CONTENT, VersionedFolder, replacing
 from ebbtide.storage import join_path, read_text, remove, shared_folder, write_text
-from ebbtide.tasks import map_batches
+from ebbtide.tasks import map_batches, sum_over_tasks
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,6 @@ _PARTS = 1 << 22
 # A task is not worth starting for fewer rows, and with more its partition is awkward to cache.
 _ROWS_PER_TASK = (1 << 14, 1 << 22)
 
-_HISTOGRAMS_PER_MERGE = 64
 _PROGRESS_FILE = "progress.json"
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -201,7 +199,6 @@ class _CachedBlocks:
     def __init__(self, spark: SparkSession, blocks: RDD, done: Sequence[_Tree]):
         shared_folder(spark)
         self._spark, self._current, self._added, self._held = spark, blocks, 0, []
-        self._levels = max(math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
         self.advance(done)
 
     def advance(self, done: Sequence[_Tree]) -> None:
@@ -216,8 +213,7 @@ class _CachedBlocks:
     ) -> list[np.ndarray]:
         """For each growing tree, slope and curvature by lowest node, candidate feature and bin."""
         count = partial(_count, done[self._added :], growing, row_share, seed)
-        counted = self._current.mapPartitions(count)
-        total = counted.treeReduce(np.add, self._levels) if self._levels > 1 else counted.sum()
+        total = sum_over_tasks(self._current, count)
         self.release(keep=1)
         ends = np.cumsum([1 << tree.depth for tree in growing])
         return np.split(total / _PARTS, ends[:-1], axis=1)
@@ -265,21 +261,10 @@ def _drawn(keys: np.ndarray, share: float, seed: int, number: int) -> np.ndarray
     return np.flatnonzero(mixed >> np.uint64(32) < round(share * (1 << 32)))
 
 
-@cache
-def _spare_collector() -> None:
-    """Take a worker's modules out of the garbage collection that follows each of its tasks.
-
-    They last as long as the worker, and going through them can take longer than a pass.
-    """
-    gc.collect()
-    gc.freeze()
-
-
 def _count(
     added: Sequence[_Tree], growing: Sequence[_Tree], share: float, seed: int, blocks: Iterable
-) -> Iterator[np.ndarray]:
+) -> np.ndarray:
     """One task's histograms, with the nodes of all growing trees side by side."""
-    _spare_collector()
     nodes = sum(1 << tree.depth for tree in growing)
     sums = np.zeros((2, len(growing[0].candidates), nodes * BINS), np.int64)
     for block in blocks:
@@ -296,7 +281,7 @@ def _count(
                     counted[kind, place, start : start + cells] = np.bincount(cell, part, cells)
             start += cells
         sums += counted.astype(np.int64)
-    yield sums.reshape(2, -1, nodes, BINS).swapaxes(1, 2)
+    return sums.reshape(2, -1, nodes, BINS).swapaxes(1, 2)
 
 
 def _add_level(tree: _Tree, sums: np.ndarray, params: BoostingParams) -> None:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +25,8 @@ Columns = Mapping[str, object]
 # Long texts fill Spark's default batches to 64 MB, of which a task holds several copies off-heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 << 20
 
+_SUMS_PER_MERGE = 64
+
 _shipped_to: set[str] = set()
 
 
@@ -92,6 +99,28 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
+def sum_over_tasks(blocks: RDD, function: Callable[[Iterator], np.ndarray]) -> np.ndarray:
+    """Add up what ``function`` makes of each partition, in a tree if there are many."""
+
+    def run(partition: Iterator) -> list[np.ndarray]:
+        _spare_collector()
+        return [function(partition)]
+
+    sums = blocks.mapPartitions(run)
+    levels = math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE))
+    return sums.treeReduce(np.add, levels) if levels > 1 else sums.sum()
+
+
+@cache
+def _spare_collector() -> None:
+    """Take a worker's modules out of the garbage collection that follows each of its tasks.
+
+    They last as long as the worker, and going through them can take longer than a short task.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

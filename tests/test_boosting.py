@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ebbtide import tasks
 from ebbtide.models import boosting
 from ebbtide.models.boosting import AllRows
 from ebbtide.models.classifier import fit_classifier
@@ -98,7 +99,7 @@ def test_many_tasks_and_a_merge_tree_give_the_very_same_model(
 
     monkeypatch.setattr(boosting, "_blocks", measured)
     monkeypatch.setattr(boosting, "_ROWS_PER_TASK", (100, 250))
-    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 4)
+    monkeypatch.setattr(tasks, "_SUMS_PER_MERGE", 4)
     assert to_json(fit_classifier(rows.repartition(5, "monetary"), SMALL).trees) == unbroken
     assert sum(sizes) == 3000 and max(sizes) < 300
 
