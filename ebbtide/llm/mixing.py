@@ -1,11 +1,12 @@
 """Mixing sources to target weights, through a multivariate-hypergeometric splitting tree.
 
-Each source's documents are put in a random order and read, round after round, up to its target.
-That stream is cut into blocks, whose number is the source's exact quota. A binary tree over the
-output shards divides the quotas: each node draws its left half's blocks from its own, without
-replacement. Shards so get what a full shuffle of all blocks would give them, while each can work
-out its share alone, from the draws on its path. It takes that many blocks from a stretch of each
-source's permutation that no other shard has, and shuffles their documents.
+Each source's documents are put in a random order and read, round after round, up to its target;
+:mod:`ebbtide.llm.swaps` closes the gap that whole documents leave. That stream is cut into blocks,
+whose number is the source's exact quota. A binary tree over the output shards divides the quotas:
+each node draws its left half's blocks from its own, without replacement. Shards so get what a full
+shuffle of all blocks would give them, while each can work out its share alone, from the draws on
+its path. It takes that many blocks from a stretch of each source's permutation that no other shard
+has, and shuffles their documents.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from ebbtide.config import SEED
 from ebbtide.functions.literals import small_table
 from ebbtide.llm.frames import fetch_documents, shuffle_partitions
+from ebbtide.llm.swaps import choose_swaps
 from ebbtide.llm.text import chunks, offsets_of, text_or_empty, utf8
+from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.operators.ordering import row_number, running_sum, sort_into_slices
 from ebbtide.storage import materialize
 from ebbtide.tasks import map_batches
@@ -37,12 +40,6 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 # The plan has a row per source and is broadcast, so more sources than this are refused.
 MAX_SOURCES = 20_000
 
-# NumPy draws from fewer than a billion items. Blocks grow to keep their number below this.
-_MAX_BLOCKS = 900_000_000
-
-# So many documents after the first that no longer fits are tried for the gap that it leaves.
-_GAP_CANDIDATES = 128
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -75,11 +72,14 @@ def mix_sources(
     block_docs: int = 8,
     shard_blocks: int = 128,
     seed: int = SEED,
+    tolerance: float = 0.01,
 ) -> Mixture:
     """Plan a mix of whole documents in which each ``source`` has its weight's share of the words.
 
-    A source's documents are all taken equally often, give or take one, and its words miss its
-    target by at most half a document. The mix depends on the rows and the seed alone.
+    A source comes as near to its target as whole documents allow. Its documents are all taken
+    equally often, give or take one, unless that misses by more than the ``tolerance``.
+    Equally good choices are settled by the random order, so the mix depends on the rows and the
+    seed alone.
 
     Null is a source like any other, and one without a weight is left out. A null text has no
     words, a source without words gives nothing, and texts of any length count whole. Each row is
@@ -89,20 +89,22 @@ def mix_sources(
     Args:
         budget: the words of the mix as a multiple of the words of ``docs``.
         max_epochs: no target is above this multiple of its source's size; the excess goes to the
-            other sources by weight.
+            other sources by weight. No document is taken more often than this, rounded up.
         block_docs: the documents of one source that travel to a shard together.
         shard_blocks: the blocks of one shard.
+        tolerance: the share of its target by which a source may miss it for the sake of evenness.
     """
     spark = docs.sparkSession
     ranked = _ranked(docs, seed)
     plan = _plan(ranked, weights, budget, max_epochs)
     plan = _with_last_epoch(ranked, plan)
+    documents = _join_plan(ranked, plan)
+    swaps = broadcast_if_small(choose_swaps(documents, math.ceil(max_epochs), tolerance))
 
-    copies = np.array(
-        [s["epochs"] * s["n_docs"] + s["cut"] + len(s["fillers"]) for s in plan], np.int64
-    )
-    block_docs = max(block_docs, math.ceil(copies.sum() / _MAX_BLOCKS))
-    quotas = -(-copies // block_docs)
+    lengths = np.array([source["end"] for source in plan], np.int64)
+    for stream, n_added in swaps.groupBy("stream").agg(F.count("new_place")).collect():
+        lengths[stream] += n_added
+    quotas = -(-lengths // block_docs)
     shards = math.ceil(quotas.sum() / shard_blocks)
     blocks = map_batches(
         spark.range(0, shards, numPartitions=max(1, min(shards // 16, shuffle_partitions(docs)))),
@@ -110,12 +112,14 @@ def mix_sources(
         "stream int, block long, shard long",
     )
 
-    documents = _join_plan(ranked, plan)
+    identity = ["stream", "rank", "doc_id", "content"]
+    kept = documents.select(*identity, _places()).join(swaps, ["stream", "place"], "left_anti")
+    added = swaps.select(*identity, "epoch", F.col("new_place").alias("place"))
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(seed), "stream", "place"), "stream", "place"
     )
     placements = (
-        documents.select("stream", "rank", "doc_id", "content", _places())
+        kept.unionByName(added.dropna(subset="place"))
         .withColumn("block", F.expr(f"place div {block_docs}"))
         .join(blocks.hint("merge"), ["stream", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
@@ -150,7 +154,7 @@ def shard_quota(
     while high - low > 1:
         middle = (low + high) // 2
         room = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(own, room)
+        left = _hypergeometric(np.random.default_rng([seed, low, high]), own, room)
         if shard < middle:
             own, high = left, middle
         else:
@@ -158,6 +162,19 @@ def shard_quota(
     return before, own
 
 
+def _hypergeometric(draw: np.random.Generator, counts: np.ndarray, size: int) -> np.ndarray:
+    """How many of each kind are among ``size`` items drawn without replacement.
+
+    NumPy's own sampler stops at a billion items. A coin for each item picks a fair subset of nearly
+    the right size, and the few items too many or too few are then drawn one by one.
+    """
+    taken = draw.binomial(counts, size / max(counts.sum(), 1))
+    short = size - taken.sum()
+    ends = np.cumsum(counts - taken if short > 0 else taken)
+    kinds = ends.searchsorted(draw.choice(ends[-1], abs(short), replace=False), side="right")
+    return taken + np.sign(short) * np.bincount(kinds, minlength=len(counts))
+
+
 _PLAN_TYPES = {
     "stream": "int",
     "name": "string",
@@ -166,8 +183,7 @@ _PLAN_TYPES = {
     "target": "double",
     "epochs": "int",
     "remainder": "long",
-    "cut": "long",
-    "fillers": "array<long>",
+    "end": "long",
 }
 
 
@@ -207,45 +223,16 @@ def _plan(ranked: DataFrame, weights: Weights, budget: float, max_epochs: float)
     plan = []
     for stream, ((name, n_docs, size), target) in enumerate(zip(found, targets)):
         epochs, remainder = divmod(round(target), max(size, 1))
-        values = (stream, name, n_docs, size, float(target), epochs, remainder, 0, [])
+        values = (stream, name, n_docs, size, float(target), epochs, remainder, epochs * n_docs)
         plan.append(dict(zip(_PLAN_TYPES, values)))
     return plan
 
 
 def _with_last_epoch(ranked: DataFrame, plan: list[dict]) -> list[dict]:
-    """Meet each remainder with the first ``cut`` ranks, and ``fillers`` from those that follow."""
+    """Move each stream's ``end`` past the documents that fit into its remainder."""
     fitting = _join_plan(ranked, plan).where("through <= remainder AND remainder > 0")
-    reached = fitting.groupBy("stream").agg(F.max("rank"), F.max("through")).collect()
-    plan, gaps = [dict(source) for source in plan], [source["remainder"] for source in plan]
-    for stream, cut, words in reached:
-        plan[stream]["cut"] = cut
-        gaps[stream] -= words
-
-    candidates = (
-        _join_plan(ranked, plan)
-        .where((F.col("rank") - F.col("cut")).between(1, _GAP_CANDIDATES))
-        .select("stream", "rank", "size")
-        .toArrow()
-        .sort_by("rank")
-        .group_by("stream", use_threads=False)
-        .aggregate([("rank", "list"), ("size", "list")])
-    )
-    for row in candidates.to_pylist():
-        sizes = dict(zip(row["rank_list"], row["size_list"]))
-        plan[row["stream"]]["fillers"] = _fill_gap(gaps[row["stream"]], sizes)
-    return plan
-
-
-def _fill_gap(gap: int, sizes: dict[int, int]) -> list[int]:
-    """Take each document that still fits, and then the smallest other if that comes closer."""
-    taken, passed = [], []
-    for rank, size in sizes.items():
-        if 0 < size <= gap:
-            taken.append(rank)
-            gap -= size
-        elif size:
-            passed.append((size, rank))
-    return taken + [rank for size, rank in sorted(passed)[:1] if size < 2 * gap]
+    cuts = dict(fitting.groupBy("stream").agg(F.max("rank")).collect())
+    return [source | {"end": source["end"] + cuts.get(source["stream"], 0)} for source in plan]
 
 
 def _join_plan(ranked: DataFrame, plan: list[dict]) -> DataFrame:
@@ -255,12 +242,11 @@ def _join_plan(ranked: DataFrame, plan: list[dict]) -> DataFrame:
 
 
 def _places() -> Column:
-    """A row for each copy of a document, with its ``epoch`` and its ``place`` in the stream."""
-    rank, cut, filler = F.col("rank"), F.col("cut"), F.array_position("fillers", F.col("rank"))
-    last_rank = F.when(rank <= cut, rank).when(filler > 0, cut + filler)
-    ranks = F.array_compact(F.array_append(F.array_repeat(rank, F.col("epochs")), last_rank))
-    places = F.transform(ranks, lambda own, epoch: epoch * F.col("n_docs") + own - 1)
-    return F.posexplode(places).alias("epoch", "place")
+    """A row for each copy of a document before the stream's end: its ``epoch`` and ``place``."""
+    epochs = F.sequence(F.lit(0), "epochs")
+    places = F.transform(epochs, lambda epoch: epoch * F.col("n_docs") + F.col("rank") - 1)
+    before_end = F.filter(places, lambda place: place < F.col("end"))
+    return F.posexplode(before_end).alias("epoch", "place")
 
 
 def _draw_blocks(
@@ -276,5 +262,5 @@ def _draw_blocks(
             before, own = shard_quota(quotas, shard, shards, seed)
             stream = np.repeat(np.arange(len(own)), own)
             slots = np.arange(len(stream)) + (before - offsets_of(own)[:-1])[stream]
-            blocks = (slots * strides[stream] + shifts[stream]) % sizes[stream]
+            blocks = (slots.astype(object) * strides[stream] + shifts[stream]) % sizes[stream]
             yield {"stream": stream, "block": blocks, "shard": np.full(len(stream), shard)}

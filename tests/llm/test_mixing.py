@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from ebbtide.llm.mixing import capped_targets, mix_sources, shard_quota
 from ebbtide.llm.queries import rotating_weights
+from ebbtide.llm.swaps import closest_counts
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, table, with_clashes, words
 
 SCHEMA = "doc_id long, text string, source string"
@@ -79,6 +81,41 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, rows):
     assert {doc_id for doc_id, *_ in first} <= {row[0] for row in rows if row[2] in weights}
 
 
+def test_small_sources_come_as_near_as_any_choice_of_copies(spark):
+    draw = random.Random(20)
+    sizes = {f"s{n:02d}": draw.sample(range(1, 400), draw.randrange(1, 7)) for n in range(40)}
+    rows = [(None, "a " * size, source) for source, own in sizes.items() for size in own]
+    docs = table(spark, SCHEMA, rows)
+    mixture = mix_sources(docs, rotating_weights)
+    copies = Counter((row.source, len(row.text) // 2) for row in mixture.apply(docs).collect())
+    uneven = 0
+    for source, target in mixture.documents.select("source", "target").distinct().collect():
+        choices = np.array([*product(range(4), repeat=len(sizes[source]))])
+        misses = np.abs(choices @ sizes[source] - round(target))
+        taken = np.array([copies[source, size] for size in sizes[source]])
+        even_miss = misses[np.ptp(choices, axis=1) <= 1].min()
+        is_even = even_miss <= max(round(target) / 100, misses.min())
+        least = even_miss if is_even else misses.min()
+        assert abs(taken @ sizes[source] - round(target)) == least
+        assert taken.max() <= 3 and (np.ptp(taken) <= 1) == is_even
+        uneven += not is_even
+    assert 5 < uneven < 35
+
+
+def test_the_one_document_that_closes_a_gap_is_found_however_late_it_comes():
+    sizes, counts = np.append(np.arange(1, 500) * 100, 7), np.zeros(500, int)
+    assert sizes @ closest_counts(sizes, counts, counts, counts + 1, 307) == 307
+    sizes, none, most = np.array([[6, 10**9], [0, 0], [10**9, 5]])
+    assert sizes @ closest_counts(sizes, none, none, most, 10**10) == pytest.approx(1e10, rel=1e-4)
+
+
+def test_trillions_of_blocks_are_divided_exactly():
+    quotas = np.array([3 * 10**12, 5, 10**12])
+    (_, left), (before, right) = (shard_quota(quotas, shard, 2, seed=0) for shard in (0, 1))
+    assert (left == before).all() and (left + right == quotas).all()
+    assert right.sum() - left.sum() == 1
+
+
 def test_excess_is_shared_again_until_no_source_is_over():
     assert capped_targets([1, 10, 89], [1, 1, 1], 1, 3) == [3, 30, 67]
     assert capped_targets([5, 5], [1, 0], 4, 3) == [15, 0]
