@@ -3,8 +3,10 @@
 A sequence has three capacities: tokens, documents and attention cost, the sum of its pieces'
 squared lengths. Pieces are placed from the longest down, each in the sequence that can take it
 under all three and is then left with the smallest weighted residual norm (Panigrahy et al.,
-"Heuristics for Vector Bin Packing", 2011). Pieces are dealt at random into pools that are packed
-independently; a pool of thousands leaves little more unused than one pool of all would.
+"Heuristics for Vector Bin Packing", 2011).
+
+Pieces are dealt by a hash into pools, each of which one task packs. Every pool then hands on its
+emptiest sequences, to be packed anew with those of other pools, until one pool is left.
 """
 
 from __future__ import annotations
@@ -12,26 +14,31 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.text import binary_rows, binary_values, ids_and_texts, offsets_of
+from ebbtide.llm.frames import stage
+from ebbtide.llm.text import binary_rows, binary_values, chunks, ids_and_texts, offsets_of
 from ebbtide.llm.tokenizing import TextEncoder
-from ebbtide.operators.skew import hot_keys
+from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.tasks import map_batches, map_groups
 
 # Only used to size the pools before the texts are tokenized.
 _BYTES_PER_TOKEN = 3
 
-# Identical rows may share a pool. One that they swell beyond this multiple is packed in parts.
-_POOL_HEADROOM = 4
+# Copies of a row hash alike, so they get numbers once they would be this share of a pool. It is
+# also the share of a pool's pieces that are handed on.
+_POOL_SHARE = 1 / 16
 
 _PIECES_PER_BATCH = 1024
 
+_PIECES = "doc_id long, piece int, length long, ids binary"
+_PLACED = f"{_PIECES}, sequence_id long, offset long"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -39,14 +46,15 @@ class Capacity:
 
     Attributes:
         tokens: its length.
-        documents: its number of pieces, which attention kernels keep a table of.
+        documents: its number of pieces, which attention kernels keep a table of. The default
+            refuses none, and only steers the choice among sequences.
         attention: the sum of its pieces' squared lengths, as a share of that of one full-length
             piece. A piece that is above this by itself gets a sequence of its own.
         weights: how much the residual share of each of the three counts in choosing a sequence.
     """
 
     tokens: int = 2048
-    documents: int = 128
+    documents: int = 2048
     attention: float = 1.0
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
 
@@ -67,26 +75,34 @@ def pack_documents(
     A null or empty text is one piece that holds the end id. Every row is packed, also one whose
     id is null or repeats, so a document that a mix repeats is packed as often. Pieces of equal
     length are placed in order of id. An empty table gives an empty result, and other columns are
-    ignored. The result depends on the rows alone, unless a single id is on hundreds of them and a
-    good share of all; such rows are also dealt by their partition, so that no pool gets them all.
+    ignored. The result depends on the rows alone, and not on their layout.
     """
     texts = ids_and_texts(docs)
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     expected_pieces = max(count, (size or 0) / _BYTES_PER_TOKEN / capacity.tokens)
     pools = max(1, math.ceil(expected_pieces / pool_pieces))
-
-    pieces = map_batches(
-        texts,
-        partial(_cut, encoder, capacity.tokens),
-        "doc_id long, piece int, length long, ids binary",
-    )
-    return map_groups(
-        pieces.withColumn("pool", F.pmod(_pool_draw(texts), pools)),
-        ["pool"],
-        partial(_pack_pool, encoder.dtype, capacity, pools, _POOL_HEADROOM * pool_pieces),
-        "doc_id long, piece int, start long, length long, ids binary, "
-        "sequence_id long, offset long",
+    few = math.ceil(pool_pieces * _POOL_SHARE)
+
+    pieces = _pieces(texts, encoder, capacity.tokens, few)
+    # Pools at least halve each time, so twice the first number gives every pool a slot of its own.
+    draw, slots, first_slot, settled = F.xxhash64(*pieces.columns), 2 * pools, 0, []
+    while True:
+        dealt = pieces.withColumn("pool", first_slot + F.pmod(draw, pools))
+        pack = partial(_pack_pool, capacity, slots, few)
+        packed = map_groups(dealt, ["pool"], pack, f"{_PLACED}, handed_on boolean")
+        if pools == 1:
+            break
+        packed = stage(packed, "packed")
+        settled.append(packed.where(~F.col("handed_on")))
+        pieces, draw = packed.where("handed_on"), F.xxhash64("sequence_id")
+        first_slot += pools
+        pools = max(1, min(math.ceil(pieces.count() / pool_pieces), pools // 2))
+
+    widened = map_batches(
+        reduce(DataFrame.union, settled, packed), partial(_widen, encoder.dtype), _PLACED
     )
+    start = (F.col("piece").cast("long") * capacity.tokens).alias("start")
+    return widened.select("doc_id", "piece", start, "length", "ids", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -125,12 +141,27 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pool_draw(texts: DataFrame) -> Column:
-    """The hash that deals a piece of these texts to a pool."""
-    id_hash, parts = F.xxhash64("doc_id"), ["doc_id", "piece", "ids"]
-    if hot := hot_keys(texts.select(id_hash.alias("id_hash")), "id_hash"):
-        parts.append(F.when(id_hash.isin(list(hot)), F.spark_partition_id()))
-    return F.xxhash64(*parts)
+def _pieces(texts: DataFrame, encoder: TextEncoder, tokens: int, many: int) -> DataFrame:
+    """The pieces of every row. A row with over ``many`` copies is tokenized once and numbered."""
+
+    def cut(rows: DataFrame) -> DataFrame:
+        counted = rows.select("doc_id", "text", "count")
+        return map_batches(counted, partial(_cut, encoder, tokens), f"{_PIECES}, count long")
+
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", F.isnull("doc_id"), "text"))
+    common = broadcast_if_small(keyed.groupBy("key").count().where(f"count > {many}").drop("count"))
+    once = F.lit(1).cast("long")
+    if common.isEmpty():
+        return cut(texts.withColumn("count", once))
+    copies = (
+        cut(keyed.join(common, "key", "left_semi").groupBy("doc_id", "text").count())
+        .withColumn("first", F.explode(F.sequence(once, "count", F.lit(_PIECES_PER_BATCH))))
+        .repartition("doc_id", "piece", "first")
+        .withColumn("last", F.least("count", F.col("first") + _PIECES_PER_BATCH - 1))
+        .withColumn("count", F.explode(F.sequence("first", "last")))
+    )
+    others = cut(keyed.join(common, "key", "left_anti").withColumn("count", once))
+    return others.unionByName(copies.drop("first", "last"))
 
 
 def _cut(encoder: TextEncoder, tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -140,7 +171,7 @@ def _cut(encoder: TextEncoder, tokens: int, batches: Iterator[pa.RecordBatch]) -
         piece = np.arange(len(row)) - offsets_of(counts)[row]
         edges = np.append(offsets[row] + piece * tokens, len(ids))
         yield {
-            "doc_id": chunk["doc_id"].take(row),
+            **{name: chunk[name].take(row) for name in ("doc_id", "count")},
             "piece": piece,
             "length": np.diff(edges),
             "ids": binary_rows(ids, edges),
@@ -148,31 +179,33 @@ def _cut(encoder: TextEncoder, tokens: int, batches: Iterator[pa.RecordBatch]) -
 
 
 def _pack_pool(
-    dtype: str, capacity: Capacity, pools: int, limit: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
+    capacity: Capacity, slots: int, few: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack a pool, and hand on its emptiest sequences until they hold ``few`` pieces or more."""
     order = [("length", "descending"), *[(key, "ascending") for key in ("doc_id", "piece", "ids")]]
-    used = 0
-    for part in _parts(batches, limit):
-        part = part.sort_by(order)
-        sequences, offsets = best_fit(part["length"].to_numpy(), capacity)
-        sequence_ids = (used + sequences) * pools + part["pool"].to_numpy()
-        used += sequences.max() + 1
-        part = part.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-        for batch in part.to_batches(_PIECES_PER_BATCH):
-            ids, edges = binary_values(batch["ids"], dtype)
-            yield {
-                **dict(zip(batch.schema.names, batch.columns)),
-                "start": batch["piece"].to_numpy().astype(np.int64) * capacity.tokens,
-                "ids": binary_rows(ids.astype("<u4"), edges),
-            }
-
-
-def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= limit:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    pool = pa.Table.from_batches(list(batches)).sort_by(order)
+    lengths = pool["length"].to_numpy()
+    sequences, offsets = best_fit(lengths, capacity)
+    if "sequence_id" in pool.column_names:
+        _, before = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)
+        if before.max() < sequences.max():
+            sequences, offsets = before, pool["offset"].to_numpy()
+
+    filled = np.bincount(sequences, lengths)
+    emptiest = np.argsort(filled, kind="stable")
+    handed_on = np.zeros(len(filled), bool)
+    handed_on[emptiest] = offsets_of(np.bincount(sequences)[emptiest])[:-1] < few
+    placed = {
+        **{name: pool[name] for name in ("doc_id", "piece", "length", "ids")},
+        "sequence_id": sequences * slots + pool["pool"].to_numpy(),
+        "offset": offsets,
+        "handed_on": (handed_on & (filled < capacity.tokens))[sequences],
+    }
+    yield from pa.table(placed).to_batches(_PIECES_PER_BATCH)
+
+
+def _widen(dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in chunks(batches, "ids"):
+        ids, edges = binary_values(batch["ids"], dtype)
+        wide = binary_rows(ids.astype("<u4"), edges)
+        yield dict(zip(batch.schema.names, batch.columns)) | {"ids": wide}

@@ -74,9 +74,44 @@ def test_every_token_is_packed_once_within_all_capacities(spark, capacity, pool_
 
 def test_one_row_repeated_throughout_the_table_is_dealt_to_many_pools(spark):
     docs = spark.range(0, 4000, 1, 8).selectExpr("bigint(NULL) AS doc_id", "'a' AS text")
-    pieces = pack_documents(docs, word_encoder(spark, 0), pool_pieces=200).collect()
-    assert len(pieces) == 4000 and checked_sequences(pieces, Capacity())
-    assert max(Counter(piece.sequence_id % 20 for piece in pieces).values()) < 2000
+    pieces = pack_documents(docs, word_encoder(spark, 0), Capacity(16), pool_pieces=200).collect()
+    assert len(pieces) == 4000 and len(checked_sequences(pieces, Capacity(16))) == 500
+    assert max(Counter(piece.sequence_id % 40 for piece in pieces).values()) < 400
+
+
+@pytest.mark.parametrize("pool_pieces", [8192, 500])
+def test_short_documents_take_the_fewest_sequences_in_any_layout(spark, pool_pieces):
+    docs = spark.range(4000).selectExpr("least(id, 3000) AS doc_id", "'a b c d' AS text")
+    first, second = (
+        pack_documents(laid_out, word_encoder(spark, 0), pool_pieces=pool_pieces).collect()
+        for laid_out in (docs.coalesce(1), docs.repartition(3, "doc_id"))
+    )
+    assert len(checked_sequences(first, Capacity())) == 10 and sorted(first) == sorted(second)
+
+
+def plain_best_fit(lengths, capacity):
+    limits = capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2
+
+    def room(held):
+        used = sum(held), len(held), sum(length**2 for length in held)
+        return [(limit - own) / limit for own, limit in zip(used, limits)]
+
+    def norm(held):
+        return sum(weight * share**2 for weight, share in zip(capacity.weights, room(held)))
+
+    sequences = []
+    for length in lengths:
+        fitting = [n for n, held in enumerate(sequences) if min(room([*held, length])) >= 0]
+        chosen = min(fitting, key=lambda n: norm([*sequences[n], length]), default=len(sequences))
+        sequences += [[]] * (not fitting)
+        yield chosen, sum(sequences[chosen])
+        sequences[chosen].append(length)
+
+
+@pytest.mark.parametrize("capacity", [Capacity(), Capacity(1024, 4, 0.25, (1, 0.5, 2))])
+def test_placements_are_those_of_trying_every_sequence(capacity):
+    lengths = np.random.default_rng(3).exponential(300, 600).clip(1, capacity.tokens).astype(int)
+    assert [*zip(*best_fit(lengths, capacity))] == [*plain_best_fit(lengths.tolist(), capacity)]
 
 
 def test_the_residual_norm_chooses_among_the_sequences_that_fit():
