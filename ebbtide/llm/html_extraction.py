@@ -1,28 +1,34 @@
 """Extracting the article of each web page by removing its site's template.
 
-Every block of a page is hashed with all that it contains, and Spark counts on how many of a host's
-pages each hash occurs. Blocks that recur across many of them are the template, whatever they are
-called (Bar-Yossef and Rajagopalan, 2002; Gibson, Punera and Tomkins, 2005). Counting cannot see
-what changes from page to page, such as adverts and reader comments; those go by their markup.
+Every block of a page is hashed twice with all that it contains: with its words, and by its shape
+alone. Spark counts on how many of a host's pages each hash occurs, and blocks that recur across
+many of them are the template, whatever they are called (Bar-Yossef and Rajagopalan, 2002; Gibson,
+Punera and Tomkins, 2005). Shapes catch the menus, adverts and footers whose words change from page
+to page. The article's own slot recurs too, and is told by holding most of the host's fresh text.
+
+Only what is left after that is judged by its markup, as are hosts with too few pages to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.frames import stage
-from ebbtide.llm.html_outline import BLOCKS, Element, Outline, text_hash
+from ebbtide.llm.html_page import Page, Template
 from ebbtide.llm.text import chunks, text_or_empty
 from ebbtide.operators.joins import look_up
 from ebbtide.tasks import map_batches
 
-_ASIDES = ("aside", "footer", "nav")
+# A path leads to the article if its blocks hold this share of a host's fresh text. So many first
+# characters of a block do not count, which leaves nothing of a menu entry.
+_BODY_SHARE, _LABEL_CHARS = 0.2, 20
+
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -42,166 +48,100 @@ def extract_articles(
     pages: DataFrame,
     around_article: Recurrence = Recurrence(3, 0.5),
     inside_article: Recurrence = Recurrence(10, 0.8),
+    markup: bool = True,
 ) -> DataFrame:
     """The main text of each page, without the template of its host.
 
     Returns one row per row of ``pages``: ``page_id``, ``url`` and ``text``, in which character
     references are decoded, and white space and the gaps between blocks are single spaces.
+    ``template_chars`` and ``markup_chars`` say how much text each of the two steps removed.
 
     Null html gives an empty text, and broken or very long html is read whole. A page whose url is
     null or names no host has no template, and is cleaned by its markup alone. Null ids pass
     through. Repeated rows, and pages with the same text, are each returned but count as one page.
-    An empty table gives an empty result, and other columns are ignored.
+    Of two declared articles that are equally long and not siblings, the first is taken. An empty
+    table gives an empty result, and other columns are ignored.
 
     Args:
         around_article: when a block is template.
         inside_article: the same within a declared ``<article>``, where authors repeat themselves
             and more evidence is needed.
+        markup: whether to heed tags, roles and class names at all, or to go by counting alone.
     """
     url = F.col("url").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     sited = pages.select(
         F.col("page_id").cast("long"), url, host.alias("host"), text_or_empty("html").alias("html")
     )
-    templates = site_templates(sited, around_article, inside_article)
+    templates = site_templates(sited, around_article, inside_article, markup)
     return map_batches(
-        look_up(sited, templates, "host"), _extract, "page_id long, url string, text string"
+        look_up(sited, templates, "host"),
+        partial(_extract, markup),
+        "page_id long, url string, text string, template_chars long, markup_chars long",
     )
 
 
-def site_templates(sited: DataFrame, around: Recurrence, inside: Recurrence) -> DataFrame:
-    """Per ``host``, the hashes of the blocks to delete ``around`` and ``inside`` an article.
+def site_templates(
+    sited: DataFrame, around: Recurrence, inside: Recurrence, markup: bool = True
+) -> DataFrame:
+    """Per ``host``, the fields of its :class:`~ebbtide.llm.html_page.Template`.
 
-    However many pages a host has, its lists are no longer than the blocks of an average page
+    However many pages a host has, its lists are no longer than the hashes of an average page
     divided by the share.
     """
     blocks = map_batches(
         sited.where(F.isnotnull("host")).select("host", "html"),
-        _hash_blocks,
-        "host string, page long, digests array<long>",
+        partial(_hash_blocks, markup),
+        "host string, page long, blocks array<struct<digest: long, path: long, chars: int>>",
     )
-    # A null digest stands for the page itself, so one aggregate counts blocks and pages.
-    digest = F.explode(F.array_append("digests", F.lit(None).cast("long"))).alias("digest")
-    counts = stage(
-        blocks.select("host", "page", digest)
+    recurs = F.col("pages") >= min(around.pages, inside.pages)
+    per_block = (
+        blocks.select("host", "page", F.inline("blocks"))
         .groupBy("host", "digest")
-        .agg(F.count_distinct("page").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, inside.pages)),
-        "block-counts",
+        .agg(F.count_distinct("page").alias("pages"), F.min("path"), F.max("chars"))
+        .toDF("host", "digest", "pages", "path", "chars")
     )
-    totals = counts.where(F.isnull("digest")).select("host", F.col("pages").alias("host_pages"))
+    # A block that recurs keeps a row of its own, and all others are added up by path.
+    keys = F.when(recurs, F.col("digest")), F.when(~recurs, F.col("path"))
+    sums = F.max(F.when(recurs, F.col("pages"))), F.sum(F.when(~recurs, F.col("chars")))
+    counts = per_block.groupBy("host", *keys).agg(*sums)
+    counts = stage(counts.toDF("host", "digest", "path", "pages", "chars"), "block-counts")
+
+    totals = [F.max("pages").alias("host_pages"), F.sum("chars").alias("host_chars")]
+    is_body = F.col("chars") > _BODY_SHARE * F.col("host_chars")
     templates = (
-        look_up(counts.where(F.isnotnull("digest")), totals, "host")
-        .where(around.reached() | inside.reached())
+        look_up(counts, stage(counts.groupBy("host").agg(*totals), "host-totals"), "host")
+        .where(F.isnotnull("host_pages") & (around.reached() | inside.reached() | is_body))
         .groupBy("host")
         .agg(
             F.collect_list(F.when(around.reached(), F.col("digest"))).alias("around"),
             F.collect_list(F.when(inside.reached(), F.col("digest"))).alias("inside"),
+            F.collect_list(F.when(is_body, F.col("path"))).alias("body_paths"),
         )
     )
     return stage(templates, "templates")
 
 
-class Page:
-    """A page's texts, of which those that its markup leaves to the article are marked as kept."""
-
-    def __init__(self, html: str):
-        outline = Outline(html)
-        self._texts, self._elements = outline.texts, outline.elements
-        self._kept = [True] * len(self._texts)
-        self._drop(element for element in self._elements if element.kind == "hidden")
-
-        self._article = self._find_article()
-        self._kept[: self._article.start] = [False] * self._article.start
-        self._kept[self._article.end :] = [False] * (len(self._texts) - self._article.end)
-        self._frame = set(_with_ancestors(self._article))
-        self._drop(
-            element
-            for element in self._elements
-            if element.kind in ("furniture", "comments") and element not in self._frame
-        )
-
-    def text(self) -> str:
-        """The kept texts, single-spaced."""
-        return " ".join("".join(compress(self._texts, self._kept)).split())
-
-    def content_hash(self) -> int:
-        """A hash of the kept texts, by which copies of a page are told."""
-        return text_hash("".join(compress(self._texts, self._kept)))
-
-    def blocks(self) -> list[Element]:
-        """The blocks that may be part of a template: all that hold text, but not the article."""
-        written = [0, *accumulate(not text.isspace() for text in self._texts)]
-        return [
-            element
-            for element in self._elements
-            if element.tag in BLOCKS
-            and element not in self._frame
-            and written[element.end] > written[element.start]
-        ]
-
-    def remove_template(self, around: Collection[int], inside: Collection[int]) -> None:
-        """Delete the blocks with these hashes."""
-        template = inside if self._article.kind == "article" else around
-        if template:
-            self._drop(block for block in self.blocks() if block.digest in template)
-
-    def _drop(self, in_page_order: Iterator[Element]) -> None:
-        done = 0
-        for element in in_page_order:
-            if element.end > done:
-                self._kept[element.start : element.end] = [False] * (element.end - element.start)
-                done = element.end
-
-    def _find_article(self) -> Element:
-        """The longest declared article or main part, or else the whole page.
-
-        Teasers and comments are declared as articles too, and never count. A form or a layout
-        block may wrap the whole page, so what is inside one counts if it outweighs the rest.
-        """
-        enclosed, ruled_out = set(), set()
-        for element in self._elements:
-            if element.kind in ("furniture", "comments") or element.parent in enclosed:
-                enclosed.add(element)
-            if element.kind == "comments" or element.tag in _ASIDES or element.parent in ruled_out:
-                ruled_out.add(element)
-        lengths = (len(text.strip()) * kept for text, kept in zip(self._texts, self._kept))
-        through = [0, *accumulate(lengths)]
-
-        def size(element: Element) -> int:
-            return through[element.end] - through[element.start]
-
-        free_size = through[-1] - sum(size(e) for e in enclosed if e.parent not in enclosed)
-        for kind in ("article", "main"):
-            declared = [e for e in self._elements if e.kind == kind and e not in ruled_out]
-            free = [e for e in declared if e not in enclosed and 4 * size(e) >= free_size]
-            if candidates := free or [e for e in declared if size(e) > free_size]:
-                return max(candidates, key=size)
-        headline = next((e for e in self._elements if e.tag == "h1" and e not in ruled_out), None)
-        wrappers = [e for e in _with_ancestors(headline) if e.tag == "form" and size(e) > free_size]
-        return wrappers[0] if wrappers else self._elements[0]
-
-
-def _with_ancestors(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _hash_blocks(markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """A null digest stands for the page itself, so one aggregate counts blocks and pages."""
     for chunk in chunks(batches, "html"):
-        contents, digests = [], []
-        for page in map(Page, chunk["html"].to_pylist()):
+        contents, listings = [], []
+        for html in chunk["html"].to_pylist():
+            page = Page(html, markup)
+            blocks = page.blocks()
+            worded = {(b.digest, b.path, max(b.own_chars - _LABEL_CHARS, 0)) for b in blocks}
+            shaped = {(block.shape, None, 0) for block in blocks}
             contents.append(page.content_hash())
-            digests.append(list({block.digest for block in page.blocks()}))
-        yield {"host": chunk["host"], "page": contents, "digests": digests}
+            listings.append([(None, None, 0), *worded, *shaped])
+        yield {"host": chunk["host"], "page": contents, "blocks": listings}
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _extract(markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for chunk in chunks(batches, "html"):
-        texts = []
-        for html, *template in zip(*[chunk[n].to_pylist() for n in ("html", "around", "inside")]):
-            page = Page(html)
-            page.remove_template(*[set(digests or ()) for digests in template])
-            texts.append(page.text())
-        yield {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
+        results = []
+        for html, *lists in zip(*[chunk[name].to_pylist() for name in ("html", *Template._fields)]):
+            page = Page(html, markup)
+            by_template = page.remove_template(Template(*[set(own or ()) for own in lists]))
+            results.append((by_template, page.remove_by_markup(), page.text()))
+        columns = dict(zip(("template_chars", "markup_chars", "text"), zip(*results)))
+        yield {"page_id": chunk["page_id"], "url": chunk["url"], **columns}

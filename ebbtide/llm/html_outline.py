@@ -26,6 +26,7 @@ NOT_SHOWN_AS_TEXT = frozenset(
     """audio button canvas datalist dialog iframe noscript object script select style svg template
     textarea title video""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = frozenset("aside footer form header menu nav".split())
 
 # Roles, and words in class names and ids, that sites commonly give to what surrounds an article.
@@ -33,13 +34,21 @@ FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
+ADVERT_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts banner consent cookie cookies newsletter
+    promo share sharing sponsor sponsored subscribe""".split()
+)
+COMMENT_WORDS = frozenset("comment commentlist comments replies".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie
-    cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """breadcrumb breadcrumbs discussion footer gdpr header masthead menu modal nav navbar
+    navigation notice pagination popup related reply sidebar social widget""".split()
+)
+
+# Words that say nothing of their own in a name such as "ad-slot" or "reader-comments".
+FILLER_WORDS = frozenset(
+    """area bar block bottom box buttons container inline list notice post reader section slot
+    thread top unit user widget wrap wrapper""".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply".split())
 
 # The elements that a start tag closes, when their own end tag is left out.
 _PARAGRAPH = {"p"}
@@ -76,18 +85,27 @@ class Element:
     """An element that holds the texts from ``start`` to before ``end``.
 
     Attributes:
-        kind: ``main`` or ``article`` if it says so, ``comments``, ``furniture`` or ``hidden`` if it
-            surrounds the article, and otherwise empty.
+        kind: ``main``, ``article``, ``furniture`` or ``hidden`` by its tag or role; ``comments`` or
+            ``advert`` if one of its names says just that, ``named`` if one has a word for what
+            surrounds an article; and otherwise empty.
+        path: a hash of the tags and class names from the page down to it.
         digest: a hash of its tag and all the blocks and text inside it. Attributes do not count,
             so a menu is the same whichever entry is marked as the current one.
+        shape: a hash of its path and the distinct shapes inside it, without any text. A menu has
+            the same one whatever its entries say and however many there are.
+        own_chars: the length of the text directly inside it.
     """
 
     tag: str
     kind: str
     parent: Element | None
     start: int
+    path: int = 0
     end: int = 0
     digest: int = 0
+    shape: int = 0
+    own_chars: int = 0
+    children: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
 
 
@@ -107,6 +125,7 @@ class Outline:
             if text:
                 self.texts.append(_decoded(text) if "&" in text else text)
                 self._open[-1].parts.append(self.texts[-1])
+                self._open[-1].own_chars += len(text.strip())
             if slash:
                 self._end(tag.lower())
             elif tag:
@@ -121,10 +140,12 @@ class Outline:
         if tag in VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         marks = attributes if attributes and _MAY_MARK.search(attributes) else ""
-        kind = _kind(tag, marks, self._open_tags["article"] > 0)
+        kind, label = _describe(tag, marks, self._open_tags["article"] > 0)
         if is_block or kind or self._open_tags[tag]:
-            self.elements.append(Element(tag, kind, self._open[-1], len(self.texts)))
-            self._open.append(self.elements[-1])
+            parent = self._open[-1]
+            element = Element(tag, kind, parent, len(self.texts), _joined(parent.path, label))
+            for listing in (self.elements, self._open, parent.children):
+                listing.append(element)
             self._open_tags[tag] += 1
         if is_block:
             self._open_blocks.append(tag)
@@ -140,6 +161,8 @@ class Outline:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             element.digest = text_hash(f"<{element.tag}>{''.join(element.parts)}")
+            inside = {child.shape for child in element.children if child.kind != "hidden"}
+            element.shape = _joined(element.path, *sorted(inside))
             element.end, element.parts = len(self.texts), []
             if element.parent and element.kind != "hidden":
                 element.parent.parts.append(f"<{element.digest}>")
@@ -164,23 +187,40 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _kind(tag: str, attributes: str, in_article: bool) -> str:
+def _joined(*parts: int | str) -> int:
+    return text_hash(repr(parts))
+
+
+@lru_cache(maxsize=4096)
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
+    """An element's kind, and its tag with the words of its first class, as a step of a path."""
     if tag in ("body", "html"):
-        return ""
+        return "", tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    first_class = "".join(values.get("class", "").split()[:1])
+    return _kind(tag, values, in_article), ".".join([tag, *_NAME_WORD.findall(first_class)])
+
+
+def _kind(tag: str, values: dict[str, str], in_article: bool) -> str:
     role, style = (values.get(name, "").replace(" ", "").lower() for name in ("role", "style"))
-    names = _QUALIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    listed = _QUALIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}").split()
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in listed]
+
+    def is_called(words: frozenset[str]) -> bool:
+        return any(name & words and name <= words | FILLER_WORDS for name in names)
+
     if tag in NOT_SHOWN_AS_TEXT or "hidden" in values or "display:none" in style:
         return "hidden"
     if "main" in (tag, role):
         return "main"
-    if words & COMMENT_WORDS:
+    if is_called(COMMENT_WORDS):
         return "comments"
     if "article" in (tag, role):
         return "article"
-    marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE) | ({role} & FURNITURE_ROLES)
     # The header of an article is its headline.
-    if in_article:
-        marks.discard("header")
-    return "furniture" if marks else ""
+    if role in FURNITURE_ROLES or (tag in FURNITURE and not (in_article and tag == "header")):
+        return "furniture"
+    if is_called(ADVERT_WORDS):
+        return "advert"
+    hints = ADVERT_WORDS | COMMENT_WORDS | FURNITURE_WORDS
+    return "named" if any(name & hints for name in names) else ""

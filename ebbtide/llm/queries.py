@@ -197,7 +197,8 @@ GROUP BY doc_id
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, and its length in code points."""
     articles = extract_articles(read_corpus_table(spark, data_dir, "pages"))
-    return articles.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "template_chars", "markup_chars")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

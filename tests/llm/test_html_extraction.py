@@ -1,9 +1,13 @@
 """Article extraction on made-up pages whose articles are known."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 
-from ebbtide.llm.html_extraction import Page, extract_articles
-from tests.llm.corpora import in_any_order, table, with_clashes
+from ebbtide.llm.html_extraction import extract_articles
+from ebbtide.llm.html_page import Page, Template
+from tests.llm.corpora import in_any_order, prose, table, with_clashes
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -37,6 +41,10 @@ about, and so a candidate for it.</p></article></section></article></main>
         ("<div class=has-sidebar><h1>Title</h1><p>body</div><div class=sidebar>x", "Title body"),
         ("<main><p>the real text</p><article>PS</article></main>", "the real text PS"),
         ("<nav>only a menu</nav><aside><article>teaser</article></aside>", ""),
+        ("<article>one</article><div>x</div><article>and two</article>", "one and two"),
+        ("<div><article>a tie</article></div><div><article>b tie</article></div>", "a tie"),
+        ("<article><p class=comment>a remark</p><p>goes on</article>", "a remark goes on"),
+        ("<h1>Title</h1><div class=widget-body>all the text</div>", "Title all the text"),
         ("<article></article><div class=ad>advert</div>", ""),
         ("<P title='a > b'>x<SCRIPT src='s'/>y<!-- <p>no --><svg/>z", "xyz"),
         ("a <span class=ad>b <span>c</span> d</span> e", "a e"),
@@ -46,7 +54,60 @@ about, and so a candidate for it.</p></article></section></article></main>
     ],
 )
 def test_markup_alone_removes_what_it_can(html, text):
-    assert Page(html).text() == text
+    page = Page(html)
+    page.remove_by_markup()
+    assert page.text() == text
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["related-work", "discussion", "social-policy", "elementor-widget-container", "advertising"],
+)
+@pytest.mark.parametrize("marking", ["section id", "div class"])
+def test_no_part_of_an_article_goes_for_its_name_alone(name, marking):
+    part = f'<{marking}="{name}"><h2>Part</h2><p>Text</p></{marking.split()[0]}>'
+    page = Page(f"<div class='{name}'>x</div><article><h1>Headline</h1>{part}</article>")
+    page.remove_by_markup()
+    assert page.text() == "Headline Part Text"
+
+
+def soup(draw):
+    """An article, and a page of bare blocks around it in which only the last line repeats."""
+    menu = "".join(f"<div><a>{prose(draw, 1)}</a></div>" for _ in range(draw.randrange(3, 9)))
+    parts = [prose(draw, 4), *(prose(draw, 60) for _ in range(draw.randrange(2, 6)))]
+    body = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{part}</p>" for part in parts[1:])
+    remarks = "".join(f"<li>{prose(draw, 9)}" for _ in range(draw.randrange(1, 4)))
+    blocks = [menu, prose(draw, 8), body, f"<ul>{remarks}</ul>", "<p>Imprint</p>"]
+    return " ".join(parts), "<body>" + "".join(f"<div>{block}</div>" for block in blocks)
+
+
+def plain_articles(rows):
+    """Count every host's hashes in one process, and cut its pages by those counts alone."""
+    by_host = defaultdict(list)
+    for page_id, url, html in rows:
+        by_host[url].append((page_id, Page(html, markup=False)))
+    for pages in by_host.values():
+        blocks = [page.blocks() for _, page in pages]
+        seen = Counter(h for own in blocks for h in {h for b in own for h in (b.digest, b.shape)})
+        fresh = Counter()
+        for block in (block for own in blocks for block in own if seen[block.digest] < 3):
+            fresh[block.path] += max(block.own_chars - 20, 0)
+        around = {digest for digest, count in seen.items() if count >= max(3, len(pages) / 2)}
+        body = {path for path, chars in fresh.items() if chars > fresh.total() / 5}
+        for page_id, page in pages:
+            page.remove_template(Template(around, (), body))
+            yield page_id, page.text()
+
+
+def test_counting_finds_articles_that_no_markup_gives_away(spark):
+    draw = random.Random(1)
+    hosts = [f"http://{size}.example/" for size in (1, 2, 3, 4, 40) for _ in range(size)]
+    articles, pages = zip(*[soup(draw) for _ in hosts])
+    rows = list(zip(range(len(hosts)), hosts, pages))
+    found = sorted(extract_articles(table(spark, SCHEMA, rows)).collect())
+    assert [(row.page_id, row.text) for row in found] == sorted(plain_articles(rows))
+    assert [row.text == article for row, article in zip(found, articles)] == [0] * 3 + [1] * 47
+    assert not any(row.markup_chars for row in found)
 
 
 def test_blocks_that_recur_on_a_host_go_there_and_only_there(spark, as_if_large):
@@ -80,7 +141,8 @@ def test_blocks_that_recur_on_a_host_go_there_and_only_there(spark, as_if_large)
     ids = [None, *range(len(cases) // 2), *range(len(cases))]
     pages = table(spark, SCHEMA, [(i, url, html) for i, (url, html, _) in zip(ids, cases)])
     expected = [(i, url, text) for i, (url, _, text) in zip(ids, cases)]
-    assert in_any_order(extract_articles(with_clashes(pages))) == in_any_order(expected)
+    found = extract_articles(with_clashes(pages)).select("page_id", "url", "text")
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_an_empty_table_has_no_articles(spark):
