@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.joins import salted_left_join
 from ebbtide.operators.skew import hot_keys
-from ebbtide.storage import exists, join_path, materialize, read_text, scratch_folder, write_text
+from ebbtide.storage import (
+    as_literal_path,
+    exists,
+    join_path,
+    materialize,
+    read_text,
+    scratch_folder,
+    write_text,
+)
 
 # An aggregate over some of a group's rows, and the function that combines such partial results.
 Total = tuple[Column, Callable[[str], Column]]
@@ -36,20 +44,31 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+def write_once(
+    spark: SparkSession, folder: str, build: Callable[[], DataFrame], source: str | None = None
+) -> DataFrame:
     """The table in ``folder``, which is built and written first unless that has been done.
 
     Each attempt writes a subfolder of its own, and the file ``finished`` names the one that ended.
+    Given the :func:`signature` of its ``source``, a table built from other files is built again.
     """
     marker = join_path(folder, "finished")
-    attempt = read_text(spark, marker) if exists(spark, marker) else ""
-    if not attempt:
+    finished = read_text(spark, marker) if exists(spark, marker) else ""
+    attempt, _, built_from = finished.partition(" ")
+    if not attempt or source not in (None, built_from):
         attempt = f"attempt-{uuid.uuid4().hex}"
         write_parquet(build(), join_path(folder, attempt), "zstd")
-        write_text(spark, marker, attempt)
+        write_text(spark, marker, f"{attempt} {source}")
     return spark.read.parquet(join_path(folder, attempt))
 
 
+def signature(*tables: DataFrame) -> str:
+    """A checksum of the names, sizes and times of the files that these tables are read from."""
+    paths = [as_literal_path(url) for table in tables for url in table.inputFiles()]
+    files = tables[0].sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def write_parquet(rows: DataFrame, location: str, compression: str) -> None:
     """Write a new table in row groups small enough to buffer when the values are long."""
     rows.write.option("parquet.block.size", 16 << 20).parquet(location, compression=compression)

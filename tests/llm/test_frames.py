@@ -1,10 +1,11 @@
-"""Fetching whole documents, also when one of them is wanted far more often than the others."""
+"""Fetching documents of which one is wanted very often, and writing a stage only once."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.llm.frames import fetch_documents
+from ebbtide.llm.frames import fetch_documents, signature, write_once
 from tests.llm.corpora import documents
 
 
@@ -22,3 +23,15 @@ def test_a_much_wanted_document_is_fetched_by_several_tasks(spark, as_if_large):
     assert copies == {(None, "often"): 3998, (1, "once"): 1}
     assert rows[0]["a.b"] == "extra"
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
+def test_a_finished_stage_is_built_again_only_if_its_input_changed(spark, tmp_path):
+    def run(may_build):
+        rows = spark.read.parquet(str(tmp_path / "in"))
+        build = (lambda: rows) if may_build else pytest.fail
+        return write_once(spark, str(tmp_path / "out"), build, signature(rows)).count()
+
+    spark.range(2).write.parquet(str(tmp_path / "in"))
+    assert [run(True), run(False)] == [2, 2]
+    spark.range(3).write.parquet(str(tmp_path / "in"), mode="append")
+    assert run(True) == 5
