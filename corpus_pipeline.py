@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents`` and no others. What a stage does with nulls, empty
-and long texts, ties and repeated rows is what its operator does; an empty table stays empty.
+but the last return the columns of ``documents`` and no others. Every stage reads texts whole, takes
+a null text for an empty one, ignores further columns and leaves an empty table empty.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm.frames import write_once
+from ebbtide.llm.frames import signature, write_once
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import mix_sources
 from ebbtide.llm.packing import pack_documents
@@ -34,7 +34,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the folder's ``labels`` rejects. Empty texts stay."""
+    """Drop what a classifier fitted to the folder's ``labels`` scores at the threshold or above.
+
+    Null and empty texts stay, and so do nulls in other columns. Repeated rows share their fate.
+    """
     scored = toxicity_model(spark, docs, sf_dir).score(docs.select(*DOCUMENT_COLUMNS))
     return scored.where(F.col("score") < TOXIC_FROM).drop("score")
 
@@ -42,7 +45,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in its first document, and recount ``n_chars``.
 
-    Every document stays, also one that has no line left. A null text becomes an empty one.
+    Every document stays, also one that has no line left. A null text becomes an empty one. Rows
+    that share an id count as one document, and a row without an id keeps all its lines.
     """
     rewritten = dedup_lines(docs.select(*DOCUMENT_COLUMNS))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -50,18 +54,28 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Wordless texts are one such group."""
+    """Keep the document with the smallest id of each group of near copies; a null id comes last.
+
+    Wordless texts are one such group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by rotating weights. A document has a row for each time it is taken."""
+    """Mix the sources by rotating weights. A document has a row for each time it is taken.
+
+    Null is the last source, each row counts as a document whatever its id, and a seeded order
+    decides between documents that would serve equally well.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_sources(docs, rotating_weights).apply(docs).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return the pieces with their ids."""
+    """Pack every row into sequences of 2,048 tokens, and return the pieces with their ids.
+
+    An empty text is one end id, repeated rows are each packed, and equal lengths go by id.
+    """
     pieces = pack_documents(docs, word_encoder(spark, end_id=0))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -79,12 +93,15 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` of ``sf_dir`` and return the packed pieces.
 
     Each stage's result is written as Parquet under its name in ``folder``, by default a new one in
-    shared storage. A run that was stopped goes on after the last stage that it finished there.
+    shared storage. A run that was stopped goes on after the last stage that it finished there,
+    unless the files of the documents or labels have changed since.
     """
     folder = folder or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
+    source = signature(docs, read_corpus_table(spark, sf_dir, "labels"))
     for name, stage in STAGES:
-        docs = write_once(spark, join_path(folder, name), partial(stage, spark, docs, sf_dir))
+        build = partial(stage, spark, docs, sf_dir)
+        docs = write_once(spark, join_path(folder, name), build, source)
     return docs
 
 
