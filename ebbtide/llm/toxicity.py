@@ -6,22 +6,24 @@ clean, less that share of the loss of calling the confirmed examples clean. Keep
 from going negative stops the model from learning its examples by heart (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-All unlabelled text is used. It is dealt into shards, a task fits a linear model to each shard and
-the confirmed examples, and the models are averaged.
+One risk over all unlabelled text is minimized. That text stays on the executors as sparse blocks,
+and each step adds up their gradients as whole numbers, so the layout cannot change the model.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,19 @@ from ebbtide.config import SEED
 from ebbtide.llm.text import chunks, ids_and_texts, offsets_of, text_or_empty
 from ebbtide.llm.word_features import Words
 from ebbtide.storage import materialize, read_text, require, write_text
-from ebbtide.tasks import map_batches, map_groups, ship_library
+from ebbtide.tasks import map_batches, ship_library, sum_over_tasks
 
 _CHUNK_BYTES = 1 << 20
+_BLOCK_BYTES_PER_TASK = 8 << 20
+
+# The features that one scan counts, which are broadcast. More take further scans.
+_FEATURES_PER_SCAN = 1 << 22
+
+# A passage counts as if it had so many more words, which tames the rates of very short ones.
+_SMOOTHING_WORDS = 64
+
+# A term of the risk is rounded to so many parts of 1; 64 bits hold those of 500 billion documents.
+_PARTS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -39,56 +51,109 @@ class Training:
     """How the classifier is fitted.
 
     Attributes:
-        max_positives: the most confirmed examples to learn from; more are sampled down.
-        max_candidates: the most features of those examples that are counted in the whole corpus.
-        max_features: the most features of the model, chosen among the candidates by evidence.
+        max_positives: the most confirmed examples to learn from; more are sampled down. Nothing
+            else is bounded: every feature that meets the next two conditions enters the model.
         min_evidence: the log-likelihood ratio by which a feature must favour the examples.
         min_precision: the least estimated share of toxic documents among those with a feature.
-        shard_docs: the unlabelled documents of one fit.
+        passage_words: the longest stretch of a text that is judged as one.
         l1, l2: the penalties on a weight, in units of the loss of one confirmed example.
         steps, rate: the number of Adam steps, and the size of the first.
     """
 
     max_positives: int = 20_000
-    max_candidates: int = 200_000
-    max_features: int = 5_000
-    min_evidence: float = 5.0
+    min_evidence: float = 3.0
     min_precision: float = 0.3
-    shard_docs: int = 50_000
-    l1: float = 0.3
-    l2: float = 0.02
-    steps: int = 300
-    rate: float = 0.1
+    passage_words: int = 256
+    l1: float = 0.03
+    l2: float = 0.1
+    steps: int = 60
+    rate: float = 0.3
     seed: int = SEED
 
 
+class Passages(NamedTuple):
+    """Documents as sparse rows of their passages. Those without any feature are only counted.
+
+    Attributes:
+        n_docs, docs: the number of documents, and which of them have a feature.
+        offsets: where the passages of each of ``docs`` start, followed by their total.
+        passage, place, value: the entries of those passages.
+    """
+
+    n_docs: int
+    docs: np.ndarray
+    offsets: np.ndarray
+    passage: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, vocabulary: pd.Index, passage_words: int) -> Passages:
+        """A feature's value is the logarithm of its count, scaled to a full-length passage."""
+        words = Words(texts, passage_words)
+        found = words.counts(vocabulary)
+        rows, passage = np.unique(found.row, return_inverse=True)
+        docs, sizes = np.unique(words.text_of[rows], return_counts=True)
+        scale = (passage_words + _SMOOTHING_WORDS) / (words.sizes[found.row] + _SMOOTHING_WORDS)
+        entries = passage.astype(np.int32), found.feature.astype(np.int32)
+        values = (np.log1p(found.count) * scale).astype(np.float32)
+        return cls(len(texts), docs, offsets_of(sizes), *entries, values)
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``docs``, the highest weighted sum of a passage, and the first with it."""
+        sums = np.bincount(self.passage, self.value * weights[self.place], self.offsets[-1])
+        highest = np.maximum.reduceat(sums, self.offsets[:-1])
+        reaching = np.flatnonzero(sums == np.repeat(highest, np.diff(self.offsets)))
+        return highest, reaching[reaching.searchsorted(self.offsets[:-1])]
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the sum of all scores, then that sum. The last weight is the bias."""
+        highest, chosen = self.worst(weights)
+        scores = _sigmoid(np.append(highest, 0) + weights[-1])
+        slopes, by_passage = scores * (1 - scores), np.zeros(self.offsets[-1])
+        by_passage[chosen] = slopes[:-1]
+        totals = np.zeros(len(weights) + 1, np.int64)
+        np.add.at(totals, self.place, _in_parts(self.value * by_passage[self.passage]))
+        copies = np.append(np.ones_like(self.docs), self.n_docs - len(self.docs))
+        totals[-2:] = _in_parts(np.array([slopes, scores])) @ copies
+        return totals
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights on the logarithm of feature counts. None is negative, so no padding hides abuse."""
+    """Weights on the features of a passage. A text is as toxic as its worst passage.
+
+    Length alone so never raises a score, and no amount of harmless text hides an abusive stretch.
+    """
 
     features: tuple[int, ...]
     weights: tuple[float, ...]
     bias: float
+    passage_words: int = Training.passage_words
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1, which replaces a column of that name.
 
         The score depends on the whole ``text`` and nothing else, so other columns may hold nulls
-        and repeated rows score alike. Null and empty texts get the lowest score.
+        and repeated rows score alike. Null and empty texts tie at the lowest score with all others
+        that have none of the features. An empty table gives an empty result.
         """
         ship_library(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, weights = _index(self.features), np.array(self.weights)
+            model = shared.value
+            vocabulary, weights = _index(model.features), np.array(model.weights)
             for some in texts:
                 margins = [np.empty(0)]
                 for chunk in chunks([pa.record_batch({"text": some})], size=_CHUNK_BYTES):
-                    found = Words(chunk["text"]).counts(vocabulary)
-                    terms = np.log1p(found.count) * weights[found.feature]
-                    margins.append(np.bincount(found.row, terms, len(chunk)) + self.bias)
-                yield pa.array(_sigmoid(np.concatenate(margins)))
+                    found = Passages.of(chunk["text"], vocabulary, model.passage_words)
+                    margins.append(np.bincount(found.docs, found.worst(weights)[0], len(chunk)))
+                yield pa.array(_sigmoid(np.concatenate(margins) + model.bias))
 
-        return docs.withColumn("score", F.arrow_udf(scores, "double")(text_or_empty()))
+        # Marked so, the function is not run a second time for a filter on its result.
+        scoring = F.arrow_udf(scores, "double").asNondeterministic()
+        return docs.withColumn("score", scoring(text_or_empty()))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the model as one JSON file."""
@@ -98,7 +163,8 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, location: str) -> ToxicityModel:
         """Read a model written by :meth:`save`."""
         stored = json.loads(read_text(spark, require(spark, location, "toxicity model")))
-        return cls(tuple(stored["features"]), tuple(stored["weights"]), stored["bias"])
+        features, weights = tuple(stored["features"]), tuple(stored["weights"])
+        return cls(features, weights, stored["bias"], stored["passage_words"])
 
 
 def fit_from_reviews(
@@ -129,69 +195,63 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
-    share = unlabelled.sparkSession.sparkContext.broadcast
     corpus, examples = ids_and_texts(unlabelled), _examples(positives, training)
-    n_corpus, n_examples = corpus.count(), examples.count()
-    features = np.empty(0, np.int64)
-    if n_corpus and n_examples:
-        features = _telling_features(examples, corpus, n_examples / n_corpus, prior, training)
+    sizes, features = (corpus.count(), examples.count()), np.empty(0, np.int64)
+    if all(sizes):
+        features = _telling_features(examples, corpus, sizes[1] / sizes[0], prior, training)
     if not len(features):
         return ToxicityModel((), (), -10.0)
 
-    shards = math.ceil(n_corpus / training.shard_docs)
-    fits = map_groups(
-        _patterns(corpus, features, shards),
-        ["shard"],
-        partial(_fit_shard, share(_patterns(examples, features, 1).toArrow()), prior, training),
-        "place int, weight double, docs long",
-    )
-    # Sums of decimals do not depend on the order in which shards arrive.
-    weighted = (F.col("weight") * F.col("docs")).cast("decimal(28, 9)")
-    averaged = dict(fits.groupBy("place").agg(F.sum(weighted).cast("double") / n_corpus).collect())
-    bias = averaged.pop(-1)
-    used = sorted(place for place, weight in averaged.items() if weight > 0)
-    return ToxicityModel(tuple(features[used].tolist()), tuple(map(averaged.get, used)), bias)
+    blocks = _blocks([corpus, examples], features, training).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def totals(weights: np.ndarray) -> np.ndarray:
+        return sum_over_tasks(blocks, partial(_add_up, weights)) / _PARTS
+
+    try:
+        *weights, bias = minimize_pu_risk(totals, len(features), sizes, prior, training).tolist()
+    finally:
+        blocks.unpersist()
+    used = {feature: weight for feature, weight in zip(features.tolist(), weights) if weight > 0}
+    return ToxicityModel(tuple(used), tuple(used.values()), bias, training.passage_words)
 
 
 def minimize_pu_risk(
-    patterns: pa.Table, is_positive: np.ndarray, prior: float, training: Training
-) -> tuple[np.ndarray, float]:
-    """Weights and a bias for sparse rows, under the sigmoid loss and the non-negative estimator.
+    totals: Callable[[np.ndarray], np.ndarray],
+    n_features: int,
+    sizes: tuple[int, int],
+    prior: float,
+    training: Training,
+) -> np.ndarray:
+    """Non-negative weights and then a bias, under the sigmoid loss and the non-negative estimator.
 
-    A row has lists of ``places`` and ``counts``, and stands for a number of ``docs``.
+    ``totals`` gives :meth:`Passages.totals` of the unlabelled and of the confirmed documents, and
+    ``sizes`` says how many of each there are.
     """
-    places, docs = patterns["places"].combine_chunks(), patterns["docs"].to_numpy()
-    row = np.repeat(np.arange(len(docs)), places.value_lengths().to_numpy())
-    place = places.flatten().to_numpy()
-    value = np.log1p(patterns["counts"].combine_chunks().flatten().to_numpy())
-
-    one_example = prior / docs[is_positive].sum()
-    as_toxic = np.where(is_positive, docs * one_example, 0)
-    as_clean = np.where(is_positive, -as_toxic, docs / docs[~is_positive].sum())
-
-    weights = np.zeros(place.max(initial=-1) + 2)
-    weights[-1] = math.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    mean, square = np.zeros((2, len(weights)))
+    weights = np.append(np.zeros(n_features), math.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
+    one_example, mean, square = prior / sizes[1], 0, 0
     for step in range(1, training.steps + 1):
-        scores = _sigmoid(np.bincount(row, value * weights[place], len(docs)) + weights[-1])
+        unlabelled, confirmed = totals(weights)
+        as_toxic = confirmed * one_example
+        as_clean = unlabelled / sizes[0] - as_toxic
         # Once the estimated loss on clean text is negative, the step serves only to raise it.
-        pull = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
-        slopes = pull * scores * (1 - scores)
-        gradient = one_example * (training.l1 + training.l2 * weights)
-        gradient += np.bincount(place, value * slopes[row], len(weights))
-        gradient[-1] = slopes.sum()
+        gradient = (as_clean - as_toxic if as_clean[-1] >= 0 else -as_clean)[:-1]
+        gradient[:-1] += one_example * (training.l1 + training.l2 * weights[:-1])
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights -= training.rate * (1 - step / (training.steps + 1)) * direction
         weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _in_parts(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * _PARTS).astype(np.int64)
+
+
 def _index(features) -> pd.Index:
     return pd.Index(np.asarray(features, np.int64).view(np.uint64))
 
@@ -212,26 +272,26 @@ def _examples(positives: DataFrame, training: Training) -> DataFrame:
 def _telling_features(
     examples: DataFrame, corpus: DataFrame, confirmed_share: float, prior: float, training: Training
 ) -> np.ndarray:
-    """The features whose documents are among the examples far more often than chance has it."""
-    candidates = (
-        _document_counts(examples, None)
-        .where(F.col("docs") > 1)
-        .orderBy(F.desc("docs"), "feature")
-        .limit(training.max_candidates)
-        .toArrow()
-    )
-    features, in_examples = (column.to_numpy() for column in candidates.columns)
-    found = _document_counts(corpus, corpus.sparkSession.sparkContext.broadcast(features))
-    found = found.toArrow().to_pandas().set_index("feature")["docs"]
-    in_corpus = np.maximum(found.reindex(features, fill_value=0).to_numpy(), in_examples)
+    """The features whose documents are among the examples far more often than chance has it.
+
+    Every feature of two examples or more is counted in the whole corpus, and judged in Spark.
+    """
+    candidates = materialize(_document_counts(examples, None).where(F.col("docs") > 1))
+    scans, telling = 1 + candidates.count() // _FEATURES_PER_SCAN, []
+    in_corpus, chance = F.greatest("docs", "examples"), min(confirmed_share, 1 - 1e-9)
+    rate = F.least(F.col("examples") / in_corpus, F.lit(1 - 1e-9))
+    divergence = rate * F.log(rate / chance) + (1 - rate) * F.log((1 - rate) / (1 - chance))
+    is_telling = (rate > chance) & (prior * rate / chance >= training.min_precision)
+    is_telling &= in_corpus * divergence >= training.min_evidence
+    for scan in range(scans):
+        own = candidates.where(F.pmod(F.hash("feature"), scans) == scan).toDF("feature", "examples")
+        counted = _document_counts(corpus, corpus.sparkSession.sparkContext.broadcast(_array(own)))
+        telling.append(_array(own.join(counted, "feature", "left").where(is_telling)))
+    return np.sort(np.concatenate(telling))
 
-    rate, chance = (np.minimum(x, 1 - 1e-9) for x in (in_examples / in_corpus, confirmed_share))
-    divergence = rate * np.log(rate / chance) + (1 - rate) * np.log((1 - rate) / (1 - chance))
-    precision = prior * rate / chance
-    is_telling = (rate > chance) & (precision >= training.min_precision)
-    evidence = np.where(is_telling, in_corpus * divergence, 0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_features]
-    return features[best[evidence[best] >= training.min_evidence]]
+
+def _array(features: DataFrame) -> np.ndarray:
+    return features.select("feature").toArrow()["feature"].to_numpy()
 
 
 def _document_counts(texts: DataFrame, only: Broadcast | None) -> DataFrame:
@@ -247,7 +307,7 @@ def _document_counts(texts: DataFrame, only: Broadcast | None) -> DataFrame:
     def count_given(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         vocabulary, docs = _index(only.value), np.zeros(len(only.value), np.int64)
         for chunk in chunks(batches, size=_CHUNK_BYTES):
-            docs += np.bincount(Words(chunk["text"]).counts(vocabulary).feature, None, len(docs))
+            np.add.at(docs, Words(chunk["text"]).counts(vocabulary).feature, 1)
         yield {"feature": only.value[docs > 0], "docs": docs[docs > 0]}
 
     count = count_all if only is None else count_given
@@ -255,38 +315,30 @@ def _document_counts(texts: DataFrame, only: Broadcast | None) -> DataFrame:
     return per_task.groupBy("feature").agg(F.sum("docs").alias("docs"))
 
 
-def _patterns(texts: DataFrame, features: np.ndarray, shards: int) -> DataFrame:
-    """The distinct sparse rows of each shard. Most texts have no feature, and share one row."""
+def _blocks(sides: list[DataFrame], features: np.ndarray, training: Training) -> RDD:
+    """The :class:`Passages` of all texts, each block with the number of its side.
+
+    Dozens of short passes over cached arrays are where an RDD fits, as they need no planning.
+    """
+    shared = sides[0].sparkSession.sparkContext.broadcast(features)
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        vocabulary = _index(features)
+    def vectorize(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        vocabulary = _index(shared.value)
         for chunk in chunks(batches, size=_CHUNK_BYTES):
-            found = Words(chunk["text"]).counts(vocabulary)
-            offsets = offsets_of(np.bincount(found.row, minlength=len(chunk))).astype(np.int32)
-            yield {
-                "shard": chunk["shard"],
-                "places": pa.ListArray.from_arrays(offsets, found.feature),
-                "counts": pa.ListArray.from_arrays(offsets, found.count),
-            }
-
-    dealt = texts.select("text", F.pmod(F.xxhash64("doc_id", "text"), shards).alias("shard"))
-    vectors = map_batches(dealt, vectorize, "shard long, places array<int>, counts array<int>")
-    return vectors.groupBy(*vectors.columns).agg(F.count("*").alias("docs"))
-
-
-def _fit_shard(
-    examples: Broadcast, prior: float, training: Training, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    def in_order(patterns: pa.Table) -> pa.Table:
-        rows = list(zip(patterns["places"].to_pylist(), patterns["counts"].to_pylist()))
-        return patterns.take(sorted(range(len(rows)), key=rows.__getitem__))
-
-    unlabelled = in_order(pa.Table.from_batches(list(batches)))
-    patterns = pa.concat_tables([unlabelled, in_order(examples.value).cast(unlabelled.schema)])
-    is_positive = np.arange(len(patterns)) >= len(unlabelled)
-    weights, bias = minimize_pu_risk(patterns, is_positive, prior, training)
-    yield {
-        "place": np.arange(-1, len(weights)),
-        "weight": np.append(bias, weights),
-        "docs": np.full(len(weights) + 1, unlabelled["docs"].to_numpy().sum()),
-    }
+            passages = Passages.of(chunk["text"], vocabulary, training.passage_words)
+            yield {"block": [pickle.dumps((side, passages))]}
+
+    unlabelled, confirmed = (
+        map_batches(texts.select("text"), partial(vectorize, side), "block binary")
+        for side, texts in enumerate(sides)
+    )
+    stored = materialize(unlabelled.union(confirmed))
+    tasks = 1 + stored.agg(F.sum(F.length("block"))).first()[0] // _BLOCK_BYTES_PER_TASK
+    return stored.repartition(tasks).rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _add_up(weights: np.ndarray, blocks: Iterable[tuple[int, Passages]]) -> np.ndarray:
+    totals = np.zeros((2, len(weights) + 1), np.int64)
+    for side, passages in blocks:
+        totals[side] += passages.totals(weights)
+    return totals

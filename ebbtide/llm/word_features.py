@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ebbtide.llm.text import binary_values
+from ebbtide.llm.text import binary_values, offsets_of
 
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
 
@@ -34,30 +34,49 @@ class Counts:
 
 
 class Words:
-    """The lower-cased runs of letters and digits in some texts."""
+    """The lower-cased runs of letters and digits in some texts, in a row for each *passage*.
 
-    def __init__(self, texts: pa.Array):
+    A text is one passage, or with ``passage_words`` the fewest equal ones of at most that length.
+    ``text_of`` and ``sizes`` give each passage's text and its number of words.
+    """
+
+    def __init__(self, texts: pa.Array, passage_words: int | None = None):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
         ended = pc.binary_join_element_wise(plain.cast(pa.string()), "", " ")
         content, offsets = binary_values(ended, np.uint8)
         edges = np.flatnonzero(np.diff(_IN_WORD.take(content), prepend=False))
-        starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
-        self._rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+        self._starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
+
+        firsts = np.searchsorted(self._starts, offsets)
+        n_words = np.diff(firsts)
+        parts = np.maximum(-(-n_words // (passage_words or len(content))), 1)
+        self.text_of = text = np.repeat(np.arange(len(texts)), parts)
+        part = np.arange(len(text)) - offsets_of(parts)[text]
+        self.sizes = np.diff(firsts[text] + part * n_words[text] // parts[text], append=firsts[-1])
+        self._rows = np.repeat(np.arange(len(text)), self.sizes)
 
         padded = np.concatenate([content, np.zeros(8, np.uint8)])
-        next_eight = np.ndarray(len(content), "<u8", padded, strides=1)
-        own_bytes = _LOW_BYTES[np.minimum(self._lengths, 8)]
-        self._heads = next_eight[starts] & own_bytes
-        self._tails = next_eight[starts + np.maximum(self._lengths - 8, 0)] & own_bytes
+        self._next_eight = np.ndarray(len(content), "<u8", padded, strides=1)
+        self._heads = self._next_eight[self._starts] & _LOW_BYTES[np.minimum(self._lengths, 8)]
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row and feature of each occurrence. A word is told by its length and both ends."""
-        ends = (self._heads * _MULTIPLIER).byteswap() ^ self._tails
-        yield self._rows, ends * _MULTIPLIER + self._lengths.astype(np.uint64)
+        """The row and feature of each occurrence."""
+        yield self._rows, self._whole_words()
         for size in _PREFIX_BYTES:
             long_enough = self._lengths >= size
             yield self._rows[long_enough], self._heads[long_enough] & _LOW_BYTES[size]
 
+    def _whole_words(self) -> np.ndarray:
+        """A hash of all bytes of each word: the sum over its pieces of eight, mixed by place."""
+        hashes, long = _mixed(self._heads), np.flatnonzero(self._lengths > 8)
+        further = (self._lengths[long] - 1) // 8
+        word = np.repeat(long, further)
+        at = 8 * (np.arange(1, len(word) + 1) - np.repeat(offsets_of(further)[:-1], further))
+        own_bytes = _LOW_BYTES[np.minimum(self._lengths[word] - at, 8)]
+        pieces = self._next_eight[self._starts[word] + at] & own_bytes
+        np.add.at(hashes, word, _mixed(_mixed(pieces) + at.astype(np.uint64)))
+        return hashes
+
     def vocabulary(self) -> pd.Index:
         """All features that occur."""
         return pd.Index(np.concatenate([pd.unique(keys) for _, keys in self.features()])).unique()
@@ -70,3 +89,9 @@ class Words:
             cells.append(rows[places >= 0] << 32 | places[places >= 0])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         return Counts(cells >> 32, cells & 0xFFFFFFFF, counts)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(31)) * _MULTIPLIER
+    return values ^ values >> np.uint64(31)

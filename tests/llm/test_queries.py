@@ -12,12 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbtide.llm import queries
+from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.packing import Capacity
 from tests.llm.corpora import in_any_order, token_ids, words
 from tests.llm.test_packing import checked_sequences, plain_pieces
 from tests.llm.test_simhash import plain_result
 from tests.support import assert_same_rows, run_sql
 
+TEXTS = ("doc_id", "text")
+
 
 def stored(folder, name, *columns):
     rows = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
@@ -26,7 +29,7 @@ def stored(folder, name, *columns):
 
 @pytest.fixture(scope="module")
 def texts(shop_dir):
-    return stored(shop_dir, "documents", "doc_id", "text")
+    return stored(shop_dir, "documents", *TEXTS)
 
 
 @pytest.mark.parametrize(
@@ -42,8 +45,10 @@ def test_queries_agree_with_their_sql(spark, shop_dir, query, statement):
     assert_same_rows(query(spark, shop_dir), run_sql(statement, shop_dir))
 
 
-def test_the_mix_takes_each_source_to_its_target(spark, shop_dir, texts):
-    rows = queries.source_mix(spark, shop_dir).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_mix_takes_each_source_to_its_target(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows, texts = queries.source_mix(spark, folder).collect(), stored(folder, "documents", *TEXTS)
     assert sorted(row[:2] for row in rows) == [(i, len(words(text))) for i, text in texts]
     taken = Counter()
     for row in rows:
@@ -80,7 +85,16 @@ def test_articles_are_what_the_sample_pages_declare(spark, shop_dir):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
         expected.append((page_id, url, text, len(text)))
-    assert in_any_order(queries.page_articles(spark, shop_dir)) == in_any_order(expected)
+    found = sorted(queries.page_articles(spark, shop_dir).collect())
+    assert [row[:4] for row in found] == expected
+
+    # Wherever a host has three articles, counting leaves nothing for the markup and needs none.
+    hosts = [row.url.split("/")[2].lower() for row in found]
+    sizes = Counter(host for host, _ in {(host, row.text) for host, row in zip(hosts, found)})
+    counted = [row for host, row in zip(hosts, found) if sizes[host] >= 3]
+    assert len(counted) > 0.8 * len(found) and not any(row.markup_chars for row in counted)
+    unaided = extract_articles(queries.read_corpus_table(spark, shop_dir, "pages"), markup=False)
+    assert {row[:3] for row in unaided.collect()} >= {row[:3] for row in counted}
 
 
 def test_held_out_toxic_documents_are_found(spark):
@@ -92,5 +106,5 @@ def test_held_out_toxic_documents_are_found(spark):
         assert row.predicted == (row.score >= 0.3)
         if row.held_out and row.doc_id in labels:
             outcomes[labels[row.doc_id], row.predicted] += 1
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.9
     assert outcomes[0, 1] / (outcomes[0, 1] + outcomes[0, 0]) < 0.01

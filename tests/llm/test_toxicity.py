@@ -1,18 +1,24 @@
 """The toxicity classifier by held-out accuracy. Its insults are nonsense made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ebbtide.llm import toxicity
 from ebbtide.llm.toxicity import (
+    Passages,
     ToxicityModel,
     Training,
     fit_from_reviews,
     fit_toxicity,
     minimize_pu_risk,
 )
+from ebbtide.llm.word_features import Words
 from tests.llm.corpora import ODD_ROWS, documents, prose, table
 
 REVIEWS = "doc_id long, toxic int"
@@ -50,14 +56,70 @@ def test_unseen_toxic_documents_are_found_and_clean_ones_left(spark, model):
     assert rejected(spark, model) == set(range(0, 400, 8))
 
 
-def test_averaged_shards_and_a_sample_of_examples_do_as_well(spark, training_tables):
-    sharded = fit_from_reviews(*training_tables, Training(max_positives=60, shard_docs=600))
-    assert rejected(spark, sharded) == set(range(0, 400, 8))
+def test_a_sample_of_examples_does_as_well(spark, training_tables):
+    sampled = fit_from_reviews(*training_tables, Training(max_positives=60))
+    assert rejected(spark, sampled) == set(range(0, 400, 8))
+
+
+def test_the_model_depends_on_no_layout_task_or_scan(spark, training_tables, monkeypatch):
+    (docs, reviews), brief = training_tables, Training(steps=8)
+    expected = fit_from_reviews(docs, reviews, brief)
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(toxicity, "_FEATURES_PER_SCAN", 250)
+    assert fit_from_reviews(docs.repartition(5, "text"), reviews, brief) == expected
+
+
+def plain_passages(text, passage_words):
+    """The values of the words and word beginnings in each passage."""
+    found = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    parts = max(math.ceil(len(found) / passage_words), 1)
+    for part in range(parts):
+        own = found[part * len(found) // parts : (part + 1) * len(found) // parts]
+        keys = own + [word[:n] + b"-" for word in own for n in range(4, min(len(word), 8) + 1)]
+        scale = (passage_words + 64) / (len(own) + 64)
+        yield {key: math.log1p(count) * scale for key, count in Counter(keys).items()}
+
+
+def test_scores_are_those_of_a_plain_fit_on_dense_rows(spark):
+    rows, training = list(corpus(18, 240)), Training(steps=10, passage_words=30)
+    passages = [list(plain_passages(text, 30)) for _, text in rows]
+    confirmed, chance = np.arange(240) % 16 == 0, 1 / 16
+    in_docs = [set().union(*own) for own in passages]
+    features = []
+    for key, docs in Counter(key for keys in in_docs for key in keys).items():
+        rate = np.clip(sum(key in keys for keys in in_docs[::16]) / docs, 1e-9, 1 - 1e-9)
+        odds = rate * math.log(rate / chance) + (1 - rate) * math.log((1 - rate) / (1 - chance))
+        if rate * docs > 1.5 and rate / chance / 8 >= 0.3 and docs * odds >= training.min_evidence:
+            features.append(key)
+    dense = np.array([[[*(p.get(key, 0) for key in features), 1] for p in own] for own in passages])
+
+    def scores_and_rows(weights):
+        has_features = dense[..., :-1].any(axis=2)
+        worst = dense[np.arange(240), (dense @ weights + has_features).argmax(axis=1)]
+        return 1 / (1 + np.exp(-worst @ weights)), worst
+
+    def totals(weights):
+        own, worst = scores_and_rows(weights)
+        terms = np.column_stack([worst * (own * (1 - own))[:, None], own])
+        return terms.sum(axis=0), terms[confirmed].sum(axis=0)
+
+    weights = minimize_pu_risk(totals, len(features), (240, 15), 1 / 8, training)
+    docs = documents(spark, rows)
+    found = scores(spark, fit_toxicity(docs.where("doc_id % 16 = 0"), docs, 1 / 8, training), rows)
+    assert found == pytest.approx(dict(enumerate(scores_and_rows(weights)[0])), abs=1e-4)
+
+
+def test_stray_words_do_not_add_up_in_a_long_text(spark, model):
+    draw = random.Random(19)
+    parts = [f"{prose(draw, 600, 300)} grumpy" for _ in range(40)]
+    found = scores(spark, model, [(1, parts[0]), (2, " ".join(parts)), (3, "")])
+    assert found[3] < found[2] <= found[1] < 0.3
 
 
-def test_the_model_does_not_depend_on_the_layout(spark, as_if_large, training_tables, model):
-    docs, reviews = training_tables
-    assert fit_from_reviews(docs.repartition(5, "text"), reviews) == model
+def test_long_words_differ_by_every_byte():
+    middles = ["a" * place + "b" + "a" * (39 - place) for place in range(40)]
+    (_, hashes), *_ = Words(pa.array([" ".join([*middles, "a" * 40, "a" * 41] * 2)])).features()
+    assert len(set(hashes)) == 42 and (hashes[:42] == hashes[42:]).all()
 
 
 def test_new_inflections_and_the_end_of_a_long_text_count(spark, model):
@@ -79,16 +141,22 @@ def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
 
 
 def test_the_prior_corrects_for_the_positives_among_the_unlabelled():
+    def marked_and_plain(prior):
+        weights = minimize_pu_risk(totals, 1, (10_000, 100), prior, Training(steps=300, rate=0.1))
+        return weights[0] * sides[1].value[0] + weights[1], weights[1]
+
+    def totals(weights):
+        return np.array([side.totals(weights) for side in sides]) / toxicity._PARTS
+
     # A fifth of the unlabelled rows look just like the few confirmed ones.
-    places = pa.array([[0], [], [0]], pa.list_(pa.int32()))
-    patterns = pa.table({"places": places, "counts": [[2], [], [2]], "docs": [2000, 8000, 100]})
-    is_positive = np.array([False, False, True])
-    weights, bias = minimize_pu_risk(patterns, is_positive, 0.2, Training())
-    assert weights[0] * np.log(3) + bias > 2 and bias < -2
+    vocabulary = Words(pa.array(["bad"])).vocabulary()
+    texts = [["bad bad"] * 2000 + ["all fine"] * 8000, ["bad bad"] * 100]
+    sides = [Passages.of(pa.array(side), vocabulary, 2) for side in texts]
+    marked, plain = marked_and_plain(0.2)
+    assert marked > 2 and plain < -2
 
     # With too high a prior the plain estimate of the loss on clean text would reach -0.2.
-    weights, bias = minimize_pu_risk(patterns, is_positive, 0.4, Training())
-    marked, plain = 1 / (1 + np.exp(-np.array([weights[0] * np.log(3) + bias, bias])))
+    marked, plain = 1 / (1 + np.exp(-np.array(marked_and_plain(0.4))))
     assert 0.2 * marked + 0.8 * plain - 0.4 * marked > -0.02
 
 
