@@ -1,29 +1,54 @@
 """Exact top-k inner-product search by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-The vectors of a shard are kept in blocks of consecutive ids. A *term* is a dimension with a sign,
-and each block knows the largest weight of every term, so that one sum bounds all its scores. A
-query visits blocks from the highest bound down, scores them through their forward index, and
-stops when the next bound is below its k-th score. Shards and batches of queries meet in tiles of
-bounded size, and only each tile's best k are merged.
+The vectors are renumbered so that neighbours are alike, and ranges of that order become shards and
+blocks, once. A query visits a shard's blocks from the highest bound down, scores them through their
+forward index, and stops when the next bound is below its k-th score.
+
+Shards are pruned in the same way. A query first searches the shard whose mean suits it best, and
+with the k-th score from there it is sent only to those others whose bound reaches that score.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.frames import shuffle_partitions
+from ebbtide.config import SEED
+from ebbtide.llm.block_index import (
+    LOWEST,
+    BlockIndex,
+    as_long,
+    exact_matrices,
+    similarity_order,
+    term_maxima,
+    term_weights,
+)
+from ebbtide.llm.frames import shuffle_partitions, stage
 from ebbtide.llm.text import offsets_of
+from ebbtide.operators.ordering import number_rows
 from ebbtide.storage import materialize
-from ebbtide.tasks import map_cogroups
+from ebbtide.tasks import map_batches, map_cogroups, map_groups
+
+_PLANES = 48
+
+# A task compares a batch of queries with the outlines of so many shards.
+_OUTLINES_PER_PAGE = 256
 
-_LONG = np.iinfo(np.int64)
-_MOST_BLOCKS_AT_ONCE = 128
+# Where there are fewer shards than tasks, the queries are divided into up to so many batches.
+_FEW_BATCHES = 8
+
+_VECTORS = "vec_id long, vector array<long>"
+_QUERIES = f"{_VECTORS}, batch int, shard long, kth long"
 
 
 def quantize(embeddings: DataFrame, scale: float = 64, column: str = "embedding") -> DataFrame:
@@ -38,13 +63,102 @@ def quantize(embeddings: DataFrame, scale: float = 64, column: str = "embedding"
     )
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored shards of vectors, for any number of searches. Made by :meth:`build`.
+
+    Attributes:
+        shards: per ``shard``, its vectors in block order, and as ``outline`` the highest, lowest
+            and mean value of each dimension.
+        blocks_scored: how many blocks all searches have scored, repeated tasks included.
+    """
+
+    shards: DataFrame
+    n_shards: int
+    n_blocks: int
+    block_rows: int
+    blocks_scored: Accumulator
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, block_rows: int = 8, shard_rows: int = 32_768
+    ) -> VectorIndex:
+        """Renumber the vectors by similarity, and cut that order into shards and blocks.
+
+        Smaller blocks have tighter bounds, but more of them. Equal vectors are spread over as many
+        shards as they fill.
+        """
+        if min(block_rows, shard_rows) < 1:
+            raise ValueError("The sizes of blocks and shards must be positive")
+        keyed = map_batches(_usable(vectors), _with_direction, f"{_VECTORS}, direction long")
+        numbered = number_rows(keyed, ["direction", "vec_id"], "number")
+        dealt = numbered.withColumn("shard", F.expr(f"(number - 1) div {shard_rows}"))
+        schema = "shard long, n_blocks long, outline binary, content binary"
+        shards = stage(map_groups(dealt, ["shard"], partial(_build, block_rows), schema), "vectors")
+        sizes = shards.agg(F.count("*"), F.zeroifnull(F.sum("n_blocks"))).first()
+        return cls(shards, *sizes, block_rows, vectors.sparkSession.sparkContext.accumulator(0))
+
+    def search(
+        self, queries: DataFrame, k: int = 20, skip_own_id: bool = True, batch_rows: int = 32_768
+    ) -> DataFrame:
+        """See :func:`top_k_search`. Up to about ``batch_rows`` queries meet a shard in a task."""
+        if min(k, batch_rows) < 1:
+            raise ValueError("k and the size of a batch must be positive")
+        queries = _usable(queries)
+        for_all_cores = shuffle_partitions(queries) / max(self.n_shards, 1)
+        batches = math.ceil(max(queries.count() / batch_rows, min(for_all_cores, _FEW_BATCHES)))
+        unplaced = {
+            "batch": F.pmod(F.hash("vec_id", "vector"), batches),
+            "shard": F.lit(-1).cast("long"),
+            "kth": F.lit(LOWEST),
+        }
+        nearest = self._route(queries.withColumns(unplaced), batches, _nearest_shard)
+        homes = nearest.groupBy("vec_id", "vector", "batch", "kth").agg(
+            F.max_by("shard", F.struct("nearness", "shard")).alias("shard")
+        )
+        first = materialize(self._visit(homes, k, skip_own_id, keep_vectors=True))
+        has_kth = first.withColumn("kth", F.coalesce(F.get("hits.score", k - 1), "kth"))
+        others = self._route(has_kth.drop("hits"), batches, _shards_in_reach)
+        rest = self._visit(others, k, skip_own_id, keep_vectors=False)
+
+        hits = first.union(rest).select(F.col("vec_id").alias("query_id"), F.inline("hits"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def _route(self, queries: DataFrame, batches: int, choose: Callable) -> DataFrame:
+        """Each query once for every shard that ``choose`` picks from a page of their outlines."""
+        pages = max(math.ceil(self.n_shards / _OUTLINES_PER_PAGE), 1)
+        outlines = self.shards.select("shard", "outline", _each_of(batches).alias("batch"))
+        chosen = map_cogroups(
+            queries.withColumn("page", _each_of(pages)),
+            outlines.withColumn("page", (F.col("shard") % pages).cast("int")),
+            ["batch", "page"],
+            partial(_route, choose),
+            f"{_QUERIES}, shards array<long>, nearness long",
+        )
+        return chosen.withColumn("shard", F.explode("shards")).drop("shards")
+
+    def _visit(self, routed: DataFrame, k: int, skip_own_id: bool, keep_vectors: bool) -> DataFrame:
+        """Add each query's ``hits`` in its ``shard``. A shard that none is sent to is not moved."""
+        routed, keys = materialize(routed), ["shard", "batch"]
+        tiles = routed.groupBy("shard").agg(F.collect_set("batch").alias("batches"))
+        wanted = self.shards.join(tiles.hint("shuffle_hash"), "shard")
+        needed = wanted.select("shard", "content", F.explode("batches").alias("batch"))
+        # A tile is far more work than its bytes suggest, so Spark must not merge small ones.
+        sides = (side.repartition(shuffle_partitions(side), *keys) for side in (routed, needed))
+        search = partial(_search, k, skip_own_id, keep_vectors, self.block_rows, self.blocks_scored)
+        schema = f"{_QUERIES}, hits array<struct<vec_id: long, score: long>>"
+        return map_cogroups(*sides, keys, search, schema)
+
+
 def top_k_search(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 20,
     skip_own_id: bool = True,
-    block_rows: int = 16,
-    tile_shape: tuple[int, int] = (512, 16_384),
+    block_rows: int = 8,
+    tile_shape: tuple[int, int] = (32_768, 32_768),
 ) -> DataFrame:
     """Each query's ``k`` highest inner products with ``vectors``, or all if there are fewer.
 
@@ -58,113 +172,100 @@ def top_k_search(
 
     Args:
         skip_own_id: whether a query ignores the candidates that have its id.
-        block_rows: the vectors of a block. Smaller blocks have tighter bounds, but more of them.
-        tile_shape: about the most queries and vectors that meet in one tile. Tiles are smaller if
-            there would otherwise be fewer of them than shuffle partitions.
+        block_rows: the vectors of a block.
+        tile_shape: about the most queries and vectors that meet in one task.
     """
-    if min(k, block_rows, *tile_shape) < 1:
-        raise ValueError("k and the sizes of blocks and tiles must be positive")
-    queries, vectors = _usable(queries), _usable(vectors)
-    side = math.ceil(math.sqrt(shuffle_partitions(vectors)))
-    batches = max(side, math.ceil(queries.count() / tile_shape[0]))
-    shards = max(side, math.ceil(vectors.count() / tile_shape[1]))
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.hash("vec_id", "vector"), parts)
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    hits = map_cogroups(
-        queries.withColumn("batch", own(batches)).withColumn("shard", every(shards)),
-        vectors.withColumn("shard", own(shards)).withColumn("batch", every(batches)),
-        ["batch", "shard"],
-        partial(_search_tile, k, skip_own_id, block_rows),
-        "query_id long, vec_id long, score long",
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(best_first).alias("rank")
-    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    index = VectorIndex.build(vectors, block_rows, tile_shape[1])
+    return index.search(queries, k, skip_own_id, tile_shape[0])
 
 
-class BlockIndex:
-    """Vectors in ascending order of id, as blocks with a forward index and term maxima."""
+def _usable(rows: DataFrame) -> DataFrame:
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    is_whole = F.isnotnull("vec_id") & F.forall("vector", lambda x: F.isnotnull(x))
+    return materialize(vectors.where(is_whole).distinct())
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        blocks = math.ceil(len(ids) / block_rows)
-        rows = np.arange(blocks * block_rows).reshape(blocks, block_rows)
-        # The last block is filled up with its last vector, which leaves its maxima as they are.
-        self._is_real, rows = rows < len(ids), np.minimum(rows, len(ids) - 1)
-        self._ids, self._forward = ids[rows], vectors[rows]
-        self._maxima = np.hstack([self._forward.max(axis=1), (-self._forward).max(axis=1)])
-        self.blocks_scored = 0
 
-    def search(
-        self, query: np.ndarray, k: int, skipped_id: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors, best first.
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-        Blocks are scored in growing runs, which amortizes the cost of a NumPy call.
-        """
-        bounds = _as_long(self._maxima @ np.maximum(np.concatenate([query, -query]), 0))
-        order = np.argsort(bounds)[::-1]
-        ids = scores = np.empty(0, np.int64)
-        kth, visited, run = _LONG.min, 0, math.ceil(k / self._ids.shape[1])
-        while visited < len(order) and bounds[order[visited]] >= kth:
-            blocks = order[visited : visited + run]
-            blocks = blocks[bounds[blocks] >= kth]
-            found = _as_long(self._forward[blocks].reshape(-1, len(query)) @ query)
-            found_ids = self._ids[blocks].ravel()
-            matter = (found >= kth) & self._is_real[blocks].ravel() & (found_ids != skipped_id)
-
-            ids, scores = np.append(ids, found_ids[matter]), np.append(scores, found[matter])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                kth = scores[-1]
-            self.blocks_scored += len(blocks)
-            visited, run = visited + run, min(4 * run, _MOST_BLOCKS_AT_ONCE)
-        return ids, scores
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    is_whole = F.isnotnull("vec_id") & F.forall("vector", lambda x: F.isnotnull(x))
-    return materialize(vectors.where(is_whole).distinct())
 
+def _with_direction(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On which side of some fixed planes each vector lies. Similar vectors share leading bits."""
+    for batch in batches:
+        vectors = _matrix(batch["vector"])
+        planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], _PLANES))
+        yield batch.append_column("direction", (vectors @ planes > 0) @ (1 << np.arange(_PLANES)))
 
-def _search_tile(
-    k: int, skip_own_id: bool, block_rows: int, queries: pa.Table, vectors: pa.Table
-) -> dict | None:
-    if not queries.num_rows or not vectors.num_rows:
-        return None
-    vectors = vectors.sort_by("vec_id")
-    matrix = _exact_matrix(pa.concat_arrays(queries["vector"].chunks + vectors["vector"].chunks))
-    index = BlockIndex(vectors["vec_id"].to_numpy(), matrix[queries.num_rows :], block_rows)
-    query_ids = queries["vec_id"].to_numpy()
-    ids, scores = zip(
-        *[index.search(row, k, own if skip_own_id else None) for own, row in zip(query_ids, matrix)]
-    )
-    return {
-        "query_id": np.repeat(query_ids, [len(found) for found in ids]),
-        "vec_id": np.concatenate(ids),
-        "score": np.concatenate(scores),
+
+def _build(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    rows = pa.Table.from_batches(list(batches)).sort_by("number")
+    vectors = _matrix(rows["vector"])
+    order, highest, lowest = similarity_order(vectors, block_rows), vectors.max(0), vectors.min(0)
+    narrowest = np.min_scalar_type(min(lowest.min(), ~highest.max()))
+    content = rows["vec_id"].to_numpy()[order], vectors[order].astype(narrowest)
+    mean = np.rint(vectors.mean(axis=0).clip(-(2**62), 2**62)).astype(np.int64)
+    yield {
+        "shard": rows["shard"][:1],
+        "n_blocks": [math.ceil(len(order) / block_rows)],
+        "outline": [np.concatenate([highest, lowest, mean]).tobytes()],
+        "content": [pickle.dumps(content)],
     }
 
 
-def _exact_matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, in the fastest type in which their inner products are exact."""
-    values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
-    width = max(int(lengths.max()), 1)
-    largest = width * max(int(values.max(initial=0)), -int(values.min(initial=0))) ** 2
-    kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else object
-    matrix = np.zeros((len(lengths), width), kind)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    matrix[row, np.arange(len(values)) - offsets_of(lengths)[row]] = values.astype(kind)
-    return matrix
+def _route(choose: Callable, queries: pa.Table, page: pa.Table) -> pa.Table | None:
+    if not queries.num_rows or not page.num_rows:
+        return None
+    parts = (np.frombuffer(own, np.int64).reshape(3, -1) for own in page["outline"].to_pylist())
+    outlines = _matrix(pa.array([row for outline in parts for row in outline]))
+    vectors, outlines = exact_matrices(_matrix(queries["vector"]), outlines)
+    shards = page["shard"].to_numpy()
+    is_chosen, nearness = choose(queries, vectors, shards, outlines.reshape(len(shards), 3, -1))
+    offsets = offsets_of(is_chosen.sum(axis=1)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, np.broadcast_to(shards, is_chosen.shape)[is_chosen])
+    return queries.append_column("shards", lists).append_column("nearness", [nearness.max(axis=1)])
+
+
+def _nearest_shard(
+    queries: pa.Table, vectors: np.ndarray, shards: np.ndarray, outlines: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    scores = as_long(vectors @ outlines[:, 2].T)
+    return np.arange(len(shards)) == scores.argmax(axis=1, keepdims=True), scores
+
+
+def _shards_in_reach(
+    queries: pa.Table, vectors: np.ndarray, shards: np.ndarray, outlines: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    bounds = as_long(term_weights(vectors) @ term_maxima(outlines[:, :2]).T)
+    kth, home = (queries[name].to_numpy()[:, None] for name in ("kth", "shard"))
+    return (bounds >= kth) & (shards != home), bounds
+
 
+def _search(
+    k: int,
+    skip_own_id: bool,
+    keep_vectors: bool,
+    block_rows: int,
+    blocks_scored: Accumulator,
+    queries: pa.Table,
+    shard: pa.Table,
+) -> pa.Table:
+    ids, stored = pickle.loads(shard["content"][0].as_py())
+    vectors, stored = exact_matrices(_matrix(queries["vector"]), stored)
+    index = BlockIndex(ids, stored, block_rows)
+    own_ids = queries["vec_id"].to_pylist() if skip_own_id else [None] * len(vectors)
+    asked = zip(vectors, own_ids, queries["kth"].to_pylist())
+    ids, scores = zip(*[index.search(vector, k, own, kth) for vector, own, kth in asked])
+    blocks_scored.add(index.blocks_scored)
 
-def _as_long(scores: np.ndarray) -> np.ndarray:
-    if scores.dtype == object:
-        scores = scores.clip(_LONG.min, _LONG.max)
-    return scores.astype(np.int64)
+    hits = pa.StructArray.from_arrays([*map(np.concatenate, (ids, scores))], ["vec_id", "score"])
+    offsets = offsets_of([len(found) for found in ids]).astype(np.int32)
+    if not keep_vectors:
+        queries = queries.drop_columns("vector").append_column("vector", pa.nulls(len(ids)))
+    return queries.append_column("hits", pa.ListArray.from_arrays(offsets, hits))

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from ebbtide.llm.search import BlockIndex, quantize, top_k_search
+from ebbtide.llm.block_index import BlockIndex
+from ebbtide.llm.search import VectorIndex, quantize, top_k_search
 from tests.llm.corpora import in_any_order, table, with_clashes
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -44,6 +45,23 @@ def test_blocks_whose_bound_is_too_low_are_not_scored():
     assert index.blocks_scored <= 8
 
 
+def test_clusters_under_scattered_ids_spare_most_shards_and_blocks(spark, monkeypatch):
+    draw, visits, visit = np.random.default_rng(1), [], VectorIndex._visit
+    matrix = draw.integers(-60, 60, (40, 32))[draw.integers(40, size=4000)]
+    rows = list(enumerate((matrix + draw.integers(-2, 3, matrix.shape)).tolist()))
+
+    def counted(index, routed, *others, **named):
+        visits.append(routed.count())
+        return visit(index, routed, *others, **named)
+
+    monkeypatch.setattr(VectorIndex, "_visit", counted)
+    index = VectorIndex.build(table(spark, SCHEMA, rows), shard_rows=40)
+    found = index.search(table(spark, SCHEMA, rows[::100]), k=5)
+    assert in_any_order(found) == in_any_order(brute_force(rows[::100], rows, 5))
+    assert index.n_shards == 100 and sum(visits) < 0.2 * 40 * index.n_shards
+    assert index.blocks_scored.value < 0.05 * 40 * index.n_blocks
+
+
 def test_components_are_floored_and_unusable_vectors_left_out(spark):
     rows = [(1, [0.5, -0.001, 0.0156]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [])]
     embeddings = table(spark, "vec_id long, embedding array<float>", [*rows, (6, [-math.inf])])
