@@ -105,7 +105,11 @@ class LineIndex:
         ids = docs.select("doc_id").distinct()
         holders = materialize(self.holders.join(ids, "doc_id", "left_anti"))
         lost = self.holders.join(ids, "doc_id", "left_semi").groupBy(*_KEY).count()
-        heirs = holders.groupBy(*_KEY).agg(F.min("doc_id").alias("heir"))
+        orphaned = broadcast_if_small(
+            self.counts.join(ids, F.col("owner") == F.col("doc_id"), "left_semi").select(*_KEY)
+        )
+        in_line = holders.join(orphaned, _KEY, "left_semi")
+        heirs = in_line.groupBy(*_KEY).agg(F.min("doc_id").alias("heir"))
         counts = self.counts.join(lost.join(heirs, _KEY, "left"), _KEY, "left").select(
             *_KEY,
             (F.col("refs") - F.zeroifnull("count")).alias("refs"),
