@@ -42,6 +42,7 @@ _WINDOW_TYPES = {
     "n_tokens": "long",
     "text": "string",
     "loss_spans": "array<struct<start: long, end: long>>",
+    "is_last": "boolean",
 }
 
 
@@ -72,6 +73,7 @@ class _Turn(NamedTuple):
     section: int
     position: int
     is_new: bool
+    is_last: bool
     tokens: int
     role: str
     text: str
@@ -91,6 +93,7 @@ def format_conversations(
     before those. ``loss_spans`` are the code points of their texts that ``learned_roles`` wrote.
     Where it can, a window ends with such a turn, which keeps a question with its answer. The system
     turn is a conversation's first, if it has that role; a later one is a turn like any other.
+    ``is_last`` marks the window that ends its conversation.
 
     Nothing is ever cut: a turn that does not fit beside the system turn gets a window of its own,
     whose ``n_tokens`` are above the budget. A null text or role is empty, rows without an id form
@@ -137,12 +140,12 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 learned.append("".join(map(template.unescape, masked)))
             yield {name: chunk[name] for name in keys} | {"turns": turns, "learned": learned}
 
-    keys = ("conv_id", "first_turn", "n_chars")
+    keys = ("conv_id", "first_turn", "is_last", "n_chars")
     sized = windows.withColumn("n_chars", F.length("text").cast("long"))
     return map_batches(
         sized.select(*keys, "n_repeated", "text", "loss_spans"),
         read,
-        "conv_id long, first_turn long, n_chars long, "
+        "conv_id long, first_turn long, is_last boolean, n_chars long, "
         "turns array<struct<role: string, text: string>>, learned string",
     )
 
@@ -193,7 +196,11 @@ def _in_sections(summed: DataFrame, length: Column, budget: Budget) -> DataFrame
     is_system = (F.col("number") == 1) & (F.col("role") == SYSTEM)
     reach = F.when(is_system, last).otherwise(F.least(before + budget.history_tokens, last))
     section = F.explode(F.sequence(section_at(before), section_at(reach)))
-    own = {"position": F.col("number") - 1, "is_new": F.col("section") == section_at(before)}
+    own = {
+        "position": F.col("number") - 1,
+        "is_new": F.col("section") == section_at(before),
+        "is_last": F.col("through") == F.col("total"),
+    }
     return summed.withColumn("section", section).withColumns(own).select(*_Turn._fields)
 
 
@@ -228,5 +235,5 @@ def _section_windows(
             parts += [opener, text, closer]
             size = start + len(text) + len(closer)
         n_tokens = 1 + through[pinned] + through[end] - through[history]
-        counts = (end - first, len(shown) - (end - first), n_tokens)
-        yield turns[first].conv_id, turns[first].position, *counts, "".join(parts), spans
+        counts = (turns[first].position, end - first, len(shown) - (end - first), n_tokens)
+        yield turns[first].conv_id, *counts, "".join(parts), spans, turns[end - 1].is_last

@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import batched, groupby
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,13 +246,26 @@ def chat_report(turns: DataFrame) -> DataFrame:
     """Format the conversations, and give the checksums of each as read back from its windows.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line feed, and the
-    ``loss_`` columns all text under the loss mask. A SHA-256 cannot be computed in parts, so the
-    windows of a conversation stream through one task here, which holds only a batch of them.
+    ``loss_`` columns all text under the loss mask. A conversation of one window is digested where
+    it lies. A SHA-256 cannot be computed in parts, so the windows of a longer one stream through a
+    single task, which holds only a batch of them.
     """
+
+    def part(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
     windows = read_windows(format_conversations(turns, word_encoder(turns.sparkSession, end_id=0)))
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    flat = windows.withColumns({"text": F.concat_ws("", lines), "turns": F.size("turns")})
-    in_order = flat.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    is_whole = F.col("is_last") & (F.col("first_turn") == 0)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = windows.select(
+        "conv_id",
+        "first_turn",
+        is_whole.alias("is_whole"),
+        F.array(F.size("turns"), F.length("learned"), "n_chars", F.lit(1)).alias("counts"),
+        part(F.concat_ws("", lines)).alias("text"),
+        part(F.col("learned")).alias("learned"),
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return map_batches(in_order, _digest_chats, ", ".join(map(" ".join, _CHAT_TYPES.items())))
 
 
@@ -268,17 +282,13 @@ _CHAT_TYPES = {
 
 def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     def digest(conv_id: int | None, windows: Iterator[dict]) -> tuple:
-        said, learned = sha256(), sha256()
-        n_turns = n_learned = n_chars = n_windows = 0
+        hashes, counts = {"text": sha256(), "learned": sha256()}, [0] * 4
         for window in windows:
-            said.update(window["text"].encode())
-            learned.update(window["learned"].encode())
-            n_turns += window["turns"]
-            n_learned += len(window["learned"])
-            n_chars += window["n_chars"]
-            n_windows += 1
-        loss = (n_learned, learned.hexdigest())
-        return conv_id, n_turns, said.hexdigest(), *loss, n_chars, n_windows
+            counts = list(map(add, counts, window["counts"]))
+            for name, so_far in hashes.items():
+                so_far.update(window[name].encode())
+        said, learned = (window[n] if window["is_whole"] else hashes[n].hexdigest() for n in hashes)
+        return conv_id, counts[0], said, counts[1], learned, *counts[2:]
 
     rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
     digests = (digest(*group) for group in groupby(rows, lambda row: row["conv_id"]))
