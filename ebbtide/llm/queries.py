@@ -14,6 +14,7 @@ from hashlib import sha256
 from itertools import batched, groupby
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.literals import constant
 from ebbtide.llm.chat import format_conversations, read_windows
 from ebbtide.llm.exact_dedup import exact_duplicates
+from ebbtide.llm.frames import stage
 from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import Source, mix_sources
@@ -33,7 +35,7 @@ from ebbtide.llm.text import chunks, ids_and_texts, single_spaced
 from ebbtide.llm.token_store import read_token_store, write_token_store
 from ebbtide.llm.tokenizing import TextEncoder
 from ebbtide.llm.toxicity import ToxicityModel, fit_from_reviews
-from ebbtide.llm.whitening import fit_whitening, identity_error
+from ebbtide.llm.whitening import as_matrix, fit_whitening, identity_error
 from ebbtide.storage import join_path, scratch_folder
 from ebbtide.tasks import map_batches
 
@@ -327,17 +329,12 @@ def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
     the whitened vectors. ``deviation`` is the exact squared distance between ``n`` times the vector
     and the sum of all ``n``, or null if that is beyond 64 bits.
     """
+    vectors = stage(vectors.select("vec_id", "vector"), "vectors")
     whitening = fit_whitening(vectors, "vector", components)
-    whitened = whitening.apply(vectors.select("vec_id", "vector"), "vector")
+    whitened, n = whitening.apply(vectors, "vector"), whitening.n_vectors
     entries = vectors.select(F.posexplode("vector").alias("entry", "value"))
     sums = sorted(entries.groupBy("entry").agg(F.try_sum("value")).collect())
-    n = F.lit(whitening.n_vectors).cast("long")
-    gaps = F.zip_with(
-        "vector",
-        constant([total for _, total in sums], "array<long>"),
-        lambda value, total: F.try_subtract(F.try_multiply(n, F.coalesce(value, F.lit(0))), total),
-    )
-    deviation = F.aggregate(gaps, n * 0, lambda done, x: F.try_add(done, F.try_multiply(x, x)))
+    deviation = _deviation(n, [total for _, total in sums])
     explained = constant(whitening.explained.tolist(), "array<double>")
     return (
         whitened.withColumn("deviation", deviation)
@@ -345,10 +342,23 @@ def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
-            n.alias("n"),
+            F.lit(n).cast("long").alias("n"),
             "deviation",
             "whitened",
             explained[F.col("place")].alias("explained"),
             F.lit(identity_error(whitened)).alias("identity_error"),
         )
     )
+
+
+def _deviation(n: int, sums: list[int | None]) -> Column:
+    """Whole numbers wrap around, so they are exact wherever doubles show that the result fits."""
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        matrix = as_matrix(vectors, len(sums), np.int64)
+        exact = np.square(n * matrix - np.array(sums, np.int64)).sum(axis=1)
+        rough = np.square(float(n) * matrix - sums).sum(axis=1)
+        return pa.array(exact, mask=(rough > 1.5 * 2**63) | (exact < 0))
+
+    return F.lit(None).cast("long") if None in sums else deviation("vector")

@@ -22,10 +22,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.bidiagonal import EPSILON, bidiagonalize, right_vectors, squared_singular_values
+from ebbtide.llm.text import offsets_of
 from ebbtide.storage import read_text, require, write_text
 from ebbtide.tasks import map_batches, map_groups, ship_library
 
@@ -69,13 +70,13 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whitened(vectors: pa.Array) -> pa.Array:
-            values = (_as_matrix(vectors, len(mean)) - mean) @ projection.value
-            offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-            return pa.ListArray.from_arrays(offsets, values.ravel(), mask=vectors.is_null())
+            usable = _are_usable(vectors)
+            values = (as_matrix(vectors.filter(usable), len(mean)) - mean) @ projection.value
+            offsets = offsets_of(usable * values.shape[1]).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~usable))
 
-        vector = F.col(column).cast("array<double>")
-        fits = is_usable(vector) & (F.size(vector) <= len(mean))
-        return rows.withColumn("whitened", whitened(F.when(fits, vector)))
+        narrow_enough = F.when(F.size(column) <= len(mean), F.col(column))
+        return rows.withColumn("whitened", whitened(narrow_enough))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the whitening as one JSON file."""
@@ -100,7 +101,7 @@ def fit_whitening(
     variances get some orthonormal directions of their common space. Repeated rows count each time,
     and other columns are ignored. Vectors wider than ``MAX_WIDTH`` are an error.
     """
-    vectors = _usable_vectors(rows, column)
+    vectors = rows.select(F.col(column).alias("vector"))
     n_vectors, mean = _count_and_mean(vectors)
     factor = _triangular_factor(vectors, mean)
     if not (scale := np.abs(factor).max(initial=0)):
@@ -121,42 +122,45 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
     On the fitted vectors this checks a whitening, and on later ones it shows how far they drifted.
     """
-    vectors = _usable_vectors(rows, column)
+    vectors = rows.select(F.col(column).alias("vector"))
     n_vectors, mean = _count_and_mean(vectors)
     factor = _triangular_factor(vectors, mean)
     return float(np.abs(factor.T @ factor / n_vectors - np.eye(len(mean))).max(initial=0))
 
 
-def is_usable(vector: Column) -> Column:
-    """Whether an array of doubles has only finite entries; null if it is null."""
-    return F.forall(vector, lambda entry: F.isnotnull(entry) & (F.abs(entry) < math.inf))
+def as_matrix(vectors: pa.Array, width: int, kind: type = float) -> np.ndarray:
+    """Vectors without null entries as rows, filled up with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), width), kind)
+    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return matrix
 
 
-def _usable_vectors(rows: DataFrame, column: str) -> DataFrame:
-    """Coming from a generator, a computed vector is not computed again for the filter."""
-    vector = F.explode(F.array(F.col(column).cast("array<double>"))).alias("vector")
-    return rows.select(vector).where(is_usable(F.col("vector")))
+def _are_usable(vectors: pa.Array) -> np.ndarray:
+    usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    entries = vectors.flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    usable[offsets_of(lengths).searchsorted(np.flatnonzero(~np.isfinite(entries)), "right") - 1] = 0
+    return usable
 
 
-def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    matrix = np.zeros((len(lengths), width))
-    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _usable(batch: pa.RecordBatch) -> pa.Array:
+    return batch["vector"].filter(_are_usable(batch["vector"]))
 
 
 def _count_and_mean(vectors: DataFrame) -> tuple[int, np.ndarray]:
     """Entry -1 of the sums counts the vectors, and entry ``MAX_WIDTH`` marks one too wide."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            width = pc.max(pc.list_value_length(batch["vector"])).as_py()
+        for usable in map(_usable, batches):
+            width = pc.max(pc.list_value_length(usable)).as_py() or 0
+            if width > MAX_WIDTH:
+                usable, width = usable[:0], MAX_WIDTH + 1
             # NumPy adds in pairs, and so accurately, only along contiguous memory.
-            totals = np.asfortranarray(_as_matrix(batch["vector"], width)).sum(axis=0)
-            yield {"entry": np.arange(-1, width), "total": np.append(len(batch), totals)}
+            totals = np.asfortranarray(as_matrix(usable, width)).sum(axis=0)
+            yield {"entry": np.arange(-1, width), "total": np.append(len(usable), totals)}
 
-    bounded = vectors.select(F.slice("vector", 1, MAX_WIDTH + 1).alias("vector"))
-    per_batch = map_batches(bounded, sums, "entry int, total double")
+    per_batch = map_batches(vectors, sums, "entry int, total double")
     totals = [total for _, total in sorted(per_batch.groupBy("entry").sum("total").collect())]
     count, *totals = totals or [0]
     if len(totals) > MAX_WIDTH:
@@ -189,6 +193,6 @@ def _reduce(mean: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[dic
 def _factor_of(batches: Iterable[pa.RecordBatch], mean: np.ndarray) -> np.ndarray:
     factor = np.zeros((len(mean), len(mean)))
     for batch in batches:
-        centred = _as_matrix(batch["vector"], len(mean)) - mean
+        centred = as_matrix(_usable(batch), len(mean)) - mean
         factor = np.linalg.qr(np.vstack([factor, centred]), mode="r")
     return factor

@@ -109,3 +109,10 @@ def test_the_report_agrees_with_the_eigenvectors_of_the_covariance(spark):
     rows = with_clashes(table(spark, "vec_id long, vector array<long>", vectors.items()))
     assert_whitening_report(whitening_report(rows), vectors)
     assert whitening_report(rows.limit(0)).count() == 0
+
+
+def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark):
+    far = 10**9 + 1
+    rows = table(spark, "vec_id long, vector array<long>", enumerate([[far], [far], [-2 * far]]))
+    found = sorted(whitening_report(rows).select("vec_id", "deviation").collect())
+    assert found == [(0, 9 * far**2), (1, 9 * far**2), (2, None)]
