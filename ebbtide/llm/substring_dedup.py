@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ebbtide.llm.frames import materialize_and_release
+from ebbtide.llm.frames import balanced_left_join, materialize_and_release
 from ebbtide.llm.rlz import Reference, Span, merged
 from ebbtide.llm.text import (
     binary_rows,
@@ -37,6 +37,7 @@ from ebbtide.tasks import map_batches, map_groups
 
 # A bucket of the index holds the windows of this much text, at most two million of them.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_BUCKETS_PER_TASK = 4
 
 # An entry keeps this much of its hash; its bucket tells most of the rest.
 _HASH_BYTES = 7
@@ -92,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, layout: Layout = Layout()) -> Data
         "source_id long, block long, words binary",
     )
     references = (
-        routes.join(blocks, ["source_id", "block"])
+        with_blocks(routes, blocks)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("segment", "words")).alias("references"))
     )
@@ -106,6 +107,13 @@ def remove_repeated_passages(docs: DataFrame, layout: Layout = Layout()) -> Data
     )
 
 
+def with_blocks(routes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each stored route its block's ``words``. A much needed block goes to many tasks."""
+    key = F.concat_ws(":", "source_id", "block").alias("key")
+    wanting = routes.select("doc_id", "segment", key)
+    return balanced_left_join(wanting, blocks.select(key, "words"), "key")
+
+
 @dataclass(frozen=True)
 class _Entries:
     """Index entries in as few bytes as the corpus allows; they are most of what is shuffled."""
@@ -143,8 +151,8 @@ def _routes(texts: DataFrame, layout: Layout) -> DataFrame:
     dealt = map_batches(
         texts,
         partial(_index_chunks, layout, entries, buckets),
-        "bucket long, entries binary, routes binary",
-    )
+        "bucket int, entries binary, routes binary",
+    ).repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
     schema = ", ".join(f"{name} long" for name in _ROUTE)
     found = map_groups(dealt, ["bucket"], partial(_resolve_bucket, layout, entries), schema)
     return materialize_and_release(found.distinct())

@@ -5,7 +5,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ebbtide.llm import substring_dedup
 from ebbtide.llm.rlz import Reference, merged
 from ebbtide.llm.substring_dedup import Layout, remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, words
@@ -84,3 +86,21 @@ def test_spans_cover_the_shared_windows_and_no_more(blocks, text, size):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, "a b")]])
 def test_tables_without_windows_pass_through(spark, rows):
     assert result(spark, rows, Layout()) == list(brute_force(rows, 13))
+
+
+def test_a_passage_in_a_third_of_the_documents_is_spread_over_tasks(spark, monkeypatch):
+    def measured(routes, blocks):
+        joined = with_blocks(routes, blocks)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("words"))
+        sizes.extend(size for _, size in per_task.collect())
+        return joined
+
+    draw, sizes, with_blocks = random.Random(21), [], substring_dedup.with_blocks
+    common = prose(draw, 20)
+    rows = [(n, f"{prose(draw, 5)} {common * (n % 3 == 0)}") for n in range(12_000)]
+    monkeypatch.setattr(substring_dedup, "with_blocks", measured)
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.adaptive.enabled", False)
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert in_any_order(result(unaided, rows, Layout())) == in_any_order(brute_force(rows, 13))
+    assert sum(sizes) >= 3999 and max(sizes) < sum(sizes) / 3
