@@ -3,15 +3,53 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbtide.llm import toxicity
+from ebbtide.llm.chat import format_conversations
 from ebbtide.llm.exact_dedup import exact_duplicates
+from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import mix_sources
 from ebbtide.llm.packing import pack_documents
 from ebbtide.llm.queries import rotating_weights, word_encoder
+from ebbtide.llm.search import top_k_search
 from ebbtide.llm.simhash import drop_near_duplicates
 from ebbtide.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import in_any_order, prose, table
+from ebbtide.llm.token_store import read_token_store, write_token_store
+from ebbtide.storage import scratch_folder
+from tests.llm.corpora import documents, in_any_order, prose, table
+from tests.llm.test_toxicity import corpus
+
+
+def searched(docs):
+    vector = F.array(*[F.hash("text", F.lit(n)) % 50 for n in range(4)])
+    vectors = docs.select(F.col("doc_id").alias("vec_id"), vector.alias("vector"))
+    return top_k_search(vectors, vectors, k=3, tile_shape=(100, 50))
+
+
+def stored_tokens(docs):
+    folder = scratch_folder(docs.sparkSession, "tokens")
+    write_token_store(docs, word_encoder(docs.sparkSession, 1), folder)
+    return read_token_store(docs.sparkSession, folder)
+
+
+def articles(docs):
+    page = ["doc_id AS page_id", "'//a.example' AS url", "'<div>Menu</div><p>' || text AS html"]
+    return extract_articles(docs.selectExpr(*page))
+
+
+def chats(docs):
+    turn = ["doc_id % 9 AS conv_id", "doc_id AS turn", "source AS role", "text"]
+    return format_conversations(docs.selectExpr(*turn), word_encoder(docs.sparkSession, 0))
+
+
+def lose_shuffle_files_and_caches(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        environment.blockManager().master().removeRdd(cached.id(), True)
+
 
 OPERATORS = {
     "exact copies": exact_duplicates,
@@ -20,6 +58,10 @@ OPERATORS = {
     "passages": remove_repeated_passages,
     "mixing": lambda docs: mix_sources(docs, rotating_weights).apply(docs),
     "packing": lambda docs: pack_documents(docs, word_encoder(docs.sparkSession, 0)),
+    "search": searched,
+    "token store": stored_tokens,
+    "articles": articles,
+    "chats": chats,
 }
 
 
@@ -28,6 +70,19 @@ def test_a_result_survives_the_loss_of_all_shuffle_files(spark, as_if_large, nam
     rows = [(n, prose(random.Random(n % 150), 40), f"source {n % 3}") for n in range(200)]
     result = OPERATORS[name](table(spark, "doc_id long, text string, source string", rows))
     before = in_any_order(result)
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    lose_shuffle_files_and_caches(spark)
     assert in_any_order(result) == before
+
+
+def test_a_toxicity_fit_survives_such_a_loss_before_every_step(spark, monkeypatch):
+    def after_a_loss(*arguments):
+        lose_shuffle_files_and_caches(spark)
+        return add_up(*arguments)
+
+    def fit():
+        return toxicity.fit_toxicity(docs.where("doc_id % 16 = 0"), docs, 1 / 8, brief)
+
+    docs, brief = documents(spark, corpus(1, 240)), toxicity.Training(steps=3)
+    expected, add_up = fit(), toxicity.sum_over_tasks
+    monkeypatch.setattr(toxicity, "sum_over_tasks", after_a_loss)
+    assert fit() == expected and expected.features
