@@ -27,7 +27,7 @@ SNAPSHOT_STEP_DAYS = 30
 FOLD_COUNT = 3
 TRIAL_COUNT = 30
 
-# The most labelled rows that one model is fitted on. With 22 features they take about 180 MB.
+# The most labelled rows of a fit inside one task. With 22 features they take about 180 MB.
 MAX_FIT_ROWS = 1_000_000
 
 # Evaluation.

@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.config import SEED
 from ebbtide.functions.literals import small_table
-from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel
-from ebbtide.models.fitting import Fit, cross_validate
+from ebbtide.functions.timestamps import timestamp
+from ebbtide.models.boosting import AllRows
+from ebbtide.models.classifier import DEFAULT_PARAMS, ChurnModel, OneTask, fit_classifier
 from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.baseline import baseline_metrics
 from ebbtide.operators.cleaning import OrderHistory
-from ebbtide.operators.datasets import (
-    DEFAULT_DATASET,
-    DatasetSpec,
-    cutoff_number,
-    labelled_snapshots,
-)
+from ebbtide.operators.datasets import DEFAULT_DATASET, DatasetSpec, labelled_snapshots
 from ebbtide.operators.features import feature_name, feature_values
 from ebbtide.operators.metrics import (
     LABEL,
@@ -30,6 +25,7 @@ from ebbtide.operators.metrics import (
     ranking_aggregates,
     ranking_metrics,
 )
+from ebbtide.session import concurrently
 from ebbtide.storage import materialize
 
 _BACKTEST_SCHEMA = (
@@ -88,6 +84,7 @@ def out_of_time_backtest(
     periods: int = 3,
     params: BoostingParams = DEFAULT_PARAMS,
     spec: DatasetSpec = DEFAULT_DATASET,
+    method: AllRows | OneTask = AllRows(),
 ) -> DataFrame:
     """For each of the last periods, fit on the period before it and compare with the rule.
 
@@ -100,11 +97,11 @@ def out_of_time_backtest(
     rule_metrics = baseline_metrics(rows, ["cutoff"], spec.period_days)
     rule = {part.cutoff: part for part in rule_metrics.collect()}
 
-    trainable = [cutoff for cutoff, part in rule.items() if 0 < part.churn_rate < 1]
-    fits = [Fit(params, (n + 1,), n) for n in range(1, periods + 1) if cutoffs[n + 1] in trainable]
-    roc_aucs = cross_validate(rows, cutoff_number(cutoffs), fits, spec.features.names, SEED)
+    def rows_of(period_no: int) -> DataFrame:
+        return rows.where(F.col("cutoff") == timestamp(cutoffs[period_no]))
 
-    def report(period_no: int, roc_auc: float | None) -> dict[str, object]:
+    def report(period_no: int) -> dict[str, object]:
+        model = fit_classifier(rows_of(period_no + 1), params, spec, method=method)
         test, train = rule[cutoffs[period_no]], rule[cutoffs[period_no + 1]]
         return {
             "period_no": period_no,
@@ -113,8 +110,9 @@ def out_of_time_backtest(
             "n_test": test.n_samples,
             "churn_rate": test.churn_rate,
             "rule_roc_auc": test.roc_auc,
-            "model_roc_auc": roc_auc,
+            "model_roc_auc": ranking_metrics(model.score(rows_of(period_no))).first().roc_auc,
         }
 
-    reports = [report(fit.test_part, roc_aucs[number]) for number, fit in enumerate(fits)]
-    return small_table(spark, reports, _BACKTEST_SCHEMA)
+    trainable = [cutoff for cutoff, part in rule.items() if 0 < part.churn_rate < 1]
+    reports = [partial(report, n) for n in range(1, periods + 1) if cutoffs[n + 1] in trainable]
+    return small_table(spark, concurrently(spark, reports), _BACKTEST_SCHEMA)

@@ -1,7 +1,7 @@
 """Fitting many tree models in one Spark job, and applying them to any number of rows.
 
 A parameter search is dozens of independent fits. Each is one task here, so the search takes one
-job where a distributed learner would take one for every level of every tree. A fit sorts its rows
+job where :mod:`ebbtide.models.boosting` would take one for every tree. A fit sorts its rows
 first, so the model depends on them and the seed, and not on cores or partitions.
 """
 

@@ -10,6 +10,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.explaining import explain_scores, node_table
@@ -17,7 +18,9 @@ from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.challenger import challenger_test
 from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.grading import rfm_segments
-from ebbtide.plans import evaluation, modelling, reporting
+from ebbtide.operators.metrics import SCORE, ranking_metrics
+from ebbtide.operators.runs import score_outcomes
+from ebbtide.plans import evaluation, modelling, reporting, shop
 from ebbtide.session import concurrently
 from tests.support import day, frame, run_sql
 
@@ -94,6 +97,11 @@ def test_the_queries_hold_on_the_sample_shop(spark, shop_dir):
     assert history[history.cutoff == last].frequency.sum() == counted["n"]
     assert history.cutoff.nunique() == 12
     assert history[history.cutoff == first].previous_bucket.isna().all()
+    schema = "cutoff timestamp_ntz, customer_id bigint, churn_probability double"
+    scores = frame(spark, schema, history[["cutoff", "customer_id", SCORE]].itertuples(index=False))
+    named = scores.withColumn("model_name", F.lit("monthly"))
+    judged = ranking_metrics(score_outcomes(named, shop.dated_history(spark, shop_dir)), ["cutoff"])
+    assert [run.roc_auc > 0.65 for run in judged.collect()] == [True] * 10
     leaders = set(reasons.contribution.abs().groupby(reasons.feature).mean().nlargest(3).index)
     assert leaders & {"recency", "orders_last_90d"} and "country_encoded" not in leaders
     assert nodes.tree_no.max() == 200 and nodes.gain.min() >= 0.1 and nodes.hessian_sum.min() >= 5

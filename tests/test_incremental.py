@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide import storage
+from ebbtide.functions.timestamps import timestamp
 from ebbtide.jobs import upserts
 from ebbtide.jobs.backfill import backfill_features
 from ebbtide.jobs.publish import publish_runs
 from ebbtide.operators.features import feature_matrix
+from ebbtide.operators.profiles import profile_periods, profiles_at
 from ebbtide.plans import incremental, shop
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, PROFILE_UPDATES, SCORE_LOG
 from ebbtide.sources.tables import read_table
 from tests.odd_shop import CUTOFF, START
-from tests.support import assert_same_rows, day, frame, orders_frame, run_sql
+from tests.support import assert_same_rows, customers_frame, day, frame, orders_frame, run_sql
 
 
 def scattered(rows, count):
@@ -136,3 +138,35 @@ def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path):
         ("a/b", day(0), 1, 0.5, "medium"),
     ]
     assert len(list(tmp_path.glob("run_predictions/run=*"))) == 2
+
+
+def test_a_late_profile_update_revises_the_past(spark, tmp_path):
+    def send(*updates):
+        rows = [(n, 1, day(0), None, segment, None, None, day(at)) for n, segment, at in updates]
+        table = upserts.profile_versions(spark, str(tmp_path))
+        upserts.start_customers(table, customers_frame(spark, [(1, day(0), None, "gold")]))
+        upserts.merge_profile_updates(table, frame(spark, PROFILE_UPDATES.schema, rows))
+        return profile_periods(table.read())
+
+    def spans(periods):
+        return [(row.valid_from, row.valid_to, row.segment) for row in sorted(periods.collect())]
+
+    assert spans(send((1, "gold", 20))) == [(None, None, "gold")]
+    revised = [(None, day(10), "gold"), (day(10), day(20), "Gold"), (day(20), None, "gold")]
+    assert spans(send((3, "Gold", 10))) == revised
+    periods = send((2, "silver", 10), (1, "gold", 20))
+    assert spans(periods) == revised
+    held = [profiles_at(periods, day(at)).select("segment").collect() for at in (-5, 10, 20)]
+    assert held == [[("gold",)], [("Gold",)], [("gold",)]]
+
+
+def test_a_much_edited_profile_has_its_periods_found_in_slices(spark, as_if_large):
+    edits = {
+        **dict.fromkeys(["country", "marketing_channel", "registration_date"], F.lit(None)),
+        "customer_id": F.lit(1),
+        "segment": F.expr("string(nullif(id div 3 % 2, 0))"),
+        "last_profile_update": timestamp(day(0)) + F.make_dt_interval(F.col("id").cast("int")),
+    }
+    periods = sorted(profile_periods(spark.range(6000).withColumns(edits)).collect())
+    ends = [*map(day, range(3, 6000, 3)), None]
+    assert [row[1:4] for row in periods] == [(n + 1, day(3 * n), end) for n, end in enumerate(ends)]

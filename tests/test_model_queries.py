@@ -2,65 +2,107 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from statistics import mean
 
+import numpy as np
+import pytest
+
+from ebbtide.jobs.predict import predict
+from ebbtide.models.classifier import DEFAULT_PARAMS
 from ebbtide.operators import cleaning, labels
 from ebbtide.operators.gates import GATES
 from ebbtide.operators.metrics import SCORE, evaluate
 from ebbtide.plans import baseline, churn, drift, features, loading, modelling
-from tests.support import assert_same_rows, by_key
+from ebbtide.plans import shop_sql as sql
+from tests.node_checks import assert_nodes_add_up
+from tests.support import assert_same_rows, by_key, run_sql
+from tests.test_feature_blocks import BLOCK_VALUES_SQL
+
+PARALLEL_QUERIES = 5
+
+
+def on_the_sample_shop(query):
+    return pytest.mark.parametrize("result", [(query, "sample")], indirect=True, ids=["sample"])
+
+
+def on_the_odd_shop(query):
+    return pytest.mark.parametrize("result", [(query, "odd")], indirect=True, ids=["odd"])
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, shop_dir, odd_dir):
+    """The queries of all selected tests. Run one by one, their fits would leave most cores idle."""
+    folders = {"sample": shop_dir, "odd": odd_dir}
+    tests = [item for item in request.session.items if item.path == request.path]
+    cases = [item.callspec.params["result"] for item in tests if "result" in item.fixturenames]
+    with ThreadPoolExecutor(PARALLEL_QUERIES) as pool:
+        yield {case: pool.submit(case[0], spark, folders[case[1]]) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
 
+@pytest.fixture
+def result(request, started):
+    return started[request.param].result()
 
-def test_training_passes_every_gate(spark, shop_dir):
-    gates = sorted(modelling.train_job(spark, shop_dir).collect())
+
+@on_the_sample_shop(modelling.train_job)
+def test_training_passes_every_gate(result):
+    gates = sorted(result.collect())
     assert [(gate.check_name, gate.threshold) for gate in gates if gate.passed] == [
         (gate.check_name, gate.threshold) for gate in GATES
     ]
 
 
-def test_the_classifier_beats_the_rule_on_held_out_customers(spark, shop_dir):
-    model = evaluate(modelling.train_classifier(spark, shop_dir)).first()
+@on_the_sample_shop(modelling.train_classifier)
+def test_the_classifier_beats_the_rule_on_held_out_customers(spark, shop_dir, result):
+    model = evaluate(result).first()
     rule = baseline.baseline_metrics(spark, shop_dir).first()
     assert model.n_samples == rule.n_samples
     assert model.roc_auc > rule.roc_auc and model.pr_auc > rule.pr_auc
     assert model.brier_score < rule.brier_score
 
 
-def test_recent_activity_matters_most(spark, shop_dir):
-    ranked = by_key(modelling.feature_importance(spark, shop_dir), "importance_rank")
+@on_the_sample_shop(modelling.feature_importance)
+def test_recent_activity_matters_most(result):
+    ranked = by_key(result, "importance_rank")
     leaders = {ranked[rank].feature for rank in (1, 2, 3)}
     assert leaders & {"recency", "orders_last_90d"}
     assert "country_encoded" not in leaders
 
 
-def test_predictions_cover_and_rank_every_customer_with_history(spark, shop_dir):
-    predictions = modelling.predict_job(spark, shop_dir)
+@on_the_sample_shop(modelling.predict_job)
+def test_predictions_cover_and_rank_every_customer_with_history(spark, shop_dir, result):
     with_history = features.rfm_features(spark, shop_dir).select("customer_id")
-    assert_same_rows(predictions.select("customer_id"), with_history)
-    outcomes = predictions.join(churn.churn_labels(spark, shop_dir), "customer_id")
+    assert_same_rows(result.select("customer_id"), with_history)
+    outcomes = result.join(churn.churn_labels(spark, shop_dir), "customer_id")
     assert evaluate(outcomes).first().roc_auc > 0.85
 
 
-def test_predictions_from_raw_csv_rank_the_churners(spark, shop_dir):
-    predictions = modelling.csv_to_predictions_job(spark, shop_dir)
+@on_the_sample_shop(modelling.csv_to_predictions_job)
+def test_predictions_from_raw_csv_rank_the_churners(spark, shop_dir, result):
     churned = labels.churn_labels(cleaning.dated_history(loading.load_orders_csv(spark, shop_dir)))
-    assert evaluate(predictions.join(churned, "customer_id")).first().roc_auc > 0.85
+    assert evaluate(result.join(churned, "customer_id")).first().roc_auc > 0.85
 
 
-def test_the_forecast_expects_the_long_absent_to_stay_away(spark, shop_dir):
-    scores = modelling.forecast_scores(spark, shop_dir).collect()
+@on_the_sample_shop(modelling.forecast_scores)
+def test_the_forecast_expects_the_long_absent_to_stay_away(result):
+    scores = result.collect()
     absent = mean(row[SCORE] for row in scores if row.recency > 90)
     recent = mean(row[SCORE] for row in scores if row.recency <= 30)
     assert absent - recent > 0.3
 
 
-def test_earlier_models_would_have_beaten_the_rule(spark, shop_dir):
-    periods = by_key(modelling.out_of_time_backtest(spark, shop_dir), "period_no")
+@on_the_sample_shop(modelling.out_of_time_backtest)
+def test_earlier_models_would_have_beaten_the_rule(result):
+    periods = by_key(result, "period_no")
     assert all(periods[n].model_roc_auc > periods[n].rule_roc_auc for n in (1, 2, 3))
 
 
-def test_boosting_improves_without_overfitting(spark, shop_dir):
-    curve = by_key(modelling.boosting_curve(spark, shop_dir), "n_trees")
+@on_the_sample_shop(modelling.boosting_curve)
+def test_boosting_improves_without_overfitting(result):
+    curve = by_key(result, "n_trees")
     assert sorted(curve) == list(range(10, 201, 10))
     assert curve[200].train_log_loss < curve[10].train_log_loss
     assert curve[200].test_log_loss < 0.6
@@ -73,22 +115,49 @@ def test_only_a_cut_by_date_can_be_told_apart(spark, shop_dir):
     assert splits["ordered"].adversarial_auc > 0.9
 
 
-def test_stored_reports_pass_their_audit(spark, odd_dir):
-    audits = by_key(modelling.report_store(spark, odd_dir), "report")
+@on_the_odd_shop(modelling.report_store)
+def test_stored_reports_pass_their_audit(result):
+    audits = by_key(result, "report")
     assert [name for name, audit in audits.items() if not audit.found] == ["best_model"]
     assert len(audits) == 11 and all(audit.unchanged for audit in audits.values())
 
 
-def test_requests_with_history_are_scored(spark, odd_dir):
-    answers = modelling.stream_request_scoring(spark, odd_dir)
+@on_the_odd_shop(modelling.stream_request_scoring)
+def test_requests_with_history_are_scored(spark, odd_dir, result):
     with_history = features.request_features(spark, odd_dir).select("request_id")
-    assert_same_rows(answers.where("scored").select("request_id"), with_history)
+    assert_same_rows(result.where("scored").select("request_id"), with_history)
 
 
-def test_tuning_finds_a_useful_model(spark, shop_dir):
-    trials = by_key(modelling.tune_job(spark, shop_dir), "trial")
+@on_the_sample_shop(modelling.tune_job)
+def test_tuning_finds_a_useful_model(result):
+    trials = by_key(result, "trial")
     assert sorted(trials) == list(range(1, 31))
     assert {trial.folds_scored for trial in trials.values()} == {3}
     assert {trial.l1_penalty for trial in trials.values()} == {0, 0.1, 0.5}
     (best,) = [trial for trial in trials.values() if trial.is_best]
     assert best.mean_roc_auc == max(trial.mean_roc_auc for trial in trials.values()) > 0.6
+
+
+def test_the_refit_counts_every_row_in_every_tree_and_can_score(
+    spark, shop_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(modelling, "scratch_folder", lambda *_: str(tmp_path))
+    nodes = modelling.full_refit_job(spark, shop_dir)
+    rows = run_sql(sql.with_features(sql.labelled(sql.SNAPSHOT_CUSTOMERS)), shop_dir).to_pandas()
+    log_odds = assert_nodes_add_up(nodes, rows, replace(DEFAULT_PARAMS, row_share=1.0))
+
+    expected = rows.assign(chance=1 / (1 + np.exp(-log_odds))).query("snapshot == 0")
+    predictions = predict(spark, shop_dir, str(tmp_path))
+    scores = dict(predictions.select("customer_id", SCORE).collect())
+    assert scores == pytest.approx(dict(zip(expected.customer_id, expected.chance)), abs=1e-6)
+    outcomes = predictions.join(churn.churn_labels(spark, shop_dir), "customer_id")
+    assert evaluate(outcomes).first().roc_auc > 0.85
+
+
+@on_the_sample_shop(modelling.custom_features_job)
+def test_added_features_are_used_and_keep_the_quality(shop_dir, result):
+    expected = run_sql(BLOCK_VALUES_SQL, shop_dir)
+    assert_same_rows(result.where("split_name = 'train'").select(expected.column_names), expected)
+    quality = evaluate(result.where("split_name = 'test' AND snapshot = 0")).first()
+    assert quality.roc_auc > 0.85 and quality.n_samples == result.count() - expected.num_rows
+    assert 0 < result.first().added_importance < 1

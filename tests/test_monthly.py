@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from ebbtide.operators.as_known import known_orders
 from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.quantiles import cumulative_percentiles
 from ebbtide.plans import shop
+from ebbtide.session import concurrently
 from ebbtide.sources.schemas import DELIVERED_ORDERS
 from ebbtide.sources.tables import read_table
 from tests.odd_shop import LATEST
@@ -81,8 +83,8 @@ def test_scans_and_shuffles_do_not_grow_with_the_cutoffs(spark, shop_dir, capsys
 
 def test_twelve_single_calls_equal_one_call_of_twelve(spark, score, tmp_path):
     at_once = score("at once", CUTOFFS)
-    for cutoff in CUTOFFS:
-        latest = score("one by one", [cutoff])
+    concurrently(spark, [partial(score, "one by one", [cutoff]) for cutoff in CUTOFFS[:-1]])
+    latest = score("one by one", CUTOFFS[-1:])
     assert_same_rows(latest, at_once.where(f"cutoff = '{CUTOFFS[-1]}'"))
     assert_same_rows(read_runs(spark, str(tmp_path / "one by one")), at_once)
 
