@@ -89,9 +89,10 @@ class KnownOrders:
         narrow = self.orders.select(*kept, F.lit(len(self.caps) - 1).alias("last_run"))
         is_hot, moment = F.col("customer_id").isin(list(hot)), F.col("order_date")
         only_run = [F.col("run").alias(name) for name in ("first_run", "last_run")]
+        day = [moment.cast("date"), segment_number("order_date", edges).alias("segment")]
         hot_days = (
             in_each_run(narrow.where(is_hot))
-            .groupBy("customer_id", "run", moment.cast("date"), segment_number("order_date", edges))
+            .groupBy("customer_id", "run", *day)
             .agg(F.struct(*order_sums()).alias("day"))
             .select("customer_id", F.col("day.first_order").alias("order_date"), "day", *only_run)
         )
