@@ -27,6 +27,7 @@ from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
 from ebbtide.models.classifier import OneTask
 from ebbtide.operators.datasets import DatasetSpec
+from ebbtide.operators.features import DEFAULT_FEATURES
 from ebbtide.operators.runs import valid_scores
 from ebbtide.plans import catalog
 from ebbtide.session import build_session
@@ -139,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--gate", **gate)
 
     option = command("backfill", _backfill)
+    option("--block", **block)
     option("--cutoff", **moment, action="append", help="default: the last twelve month starts")
     option("--redo", action="store_true", help="also replace cutoffs that are complete")
 
@@ -241,7 +243,8 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Store the feature matrix at past cutoffs."""
     inputs = load_inputs(spark, args.input, args.output)
-    backfill_features(inputs, args.output, args.cutoff, redo=args.redo)
+    spec = DEFAULT_FEATURES.with_blocks(spark, args.block)
+    backfill_features(inputs, args.output, args.cutoff, spec, args.redo)
 
 
 def _monthly(spark: SparkSession, args: Arguments) -> None:

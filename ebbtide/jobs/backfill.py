@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.timestamps import latest_month_starts
 from ebbtide.jobs.inputs import Inputs
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
-from ebbtide.storage import exists, join_path, write_text
+from ebbtide.storage import exists, join_path, read_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,14 @@ def backfill_features(
 ) -> DataFrame:
     """Fill ``output_dir/features`` at ``cutoffs`` and return their rows as stored.
 
-    The default cutoffs are the last twelve month starts. Those already complete are skipped
-    unless ``redo`` is set. The rest are computed in one pass, and each replaces only its own
-    partition.
+    The default cutoffs are the last twelve month starts. Those already complete with the same
+    features are skipped unless ``redo`` is set. The rest are computed in one pass, and each
+    replaces only its own partition.
     """
     spark, table = inputs.customers.sparkSession, join_path(output_dir, "features")
     if cutoffs is None:
         cutoffs = latest_month_starts(inputs.history.latest, BACKFILL_MONTHS)
-    pending = [cutoff for cutoff in cutoffs if redo or not _is_complete(spark, table, cutoff)]
+    pending = [at for at in cutoffs if redo or _stored_features(spark, table, at) != spec.names]
     log.info("backfilling %d of %d cutoffs", len(pending), len(cutoffs))
 
     rows = inputs.features_at(pending, spec)
@@ -58,12 +58,14 @@ def _replace_partitions(
         # A dynamic overwrite leaves alone the partitions that it has no rows for.
         if earliest_order is None or cutoff <= earliest_order:
             rows.limit(0).write.parquet(_partition(table, cutoff), mode="overwrite")
-        write_text(rows.sparkSession, join_path(_partition(table, cutoff), _MARKER))
+        marker = join_path(_partition(table, cutoff), _MARKER)
+        write_text(rows.sparkSession, marker, " ".join(rows.columns[2:]))
 
 
 def _partition(table: str, cutoff: datetime) -> str:
     return join_path(table, f"as_of={cutoff:%Y%m%d%H%M%S%f}")
 
 
-def _is_complete(spark: SparkSession, table: str, cutoff: datetime) -> bool:
-    return exists(spark, join_path(_partition(table, cutoff), _MARKER))
+def _stored_features(spark: SparkSession, table: str, cutoff: datetime) -> list[str]:
+    marker = join_path(_partition(table, cutoff), _MARKER)
+    return read_text(spark, marker).split() if exists(spark, marker) else []

@@ -92,7 +92,8 @@ class ReleaseStore:
     def releases(self) -> list[Release]:
         """All releases, numbered from 1 in the order in which they were first published."""
         versions = VersionedFolder(self.spark, self.folder)
-        folders = dict.fromkeys(versions.paths(version)[_PART] for version in versions.history())
+        named = (versions.paths(version).get(_PART) for version in versions.history())
+        folders = dict.fromkeys(filter(None, named))
         return [Release(self.spark, *numbered) for numbered in enumerate(folders, 1)]
 
     def current(self) -> Release | None:

@@ -9,6 +9,7 @@ one aggregate builds and one broadcast join probes, all in generated code.
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -33,17 +34,25 @@ def bloom_semi_join(
     million keys the filter stops growing and lets more pass, and once it would be too full to be
     worth its broadcast, all rows do. The cohort is read twice, so it should be stored.
     """
+    return bloom_split(rows, cohort, key, max_blocks)[0]
+
+
+def bloom_split(
+    rows: DataFrame, cohort: DataFrame, key: str, max_blocks: int = MAX_BLOCKS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`bloom_semi_join`, and all others, which are surely not in the cohort."""
     members = cohort.select(F.col(key).cast(rows.schema[key].dataType)).dropna()
     size = members.count()
     if size > max_blocks * _MOST_KEYS_PER_BLOCK:
-        return rows
+        return rows, rows.limit(0)
     block = F.pmod(F.xxhash64(key), min(math.ceil((size + 1) / _KEYS_PER_BLOCK), max_blocks))
-    bits = {f"_word_{word}": _bit(key, word) for word in range(_WORDS)}
+    number = f"_block_{uuid.uuid4().hex[:8]}"
+    bits = {f"{number}_{word}": _bit(key, word) for word in range(_WORDS)}
     words = [F.bit_or(bit).alias(name) for name, bit in bits.items()]
-    blocks = members.groupBy(block.alias("_block")).agg(*words)
+    blocks = F.broadcast(members.groupBy(block.alias(number)).agg(*words))
     are_set = (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items())
-    is_member = reduce(and_, are_set, block == F.col("_block"))
-    return rows.join(F.broadcast(blocks), is_member, "left_semi")
+    is_member = reduce(and_, are_set, block == F.col(number))
+    return rows.join(blocks, is_member, "left_semi"), rows.join(blocks, is_member, "left_anti")
 
 
 def _bit(key: str, word: int) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import timestamp, whole_days
 from ebbtide.jobs import layout
+from ebbtide.jobs.backfill import backfill_features
+from ebbtide.jobs.inputs import Inputs
 from ebbtide.jobs.predict import predict
 from ebbtide.jobs.train import train
 from ebbtide.jobs.tune import tune
@@ -18,6 +20,7 @@ from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.trees import BoostingParams
 from ebbtide.operators.as_known import known_orders
 from ebbtide.operators.blocks import MissingFeatures, basket_features, contract_features
+from ebbtide.operators.cleaning import clean_history
 from ebbtide.operators.datasets import DEFAULT_DATASET, labelled_dataset, training_data
 from ebbtide.operators.features import DEFAULT_FEATURES, feature_snapshots
 from ebbtide.operators.risk import as_predictions
@@ -111,6 +114,14 @@ def test_every_snapshot_gets_the_values_of_its_own_cutoff(spark, odd_dir):
     assert_same_rows(rows.select(expected.column_names), expected)
 
 
+def test_a_backfill_redoes_the_cutoffs_that_lack_an_added_feature(spark, tmp_path):
+    history = clean_history(orders_frame(spark, [(1, day(0), 1.0)] * 2))
+    inputs = Inputs(history, customers_frame(spark, []))
+    backfill = partial(backfill_features, inputs, str(tmp_path), [day(5)])
+    backfill()
+    assert backfill(DEFAULT_FEATURES.with_blocks(spark, [careless])).first()[-2:] == (2, 5)
+
+
 def test_added_features_are_tuned_trained_saved_reported_and_scored(spark, odd_dir, tmp_path):
     output, blocks, cutoffs = str(tmp_path), [careless, basket_features], set()
 
