@@ -230,10 +230,10 @@ def _section_windows(
         for place in shown:
             opener, closer = template.markers(turns[place].role)
             text, start = template.escape(turns[place].text), size + len(opener)
-            if place >= first and is_learned[place]:
-                spans.append((start, start + len(text)))
             parts += [opener, text, closer]
             size = start + len(text) + len(closer)
+            if place >= first and is_learned[place]:
+                spans.append((start, size if template.learn_closers else start + len(text)))
         n_tokens = 1 + through[pinned] + through[end] - through[history]
         counts = (turns[first].position, end - first, len(shown) - (end - first), n_tokens)
         yield turns[first].conv_id, *counts, "".join(parts), spans, turns[end - 1].is_last

@@ -30,11 +30,14 @@ class ChatTemplate:
         begin: the start of a window.
         roles: what opens and closes a turn of each role.
         other: for any other role, what comes before its name, before its text and after that.
+        learn_closers: whether the loss mask also covers the marker that closes a learned turn,
+            which teaches a model to stop.
     """
 
     begin: str = "<s>"
     roles: Mapping[str, tuple[str, str]] = field(default_factory=_ROLE_MARKERS.copy)
     other: tuple[str, str, str] = ("[ROLE]", "[SAYS]", "[/ROLE]")
+    learn_closers: bool = False
 
     def __post_init__(self):
         openers = [self.begin, self.other[0], *(opener for opener, _ in self.roles.values())]

@@ -103,8 +103,15 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_tokens(spark: SparkSession, folder: str, start: int, count: int) -> np.ndarray:
-    """``count`` ids from position ``start`` of the whole stream, decoding only their blocks."""
+def read_tokens(
+    spark: SparkSession, folder: str, start: int, count: int, max_count: int = 1 << 24
+) -> np.ndarray:
+    """``count`` ids from position ``start`` of the whole stream, decoding only their blocks.
+
+    They are gathered in this process, so asking for more than ``max_count`` is an error.
+    """
+    if count > max_count:
+        raise ValueError(f"{count} ids are too many to gather; use read_token_store")
     header = read_header(spark, folder)
     code, block, stop = HuffmanCode(header.code_lengths), header.block_tokens, start + count
     wanted = F.lit(False)

@@ -130,6 +130,13 @@ def test_a_later_window_repeats_the_system_turn_and_history_outside_the_mask(spa
     assert [row.learned for row in sorted(read_windows(windows).collect())] == ["bd", "f"]
 
 
+def test_the_mask_can_cover_other_roles_and_closing_markers(spark):
+    turns = turn_table(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "</s>"), (1, 2, "x", "c")])
+    choices = {"template": ChatTemplate(learn_closers=True), "learned_roles": ["assistant", "x"]}
+    (window,) = format_conversations(turns, word_encoder(spark, 0), **choices).collect()
+    assert [window.text[slice(*span)] for span in window.loss_spans] == ["<\\/s></s>", "c[/ROLE]"]
+
+
 @pytest.mark.parametrize("budget", [Budget(), Budget(60, 3, 30, 2), Budget(25, 9, 25, 1)])
 def test_windows_equal_those_chosen_turn_by_turn(spark, budget):
     rows = [*made_up_turns(1, [*range(1, 30), 400]), *ODD_TURNS]

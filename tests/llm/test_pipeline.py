@@ -58,3 +58,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [("toxicity", 11), ("line_dedup", 11), ("simhash_near_dedup", 7), ("best_fit_packing", 11)],
+)
+def test_a_stage_on_its_own_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, n_rows):
+    write_folder(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()) == n_rows
+
+
+def test_mixing_a_single_source_takes_every_odd_row_once(spark, tmp_path):
+    write_folder(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumn("source", F.col("lang"))
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    assert in_any_order(mixed.select("doc_id", "text")) == in_any_order(ODD_ROWS)
