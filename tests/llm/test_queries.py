@@ -14,7 +14,7 @@ import pytest
 from ebbtide.llm import queries
 from ebbtide.llm.html_extraction import extract_articles
 from ebbtide.llm.packing import Capacity
-from tests.llm.corpora import in_any_order, token_ids, words
+from tests.llm.corpora import token_ids, words
 from tests.llm.test_packing import checked_sequences, plain_pieces
 from tests.llm.test_simhash import plain_result
 from tests.support import assert_same_rows, run_sql
