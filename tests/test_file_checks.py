@@ -5,7 +5,6 @@ from __future__ import annotations
 import gzip
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
