@@ -23,8 +23,9 @@ class BlockIndex:
         rows = np.arange(self.n_blocks * block_rows).reshape(-1, block_rows)
         # The last block is filled up with its last vector, which leaves its maxima as they are.
         self._is_real, rows = rows < len(ids), np.minimum(rows, len(ids) - 1)
-        self._ids, self._forward = ids[rows], vectors[rows]
-        self._maxima = term_maxima(self._forward)
+        self._ids, self._maxima = ids[rows], term_maxima(vectors[rows])
+        # Gathering blocks is most of the work, so they are held in as few bytes as possible.
+        self._forward = narrowest(vectors)[rows]
 
     def search(
         self, query: np.ndarray, k: int, skipped_id: int | None = None, kth: int = LOWEST
@@ -40,9 +41,12 @@ class BlockIndex:
         while visited < len(order) and bounds[order[visited]] >= kth:
             blocks = order[visited : visited + run]
             blocks = blocks[bounds[blocks] >= kth]
-            found = as_long(self._forward[blocks].reshape(-1, len(query)) @ query)
-            found_ids = self._ids[blocks].ravel()
-            matter = (found >= kth) & self._is_real[blocks].ravel() & (found_ids != skipped_id)
+            rows = self._forward.take(blocks, axis=0).reshape(-1, len(query))
+            found = as_long(rows.astype(query.dtype) @ query)
+            high = np.flatnonzero(found >= kth)
+            places = blocks[high // self._ids.shape[1]], high % self._ids.shape[1]
+            found, found_ids = found[high], self._ids[places]
+            matter = self._is_real[places] & (found_ids != skipped_id)
 
             ids, scores = np.append(ids, found_ids[matter]), np.append(scores, found[matter])
             best = np.lexsort((ids, ~scores))[:k]
@@ -81,6 +85,11 @@ def similarity_order(vectors: np.ndarray, block_rows: int) -> np.ndarray:
     return order
 
 
+def narrowest(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest signed type that holds them."""
+    return vectors.astype(np.min_scalar_type(min(int(vectors.min()), ~int(vectors.max()))))
+
+
 def exact_matrices(*matrices: np.ndarray) -> list[np.ndarray]:
     """Integer matrices at one width, in the fastest type in which their products are exact."""
     width = max(matrix.shape[1] for matrix in matrices)

@@ -29,6 +29,7 @@ from ebbtide.llm.block_index import (
     BlockIndex,
     as_long,
     exact_matrices,
+    narrowest,
     similarity_order,
     term_maxima,
     term_weights,
@@ -81,7 +82,7 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, block_rows: int = 8, shard_rows: int = 32_768
+        cls, vectors: DataFrame, block_rows: int = 16, shard_rows: int = 32_768
     ) -> VectorIndex:
         """Renumber the vectors by similarity, and cut that order into shards and blocks.
 
@@ -157,7 +158,7 @@ def top_k_search(
     vectors: DataFrame,
     k: int = 20,
     skip_own_id: bool = True,
-    block_rows: int = 8,
+    block_rows: int = 16,
     tile_shape: tuple[int, int] = (32_768, 32_768),
 ) -> DataFrame:
     """Each query's ``k`` highest inner products with ``vectors``, or all if there are fewer.
@@ -208,8 +209,7 @@ def _build(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]
     rows = pa.Table.from_batches(list(batches)).sort_by("number")
     vectors = _matrix(rows["vector"])
     order, highest, lowest = similarity_order(vectors, block_rows), vectors.max(0), vectors.min(0)
-    narrowest = np.min_scalar_type(min(lowest.min(), ~highest.max()))
-    content = rows["vec_id"].to_numpy()[order], vectors[order].astype(narrowest)
+    content = rows["vec_id"].to_numpy()[order], narrowest(vectors[order])
     mean = np.rint(vectors.mean(axis=0).clip(-(2**62), 2**62)).astype(np.int64)
     yield {
         "shard": rows["shard"][:1],
