@@ -25,6 +25,7 @@ from ebbtide.functions.literals import translate
 from ebbtide.llm.cuckoo import CuckooFilter, FilterFull
 from ebbtide.llm.frames import private
 from ebbtide.llm.text import chunks, ids_and_texts, text_or_empty, utf8
+from ebbtide.operators.bloom import bloom_split
 from ebbtide.operators.joins import broadcast_if_small, salted_left_join
 from ebbtide.operators.skew import hot_keys, piece_count
 from ebbtide.storage import join_path, materialize, read_text, require, write_text
@@ -132,15 +133,18 @@ class LineIndex:
         salts = hot_keys(self.holders, "high")
         shared = self.counts.where(F.col("refs") > 1).withColumnRenamed("low", "shared_low")
         doc_id, keys, result = private("doc_id"), private("keys"), private("result")
-        lost = (
+        lost = materialize(
             salted_left_join(self._maybe_shared(docs, salts), shared, "high", salts)
             .where((F.col("low") == F.col("shared_low")) & (F.col("doc_id") > F.col("owner")))
             .groupBy(F.col("doc_id").alias(doc_id))
             .agg(F.collect_set("low").alias(keys))
         )
         rewrite = F.arrow_udf(_drop_lines, "text string, n_lines long, n_dropped long")
+        # Only the texts that may lose a line are shuffled.
+        losing, whole = bloom_split(docs, lost.withColumnRenamed(doc_id, "doc_id"), "doc_id")
         return (
-            docs.join(lost, F.col("doc_id") == F.col(doc_id), "left")
+            losing.join(lost, F.col("doc_id") == F.col(doc_id), "left")
+            .unionByName(whole, allowMissingColumns=True)
             .withColumn(result, rewrite(text_or_empty(), keys))
             .withColumns({name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")})
             .drop(doc_id, keys, result)
