@@ -2,7 +2,7 @@
 
 Unlike a delivery, which replaces a table whole or not at all, an intake loads the files that are
 sound and sets the others aside by name. It keeps a ledger of every file that it has seen, so a run
-reads only the files that are new or have changed, and a mended file takes the place of the old one.
+reads only the files that are new or have changed, and the last sound version of each counts.
 
 A run writes its rows to a folder of its own and its ledger entries last. Rows count only through
 the ledger, so a run that fails changes nothing, and one that is repeated adds nothing.
@@ -14,7 +14,6 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.literals import small_table
 from ebbtide.operators.joins import broadcast_if_small
 from ebbtide.operators.merging import newest
-from ebbtide.sources.incremental import MergedTable
+from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.inspection import InspectedFile, inspect_files
 from ebbtide.sources.raw_csv import is_stray_header, lines_of, parse_lines, source_url
 from ebbtide.sources.schemas import Table
@@ -57,14 +56,14 @@ class FileIntake:
 
         A file that lacks a column, has it twice or with another type, has a second header or cannot
         be opened is set aside whole. Of a sound CSV file, only malformed lines are. Repeated rows
-        are all stored, and a file that has vanished from ``location`` keeps its rows.
+        are all stored. A loaded file that vanishes, or comes again faulty, keeps its rows.
         """
         ledger = self._ledger()
         listed = self.spark.read.load(
             require(self.spark, location, "delivered files"), "binaryFile", recursiveFileLookup=True
         )
         listed = listed.select(source_url(), "length", "modificationTime").toDF(*_IDENTITY)
-        fresh = materialize(listed.join(ledger.read(), _IDENTITY, "left_anti"))
+        fresh = materialize(listed.join(self.files(), _IDENTITY, "left_anti"))
         urls = fresh.select("source_file").toArrow()["source_file"].to_pylist()
         if not urls:
             return
@@ -74,14 +73,14 @@ class FileIntake:
 
         entries = fresh.withColumns({"load_no": F.lit(load_no).cast("long"), "load": F.lit(load)})
         ledger.add(entries.join(self._account(files, load), "source_file"), load_no)
-        added = ledger.versions().where(F.col("load") == load)
+        added = ledger.read().where(F.col("load") == load)
         sums = [F.count("*"), F.sum("rows_loaded"), F.sum("rows_set_aside")]
         for totals in added.groupBy("problem").agg(*sums).collect():
             log.info("problem %s: %d files, %d rows loaded, %d set aside", *totals)
 
     def files(self) -> DataFrame:
-        """A row per ``source_file``: its problem if any, and its rows loaded and set aside."""
-        return self._ledger().read()
+        """Each ``source_file`` as last seen: any problem, and its rows loaded and set aside."""
+        return _latest(self._ledger().read())
 
     def read(self) -> DataFrame:
         """The stored rows, with the declared columns and types and their ``source_file``."""
@@ -91,10 +90,9 @@ class FileIntake:
         """The malformed lines of the files that were loaded, each with its ``reason``."""
         return self._current().where(F.isnotnull("reason")).select("source_file", "line", "reason")
 
-    def _ledger(self) -> MergedTable:
-        folder, key = join_path(self.folder, "_ledger"), ["source_file"]
-        latest = partial(newest, key=key, order=["load_no"])
-        return MergedTable(self.spark, folder, _LEDGER, key, latest)
+    def _ledger(self) -> AppendedTable:
+        """Superseded entries stay in it, since they say which stored rows no longer count."""
+        return AppendedTable(self.spark, join_path(self.folder, "_ledger"), _LEDGER)
 
     @property
     def _stored_schema(self) -> str:
@@ -142,11 +140,15 @@ class FileIntake:
 
     def _current(self) -> DataFrame:
         """All that is stored, but for files that were replaced or found faulty while being read."""
-        entries, key = self._ledger().versions(), ["source_file", "load"]
-        accepted = self.files().where(F.isnull("problem"))
+        entries, key = self._ledger().read(), ["source_file", "load"]
+        accepted = _latest(entries.where(F.isnull("problem")))
         stored = self._stored([row.load for row in accepted.select("load").distinct().collect()])
         was_read = F.isnull("problem") | (F.col("problem") == "second_header")
         hidden = entries.where(was_read).join(accepted, key, "left_anti").select(key)
         if hidden.isEmpty():
             return stored
         return stored.join(broadcast_if_small(hidden), key, "left_anti")
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    return newest(entries, ["source_file"], ["load_no"])

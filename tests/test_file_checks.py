@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -183,6 +184,8 @@ def test_an_intake_reads_only_new_or_changed_files_and_survives_a_failure(
         return sorted(row.order_id for row in read_table(spark, str(tmp_path), ORDERS).collect())
 
     intake = FileIntake(spark, str(tmp_path / "shop_orders.intake"), ORDERS)
+    soon_merged = partial(incremental.AppendedTable, merge_width=2)
+    monkeypatch.setattr("ebbtide.sources.intake.AppendedTable", soon_merged)
     load(a=orders(1, 1), b=orders(2, 3, quantity=pa.string()), c=backwards(orders(4)))
     load()
     assert stored() == [1, 1, 4]
@@ -194,7 +197,9 @@ def test_an_intake_reads_only_new_or_changed_files_and_survives_a_failure(
     assert stored() == [1, 1, 4]
     load()
     assert stored() == [1, 1, 2, 3, 5, 6, 7]
-    assert {name: file.load_no for name, file in by_name(intake.files()).items()} == {
-        "a": 1,
-        **dict.fromkeys("bcd", 2),
-    }
+
+    load(d=b"cut short")
+    assert stored() == [1, 1, 2, 3, 5, 6, 7]
+    files = by_name(intake.files())
+    assert [files[name].load_no for name in "abcd"] == [1, 2, 2, 3]
+    assert files["d"].problem == "unreadable_file"
