@@ -1,4 +1,4 @@
-"""Backfill of a stored feature table, partitioned by cutoff and restartable after a stop."""
+"""A stored feature table with a versioned part per cutoff, restartable after a stop."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.timestamps import latest_month_starts
 from ebbtide.jobs.inputs import Inputs
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec
+from ebbtide.sources.versions import VersionedFolder, current_parts
 from ebbtide.storage import exists, join_path, read_text, write_text
 
 log = logging.getLogger(__name__)
@@ -30,13 +31,14 @@ def backfill_features(
     """Fill ``output_dir/features`` at ``cutoffs`` and return their rows as stored.
 
     The default cutoffs are the last twelve month starts. Those already complete with the same
-    features are skipped unless ``redo`` is set. The rest are computed in one pass, and each
-    replaces only its own partition.
+    features are skipped unless ``redo`` is set. The rest are computed in one pass, and replace
+    only their own parts: all of them or, after a failure, none.
     """
     spark, table = inputs.customers.sparkSession, join_path(output_dir, "features")
     if cutoffs is None:
         cutoffs = latest_month_starts(inputs.history.latest, BACKFILL_MONTHS)
-    pending = [at for at in cutoffs if redo or _stored_features(spark, table, at) != spec.names]
+    stored = {} if redo else current_parts(spark, table)
+    pending = [at for at in cutoffs if _features_in(spark, stored.get(_part(at))) != spec.names]
     log.info("backfilling %d of %d cutoffs", len(pending), len(cutoffs))
 
     rows = inputs.features_at(pending, spec)
@@ -44,28 +46,36 @@ def backfill_features(
     if not cutoffs:
         return rows
     if pending:
-        _replace_partitions(rows, table, pending, inputs.history.earliest)
-    return spark.read.schema(rows.schema).parquet(*{_partition(table, c) for c in cutoffs})
+        _replace_parts(rows, table, pending)
+    stored = current_parts(spark, table)
+    return spark.read.schema(rows.schema).parquet(*{stored[_part(at)] for at in cutoffs})
 
 
-def _replace_partitions(
-    rows: DataFrame, table: str, cutoffs: Sequence[datetime], earliest_order: datetime | None
-) -> None:
+def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows of all complete cutoffs. A feature that was added later is null in earlier ones."""
+    table = join_path(output_dir, "features")
+    complete = [path for path in current_parts(spark, table).values() if _features_in(spark, path)]
+    if not complete:
+        raise FileNotFoundError(f"No backfilled features at {table}")
+    return spark.read.parquet(*complete, mergeSchema=True)
+
+
+def _replace_parts(rows: DataFrame, table: str, cutoffs: Sequence[datetime]) -> None:
     as_of = F.rpad(F.regexp_replace(F.col("cutoff").cast("string"), "[^0-9]", ""), 20, "0")
-    writer = rows.withColumn("as_of", as_of).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite", partitionBy="as_of")
-    for cutoff in cutoffs:
-        # A dynamic overwrite leaves alone the partitions that it has no rows for.
-        if earliest_order is None or cutoff <= earliest_order:
-            rows.limit(0).write.parquet(_partition(table, cutoff), mode="overwrite")
-        marker = join_path(_partition(table, cutoff), _MARKER)
-        write_text(rows.sparkSession, marker, " ".join(rows.columns[2:]))
+    with VersionedFolder(rows.sparkSession, table).update() as draft:
+        draft.write_parts(rows.withColumn("as_of", as_of).write.format("parquet"), "as_of")
+        for name in map(_part, cutoffs):
+            if name not in draft.parts:
+                rows.limit(0).write.parquet(draft.new_part(name))
+            marker = join_path(table, draft.parts[name], _MARKER)
+            write_text(rows.sparkSession, marker, " ".join(rows.columns[2:]))
 
 
-def _partition(table: str, cutoff: datetime) -> str:
-    return join_path(table, f"as_of={cutoff:%Y%m%d%H%M%S%f}")
+def _part(cutoff: datetime) -> str:
+    return f"as_of={cutoff.year:04d}{cutoff:%m%d%H%M%S%f}"
 
 
-def _stored_features(spark: SparkSession, table: str, cutoff: datetime) -> list[str]:
-    marker = join_path(_partition(table, cutoff), _MARKER)
-    return read_text(spark, marker).split() if exists(spark, marker) else []
+def _features_in(spark: SparkSession, part: str | None) -> list[str]:
+    if part is None or not exists(spark, marker := join_path(part, _MARKER)):
+        return []
+    return read_text(spark, marker).split()

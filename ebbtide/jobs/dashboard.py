@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def build_dashboard(
 
     The score log is read from ``scores_dir``, such as the scoring job's output folder, or else
     from ``input_dir``. A run too recent for its outcome to be known has counts but no metrics,
-    curves or gates.
+    curves or gates. All ten reports change in one switch, so the panels never disagree.
     """
     logged = runs.valid_scores(read_table(spark, scores_dir or input_dir, SCORE_LOG))
     scores, history, customers = concurrently(
@@ -48,10 +48,6 @@ def build_dashboard(
     )
     outcomes = runs.judged_scores(scores, history, period_days)
     store = ReportStore(spark, join_path(output_dir, "dashboard"))
-
-    def save(name: str, build: Callable[[], DataFrame]) -> None:
-        store.save(name, build())
-
     panels = {
         "comparison": partial(runs.compare_with_rule, outcomes, period_days),
         "metrics": partial(runs.run_metrics, outcomes),
@@ -62,11 +58,15 @@ def build_dashboard(
         "category_counts": partial(segments.category_counts, customers),
         "category_summary": partial(segments.category_summary, outcomes, customers, RUN),
     }
-    concurrently(spark, [partial(save, *panel) for panel in panels.items()])
+    with store.saving() as save:
+
+        def build(name: str) -> DataFrame:
+            return save(name, panels[name]())
 
-    metrics, comparison = store.load("metrics"), store.load("comparison")
-    gates = runs.run_gates(outcomes, metrics, comparison, customers, thresholds)
-    store.save_all({"gates": gates, "headline": headline_figures(scores, metrics)})
+        comparison, metrics, *_ = concurrently(spark, [partial(build, name) for name in panels])
+        gates = runs.run_gates(outcomes, metrics, comparison, customers, thresholds)
+        derived = {"gates": gates, "headline": headline_figures(scores, metrics)}
+        concurrently(spark, [partial(save, *named) for named in derived.items()])
     return store.load("headline")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.sources.reports import ReportStore
-from ebbtide.sources.versions import replacing
+from ebbtide.sources.versions import replacing, together
 from ebbtide.storage import join_path
 
 BEST_PARAMS_REPORT = "best_params"
@@ -37,7 +37,7 @@ def reports(spark: SparkSession, output_dir: str) -> ReportStore:
 def save_together(
     spark: SparkSession, output_dir: str, model: ChurnModel, about_it: Mapping[str, DataFrame]
 ) -> None:
-    """Replace the model and some reports, neither before all files of both are written."""
-    with replacing(spark, model_folder(output_dir)) as location:
+    """Replace the model and some reports in one switch, so that they always match."""
+    with together(), replacing(spark, model_folder(output_dir)) as location:
         model.write(spark, location)
         reports(spark, output_dir).save_all(about_it)

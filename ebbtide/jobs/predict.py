@@ -2,7 +2,8 @@
 
 Each scoring leaves two things in the output folder. ``predictions`` is what the retention team
 acts on, and is replaced every time. The score log keeps every run, so that the dashboard can
-judge it once its churn period has passed.
+judge it once its churn period has passed. Both change in one switch, so no prediction is ever acted
+on that the log does not hold.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ebbtide.operators.risk import as_predictions
 from ebbtide.sources.csv_folders import read_csv, write_csv
 from ebbtide.sources.schemas import PREDICTIONS
 from ebbtide.sources.score_log import log_scores
+from ebbtide.sources.versions import together
 from ebbtide.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -63,8 +65,9 @@ def predict_with(
     scores = score_customers(model, inputs, cutoff).select("customer_id", "cutoff", SCORE)
     scores = materialize(scores)
     folder = layout.predictions_folder(output_dir)
-    write_csv(as_predictions(scores), folder, PREDICTIONS)
-    log_scores(scores.withColumn("model_name", F.lit(model_name)), output_dir)
+    with together():
+        write_csv(as_predictions(scores), folder, PREDICTIONS)
+        log_scores(scores.withColumn("model_name", F.lit(model_name)), output_dir)
 
     predictions = read_csv(scores.sparkSession, folder, PREDICTIONS)
     log_risk_buckets(predictions)

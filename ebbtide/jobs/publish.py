@@ -14,7 +14,7 @@ from ebbtide.session import concurrently
 from ebbtide.sources.csv_folders import csv_writer, read_csv
 from ebbtide.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from ebbtide.sources.score_log import read_run_predictions, write_run_predictions
-from ebbtide.sources.versions import replacing
+from ebbtide.sources.versions import replacing, together
 from ebbtide.storage import join_path
 
 STAR_TABLES = (ORDERS, CUSTOMERS, PRODUCTS)
@@ -34,9 +34,9 @@ def publish_runs(scores: DataFrame, output_dir: str) -> DataFrame:
 def export_star(
     orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str
 ) -> None:
-    """Replace the three tables' CSV folders, once all are written, with their declared columns."""
+    """Replace the three tables' CSV folders in one switch, with their declared columns."""
     spark, writes = orders.sparkSession, []
-    with ExitStack() as pending:
+    with together(), ExitStack() as pending:
         for rows, table in zip((orders, customers, products), STAR_TABLES):
             location = pending.enter_context(replacing(spark, join_path(output_dir, table.name)))
             writes.append(partial(csv_writer(rows.select(*table.columns)).save, location))

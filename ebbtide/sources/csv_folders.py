@@ -23,7 +23,7 @@ from ebbtide.sources.inspection import (
     require_sound,
 )
 from ebbtide.sources.schemas import Table
-from ebbtide.sources.versions import replacing, require_content
+from ebbtide.sources.versions import replacing, require_table
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -51,7 +51,7 @@ def write_csv(rows: DataFrame, folder: str, table: Table) -> None:
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a folder in this module's dialect, after checking the header of every file."""
-    urls = list_files(spark, require_content(spark, folder, f"{table.name} files"))
+    urls = list_files(spark, require_table(spark, folder, f"{table.name} files"))
     return read_csv_files(spark, require_sound(inspect_files(spark, urls, table, "csv")), table)
 
 

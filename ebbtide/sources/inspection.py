@@ -104,7 +104,7 @@ class FaultyFiles(ValueError):
         self.files = files
 
 
-def list_files(spark: SparkSession, location: str) -> list[str]:
+def list_files(spark: SparkSession, location: str | list[str]) -> list[str]:
     """The URLs of all data files at or below ``location``, without reading any."""
     return spark.read.text(location, recursiveFileLookup=True).inputFiles()
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -48,14 +49,24 @@ class ReportStore:
 
     def save_all(self, reports: Mapping[str, DataFrame]) -> None:
         """Write several reports side by side. Unless all succeed, the earlier ones all stay."""
+        with self.saving() as save:
+            concurrently(self.spark, [partial(save, *named) for named in reports.items()])
 
-        def write(report: DataFrame, path: str) -> None:
+    @contextmanager
+    def saving(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """A function that writes a report by name and returns it as stored, to build others on.
+
+        Any thread may call it. All reports become current at the end of the block, or none does.
+        """
+
+        def save(name: str, report: DataFrame) -> DataFrame:
+            path = draft.new_part(name)
             report.write.options(**_FORMAT, ignoreNullFields=False).json(path)
             write_text(self.spark, join_path(path, _SCHEMA_FILE), report.schema.json())
+            return self._read(path, report.schema)
 
         with VersionedFolder(self.spark, self.folder).update() as draft:
-            writes = [partial(write, rows, draft.new_part(name)) for name, rows in reports.items()]
-            concurrently(self.spark, writes)
+            yield save
 
     def load(self, name: str) -> DataFrame | None:
         """The saved report, or ``None`` if there is none. A plain subfolder also serves."""
@@ -65,7 +76,7 @@ class ReportStore:
         if not exists(self.spark, schema_file):
             return None
         schema = StructType.fromJson(json.loads(read_text(self.spark, schema_file)))
-        return self.spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").json(path)
+        return self._read(path, schema)
 
     def audit(self, name: str, expected: DataFrame | None) -> ReportAudit:
         """Check that a report loads with the types and rows of ``expected``, or is absent too."""
@@ -83,3 +94,6 @@ class ReportStore:
             .first()
         )
         return ReportAudit(name, True, n_rows, differing == 0)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").json(path)

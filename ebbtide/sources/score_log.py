@@ -1,4 +1,7 @@
-"""Tables with one replaceable folder per scoring run: the score log and published predictions."""
+"""Tables with one replaceable folder per scoring run: the score log and published predictions.
+
+A run is a part of a versioned folder, so the runs of one write are replaced together or not at all.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbtide.sources.csv_folders import csv_writer, read_csv
 from ebbtide.sources.schemas import RUN_PREDICTIONS, SCORE_LOG
 from ebbtide.sources.tables import parquet_path
+from ebbtide.sources.versions import VersionedFolder
 from ebbtide.storage import join_path
 
 _MAX_READABLE_NAME = 40
@@ -16,13 +20,13 @@ _MAX_READABLE_NAME = 40
 def log_scores(scores: DataFrame, folder: str) -> None:
     """Add runs to the score log in ``folder``. A run that is logged again replaces itself."""
     writer = scores.select(*SCORE_LOG.columns, _run_folder()).write.format("parquet")
-    _replace_runs(writer, parquet_path(folder, SCORE_LOG))
+    _replace_runs(scores.sparkSession, writer, parquet_path(folder, SCORE_LOG))
 
 
 def write_run_predictions(predictions: DataFrame, folder: str) -> None:
     """Write each run's predictions as headered CSV, leaving the other runs in ``folder`` alone."""
     writer = csv_writer(predictions.select(*RUN_PREDICTIONS.columns, _run_folder()))
-    _replace_runs(writer, join_path(folder, RUN_PREDICTIONS.name))
+    _replace_runs(predictions.sparkSession, writer, join_path(folder, RUN_PREDICTIONS.name))
 
 
 def read_run_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +35,9 @@ def read_run_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return rows.fillna("", "model_name")
 
 
-def _replace_runs(writer: DataFrameWriter, path: str) -> None:
-    only_own_runs = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    only_own_runs.partitionBy("run").save(path)
+def _replace_runs(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    with VersionedFolder(spark, path).update() as draft:
+        draft.write_parts(writer, "run")
 
 
 def _run_folder() -> Column:

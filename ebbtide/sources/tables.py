@@ -13,7 +13,7 @@ from ebbtide.sources.intake import FileIntake
 from ebbtide.sources.raw_csv import load_csv
 from ebbtide.sources.reports import ReportStore
 from ebbtide.sources.schemas import Table
-from ebbtide.sources.versions import current_content, require_content
+from ebbtide.sources.versions import require_table, table_paths
 from ebbtide.storage import exists, join_path
 
 
@@ -43,9 +43,9 @@ def read_table(
     Every file is read by its own column names, in any order. If any file lacks a declared column
     or has it with another type, ``FaultyFiles`` names the file and the column.
     """
-    if current_content(spark, parquet_path(folder, table)):
+    if table_paths(spark, parquet_path(folder, table)) is not None:
         return read_delivery(spark, parquet_path(folder, table), table)
-    if current_content(spark, join_path(folder, table.name)):
+    if table_paths(spark, join_path(folder, table.name)) is not None:
         return read_delivery(spark, join_path(folder, table.name), table, "csv")
     if exists(spark, (intake := intake_of(spark, folder, table)).folder):
         rows = intake.read().drop("source_file")
@@ -60,11 +60,11 @@ def read_delivery(
     """The columns of ``table``, by exact name, from Parquet or headered CSV that may have more."""
     if file_format == "csv":
         return read_csv(spark, location, table)
-    location = require_content(spark, location, f"{table.name} files")
-    rows = spark.read.schema(table.schema).parquet(location)
+    paths = require_table(spark, location, f"{table.name} files")
+    rows = spark.read.schema(table.schema).parquet(*paths)
     urls, partitioned_by = rows.inputFiles(), []
     if any(f"/{name}=" in url for url in urls[:1] for name in table.columns):
-        partitioned_by = spark.read.text(location).columns[1:]
+        partitioned_by = spark.read.text(paths).columns[1:]
     require_sound(inspect_files(spark, urls, table, file_format, partitioned_by))
     return rows.select(*table.columns)
 

@@ -11,6 +11,9 @@ renamed, so it is never seen half written. A failure at any earlier point leaves
 it current, and a reader that has started keeps its files. Since both names begin with an
 underscore, a tool that reads the whole folder cannot mistake all versions for one table.
 
+Several folders can be switched :func:`together`. Each then gets a version that awaits one shared
+decision file, and the rename of that file makes them all count.
+
 Earlier versions are kept, for rolling back and for a storage policy to expire. Threads may update
 a folder side by side; processes may do so where a rename refuses to replace a file, as on HDFS.
 """
@@ -18,31 +21,48 @@ a folder side by side; processes may do so where a rename refuses to replace a f
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from ebbtide.storage import exists, join_path, list_names, publish_text, read_text, remove
+from ebbtide.storage import (
+    exists,
+    join_path,
+    list_names,
+    publish_text,
+    qualified,
+    read_text,
+    remove,
+)
 
 # The name of the only part of a folder that holds one thing.
 CONTENT = "content"
 
 _DATA, _LOG = "_data", "_versions"
 
-_switching = threading.Lock()
+_COMMITTED, _ABANDONED = "committed", "abandoned"
+
+_switching = threading.RLock()
+_held_back: ContextVar[list[Draft] | None] = ContextVar("drafts", default=None)
 
 
 class Version(NamedTuple):
-    """A state of a folder: where its named parts lie, and the version that a rollback restores."""
+    """A state of a folder: where its named parts lie, and the version that a rollback restores.
+
+    One that ``awaits`` a decision file counts only once that file says so.
+    """
 
     number: int
     parts: Mapping[str, str]
     previous: int
+    awaits: str | None = None
 
 
 _BEFORE_THE_FIRST = Version(0, {}, 0)
@@ -52,6 +72,7 @@ _BEFORE_THE_FIRST = Version(0, {}, 0)
 class Draft:
     """The parts that an update is going to add or replace."""
 
+    spark: SparkSession
     folder: str
     parts: dict[str, str] = field(default_factory=dict)
     made: list[str] = field(default_factory=list)
@@ -70,6 +91,17 @@ class Draft:
         """Where to write the new content of a part."""
         return self.assign(name, self.new_folder(name))
 
+    def write_parts(self, writer: DataFrameWriter, column: str) -> None:
+        """Write, in one job, a part named ``column=value`` for each value that the rows have."""
+        location = self.new_folder(column)
+        writer.partitionBy(column).save(location)
+        for name in _plain_names(self.spark, location):
+            self.assign(name, join_path(location, name))
+
+    def on_top_of(self, now: Version) -> Version:
+        """The version that these parts make of ``now``."""
+        return now._replace(parts=now.parts | self.parts, previous=now.number)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -79,12 +111,13 @@ class VersionedFolder:
     folder: str
 
     def current(self) -> Version:
-        """The latest version, or one numbered 0 that has no parts."""
-        return self._version(max(self._numbers(), default=0))
+        """The latest version that counts, or one numbered 0 that has no parts."""
+        newest_first = map(self._version, sorted(self._numbers(), reverse=True))
+        return next(filter(self._counts, newest_first), _BEFORE_THE_FIRST)
 
     def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self._version(number) for number in sorted(self._numbers())]
+        """All versions that count, oldest first."""
+        return list(filter(self._counts, map(self._version, sorted(self._numbers()))))
 
     def paths(self, version: Version | None = None) -> dict[str, str]:
         """The location of each part of a version, by default the current one."""
@@ -97,15 +130,18 @@ class VersionedFolder:
 
         If the block fails, what it wrote is removed and nothing changes.
         """
-        draft = Draft(str(self.folder))
+        draft = Draft(self.spark, str(self.folder))
         try:
             yield draft
         except Exception:
-            for location in draft.made:
-                remove(self.spark, location)
+            _discard([draft])
             raise
-        if draft.parts:
-            self._switch(lambda now: Version(now.number + 1, now.parts | draft.parts, now.number))
+        if not draft.parts and not draft.made:
+            return
+        if (held_back := _held_back.get()) is not None:
+            held_back.append(draft)
+        else:
+            self._switch(draft.on_top_of)
 
     def roll_back(self) -> None:
         """Make the version before the current one current again. Repeated, it goes further back."""
@@ -113,17 +149,32 @@ class VersionedFolder:
         def restored(now: Version) -> Version:
             if not now.previous:
                 raise LookupError(f"{self.folder} has no earlier version to go back to")
-            return self._version(now.previous)._replace(number=now.number + 1)
+            return self._version(now.previous)
 
         self._switch(restored)
 
-    def _switch(self, successor: Callable[[Version], Version]) -> None:
+    def _switch(self, successor: Callable[[Version], Version], awaits: str | None = None) -> None:
         with _switching:
             while True:
-                new = successor(self.current())
+                last = self._version(max(self._numbers(), default=0))
+                if not self._counts(last):
+                    # Its writer must not commit later what this version is going to leave out.
+                    publish_text(self.spark, last.awaits, _ABANDONED)
+                new = successor(self.current())._replace(number=last.number + 1, awaits=awaits)
                 if publish_text(self.spark, self._pointer(new.number), json.dumps(new._asdict())):
                     return
 
+    def _counts(self, version: Version) -> bool:
+        if version.awaits is None:
+            return True
+        for decision in (self._own_copy(version.awaits), version.awaits):
+            if exists(self.spark, decision):
+                return read_text(self.spark, decision) == _COMMITTED
+        return False
+
+    def _own_copy(self, decision: str) -> str:
+        return join_path(self.folder, _LOG, posixpath.basename(decision))
+
     def _numbers(self) -> list[int]:
         names = list_names(self.spark, join_path(self.folder, _LOG))
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -137,6 +188,28 @@ class VersionedFolder:
         return join_path(self.folder, _LOG, f"{number:08d}.json")
 
 
+@contextmanager
+def together() -> Iterator[None]:
+    """Make the updates that this thread does in the block current at its end: all, or none.
+
+    Until then, readers see the earlier versions, also inside the block. A block within another
+    joins it. If a second process updates one of the folders at the very moment, this one fails.
+    """
+    drafts, outer = [], _held_back.get()
+    token = _held_back.set(drafts)
+    try:
+        yield
+    except Exception:
+        _discard(drafts)
+        raise
+    finally:
+        _held_back.reset(token)
+    if outer is not None:
+        outer += drafts
+    elif drafts:
+        _switch_all(drafts)
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Where to write what becomes the content of ``folder`` if the block ends without an error."""
@@ -156,8 +229,60 @@ def current_content(spark: SparkSession, location: str) -> str | None:
     return str(location) if exists(spark, location) else None
 
 
+def current_parts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each part of a table lies now.
+
+    A file or subfolder that another system put directly into ``folder`` is a part too, until one
+    of its name, or new content as a whole, replaces it.
+    """
+    parts = VersionedFolder(spark, folder).paths()
+    plain = [] if CONTENT in parts else _plain_names(spark, folder)
+    return {name: join_path(folder, name) for name in plain} | parts
+
+
+def table_paths(spark: SparkSession, location: str) -> list[str] | None:
+    """What to read for all rows of the table at ``location``, or ``None`` if there is no table."""
+    if VersionedFolder(spark, location).current().number:
+        return list(current_parts(spark, location).values())
+    return [path] if (path := current_content(spark, location)) else None
+
+
+def require_table(spark: SparkSession, location: str, what: str) -> list[str]:
+    """:func:`table_paths`, or ``FileNotFoundError`` naming ``what`` should be there."""
+    if (paths := table_paths(spark, location)) is None:
+        raise FileNotFoundError(f"No {what} at {location}")
+    return paths
+
+
 def require_content(spark: SparkSession, location: str, what: str) -> str:
     """:func:`current_content`, or ``FileNotFoundError`` naming ``what`` should be there."""
     if (path := current_content(spark, location)) is None:
         raise FileNotFoundError(f"No {what} at {location}")
     return path
+
+
+def _plain_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
+def _discard(drafts: Iterable[Draft]) -> None:
+    for draft in drafts:
+        for location in draft.made:
+            remove(draft.spark, location)
+
+
+def _switch_all(drafts: list[Draft]) -> None:
+    spark, merged = drafts[0].spark, {}
+    for draft in drafts:
+        folder = qualified(spark, draft.folder)
+        merged.setdefault(folder, Draft(spark, folder)).parts.update(draft.parts)
+    first, *others = merged
+    decision = join_path(first, _LOG, f"{uuid.uuid4().hex}.decision")
+    with _switching:
+        for folder, draft in merged.items():
+            VersionedFolder(spark, folder)._switch(draft.on_top_of, decision)
+        if not publish_text(spark, decision, _COMMITTED):
+            raise OSError(f"Another process updated one of {list(merged)}; none was switched")
+    # With its own copy of the decision, a folder can be moved without the others.
+    for folder in others:
+        publish_text(spark, VersionedFolder(spark, folder)._own_copy(decision), _COMMITTED)

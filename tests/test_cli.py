@@ -11,6 +11,7 @@ import pytest
 from ebbtide import cli
 from ebbtide.config import MODEL_NAME
 from ebbtide.jobs import upserts
+from ebbtide.jobs.backfill import read_backfill
 from ebbtide.models.classifier import OneTask
 from ebbtide.operators.blocks import basket_features
 from ebbtide.operators.datasets import DatasetSpec
@@ -35,7 +36,7 @@ def test_a_shop_can_be_exported_and_backfilled_from_the_copy(spark, shop_dir, tm
     assert_same_rows(exported, original)
 
     run(f"backfill --input {copy} --output {tmp_path} --cutoff 2022-03-01")
-    stored = spark.read.parquet(str(tmp_path / "features"))
+    stored = read_backfill(spark, str(tmp_path))
     assert stored.select("cutoff").distinct().collect() == [(datetime(2022, 3, 1),)]
 
 

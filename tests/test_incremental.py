@@ -18,6 +18,7 @@ from ebbtide.plans import incremental, shop
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.sources.schemas import CUSTOMERS, DELIVERED_ORDERS, PROFILE_UPDATES, SCORE_LOG
 from ebbtide.sources.tables import read_table
+from ebbtide.sources.versions import current_parts
 from tests.odd_shop import CUTOFF, START
 from tests.support import assert_same_rows, customers_frame, day, frame, orders_frame, run_sql
 
@@ -137,7 +138,7 @@ def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path):
         ("a b", day(0), 3, 0.9, "high"),
         ("a/b", day(0), 1, 0.5, "medium"),
     ]
-    assert len(list(tmp_path.glob("run_predictions/run=*"))) == 2
+    assert len(current_parts(spark, str(tmp_path / "run_predictions"))) == 2
 
 
 def test_a_late_profile_update_revises_the_past(spark, tmp_path):
