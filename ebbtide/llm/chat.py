@@ -13,10 +13,10 @@ conversation of any length is formatted by many.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.chat_template import ChatTemplate
-from ebbtide.llm.text import chunks, text_or_empty
+from ebbtide.llm.text import chunks, offsets_of, text_or_empty
 from ebbtide.llm.tokenizing import TextEncoder
 from ebbtide.operators.ordering import group_sum, row_number, running_sum, sort_groups
 from ebbtide.operators.skew import hot_keys
@@ -150,6 +150,45 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
+def encode_windows(
+    windows: DataFrame,
+    encoder: TextEncoder,
+    control_ids: Mapping[str, int],
+    template: ChatTemplate = ChatTemplate(),
+) -> DataFrame:
+    """What a trainer reads: each window's token ``ids``, and as ``loss_mask`` which are learned.
+
+    ``control_ids`` has the special token of each of the template's ``controls``. What lies between
+    two markers is tokenized alone, so no token straddles the edge of the mask, and a window has
+    exactly its ``n_tokens``. Every row gives one, with its ``conv_id`` and ``first_turn``, and
+    nothing is shuffled.
+    """
+    if missing := [control for control in template.controls if control not in control_ids]:
+        raise ValueError(f"These markers have no token id: {missing}")
+    keys = ("conv_id", "first_turn")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk in chunks(batches):
+            rows = chunk.to_pylist()
+            split = [template.split(row["text"]) for row in rows]
+            between = _token_lists(encoder, (text for pieces in split for text in pieces[::2]))
+            ids, masks = [], []
+            for row, pieces in zip(rows, split):
+                tokens = [
+                    np.array([control_ids[piece]]) if place % 2 else next(between)
+                    for place, piece in enumerate(pieces)
+                ]
+                # A piece is inside a span if an odd number of their edges precede it.
+                edges = [span[edge] for span in row["loss_spans"] for edge in ("start", "end")]
+                passed = np.searchsorted(edges, offsets_of([*map(len, pieces)])[:-1], "right")
+                ids.append(np.concatenate(tokens, dtype=np.int32))
+                masks.append(np.repeat(passed % 2 == 1, [*map(len, tokens)]))
+            yield {name: chunk[name] for name in keys} | {"ids": ids, "loss_mask": masks}
+
+    schema = "conv_id long, first_turn long, ids array<int>, loss_mask array<boolean>"
+    return map_batches(windows.select(*keys, "text", "loss_spans"), encode, schema)
+
+
 def choose_spans(
     through: Sequence[int], is_learned: Sequence[bool], first: int, pinned: int, budget: Budget
 ) -> Iterator[tuple[int, int, int]]:
@@ -174,16 +213,27 @@ def choose_spans(
 def _turn_tokens(encoder: TextEncoder, template: ChatTemplate) -> Column:
     """The tokens of a turn as it will be written."""
 
-    def closed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The encoder's end id stands for the marker after the text."""
-        escaped = (list(map(template.escape, some.to_pylist())) for some in texts)
-        batches = (pa.record_batch({"text": pa.array(some, pa.string())}) for some in escaped)
-        for _, _, offsets in encoder.encode_chunks(batches):
-            yield pa.array(np.diff(offsets))
+    def lengths(texts: pa.Array) -> np.ndarray:
+        escaped = pa.array(map(template.escape, texts.to_pylist()), pa.string())
+        encoded = encoder.encode_chunks([pa.record_batch({"text": escaped})])
+        return np.concatenate([np.empty(0, int), *(np.diff(ends) for _, _, ends in encoded)])
+
+    def count(turns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """The encoder's end id stands for the marker after a text, or after a role's name."""
+        for names, texts in turns:
+            tokens = 1 + lengths(texts)
+            tokens[names.is_valid().to_numpy(zero_copy_only=False)] += lengths(names.drop_null())
+            yield pa.array(tokens)
+
+    written_name = F.when(~F.col("role").isin(list(template.roles)), F.col("role"))
+    return F.arrow_udf(count, "long")(written_name, "text")
+
 
-    is_named = ~F.col("role").isin(list(template.roles))
-    written = F.when(is_named, F.concat_ws(" ", "role", "text")).otherwise(F.col("text"))
-    return 1 + is_named.cast("int") + F.arrow_udf(closed, "long")(written)
+def _token_lists(encoder: TextEncoder, texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """Each text's ids, without the end id."""
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    for _, ids, offsets in encoder.encode_chunks([batch]):
+        yield from (ids[start : end - 1] for start, end in pairwise(offsets))
 
 
 def _in_sections(summed: DataFrame, length: Column, budget: Budget) -> DataFrame:

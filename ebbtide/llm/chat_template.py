@@ -73,10 +73,14 @@ class ChatTemplate:
         before_name, before_text, closer = self.other
         return f"{before_name}{self.escape(role)}{before_text}", closer
 
+    def split(self, window: str) -> list[str]:
+        """A formatted window in pieces, with markers at the odd places and escaped text between."""
+        return self._control.split(window)
+
     def turns(self, window: str) -> Iterator[tuple[str, str]]:
         """The role and the original text of each turn in a formatted window."""
         role_of = {opener: role for role, (opener, _) in self.roles.items()}
-        pieces = self._control.split(window)
+        pieces = self.split(window)
         marked = zip(pieces[1::2], map(self.unescape, pieces[2::2]))
         next(marked)
         for opener, content in marked:

@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbtide.llm.chat import Budget, format_conversations, read_windows
+from ebbtide.llm.chat import Budget, encode_windows, format_conversations, read_windows
 from ebbtide.llm.chat_template import ChatTemplate
 from ebbtide.llm.queries import chat_report, word_encoder
-from tests.llm.corpora import in_any_order, prose, table, token_ids, with_clashes
+from ebbtide.llm.tokenizing import TextEncoder
+from tests.llm.corpora import in_any_order, prose, table, token_ids, vocabulary_path, with_clashes
 from tests.llm.plain import plain_chat_report, plain_conversations
 
 TEMPLATE = ChatTemplate()
@@ -161,3 +162,30 @@ def test_the_report_reads_back_every_turn_and_each_reply_once(spark):
 
 def test_an_empty_table_has_no_windows(spark):
     assert chat_report(turn_table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "closers"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)]
+)
+def test_token_ids_fill_the_counted_budget_and_learn_each_reply_once(spark, name, closers):
+    template = ChatTemplate(learn_closers=closers)
+    encoder = TextEncoder.from_file(spark, vocabulary_path(name), 0)
+    special = {control: number for number, control in enumerate(template.controls, 1_000_000)}
+    rows = [*made_up_turns(3, [40, 7]), *ODD_TURNS[:-1], (9, 0, "tool", "\n\nunderstanding")]
+    windows = format_conversations(turn_table(spark, rows), encoder, Budget(60, 2, 30), template)
+    sizes = {(row.conv_id, row.first_turn): row.n_tokens for row in windows.collect()}
+
+    learned, expected = defaultdict(list), defaultdict(list)
+    for row in encode_windows(windows, encoder, special, template).orderBy("first_turn").collect():
+        assert len(row.ids) == len(row.loss_mask) == sizes.pop((row.conv_id, row.first_turn))
+        assert row.ids[0] == special["<s>"]
+        assert row.conv_id != -1 or sum(token >= 1_000_000 for token in row.ids) in (3, 5)
+        learned[row.conv_id] += [token for token, counts in zip(row.ids, row.loss_mask) if counts]
+    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1])):
+        reply = token_ids(template.escape(text or ""), special["</s>"], name)
+        expected[conv_id] += (reply if closers else reply[:-1]) if role == "assistant" else []
+    assert learned == expected and not sizes
+
+    assert encode_windows(windows.limit(0), encoder, special, template).isEmpty()
+    with pytest.raises(ValueError, match="no token id"):
+        encode_windows(windows, encoder, {"<s>": 1}, template)
