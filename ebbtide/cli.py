@@ -125,6 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("current", _current, reads=False)
     command("roll-back", _roll_back, reads=False)
 
+    option = command("superseded", _superseded, reads=False)
+    option("--rollbacks", type=int, default=1, help="how many must stay possible")
+
     option = command("predict", _predict)
     option("--block", **block)
     option("--cutoff", **moment, help="default: one churn period before the latest order")
@@ -224,6 +227,12 @@ def _roll_back(spark: SparkSession, args: Arguments) -> None:
     VersionedFolder(spark, args.output).roll_back()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the earlier parts of a versioned folder that can be expired. Nothing is removed."""
+    for path in VersionedFolder(spark, args.output).superseded(args.rollbacks):
+        print(path)
+
+
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Score every customer with the saved model and publish the predictions."""
     predict(spark, args.input, args.output, args.cutoff, args.model_name, args.block)

@@ -153,6 +153,21 @@ class VersionedFolder:
 
         self._switch(restored)
 
+    def superseded(self, rollbacks: int = 1) -> list[str]:
+        """The earlier parts that a storage policy may expire, if so many ``rollbacks`` must work.
+
+        A folder that no version has named is never listed, since a job may still be writing it.
+        """
+        history = self.history()
+        kept = history[-1:]
+        while kept and kept[-1].previous and len(kept) <= rollbacks:
+            kept.append(self._version(kept[-1].previous))
+        ever, needed = (
+            {path for version in some for path in self.paths(version).values()}
+            for some in (history, kept)
+        )
+        return sorted(path for path in ever - needed if exists(self.spark, path))
+
     def _switch(self, successor: Callable[[Version], Version], awaits: str | None = None) -> None:
         with _switching:
             while True:

@@ -65,6 +65,24 @@ def test_updates_keep_other_parts_and_can_be_rolled_back_one_by_one(spark, tmp_p
         folder.roll_back()
 
 
+def test_only_parts_that_no_wanted_rollback_needs_are_superseded(spark, tmp_path, capsys):
+    def superseded(rollbacks):
+        cli.main(["superseded", "--output", str(tmp_path), "--rollbacks", str(rollbacks)])
+        return sorted(storage.read_text(spark, path) for path in capsys.readouterr().out.split())
+
+    folder = VersionedFolder(spark, str(tmp_path))
+    assert superseded(0) == []
+    for update in ({"a": "a1", "b": "b1"}, {"a": "a2"}, {"a": "undone"}):
+        put(folder, **update)
+    folder.roll_back()
+    put(folder, a="a3")
+    with folder.update() as draft:
+        storage.write_text(spark, draft.new_part("a"), "unfinished")
+        assert superseded(0) == ["a1", "a2", "undone"]
+        assert superseded(1) == ["a1", "undone"]
+        assert superseded(9) == ["undone"]
+
+
 def test_updates_side_by_side_lose_nothing(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     concurrently(spark, [partial(put, folder, **{name: name}) for name in "abcdefgh"])
