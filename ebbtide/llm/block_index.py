@@ -7,12 +7,30 @@ sum bounds all their scores, and that serves a block as it does a whole shard.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
-_MOST_BLOCKS_AT_ONCE = 256
+# A wave scores at most so many vectors for each of so many queries, which bounds its memory.
+_WAVE_VECTORS, _WAVE_QUERIES = 4096, 1024
+
+
+class Hits(NamedTuple):
+    """Found vectors side by side: the row of the query, and the vector's id and score."""
+
+    query: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Hits:
+        """The hits at these places."""
+        return Hits(*(column[chosen] for column in self))
+
+
+_NO_HITS = Hits(*np.empty((3, 0), np.int64))
 
 
 class BlockIndex:
@@ -24,38 +42,71 @@ class BlockIndex:
         # The last block is filled up with its last vector, which leaves its maxima as they are.
         self._is_real, rows = rows < len(ids), np.minimum(rows, len(ids) - 1)
         self._ids, self._maxima = ids[rows], term_maxima(vectors[rows])
-        # Gathering blocks is most of the work, so they are held in as few bytes as possible.
-        self._forward = narrowest(vectors)[rows]
+        self._forward = np.ascontiguousarray(vectors[rows].swapaxes(1, 2))
 
     def search(
-        self, query: np.ndarray, k: int, skipped_id: int | None = None, kth: int = LOWEST
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors, best first, of those that reach ``kth``.
-
-        Blocks are scored in growing runs, which amortizes the cost of a NumPy call.
+        self,
+        queries: np.ndarray,
+        k: int,
+        skipped_ids: np.ndarray | None = None,
+        kth: np.ndarray | int = LOWEST,
+    ) -> Hits:
+        """Query by query, the best ``k`` vectors, best first, of those that reach its ``kth``.
+
+        Each query goes through the blocks in its own order and stops at its own bound. They advance
+        in growing *waves*, so that all that want a block in one wave share a matrix product.
         """
-        bounds = as_long(self._maxima @ term_weights(query))
-        order = np.argsort(bounds)[::-1]
-        ids = scores = np.empty(0, np.int64)
-        visited, run = 0, math.ceil(k / self._ids.shape[1])
-        while visited < len(order) and bounds[order[visited]] >= kth:
-            blocks = order[visited : visited + run]
-            blocks = blocks[bounds[blocks] >= kth]
-            rows = self._forward.take(blocks, axis=0).reshape(-1, len(query))
-            found = as_long(rows.astype(query.dtype) @ query)
-            high = np.flatnonzero(found >= kth)
-            places = blocks[high // self._ids.shape[1]], high % self._ids.shape[1]
-            found, found_ids = found[high], self._ids[places]
-            matter = self._is_real[places] & (found_ids != skipped_id)
-
-            ids, scores = np.append(ids, found_ids[matter]), np.append(scores, found[matter])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                kth = scores[-1]
-            self.blocks_scored += len(blocks)
-            visited, run = visited + run, min(4 * run, _MOST_BLOCKS_AT_ONCE)
-        return ids, scores
+        found, kth = [_NO_HITS], np.full(len(queries), kth, np.int64)
+        for start in range(0, len(queries), _WAVE_QUERIES):
+            own = slice(start, start + _WAVE_QUERIES)
+            skipped = None if skipped_ids is None else skipped_ids[own]
+            best = self._search_in_waves(queries[own], k, skipped, kth[own])
+            found.append(best._replace(query=best.query + start))
+        return Hits(*map(np.concatenate, zip(*found)))
+
+    def _search_in_waves(
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None, kth: np.ndarray
+    ) -> Hits:
+        bounds = as_long(term_weights(queries) @ self._maxima.T)
+        order, block_rows = np.argsort(~bounds, axis=1), self._ids.shape[1]
+        best, kth_id = _NO_HITS, np.full(len(queries), _HIGHEST)
+        visited, run = 0, math.ceil(k / block_rows)
+        while True:
+            run = min(run, math.ceil(_WAVE_VECTORS / block_rows))
+            blocks = order[:, visited : visited + run]
+            in_reach = np.take_along_axis(bounds, blocks, axis=1) >= kth[:, None]
+            if not in_reach.any():
+                return best
+            new = self._score(queries, kth, in_reach.nonzero()[0], blocks[in_reach])
+            matter = (new.scores > kth[new.query]) | (new.ids <= kth_id[new.query])
+            if skipped_ids is not None:
+                matter &= new.ids != skipped_ids[new.query]
+
+            both = Hits(*map(np.concatenate, zip(best, new.take(matter))))
+            both = both.take(np.lexsort((both.ids, ~both.scores, both.query)))
+            rank = np.arange(len(both.query)) - both.query.searchsorted(both.query)
+            best, last = both.take(rank < k), both.take(rank == k - 1)
+            kth[last.query], kth_id[last.query] = last.scores, last.ids
+            visited, run = visited + run, 4 * run
+
+    def _score(
+        self, queries: np.ndarray, kth: np.ndarray, asking: np.ndarray, blocks: np.ndarray
+    ) -> Hits:
+        """Score each of the ``blocks`` for the query ``asking``, and keep what reaches its k-th."""
+        by_block = np.argsort(narrowest(blocks), kind="stable")
+        asking, blocks = asking[by_block], blocks[by_block]
+        scores = np.empty((len(blocks), self._ids.shape[1]), queries.dtype)
+        edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+        for start, stop in pairwise(edges.tolist()):
+            sharing = queries.take(asking[start:stop], axis=0)
+            np.dot(sharing, self._forward[blocks[start]], out=scores[start:stop])
+        self.blocks_scored += len(blocks)
+
+        scores = as_long(scores) if scores.dtype == object else scores
+        high = np.flatnonzero(scores >= kth.astype(scores.dtype)[asking, None])
+        pair, row = np.divmod(high, self._ids.shape[1])
+        hits = Hits(asking[pair], self._ids[blocks[pair], row], as_long(scores.take(high)))
+        return hits.take(self._is_real[blocks[pair], row])
 
 
 def term_maxima(vectors: np.ndarray) -> np.ndarray:

@@ -259,13 +259,12 @@ def _search(
     ids, stored = pickle.loads(shard["content"][0].as_py())
     vectors, stored = exact_matrices(_matrix(queries["vector"]), stored)
     index = BlockIndex(ids, stored, block_rows)
-    own_ids = queries["vec_id"].to_pylist() if skip_own_id else [None] * len(vectors)
-    asked = zip(vectors, own_ids, queries["kth"].to_pylist())
-    ids, scores = zip(*[index.search(vector, k, own, kth) for vector, own, kth in asked])
+    own_ids = queries["vec_id"].to_numpy() if skip_own_id else None
+    found = index.search(vectors, k, own_ids, queries["kth"].to_numpy())
     blocks_scored.add(index.blocks_scored)
 
-    hits = pa.StructArray.from_arrays([*map(np.concatenate, (ids, scores))], ["vec_id", "score"])
-    offsets = offsets_of([len(found) for found in ids]).astype(np.int32)
+    hits = pa.StructArray.from_arrays([found.ids, found.scores], ["vec_id", "score"])
+    offsets = found.query.searchsorted(np.arange(len(vectors) + 1)).astype(np.int32)
     if not keep_vectors:
-        queries = queries.drop_columns("vector").append_column("vector", pa.nulls(len(ids)))
+        queries = queries.drop_columns("vector").append_column("vector", pa.nulls(len(vectors)))
     return queries.append_column("hits", pa.ListArray.from_arrays(offsets, hits))

@@ -40,11 +40,24 @@ def test_blocks_whose_bound_is_too_low_are_not_scored():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.integers(-60, 60, (50, 32)), 64, 0) + draw.integers(-3, 3, (3200, 32))
     index = BlockIndex(np.arange(3200), vectors.astype(np.float32), block_rows=16)
-    ids, _ = index.search(vectors[700].astype(np.float32), 20)
+    ids = index.search(vectors[[700]].astype(np.float32), 20).ids
     assert ids.tolist() == np.argsort(-vectors @ vectors[700], kind="stable")[:20].tolist()
     assert index.blocks_scored <= 8
 
 
+def test_queries_that_share_waves_find_and_prune_as_each_does_alone():
+    draw = np.random.default_rng(2)
+    vectors = np.repeat(draw.integers(-9, 9, (30, 8)), 50, 0) + draw.integers(0, 2, (1500, 8))
+    vectors[:500], ids = vectors[0], draw.permutation(1500)
+    shared, alone = (BlockIndex(ids, vectors.astype(np.float32), block_rows=16) for _ in range(2))
+    found = shared.search(vectors.astype(np.float32), 7, ids)
+    for row, scores in enumerate(vectors @ vectors.T):
+        expected = [ids[other] for other in np.lexsort((ids, -scores))[:8] if other != row][:7]
+        assert found.ids[found.query == row].tolist() == expected
+        alone.search(vectors[[row]].astype(np.float32), 7, ids[[row]])
+    assert shared.blocks_scored == alone.blocks_scored < 0.5 * 1500 * shared.n_blocks
+
+
 def test_clusters_under_scattered_ids_spare_most_shards_and_blocks(spark, monkeypatch):
     draw, visits, visit = np.random.default_rng(1), [], VectorIndex._visit
     matrix = draw.integers(-60, 60, (40, 32))[draw.integers(40, size=4000)]
