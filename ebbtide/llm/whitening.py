@@ -6,6 +6,10 @@ singular values and directions, and Spark merges these factors in a tree (Demmel
 a square of the vectors' width, is solved by :mod:`ebbtide.llm.bidiagonal`. No covariance matrix is
 formed, so faint directions keep their accuracy, and no vector is shuffled.
 
+Each block is centred on its own mean, and a merge adds one row for the distance between the two
+means (Chan, Golub and LeVeque, 1983). A fit so takes one scan, and later vectors can be added to it
+without reading the earlier ones again.
+
 A vector is *usable* unless it is null or has a null or non-finite entry. One that is shorter than
 others has zeros for its missing entries.
 """
@@ -14,9 +18,9 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -91,30 +95,85 @@ class Whitening:
         return cls(stored["n_vectors"], mean, directions, variances, stored["total_variance"])
 
 
+@dataclass(frozen=True, eq=False)
+class Spread:
+    """All that whitening needs to know of some vectors. That of two tables is the sum of theirs.
+
+    Attributes:
+        factor: a matrix with the singular values and directions of the centred vectors.
+    """
+
+    n_vectors: int
+    mean: np.ndarray
+    factor: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "embedding") -> Spread:
+        """The spread of every usable vector, from one scan."""
+        vectors, schema = rows.select(F.col(column).alias("vector")), "part int, spread binary"
+        spreads = map_batches(vectors.withColumn("part", F.spark_partition_id()), _reduce, schema)
+        parts = vectors.rdd.getNumPartitions()
+        while parts > 1:
+            parts = math.ceil(parts / _FACTORS_PER_MERGE)
+            merging = spreads.withColumn("part", F.col("part") % parts).repartition(parts, "part")
+            spreads = map_groups(merging, ["part"], _reduce, schema)
+        if (spread := _total(spreads.toArrow().to_batches())) is None:
+            raise ValueError(f"Vectors of more than {MAX_WIDTH} entries cannot be whitened")
+        return spread
+
+    def __add__(self, other: Spread) -> Spread:
+        if not other.n_vectors:
+            return self
+        n_vectors, width = self.n_vectors + other.n_vectors, max(len(self.mean), len(other.mean))
+        one, another = self._widened(width), other._widened(width)
+        apart, share = another.mean - one.mean, other.n_vectors / n_vectors
+        stacked = np.vstack([one.factor, another.factor, math.sqrt(self.n_vectors * share) * apart])
+        return Spread(n_vectors, one.mean + share * apart, np.linalg.qr(stacked, mode="r"))
+
+    def whitening(self, components: int | None = None) -> Whitening:
+        """The leading ``components``, by default all; see :func:`fit_whitening`."""
+        n_vectors, mean = self.n_vectors, self.mean
+        if not (scale := np.abs(self.factor).max(initial=0)):
+            return Whitening(n_vectors, mean, np.empty((0, len(mean))), np.empty(0), 0.0)
+
+        bidiagonal, rotation = bidiagonalize(self.factor / scale)
+        squares = squared_singular_values(bidiagonal)
+        uncentred = math.sqrt(squares[0]) + math.sqrt(n_vectors) * np.linalg.norm(mean / scale)
+        kept = squares[np.sqrt(squares) > max(len(mean), 64) * EPSILON * uncentred][:components]
+        directions = right_vectors(bidiagonal, kept) @ rotation.T
+        largest = directions[np.arange(len(kept)), np.abs(directions).argmax(1)]
+        directions *= np.sign(largest)[:, None]
+        unit = float(scale**2 / n_vectors)
+        return Whitening(n_vectors, mean, directions, kept * unit, float(squares.sum()) * unit)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the spread as one JSON file."""
+        write_text(spark, location, json.dumps(vars(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Spread:
+        """Read a spread written by :meth:`save`."""
+        stored = json.loads(read_text(spark, require(spark, location, "spread")))
+        mean = np.array(stored["mean"])
+        return cls(stored["n_vectors"], mean, np.reshape(stored["factor"], (len(mean), len(mean))))
+
+    def _widened(self, width: int) -> Spread:
+        if not (more := width - len(self.mean)):
+            return self
+        return Spread(self.n_vectors, np.pad(self.mean, (0, more)), np.pad(self.factor, (0, more)))
+
+
 def fit_whitening(
     rows: DataFrame, column: str = "embedding", components: int | None = None
 ) -> Whitening:
-    """The leading ``components``, by default all, of every usable vector, from two scans.
+    """The leading ``components``, by default all, of every usable vector, from one scan.
 
     A direction in which the vectors differ by no more than rounding cannot be scaled to variance 1
     and is left out, so an empty table, a single vector and equal vectors have no components. Tied
     variances get some orthonormal directions of their common space. Repeated rows count each time,
     and other columns are ignored. Vectors wider than ``MAX_WIDTH`` are an error.
     """
-    vectors = rows.select(F.col(column).alias("vector"))
-    n_vectors, mean = _count_and_mean(vectors)
-    factor = _triangular_factor(vectors, mean)
-    if not (scale := np.abs(factor).max(initial=0)):
-        return Whitening(n_vectors, mean, np.empty((0, len(mean))), np.empty(0), 0.0)
-
-    bidiagonal, rotation = bidiagonalize(factor / scale)
-    squares = squared_singular_values(bidiagonal)
-    uncentred = math.sqrt(squares[0]) + math.sqrt(n_vectors) * np.linalg.norm(mean / scale)
-    kept = squares[np.sqrt(squares) > max(len(mean), 64) * EPSILON * uncentred][:components]
-    directions = right_vectors(bidiagonal, kept) @ rotation.T
-    directions *= np.sign(directions[np.arange(len(kept)), np.abs(directions).argmax(1)])[:, None]
-    unit = float(scale**2 / n_vectors)
-    return Whitening(n_vectors, mean, directions, kept * unit, float(squares.sum()) * unit)
+    return Spread.of(rows, column).whitening(components)
 
 
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
@@ -122,10 +181,9 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
     On the fitted vectors this checks a whitening, and on later ones it shows how far they drifted.
     """
-    vectors = rows.select(F.col(column).alias("vector"))
-    n_vectors, mean = _count_and_mean(vectors)
-    factor = _triangular_factor(vectors, mean)
-    return float(np.abs(factor.T @ factor / n_vectors - np.eye(len(mean))).max(initial=0))
+    spread = Spread.of(rows, column)
+    covariance = spread.factor.T @ spread.factor / spread.n_vectors
+    return float(np.abs(covariance - np.eye(len(spread.mean))).max(initial=0))
 
 
 def as_matrix(vectors: pa.Array, width: int, kind: type = float) -> np.ndarray:
@@ -144,55 +202,29 @@ def _are_usable(vectors: pa.Array) -> np.ndarray:
     return usable
 
 
-def _usable(batch: pa.RecordBatch) -> pa.Array:
-    return batch["vector"].filter(_are_usable(batch["vector"]))
-
-
-def _count_and_mean(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    """Entry -1 of the sums counts the vectors, and entry ``MAX_WIDTH`` marks one too wide."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for usable in map(_usable, batches):
-            width = pc.max(pc.list_value_length(usable)).as_py() or 0
-            if width > MAX_WIDTH:
-                usable, width = usable[:0], MAX_WIDTH + 1
-            # NumPy adds in pairs, and so accurately, only along contiguous memory.
-            totals = np.asfortranarray(as_matrix(usable, width)).sum(axis=0)
-            yield {"entry": np.arange(-1, width), "total": np.append(len(usable), totals)}
-
-    per_batch = map_batches(vectors, sums, "entry int, total double")
-    totals = [total for _, total in sorted(per_batch.groupBy("entry").sum("total").collect())]
-    count, *totals = totals or [0]
-    if len(totals) > MAX_WIDTH:
-        raise ValueError(f"Vectors of more than {MAX_WIDTH} entries cannot be whitened")
-    return int(count), np.array(totals) / count
+def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    if (first := next(batches, None)) is not None:
+        yield {"part": first["part"][:1], "spread": [pickle.dumps(_total(chain([first], batches)))]}
 
 
-def _triangular_factor(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The square ``R`` of a QR factorization of the centred vectors."""
-    width, schema = len(mean), "part int, vector array<double>"
-    if not width:
-        return np.empty((0, 0))
-    numbered = vectors.withColumn("part", F.spark_partition_id())
-    factors = map_batches(numbered, partial(_reduce, mean), schema)
-    # The rows of a factor stand in for the vectors behind it, so merging is the same reduction.
-    parts = vectors.rdd.getNumPartitions()
-    while parts > 1:
-        parts = math.ceil(parts / _FACTORS_PER_MERGE)
-        merging = factors.withColumn("part", F.col("part") % parts).repartition(parts, "part")
-        factors = map_groups(merging, ["part"], partial(_reduce, np.zeros(width)), schema)
-    return _factor_of(factors.toArrow().to_batches(), np.zeros(width))
+def _total(batches: Iterable[pa.RecordBatch]) -> Spread | None:
+    """The sum of batches of vectors or of spreads, or ``None`` if some vector was too wide."""
+    total = Spread(0, np.empty(0), np.empty((0, 0)))
+    for spread in chain.from_iterable(map(_spreads_in, batches)):
+        total = None if total is None or spread is None else total + spread
+    return total
 
 
-def _reduce(mean: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    if (first := next(batches, None)) is not None:
-        factor = _factor_of(chain([first], batches), mean)
-        yield {"part": pa.repeat(first["part"][0], len(factor)), "vector": list(factor)}
+def _spreads_in(batch: pa.RecordBatch) -> Iterator[Spread | None]:
+    if "spread" in batch.column_names:
+        yield from (pickle.loads(packed.as_py()) for packed in batch["spread"])
+    elif len(usable := batch["vector"].filter(_are_usable(batch["vector"]))):
+        width = pc.max(pc.list_value_length(usable)).as_py()
+        yield _centred(as_matrix(usable, width)) if width <= MAX_WIDTH else None
 
 
-def _factor_of(batches: Iterable[pa.RecordBatch], mean: np.ndarray) -> np.ndarray:
-    factor = np.zeros((len(mean), len(mean)))
-    for batch in batches:
-        centred = as_matrix(_usable(batch), len(mean)) - mean
-        factor = np.linalg.qr(np.vstack([factor, centred]), mode="r")
-    return factor
+def _centred(block: np.ndarray) -> Spread:
+    # Distances from one of the vectors add up accurately however far all lie from the origin.
+    moved = block - block[0]
+    centre = moved.mean(axis=0)
+    return Spread(len(block), block[0] + centre, moved - centre)

@@ -8,7 +8,7 @@ import pytest
 from ebbtide.llm import whitening
 from ebbtide.llm.bidiagonal import Bidiagonal, bidiagonalize, right_vectors, squared_singular_values
 from ebbtide.llm.queries import whitening_report
-from ebbtide.llm.whitening import Whitening, fit_whitening, identity_error
+from ebbtide.llm.whitening import Spread, Whitening, fit_whitening, identity_error
 from tests.llm.corpora import table, with_clashes
 from tests.llm.plain import assert_whitening_report
 
@@ -116,3 +116,22 @@ def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark):
     rows = table(spark, "vec_id long, vector array<long>", enumerate([[far], [far], [-2 * far]]))
     found = sorted(whitening_report(rows).select("vec_id", "deviation").collect())
     assert found == [(0, 9 * far**2), (1, 9 * far**2), (2, None)]
+
+
+def test_later_vectors_are_added_to_a_stored_spread_as_if_all_were_read_again(spark, tmp_path):
+    def spread_of(matrix):
+        rows = [(vector,) for vector in matrix.tolist()]
+        return Spread.of(table(spark, "embedding array<double>", rows))
+
+    matrix = np.random.default_rng(5).normal(size=(500, 6)) * np.logspace(0, -3, 6) + 1000
+    matrix[:200, :2] += 3
+    matrix[:200, 5] = 0
+    location = str(tmp_path / "spread.json")
+    spread_of(matrix[:200, :5]).save(spark, location)
+    nothing = spread_of(matrix[:0])
+    found = (nothing + Spread.load(spark, location) + nothing + spread_of(matrix[200:])).whitening()
+
+    _, values, directions = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    assert found.n_vectors == 500 and found.mean == pytest.approx(matrix.mean(axis=0), rel=1e-13)
+    assert found.variances == pytest.approx(values**2 / 500, rel=1e-9, abs=0)
+    assert np.abs(found.directions @ directions.T) == pytest.approx(np.eye(6), abs=1e-8)
