@@ -20,12 +20,13 @@ from ebbtide.config import CAP_MULTIPLE, CAP_PERCENTILE
 from ebbtide.functions.literals import constant
 from ebbtide.functions.numbers import at_most
 from ebbtide.functions.timestamps import month_number, segment_number, timestamp, whole_days
-from ebbtide.operators.activity import hot_accounts, order_sums, single_order
+from ebbtide.operators.activity import customer_tasks, hot_accounts, order_sums, single_order
 from ebbtide.operators.blocks import with_block_features
 from ebbtide.operators.cleaning import capped, usable_orders
 from ebbtide.operators.features import DEFAULT_FEATURES, FeatureSpec, features_of_totals
 from ebbtide.operators.quantiles import cumulative_percentiles
 from ebbtide.operators.totals import cutoff_bounds, sums_before_cutoff
+from ebbtide.sources.buckets import by_customer
 
 
 @dataclass(frozen=True)
@@ -96,13 +97,14 @@ class KnownOrders:
             .agg(F.struct(*order_sums()).alias("day"))
             .select("customer_id", F.col("day.first_order").alias("order_date"), "day", *only_run)
         )
-        by_customer = narrow.where(~is_hot).unionByName(hot_days, True).repartition("customer_id")
+        tasks = customer_tasks(self.orders, len(self.caps), copies=len(self.caps))
+        dealt = by_customer(narrow.where(~is_hot).unionByName(hot_days, True), tasks)
 
         activity = {name: F.coalesce(f"day.{name}", own) for name, own in single_order().items()}
         in_time_order = Window.partitionBy("customer_id", "run").orderBy("order_date")
         previous_order, gap = F.lag(activity["last_order"]).over(in_time_order), F.col("gap_sum")
         return (
-            in_each_run(by_customer)
+            in_each_run(dealt)
             .withColumn("gap_sum", whole_days(previous_order, moment))
             .withColumns({**activity, "gap_squares": gap * gap, "month": month_number(moment)})
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import latest_month_starts, timestamp
 from ebbtide.operators import activity
+from ebbtide.operators.as_known import known_orders
 from ebbtide.operators.features import feature_snapshots
 from ebbtide.plans.catalog import named_queries
 from tests.support import assert_same_rows, customers_frame, day
@@ -68,3 +69,10 @@ def test_smaller_tasks_give_the_same_rows(spark, odd_dir, monkeypatch, name):
     expected = query(spark, odd_dir).toArrow()
     monkeypatch.setattr(activity, "_TASK_BYTES", 200_000)
     assert_same_rows(query(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("n_customers", [500_000, 3_000_000])
+def test_a_task_holds_a_bounded_number_of_known_totals(spark, capsys, n_customers):
+    known = known_orders(one_order_each(spark, n_customers), CUTOFFS)
+    tasks = planned_tasks(known.features(customers_frame(spark, []), hot=()), capsys)
+    assert n_customers * len(CUTOFFS) / tasks < MOST_TOTALS_PER_TASK
