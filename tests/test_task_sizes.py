@@ -76,3 +76,9 @@ def test_a_task_holds_a_bounded_number_of_known_totals(spark, capsys, n_customer
     known = known_orders(one_order_each(spark, n_customers), CUTOFFS)
     tasks = planned_tasks(known.features(customers_frame(spark, []), hot=()), capsys)
     assert n_customers * len(CUTOFFS) / tasks < MOST_TOTALS_PER_TASK
+
+
+def test_long_histories_count_once_per_cutoff_that_knows_them(spark, capsys):
+    orders = one_order_each(spark, 6_000_000).withColumn("customer_id", F.col("customer_id") % 5000)
+    rows = known_orders(orders, CUTOFFS).features(customers_frame(spark, []), hot=())
+    assert 6_000_000 * len(CUTOFFS) / planned_tasks(rows, capsys) < 5_500_000
