@@ -63,3 +63,14 @@ def test_a_forest_averages_the_label_shares_of_its_leaves():
     labels = np.arange(2000) % 10 < np.repeat([2, 9], 1000)
     trees = ForestParams().fit(values, labels, seed=0)
     assert trees.sums(values[[0, -1]], [100])[0] == pytest.approx([0.2, 0.9], abs=0.01)
+
+
+@pytest.mark.parametrize("depth", [3, 8, 9])
+def test_scoring_by_columns_reaches_the_leaves_of_a_walk_down_each_tree(monkeypatch, depth):
+    draw = np.random.default_rng(0)
+    values, labels = draw.normal(size=(2000, 4)), draw.random(2000) < 0.5
+    trees = replace(STUMP, max_depth=depth).fit(values, labels, seed=0)
+    leaves, share = trees.leaf_of(0, values), labels.mean()
+    assert trees.slope[0] == pytest.approx(np.bincount(leaves, share - labels, 1 << depth))
+    monkeypatch.setattr(type(trees), "leaf_of", None)
+    assert trees.sums(values, [1])[0].tolist() == (trees.base + trees.leaf[0][leaves]).tolist()
