@@ -20,6 +20,7 @@ MOST_TOTALS_PER_TASK = 500_000
 FEATURE_QUERIES = [
     "feature_backfill",
     "augmented_training_set",
+    "boosting_curve",
 ]
 
 
