@@ -21,6 +21,7 @@ FEATURE_QUERIES = [
     "feature_backfill",
     "augmented_training_set",
     "boosting_curve",
+    "feature_importance",
 ]
 
 
