@@ -22,6 +22,7 @@ FEATURE_QUERIES = [
     "augmented_training_set",
     "boosting_curve",
     "feature_importance",
+    "forecast_scores",
 ]
 
 
