@@ -23,6 +23,7 @@ FEATURE_QUERIES = [
     "boosting_curve",
     "feature_importance",
     "forecast_scores",
+    "full_refit_job",
 ]
 
 
