@@ -24,6 +24,7 @@ FEATURE_QUERIES = [
     "feature_importance",
     "forecast_scores",
     "full_refit_job",
+    "model_trees",
 ]
 
 
