@@ -25,6 +25,7 @@ FEATURE_QUERIES = [
     "forecast_scores",
     "full_refit_job",
     "model_trees",
+    "predict_job",
 ]
 
 
