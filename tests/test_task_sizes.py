@@ -26,6 +26,7 @@ FEATURE_QUERIES = [
     "full_refit_job",
     "model_trees",
     "predict_job",
+    "score_explanations",
 ]
 
 
