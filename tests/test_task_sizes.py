@@ -27,6 +27,7 @@ FEATURE_QUERIES = [
     "model_trees",
     "predict_job",
     "score_explanations",
+    "train_classifier",
 ]
 
 
