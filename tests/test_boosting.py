@@ -138,3 +138,17 @@ def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none(spark, rows, unbro
     assert to_json(fit_classifier(rows, SMALL, method=AllRows(save_every=4)).trees) == unbroken
     assert len(checkpoints) == 2 and not spark._jsc.getPersistentRDDs()
     assert not any(Path(urlsplit(location).path).exists() for location in checkpoints)
+
+
+def test_a_fit_of_many_rows_applies_few_trees_anew(rows, unbroken, monkeypatch):
+    replayed, add_up = [], boosting.sum_over_tasks
+
+    def measured(blocks, count):
+        replayed.append(len(count.args[0]))
+        return add_up(blocks, count)
+
+    monkeypatch.setattr(boosting, "sum_over_tasks", measured)
+    monkeypatch.setattr(boosting, "_MANY_ROWS", 3000)
+    monkeypatch.setattr(boosting, "_MOST_REPLAYED", 3)
+    assert to_json(fit_classifier(rows, SMALL).trees) == unbroken
+    assert max(replayed) == 2
