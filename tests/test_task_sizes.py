@@ -28,6 +28,7 @@ FEATURE_QUERIES = [
     "predict_job",
     "score_explanations",
     "train_classifier",
+    "stream_request_scoring",
 ]
 
 
