@@ -29,6 +29,7 @@ FEATURE_QUERIES = [
     "score_explanations",
     "train_classifier",
     "stream_request_scoring",
+    "train_job",
 ]
 
 
