@@ -30,6 +30,7 @@ FEATURE_QUERIES = [
     "train_classifier",
     "stream_request_scoring",
     "train_job",
+    "out_of_time_backtest",
 ]
 
 
