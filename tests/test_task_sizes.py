@@ -31,6 +31,7 @@ FEATURE_QUERIES = [
     "stream_request_scoring",
     "train_job",
     "out_of_time_backtest",
+    "approx_feature_drift",
 ]
 
 
