@@ -4,7 +4,7 @@ An order is *known* at a cutoff if it was both placed and loaded strictly before
 every cutoff's history different in the middle, and not only at the end, and each has its own cap on
 order values. But an order that is known stays known, so it only needs the number of its first
 cutoff. The caps then come from histograms that accumulate over that number, and the orders are
-shuffled once and repeated per cutoff only afterwards.
+shuffled and sorted once, and repeated per cutoff only on their way into the totals.
 """
 
 from __future__ import annotations
@@ -97,15 +97,16 @@ class KnownOrders:
             .agg(F.struct(*order_sums()).alias("day"))
             .select("customer_id", F.col("day.first_order").alias("order_date"), "day", *only_run)
         )
+        # The copies of an order are never held together, but a task has to work through them all.
         tasks = customer_tasks(self.orders, len(self.caps), copies=len(self.caps))
         dealt = by_customer(narrow.where(~is_hot).unionByName(hot_days, True), tasks)
 
         activity = {name: F.coalesce(f"day.{name}", own) for name, own in single_order().items()}
-        in_time_order = Window.partitionBy("customer_id", "run").orderBy("order_date")
-        previous_order, gap = F.lag(activity["last_order"]).over(in_time_order), F.col("gap_sum")
+        previous_orders = _previous_per_run(activity["last_order"], len(self.caps))
+        gap = F.col("gap_sum")
         return (
-            in_each_run(dealt)
-            .withColumn("gap_sum", whole_days(previous_order, moment))
+            in_each_run(dealt.withColumn("previous_orders", previous_orders))
+            .withColumn("gap_sum", whole_days(F.col("previous_orders")[F.col("run")], moment))
             .withColumns({**activity, "gap_squares": gap * gap, "month": month_number(moment)})
         )
 
@@ -126,3 +127,12 @@ def known_orders(raw_orders: DataFrame, cutoffs: Iterable[datetime]) -> KnownOrd
     )
     caps = (percentile and CAP_MULTIPLE * percentile for percentile in percentiles)
     return KnownOrders(orders, dict(zip(ascending, caps)))
+
+
+def _previous_per_run(last_order: Column, n_runs: int) -> Column:
+    """For each run, the customer's latest order that it knows among the rows before this one."""
+    in_time_order = Window.partitionBy("customer_id").orderBy("order_date")
+    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_runs = [F.lit(run).between(F.col("first_run"), F.col("last_run")) for run in range(n_runs)]
+    latest = [F.max(F.when(in_run, last_order)).over(earlier) for in_run in in_runs]
+    return F.array(*latest).cast("array<timestamp_ntz>")

@@ -95,3 +95,10 @@ def test_long_histories_count_once_per_cutoff_that_knows_them(spark, capsys):
     orders = one_order_each(spark, 6_000_000).withColumn("customer_id", F.col("customer_id") % 5000)
     rows = known_orders(orders, CUTOFFS).features(customers_frame(spark, []), hot=())
     assert 6_000_000 * len(CUTOFFS) / planned_tasks(rows, capsys) < 5_500_000
+
+
+def test_known_orders_are_sorted_before_they_are_repeated(spark, capsys):
+    known = known_orders(one_order_each(spark, 100), CUTOFFS)
+    known.features(customers_frame(spark, []), hot=()).explain()
+    _, below_sort = capsys.readouterr().out.split("+- Window")
+    assert "Sort" in below_sort and "Generate" not in below_sort
