@@ -14,6 +14,7 @@ SNAPSHOT_QUERIES = [
 
 TRAINING_QUERIES = [
     "augmented_training_set",
+    "boosting_curve",
 ]
 
 
