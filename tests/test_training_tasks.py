@@ -16,6 +16,7 @@ TRAINING_QUERIES = [
     "augmented_training_set",
     "boosting_curve",
     "feature_importance",
+    "model_trees",
 ]
 
 
