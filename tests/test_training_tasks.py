@@ -17,6 +17,7 @@ TRAINING_QUERIES = [
     "boosting_curve",
     "feature_importance",
     "model_trees",
+    "train_classifier",
 ]
 
 
