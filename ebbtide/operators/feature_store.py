@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.timestamps import days, timestamp
-from ebbtide.operators.activity import hot_accounts
+from ebbtide.operators.activity import hot_accounts, tasks_to_hold
 from ebbtide.operators.cleaning import OrderHistory
 from ebbtide.operators.features import (
     DEFAULT_FEATURES,
@@ -17,12 +17,15 @@ from ebbtide.operators.features import (
     as_lookups,
     features_of_lookups,
 )
-from ebbtide.operators.joins import broadcast_if_small
-from ebbtide.operators.ordering import earlier_max, sort_groups
+from ebbtide.operators.joins import fits_broadcast
+from ebbtide.operators.ordering import deal, earlier_max, sort_groups
 from ebbtide.operators.totals import LIFETIME_TOTALS, read_running_totals, totals_from_probes
 from ebbtide.sources.incremental import AppendedTable
 from ebbtide.storage import materialize, scratch_folder
 
+# About the memory that a sort needs for an order with its probe, or for one row of stored totals.
+_ROW_BYTES = 250
+
 
 class FeatureStore:
     """Each customer's lifetime totals after each order, and their profile, in shared storage.
@@ -49,8 +52,10 @@ class FeatureStore:
             .select("customer_id", every_day.alias("day"))
             .select("customer_id", F.col("day").cast("timestamp_ntz"))
         )
-        marks = orders.select("customer_id", just_after).union(midnights).distinct()
-        totals = read_running_totals(orders, marks.withColumn("probe", F.lit(0)), hot)
+        tasks = tasks_to_hold(orders.sparkSession, orders.count() * _ROW_BYTES)
+        marks = orders.select("customer_id", just_after).union(midnights)
+        marks = deal(marks, tasks, *marks.columns).distinct()
+        totals = read_running_totals(orders, marks.withColumn("probe", F.lit(0)), hot, tasks)
 
         def stored(rows: DataFrame, key: str) -> AppendedTable:
             spark, ddl = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))
@@ -76,14 +81,25 @@ class FeatureStore:
         return F.concat_ws("/", "customer_id", day).alias("file")
 
     def _read_totals(self, probes: DataFrame) -> DataFrame:
-        """Give each probe the last totals of its file. Those have the highest ``frequency``."""
+        """Give each probe the last totals of its file. Those have the highest ``frequency``.
+
+        Files too many to broadcast can hold much of the store, so their rows then size the tasks.
+        """
         probes = materialize(probes.withColumn("file", self._file()))
-        files = broadcast_if_small(probes.select("file").distinct())
-        stored = self.totals.candidates(probes).join(files, "file", "left_semi")
+        files = materialize(probes.select("file").distinct())
+        stored = self.totals.candidates(probes)
+        if fits_broadcast(files):
+            files, tasks = F.broadcast(files), None
+        else:
+            n_rows = stored.count() + probes.count()
+            tasks = tasks_to_hold(probes.sparkSession, n_rows * _ROW_BYTES)
+        # Spark would move a semi join ahead of the shuffle that sets the tasks.
+        stored = deal(stored, tasks, "file").join(files, "file")
         timeline = sort_groups(
             probes.unionByName(stored, allowMissingColumns=True),
             "file",
             ["moment", F.col("probe").asc_nulls_first()],
+            tasks=tasks,
         )
         found = timeline.scan(latest=earlier_max(F.col("totals"))).rows.where(F.isnotnull("probe"))
         sums = [name for name in LIFETIME_TOTALS if name not in ("max_amount", "last_order")]
