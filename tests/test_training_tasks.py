@@ -19,6 +19,7 @@ TRAINING_QUERIES = [
     "model_trees",
     "train_classifier",
     "stream_request_scoring",
+    "forecast_scores",
 ]
 
 
