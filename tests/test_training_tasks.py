@@ -10,6 +10,7 @@ from tests.test_task_sizes import Dealt, planned_tasks
 
 SNAPSHOT_QUERIES = [
     "augmented_training_set",
+    "full_refit_job",
 ]
 
 TRAINING_QUERIES = [
