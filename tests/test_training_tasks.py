@@ -21,6 +21,7 @@ TRAINING_QUERIES = [
     "train_classifier",
     "stream_request_scoring",
     "forecast_scores",
+    "predict_job",
 ]
 
 
