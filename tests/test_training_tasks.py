@@ -23,6 +23,7 @@ TRAINING_QUERIES = [
     "forecast_scores",
     "predict_job",
     "score_explanations",
+    "train_job",
 ]
 
 
