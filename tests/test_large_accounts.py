@@ -17,7 +17,7 @@ from tests.test_task_sizes import Dealt
 
 LARGE_ACCOUNT, N_ORDERS, N_DAYS = -1, 600_000, 600
 
-QUERIES = ["full_refit_job", "predict_job", "train_job"]
+QUERIES = ["full_refit_job", "predict_job", "train_job", "out_of_time_backtest"]
 
 
 @pytest.fixture(scope="module")
